@@ -1,0 +1,114 @@
+"""The cleaning job: deduplicate, then impute, then validate, each upload on its own.
+
+The order is part of the result. An invalid first row hides a valid repeat, and rows that fail
+validation still shape the means and the median.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from signyard.plans.cleaning import steps
+from signyard.plans.cleaning.imputation import impute_all
+from signyard.plans.cleaning.rules import STANDARD_RULES, CleaningRules
+from signyard.sources.csv_tables import write_csv
+from signyard.sources.published import Published, save_table
+from signyard.sources.tables import RAW_COLUMNS, SITE_COLUMNS, require_columns
+from signyard.sources.workspace import materialize, run_together
+
+CLEAN_COLUMNS = (*(name for name in SITE_COLUMNS if name != "locality"), "locality")
+# The text that says where a site is. Jobs that only compare or count sites can leave it behind.
+PLACE_COLUMNS = ("city", "district", "area", "locality", "location")
+
+
+class Cleaned(NamedTuple):
+    """The valid sites of a cleaning job, and its counters per upload or file."""
+
+    sites: DataFrame
+    metrics: DataFrame
+
+
+def read_sites(rows: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
+    """One typed row per upload and site, with its ``rejection``; nothing is imputed yet."""
+    return (
+        steps.first_rows(rows)
+        .transform(steps.standardize_terms, rules)
+        .transform(steps.read_position, rules)
+        .transform(steps.read_sizes, rules)
+        .transform(steps.read_counts, rules)
+        .transform(steps.read_prices)
+        .withColumn("rejection", steps.rejection())
+        .drop(*steps.POSITION_COLUMNS, "dimensions", "position_source", "digital", "copies")
+    )
+
+
+def site_facts(
+    rows: DataFrame, rules: CleaningRules = STANDARD_RULES, keep: Sequence[str] = ()
+) -> DataFrame:
+    """``read_sites`` without the bulky text, stored for the several passes of imputation."""
+    slim = rows.select("upload_id", "row_id", *keep, *RAW_COLUMNS).drop(*PLACE_COLUMNS)
+    return materialize(read_sites(slim, rules).drop("image_urls"))
+
+
+def clean(
+    rows: DataFrame,
+    addresses: DataFrame,
+    input_rows: DataFrame,
+    rules: CleaningRules = STANDARD_RULES,
+) -> Cleaned:
+    """Clean raw rows keyed by ``upload_id`` and ``row_id``; other columns are carried along.
+
+    ``input_rows`` holds each upload's number of raw rows, for the counters.
+    """
+    require_columns(rows, ("upload_id", "row_id", *RAW_COLUMNS), "clean sites")
+    sites = materialize(steps.name_places(read_sites(rows, rules)))
+    located = steps.fill_locations(sites, addresses)
+    valid = impute_all(located.where("rejection IS NULL"), sites, rules)
+    return Cleaned(valid, step_counts(located, input_rows))
+
+
+def count_input(rows: DataFrame) -> DataFrame:
+    """The number of raw rows of each upload."""
+    return rows.groupBy("upload_id").agg(F.count("*").alias("input_rows"))
+
+
+def step_counts(located: DataFrame, input_rows: DataFrame) -> DataFrame:
+    """Per upload: the rows that each step received, filled and dropped, and the status."""
+    conditions = {
+        "deduped_rows": "true",
+        "empty_location": "needs_location",
+        "geocode_success": "needs_location AND location IS NOT NULL",
+        "geocode_failed": "needs_location AND location IS NULL",
+        "dropped_images": "rejection = 'no_image'",
+        "dropped_coords": "rejection = 'no_coordinates'",
+        "validated_rows": "rejection IS NULL",
+    }
+    counts = located.groupBy("upload_id").agg(
+        *(F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items())
+    )
+    status = F.expr("if(validated_rows < deduped_rows, 'SUCCESS_WITH_DROPS', 'SUCCESS')")
+    counted = input_rows.join(counts, "upload_id", "left").fillna(0, list(conditions))
+    return counted.withColumn("status", status)
+
+
+def clean_and_publish(
+    rows: DataFrame, addresses: DataFrame, out_dir: str, rules: CleaningRules = STANDARD_RULES
+) -> Cleaned:
+    """Clean all uploads and publish ``sites`` (Parquet), ``csv`` and ``metrics`` together."""
+    spark = rows.sparkSession
+    raw = rows.select("upload_id", "row_id", *RAW_COLUMNS)
+    cleaned = clean(raw, addresses, count_input(raw), rules)
+    with Published(spark, out_dir).replacement() as folder:
+
+        def write_sites() -> DataFrame:
+            columns = cleaned.sites.select("row_id", "upload_id", *CLEAN_COLUMNS)
+            sites = save_table(columns, f"{folder}/sites")
+            write_csv(sites, f"{folder}/csv")
+            return sites
+
+        def write_metrics() -> DataFrame:
+            return save_table(cleaned.metrics, f"{folder}/metrics")
+
+        return Cleaned(*run_together(spark, write_sites, write_metrics))
