@@ -6,7 +6,8 @@ WITH planned AS (
     SELECT sheet_id, total_records, sent, count(origin) AS result_rows,
            count(*) FILTER (status = 'success') AS won,
            count(*) FILTER (origin <> 'skipped') - won AS lost,
-           10000 * won // sent AS hundredths, 2 * (10000 * won % sent) AS twice_rest
+           10000 * won // nullif(sent, 0) AS hundredths,
+           2 * (10000 * won % nullif(sent, 0)) AS twice_rest
     FROM planned LEFT JOIN build_profiles USING (sheet_id)
     GROUP BY sheet_id, total_records, sent
 )
