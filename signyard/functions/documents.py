@@ -12,11 +12,11 @@ def is_json_object(text: ColumnOrName) -> Column:
     """True if the text is exactly one complete JSON object; never null.
 
     The text is nested in front of a closing member, which the parser only reaches if the text
-    is well formed and ends where its value ends.
+    is well formed. Read without its members, it must then leave a single empty object.
     """
     nested = F.concat(F.lit('{"value":['), text, F.lit('],"closed":true}'))
-    closed = F.from_json(nested, "closed boolean", STRICT)["closed"]
-    return F.coalesce(F.rlike(text, F.lit(r"\A[ \t\r\n]*\{")) & closed, F.lit(False))
+    outline = F.from_json(nested, "value array<struct<>>, closed boolean", STRICT)
+    return F.to_json(outline).eqNullSafe('{"value":[{}],"closed":true}')
 
 
 def json_object(text: ColumnOrName, schema: str) -> Column:

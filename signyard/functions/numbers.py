@@ -14,27 +14,27 @@ DECIMAL = r"(?<![0-9])[0-9]++(?:\.[0-9]++)?"
 _WHOLE_TEXT_NUMBER = (
     rf"\A{SPACE}*+([+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?){SPACE}*+\z"
 )
-_LARGEST_EXACT_DOUBLE = 2.0**53
+
+
+def captured(text: ColumnOrName, pattern: str, group: int = 1) -> Column:
+    """A group of the pattern's first match. No match gives null, which is cheap to cast."""
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), group), 0)
 
 
 def captured_number(text: ColumnOrName, pattern: str, group: int = 1) -> Column:
     """A group of the pattern's first match, as a double."""
-    return F.regexp_extract(text, pattern, group).try_cast("double")
+    return captured(text, pattern, group).try_cast("double")
 
 
 def number(text: ColumnOrName) -> Column:
     """The whole text as a finite double. A plain cast would also accept '12d' and 'nan'."""
-    value = captured_number(text, _WHOLE_TEXT_NUMBER)
-    return F.when(F.abs(value) < math.inf, value)
+    # The remainder leaves finite values as they are and turns an overflow into NaN.
+    return F.nanvl(captured_number(text, _WHOLE_TEXT_NUMBER) % math.inf, F.lit(None))
 
 
 def whole_number(text: ColumnOrName) -> Column:
     """The whole text as a number cut toward zero; null beyond 64 bits."""
-    digits = F.regexp_extract(text, _WHOLE_TEXT_NUMBER, 1)
-    value = digits.try_cast("double")
-    size = F.abs(value)
-    exact = digits.try_cast("decimal(38,18)").try_cast("long")
-    return F.when(size < _LARGEST_EXACT_DOUBLE, value.try_cast("long")).when(size < 1e19, exact)
+    return captured(text, _WHOLE_TEXT_NUMBER).try_cast("decimal(38,18)").try_cast("long")
 
 
 def price(text: ColumnOrName) -> Column:

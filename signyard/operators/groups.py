@@ -5,13 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-SLICE = "_slice"
 SLICE_BITS = 12
 MAX_SLICES = 1 << 16
+MAX_SALTS = 1 << 10
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows to a table by key, with null equal to null, so that a hot key can be split.
+    """Join rows to a table by key, with null equal to null.
 
     Spark broadcasts the table if it measures small. Otherwise adaptive execution cuts oversized
     partitions into many tasks, but only where both sides come straight from a shuffle, which a
@@ -22,33 +22,49 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     return rows.join(table.withColumnsRenamed(keys), F.expr(same), how).drop(*keys.values())
 
 
+def salted_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "left",
+    keys_like: DataFrame | None = None,
+) -> DataFrame:
+    """A ``lookup`` that deals the rows of frequent keys to many tasks, by ``spread_by``.
+
+    A frequent-items sketch over the key columns names a bounded number of keys, and only their
+    rows of the table are repeated. The sketch reads ``keys_like`` if the rows are costly to
+    compute; whichever keys it names, the result is the same.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    salts = min(4 * cores, MAX_SALTS)
+    key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
+    keys = (rows if keys_like is None else keys_like).select(key.alias("key")).coalesce(cores)
+    [[frequent]] = keys.freqItems(["key"], support=1 / salts).collect()
+
+    shares = F.when(key.isin(frequent), salts).otherwise(1)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), shares))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
+    return lookup(dealt, repeated, [*on, "_salt"], how).drop("_salt")
+
+
 def group_totals(rows: DataFrame, by: Sequence[str], position: str, **partial: Column) -> DataFrame:
     """Sums or counts over whole groups, repeated for each slice of a group, for ``attach``.
 
     A slice is a stretch of neighbouring positions, so a small group has one or two and a huge one
     has up to ``MAX_SLICES``. That also bounds the window that adds the slices up.
     """
-    slices = rows.groupBy(*by, _slice_of(position).alias(SLICE)).agg(
+    slices = rows.groupBy(*by, _slice_of(position).alias("_slice")).agg(
         *(value.alias(name) for name, value in partial.items())
     )
     group = Window.partitionBy(*by)
     return slices.withColumns({name: F.sum(name).over(group) for name in partial})
 
 
-def attach(
-    rows: DataFrame, totals: DataFrame, by: Sequence[str], position: str, how: str = "left"
-) -> DataFrame:
+def attach(rows: DataFrame, totals: DataFrame, by: Sequence[str], position: str) -> DataFrame:
     """Give rows their ``group_totals``. Joining by slice spreads a hot group over many tasks."""
-    sliced = rows.withColumn(SLICE, _slice_of(position))
-    return lookup(sliced, totals, [*by, SLICE], how).drop(SLICE)
-
-
-def spread_lookup(
-    rows: DataFrame, table: DataFrame, by: Sequence[str], position: str, how: str = "left"
-) -> DataFrame:
-    """A ``lookup`` of one row per group, salted by slice. The rows' keys are read twice."""
-    slices = rows.select(*by, _slice_of(position).alias(SLICE)).distinct()
-    return attach(rows, lookup(slices, table, by, "inner"), by, position, how)
+    sliced = rows.withColumn("_slice", _slice_of(position))
+    return lookup(sliced, totals, [*by, "_slice"]).drop("_slice")
 
 
 def _slice_of(position: str) -> Column:

@@ -34,11 +34,12 @@ def exact_medians(rows: DataFrame, by: Sequence[str], value: str, name: str) ->
         {"below": through - F.col("size"), "above": total - through, "total": total}
     ).where("2 * below <= total AND 2 * above <= total")
 
-    inside = lookup(values, middle, [*by, "band"], "left_semi")
+    counted = values.groupBy(*by, "band", "value").agg(F.count("*").alias("weight"))
+    inside = lookup(counted, middle, [*by, "band"], "left_semi")
     outside = middle.selectExpr(
         *by, "total", "stack(2, low, below, high, above) AS (value, weight)"
     )
-    weighted = inside.selectExpr(*by, "0L AS total", "value", "1L AS weight").unionByName(outside)
+    weighted = inside.selectExpr(*by, "0L AS total", "value", "weight").unionByName(outside)
     return weighted.groupBy(*by).agg(
         F.expr("percentile(value, 0.5D, weight)").alias(name), F.max("total").alias("value_count")
     )

@@ -2,18 +2,18 @@
 
 A window partitioned by sheet or run sorts the whole group in one task. Here a group is cut into
 blocks of neighbouring positions instead. Each block is scanned on its own and is told what the
-blocks before it add up to, which is the same problem again on one summary row per block.
+blocks before it add up to, which takes a window over just one summary row per block.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from signyard.sources.workspace import materialize
 
-# A block spans 2**13 positions, and a block of summaries 2**19 blocks.
-BLOCK_BITS = (13, 19)
+# A block spans 16,384 positions.
+BLOCK_BITS = 14
 
 
 def running(
@@ -23,54 +23,42 @@ def running(
     totals: Mapping[str, Column] | None = None,
     latest: Mapping[str, Column] | None = None,
     inclusive: bool = True,
-    block_bits: Sequence[int] = BLOCK_BITS,
 ) -> DataFrame:
     """Add running sums (``totals``) and last non-null values (``latest``) to each row.
 
     ``position`` is a whole number that is unique within a group; negate it to scan backwards.
     The ``by`` columns must not be null. Sums are of whole numbers and start at 0. Unless
-    ``inclusive``, a row sees only the rows before it.
+    ``inclusive``, a row sees only the rows before it. The rows are read twice.
     """
     totals, latest = totals or {}, latest or {}
-    start = rows.withColumns({"_position": position.cast("long"), **totals, **latest})
-    scanned = _scan(start, list(by), list(totals), list(latest), inclusive, block_bits)
-    return scanned.drop("_position")
-
-
-def _scan(
-    rows: DataFrame,
-    by: list[str],
-    totals: list[str],
-    latest: list[str],
-    inclusive: bool,
-    block_bits: Sequence[int],
-) -> DataFrame:
-    if not block_bits:
-        return rows.withColumns(_within(by, totals, latest, inclusive))
-
+    position = position.cast("long")
     block = [*by, "_block"]
-    rows = rows.withColumn("_block", F.shiftright("_position", block_bits[0]))
-    summaries = rows.groupBy(*block).agg(
-        *(F.sum(name).alias(name) for name in totals),
-        *(F.expr(f"max_by({n}, if({n} IS NULL, NULL, _position)) AS {n}") for n in latest),
+    placed = rows.withColumns(
+        {"_position": position, "_block": F.shiftright(position, BLOCK_BITS), **totals, **latest}
     )
-    summaries = summaries.withColumnRenamed("_block", "_position")
-    earlier = _scan(summaries, by, totals, latest, False, block_bits[1:]).select(
-        *by, F.col("_position").alias("_block"), F.struct(*totals, *latest).alias("_earlier")
+
+    summaries = placed.groupBy(*block).agg(
+        *(F.sum(name).alias(name) for name in totals),
+        *(F.expr(f"max_by({name}, nvl2({name}, _position, NULL)) AS {name}") for name in latest),
     )
-    inside = _within(block, totals, latest, inclusive)
+    carried = _scanned(_frame(by, "_block", inclusive=False), totals, latest)
+    earlier = summaries.withColumns(carried).select(*block, F.struct(*carried).alias("_earlier"))
+
+    inside = _scanned(_frame(block, "_position", inclusive), totals, latest)
     combined = {name: inside[name] + F.col(f"_earlier.{name}") for name in totals}
     combined |= {name: F.coalesce(inside[name], f"_earlier.{name}") for name in latest}
-    return rows.join(earlier, block, "left").withColumns(combined).drop("_block", "_earlier")
+    scanned = placed.join(earlier, block, "left").withColumns(combined)
+    return scanned.drop("_position", "_block", "_earlier")
+
+
+def _frame(by: Sequence[str], order: str, inclusive: bool) -> WindowSpec:
+    ordered = Window.partitionBy(*by).orderBy(order)
+    return ordered.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
 
 
-def _within(
-    by: list[str], totals: list[str], latest: list[str], inclusive: bool
-) -> dict[str, Column]:
-    frame = Window.partitionBy(*by).orderBy("_position")
-    frame = frame.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    values = {name: F.coalesce(F.sum(name).over(frame), F.lit(0)) for name in totals}
-    return values | {name: F.last(name, ignorenulls=True).over(frame) for name in latest}
+def _scanned(frame: WindowSpec, totals: Iterable[str], latest: Iterable[str]) -> dict[str, Column]:
+    sums = {name: F.coalesce(F.sum(name).over(frame), F.lit(0)) for name in totals}
+    return sums | {name: F.last(name, ignorenulls=True).over(frame) for name in latest}
 
 
 def numbered(rows: DataFrame, by: Sequence[str], position: str, name: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from signyard.functions.sphere import AXES, box_gap, cube_of, cube_span, surface_distance, to_point
 from signyard.operators.components import connected_components
-from signyard.operators.groups import lookup
+from signyard.operators.groups import lookup, salted_lookup
 from signyard.sources.workspace import materialize
 
 # Distances closer together than this count as equal; rounding errors are a thousandth of it.
@@ -105,7 +105,7 @@ def chained_groups(points: DataFrame, by: Sequence[str], radius_m: float) -> Dat
     labelled = cubes.join(components, F.col("id") == F.col("node"), "left").select(
         *by, "cube", F.coalesce("component", "id").alias("component")
     )
-    return lookup(homed, labelled, [*by, "cube"]).drop("cube")
+    return salted_lookup(homed, labelled, [*by, "cube"], ["id"]).drop("cube")
 
 
 def _touching_cubes(

@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signyard.operators.groups import lookup
+from signyard.operators.groups import salted_lookup
 from signyard.plans.addresses import cache, gazetteer, replies
 from signyard.sources.tables import read_table
 from signyard.sources.workspace import new_folder
@@ -44,10 +44,16 @@ def refresh_address_cache(
     )
 
 
+def gazetteer_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build an address table for the inventory's points from the gazetteer, with no geocoder."""
+    sites = read_table(spark, data_dir, "site_inventory")
+    return gazetteer.gazetteer_address_table(sites, read_table(spark, data_dir, "places"))
+
+
 def nearest_place(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each inventory row's nearest known place within 250 metres."""
     sites = read_table(spark, data_dir, "site_inventory").select("row_id", "lat", "lon")
     found = gazetteer.nearest_places(sites, read_table(spark, data_dir, "places"))
-    return lookup(sites, found, ["lat", "lon"]).select(
+    return salted_lookup(sites, found, ["lat", "lon"], ["row_id"]).select(
         "row_id", "place_id", "name", "street", "area", "city", "distance_m"
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from signyard.functions.documents import json_object
 from signyard.functions.text import empty_as_null
 from signyard.operators.barrier import computed_once
-from signyard.operators.groups import lookup
+from signyard.operators.groups import salted_lookup
 
 ADDRESS_PARTS = ("formatted", "city", "area", "street")
 BODY_SCHEMA = """
@@ -57,7 +57,7 @@ def with_addresses(sites: DataFrame, addresses: DataFrame) -> DataFrame:
     """
     found = addresses.selectExpr("lat", "lon", *(f"{part} AS _{part}" for part in ADDRESS_PARTS))
     return (
-        lookup(sites, found, ["lat", "lon"])
+        salted_lookup(sites, found, ["lat", "lon"], ["sheet_id", "row_id"])
         .withColumns(
             {
                 "google_location": F.col("_formatted"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signyard.operators.groups import spread_lookup
+from signyard.operators.groups import salted_lookup
 from signyard.operators.ordered import running
 from signyard.plans.catalogue.series import SERIES, uploads_of, versions
 from signyard.plans.cleaning.imputation import impute_rates
@@ -47,7 +47,7 @@ def _transitions(rows: DataFrame, rules: CleaningRules) -> DataFrame:
 
     sites, chain = run_together(rows.sparkSession, valid_sites, lambda: _chain(rows))
     state = F.struct("upload_id", "previous_id", "next_id", "uploaded_at", "replaced_at", *COMPARED)
-    placed = spread_lookup(sites, chain, ["upload_id"], "row_id").withColumn("state", state)
+    placed = salted_lookup(sites, chain, ["upload_id"], ["row_id"]).withColumn("state", state)
     sides = "stack(2, version, NULL, state, version + 1, state, NULL) AS (version, old, new)"
     return (
         placed.selectExpr(*SERIES, "billboard_id", sides)

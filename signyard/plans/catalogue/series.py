@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signyard.operators.groups import spread_lookup
+from signyard.operators.groups import salted_lookup
 from signyard.operators.ordered import ranked
 from signyard.plans.cleaning.imputation import impute_all
 from signyard.plans.cleaning.pipeline import site_facts
@@ -74,4 +74,4 @@ def refresh_catalogue(
 
 
 def _of_uploads(rows: DataFrame, uploads: DataFrame) -> DataFrame:
-    return spread_lookup(rows, uploads, ["upload_id"], "row_id", "inner")
+    return salted_lookup(rows, uploads, ["upload_id"], ["row_id"], "inner")

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signyard.functions.text import before, strip
-from signyard.plans.cleaning.pipeline import CLEAN_COLUMNS, Cleaned, clean
+from signyard.plans.cleaning.pipeline import CLEAN_COLUMNS, Cleaned, assess, step_counts
 from signyard.plans.cleaning.rules import STANDARD_RULES, CleaningRules
-from signyard.plans.cleaning.steps import POSITION_COLUMNS
+from signyard.plans.cleaning.steps import POSITION_COLUMNS, Addresses
 from signyard.plans.intake import mapping
 from signyard.sources.csv_tables import output_name, write_csv_per_file
 from signyard.sources.published import Published, save_table
-from signyard.sources.vendor_files import has_column, open_files
+from signyard.sources.vendor_files import has_column
 from signyard.sources.workspace import materialize, run_together
 
 # Columns that serve in a file that lacks the standard one.
@@ -20,36 +20,33 @@ NEVER_EXTRA = (*CLEAN_COLUMNS, *POSITION_COLUMNS, "dimensions")
 
 
 def clean_files(
-    files: DataFrame, addresses: DataFrame, rules: CleaningRules = STANDARD_RULES
+    chunks: DataFrame, addresses: Addresses, rules: CleaningRules = STANDARD_RULES
 ) -> Cleaned:
-    """Clean vendor files by their mapping specs.
+    """Clean opened vendor files by their mapping specs.
 
     The sites carry the spec's other ``keep_columns`` in the map ``extras``. The metrics have a row
     for every file; one that could not be processed has the status 'FAILED' and a ``problem``.
     """
-    specified = materialize(mapping.with_spec(open_files(files)))
-    inputs = specified.where("chunk_no = 0").selectExpr(
-        "file_id AS upload_id",
-        "vendor_id",
-        "original_filename",
-        "uploaded_at",
-        "problem",
-        "coalesce(record_count, 0) AS input_rows",
+    specified = materialize(mapping.with_spec(chunks))
+    about_file = ["vendor_id", "original_filename", "uploaded_at", "problem"]
+    inputs = specified.groupBy(F.col("file_id").alias("upload_id"), *about_file).agg(
+        F.expr("nvl(sum(array_size(records.row_no)), 0) AS input_rows")
     )
-    sites, metrics = clean(_raw_rows(mapping.apply_specs(specified)), addresses, inputs, rules)
+    assessed = materialize(assess(_raw_rows(mapping.apply_specs(specified)), addresses, rules))
 
     price_text = F.col("minimal_price").cast("string")
     extras = F.transform_values(
         "extras", lambda name, text: F.when(name == "minimal_price", price_text).otherwise(text)
     )
-    sites = sites.select(
+    sites = assessed.where("rejection IS NULL").select(
         F.col("upload_id").alias("file_id"),
         F.col("row_id").alias("row_no"),
         "original_filename",
         *CLEAN_COLUMNS,
         extras.alias("extras"),
     )
-    metrics = metrics.withColumn("status", F.expr("if(problem IS NULL, status, 'FAILED')"))
+    status = F.expr("if(problem IS NULL, status, 'FAILED')")
+    metrics = step_counts(assessed, inputs).withColumn("status", status)
     return Cleaned(sites, metrics.withColumnRenamed("upload_id", "file_id"))
 
 
@@ -80,23 +77,20 @@ def _raw_rows(mapped: DataFrame) -> DataFrame:
 
 
 def clean_files_and_publish(
-    files: DataFrame, addresses: DataFrame, out_dir: str, rules: CleaningRules = STANDARD_RULES
+    chunks: DataFrame, addresses: Addresses, out_dir: str, rules: CleaningRules = STANDARD_RULES
 ) -> Cleaned:
-    """Clean files and publish ``sites``, ``metrics`` and a ``processed_<stem>`` CSV for each."""
-    spark = files.sparkSession
-    cleaned = clean_files(files, addresses, rules)
+    """Clean files and publish a ``processed_<stem>`` CSV for each, and their ``metrics``."""
+    spark = chunks.sparkSession
+    sites, metrics = clean_files(chunks, addresses, rules)
     header = F.concat(F.lit(list(CLEAN_COLUMNS)), F.map_keys("extras"))
     as_text = ", ".join(f"CAST({name} AS STRING)" for name in CLEAN_COLUMNS)
     cells = F.expr(f"array({as_text}) || map_values(extras)")
 
     with Published(spark, out_dir).replacement() as folder:
-
-        def write_sites() -> DataFrame:
-            sites = save_table(cleaned.sites, f"{folder}/sites")
-            write_csv_per_file(sites, f"{folder}/csv", output_name("processed"), header, cells)
-            return sites
-
-        def write_metrics() -> DataFrame:
-            return save_table(cleaned.metrics, f"{folder}/metrics")
-
-        return Cleaned(*run_together(spark, write_sites, write_metrics))
+        name = output_name("processed")
+        _, metrics = run_together(
+            spark,
+            lambda: write_csv_per_file(sites, f"{folder}/csv", name, header, cells),
+            lambda: save_table(metrics, f"{folder}/metrics"),
+        )
+        return Cleaned(sites, metrics)

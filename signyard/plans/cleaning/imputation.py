@@ -7,7 +7,7 @@ Statistics are taken over all of an upload's deduplicated sites, valid or not. T
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signyard.operators.groups import attach, group_totals, lookup, spread_lookup
+from signyard.operators.groups import attach, group_totals, lookup, salted_lookup
 from signyard.operators.medians import exact_medians
 from signyard.plans.cleaning.rules import STANDARD_RULES, CleaningRules
 from signyard.plans.cleaning.steps import SIDES
@@ -23,14 +23,14 @@ def impute_sizes(sites: DataFrame, rules: CleaningRules = STANDARD_RULES) -> Dat
 
 def impute_rates(sites: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """Fill rates from the site's minimal price, the upload's median price, or the default."""
-    informed = spread_lookup(sites, _median_prices(sites), ["upload_id"], "row_id")
+    informed = salted_lookup(sites, _median_prices(sites), ["upload_id"], ["row_id"])
     return _with_derived_rates(informed, sites, rules)
 
 
 def impute_all(
     sites: DataFrame, basis: DataFrame, rules: CleaningRules = STANDARD_RULES
 ) -> DataFrame:
-    """Fill sizes and rates in a single join, for some of the sites in ``basis``."""
+    """Fill sizes and rates in one join, from the statistics of ``basis``, which holds the sites."""
     statistics = lookup(_size_totals(basis), _median_prices(basis), ["upload_id"])
     informed = attach(sites, statistics, _FORMAT_IN_UPLOAD, "row_id")
     return _with_derived_rates(informed.withColumns(_sizes(sites, rules)), sites, rules)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from signyard.plans.cleaning import steps
 from signyard.plans.cleaning.imputation import impute_all
 from signyard.plans.cleaning.rules import STANDARD_RULES, CleaningRules
+from signyard.plans.cleaning.steps import Addresses
 from signyard.sources.csv_tables import write_csv
 from signyard.sources.published import Published, save_table
 from signyard.sources.tables import RAW_COLUMNS, SITE_COLUMNS, require_columns
@@ -52,21 +53,16 @@ def site_facts(
     return materialize(read_sites(slim, rules).drop("image_urls"))
 
 
-def clean(
-    rows: DataFrame,
-    addresses: DataFrame,
-    input_rows: DataFrame,
-    rules: CleaningRules = STANDARD_RULES,
-) -> Cleaned:
-    """Clean raw rows keyed by ``upload_id`` and ``row_id``; other columns are carried along.
+def assess(
+    rows: DataFrame, addresses: Addresses, rules: CleaningRules = STANDARD_RULES
+) -> DataFrame:
+    """Every deduplicated site, located and imputed. The valid ones have a null ``rejection``.
 
-    ``input_rows`` holds each upload's number of raw rows, for the counters.
+    The raw rows are keyed by ``upload_id`` and ``row_id``; extra columns are carried along.
     """
     require_columns(rows, ("upload_id", "row_id", *RAW_COLUMNS), "clean sites")
     sites = materialize(steps.name_places(read_sites(rows, rules)))
-    located = steps.fill_locations(sites, addresses)
-    valid = impute_all(located.where("rejection IS NULL"), sites, rules)
-    return Cleaned(valid, step_counts(located, input_rows))
+    return impute_all(steps.fill_locations(sites, addresses), sites, rules)
 
 
 def count_input(rows: DataFrame) -> DataFrame:
@@ -94,21 +90,19 @@ def step_counts(located: DataFrame, input_rows: DataFrame) -> DataFrame:
 
 
 def clean_and_publish(
-    rows: DataFrame, addresses: DataFrame, out_dir: str, rules: CleaningRules = STANDARD_RULES
+    rows: DataFrame, addresses: Addresses, out_dir: str, rules: CleaningRules = STANDARD_RULES
 ) -> Cleaned:
-    """Clean all uploads and publish ``sites`` (Parquet), ``csv`` and ``metrics`` together."""
-    spark = rows.sparkSession
-    raw = rows.select("upload_id", "row_id", *RAW_COLUMNS)
-    cleaned = clean(raw, addresses, count_input(raw), rules)
-    with Published(spark, out_dir).replacement() as folder:
-
-        def write_sites() -> DataFrame:
-            columns = cleaned.sites.select("row_id", "upload_id", *CLEAN_COLUMNS)
-            sites = save_table(columns, f"{folder}/sites")
-            write_csv(sites, f"{folder}/csv")
-            return sites
-
-        def write_metrics() -> DataFrame:
-            return save_table(cleaned.metrics, f"{folder}/metrics")
-
-        return Cleaned(*run_together(spark, write_sites, write_metrics))
+    """Clean all uploads and publish the valid sites as ``csv``, with ``metrics`` per upload.
+
+    The table ``assessed`` beside them holds the rejected sites too, and each value's source.
+    """
+    assessed = assess(rows.select("upload_id", "row_id", *RAW_COLUMNS), addresses, rules)
+    with Published(rows.sparkSession, out_dir).replacement() as folder:
+        assessed = save_table(assessed, f"{folder}/assessed")
+        sites = assessed.where("rejection IS NULL").select("row_id", "upload_id", *CLEAN_COLUMNS)
+        _, metrics = run_together(
+            rows.sparkSession,
+            lambda: write_csv(sites, f"{folder}/csv"),
+            lambda: save_table(step_counts(assessed, count_input(rows)), f"{folder}/metrics"),
+        )
+        return Cleaned(sites, metrics)

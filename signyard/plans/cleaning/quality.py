@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from signyard.functions.sphere import is_positioned
 from signyard.functions.text import strip
 from signyard.operators.barrier import computed_once
-from signyard.operators.groups import lookup
+from signyard.operators.groups import salted_lookup
 from signyard.plans.addresses.gazetteer import SEARCH_RADIUS_M, nearest_place_ids
 from signyard.plans.cleaning import steps
 from signyard.plans.cleaning.pipeline import PLACE_COLUMNS, read_sites
@@ -31,9 +31,9 @@ def rejected_rows(rows: DataFrame, rules: CleaningRules = STANDARD_RULES) -> Dat
         .when(F.expr("first_row_id < row_id"), "duplicate")
         .otherwise(steps.rejection())
     )
-    placed = steps.read_position(lookup(keyed, repeated, ["upload_id", "site_id"]), rules)
+    marked = salted_lookup(keyed, repeated, ["upload_id", "site_id"], ["row_id"])
     return (
-        computed_once(placed, reason=reason)
+        computed_once(steps.read_position(marked, rules), reason=reason)
         .where("reason IS NOT NULL")
         .selectExpr(*keyed.columns, "reason", "nullif(first_row_id, row_id) AS first_row_id")
     )
@@ -80,13 +80,14 @@ def coordinate_order(
     rules: CleaningRules = STANDARD_RULES,
 ) -> DataFrame:
     """Per upload: how many sites lie near a known place as read, and with the axes exchanged."""
-    positions = materialize(steps.read_position(rows, rules).select("upload_id", "lat", "lon"))
+    placed = steps.read_position(rows, rules)
+    positions = materialize(placed.select("upload_id", "row_id", "lat", "lon"))
     readings = positions.where(is_positioned()).selectExpr(
-        "upload_id", "stack(2, false, lat, lon, true, lon, lat) AS (swapped, lat, lon)"
+        "upload_id", "row_id", "stack(2, false, lat, lon, true, lon, lat) AS (swapped, lat, lon)"
     )
     near = nearest_place_ids(readings, places, radius_m)
     votes = (
-        lookup(readings, near, ["lat", "lon"], "left_semi")
+        salted_lookup(readings, near, ["lat", "lon"], ["row_id"], "left_semi")
         .groupBy("upload_id")
         .agg(
             F.expr("count_if(NOT swapped) AS near_as_read"),

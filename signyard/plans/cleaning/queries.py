@@ -1,12 +1,12 @@
 """Cleaning jobs over the ``site_rows`` and ``vendor_files`` tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from signyard.plans.addresses.queries import parse_addresses
 from signyard.plans.cleaning import files, imputation, pipeline, quality, steps
 from signyard.sources.published import Published
 from signyard.sources.tables import read_table
+from signyard.sources.vendor_files import files_named, open_files
 from signyard.sources.workspace import materialize, new_folder
 
 _TERMS = ("format_type", "lighting_type")
@@ -28,16 +28,18 @@ def clean_vendor_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, filename: str | None = None
 ) -> DataFrame:
     """Clean all vendor files, or those with one name, by their specs; publish a CSV for each."""
-    chosen = read_table(spark, data_dir, "vendor_files")
-    if filename is not None:
-        chosen = chosen.where(F.col("original_filename") == filename)
-        if chosen.isEmpty():
-            raise FileNotFoundError(f"No vendor file is named {filename!r}")
+    opened = open_files(files_named(read_table(spark, data_dir, "vendor_files"), filename))
     out_dir = out_dir or new_folder(spark, "processed")
-    cleaned = files.clean_files_and_publish(chosen, parse_addresses(spark, data_dir), out_dir)
+    cleaned = files.clean_files_and_publish(opened, parse_addresses(spark, data_dir), out_dir)
     return cleaned.sites.drop("original_filename", "extras")
 
 
+def vendor_file_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for every vendor file what cleaning would keep, fill and drop, or why it would fail."""
+    opened = open_files(read_table(spark, data_dir, "vendor_files"))
+    return files.clean_files(opened, parse_addresses(spark, data_dir)).metrics
+
+
 def standardize_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each upload's first row per site id, with standard format and lighting terms."""
     sites = steps.standardize_terms(_first_rows(spark, data_dir, *_TERMS))
@@ -103,7 +105,8 @@ def cleaning_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per upload what each cleaning step receives, fills and drops."""
     columns = (*steps.POSITION_COLUMNS, "city", "district", "location", "image_urls")
     sites = steps.name_places(steps.read_position(_first_rows(spark, data_dir, *columns)))
-    judged = sites.withColumn("rejection", steps.rejection())
+    facts = ("upload_id", "row_id", "lat", "lon", "location", "needs_location")
+    judged = materialize(sites.select(*facts, steps.rejection().alias("rejection")))
     located = steps.fill_locations(judged, parse_addresses(spark, data_dir))
     input_rows = pipeline.count_input(read_table(spark, data_dir, "site_rows"))
     return pipeline.step_counts(located, input_rows)

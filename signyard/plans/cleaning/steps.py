@@ -1,12 +1,14 @@
 """The steps of cleaning that need no statistics. Each takes and returns a table of sites."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signyard.functions.numbers import DECIMAL, captured_number, number, price, whole_number
 from signyard.functions.sphere import is_positioned
 from signyard.functions.text import SPACE, has_text, recode, strip, title_case
-from signyard.operators.groups import lookup
+from signyard.operators.groups import salted_lookup
 from signyard.plans.cleaning.rules import STANDARD_RULES, CleaningRules
 from signyard.plans.intake.sheets import CROSSED_SIZE
 
@@ -16,6 +18,9 @@ POSITION_COLUMNS = ("latitude", "longitude", "coordinates")
 # Image texts that, stripped and lower-cased, mean that there is no image.
 NO_IMAGE_TEXTS = ("", "nan", "null", "none", "[]")
 
+# An address table, or a function that provides one for the sites that need an address.
+type Addresses = DataFrame | Callable[[DataFrame], DataFrame]
+
 
 def first_rows(rows: DataFrame) -> DataFrame:
     """Each upload's first row for every stripped site id, with the number of its ``copies``.
@@ -77,13 +82,16 @@ def name_places(sites: DataFrame) -> DataFrame:
     )
 
 
-def fill_locations(sites: DataFrame, addresses: DataFrame) -> DataFrame:
+def fill_locations(sites: DataFrame, addresses: Addresses) -> DataFrame:
     """Give sites that need a location the address at their position, or null if there is none.
 
-    Only these few rows are joined; the others are not shuffled.
+    Only these few sites and their addresses are joined; the other sites are not shuffled.
     """
-    found = addresses.select("lat", "lon", F.col("formatted").alias("location"))
-    filled = lookup(sites.where("needs_location").drop("location"), found, ["lat", "lon"])
+    point = ["lat", "lon"]
+    blank = sites.where("needs_location").drop("location")
+    known = addresses(blank) if callable(addresses) else addresses
+    found = known.selectExpr(*point, "formatted AS location").join(blank, point, "left_semi")
+    filled = salted_lookup(blank, found, point, ["upload_id", "row_id"])
     return sites.where("NOT needs_location").unionByName(filled)
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from signyard.functions.text import comma_list, strip
 from signyard.operators.components import connected_components
-from signyard.operators.groups import lookup
+from signyard.operators.groups import lookup, salted_lookup
 from signyard.sources.workspace import materialize
 
 SITE = ["vendor_id", "file_name", "billboard_id"]
@@ -51,9 +51,9 @@ def photo_groups(rows: DataFrame, max_sites_per_photo: int = MAX_SITES_PER_PHOTO
         .agg(F.count("*").alias("sites"), F.min("node").alias("a"))
         .where(F.col("sites").between(2, max_sites_per_photo))
     )
-    edges = lookup(holders, telling, ["photo"], "inner").selectExpr("a", "node AS b")
+    ties = salted_lookup(holders, telling, ["photo"], ["node"], "inner")
 
-    components = connected_components(edges.where("a <> b"))
+    components = connected_components(ties.selectExpr("a", "node AS b").where("a <> b"))
     labelled = sites.join(components, "node", "left")
     members = materialize(labelled.withColumn("component", F.coalesce("component", "node")))
     groups = members.groupBy("component").agg(
@@ -61,4 +61,5 @@ def photo_groups(rows: DataFrame, max_sites_per_photo: int = MAX_SITES_PER_PHOTO
         F.count("*").alias("group_size"),
         F.count_distinct("vendor_id").alias("vendor_count"),
     )
-    return lookup(members, groups, ["component"]).select(*SITE, *groups.columns[1:])
+    grouped = salted_lookup(members, groups, ["component"], ["node"])
+    return grouped.select(*SITE, *groups.columns[1:])

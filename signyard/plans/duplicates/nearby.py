@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signyard.functions.sphere import cube_of, is_positioned, on_globe, surface_distance, to_point
-from signyard.operators.groups import lookup
+from signyard.operators.groups import lookup, salted_lookup
 from signyard.operators.proximity import chained_groups, with_nearby_cubes
 from signyard.plans.listings.categories import format_key
 from signyard.sources.workspace import materialize
@@ -43,7 +43,7 @@ def near_duplicates(inventory: DataFrame, radius_m: float = SAME_SITE_RADIUS_M)
         F.expr(f"if({one_id}, 'id ' || min(billboard_id), 'sheet ' || sheet_id) AS name")
     )
     members = materialize(
-        lookup(rows, names, in_sheet).selectExpr(
+        salted_lookup(rows, names, in_sheet, ["id"]).selectExpr(
             "struct(format_key, home, name) AS bundle",
             "struct(id, sheet_id, billboard_id, point) AS site",
         )
@@ -106,4 +106,5 @@ def installations(inventory: DataFrame, radius_m: float = SAME_SITE_RADIUS_M) ->
         F.count_distinct("sheet_id").alias("sheets"),
         F.expr(f"min({priced}).row_id AS cheapest_row_id"),
     )
-    return lookup(members, clusters, ["component"]).select("row_id", *clusters.columns[1:])
+    clustered = salted_lookup(members, clusters, ["component"], ["row_id"])
+    return clustered.select("row_id", *clusters.columns[1:])

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signyard.functions.text import or_empty, strip
-from signyard.operators.groups import lookup, spread_lookup
+from signyard.operators.groups import lookup, salted_lookup
 from signyard.operators.medians import exact_medians
 from signyard.plans.listings.categories import format_key
 from signyard.sources.workspace import materialize
@@ -58,7 +58,7 @@ def rate_outliers(
     ).where(F.col("value_count") >= min_rates)
     flag = F.when(rate > median * factor, "high").when(rate * factor < median, "low")
     return (
-        spread_lookup(rates, medians, ["format_type"], "row_id", "inner")
+        salted_lookup(rates, medians, ["format_type"], ["row_id"], "inner")
         .select(*rates.columns, median, flag.alias("flag"))
         .where("flag IS NOT NULL")
     )

@@ -53,7 +53,9 @@ def frequent_photos(rows: DataFrame, one_in: int = PLACEHOLDER_ONE_IN) -> DataFr
     counts just those, with all other entries as one group, so unique addresses are never shuffled.
     """
     pieces = rows.select(F.explode(comma_list("image_urls")).alias("piece"))
-    sketch = pieces.freqItems(["piece"], support=1 / (2 * one_in)).toDF("suspects")
+    # One sketch per core, not per input split, so that few are left to merge.
+    per_core = pieces.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
+    sketch = per_core.freqItems(["piece"], support=1 / (2 * one_in)).toDF("suspects")
     suspects = sketch.select(F.explode("suspects").alias("photo"))
     return (
         pieces.join(F.broadcast(suspects), F.col("piece") == F.col("photo"), "left")

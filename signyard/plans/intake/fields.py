@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signyard.operators.barrier import computed_once
+from signyard.operators.groups import top_rows
 
 MAX_FIELDS = 1_000
 
@@ -36,9 +37,7 @@ def load_fields(target_fields: DataFrame) -> list[Field]:
 
 
 def _constant(fields: Sequence[Field]) -> Column:
-    schema = (
-        "array<struct<field string, aliases array<string>, stand_in string, waivable boolean>>"
-    )
+    schema = "array<struct<field string, aliases array<string>, stand_in string>>"
     return F.from_json(F.lit(json.dumps([field._asdict() for field in fields])), schema)
 
 
@@ -141,6 +140,28 @@ def with_field_check(specified: DataFrame, fields: Sequence[Field]) -> DataFrame
     return checked.withColumn("passed", F.expr("size(mapped_fields) > 0 AND size(missing) = 0"))
 
 
+def draft_specs(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
+    """Per file with any suggestion: a mapping spec to review, and the fields still ``missing``.
+
+    The draft uses the mode that leaves fewer required fields open; on a tie, separate columns.
+    """
+    renames = F.map_from_entries(F.sort_array(F.collect_list(F.struct("header", "field"))))
+    drafts = (
+        suggest_mapping(files, fields, keep=["file_id", "original_filename"])
+        .groupBy("file_id", "original_filename", "mode")
+        .agg(renames.alias("rename_mapping"))
+        .withColumn("mapped_fields", F.map_values("rename_mapping"))
+    )
+    order = [F.size("missing"), F.desc("mode")]
+    best = top_rows(with_field_check(drafts, fields), ["file_id"], order, 1, "choice")
+    spec = F.struct(
+        F.col("original_filename").alias("source_file"),
+        "rename_mapping",
+        F.col("mapped_fields").alias("keep_columns"),
+    )
+    return best.select("file_id", "mode", F.to_json(spec).alias("mapping_spec"), "missing", "passed")
+
+
 def column_diff(files: DataFrame, required: Sequence[str]) -> DataFrame:
     """Per file and column name: 'present', 'missing' or 'extra'. A missing one blocks the file."""
     wanted = F.lit(list(required))

@@ -55,6 +55,12 @@ def suggest_column_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     return fields.suggest_mapping(headers, _fields(spark, data_dir))
 
 
+def draft_mapping_specs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn each file's suggestions into a mapping spec, and tell what a person must still add."""
+    headers = vendor_files.readable_headers(_files(spark, data_dir))
+    return fields.draft_specs(headers, _fields(spark, data_dir))
+
+
 def score_mapping_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per field how often the suggestions match what people confirmed."""
     headers = vendor_files.readable_headers(_files(spark, data_dir, "mapping_spec"))

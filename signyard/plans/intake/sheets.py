@@ -83,6 +83,11 @@ def profile_sites(sheets: DataFrame) -> DataFrame:
     return records.select("file_id", "row_no", *(typed_cell(n).alias(n) for n in SITE_COLUMNS))
 
 
+def as_inventory(sites: DataFrame) -> DataFrame:
+    """Sites read from files, keyed as the listing and profile jobs expect: a file is a sheet."""
+    return sites.withColumnsRenamed({"file_id": "sheet_id", "row_no": "row_id"})
+
+
 def _problem(is_complete: Column, missing: Column) -> Column:
     return F.coalesce(
         F.concat(F.lit("unreadable: "), "unreadable"),

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signyard.functions.text import squeeze
-from signyard.operators.groups import lookup
+from signyard.operators.groups import salted_lookup
 from signyard.plans.cleaning.rules import STANDARD_RULES
 from signyard.plans.learning import training
 from signyard.plans.listings.categories import format_key
@@ -77,12 +77,14 @@ def _structure_values(examples: DataFrame) -> DataFrame:
     return materialize(regression.fit(trusted).transform(features).drop("features", *_TRAITS))
 
 
-def _with_places(estimates: DataFrame) -> DataFrame:
+def _with_places(structures: DataFrame) -> DataFrame:
     premium = F.expr(f"sum({_RESIDUAL}) / (count(*) + {PRIOR_SITES}D) AS premium")
+    estimates = structures
     for place in PLACE_LEVELS:
         evidence = estimates.where(f"{_IS_TRAINING} AND abs({_RESIDUAL}) <= {TYPO_DISTANCE}")
+        premiums = evidence.groupBy(*place).agg(premium)
         estimates = (
-            lookup(estimates, evidence.groupBy(*place).agg(premium), place)
+            salted_lookup(estimates, premiums, place, ["row_id"], keys_like=structures)
             .withColumn("estimate", F.expr("estimate + nvl(premium, 0)"))
             .drop("premium")
         )

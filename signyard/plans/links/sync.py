@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from signyard.functions.text import empty_as_null, has_text
 from signyard.functions.times import stamp
-from signyard.operators.groups import lookup
+from signyard.operators.groups import salted_lookup
 from signyard.plans.profiles.store import ProfileStore
 from signyard.sources.published import Published, save_table
 from signyard.sources.workspace import run_together
@@ -63,7 +63,7 @@ def unmatched(listings: DataFrame, store: DataFrame) -> DataFrame:
     """The listings that name a source site for which no profile is stored."""
     sourced = listings.select(*LISTING_LINK_COLUMNS).where("source_iid <> ''")
     stored = store.select(F.col("billboard_id").alias("source_iid"))
-    return lookup(sourced, stored, ["source_iid"], "left_anti")
+    return salted_lookup(sourced, stored, ["source_iid"], ["id"], "left_anti")
 
 
 def summary(listings: DataFrame, store: DataFrame) -> DataFrame:

@@ -81,20 +81,22 @@ def to_listings(
     """
     require_columns(sites, ("sheet_id", "row_id", "lat", "lon"), "build listings")
     present = set(sites.columns)
-    complete = sites.select(
-        "sheet_id",
+    defaults = {
+        name: F.lit(ABSENT_COLUMN_VALUES.get(name)).cast(kind)
+        for name, kind in SITE_TYPES.items()
+        if name not in present
+    }
+    complete = sites.withColumns(defaults).select("sheet_id", "row_id", *SITE_TYPES)
+    blockers = group_totals(
+        with_category(complete, category_entries),
+        ["sheet_id"],
         "row_id",
-        *(
-            name if name in present else F.lit(ABSENT_COLUMN_VALUES.get(name)).cast(kind).alias(name)
-            for name, kind in SITE_TYPES.items()
-        ),
+        unknown_in_sheet=F.count_if(F.expr(IS_UNKNOWN_FORMAT)),
     )
-    categorized = with_category(complete, category_entries)
-    unknown = F.count_if(F.expr(IS_UNKNOWN_FORMAT))
-    blockers = group_totals(categorized, ["sheet_id"], "row_id", unknown_in_sheet=unknown)
     return (
-        attach(categorized, blockers, ["sheet_id"], "row_id")
-        .transform(with_addresses, addresses)
+        with_addresses(complete, addresses)
+        .transform(with_category, category_entries)
+        .transform(attach, blockers, ["sheet_id"], "row_id")
         .transform(with_texts, seller.currency)
         .withColumns(
             {"organization_id": F.lit(seller.organization_id), "owner_id": F.lit(seller.owner_id)}

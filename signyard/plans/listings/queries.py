@@ -5,9 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from signyard.plans.addresses.queries import parse_addresses
 from signyard.plans.addresses.replies import with_addresses
 from signyard.plans.cleaning import pipeline
+from signyard.plans.intake import sheets
+from signyard.plans.intake.mapping import file_problems
 from signyard.plans.listings import builder, categories, texts
 from signyard.sources.published import Published
 from signyard.sources.tables import RAW_COLUMNS, read_table
+from signyard.sources.vendor_files import open_files
 from signyard.sources.workspace import materialize, new_folder
 
 ORGANIZATION_ID = "org-1"
@@ -72,16 +75,38 @@ def raw_rows_to_listings(
     """Clean raw vendor rows and list them in one run, each upload as one sheet."""
     rows = read_table(spark, data_dir, "site_rows").select("upload_id", "row_id", *RAW_COLUMNS)
     addresses = materialize(parse_addresses(spark, data_dir))
-    cleaned = pipeline.clean(rows, addresses, pipeline.count_input(rows))
+    assessed = materialize(pipeline.assess(rows, addresses))
     listings = builder.to_listings(
-        materialize(cleaned.sites.withColumnRenamed("upload_id", "sheet_id")),
+        assessed.where("rejection IS NULL").withColumnRenamed("upload_id", "sheet_id"),
         addresses,
         _entries(spark, data_dir),
         builder.Seller(organization_id, owner_id),
     )
     out_dir = out_dir or new_folder(spark, "listings")
-    export = builder.publish_listings(listings, out_dir, cleaning_metrics=cleaned.metrics)
-    return export.listings.selectExpr("row_id", "sheet_id AS upload_id", "exported", *_SITE_SPECIFIC)
+    metrics = pipeline.step_counts(assessed, pipeline.count_input(rows))
+    written = builder.publish_listings(listings, out_dir, cleaning_metrics=metrics).listings
+    return written.selectExpr("row_id", "sheet_id AS upload_id", "exported", *_SITE_SPECIFIC)
+
+
+def sheet_files_to_listings(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    organization_id: str = ORGANIZATION_ID,
+    owner_id: str = OWNER_ID,
+) -> DataFrame:
+    """Turn uploaded sheets straight into listings; report the files that have no coordinates."""
+    files = read_table(spark, data_dir, "vendor_files").drop("mapping_spec")
+    opened = materialize(sheets.as_listing_sheets(open_files(files)))
+    listings = builder.to_listings(
+        materialize(sheets.as_inventory(sheets.listing_sites(opened))),
+        parse_addresses(spark, data_dir),
+        _entries(spark, data_dir),
+        builder.Seller(organization_id, owner_id),
+    )
+    out_dir = out_dir or new_folder(spark, "listings")
+    export = builder.publish_listings(listings, out_dir, refused_files=file_problems(opened))
+    return export.listings.withColumnsRenamed({"sheet_id": "file_id", "row_id": "row_no"})
 
 
 def merge_category_fixes(

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signyard.functions.text import comma_list, has_text
-from signyard.operators.groups import lookup
+from signyard.operators.groups import salted_lookup
 from signyard.operators.ordered import running
 from signyard.sources.tables import SITE_COLUMNS, SITE_TYPES, require_columns
 
@@ -24,7 +24,7 @@ def mark_stored(inventory: DataFrame, stored: DataFrame | None) -> DataFrame:
     if stored is None:
         return inventory.withColumn("skipped", F.lit(False))
     known = stored.where(has_text("billboard_id")).selectExpr("billboard_id", "true AS skipped")
-    return lookup(inventory, known, ["billboard_id"]).fillna(False, ["skipped"])
+    return salted_lookup(inventory, known, ["billboard_id"], ["row_id"]).fillna(False, ["skipped"])
 
 
 def plan_batches(

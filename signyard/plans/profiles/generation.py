@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from signyard.functions.numbers import plain_decimal
 from signyard.functions.sphere import is_positioned, on_globe
 from signyard.functions.text import empty_as_null, squeeze
-from signyard.operators.groups import lookup
+from signyard.operators.groups import salted_lookup
 from signyard.plans.addresses.gazetteer import nearest_places
 from signyard.plans.listings.categories import with_clean_format
 from signyard.plans.listings.texts import with_lighting_code
@@ -45,7 +45,8 @@ def site_profiles(
     dense the gazetteer is. A site without a usable position has no traffic score.
     """
     sites = with_lighting_code(with_clean_format(inventory))
-    surrounded = lookup(sites, _surroundings(inventory, places, radius_m), ["lat", "lon"])
+    surroundings = _surroundings(inventory, places, radius_m)
+    surrounded = salted_lookup(sites, surroundings, ["lat", "lon"], ["row_id"])
 
     traffic = F.when(on_globe() & is_positioned(), 1 - F.exp(-F.zeroifnull("draw")))
     face = F.expr("if(width_ft > 0 AND height_ft > 0, width_ft * height_ft, 0)")

@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from signyard.functions.times import stamp
 from signyard.operators.calls import CallPolicy, Service
+from signyard.plans.intake import sheets
+from signyard.plans.intake.mapping import file_problems
 from signyard.plans.profiles import batches, generation, replies, results, services, store, strict
 from signyard.plans.profiles.reports import Report
 from signyard.plans.profiles.run import ProfileRun, RunOptions, run_profiles
 from signyard.sources.published import Published
 from signyard.sources.tables import read_table, table_path
+from signyard.sources.vendor_files import open_files
 from signyard.sources.workspace import materialize, new_folder
 
 # The audit time of repeatable runs over recorded data.
@@ -57,13 +60,18 @@ def store_copy(spark: SparkSession, data_dir: str, out_dir: str) -> store.Profil
     return copy
 
 
+def _options(input_name: str, skip_existing: bool, service: Service | None) -> RunOptions:
+    """Calls to a real service are worth saving often; the others are cheap to repeat."""
+    waves = 1 if service is None else RunOptions.waves
+    return RunOptions(skip_existing, waves=waves, input_name=input_name)
+
+
 def _reported_run(
     spark: SparkSession,
     data_dir: str,
     out_dir: str | None,
     skip_existing: bool,
     service: Service | None,
-    waves: int,
 ) -> Report:
     out_dir = out_dir or new_folder(spark, "profiles")
     return run_profiles(
@@ -72,7 +80,7 @@ def _reported_run(
         store_copy(spark, data_dir, out_dir),
         f"{out_dir}/report",
         f"{out_dir}/checkpoint",
-        RunOptions(skip_existing, waves=waves, input_name=table_path(data_dir, "site_inventory")),
+        _options(table_path(data_dir, "site_inventory"), skip_existing, service),
         policy_for(spark, service),
         resume=True,
     )
@@ -84,10 +92,9 @@ def build_profiles(
     out_dir: str | None = None,
     skip_existing: bool = True,
     service: Service | None = None,
-    waves: int = 1,
 ) -> DataFrame:
     """Send every sheet to the profile service, store the successes and report every result."""
-    report = _reported_run(spark, data_dir, out_dir, skip_existing, service, waves)
+    report = _reported_run(spark, data_dir, out_dir, skip_existing, service)
     return report.results.drop("profile", "reason", "input")
 
 
@@ -97,10 +104,34 @@ def write_run_reports(
     out_dir: str | None = None,
     skip_existing: bool = True,
     service: Service | None = None,
-    waves: int = 1,
 ) -> DataFrame:
     """Run the profile job and return each sheet's summary as read back from the JSON report."""
-    return _reported_run(spark, data_dir, out_dir, skip_existing, service, waves).overview()
+    return _reported_run(spark, data_dir, out_dir, skip_existing, service).overview()
+
+
+def sheet_files_to_profiles(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    skip_existing: bool = True,
+    service: Service | None = None,
+) -> DataFrame:
+    """Run the profile job on the uploaded sheets that have all its columns; report the others."""
+    out_dir = out_dir or new_folder(spark, "profiles")
+    files = read_table(spark, data_dir, "vendor_files").drop("mapping_spec")
+    opened = materialize(sheets.as_profile_sheets(open_files(files)))
+    Published(spark, f"{out_dir}/refused_files").replace(file_problems(opened))
+    report = run_profiles(
+        materialize(sheets.as_inventory(sheets.profile_sites(opened))),
+        service or services.dry_run_service(),
+        store_copy(spark, data_dir, out_dir),
+        f"{out_dir}/report",
+        f"{out_dir}/checkpoint",
+        _options(table_path(data_dir, "vendor_files"), skip_existing, service),
+        policy_for(spark, service),
+        resume=True,
+    )
+    return report.overview().withColumnRenamed("sheet_id", "file_id")
 
 
 def resume_profile_run(
@@ -156,6 +187,12 @@ def enrich_batches(
     return results.outcomes_per_row(kept).drop("pos", "billboard_id", "profile")
 
 
+def existing_profile_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List per sheet the site ids that already have a stored profile."""
+    stored = read_table(spark, data_dir, "profile_store")
+    return results.skipped_ids(batches.mark_stored(_inventory(spark, data_dir), stored))
+
+
 def plan_profile_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Skip the sites that have a stored profile and cut the rest of each sheet into tens."""
     return _plan(spark, data_dir).select("row_id", "sheet_id", "skipped", "batch_num", "pos")

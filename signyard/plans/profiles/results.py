@@ -17,15 +17,21 @@ ERRORS_SHOWN_PER_BATCH = 3
 _REFUSALS = "filter(answers, answer -> answer.status IS DISTINCT FROM 'success')"
 
 
+def skipped_ids(marked: DataFrame) -> DataFrame:
+    """Per sheet, each id that is already stored, with its first row and its number of rows."""
+    return (
+        marked.where("skipped")
+        .groupBy("sheet_id", "billboard_id")
+        .agg(F.min("row_id").alias("first_row_id"), F.count("*").alias("records"))
+    )
+
+
 def all_results(plan: DataFrame, finished: DataFrame) -> DataFrame:
     """Every result of a run by ``origin``: 'skipped' ids, 'service' answers and 'failed' rows.
 
     The rows of a failed batch carry the ``reason`` and their ``input``, ready to be sent again.
     """
-    first_sightings = (
-        plan.where("skipped").groupBy("sheet_id", "billboard_id").agg(F.min("row_id").alias("first"))
-    )
-    skipped = numbered(first_sightings, ["sheet_id"], "first", "pos").selectExpr(
+    skipped = numbered(skipped_ids(plan), ["sheet_id"], "first_row_id", "pos").selectExpr(
         "sheet_id",
         "0L AS batch_num",
         "pos",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from signyard.functions.times import stamp
 from signyard.operators.calls import CallPolicy, Service
-from signyard.operators.groups import lookup
+from signyard.operators.groups import lookup, salted_lookup
 from signyard.plans.profiles.batches import BATCH, plan_batches, profile_input, to_requests
 from signyard.plans.profiles.replies import site_answers
 from signyard.plans.profiles.services import PROFILE_POLICY, send_batches
@@ -40,7 +40,8 @@ def run_strictly(
 
     stops = finished.where("failure IS NOT NULL").groupBy("sheet_id")
     stops = stops.agg(F.min("batch_num").alias("failed_batch"))
-    completed = lookup(finished, stops, ["sheet_id"]).where("nvl(batch_num < failed_batch, true)")
+    completed = salted_lookup(finished, stops, ["sheet_id"], ["batch_num"])
+    completed = completed.where("failed_batch IS NULL OR batch_num < failed_batch")
     successes = site_answers(completed, *BATCH).where("status = 'success'")
 
     stored_before = store.read().selectExpr("billboard_id", "true AS was_stored")

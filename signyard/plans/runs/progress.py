@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from signyard.functions.numbers import whole_percent
+from signyard.functions.numbers import captured, whole_percent
 from signyard.operators.ordered import running
 
 COMPLETE_MARK = "PIPELINE_COMPLETE >>>"
@@ -24,7 +24,7 @@ def progress_lines(lines: DataFrame) -> DataFrame:
     kinds = (F.when(F.col("line").contains(mark), kind) for kind, mark in KIND_MARKS.items())
 
     def stated(kind: str, name: str, pattern: str) -> Column:
-        value = F.regexp_extract("line", pattern, 1).try_cast("long")
+        value = captured("line", pattern).try_cast("long")
         return F.when(F.col("kind") == kind, value).alias(name)
 
     return (
@@ -37,7 +37,7 @@ def progress_lines(lines: DataFrame) -> DataFrame:
             *(stated("batch", name, pattern) for name, pattern in TOTALS.items()),
             *(stated("progress", name, pattern) for name, pattern in READINGS.items()),
         )
-        .dropDuplicates(["run_id", "line_no"])
+        .distinct()
     )
 
 

@@ -52,6 +52,9 @@ def write_csv_per_file(
         header.alias("header"),
         _csv_line(cells).alias("line"),
     )
+    # The cost is per file opened, so adaptive execution must not merge tasks by their bytes.
+    tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lines = lines.repartition(tasks, "output", "part")
     is_first = F.row_number().over(Window.partitionBy("output", "part").orderBy("row_no")) == 1
     text = F.concat_ws("\n", F.when(is_first, _csv_line(F.col("header"))), "line")
     (

@@ -64,6 +64,16 @@ def is_workbook(filename: str = "original_filename") -> Column:
     return F.lower(suffix).isin(*WORKBOOK_SUFFIXES)
 
 
+def files_named(files: DataFrame, name: str | None) -> DataFrame:
+    """The files of one name, of which there must be some; all files if no name is given."""
+    if name is None:
+        return files
+    chosen = files.where(F.col("original_filename") == name)
+    if chosen.isEmpty():
+        raise FileNotFoundError(f"No vendor file is named {name!r}")
+    return chosen
+
+
 def open_files(files: DataFrame, with_records: bool = True) -> DataFrame:
     """Decode ``content`` by ``original_filename``; other columns are carried along.
 
@@ -87,6 +97,10 @@ def open_files(files: DataFrame, with_records: bool = True) -> DataFrame:
                 opened = pa.RecordBatch.from_pylist(chunks, _CHUNK)
                 yield pa.record_batch(own.columns + opened.columns, own.schema.names + _CHUNK.names)
 
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < cores:
+        # Decoding costs far more than moving the bytes, so no core is left idle.
+        files = files.repartition(cores, "file_id")
     return files.mapInArrow(read, StructType(carried + from_arrow_schema(_CHUNK).fields))
 
 

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from signyard.operators.groups import spread_lookup
+from signyard.operators.groups import salted_lookup
 from signyard.plans.cleaning.files import clean_files
 from signyard.plans.cleaning.rules import STANDARD_RULES, CleaningRules
 from signyard.sources.published import Journal
 from signyard.sources.tables import SITE_SCHEMA
+from signyard.sources.vendor_files import open_files
 from signyard.streaming.runner import start_stream
 
 SITES_SCHEMA = f"file_id bigint, row_no bigint, {SITE_SCHEMA}, extras map<string,string>"
@@ -41,7 +42,7 @@ class FileCleaningStream:
         """Clean a stream of whole files. One that cannot be processed is reported and passed."""
 
         def clean_batch(batch: DataFrame, batch_id: int) -> None:
-            cleaned = clean_files(batch, addresses, rules)
+            cleaned = clean_files(open_files(batch), addresses, rules)
             self._sites.append(cleaned.sites, f"batch{batch_id}")
             # A file counts from its report line on, so that comes after its sites.
             self._reports.append(cleaned.metrics, f"batch{batch_id}")
@@ -60,4 +61,4 @@ class FileCleaningStream:
             .groupBy("vendor_id", "original_filename")
             .agg(F.max(F.struct("uploaded_at", "file_id"))["file_id"].alias("file_id"))
         )
-        return spread_lookup(self._sites.read(), newest, ["file_id"], "row_no", "inner")
+        return salted_lookup(self._sites.read(), newest, ["file_id"], ["row_no"], "inner")

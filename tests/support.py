@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from signyard import plain_sql
+from signyard.operators.calls import Service
 from signyard.sources.tables import SCHEMAS, table_path
 
 START = datetime(2025, 3, 1, tzinfo=UTC)
@@ -126,3 +127,23 @@ def groups_by_flooding(nodes: Iterable[int], edges: Iterable[tuple[int, int]]) -
         for a, b in uneven:
             lowest[a] = lowest[b] = min(lowest[a], lowest[b])
     return lowest
+
+
+class CallLog:
+    """Notes, in a folder that the executors share, every call that a service receives."""
+
+    def __init__(self, folder: Path):
+        self.folder = folder
+        folder.mkdir()
+
+    def watching(self, service: Service, *keys: str) -> Service:
+        folder, inner = self.folder, service.call
+
+        def call(request: dict, attempt: int) -> tuple:
+            (folder / uuid.uuid4().hex).write_text(json.dumps([request[key] for key in keys]))
+            return inner(request, attempt)
+
+        return Service(call, service.prepare)
+
+    def calls(self) -> list[list]:
+        return [json.loads(path.read_text()) for path in self.folder.iterdir()]
