@@ -34,7 +34,10 @@ def number(text: ColumnOrName) -> Column:
 
 def whole_number(text: ColumnOrName) -> Column:
     """The whole text as a number cut toward zero; null beyond 64 bits."""
-    return captured(text, _WHOLE_TEXT_NUMBER).try_cast("decimal(38,18)").try_cast("long")
+    digits = captured(text, _WHOLE_TEXT_NUMBER)
+    size = F.abs(digits.try_cast("double"))
+    # A decimal keeps all 64 bits, but must be spared exponents like 1e-999999999.
+    return F.when(size < 1, 0).when(size < 1e19, digits.try_cast("decimal(38,18)").try_cast("long"))
 
 
 def price(text: ColumnOrName) -> Column:
@@ -50,20 +53,26 @@ def grouped_digits(value: Column) -> Column:
 def plain_decimal(value: Column) -> Column:
     """The shortest text without an exponent that reads back equal, with at least one decimal."""
     text = value.cast("string")
-    return F.when(text.contains("E"), _without_exponent(value)).otherwise(text)
+    # Few values print with an exponent, so that path stays in a lambda, out of generated code.
+    written_out = F.transform(F.array(_shortest_scientific(value)), _without_exponent)[0]
+    return F.when(text.contains("E"), written_out).otherwise(text)
 
 
-def _without_exponent(value: Column) -> Column:
-    # Older JVMs print some large doubles with needless digits, so try fifteen digits first.
-    size = F.abs(value)
-    brief = F.format_string("%.14E", size)
-    text = F.when(brief.cast("double") == size, brief).otherwise(size.cast("string"))
-    digits = F.regexp_replace(text, r"\.|0*E.*", "")
+def _shortest_scientific(value: Column) -> Column:
+    # Older JVMs print some large doubles with needless digits, so shorter forms are tried first.
+    short, rounded, full = (F.format_string(f"%.{decimals}E", value) for decimals in (14, 15, 16))
+    forms = [short, rounded, F.regexp_replace(full, ".E", "E"), full]
+    faithful = (F.when(form.cast("double") == value, form) for form in forms)
+    return F.coalesce(*faithful, value.cast("string"))
+
+
+def _without_exponent(text: Column) -> Column:
+    digits = F.regexp_replace(text, r"[-.]|0*E.*", "")
     point = F.substring_index(text, "E", -1).cast("int") + 1
     fraction = F.regexp_replace(F.substr(digits, point + 1), r"\A\z", "0")
     large = F.concat(F.rpad(digits, point, "0"), F.lit("."), fraction)
     small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits)
-    return F.concat(F.when(value < 0, "-").otherwise(""), F.when(point > 0, large).otherwise(small))
+    return F.concat(F.regexp_extract(text, r"\A-", 0), F.when(point > 0, large).otherwise(small))
 
 
 def whole_percent(part: Column, whole: Column) -> Column:

@@ -7,7 +7,9 @@ FROM (SELECT row_id, label,
              array_to_string(list_transform([location, e.city], lambda t:
                  regexp_replace(trim(coalesce(t, ''), @BLANKS), '[@SPACE]+', ' ', 'g')), ', ')
                  AS place,
-             coalesce(width_ft, 0) || 'x' || coalesce(height_ft, 0) || ' ft' AS size,
+             array_to_string(list_transform([width_ft, height_ft], lambda feet:
+                 if(abs(feet) >= 1e16, try_cast(feet::TEXT AS HUGEINT) || '.0',
+                    coalesce(feet, 0)::TEXT)), 'x') || ' ft' AS size,
              coalesce('₹' || format('{:,}', trunc(base_rate_per_unit)::BIGINT), 'Price on Request')
                  AS rate
       FROM site_inventory

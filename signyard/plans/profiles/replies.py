@@ -38,10 +38,12 @@ def is_unusable(reply: Reply) -> bool:
     if reply.http_status != 200:
         return True
     try:
-        document = json.loads(reply.body or "", parse_constant=reject)
+        members = json.loads(reply.body or "", object_pairs_hook=tuple, parse_constant=reject)
     except (ValueError, RecursionError):
         return True
-    return not (isinstance(document, dict) and isinstance(document.get("results"), list))
+    if not isinstance(members, tuple):
+        return True
+    return not any(name == "results" and isinstance(value, list) for name, value in members)
 
 
 def with_answers(replies: DataFrame) -> DataFrame:

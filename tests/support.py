@@ -1,5 +1,6 @@
 """Building small tables for tests, and comparing results regardless of row order."""
 
+import csv
 import json
 import math
 import os
@@ -57,6 +58,15 @@ def rows_of(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
 
+def csv_rows(paths: Iterable[Path]) -> list[dict]:
+    """The records of headed UTF-8 CSV files, as any CSV reader sees them."""
+    rows = []
+    for path in paths:
+        with path.open(encoding="utf-8", newline="") as stream:
+            rows += csv.DictReader(stream)
+    return rows
+
+
 def values(result: DataFrame, key: str, *columns: str) -> dict:
     """A column's value, or several columns' tuple, by a key that must be unique."""
     rows = rows_of(result)

@@ -20,7 +20,7 @@ def evaluate(spark, expression, inputs, kind="string"):
 
 
 CASES = {
-    text.strip: {"\xa0\t a b \r\n": "a b", " ": "", "​a": "​a", None: None},
+    text.strip: {"\xa0\t a b\u2003\r\n": "a b", " ": "", "\u200ba": "\u200ba", None: None},
     text.strip_end: {"  a\xa0\r": "  a"},
     text.squeeze: {" a \xa0\n b ": "a b", None: ""},
     text.capitalize: {"dIGITAL OOH": "Digital ooh", "": "", "éA": "Éa"},

@@ -1,6 +1,5 @@
 """Reading, checking and mapping vendor files, against a file-by-file reading in plain Python."""
 
-import csv
 import json
 import re
 from collections import Counter
@@ -14,7 +13,7 @@ from signyard.sources.published import Published
 from signyard.sources.tables import RAW_COLUMNS, SITE_COLUMNS
 from signyard.sources.vendor_files import RECORDS_PER_CHUNK
 from tests import vendor_model as model
-from tests.support import assert_same_rows, deliver, rows_of, sample_rows, values
+from tests.support import assert_same_rows, csv_rows, deliver, rows_of, sample_rows, values
 from tests.vendor_model import vendor_file, workbook
 
 
@@ -216,10 +215,8 @@ def test_mapped_data_is_exported_with_strict_numbers(spark, data_dir, files, tmp
             row |= {name: model.number(row[name]) for name in exported.columns[4:]}
             expected.append({"file_id": file["file_id"], "row_no": row_no, **row})
 
-        [part] = edition.glob(f"output=mapped_*/part={file['file_id']}-0/part-*")
-        with part.open(encoding="utf-8", newline="") as stream:
-            written = list(csv.DictReader(stream))
-        assert set(written[0]) == mapped
+        written = csv_rows(edition.glob(f"output=mapped_*/part={file['file_id']}-0/part-*"))
+        assert {name for row in written for name in row} == mapped
         for name in mapped - set(exported.columns[4:]):
             assert [row[name] for row in written] == [row[name] or "" for row in records.values()]
     assert_same_rows(exported, expected)
@@ -275,7 +272,7 @@ def test_listing_sheets_use_the_first_source_they_have(spark, data_dir, files, s
 
 def test_inventory_survives_a_round_trip_through_csv(spark, tmp_path):
     texts = [" a ", "007", '"', '""', 'a,"b"', "\\", '\\"', "a\nb", "a\r\nb", "a\rb", "\r", "\n"]
-    texts += ["#", "nan", "null", "\t", "\xa0é₹📨", "﻿a", "a\x00b", "\x00", "x" * 50_000]
+    texts += ["#", "nan", "null", "\t", "\xa0é₹📨", "\ufeffa", "a\x00b", "\x00", "x" * 50_000]
     numbers = [0.1 + 0.2, -0.0, 1e-300, 1.7976931348623157e308, None]
     rows = [
         {"row_id": n, "sheet_id": 1, "lat": numbers[n % 5], "quantity": 2**63 - 1}

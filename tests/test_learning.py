@@ -74,7 +74,7 @@ def test_held_out_answers_change_no_prediction(spark, tmp_path, job, table, grou
         [row[-1] for row in sorted(job(spark, source).collect(), key=lambda row: row[:2])]
         for source in (folder, deliver(tmp_path, **tables))
     )
-    assert after == pytest.approx(before, rel=1e-9)
+    assert after == (pytest.approx(before, rel=1e-9) if isinstance(before[0], float) else before)
 
 
 @pytest.mark.parametrize(("rates", "expected"), [([None], 15000), ([80.0, 80.0], 80), ([80.0], 80)])

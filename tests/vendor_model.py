@@ -107,7 +107,7 @@ def read(file: dict) -> Sheet | None:
 
 def _csv_rows(content: bytes) -> tuple[str, dict[int, dict[int, str]]]:
     try:
-        read_as, text = "utf-8", content.decode().removeprefix("﻿")
+        read_as, text = "utf-8", content.decode().removeprefix("\ufeff")
     except UnicodeDecodeError:
         read_as, text = "cp1252", content.decode("cp1252")
     cell = re.compile(r'(?:"((?:[^"]|"")*+)"|(?!"))(.*?)(,|\r?\n|\Z)', re.DOTALL)
