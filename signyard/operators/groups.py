@@ -5,9 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from signyard.session import parallelism
+
 SLICE_BITS = 12
 MAX_SLICES = 1 << 16
-MAX_SALTS = 1 << 10
+# A key is salted if it holds at least one in this many rows, and enough of them to matter.
+HOT_ONE_IN = 200
+ROWS_PER_SALT = 5_000
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -32,17 +36,21 @@ def salted_lookup(
 ) -> DataFrame:
     """A ``lookup`` that deals the rows of frequent keys to many tasks, by ``spread_by``.
 
-    A frequent-items sketch over the key columns names a bounded number of keys, and only their
-    rows of the table are repeated. The sketch reads ``keys_like`` if the rows are costly to
-    compute; whichever keys it names, the result is the same.
+    A frequent-items sketch over the key columns names the hot keys, at most ``HOT_ONE_IN``, and
+    only their rows of the table are repeated. The sketch reads ``keys_like`` if the rows are
+    costly to compute; whichever keys it names, the result is the same.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    salts = min(4 * cores, MAX_SALTS)
+    tasks = parallelism(rows.sparkSession)
     key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
-    keys = (rows if keys_like is None else keys_like).select(key.alias("key")).coalesce(cores)
-    [[frequent]] = keys.freqItems(["key"], support=1 / salts).collect()
-
-    shares = F.when(key.isin(frequent), salts).otherwise(1)
+    keys = (rows if keys_like is None else keys_like).select(key.alias("key")).coalesce(tasks)
+    sketch = f"approx_top_k(key, {HOT_ONE_IN}, {10 * HOT_ONE_IN})"
+    [(total, frequent)] = keys.selectExpr("count(*)", sketch).collect()
+    hot = {item: size for item, size in frequent if size > max(total / HOT_ONE_IN, ROWS_PER_SALT)}
+    if not hot:
+        return lookup(rows, table, on, how)
+
+    salts = min(max(hot.values()) // ROWS_PER_SALT + 1, 4 * tasks)
+    shares = F.when(key.isin(*hot), salts).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), shares))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
     return lookup(dealt, repeated, [*on, "_salt"], how).drop("_salt")

@@ -11,18 +11,22 @@ from signyard.operators.groups import lookup
 BANDS_PER_E_FOLD = 4096
 
 
-def exact_medians(rows: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:
+def exact_medians(
+    rows: DataFrame, by: Sequence[str], value: str, name: str, weight: str = "1L"
+) -> DataFrame:
     """The median of a double column, and its ``value_count``, for each group that has a value.
 
     Spark's own ``median`` gathers all distinct values of a group in one task. Here a logarithmic
     histogram first finds the narrow band in which the middle lies. Only that band's values are
     gathered; the rest of the group stands beside them as two weights, below and above.
-    The rows are read twice.
+    A row counts ``weight`` times. The rows are read twice.
     """
     band = f"CAST(signum({value}) * floor(log1p(abs({value})) * {BANDS_PER_E_FOLD}) AS DOUBLE)"
-    values = rows.where(F.isnotnull(value)).selectExpr(*by, f"{value} AS value", f"{band} AS band")
+    values = rows.where(F.isnotnull(value)).selectExpr(
+        *by, f"{value} AS value", f"{band} AS band", f"{weight} AS weight"
+    )
     bands = values.groupBy(*by, "band").agg(
-        F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
+        F.sum("weight").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
     )
 
     group = Window.partitionBy(*by).orderBy("band")
@@ -34,7 +38,7 @@ def exact_medians(rows: DataFrame, by: Sequence[str], value: str, name: str) ->
         {"below": through - F.col("size"), "above": total - through, "total": total}
     ).where("2 * below <= total AND 2 * above <= total")
 
-    counted = values.groupBy(*by, "band", "value").agg(F.count("*").alias("weight"))
+    counted = values.groupBy(*by, "band", "value").agg(F.sum("weight").alias("weight"))
     inside = lookup(counted, middle, [*by, "band"], "left_semi")
     outside = middle.selectExpr(
         *by, "total", "stack(2, low, below, high, above) AS (value, weight)"

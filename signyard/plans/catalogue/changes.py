@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from signyard.operators.groups import salted_lookup
 from signyard.operators.ordered import running
 from signyard.plans.catalogue.series import SERIES, uploads_of, versions
-from signyard.plans.cleaning.imputation import impute_rates
-from signyard.plans.cleaning.pipeline import site_facts
+from signyard.plans.cleaning.inventory import priced_sites
 from signyard.plans.cleaning.rules import STANDARD_RULES, CleaningRules
 from signyard.sources.workspace import materialize, run_together
 
@@ -32,7 +31,7 @@ def _chain(rows: DataFrame) -> DataFrame:
     later = uploads.selectExpr(
         *SERIES, "version - 1 AS version", "upload_id AS next_id", "uploaded_at AS replaced_at"
     )
-    return uploads.join(earlier, place, "left").join(later, place, "left")
+    return materialize(uploads.join(earlier, place, "left").join(later, place, "left"))
 
 
 def _transitions(rows: DataFrame, rules: CleaningRules) -> DataFrame:
@@ -42,7 +41,7 @@ def _transitions(rows: DataFrame, rules: CleaningRules) -> DataFrame:
     """
 
     def valid_sites() -> DataFrame:
-        sites = impute_rates(site_facts(rows, rules), rules).where("rejection IS NULL")
+        sites = priced_sites(rows, ["billboard_id", *COMPARED], rules)
         return materialize(sites.select("upload_id", "row_id", "billboard_id", *COMPARED))
 
     sites, chain = run_together(rows.sparkSession, valid_sites, lambda: _chain(rows))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from signyard.operators.groups import salted_lookup
 from signyard.operators.ordered import ranked
 from signyard.plans.cleaning.imputation import impute_all
-from signyard.plans.cleaning.pipeline import site_facts
+from signyard.plans.cleaning.inventory import read_sites
 from signyard.plans.cleaning.rules import STANDARD_RULES, CleaningRules
 from signyard.sources.published import Published, save_table
 
@@ -24,6 +24,7 @@ CATALOGUE_COLUMNS = (
     "height_ft",
     "base_rate_per_month",
 )
+_FOR_IMPUTATION = ("width_source", "height_source", "minimal_price", "card_rate_per_month")
 
 
 def uploads_of(rows: DataFrame) -> DataFrame:
@@ -64,7 +65,8 @@ def refresh_catalogue(
 
     with catalogue.replacement() as folder:
         newest = newest_uploads(save_table(uploads, f"{folder}/uploads"))
-        fresh = site_facts(_of_uploads(rows.drop(*SERIES), newest), rules, [*SERIES, "version"])
+        fresh = read_sites(_of_uploads(rows.drop(*SERIES), newest), rules)
+        fresh = materialize(fresh.select(*CATALOGUE_COLUMNS, *_FOR_IMPUTATION, "rejection"))
         sites = impute_all(fresh.where("rejection IS NULL"), fresh, rules)
         sites = sites.select(*CATALOGUE_COLUMNS)
         if earlier_sites is not None:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signyard.plans.cleaning import steps
-from signyard.plans.cleaning.imputation import impute_all
+from signyard.plans.cleaning.imputation import impute_all, impute_rates
 from signyard.plans.cleaning.rules import STANDARD_RULES, CleaningRules
 from signyard.plans.cleaning.steps import Addresses
 from signyard.sources.csv_tables import write_csv
@@ -20,8 +20,6 @@ from signyard.sources.tables import RAW_COLUMNS, SITE_COLUMNS, require_columns
 from signyard.sources.workspace import materialize, run_together
 
 CLEAN_COLUMNS = (*(name for name in SITE_COLUMNS if name != "locality"), "locality")
-# The text that says where a site is. Jobs that only compare or count sites can leave it behind.
-PLACE_COLUMNS = ("city", "district", "area", "locality", "location")
 
 
 class Cleaned(NamedTuple):
@@ -41,16 +39,17 @@ def read_sites(rows: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFr
         .transform(steps.read_counts, rules)
         .transform(steps.read_prices)
         .withColumn("rejection", steps.rejection())
-        .drop(*steps.POSITION_COLUMNS, "dimensions", "position_source", "digital", "copies")
+        .drop(*steps.POSITION_COLUMNS, "dimensions", "position_source", "digital")
     )
 
 
-def site_facts(
-    rows: DataFrame, rules: CleaningRules = STANDARD_RULES, keep: Sequence[str] = ()
+def priced_sites(
+    rows: DataFrame, columns: Sequence[str], rules: CleaningRules = STANDARD_RULES
 ) -> DataFrame:
-    """``read_sites`` without the bulky text, stored for the several passes of imputation."""
-    slim = rows.select("upload_id", "row_id", *keep, *RAW_COLUMNS).drop(*PLACE_COLUMNS)
-    return materialize(read_sites(slim, rules).drop("image_urls"))
+    """The valid sites with their rates and the named columns of ``read_sites``; no more is read."""
+    needed = dict.fromkeys(["upload_id", "row_id", "rejection", *steps.PRICE_COLUMNS, *columns])
+    sites = materialize(read_sites(rows, rules).select(*needed))
+    return impute_rates(sites, rules).where("rejection IS NULL")
 
 
 def assess(
@@ -60,7 +59,7 @@ def assess(
 
     The raw rows are keyed by ``upload_id`` and ``row_id``; extra columns are carried along.
     """
-    require_columns(rows, ("upload_id", "row_id", *RAW_COLUMNS), "clean sites")
+    require_columns(rows.columns, ("upload_id", "row_id", *RAW_COLUMNS), "clean sites")
     sites = materialize(steps.name_places(read_sites(rows, rules)))
     return impute_all(steps.fill_locations(sites, addresses), sites, rules)
 

@@ -9,7 +9,7 @@ from signyard.operators.barrier import computed_once
 from signyard.operators.groups import salted_lookup
 from signyard.plans.addresses.gazetteer import SEARCH_RADIUS_M, nearest_place_ids
 from signyard.plans.cleaning import steps
-from signyard.plans.cleaning.pipeline import PLACE_COLUMNS, read_sites
+from signyard.plans.cleaning.inventory import read_sites
 from signyard.plans.cleaning.rules import STANDARD_RULES, CleaningRules
 from signyard.sources.workspace import materialize
 
@@ -57,7 +57,7 @@ def vendor_scorecard(rows: DataFrame, rules: CleaningRules = STANDARD_RULES) ->
         "guessed_sizes": "rejection IS NULL AND (width_ft IS NULL OR height_ft IS NULL)",
         "guessed_rates": "rejection IS NULL AND nvl(base_rate_per_month, minimal_price) IS NULL",
     }
-    sites = read_sites(rows.drop("file_name", "uploaded_at", *PLACE_COLUMNS), rules)
+    sites = read_sites(rows, rules)
     outcomes = sites.groupBy("vendor_id").agg(
         *(F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items())
     )

@@ -3,25 +3,22 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from signyard.plans.addresses.queries import parse_addresses
-from signyard.plans.cleaning import files, imputation, pipeline, quality, steps
+from signyard.plans.cleaning import files, imputation, inventory, quality, steps
 from signyard.sources.published import Published
 from signyard.sources.tables import read_table
 from signyard.sources.vendor_files import files_named, open_files
 from signyard.sources.workspace import materialize, new_folder
 
-_TERMS = ("format_type", "lighting_type")
 
-
-def _first_rows(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
-    rows = read_table(spark, data_dir, "site_rows")
-    return steps.first_rows(rows.select("upload_id", "billboard_id", "row_id", *columns))
+def _sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    return steps.first_rows(read_table(spark, data_dir, "site_rows"))
 
 
 def clean_inventory(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Deduplicate, standardize, locate, impute and validate all uploads; publish the inventory."""
     rows = read_table(spark, data_dir, "site_rows")
     out_dir = out_dir or new_folder(spark, "inventory")
-    return pipeline.clean_and_publish(rows, parse_addresses(spark, data_dir), out_dir).sites
+    return inventory.clean_and_publish(rows, parse_addresses(spark, data_dir), out_dir).sites
 
 
 def clean_vendor_files(
@@ -42,8 +39,10 @@ def vendor_file_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each upload's first row per site id, with standard format and lighting terms."""
-    sites = steps.standardize_terms(_first_rows(spark, data_dir, *_TERMS))
-    return sites.select("upload_id", "billboard_id", "row_id", "copies", *_TERMS)
+    terms = ("format_type", "lighting_type")
+    rows = read_table(spark, data_dir, "site_rows").select(*steps.SITE_KEY, "row_id", *terms)
+    sites = steps.standardize_terms(steps.counted_first_rows(rows))
+    return sites.select(*steps.SITE_KEY, "row_id", "copies", *terms)
 
 
 def resolve_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,8 +60,8 @@ def backfill_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every site a width and a height, and name the rule that supplied each."""
-    sites = _first_rows(spark, data_dir, *_TERMS, "width_ft", "height_ft", "dimensions")
-    sized = imputation.impute_sizes(steps.read_sizes(steps.standardize_terms(sites)))
+    sites = steps.standardize_terms(_sites(spark, data_dir))
+    sized = imputation.impute_sizes(steps.read_sizes(sites))
     sizes = ("width_ft", "width_source", "height_ft", "height_source")
     return sized.select("row_id", "upload_id", "format_type", *sizes)
 
@@ -70,14 +69,14 @@ def impute_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 def default_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every site whole numbers of faces and of plays per minute."""
     counts = ("quantity", "frequency_per_minute")
-    sites = steps.standardize_terms(_first_rows(spark, data_dir, *_TERMS, *counts))
+    sites = steps.standardize_terms(_sites(spark, data_dir))
     return steps.read_counts(sites).select("row_id", *counts, "digital")
 
 
 def derive_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every site base and card rates, and name the rule that supplied the base rate."""
-    sites = steps.read_prices(_first_rows(spark, data_dir, *steps.PRICE_COLUMNS))
-    priced = materialize(sites.drop("billboard_id", "copies"))
+    sites = steps.read_prices(_sites(spark, data_dir))
+    priced = materialize(sites.select("upload_id", "row_id", *steps.PRICE_COLUMNS))
     return imputation.impute_rates(priced).select(
         "row_id",
         "upload_id",
@@ -103,13 +102,12 @@ def quarantine_rejected_sites(
 
 def cleaning_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per upload what each cleaning step receives, fills and drops."""
-    columns = (*steps.POSITION_COLUMNS, "city", "district", "location", "image_urls")
-    sites = steps.name_places(steps.read_position(_first_rows(spark, data_dir, *columns)))
+    sites = steps.name_places(steps.read_position(_sites(spark, data_dir)))
     facts = ("upload_id", "row_id", "lat", "lon", "location", "needs_location")
     judged = materialize(sites.select(*facts, steps.rejection().alias("rejection")))
     located = steps.fill_locations(judged, parse_addresses(spark, data_dir))
-    input_rows = pipeline.count_input(read_table(spark, data_dir, "site_rows"))
-    return pipeline.step_counts(located, input_rows)
+    input_rows = inventory.count_input(read_table(spark, data_dir, "site_rows"))
+    return inventory.step_counts(located, input_rows)
 
 
 def vendor_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from signyard.functions.numbers import DECIMAL, captured_number, number, price, whole_number
 from signyard.functions.sphere import is_positioned
 from signyard.functions.text import SPACE, has_text, recode, strip, title_case
-from signyard.operators.groups import salted_lookup
+from signyard.operators.groups import salted_lookup, top_rows
 from signyard.plans.cleaning.rules import STANDARD_RULES, CleaningRules
 from signyard.plans.intake.sheets import CROSSED_SIZE
 
+SITE_KEY = ("upload_id", "billboard_id")
 SIDES = ("width", "height")
 PRICE_COLUMNS = ("minimal_price", "base_rate_per_month", "card_rate_per_month")
 POSITION_COLUMNS = ("latitude", "longitude", "coordinates")
@@ -22,18 +23,23 @@ NO_IMAGE_TEXTS = ("", "nan", "null", "none", "[]")
 type Addresses = DataFrame | Callable[[DataFrame], DataFrame]
 
 
+def _identified(rows: DataFrame) -> DataFrame:
+    return rows.where("billboard_id IS NOT NULL").withColumn("billboard_id", strip("billboard_id"))
+
+
 def first_rows(rows: DataFrame) -> DataFrame:
-    """Each upload's first row for every stripped site id, with the number of its ``copies``.
+    """Each upload's first row for every stripped site id. Copies are dropped before the shuffle."""
+    return top_rows(_identified(rows), SITE_KEY, ["row_id"], 1, "_place").drop("_place")
 
-    As an aggregate this shrinks any pile of copies before the shuffle, and it runs on streams too.
-    """
-    keys = ["upload_id", "billboard_id"]
-    first = F.min_by(F.struct(*(name for name in rows.columns if name not in keys)), "row_id")
+
+def counted_first_rows(rows: DataFrame) -> DataFrame:
+    """``first_rows`` with the number of ``copies``, as an aggregate that runs on streams too."""
+    first = F.min_by(F.struct(*(name for name in rows.columns if name not in SITE_KEY)), "row_id")
     return (
-        rows.where("billboard_id IS NOT NULL")
-        .groupBy("upload_id", strip("billboard_id").alias("billboard_id"))
+        _identified(rows)
+        .groupBy(*SITE_KEY)
         .agg(first.alias("first"), F.count("*").alias("copies"))
-        .select(*keys, "first.*", "copies")
+        .select(*SITE_KEY, "first.*", "copies")
     )
 
 

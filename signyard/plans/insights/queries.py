@@ -2,12 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signyard.functions.numbers import price
 from signyard.plans.addresses.queries import parse_addresses
 from signyard.plans.addresses.replies import with_addresses
-from signyard.plans.cleaning.imputation import impute_rates
-from signyard.plans.cleaning.pipeline import site_facts
-from signyard.plans.cleaning.steps import first_rows
+from signyard.plans.cleaning.inventory import priced_sites
+from signyard.plans.cleaning.steps import first_rows, read_prices
 from signyard.plans.insights import rates, sheets, sketches
 from signyard.sources.tables import read_table
 
@@ -41,17 +39,14 @@ def city_rate_card(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_rate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catch cleaned rates that are implausible for their format, like '1.5 Lakh' read as 1.5."""
-    sites = impute_rates(site_facts(read_table(spark, data_dir, "site_rows")))
-    return rates.rate_outliers(sites.where("rejection IS NULL"))
+    rows = read_table(spark, data_dir, "site_rows")
+    return rates.rate_outliers(priced_sites(rows, ["format_type"]))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each upload's median price and price band."""
     rows = read_table(spark, data_dir, "site_rows")
-    priced = rows.select(
-        "upload_id", "billboard_id", "row_id", price("minimal_price").alias("minimal_price")
-    )
-    return sketches.price_bands(first_rows(priced))
+    return sketches.price_bands(read_prices(first_rows(rows)))
 
 
 def approx_inventory_counts(spark: SparkSession, data_dir: str) -> DataFrame:

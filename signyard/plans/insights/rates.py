@@ -16,24 +16,24 @@ MIN_RATES_PER_FORMAT = 20
 def rate_card(sites: DataFrame) -> DataFrame:
     """Supply and monthly rates by city and format, per city and overall, named by ``level``."""
     offers = materialize(
-        sites.select(
+        sites.groupBy(
             or_empty(F.lower(strip("city"))).alias("city"),
             format_key().alias("format_key"),
-            F.expr("greatest(quantity, 1) AS faces"),
             F.expr("if(base_rate_per_month > 0, base_rate_per_month, NULL) AS rate"),
-        )
+        ).agg(F.count("*").alias("sites"), F.expr("sum(greatest(quantity, 1)) AS faces"))
     )
     line = ["level", "city", "format_key"]
     levels = offers.selectExpr(
         "stack(3, 'format', city, format_key, 'city', city, NULL, 'all', NULL, NULL) "
         "AS (level, city, format_key)",
+        "sites",
         "faces",
         "rate",
     )
     measures = [
-        F.count("*").alias("sites"),
+        F.zeroifnull(F.sum("sites")).alias("sites"),
         F.zeroifnull(F.sum("faces")).alias("faces"),
-        F.count("rate").alias("priced"),
+        F.zeroifnull(F.sum(F.when(F.isnotnull("rate"), F.col("sites")))).alias("priced"),
         F.min("rate").alias("min_rate"),
         F.avg("rate").alias("mean_rate"),
         F.max("rate").alias("max_rate"),

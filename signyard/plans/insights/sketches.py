@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from signyard.functions.text import comma_list, empty_as_null, strip
 from signyard.functions.times import utc_day
+from signyard.session import parallelism
 
 # Quantile ranks are off by at most one part in this many.
 QUANTILE_ACCURACY = 1_000
@@ -53,9 +54,9 @@ def frequent_photos(rows: DataFrame, one_in: int = PLACEHOLDER_ONE_IN) -> DataFr
     counts just those, with all other entries as one group, so unique addresses are never shuffled.
     """
     pieces = rows.select(F.explode(comma_list("image_urls")).alias("piece"))
-    # One sketch per core, not per input split, so that few are left to merge.
-    per_core = pieces.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
-    sketch = per_core.freqItems(["piece"], support=1 / (2 * one_in)).toDF("suspects")
+    # One sketch for many input splits, so that few are left to merge.
+    gathered = pieces.coalesce(parallelism(rows.sparkSession))
+    sketch = gathered.freqItems(["piece"], support=1 / (2 * one_in)).toDF("suspects")
     suspects = sketch.select(F.explode("suspects").alias("photo"))
     return (
         pieces.join(F.broadcast(suspects), F.col("piece") == F.col("photo"), "left")

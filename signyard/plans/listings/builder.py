@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from signyard.operators.groups import attach, group_totals
 from signyard.plans.addresses.replies import with_addresses
-from signyard.plans.intake.sheets import ABSENT_COLUMN_VALUES
+from signyard.plans.intake.sheets import ABSENT_COLUMN_VALUES, LISTING_SOURCES
 from signyard.plans.listings.categories import IS_UNKNOWN_FORMAT, unknown_formats, with_category
 from signyard.plans.listings.texts import CURRENCY, with_texts
 from signyard.sources.csv_tables import write_csv
@@ -79,14 +79,7 @@ def to_listings(
     Only the coordinates are required; any other absent site column takes its default. A sheet is
     ``exported`` whole or not at all.
     """
-    require_columns(sites, ("sheet_id", "row_id", "lat", "lon"), "build listings")
-    present = set(sites.columns)
-    defaults = {
-        name: F.lit(ABSENT_COLUMN_VALUES.get(name)).cast(kind)
-        for name, kind in SITE_TYPES.items()
-        if name not in present
-    }
-    complete = sites.withColumns(defaults).select("sheet_id", "row_id", *SITE_TYPES)
+    complete = _with_site_columns(sites)
     blockers = group_totals(
         with_category(complete, category_entries),
         ["sheet_id"],
@@ -111,6 +104,24 @@ def to_listings(
     )
 
 
+def _with_site_columns(sites: DataFrame) -> DataFrame:
+    """The standard site columns, each from its best source in any case, or else its default."""
+    named = sites.toDF(*(name.strip().lower() for name in sites.columns))
+    present = set(named.columns)
+    found = {
+        name: F.col(sources[0]).try_cast(kind)
+        for name, kind in SITE_TYPES.items()
+        if (sources := [source for source in LISTING_SOURCES[name] if source in present])
+    }
+    require_columns([*present, *found], ("sheet_id", "row_id", "lat", "lon"), "build listings")
+    absent = {
+        name: F.lit(ABSENT_COLUMN_VALUES.get(name)).cast(kind)
+        for name, kind in SITE_TYPES.items()
+        if name not in found
+    }
+    return named.withColumns(found | absent).select("sheet_id", "row_id", *SITE_TYPES)
+
+
 def publish_listings(listings: DataFrame, out_dir: str, **reports: DataFrame) -> ListingExport:
     """Publish the marketplace's ``csv``, all ``listings``, ``missing_categories`` and reports."""
     spark = listings.sparkSession

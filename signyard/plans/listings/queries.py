@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from signyard.plans.addresses.queries import parse_addresses
 from signyard.plans.addresses.replies import with_addresses
-from signyard.plans.cleaning import pipeline
+from signyard.plans.cleaning.inventory import assess, count_input, step_counts
 from signyard.plans.intake import sheets
 from signyard.plans.intake.mapping import file_problems
 from signyard.plans.listings import builder, categories, texts
 from signyard.sources.published import Published
-from signyard.sources.tables import RAW_COLUMNS, read_table
+from signyard.sources.tables import RAW_COLUMNS, read_as_stored, read_table
 from signyard.sources.vendor_files import open_files
 from signyard.sources.workspace import materialize, new_folder
 
@@ -57,7 +57,7 @@ def build_listings(
 ) -> DataFrame:
     """Turn inventory sheets into listings and export the sheets whose categories are all known."""
     listings = builder.to_listings(
-        read_table(spark, data_dir, "site_inventory"),
+        read_as_stored(spark, data_dir, "site_inventory"),
         parse_addresses(spark, data_dir),
         _entries(spark, data_dir),
         builder.Seller(organization_id, owner_id),
@@ -75,7 +75,7 @@ def raw_rows_to_listings(
     """Clean raw vendor rows and list them in one run, each upload as one sheet."""
     rows = read_table(spark, data_dir, "site_rows").select("upload_id", "row_id", *RAW_COLUMNS)
     addresses = materialize(parse_addresses(spark, data_dir))
-    assessed = materialize(pipeline.assess(rows, addresses))
+    assessed = materialize(assess(rows, addresses))
     listings = builder.to_listings(
         assessed.where("rejection IS NULL").withColumnRenamed("upload_id", "sheet_id"),
         addresses,
@@ -83,7 +83,7 @@ def raw_rows_to_listings(
         builder.Seller(organization_id, owner_id),
     )
     out_dir = out_dir or new_folder(spark, "listings")
-    metrics = pipeline.step_counts(assessed, pipeline.count_input(rows))
+    metrics = step_counts(assessed, count_input(rows))
     written = builder.publish_listings(listings, out_dir, cleaning_metrics=metrics).listings
     return written.selectExpr("row_id", "sheet_id AS upload_id", "exported", *_SITE_SPECIFIC)
 

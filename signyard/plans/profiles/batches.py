@@ -14,7 +14,7 @@ BATCH = ["sheet_id", "batch_num"]
 
 def profile_input(inventory: DataFrame) -> DataFrame:
     """The keys and typed site columns of an inventory; it is refused if any is missing."""
-    require_columns(inventory, ("row_id", "sheet_id", *SITE_COLUMNS), "build profiles")
+    require_columns(inventory.columns, ("row_id", "sheet_id", *SITE_COLUMNS), "build profiles")
     columns = {"row_id": "bigint", "sheet_id": "bigint", **SITE_TYPES}
     return inventory.selectExpr(*(f"CAST({n} AS {kind}) AS {n}" for n, kind in columns.items()))
 

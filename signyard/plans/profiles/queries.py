@@ -16,7 +16,7 @@ from signyard.plans.profiles import batches, generation, replies, results, servi
 from signyard.plans.profiles.reports import Report
 from signyard.plans.profiles.run import ProfileRun, RunOptions, run_profiles
 from signyard.sources.published import Published
-from signyard.sources.tables import read_table, table_path
+from signyard.sources.tables import read_as_stored, read_table, table_path
 from signyard.sources.vendor_files import open_files
 from signyard.sources.workspace import materialize, new_folder
 
@@ -75,7 +75,7 @@ def _reported_run(
 ) -> Report:
     out_dir = out_dir or new_folder(spark, "profiles")
     return run_profiles(
-        read_table(spark, data_dir, "site_inventory"),
+        read_as_stored(spark, data_dir, "site_inventory"),
         service or _recorded_service(spark, data_dir),
         store_copy(spark, data_dir, out_dir),
         f"{out_dir}/report",
@@ -144,15 +144,13 @@ def resume_profile_run(
 
     profiles = store_copy(spark, data_dir, out_dir)
     options = RunOptions(waves=2, input_name=table_path(data_dir, "site_inventory"))
-    inventory = read_table(spark, data_dir, "site_inventory")
+    inventory = read_as_stored(spark, data_dir, "site_inventory")
     first_start = ProfileRun.start(inventory, profiles.read(), f"{out_dir}/checkpoint", options)
     first_start.send(service, profiles, policy, stop_after_wave=1)
 
     restart = ProfileRun.resume(spark, f"{out_dir}/checkpoint")
     restart.send(service, store.ProfileStore(spark, f"{out_dir}/store"), policy)
-    restart.finish(f"{out_dir}/report")
-    outcomes = results.outcomes_per_batch(restart.finished_batches(), "after_restart", "calls")
-    return outcomes.selectExpr(
+    return restart.finish(f"{out_dir}/report").batches.selectExpr(
         *batches.BATCH,
         "if(after_restart, 2, 1) AS phase",
         "calls",
@@ -167,7 +165,7 @@ def build_profiles_fail_fast(
 ) -> DataFrame:
     """Run the strict profile job, in which a sheet stops at its first batch that keeps failing."""
     return strict.run_strictly(
-        read_table(spark, data_dir, "site_inventory"),
+        read_as_stored(spark, data_dir, "site_inventory"),
         service or services.dry_run_service(with_outages=True),
         store_copy(spark, data_dir, out_dir or new_folder(spark, "profiles")),
         policy_for(spark, service),

@@ -1,11 +1,11 @@
-"""A profile run's report as JSON lines: ``runs`` has one per sheet, ``results`` one per result."""
+"""A profile run's report as JSON lines: one per sheet (``runs``), per batch and per result."""
 
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signyard.plans.profiles.results import all_results, sheet_summaries
+from signyard.plans.profiles.results import all_results, outcomes_per_batch, sheet_summaries
 from signyard.sources.published import Published
 from signyard.sources.workspace import run_together
 
@@ -20,6 +20,10 @@ RUNS_SCHEMA = """
         total_processed bigint, total_success bigint, total_errors bigint, total_skipped bigint,
         success_rate double>
 """
+BATCHES_SCHEMA = """
+    sheet_id bigint, batch_num bigint, calls int, after_restart boolean, sent bigint,
+    failed boolean, successes bigint, errors bigint, first_errors array<string>
+"""
 RESULTS_SCHEMA = """
     sheet_id bigint, batch_num bigint, pos bigint, origin string, billboard_id string,
     status string, message string, title string, profile string, reason string, input string
@@ -38,6 +42,7 @@ class Report(NamedTuple):
     """A report as read back from storage."""
 
     runs: DataFrame
+    batches: DataFrame
     results: DataFrame
 
     def overview(self) -> DataFrame:
@@ -63,10 +68,12 @@ def write_report(plan: DataFrame, finished: DataFrame, run_facts: dict, report_d
         for name in ("profile", "input")
     }
     results = all_results(plan, finished).withColumns(nested)
+    batches = outcomes_per_batch(finished, "calls", "after_restart")
     with Published(plan.sparkSession, report_dir).replacement() as folder:
         run_together(
             plan.sparkSession,
             lambda: runs.write.json(f"{folder}/runs", encoding="UTF-8"),
+            lambda: batches.write.json(f"{folder}/batches", encoding="UTF-8"),
             lambda: results.write.json(f"{folder}/results", encoding="UTF-8"),
         )
 
@@ -78,5 +85,6 @@ def read_report(spark: SparkSession, report_dir: str) -> Report:
         raise FileNotFoundError(f"No report is published at {report_dir}")
     return Report(
         spark.read.json(f"{folder}/runs", RUNS_SCHEMA, mode="FAILFAST"),
+        spark.read.json(f"{folder}/batches", BATCHES_SCHEMA, mode="FAILFAST"),
         spark.read.json(f"{folder}/results", RESULTS_SCHEMA, mode="FAILFAST"),
     )

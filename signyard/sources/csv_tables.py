@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from signyard.session import parallelism
+
 # Standard CSV: quotes are doubled, and white space belongs to the cell.
 DIALECT = {
     "header": True,
@@ -53,8 +55,7 @@ def write_csv_per_file(
         _csv_line(cells).alias("line"),
     )
     # The cost is per file opened, so adaptive execution must not merge tasks by their bytes.
-    tasks = int(records.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    lines = lines.repartition(tasks, "output", "part")
+    lines = lines.repartition(parallelism(records.sparkSession), "output", "part")
     is_first = F.row_number().over(Window.partitionBy("output", "part").orderBy("row_no")) == 1
     text = F.concat_ws("\n", F.when(is_first, _csv_line(F.col("header"))), "line")
     (

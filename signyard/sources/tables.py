@@ -1,5 +1,7 @@
 """The input tables: one Parquet file or folder per table, read with a declared schema."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 
 from signyard.sources.folders import Folder
@@ -90,6 +92,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read a table with the columns that it really has; a declared schema would fill in nulls."""
+    return spark.read.parquet(table_path(data_dir, name))
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, max_bytes_per_trigger: int = 64 << 30
 ) -> DataFrame:
@@ -102,9 +109,8 @@ def stream_table(
     return reader.option("maxBytesPerTrigger", max_bytes_per_trigger).parquet(path)
 
 
-def require_columns(table: DataFrame, required: tuple[str, ...], purpose: str) -> None:
-    """Refuse a table that lacks columns a job cannot do without."""
-    present = set(table.columns)
+def require_columns(present: Collection[str], required: Collection[str], purpose: str) -> None:
+    """Refuse input that lacks columns a job cannot do without."""
     missing = [name for name in required if name not in present]
     if missing:
         raise ValueError(f"Cannot {purpose}: missing columns {', '.join(missing)}")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from signyard.operators.calls import Service
 from signyard.plans.addresses.queries import parse_addresses
-from signyard.plans.cleaning.steps import first_rows
+from signyard.plans.cleaning.steps import counted_first_rows
 from signyard.plans.profiles.queries import policy_for, store_copy
 from signyard.plans.profiles.services import dry_run_service
 from signyard.plans.profiles.store import LINK_COLUMNS, stored_title
@@ -44,7 +44,7 @@ def stream_dedup_sites(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Keep each upload's first row per site id while rows arrive in pieces and out of order."""
     keys = ["upload_id", "billboard_id"]
     rows = stream_table(spark, data_dir, "site_rows").select(*keys, "row_id", "image_urls")
-    return _caught_up(first_rows(rows), keys, out_dir or new_folder(spark, "site-stream"))
+    return _caught_up(counted_first_rows(rows), keys, out_dir or new_folder(spark, "site-stream"))
 
 
 def enrich_arriving_inventory(

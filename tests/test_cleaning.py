@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from signyard.plans.cleaning import pipeline, queries
+from signyard.plans.cleaning import inventory, queries
 from signyard.plans.cleaning.rules import STANDARD_RULES
 from signyard.sources.published import Published
 from tests import vendor_model as model
@@ -69,7 +69,7 @@ def test_a_rerun_replaces_the_published_csv(spark, tmp_path):
 def test_rules_can_read_other_vendor_conventions(spark):
     rows = sites({"latitude": None, "coordinates": "12.9, 77.6", "dimensions": "30 x 15"})
     rules = replace(STANDARD_RULES, longitude_first=False, read_crossed_sizes=True)
-    read = pipeline.read_sites(frame(spark, "site_rows", rows), rules)
+    read = inventory.read_sites(frame(spark, "site_rows", rows), rules)
     assert values(read, "row_id", "lat", "lon", "width_ft", "height_ft") == {0: (12.9, 77.6, 30, 15)}
 
 
@@ -142,7 +142,7 @@ def test_every_format_gives_the_same_csv_with_the_kept_columns(spark, tmp_path):
     edition = Path(Published(spark, tmp_path / "out").current())
     first, *others = csv_rows(edition.glob("csv/output=processed_rates v1.2/*/part-*"))
     assert others == [first, first]
-    assert list(first) == [*pipeline.CLEAN_COLUMNS, "minimal_price", "Remark"]
+    assert list(first) == [*inventory.CLEAN_COLUMNS, "minimal_price", "Remark"]
     shown = ("billboard_id", "lat", "city", "width_ft", "minimal_price", "Remark")
     assert [first[name] for name in shown] == ["007", "12.9", "São Paulo", "", "1200.0", 'say "hi"']
 

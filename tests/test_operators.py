@@ -67,7 +67,8 @@ def test_adaptive_execution_can_split_a_lookup_of_aggregates(configure, skewed):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_salting_changes_no_result(spark, how):
+def test_salting_changes_no_result(spark, monkeypatch, how):
+    monkeypatch.setattr(groups, "ROWS_PER_SALT", 10)
     keys = [None, 0.0, -0.0, 1.5, 2.5] * 50 + [float(n) for n in range(3, 200)]
     rows = frame(spark, "id long, key double", [{"id": n, "key": k} for n, k in enumerate(keys)])
     known = {None: "null", 0.0: "zero", 1.5: "hot", 7.0: "rare"}
