@@ -30,19 +30,21 @@ def rate_card(sites: DataFrame) -> DataFrame:
         "faces",
         "rate",
     )
+    priced = F.sum(F.when(F.isnotnull("rate"), F.col("sites")))
     measures = [
         F.zeroifnull(F.sum("sites")).alias("sites"),
         F.zeroifnull(F.sum("faces")).alias("faces"),
-        F.zeroifnull(F.sum(F.when(F.isnotnull("rate"), F.col("sites")))).alias("priced"),
+        F.zeroifnull(priced).alias("priced"),
         F.min("rate").alias("min_rate"),
-        F.avg("rate").alias("mean_rate"),
+        (F.sum(F.col("rate") * F.col("sites")) / priced).alias("mean_rate"),
         F.max("rate").alias("max_rate"),
     ]
     # The grand total is aggregated without a key so that it exists even with no sites.
     overall = offers.select(F.lit("all").alias("level"), *measures)
     by_city = levels.where("level <> 'all'").groupBy(*line).agg(*measures)
     totals = by_city.unionByName(overall, allowMissingColumns=True)
-    return lookup(totals, exact_medians(levels, line, "rate", "median_rate"), line).select(
+    medians = exact_medians(levels, line, "rate", "median_rate", weight="sites")
+    return lookup(totals, medians, line).select(
         *line, "sites", "faces", "priced", "min_rate", "median_rate", "mean_rate", "max_rate"
     )
 
