@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from signyard import plans
 from signyard.operators.calls import CallPolicy
 from signyard.plans.addresses.cache import AddressCache
+from signyard.plans.addresses.replies import Addresses
 from signyard.plans.cleaning.files import clean_files_and_publish
 from signyard.plans.cleaning.rules import CleaningRules
 from signyard.plans.intake import mapping, sheets
@@ -23,7 +24,7 @@ from signyard.plans.links.sync import LISTING_LINK_COLUMNS, sync_links
 from signyard.plans.listings.builder import Seller, publish_listings, to_listings
 from signyard.plans.profiles.run import RunOptions, run_profiles
 from signyard.plans.profiles.services import PROFILE_POLICY, dry_run_service
-from signyard.plans.profiles.store import ProfileStore
+from signyard.plans.profiles.store import LINK_COLUMNS, ProfileStore
 from signyard.session import open_session
 from signyard.sources.landing import open_large_csv, read_landing
 from signyard.sources.published import Published
@@ -35,19 +36,22 @@ TOKEN_VARIABLE = "SIGNYARD_SERVICE_TOKEN"
 
 
 def named_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every function of the ``queries`` modules that needs only a session and a data folder."""
+    """Every public function of a ``queries`` module from a session and a data folder to rows."""
     packages = [module.name for module in pkgutil.iter_modules(plans.__path__, "signyard.plans.")]
     jobs = {}
     for package in [*packages, "signyard.streaming"]:
-        module = importlib.import_module(f"{package}.queries")
-        for name, job in inspect.getmembers(module, inspect.isfunction):
-            parameters = inspect.signature(job).parameters.values()
-            required = [p.name for p in parameters if p.default is p.empty]
-            if required == ["spark", "data_dir"] and not name.startswith("_"):
-                jobs[name] = job
+        jobs |= inspect.getmembers(importlib.import_module(f"{package}.queries"), _is_job)
     return jobs
 
 
+def _is_job(member: object) -> bool:
+    if not inspect.isfunction(member) or member.__name__.startswith("_"):
+        return False
+    signature = inspect.signature(member)
+    required = [p.name for p in signature.parameters.values() if p.default is p.empty]
+    return required == ["spark", "data_dir"] and signature.return_annotation is DataFrame
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     job = named_jobs()[options.job]
     writes = {"out_dir": options.out} if "out_dir" in inspect.signature(job).parameters else {}
@@ -77,7 +81,7 @@ def _list(spark: SparkSession, options: argparse.Namespace) -> int:
     sites = sheets.as_inventory(sheets.listing_sites(opened))
     listings = to_listings(
         sites,
-        _addresses(spark, options)(sites),
+        _addresses(spark, options),
         spark.read.parquet(options.categories),
         Seller(options.organization_id, options.owner_id),
     )
@@ -110,14 +114,15 @@ def _sync(spark: SparkSession, options: argparse.Namespace) -> int:
     # One snapshot, so that the store and the report agree even if the source changes meanwhile.
     snapshot = materialize(listings.selectExpr(*(f"string({n})" for n in LISTING_LINK_COLUMNS)))
     store = ProfileStore(spark, options.store)
-    sync_links(store.read(), snapshot, store, options.out).summary.show()
+    linked = store.read().select("billboard_id", *LINK_COLUMNS)
+    sync_links(linked, snapshot, store.links, options.out).summary.show()
     return 0
 
 
-def _addresses(spark: SparkSession, options: argparse.Namespace) -> Callable[..., DataFrame]:
+def _addresses(spark: SparkSession, options: argparse.Namespace) -> Addresses:
     cache = AddressCache(spark, options.addresses or f"{options.out}/addresses")
     if options.geocoder is None:
-        return lambda _: cache.read()
+        return cache.read()
     return lambda sites: cache.refresh(sites, geocoder_endpoint(options.geocoder))
 
 

@@ -8,20 +8,33 @@ from signyard.functions import ColumnOrName
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
-def is_json_object(text: ColumnOrName) -> Column:
-    """True if the text is exactly one complete JSON object; never null.
-
-    The text is nested in front of a closing member, which the parser only reaches if the text
-    is well formed. Read without its members, it must then leave a single empty object.
-    """
+def _enclosed(text: ColumnOrName, schema: str) -> Column:
+    """Parse the text nested in front of a member that is only reached if it is well formed."""
     nested = F.concat(F.lit('{"value":['), text, F.lit('],"closed":true}'))
-    outline = F.from_json(nested, "value array<struct<>>, closed boolean", STRICT)
-    return F.to_json(outline).eqNullSafe('{"value":[{}],"closed":true}')
+    outline = f"value array<struct<{schema}>>, closed boolean, fault string"
+    return F.from_json(nested, outline, {**STRICT, "columnNameOfCorruptRecord": "fault"})
+
+
+def typed_object(text: ColumnOrName, schema: str) -> Column:
+    """The named members of one complete JSON object; null if any of them has another type."""
+
+    def if_faultless(parsed: Column) -> Column:
+        is_whole = parsed["closed"] & parsed["fault"].isNull() & (F.size(parsed["value"]) == 1)
+        return F.when(is_whole, parsed["value"][0])
+
+    # Going through a one-element array names the parsed text, so that it is parsed only once.
+    return F.transform(F.array(_enclosed(text, schema)), if_faultless)[0]
+
+
+def is_json_object(text: ColumnOrName) -> Column:
+    """True if the text is exactly one complete JSON object; never null."""
+    return typed_object(text, "").isNotNull()
 
 
 def json_object(text: ColumnOrName, schema: str) -> Column:
-    """The named members of a JSON object; null if the text is anything else."""
-    return F.when(is_json_object(text), F.from_json(text, schema, STRICT))
+    """The named members of one complete JSON object, with null for any of another type."""
+    mistyped = F.when(is_json_object(text), F.from_json(text, schema, STRICT))
+    return F.coalesce(typed_object(text, schema), mistyped)
 
 
 def last_of_repeated_keys(members: Column) -> Column:

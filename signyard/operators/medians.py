@@ -1,14 +1,21 @@
-"""Exact medians of groups too large for one task."""
+"""Exact medians of groups too large for one task.
+
+Spark's own ``median`` gathers all distinct values of a group in one task. Here a group is only
+ever seen as a histogram with a bounded number of bands. If the band in which the middle lies holds
+several different values, another pass divides that band, until the middle values stand alone.
+"""
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from signyard.operators.groups import lookup
+from signyard.operators.groups import salted_lookup
+from signyard.sources.workspace import materialize
 
-# Neighbouring bands of the histogram differ by about 0.02 percent in value.
-BANDS_PER_E_FOLD = 4096
+# The first bands are 1/4096 of their value wide, which tells apart nearly all real prices.
+BANDS = 4096
 
 
 def exact_medians(
@@ -16,34 +23,45 @@ def exact_medians(
 ) -> DataFrame:
     """The median of a double column, and its ``value_count``, for each group that has a value.
 
-    Spark's own ``median`` gathers all distinct values of a group in one task. Here a logarithmic
-    histogram first finds the narrow band in which the middle lies. Only that band's values are
-    gathered; the rest of the group stands beside them as two weights, below and above.
-    A row counts ``weight`` times. The rows are read twice.
+    A row counts ``weight`` times. The medians are computed at once and read from a scratch table.
     """
-    band = f"CAST(signum({value}) * floor(log1p(abs({value})) * {BANDS_PER_E_FOLD}) AS DOUBLE)"
     values = rows.where(F.isnotnull(value)).selectExpr(
-        *by, f"{value} AS value", f"{band} AS band", f"{weight} AS weight"
+        *by, f"{value} AS value", f"{weight} AS weight"
     )
-    bands = values.groupBy(*by, "band").agg(
+    band = F.signum("value") * F.floor(F.log1p(F.abs("value")) * BANDS)
+    searched, settled = values, []
+    while True:
+        middles = materialize(_middles(searched, by, band))
+        settled.append(middles.where("low >= high"))
+        unsettled = middles.where("low < high").drop("value_count")
+        if unsettled.isEmpty():
+            break
+        counted = values.groupBy(*by, "value").agg(F.sum("weight").alias("weight"))
+        searched = salted_lookup(counted, unsettled, by, ["value"], "inner", keys_like=values)
+        band = F.expr(
+            f"CASE WHEN value < low THEN -1 WHEN value > high THEN {BANDS + 1} "
+            f"ELSE floor((value - low) / (high - low) * {BANDS}) END"
+        )
+    medians = reduce(DataFrame.union, settled)
+    return medians.selectExpr(*by, f"low / 2 + high / 2 AS {name}", "value_count")
+
+
+def _middles(values: DataFrame, by: Sequence[str], band: Column) -> DataFrame:
+    """Per group, the ``low`` and ``high`` end of the band that holds its middle.
+
+    If the middle falls between two bands, these are the two values beside it, and ``low`` is the
+    greater. So the median is known exactly unless ``low`` is less than ``high``.
+    """
+    bands = values.groupBy(*by, band.alias("band")).agg(
         F.sum("weight").alias("size"), F.min("value").alias("low"), F.max("value").alias("high")
     )
-
     group = Window.partitionBy(*by).orderBy("band")
-    total = F.sum("size").over(
-        group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    )
-    through = F.sum("size").over(group.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    middle = bands.withColumns(
-        {"below": through - F.col("size"), "above": total - through, "total": total}
-    ).where("2 * below <= total AND 2 * above <= total")
-
-    counted = values.groupBy(*by, "band", "value").agg(F.sum("weight").alias("weight"))
-    inside = lookup(counted, middle, [*by, "band"], "left_semi")
-    outside = middle.selectExpr(
-        *by, "total", "stack(2, low, below, high, above) AS (value, weight)"
-    )
-    weighted = inside.selectExpr(*by, "0L AS total", "value", "weight").unionByName(outside)
-    return weighted.groupBy(*by).agg(
-        F.expr("percentile(value, 0.5D, weight)").alias(name), F.max("total").alias("value_count")
+    so_far = group.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    sums = {"through": F.sum("size").over(so_far), "value_count": F.sum("size").over(whole)}
+    return (
+        bands.withColumns(sums)
+        .where("value_count BETWEEN 2 * (through - size) AND 2 * through")
+        .groupBy(*by, "value_count")
+        .agg(F.max("low").alias("low"), F.min("high").alias("high"))
     )

@@ -33,9 +33,10 @@ def running(
     totals, latest = totals or {}, latest or {}
     position = position.cast("long")
     block = [*by, "_block"]
-    placed = rows.withColumns(
-        {"_position": position, "_block": F.shiftright(position, BLOCK_BITS), **totals, **latest}
-    )
+    added = {"_position": position, "_block": F.shiftright(position, BLOCK_BITS)}
+    # The join below would filter just one reading of the rows, which then could share no shuffle.
+    is_placed = " AND ".join(f"{name} IS NOT NULL" for name in block)
+    placed = rows.withColumns({**added, **totals, **latest}).where(is_placed)
 
     summaries = placed.groupBy(*block).agg(
         *(F.sum(name).alias(name) for name in totals),
@@ -66,13 +67,18 @@ def numbered(rows: DataFrame, by: Sequence[str], position: str, name: str) -> Da
     return running(rows, by, F.col(position), totals={name: F.lit(1)})
 
 
+def with_position(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Add a whole number that rises, with gaps, in any total order, as ``running`` needs one.
+
+    It comes from a range-partitioned sort and is stored before use, because a recomputed sort
+    might choose other ranges.
+    """
+    return materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+
+
 def ranked(
     rows: DataFrame, by: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:
-    """Number each group's rows from 1, without gaps, in any total order.
-
-    A range-partitioned sort turns the order into whole-number positions. They are stored before
-    use, because a recomputed sort might choose other ranges.
-    """
-    placed = rows.orderBy(*by, *order).withColumn("_place", F.monotonically_increasing_id())
-    return numbered(materialize(placed), by, "_place", name).drop("_place")
+    """Number each group's rows from 1, without gaps, in any total order."""
+    placed = with_position(rows, [*by, *order], "_place")
+    return numbered(placed, by, "_place", name).drop("_place")

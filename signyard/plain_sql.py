@@ -2,9 +2,10 @@
 
 The statements lie in a ``sql`` folder beside each job and read the input tables by name. They make
 no attempt to scale, which keeps them easy to audit; the tests hold the Spark jobs to them. A file
-may build on others by naming them in a first line ``-- uses: a, b``.
+may build on others by naming them in a line ``-- uses: a, b``.
 """
 
+import re
 from functools import cache
 from pathlib import Path
 
@@ -16,7 +17,7 @@ _BLANKS = (
 )
 _NUMBER = rf"'^[{_SPACE}]*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)[{_SPACE}]*$'"
 _SHARED = {"@SPACE": _SPACE, "@BLANKS": _BLANKS, "@NUMBER": _NUMBER}
-_USES = "-- uses:"
+_USES = re.compile("^-- uses: (.+)$", re.MULTILINE)
 
 
 @cache
@@ -41,7 +42,7 @@ def statement(name: str) -> str:
 
 def _gather(name: str, steps: dict[str, str]) -> None:
     body = _files()[name].read_text(encoding="utf-8")
-    if body.startswith(_USES):
-        for used in body.partition("\n")[0].removeprefix(_USES).split(","):
-            _gather(used.strip(), steps)
+    for listed in _USES.findall(body):
+        for used in listed.split(", "):
+            _gather(used, steps)
     steps.setdefault(name, body)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from signyard.operators.calls import CallPolicy, Reply, Service, call_service, replay
 from signyard.operators.groups import top_rows
-from signyard.plans.addresses.replies import ADDRESS_PARTS, read_addresses
+from signyard.plans.addresses.replies import ADDRESS_PARTS, POINT, read_addresses
 from signyard.sources.published import Journal
 from signyard.sources.workspace import materialize
 
@@ -18,8 +18,6 @@ CACHE_SCHEMA = (
 TRANSIENT_STATUSES = (500, 502, 503, 504)
 GEOCODER_POLICY = CallPolicy(retries=3, delay_seconds=0.5, backoff=2.0, concurrency=5)
 
-_POINT = ["lat", "lon"]
-
 
 class AddressCache:
     """Addresses by point. Failed lookups are kept too, so they are not paid for again."""
@@ -34,7 +32,7 @@ class AddressCache:
     def seed(self, addresses: DataFrame) -> None:
         """Start an empty cache from an existing address table."""
         if not self._journal.labels():
-            known = addresses.select(*_POINT, F.lit(0).alias("calls"), *ADDRESS_PARTS)
+            known = addresses.select(*POINT, F.lit(0).alias("calls"), *ADDRESS_PARTS)
             self._journal.append(known, "seed")
 
     def refresh(
@@ -50,18 +48,18 @@ class AddressCache:
         the ``waves``, so an interrupted refresh repeats one wave at most.
         """
         cached = self.read()
-        unknown = sites.select(*_POINT).dropna().distinct().join(cached, _POINT, "left_anti")
+        unknown = sites.select(*POINT).dropna().distinct().join(cached, POINT, "left_anti")
         if waves > 1:
             unknown = materialize(unknown)
 
         everything = cached.withColumns({"calls": F.lit(0), "origin": F.lit("cached")})
         for wave in range(waves):
-            points = unknown.where(F.pmod(F.xxhash64(*_POINT), waves) == wave)
-            replies = call_service(points, geocoder, policy, _is_transient, lane=_POINT)
-            resolved = read_addresses(replies, *_POINT, "calls").drop("found")
+            points = unknown.where(F.pmod(F.xxhash64(*POINT), waves) == wave)
+            replies = call_service(points, geocoder, policy, _is_transient, lane=POINT)
+            resolved = read_addresses(replies, *POINT, "calls").drop("found")
             saved = self._journal.append(resolved, uuid.uuid4().hex)
             everything = everything.unionByName(saved.withColumn("origin", F.lit("resolved")))
-        return everything.select(*_POINT, "origin", "calls", *ADDRESS_PARTS)
+        return everything.select(*POINT, "origin", "calls", *ADDRESS_PARTS)
 
 
 def _is_transient(reply: Reply) -> bool:
@@ -70,8 +68,8 @@ def _is_transient(reply: Reply) -> bool:
 
 def recorded_geocoder(replies: DataFrame, policy: CallPolicy = GEOCODER_POLICY) -> Service:
     """A geocoder that answers a point's n-th call with its n-th recorded reply."""
-    reachable = top_rows(replies, _POINT, ["fetched_at", "reply_id"], policy.retries + 1, "attempt")
-    recorded = reachable.groupBy(*_POINT).agg(
+    reachable = top_rows(replies, POINT, ["fetched_at", "reply_id"], policy.retries + 1, "attempt")
+    recorded = reachable.groupBy(*POINT).agg(
         F.collect_list(F.struct("attempt", "http_status", "body")).alias("recorded")
     )
-    return Service(replay, prepare=lambda points: points.join(recorded, _POINT, "left"))
+    return Service(replay, prepare=lambda points: points.join(recorded, POINT, "left"))

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,11 @@ from signyard.sources.workspace import new_folder
 CACHED_BEFORE = datetime(2025, 4, 1, tzinfo=UTC)
 
 
+def recorded_addresses(spark: SparkSession, data_dir: str) -> replies.Addresses:
+    """Addresses from the recorded replies, for jobs that need those of only some points."""
+    return partial(replies.address_table, read_table(spark, data_dir, "geocoder_replies"))
+
+
 def parse_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the address table, one row per point, from the geocoder's raw replies."""
     return replies.address_table(read_table(spark, data_dir, "geocoder_replies"))

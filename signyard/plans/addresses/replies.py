@@ -1,5 +1,7 @@
 """The address table, one row per point, and its use on inventory rows."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from signyard.functions.text import empty_as_null
 from signyard.operators.barrier import computed_once
 from signyard.operators.groups import salted_lookup
 
+POINT = ["lat", "lon"]
 ADDRESS_PARTS = ("formatted", "city", "area", "street")
 BODY_SCHEMA = """
     status string,
@@ -18,6 +21,9 @@ BODY_SCHEMA = """
 # The component types that give each role. A component takes the first role that fits.
 ROLE_TYPES = {"city": ["locality"], "area": ["sublocality", "neighborhood"], "street": ["route"]}
 
+# An address table, or a function that provides one for the sites that it is given.
+type Addresses = DataFrame | Callable[[DataFrame], DataFrame]
+
 
 def read_addresses(replies: DataFrame, *keep: str) -> DataFrame:
     """Turn ``http_status`` and ``body`` into ``found`` and the address of the first result."""
@@ -43,21 +49,32 @@ def read_addresses(replies: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def address_table(replies: DataFrame) -> DataFrame:
-    """Each point's address from its latest reply, even if that one failed."""
+def address_table(replies: DataFrame, sites: DataFrame | None = None) -> DataFrame:
+    """Each point's address from its latest reply, even if that one failed.
+
+    Given ``sites``, only the replies for their points are parsed.
+    """
+    if sites is not None:
+        points = sites.select(*POINT).distinct()
+        replies = salted_lookup(replies, points, POINT, ["reply_id"], "left_semi")
     latest = F.expr("max_by(struct(http_status, body), struct(fetched_at, reply_id)) AS latest")
-    per_point = replies.groupBy("lat", "lon").agg(latest).select("lat", "lon", "latest.*")
-    return read_addresses(per_point, "lat", "lon")
+    return read_addresses(replies.groupBy(*POINT).agg(latest).select(*POINT, "latest.*"), *POINT)
+
+
+def addresses_for(sites: DataFrame, addresses: Addresses) -> DataFrame:
+    """An address table that covers the sites."""
+    return addresses(sites) if callable(addresses) else addresses
 
 
-def with_addresses(sites: DataFrame, addresses: DataFrame) -> DataFrame:
+def with_addresses(sites: DataFrame, addresses: Addresses) -> DataFrame:
     """Add ``google_location`` and ``street``, and prefer the looked-up city and area.
 
     Without a looked-up street, the site's own area stands in for it.
     """
-    found = addresses.selectExpr("lat", "lon", *(f"{part} AS _{part}" for part in ADDRESS_PARTS))
+    parts = (f"{part} AS _{part}" for part in ADDRESS_PARTS)
+    found = addresses_for(sites, addresses).selectExpr(*POINT, *parts)
     return (
-        salted_lookup(sites, found, ["lat", "lon"], ["sheet_id", "row_id"])
+        salted_lookup(sites, found, POINT, ["sheet_id", "row_id"])
         .withColumns(
             {
                 "google_location": F.col("_formatted"),

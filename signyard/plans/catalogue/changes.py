@@ -1,5 +1,7 @@
 """What changes from one upload of a series to the next."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,40 +36,45 @@ def _chain(rows: DataFrame) -> DataFrame:
     return materialize(uploads.join(earlier, place, "left").join(later, place, "left"))
 
 
-def _transitions(rows: DataFrame, rules: CleaningRules) -> DataFrame:
-    """Each valid site of a version (``new``) beside itself in the version before (``old``).
+def _transitions(rows: DataFrame, columns: Sequence[str], rules: CleaningRules) -> DataFrame:
+    """Each valid site of an upload (``new``) beside itself in the upload before (``old``).
 
-    Either side is null where the site is absent, also before the first and after the last version.
+    Either side is null where the site is absent, also before the first and after the last upload.
     """
 
     def valid_sites() -> DataFrame:
-        sites = priced_sites(rows, ["billboard_id", *COMPARED], rules)
-        return materialize(sites.select("upload_id", "row_id", "billboard_id", *COMPARED))
+        sites = priced_sites(rows, ["billboard_id", *columns], rules)
+        return materialize(sites.select("upload_id", "row_id", "billboard_id", *columns))
 
     sites, chain = run_together(rows.sparkSession, valid_sites, lambda: _chain(rows))
-    state = F.struct("upload_id", "previous_id", "next_id", "uploaded_at", "replaced_at", *COMPARED)
-    placed = salted_lookup(sites, chain, ["upload_id"], ["row_id"]).withColumn("state", state)
-    sides = "stack(2, version, NULL, state, version + 1, state, NULL) AS (version, old, new)"
-    return (
-        placed.selectExpr(*SERIES, "billboard_id", sides)
-        .groupBy(*SERIES, "billboard_id", "version")
-        .agg(F.any_value("old", True).alias("old"), F.any_value("new", True).alias("new"))
+    placed = salted_lookup(sites, chain, ["upload_id"], ["row_id"])
+    # Naming both uploads keeps the join key unique where one of them is null.
+    same_step = F.expr(
+        "old.upload_id = new.previous_id AND old.next_id = new.upload_id "
+        "AND old.billboard_id = new.billboard_id"
     )
+    return placed.alias("old").join(placed.alias("new"), same_step, "full")
+
+
+def _either_side(name: str) -> str:
+    return f"nvl(new.{name}, old.{name}) AS {name}"
 
 
 def site_changes(rows: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """The sites that each re-sent file added, removed or changed."""
     names = ", ".join(f"if({_differs(name)}, '{name}', NULL)" for name in COMPARED)
+    change = (
+        "CASE WHEN old.row_id IS NULL THEN 'added' WHEN new.row_id IS NULL THEN 'removed' "
+        "ELSE 'changed' END"
+    )
     return (
-        _transitions(rows, rules)
+        _transitions(rows, COMPARED, rules)
         .selectExpr(
             "nvl(new.upload_id, old.next_id) AS upload_id",
-            "billboard_id",
+            _either_side("billboard_id"),
             "nvl(old.upload_id, new.previous_id) AS previous_upload_id",
-            "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END "
-            "AS change",
-            f"if(old IS NULL OR new IS NULL, array(), array_compact(array({names}))) "
-            "AS changed_fields",
+            f"{change} AS change",
+            f"if({change} = 'changed', array_compact(array({names})), array()) AS changed_fields",
             "old.base_rate_per_month AS old_rate",
             "new.base_rate_per_month AS new_rate",
         )
@@ -82,24 +89,26 @@ def rate_periods(rows: DataFrame, rules: CleaningRules = STANDARD_RULES) -> Data
     A break is a version in which a site appears, disappears or changes its rate. A period runs
     from a break at which the site is there to the next break.
     """
+    site = ["billboard_id", *SERIES]
     breaks = materialize(
-        _transitions(rows, rules)
+        _transitions(rows, ["base_rate_per_month"], rules)
         .where(_differs("base_rate_per_month"))
         .selectExpr(
             "new.upload_id AS first_upload_id",
-            "billboard_id",
-            *SERIES,
+            *map(_either_side, site),
             "new.base_rate_per_month",
             "new.uploaded_at AS valid_from",
             "old.replaced_at",
-            "version",
+            "nvl(new.version, old.version + 1) AS version",
         )
     )
-    following = {"next_break": F.struct("version", "replaced_at")}
-    site = [*SERIES, "billboard_id"]
+    following = {"next_break": F.col("version"), "valid_to": F.col("replaced_at")}
     periods = running(breaks, site, -F.col("version"), latest=following, inclusive=False)
     return periods.where("first_upload_id IS NOT NULL").selectExpr(
-        *breaks.columns[:-2],
-        "next_break.replaced_at AS valid_to",
-        "next_break.version - version AS uploads",
+        "first_upload_id",
+        *site,
+        "base_rate_per_month",
+        "valid_from",
+        "valid_to",
+        "next_break - version AS uploads",
     )

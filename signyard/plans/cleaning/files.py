@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signyard.functions.text import before, strip
+from signyard.plans.addresses.replies import Addresses
 from signyard.plans.cleaning.inventory import CLEAN_COLUMNS, Cleaned, assess, step_counts
 from signyard.plans.cleaning.rules import STANDARD_RULES, CleaningRules
-from signyard.plans.cleaning.steps import POSITION_COLUMNS, Addresses
+from signyard.plans.cleaning.steps import POSITION_COLUMNS
 from signyard.plans.intake import mapping
 from signyard.sources.csv_tables import output_name, write_csv_per_file
 from signyard.sources.published import Published, save_table

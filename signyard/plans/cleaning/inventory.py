@@ -10,10 +10,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signyard.plans.addresses.replies import Addresses
 from signyard.plans.cleaning import steps
 from signyard.plans.cleaning.imputation import impute_all, impute_rates
 from signyard.plans.cleaning.rules import STANDARD_RULES, CleaningRules
-from signyard.plans.cleaning.steps import Addresses
 from signyard.sources.csv_tables import write_csv
 from signyard.sources.published import Published, save_table
 from signyard.sources.tables import RAW_COLUMNS, SITE_COLUMNS, require_columns

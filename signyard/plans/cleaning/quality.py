@@ -3,15 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signyard.functions.sphere import is_positioned
 from signyard.functions.text import strip
 from signyard.operators.barrier import computed_once
 from signyard.operators.groups import salted_lookup
-from signyard.plans.addresses.gazetteer import SEARCH_RADIUS_M, nearest_place_ids
 from signyard.plans.cleaning import steps
 from signyard.plans.cleaning.inventory import read_sites
 from signyard.plans.cleaning.rules import STANDARD_RULES, CleaningRules
-from signyard.sources.workspace import materialize
 
 
 def rejected_rows(rows: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
@@ -71,33 +68,3 @@ def vendor_scorecard(rows: DataFrame, rules: CleaningRules = STANDARD_RULES) ->
             "valid_rows / input_rows AS valid_share",
         )
     )
-
-
-def coordinate_order(
-    rows: DataFrame,
-    places: DataFrame,
-    radius_m: float = SEARCH_RADIUS_M,
-    rules: CleaningRules = STANDARD_RULES,
-) -> DataFrame:
-    """Per upload: how many sites lie near a known place as read, and with the axes exchanged."""
-    placed = steps.read_position(rows, rules)
-    positions = materialize(placed.select("upload_id", "row_id", "lat", "lon"))
-    readings = positions.where(is_positioned()).selectExpr(
-        "upload_id", "row_id", "stack(2, false, lat, lon, true, lon, lat) AS (swapped, lat, lon)"
-    )
-    near = nearest_place_ids(readings, places, radius_m)
-    votes = (
-        salted_lookup(readings, near, ["lat", "lon"], ["row_id"], "left_semi")
-        .groupBy("upload_id")
-        .agg(
-            F.expr("count_if(NOT swapped) AS near_as_read"),
-            F.expr("count_if(swapped) AS near_swapped"),
-        )
-    )
-    verdict = (
-        F.when(F.expr("near_swapped > near_as_read"), "swapped")
-        .when(F.expr("near_swapped < near_as_read"), "ok")
-        .otherwise("unknown")
-    )
-    uploads = positions.groupBy("upload_id").agg(F.count_if(is_positioned()).alias("positioned"))
-    return uploads.join(votes, "upload_id", "left").fillna(0).withColumn("verdict", verdict)

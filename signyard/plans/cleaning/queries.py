@@ -2,23 +2,30 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signyard.plans.addresses.queries import parse_addresses
-from signyard.plans.cleaning import files, imputation, inventory, quality, steps
+from signyard.plans.addresses.queries import recorded_addresses
+from signyard.plans.cleaning import axes, files, imputation, inventory, quality, steps
 from signyard.sources.published import Published
 from signyard.sources.tables import read_table
 from signyard.sources.vendor_files import files_named, open_files
 from signyard.sources.workspace import materialize, new_folder
 
+_LOCATION_FACTS = ("upload_id", "row_id", "lat", "lon", "location", "needs_location")
+
 
 def _sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return steps.first_rows(read_table(spark, data_dir, "site_rows"))
 
 
+def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = read_table(spark, data_dir, "site_rows")
+    return axes.both_readings(rows, read_table(spark, data_dir, "places"))
+
+
 def clean_inventory(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Deduplicate, standardize, locate, impute and validate all uploads; publish the inventory."""
     rows = read_table(spark, data_dir, "site_rows")
     out_dir = out_dir or new_folder(spark, "inventory")
-    return inventory.clean_and_publish(rows, parse_addresses(spark, data_dir), out_dir).sites
+    return inventory.clean_and_publish(rows, recorded_addresses(spark, data_dir), out_dir).sites
 
 
 def clean_vendor_files(
@@ -27,14 +34,14 @@ def clean_vendor_files(
     """Clean all vendor files, or those with one name, by their specs; publish a CSV for each."""
     opened = open_files(files_named(read_table(spark, data_dir, "vendor_files"), filename))
     out_dir = out_dir or new_folder(spark, "processed")
-    cleaned = files.clean_files_and_publish(opened, parse_addresses(spark, data_dir), out_dir)
+    cleaned = files.clean_files_and_publish(opened, recorded_addresses(spark, data_dir), out_dir)
     return cleaned.sites.drop("original_filename", "extras")
 
 
 def vendor_file_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every vendor file what cleaning would keep, fill and drop, or why it would fail."""
     opened = open_files(read_table(spark, data_dir, "vendor_files"))
-    return files.clean_files(opened, parse_addresses(spark, data_dir)).metrics
+    return files.clean_files(opened, recorded_addresses(spark, data_dir)).metrics
 
 
 def standardize_sites(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +61,8 @@ def resolve_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Complete every raw row's city and district, and look up blank locations by position."""
     named = steps.name_places(steps.read_position(read_table(spark, data_dir, "site_rows")))
-    located = steps.fill_locations(named, parse_addresses(spark, data_dir))
+    places = materialize(named.select(*_LOCATION_FACTS, "city", "district"))
+    located = steps.fill_locations(places, recorded_addresses(spark, data_dir))
     return located.selectExpr("row_id", "city", "district", "location", "needs_location AS needed")
 
 
@@ -103,9 +111,8 @@ def quarantine_rejected_sites(
 def cleaning_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per upload what each cleaning step receives, fills and drops."""
     sites = steps.name_places(steps.read_position(_sites(spark, data_dir)))
-    facts = ("upload_id", "row_id", "lat", "lon", "location", "needs_location")
-    judged = materialize(sites.select(*facts, steps.rejection().alias("rejection")))
-    located = steps.fill_locations(judged, parse_addresses(spark, data_dir))
+    judged = materialize(sites.select(*_LOCATION_FACTS, steps.rejection().alias("rejection")))
+    located = steps.fill_locations(judged, recorded_addresses(spark, data_dir))
     input_rows = inventory.count_input(read_table(spark, data_dir, "site_rows"))
     return inventory.step_counts(located, input_rows)
 
@@ -117,5 +124,9 @@ def vendor_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_coordinate_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find uploads whose latitudes and longitudes fit known places better when exchanged."""
-    rows = read_table(spark, data_dir, "site_rows")
-    return quality.coordinate_order(rows, read_table(spark, data_dir, "places"))
+    return axes.upload_verdicts(_readings(spark, data_dir))
+
+
+def correct_swapped_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the rows of uploads that were read the wrong way round their true position."""
+    return axes.corrections(_readings(spark, data_dir))

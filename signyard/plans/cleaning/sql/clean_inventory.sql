@@ -1,4 +1,5 @@
--- uses: backfill_locations, impute_dimensions, default_counts, derive_rates, quarantine_rejected_sites
+-- uses: backfill_locations, impute_dimensions, default_counts, derive_rates
+-- uses: quarantine_rejected_sites
 SELECT row_id, s.upload_id, s.billboard_id, lat, lon, d.width_ft, d.height_ft,
        c.frequency_per_minute, c.quantity, p.base_rate_per_month, p.card_rate_per_month,
        base_rate_per_unit, card_rate_per_unit, b.city, area, b.district, b.location,

@@ -1,7 +1,5 @@
 """The steps of cleaning that need no statistics. Each takes and returns a table of sites."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +7,7 @@ from signyard.functions.numbers import DECIMAL, captured_number, number, price,
 from signyard.functions.sphere import is_positioned
 from signyard.functions.text import SPACE, has_text, recode, strip, title_case
 from signyard.operators.groups import salted_lookup, top_rows
+from signyard.plans.addresses.replies import POINT, Addresses, addresses_for
 from signyard.plans.cleaning.rules import STANDARD_RULES, CleaningRules
 from signyard.plans.intake.sheets import CROSSED_SIZE
 
@@ -19,9 +18,6 @@ POSITION_COLUMNS = ("latitude", "longitude", "coordinates")
 # Image texts that, stripped and lower-cased, mean that there is no image.
 NO_IMAGE_TEXTS = ("", "nan", "null", "none", "[]")
 
-# An address table, or a function that provides one for the sites that need an address.
-type Addresses = DataFrame | Callable[[DataFrame], DataFrame]
-
 
 def _identified(rows: DataFrame) -> DataFrame:
     return rows.where("billboard_id IS NOT NULL").withColumn("billboard_id", strip("billboard_id"))
@@ -93,11 +89,9 @@ def fill_locations(sites: DataFrame, addresses: Addresses) -> DataFrame:
 
     Only these few sites and their addresses are joined; the other sites are not shuffled.
     """
-    point = ["lat", "lon"]
     blank = sites.where("needs_location").drop("location")
-    known = addresses(blank) if callable(addresses) else addresses
-    found = known.selectExpr(*point, "formatted AS location").join(blank, point, "left_semi")
-    filled = salted_lookup(blank, found, point, ["upload_id", "row_id"])
+    found = addresses_for(blank, addresses).selectExpr(*POINT, "formatted AS location")
+    filled = salted_lookup(blank, found, POINT, ["upload_id", "row_id"])
     return sites.where("NOT needs_location").unionByName(filled)
 
 

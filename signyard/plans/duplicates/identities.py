@@ -18,9 +18,15 @@ def _identified(rows: DataFrame) -> DataFrame:
 
 
 def shared_ids(rows: DataFrame) -> DataFrame:
-    """The ids used by several vendors, whose profiles would overwrite each other."""
+    """The ids used by several vendors, whose profiles would overwrite each other.
+
+    A cheap pass finds these ids first, so the costly distinct counts see only their rows.
+    """
+    identified = _identified(rows)
+    is_shared = (F.min("vendor_id") < F.max("vendor_id")).alias("is_shared")
+    shared = identified.groupBy("billboard_id").agg(is_shared).where("is_shared")
     return (
-        _identified(rows)
+        salted_lookup(identified, shared, ["billboard_id"], ["row_id"], "left_semi")
         .groupBy("billboard_id")
         .agg(
             F.count_distinct("vendor_id").alias("vendor_count"),
@@ -28,7 +34,6 @@ def shared_ids(rows: DataFrame) -> DataFrame:
             F.count("*").alias("records"),
             F.max_by("vendor_id", F.struct("uploaded_at", "row_id")).alias("last_vendor_id"),
         )
-        .where("vendor_count > 1")
     )
 
 

@@ -37,7 +37,8 @@ def near_duplicates(inventory: DataFrame, radius_m: float = SAME_SITE_RADIUS_M)
     """
     side = radius_m / 2
     in_sheet = ["format_key", "home", "sheet_id"]
-    rows = _located(inventory, "sheet_id", "billboard_id").withColumn("home", cube_of("point", side))
+    located = _located(inventory, "sheet_id", "billboard_id")
+    rows = located.withColumn("home", cube_of("point", side))
     one_id = "count(billboard_id) = count(*) AND min(billboard_id) = max(billboard_id)"
     names = rows.groupBy(*in_sheet).agg(
         F.expr(f"if({one_id}, 'id ' || min(billboard_id), 'sheet ' || sheet_id) AS name")

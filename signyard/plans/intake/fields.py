@@ -159,7 +159,8 @@ def draft_specs(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
         "rename_mapping",
         F.col("mapped_fields").alias("keep_columns"),
     )
-    return best.select("file_id", "mode", F.to_json(spec).alias("mapping_spec"), "missing", "passed")
+    drafted = best.withColumn("mapping_spec", F.to_json(spec))
+    return drafted.select("file_id", "mode", "mapping_spec", "missing", "passed")
 
 
 def column_diff(files: DataFrame, required: Sequence[str]) -> DataFrame:

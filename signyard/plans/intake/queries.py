@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signyard.plans.intake import fields, mapping, sheets, uploads
+from signyard.plans.intake import fields, layouts, mapping, sheets, uploads
 from signyard.sources import vendor_files
 from signyard.sources.csv_tables import output_name, read_csv, write_csv, write_csv_per_file
 from signyard.sources.published import Published
@@ -82,6 +82,12 @@ def diff_profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return fields.column_diff(vendor_files.readable_headers(_files(spark, data_dir)), SITE_COLUMNS)
 
 
+def track_layout_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each re-sent file's headers changed, and whether the earlier spec still fits."""
+    headers = vendor_files.readable_headers(read_table(spark, data_dir, "vendor_files"))
+    return layouts.layout_changes(mapping.with_spec(headers))
+
+
 def accept_uploads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Store the files that pass the field check and append their rows to the upload audit."""
     files = read_table(spark, data_dir, "vendor_files")

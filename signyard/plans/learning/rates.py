@@ -43,7 +43,8 @@ def learn_rates(inventory: DataFrame, out_dir: str) -> training.Evaluated:
         priced = examples.withColumn("predicted_rate", F.lit(median))
     else:
         within_range = F.least(F.greatest(F.exp("estimate"), F.lit(lowest)), F.lit(highest))
-        priced = _with_places(_structure_values(examples)).withColumn("predicted_rate", within_range)
+        estimates = _with_places(_structure_values(examples))
+        priced = estimates.withColumn("predicted_rate", within_range)
     predictions = priced.select("row_id", "held_out", "actual_rate", "predicted_rate")
     return training.publish(predictions, lambda saved: _errors(saved, median), out_dir)
 

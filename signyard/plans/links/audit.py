@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signyard.functions.text import empty_as_null, has_text
-from signyard.operators.groups import lookup
+from signyard.operators.groups import lookup, salted_lookup
 from signyard.plans.links.sync import site_links
 
 NOT_SET = "Not Set"
@@ -54,6 +54,21 @@ def stale_links(store: DataFrame, listings: DataFrame) -> DataFrame:
     return lookup(stale, linked, ["market_id"]).select(*stale.columns, problem.alias("problem"))
 
 
+def superseded(listings: DataFrame) -> DataFrame:
+    """The listings whose site has a later one, ``current_market_id``, which takes the link.
+
+    ``other_organization`` marks those that belong to another organization than the link names.
+    """
+    sourced = listings.where("source_iid <> ''")
+    current = site_links(listings).withColumnRenamed("billboard_id", "source_iid")
+    relisted = salted_lookup(sourced, current.where("matches > 1"), ["source_iid"], ["id"], "inner")
+    return relisted.where("id <> listed_as").selectExpr(
+        *listings.columns,
+        "listed_as AS current_market_id",
+        "(organization_id NOT IN ('', listed_by)) IS TRUE AS other_organization",
+    )
+
+
 def funnel(inventory: DataFrame, store: DataFrame, listings: DataFrame) -> DataFrame:
     """Per sheet: its distinct sites, and how many are profiled, listed, both, and linked."""
     profiles = store.where("profile IS NOT NULL").selectExpr(

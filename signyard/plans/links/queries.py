@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from signyard.plans.links import audit, sync
 from signyard.plans.profiles.queries import AS_OF
-from signyard.plans.profiles.store import ProfileStore
+from signyard.sources.published import Published
 from signyard.sources.tables import read_table
 from signyard.sources.workspace import new_folder
 
@@ -24,7 +24,7 @@ def sync_profile_links(
 ) -> DataFrame:
     """Write listing and organization ids onto matching profiles and publish the new store."""
     out_dir = out_dir or new_folder(spark, "link-sync")
-    target = ProfileStore(spark, f"{out_dir}/store")
+    target = Published(spark, f"{out_dir}/store")
     stored, listings = _store(spark, data_dir), _listings(spark, data_dir)
     return sync.sync_links(stored, listings, target, f"{out_dir}/sync_report", as_of).store
 
@@ -54,6 +54,11 @@ def find_stale_links(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.stale_links(_store(spark, data_dir), _listings(spark, data_dir))
 
 
+def superseded_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the listings that get no profile because their site was listed again later."""
+    return audit.superseded(_listings(spark, data_dir))
+
+
 def site_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show per sheet how many sites have reached the store, the marketplace and a working link."""
     inventory = read_table(spark, data_dir, "site_inventory")

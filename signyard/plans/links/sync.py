@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from signyard.functions.text import empty_as_null, has_text
 from signyard.functions.times import stamp
 from signyard.operators.groups import salted_lookup
-from signyard.plans.profiles.store import ProfileStore
-from signyard.sources.published import Published, save_table
+from signyard.sources.published import KeyedTable, Published, save_table
 from signyard.sources.workspace import run_together
 
 LISTING_LINK_COLUMNS = ("id", "source_iid", "organization_id")
@@ -86,11 +85,14 @@ def summary(listings: DataFrame, store: DataFrame) -> DataFrame:
 def sync_links(
     stored: DataFrame,
     listings: DataFrame,
-    target: ProfileStore,
+    target: Published | KeyedTable,
     report_dir: str,
     as_of: datetime | None = None,
 ) -> Synced:
-    """Publish the linked profiles as the whole of ``target``, and a report beside it."""
+    """Publish the ``stored`` rows with their new links as the whole of ``target``, and a report.
+
+    Only the id and the link columns are needed; any others are carried along unchanged.
+    """
     spark = stored.sparkSession
     linked = with_links(stored, site_links(listings), stamp(as_of), "left")
     with Published(spark, report_dir).replacement() as folder:

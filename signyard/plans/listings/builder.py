@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signyard.operators.groups import attach, group_totals
-from signyard.plans.addresses.replies import with_addresses
+from signyard.plans.addresses.replies import Addresses, with_addresses
 from signyard.plans.intake.sheets import ABSENT_COLUMN_VALUES, LISTING_SOURCES
 from signyard.plans.listings.categories import IS_UNKNOWN_FORMAT, unknown_formats, with_category
 from signyard.plans.listings.texts import CURRENCY, with_texts
@@ -72,7 +72,7 @@ class ListingExport(NamedTuple):
 
 
 def to_listings(
-    sites: DataFrame, addresses: DataFrame, category_entries: DataFrame, seller: Seller
+    sites: DataFrame, addresses: Addresses, category_entries: DataFrame, seller: Seller
 ) -> DataFrame:
     """One listing per site, keyed by ``row_id`` and ``sheet_id``.
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signyard.plans.addresses.queries import parse_addresses
+from signyard.plans.addresses.queries import parse_addresses, recorded_addresses
 from signyard.plans.addresses.replies import with_addresses
 from signyard.plans.cleaning.inventory import assess, count_input, step_counts
 from signyard.plans.intake import sheets
@@ -74,7 +74,7 @@ def raw_rows_to_listings(
 ) -> DataFrame:
     """Clean raw vendor rows and list them in one run, each upload as one sheet."""
     rows = read_table(spark, data_dir, "site_rows").select("upload_id", "row_id", *RAW_COLUMNS)
-    addresses = materialize(parse_addresses(spark, data_dir))
+    addresses = recorded_addresses(spark, data_dir)
     assessed = materialize(assess(rows, addresses))
     listings = builder.to_listings(
         assessed.where("rejection IS NULL").withColumnRenamed("upload_id", "sheet_id"),
@@ -100,7 +100,7 @@ def sheet_files_to_listings(
     opened = materialize(sheets.as_listing_sheets(open_files(files)))
     listings = builder.to_listings(
         materialize(sheets.as_inventory(sheets.listing_sites(opened))),
-        parse_addresses(spark, data_dir),
+        recorded_addresses(spark, data_dir),
         _entries(spark, data_dir),
         builder.Seller(organization_id, owner_id),
     )

@@ -13,8 +13,10 @@ from signyard.operators.calls import CallPolicy, Service
 from signyard.plans.intake import sheets
 from signyard.plans.intake.mapping import file_problems
 from signyard.plans.profiles import batches, generation, replies, results, services, store, strict
+from signyard.plans.profiles.freshness import outdated_profiles
 from signyard.plans.profiles.reports import Report
 from signyard.plans.profiles.run import ProfileRun, RunOptions, run_profiles
+from signyard.session import parallelism
 from signyard.sources.published import Published
 from signyard.sources.tables import read_as_stored, read_table, table_path
 from signyard.sources.vendor_files import open_files
@@ -50,7 +52,7 @@ def policy_for(spark: SparkSession, service: Service | None) -> CallPolicy:
     """The usual care for a real service; one inside the job needs no pauses and no throttle."""
     if service is not None:
         return services.PROFILE_POLICY
-    return CallPolicy(delay_seconds=0, concurrency=spark.sparkContext.defaultParallelism)
+    return CallPolicy(delay_seconds=0, concurrency=parallelism(spark))
 
 
 def store_copy(spark: SparkSession, data_dir: str, out_dir: str) -> store.ProfileStore:
@@ -142,13 +144,13 @@ def resume_profile_run(
     policy = policy_for(spark, service)
     service = service or _recorded_service(spark, data_dir)
 
-    profiles = store_copy(spark, data_dir, out_dir)
+    copy, checkpoint = store_copy(spark, data_dir, out_dir), f"{out_dir}/checkpoint"
     options = RunOptions(waves=2, input_name=table_path(data_dir, "site_inventory"))
     inventory = read_as_stored(spark, data_dir, "site_inventory")
-    first_start = ProfileRun.start(inventory, profiles.read(), f"{out_dir}/checkpoint", options)
-    first_start.send(service, profiles, policy, stop_after_wave=1)
+    first_start = ProfileRun.start(inventory, copy.profiles.read(), checkpoint, options)
+    first_start.send(service, copy, policy, stop_after_wave=1)
 
-    restart = ProfileRun.resume(spark, f"{out_dir}/checkpoint")
+    restart = ProfileRun.resume(spark, checkpoint)
     restart.send(service, store.ProfileStore(spark, f"{out_dir}/store"), policy)
     return restart.finish(f"{out_dir}/report").batches.selectExpr(
         *batches.BATCH,
@@ -219,7 +221,7 @@ def upsert_profiles(
     profiles = store.last_successes(answers, store.ARRIVAL_ORDER, stamp(as_of))
     merged = store.merged_store(read_table(spark, data_dir, "profile_store"), profiles)
     out_dir = out_dir or new_folder(spark, "profiles")
-    written = store.ProfileStore(spark, f"{out_dir}/store").replace(merged)
+    written = Published(spark, f"{out_dir}/store").replace(merged)
     content = ("profile", store.stored_title(), "computed_at")
     return written.select("billboard_id", "action", *content, *store.LINK_COLUMNS)
 
@@ -237,6 +239,12 @@ def build_retry_queue(spark: SparkSession, data_dir: str, out_dir: str | None =
     return written.select("row_id", *batches.BATCH, "billboard_id", "reason", "error")
 
 
+def find_outdated_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stored profiles that are empty or older than a change to their site."""
+    inventory = read_table(spark, data_dir, "site_inventory")
+    return outdated_profiles(inventory, read_table(spark, data_dir, "profile_store"))
+
+
 def service_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Track per day how the profile service failed and how often a retry helped."""
     return replies.daily_reliability(_calls(spark, data_dir))

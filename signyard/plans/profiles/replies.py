@@ -9,7 +9,7 @@ import json
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signyard.functions.documents import json_object
+from signyard.functions.documents import json_object, typed_object
 from signyard.functions.times import utc_day
 from signyard.operators.barrier import computed_once
 from signyard.operators.calls import Reply
@@ -49,7 +49,10 @@ def is_unusable(reply: Reply) -> bool:
 def with_answers(replies: DataFrame) -> DataFrame:
     """Replace ``body`` by its ``answers``, or by a ``failure`` that says why it has none."""
     results = json_object("body", "results array<string>")["results"]
-    answers = F.transform(results, lambda result: F.from_json(result, ANSWER_SCHEMA))
+    one_by_one = F.transform(results, lambda result: F.from_json(result, ANSWER_SCHEMA))
+    # Parsing all results at once is much faster, but fails if one of them is not an object.
+    at_once = typed_object("body", f"results array<struct<{ANSWER_SCHEMA}>>")["results"]
+    answers = F.coalesce(at_once, one_by_one)
     answered = computed_once(replies, answers=F.when(F.col("http_status") == 200, answers))
     return answered.withColumn("failure", F.expr(_FAILURE)).drop("body")
 

@@ -79,10 +79,11 @@ def outcomes_per_batch(finished: DataFrame, *keep: str) -> DataFrame:
 
 def _sent_rows(finished: DataFrame) -> DataFrame:
     """One row per site sent, with the answers that bear its id (``own``; null if none came)."""
+    own = F.expr("filter(answers, answer -> answer.billboard_id <=> billboard_id)")
     return (
         finished.select("*", F.posexplode("billboard_ids").alias("index", "billboard_id"))
         .withColumn("row_id", F.expr("row_ids[index]"))
-        .withColumn("own", F.expr("filter(answers, answer -> answer.billboard_id <=> billboard_id)"))
+        .withColumn("own", own)
     )
 
 

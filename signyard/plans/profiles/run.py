@@ -109,7 +109,7 @@ class ProfileRun:
                 marked = finished.withColumn("after_restart", F.lit(self.resumed))
                 self._journal.append(marked, f"wave{wave}")
         answers = site_answers(self.finished_batches(), *BATCH)
-        store.save_profiles(last_successes(answers, RUN_ORDER, stamp(as_of)))
+        store.profiles.upsert(last_successes(answers, RUN_ORDER, stamp(as_of)))
 
     def finish(self, report_dir: str) -> Report:
         """Write the report of a run that has sent everything, and clear its checkpoint."""
@@ -156,6 +156,6 @@ def run_profiles(
 ) -> Report:
     """Run the job to its end. With ``resume``, a stopped run in the checkpoint is taken up."""
     run = ProfileRun.resume(inventory.sparkSession, checkpoint_dir) if resume else None
-    run = run or ProfileRun.start(inventory, store.read(), checkpoint_dir, options)
+    run = run or ProfileRun.start(inventory, store.profiles.read(), checkpoint_dir, options)
     run.send(service, store, policy)
     return run.finish(report_dir)

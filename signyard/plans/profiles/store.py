@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from signyard.functions.documents import json_object
 from signyard.sources.published import KeyedTable
-from signyard.sources.tables import SCHEMAS
+from signyard.sources.workspace import run_together
 
+PROFILES_SCHEMA = "billboard_id string, profile string, computed_at timestamp"
+LINKS_SCHEMA = "billboard_id string, market_id string, organization_id string, synced_at timestamp"
 LINK_COLUMNS = ("market_id", "organization_id", "synced_at")
 # Among answers for one site, the last in this order wins.
 RUN_ORDER = ("sheet_id", "batch_num", "pos")
@@ -45,13 +47,29 @@ def merged_store(store: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
-class ProfileStore(KeyedTable):
-    """The store as a table in shared storage, used alike by the batch and the streaming jobs."""
+class ProfileStore:
+    """The store in shared storage, as two tables with the same key.
+
+    Profile jobs write only ``profiles`` and the sync writes only ``links``. So links survive a new
+    profile without being read, a sync rewrites no profile text, and both can run at the same time.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        super().__init__(spark, path, SCHEMAS["profile_store"], ["billboard_id"])
+        self.profiles = KeyedTable(spark, f"{path}/profiles", PROFILES_SCHEMA, ["billboard_id"])
+        self.links = KeyedTable(spark, f"{path}/links", LINKS_SCHEMA, ["billboard_id"])
+
+    def seed(self, rows: DataFrame) -> None:
+        """Start from a copy of a ``profile_store`` table, unless the store already exists."""
+        run_together(
+            rows.sparkSession,
+            lambda: self.profiles.seed(rows.drop(*LINK_COLUMNS)),
+            lambda: self.links.seed(rows.select("billboard_id", *LINK_COLUMNS)),
+        )
 
-    def save_profiles(self, profiles: DataFrame) -> None:
-        """Insert or replace the profiles of ``last_successes``; a site's links survive."""
-        links = self.read().select("billboard_id", *LINK_COLUMNS)
-        self.upsert(profiles.join(links, "billboard_id", "left"))
+    def read(self, sites: DataFrame | None = None) -> DataFrame:
+        """Every profile with its links, or only those whose id is among the ``sites``."""
+        profiles, links = self.profiles.read(), self.links.read()
+        if sites is not None:
+            profiles = profiles.join(sites, "billboard_id", "left_semi")
+            links = links.join(sites, "billboard_id", "left_semi")
+        return profiles.join(links, "billboard_id", "left")

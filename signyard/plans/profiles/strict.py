@@ -44,8 +44,8 @@ def run_strictly(
     completed = completed.where("failed_batch IS NULL OR batch_num < failed_batch")
     successes = site_answers(completed, *BATCH).where("status = 'success'")
 
-    stored_before = store.read().selectExpr("billboard_id", "true AS was_stored")
-    store.save_profiles(last_successes(successes, RUN_ORDER, stamp(as_of)))
+    stored_before = store.profiles.read().selectExpr("billboard_id", "true AS was_stored")
+    store.profiles.upsert(last_successes(successes, RUN_ORDER, stamp(as_of)))
 
     per_site = successes.groupBy("sheet_id", "billboard_id").count()
     gains = lookup(per_site, stored_before, ["billboard_id"]).groupBy("sheet_id")

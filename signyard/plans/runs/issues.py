@@ -11,6 +11,8 @@ from signyard.plans.runs.progress import COMPLETE_MARK
 
 # The words that make a line an issue of each kind, in the order tested.
 ISSUE_WORDS = {"retry": ["Retrying"], "error": ["ERROR", "Exception"], "warning": ["WARNING"]}
+# What precedes a message: a logger's time, level and source, or a printed time, or both.
+PREAMBLE = r"\A([0-9:.]{12} \|[^\n]*? - )?(\[[0-9:]{8}\] )?"
 DASHBOARD = rf"View at (https://[^{SPACE}]+)"
 
 
@@ -37,6 +39,19 @@ def classified_issues(lines: DataFrame, recent: int = 10) -> DataFrame:
     )
 
 
+def issue_patterns(lines: DataFrame) -> DataFrame:
+    """Issues grouped by what they say, with every number as '#', and how widespread each is."""
+    message = F.regexp_replace(strip("line"), PREAMBLE, "")
+    pattern = F.regexp_replace(message, "[0-9]+", "#").alias("pattern")
+    issues = issue_lines(lines).select("run_id", "line_no", "ts", "kind", pattern).distinct()
+    return issues.groupBy("kind", "pattern").agg(
+        F.count("*").alias("occurrences"),
+        F.count_distinct("run_id").alias("runs"),
+        F.min("ts").alias("first_seen"),
+        F.max("ts").alias("last_seen"),
+    )
+
+
 def hourly_issue_counts(lines: DataFrame) -> DataFrame:
     """Issues and affected runs per UTC hour. Works on a stream too.
 

@@ -19,7 +19,7 @@ READINGS = {
 }
 
 
-def progress_lines(lines: DataFrame) -> DataFrame:
+def progress_lines(lines: DataFrame, *keep: str) -> DataFrame:
     """Each line that tells of progress, once, with its ``kind`` and the numbers it states."""
     kinds = (F.when(F.col("line").contains(mark), kind) for kind, mark in KIND_MARKS.items())
 
@@ -34,6 +34,7 @@ def progress_lines(lines: DataFrame) -> DataFrame:
             "run_id",
             "line_no",
             "kind",
+            *keep,
             *(stated("batch", name, pattern) for name, pattern in TOTALS.items()),
             *(stated("progress", name, pattern) for name, pattern in READINGS.items()),
         )

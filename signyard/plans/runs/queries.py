@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signyard.plans.runs import entries, issues, progress, steps, tasks
+from signyard.plans.runs import entries, forecast, issues, progress, steps, tasks
 from signyard.sources.tables import read_table
 from signyard.sources.workspace import materialize
 
@@ -41,11 +41,21 @@ def running_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return progress.progress_history(_lines(spark, data_dir))
 
 
+def forecast_active_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate from its pace so far how much longer each active profile run will take."""
+    return forecast.time_left(_lines(spark, data_dir), read_table(spark, data_dir, "run_history"))
+
+
 def classify_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick out and classify every run's retries, errors and warnings."""
     return issues.classified_issues(_lines(spark, data_dir))
 
 
+def group_issue_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all runs' retries, errors and warnings by message, to show which to fix first."""
+    return issues.issue_patterns(_lines(spark, data_dir))
+
+
 def extract_run_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract each run's dashboard address, output file, flow run id and completion."""
     return issues.announced_facts(_lines(spark, data_dir))

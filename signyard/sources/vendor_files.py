@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from signyard.functions.text import WHITE_SPACE
+from signyard.session import parallelism
 from signyard.sources.decoding import WORKBOOK_SUFFIXES, Unreadable, decode
 
 # Cell texts that mean "no value".
@@ -97,10 +98,10 @@ def open_files(files: DataFrame, with_records: bool = True) -> DataFrame:
                 opened = pa.RecordBatch.from_pylist(chunks, _CHUNK)
                 yield pa.record_batch(own.columns + opened.columns, own.schema.names + _CHUNK.names)
 
-    cores = files.sparkSession.sparkContext.defaultParallelism
-    if files.rdd.getNumPartitions() < cores:
-        # Decoding costs far more than moving the bytes, so no core is left idle.
-        files = files.repartition(cores, "file_id")
+    tasks = parallelism(files.sparkSession)
+    if files.rdd.getNumPartitions() <= tasks:
+        # Decoding costs far more than moving the bytes, so a few uneven splits are dealt out anew.
+        files = files.repartition(tasks, "file_id")
     return files.mapInArrow(read, StructType(carried + from_arrow_schema(_CHUNK).fields))
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from signyard.operators.groups import salted_lookup
+from signyard.plans.addresses.replies import Addresses
 from signyard.plans.cleaning.files import clean_files
 from signyard.plans.cleaning.rules import STANDARD_RULES, CleaningRules
 from signyard.sources.published import Journal
@@ -35,7 +36,7 @@ class FileCleaningStream:
     def start(
         self,
         files: DataFrame,
-        addresses: DataFrame,
+        addresses: Addresses,
         rules: CleaningRules = STANDARD_RULES,
         interval: str | None = None,
     ) -> StreamingQuery:

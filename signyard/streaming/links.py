@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from signyard.plans.links.sync import site_links, with_links
-from signyard.plans.profiles.store import ProfileStore
+from signyard.plans.profiles.store import LINK_COLUMNS, ProfileStore
 from signyard.sources.published import KeyedTable
 from signyard.sources.workspace import materialize, run_together
 from signyard.streaming.runner import start_stream
@@ -26,13 +26,14 @@ class LinkSyncStream:
         """Sync a stream of listings. The state holds each site's best links so far."""
 
         def link_batch(changed: DataFrame, _: int) -> None:
-            links, stored = materialize(changed), store.read()
+            links = materialize(changed)
+            stored = store.read(links).select("billboard_id", *LINK_COLUMNS)
             linked = with_links(stored, links, F.col("listed_at"), "inner").drop("updated")
             known = stored.selectExpr("billboard_id", "true AS has_profile")
             sources = links.select("billboard_id", "matches").join(known, "billboard_id", "left")
             run_together(
                 changed.sparkSession,
-                lambda: store.upsert(linked),
+                lambda: store.links.upsert(linked),
                 lambda: self._sources.upsert(sources.fillna(False)),
             )
 

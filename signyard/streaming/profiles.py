@@ -48,7 +48,7 @@ class EnrichmentStream:
             if results is None:
                 results = self._results.append(_enrich(sites, skip, service, policy, label), label)
             order = ["sheet_id", "row_id"]
-            store.save_profiles(last_successes(results, order, F.col("computed_at")))
+            store.profiles.upsert(last_successes(results, order, F.col("computed_at")))
 
         return start_stream(profile_input(inventory), enrich_batch, self.out_dir, interval)
 
@@ -77,4 +77,4 @@ def start_reply_upserts(
     """
     answers = site_answers(with_answers(replies), *CALL, "received_at")
     newest = last_successes(answers, ARRIVAL_ORDER, F.col("received_at"))
-    return start_stream(newest, lambda rows, _: store.save_profiles(rows), out_dir, interval)
+    return start_stream(newest, lambda rows, _: store.profiles.upsert(rows), out_dir, interval)

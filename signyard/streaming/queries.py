@@ -7,7 +7,7 @@ the same ``out_dir``, it continues from its checkpoint and handles only new file
 from pyspark.sql import DataFrame, SparkSession
 
 from signyard.operators.calls import Service
-from signyard.plans.addresses.queries import parse_addresses
+from signyard.plans.addresses.queries import recorded_addresses
 from signyard.plans.cleaning.steps import counted_first_rows
 from signyard.plans.profiles.queries import policy_for, store_copy
 from signyard.plans.profiles.services import dry_run_service
@@ -15,7 +15,7 @@ from signyard.plans.profiles.store import LINK_COLUMNS, stored_title
 from signyard.plans.runs.issues import hourly_issue_counts
 from signyard.plans.runs.progress import current_progress
 from signyard.sources.tables import read_table, stream_table
-from signyard.sources.workspace import materialize, new_folder
+from signyard.sources.workspace import new_folder
 from signyard.streaming.files import FileCleaningStream
 from signyard.streaming.links import LinkSyncStream
 from signyard.streaming.profiles import EnrichmentStream, start_reply_upserts
@@ -33,7 +33,7 @@ def stream_clean_vendor_files(
 ) -> DataFrame:
     """Clean vendor files as they land, keeping the newest output for each vendor's file name."""
     job = FileCleaningStream(spark, out_dir or new_folder(spark, "file-stream"))
-    addresses = materialize(parse_addresses(spark, data_dir).select("lat", "lon", "formatted"))
+    addresses = recorded_addresses(spark, data_dir)
     job.start(stream_table(spark, data_dir, "vendor_files"), addresses).awaitTermination()
     origin = ("file_id", "row_no", "vendor_id", "original_filename")
     measures = ("lat", "lon", "width_ft", "height_ft", "base_rate_per_month")
