@@ -6,6 +6,7 @@ A stage exits with 1 if it had to leave input aside, after finishing the rest.
 import argparse
 import importlib
 import inspect
+import json
 import os
 import pkgutil
 from collections.abc import Callable, Sequence
@@ -19,7 +20,7 @@ from signyard.plans.addresses.cache import AddressCache
 from signyard.plans.addresses.replies import Addresses
 from signyard.plans.cleaning.files import clean_files_and_publish
 from signyard.plans.cleaning.rules import CleaningRules
-from signyard.plans.intake import mapping, sheets
+from signyard.plans.intake import fields, mapping, sheets
 from signyard.plans.links.sync import LISTING_LINK_COLUMNS, sync_links
 from signyard.plans.listings.builder import Seller, publish_listings, to_listings
 from signyard.plans.profiles.run import RunOptions, run_profiles
@@ -28,7 +29,7 @@ from signyard.plans.profiles.store import LINK_COLUMNS, ProfileStore
 from signyard.session import open_session
 from signyard.sources.landing import open_large_csv, read_landing
 from signyard.sources.published import Published
-from signyard.sources.vendor_files import open_files
+from signyard.sources.vendor_files import open_files, unreadable_files
 from signyard.sources.web import geocoder_endpoint, profile_endpoint
 from signyard.sources.workspace import materialize
 
@@ -62,6 +63,17 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _draft(spark: SparkSession, options: argparse.Namespace) -> int:
+    unmapped = read_landing(spark, options.files).where("mapping_spec IS NULL")
+    opened = materialize(open_files(unmapped, with_records=False))
+    standard = fields.load_fields(spark.read.parquet(options.fields))
+    drafts = fields.draft_specs(opened.where("unreadable IS NULL"), standard)
+    with Published(spark, options.out).replacement() as folder:
+        fields.write_drafts(drafts, folder)
+    incomplete = drafts.where("NOT passed").select("original_filename", "missing")
+    return _left_aside(unreadable_files(opened), incomplete)
+
+
 def _clean(spark: SparkSession, options: argparse.Namespace) -> int:
     if options.large_csv_spec:
         spec = Path(options.large_csv_spec).read_text(encoding="utf-8")
@@ -77,12 +89,12 @@ def _clean(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _list(spark: SparkSession, options: argparse.Namespace) -> int:
-    opened = materialize(sheets.as_listing_sheets(open_files(read_landing(spark, options.files))))
+    opened = materialize(sheets.as_listing_sheets(_sheet_files(spark, options.files)))
     sites = sheets.as_inventory(sheets.listing_sites(opened))
     listings = to_listings(
         sites,
         _addresses(spark, options),
-        spark.read.parquet(options.categories),
+        _category_entries(spark, options.categories),
         Seller(options.organization_id, options.owner_id),
     )
     export = publish_listings(listings, options.out)
@@ -93,7 +105,7 @@ def _list(spark: SparkSession, options: argparse.Namespace) -> int:
 def _profile(spark: SparkSession, options: argparse.Namespace) -> int:
     token = os.environ.get(TOKEN_VARIABLE)
     headers = {"Authorization": f"Bearer {token}"} if token else {}
-    opened = materialize(sheets.as_profile_sheets(open_files(read_landing(spark, options.files))))
+    opened = materialize(sheets.as_profile_sheets(_sheet_files(spark, options.files)))
     report = run_profiles(
         sheets.as_inventory(sheets.profile_sites(opened)),
         dry_run_service() if options.rehearse else profile_endpoint(options.service, headers),
@@ -119,6 +131,20 @@ def _sync(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _sheet_files(spark: SparkSession, path: str) -> DataFrame:
+    """The opened files of a folder, or those that the clean stage last published to it."""
+    edition = Published(spark, path).current()
+    return open_files(read_landing(spark, f"{edition}/csv" if edition else path))
+
+
+def _category_entries(spark: SparkSession, path: str) -> DataFrame:
+    if not path.endswith(".json"):
+        return spark.read.parquet(path)
+    ids = json.loads(Path(path).read_text(encoding="utf-8"))
+    entries = [(number, name, ids[name]) for number, name in enumerate(ids)]
+    return spark.createDataFrame(entries, "entry_id bigint, name string, category_id string")
+
+
 def _addresses(spark: SparkSession, options: argparse.Namespace) -> Addresses:
     cache = AddressCache(spark, options.addresses or f"{options.out}/addresses")
     if options.geocoder is None:
@@ -150,6 +176,9 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--out", required=True, help="folder to publish to")
         return command
 
+    draft = stage("draft", _draft, "draft a mapping spec for each vendor file that has none")
+    draft.add_argument("--fields", required=True, help="Parquet table of the standard fields")
+
     clean = stage("clean", _clean, "clean vendor files by their mapping specs")
     clean.add_argument("--only", metavar="NAME", help="clean just the file of this name")
     clean.add_argument("--large-csv-spec", metavar="JSON", help="split one huge CSV among tasks")
@@ -157,7 +186,7 @@ def _parser() -> argparse.ArgumentParser:
     clean.add_argument("--crossed-sizes", action="store_true", help="also read sizes like 20x10")
 
     listing = stage("list", _list, "turn inventory sheets into marketplace listings")
-    listing.add_argument("--categories", required=True, help="Parquet table of category entries")
+    listing.add_argument("--categories", required=True, help="Parquet entries, or a .json map")
     listing.add_argument("--organization-id", required=True)
     listing.add_argument("--owner-id", required=True)
 
@@ -177,7 +206,7 @@ def _parser() -> argparse.ArgumentParser:
     sync.add_argument("--format", default="parquet", help="any Spark source, such as jdbc")
     sync.add_argument("--option", action="append", default=[], metavar="KEY=VALUE")
 
-    for command in (clean, listing, profile):
+    for command in (draft, clean, listing, profile):
         command.add_argument("files", help="folder of CSV and .xlsx files")
     for command in (clean, listing):
         command.add_argument("--addresses", help="folder of the address cache")

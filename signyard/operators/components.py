@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signyard.operators.groups import lookup
+from signyard.operators.groups import salted_lookup
 from signyard.sources.workspace import materialize
 
 # What is left of the graph is finished in one task once it is counted to be this small (8 MB).
@@ -35,7 +35,7 @@ def connected_components(edges: DataFrame, small_graph: int = SMALL_GRAPH_EDGES)
     labels = edges.coalesce(1).mapInArrow(_label_small_graph, "node long, component long")
     for merged in reversed(merges):
         later = labels.withColumnRenamed("node", "parent")
-        labels = lookup(merged, later, ["parent"]).select(
+        labels = salted_lookup(merged, later, ["parent"], ["node"]).select(
             "node", F.coalesce("component", "parent").alias("component")
         )
     return labels
@@ -48,9 +48,11 @@ def _lowest_neighbour(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
+    moved = edges
     for end in "ab":
-        edges = lookup(edges, merged.toDF(end, f"new_{end}"), [end])
-    between = edges.where("new_a <> new_b")
+        parents = merged.toDF(end, f"new_{end}")
+        moved = salted_lookup(moved, parents, [end], ["a", "b"], keys_like=edges)
+    between = moved.where("new_a <> new_b")
     return between.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
 
 

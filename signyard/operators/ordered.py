@@ -3,6 +3,8 @@
 A window partitioned by sheet or run sorts the whole group in one task. Here a group is cut into
 blocks of neighbouring positions instead. Each block is scanned on its own and is told what the
 blocks before it add up to, which takes a window over just one summary row per block.
+Positions should therefore be mostly dense, as row ids and line numbers are; ``with_position``
+makes dense ones from any order.
 """
 
 from collections.abc import Iterable, Mapping, Sequence

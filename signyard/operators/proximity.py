@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from signyard.functions.sphere import AXES, box_gap, cube_of, cube_span, surface_distance, to_point
 from signyard.operators.components import connected_components
-from signyard.operators.groups import lookup, salted_lookup
+from signyard.operators.groups import salted_lookup
 from signyard.sources.workspace import materialize
 
 # Distances closer together than this count as equal; rounding errors are a thousandth of it.
@@ -44,20 +44,24 @@ def nearest(
     ``per``, there is one answer for each value of these target columns.
     """
     side = 3.0 * radius_m
-    origins = positions.select("lat", "lon").distinct().withColumn("origin", to_point())
-    probes = with_nearby_cubes(origins, "origin", side, radius_m)
+    origins = positions.select("lat", "lon")
+    probes = _probes(origins.distinct(), side, radius_m)
     targets = targets.select("id", "point", *per, cube_of("point", side).alias("cube"))
     crowds = targets.groupBy(*per, "cube").count().where(F.col("count") > crowded).drop("count")
 
+    def meeting(cubes: DataFrame) -> DataFrame:
+        traffic = _probes(origins, side, radius_m)
+        return salted_lookup(probes, cubes, ["cube"], ["lat", "lon"], "inner", keys_like=traffic)
+
     from_crowds = []
     if not crowds.isEmpty():
-        packed = materialize(lookup(targets, crowds, [*per, "cube"], "left_semi"))
-        targets = lookup(targets, crowds, [*per, "cube"], "left_anti")
-        visits = lookup(probes, crowds, ["cube"], "inner")
-        from_crowds = _search_crowds(visits, packed, per, side, radius_m)
+        crowds = materialize(crowds)
+        packed = materialize(salted_lookup(targets, crowds, [*per, "cube"], ["id"], "left_semi"))
+        targets = salted_lookup(targets, crowds, [*per, "cube"], ["id"], "left_anti")
+        from_crowds = _search_crowds(materialize(meeting(crowds)), packed, per, side, radius_m)
 
     columns = ["lat", "lon", *per, "id", surface_distance("origin", "point").alias("distance_m")]
-    found = [lookup(probes, targets, ["cube"], "inner"), *from_crowds]
+    found = [meeting(targets), *from_crowds]
     candidates = reduce(DataFrame.union, (part.select(*columns) for part in found))
     best = F.min(F.struct(F.rint(F.col("distance_m") / RESOLUTION_M), "id", "distance_m"))
     return (
@@ -68,6 +72,10 @@ def nearest(
     )
 
 
+def _probes(positions: DataFrame, side: float, radius_m: float) -> DataFrame:
+    return with_nearby_cubes(positions.withColumn("origin", to_point()), "origin", side, radius_m)
+
+
 def _search_crowds(
     visits: DataFrame, targets: DataFrame, per: Sequence[str], side: float, radius_m: float
 ) -> list[DataFrame]:
@@ -76,7 +84,8 @@ def _search_crowds(
     best = F.min("reached").over(Window.partitionBy("lat", "lon", *per))
     while True:
         parts, side = _sub_cubes(targets, per, side, splits=4)
-        seen = lookup(visits.withColumnRenamed("cube", "parent"), parts, [*per, "parent"], "inner")
+        entering = visits.withColumnRenamed("cube", "parent")
+        seen = salted_lookup(entering, parts, [*per, "parent"], ["lat", "lon"], "inner")
         promising = materialize(
             seen.withColumn("gap", box_gap("origin", "origin", "low", "high"))
             .where(F.col("gap") <= radius_m)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from signyard.functions.text import comma_list, strip
 from signyard.operators.components import connected_components
-from signyard.operators.groups import lookup, salted_lookup
+from signyard.operators.groups import salted_lookup
 from signyard.sources.workspace import materialize
 
 SITE = ["vendor_id", "file_name", "billboard_id"]
@@ -50,7 +50,8 @@ def photo_groups(rows: DataFrame, max_sites_per_photo: int = MAX_SITES_PER_PHOTO
         .where(F.col("photo").startswith("http"))
         .distinct()
     )
-    holders = materialize(lookup(photos, sites, SITE).select("photo", "node"))
+    held = salted_lookup(photos, sites, SITE, ["photo"], keys_like=identified)
+    holders = materialize(held.select("photo", "node"))
     telling = (
         holders.groupBy("photo")
         .agg(F.count("*").alias("sites"), F.min("node").alias("a"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signyard.functions.sphere import cube_of, is_positioned, on_globe, surface_distance, to_point
-from signyard.operators.groups import lookup, salted_lookup
+from signyard.operators.groups import salted_lookup
 from signyard.operators.proximity import chained_groups, with_nearby_cubes
 from signyard.plans.listings.categories import format_key
 from signyard.sources.workspace import materialize
@@ -52,7 +52,8 @@ def near_duplicates(inventory: DataFrame, radius_m: float = SAME_SITE_RADIUS_M)
 
     meetings = _neighbouring_bundles(members.select("bundle").distinct(), side, radius_m)
     for end in "ab":
-        meetings = lookup(members.toDF(f"bundle_{end}", end), meetings, [f"bundle_{end}"], "inner")
+        sites = members.toDF(f"bundle_{end}", end)
+        meetings = salted_lookup(sites, meetings, [f"bundle_{end}"], [f"{end}.id"], "inner")
     return (
         meetings.where("a.sheet_id <> b.sheet_id AND (a.billboard_id = b.billboard_id) IS NOT TRUE")
         .select(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from signyard.operators.barrier import computed_once
 from signyard.operators.groups import top_rows
+from signyard.plans.intake.mapping import SPEC_SCHEMA
 
 MAX_FIELDS = 1_000
 
@@ -145,10 +146,11 @@ def draft_specs(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
 
     The draft uses the mode that leaves fewer required fields open; on a tie, separate columns.
     """
+    file = ["file_id", "original_filename"]
     renames = F.map_from_entries(F.sort_array(F.collect_list(F.struct("header", "field"))))
     drafts = (
-        suggest_mapping(files, fields, keep=["file_id", "original_filename"])
-        .groupBy("file_id", "original_filename", "mode")
+        suggest_mapping(files, fields, keep=file)
+        .groupBy(*file, "mode")
         .agg(renames.alias("rename_mapping"))
         .withColumn("mapped_fields", F.map_values("rename_mapping"))
     )
@@ -160,7 +162,14 @@ def draft_specs(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
         F.col("mapped_fields").alias("keep_columns"),
     )
     drafted = best.withColumn("mapping_spec", F.to_json(spec))
-    return drafted.select("file_id", "mode", "mapping_spec", "missing", "passed")
+    return drafted.select(*file, "mode", "mapping_spec", "missing", "passed")
+
+
+def write_drafts(drafts: DataFrame, path: str) -> None:
+    """Write each of the ``draft_specs`` as a JSON file of its own, for a person to complete."""
+    members = F.from_json("mapping_spec", f"source_file string, {SPEC_SCHEMA}").alias("spec")
+    specs = drafts.select(members, "missing").select("spec.*", "missing")
+    specs.write.option("maxRecordsPerFile", 1).json(path)
 
 
 def column_diff(files: DataFrame, required: Sequence[str]) -> DataFrame:

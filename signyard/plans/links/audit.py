@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from signyard.functions.text import empty_as_null, has_text
-from signyard.operators.groups import lookup, salted_lookup
+from signyard.operators.groups import salted_lookup
 from signyard.plans.links.sync import site_links
 
 NOT_SET = "Not Set"
@@ -39,19 +39,17 @@ def link_status(store: DataFrame) -> DataFrame:
 def stale_links(store: DataFrame, listings: DataFrame) -> DataFrame:
     """Profiles whose listing is gone, belongs to another site or is no longer the site's last."""
     current = site_links(listings).selectExpr("billboard_id", "listed_as AS current_market_id")
-    stale = (
-        store.where("market_id <> ''")
-        .select("billboard_id", "market_id")
-        .join(current, "billboard_id", "left")
-        .where("market_id IS DISTINCT FROM current_market_id")
-    )
+    links = store.where("market_id <> ''").select("billboard_id", "market_id")
+    compared = links.join(current, "billboard_id", "left")
+    stale = compared.where("market_id IS DISTINCT FROM current_market_id")
     linked = listings.selectExpr("id AS market_id", "source_iid", "true AS is_listed")
     problem = (
         F.when(F.isnull("is_listed"), "listing_gone")
         .when(F.expr("source_iid = billboard_id AND source_iid <> ''"), "superseded")
         .otherwise("other_site")
     )
-    return lookup(stale, linked, ["market_id"]).select(*stale.columns, problem.alias("problem"))
+    traced = salted_lookup(stale, linked, ["market_id"], ["billboard_id"], keys_like=links)
+    return traced.select(*stale.columns, problem.alias("problem"))
 
 
 def superseded(listings: DataFrame) -> DataFrame:
@@ -86,7 +84,7 @@ def funnel(inventory: DataFrame, store: DataFrame, listings: DataFrame) -> DataF
     )
     sites = inventory.select("sheet_id", empty_as_null("billboard_id").alias("billboard_id"))
     return (
-        lookup(sites.distinct(), progress, ["billboard_id"])
+        salted_lookup(sites.distinct(), progress, ["billboard_id"], ["sheet_id"], keys_like=sites)
         .groupBy("sheet_id")
         .agg(
             F.count("billboard_id").alias("sites"),

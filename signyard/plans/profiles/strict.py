@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from signyard.functions.times import stamp
 from signyard.operators.calls import CallPolicy, Service
-from signyard.operators.groups import lookup, salted_lookup
+from signyard.operators.groups import salted_lookup
 from signyard.plans.profiles.batches import BATCH, plan_batches, profile_input, to_requests
 from signyard.plans.profiles.replies import site_answers
 from signyard.plans.profiles.services import PROFILE_POLICY, send_batches
@@ -38,18 +38,19 @@ def run_strictly(
     sent = send_batches(requests, service, policy, ["sheet_id", "stretch"], "batch_num")
     finished = materialize(sent.select(*BATCH, "answers", "failure"))
 
-    stops = finished.where("failure IS NOT NULL").groupBy("sheet_id")
-    stops = stops.agg(F.min("batch_num").alias("failed_batch"))
-    completed = salted_lookup(finished, stops, ["sheet_id"], ["batch_num"])
-    completed = completed.where("failed_batch IS NULL OR batch_num < failed_batch")
+    failures = finished.where("failure IS NOT NULL")
+    stops = failures.groupBy("sheet_id").agg(F.min("batch_num").alias("failed_batch"))
+    completed = salted_lookup(finished, stops, ["sheet_id"], ["batch_num"]).where(
+        "failed_batch IS NULL OR batch_num < failed_batch"
+    )
     successes = site_answers(completed, *BATCH).where("status = 'success'")
 
     stored_before = store.profiles.read().selectExpr("billboard_id", "true AS was_stored")
     store.profiles.upsert(last_successes(successes, RUN_ORDER, stamp(as_of)))
 
     per_site = successes.groupBy("sheet_id", "billboard_id").count()
-    gains = lookup(per_site, stored_before, ["billboard_id"]).groupBy("sheet_id")
-    gains = gains.agg(
+    known = salted_lookup(per_site, stored_before, ["billboard_id"], ["sheet_id"], keys_like=sites)
+    gains = known.groupBy("sheet_id").agg(
         F.sum("count").alias("successes"),
         F.count("billboard_id").alias("stored_ids"),
         F.expr("count(billboard_id) - count(was_stored) AS new_ids"),

@@ -19,11 +19,10 @@ class Folder:
     def is_directory(self) -> bool:
         return self._files.getFileStatus(self._path).isDirectory()
 
-    def names(self) -> list[str]:
-        """The sorted names of the folder's entries; none if it does not exist."""
-        if not self.exists():
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+    def names(self, pattern: str) -> list[str]:
+        """The sorted names of the entries that match a glob; none if there is no such folder."""
+        entries = self._files.globStatus(self._path.suffix(f"/{pattern}"))
+        return sorted(entry.getPath().getName() for entry in entries)
 
     def holds(self, name: str) -> bool:
         return self._files.exists(self._path.suffix(f"/{name}"))

@@ -32,7 +32,7 @@ class _NumberedFolders:
         self._folder = Folder(spark, self.path)
 
     def _names(self) -> list[str]:
-        return [name for name in self._folder.names() if name[:8].isdigit() and name[8:9] == "-"]
+        return self._folder.names("[0-9]" * 8 + "-*")
 
     def _newest_first(self) -> Iterator[tuple[str, str]]:
         """The label and path of each published folder."""

@@ -42,8 +42,9 @@ MISSING_TOKENS = frozenset(
         "null",
     ]
 )
-RECORDS_PER_CHUNK = 2_000
-CHUNKS_PER_BATCH = 64
+# Spark reads stored rows thousands at a time, so a chunk must stay at tens of kilobytes.
+RECORDS_PER_CHUNK = 250
+CHUNKS_PER_BATCH = 256
 
 _RECORD = pa.struct([("row_no", pa.int64()), ("cells", pa.list_(pa.string()))])
 _CHUNK = pa.schema(

@@ -150,6 +150,7 @@ def _geocoder_replies(draw: random.Random, points: list) -> list[dict]:
     for number in range(300):
         lat, lon = draw.choice(points[10:])
         results = [result() for _ in range(draw.choice([0, 1, 1, 1, 2]))]
+        status = draw.choice(["OK"] * 6 + ["ok"])
         rows.append(
             {
                 "reply_id": number,
@@ -157,7 +158,7 @@ def _geocoder_replies(draw: random.Random, points: list) -> list[dict]:
                 "lon": lon,
                 "fetched_at": minutes(draw.choice([0] + [44_640, 50_000, 60_000] * 5)),
                 "http_status": draw.choice([None, 404, 500, 503, 503, 504] + [200] * 7),
-                "body": _body(draw, {"status": draw.choice(["OK"] * 6 + ["ok"]), "results": results}),
+                "body": _body(draw, {"status": status, "results": results}),
             }
         )
     return rows
@@ -165,7 +166,8 @@ def _geocoder_replies(draw: random.Random, points: list) -> list[dict]:
 
 def _places(draw: random.Random) -> list[dict]:
     spots = [
-        (lat + draw.uniform(-4e-3, 4e-3), lon + draw.uniform(-4e-3, 4e-3)) for lat, lon in CENTRES * 4
+        (lat + draw.uniform(-4e-3, 4e-3), lon + draw.uniform(-4e-3, 4e-3))
+        for lat, lon in CENTRES * 4
     ]
     return [
         {
@@ -316,7 +318,8 @@ def _files(draw: random.Random, points: list) -> list[dict]:
             files.append(vendor_file(file_id, workbook(sheet_rows(rows)), spec, **name))
             continue
         lines = [",".join('"' + cell.replace('"', '""') + '"' for cell in row) for row in rows]
-        ending = draw.choice([[], [""], ["", ",,", 'short 5" row\rx']] * 5 + [['"open'], ["," * 40]])
+        harmless, fatal = [[], [""], ["", ",,", 'short 5" row\rx']], [['"open'], ["," * 40]]
+        ending = draw.choice(harmless * 5 + fatal)
         text = draw.choice(["\n", "\r\n"]).join(lines + ending)
         content = text.encode(draw.choice(["utf-8", "utf-8-sig", "cp1252"]), "replace")
         files.append(vendor_file(file_id, content, spec, original_filename=f"s.{file_id % 20}"))

@@ -14,7 +14,7 @@ def test_uploads_can_arrive_late_or_twice(spark, awkward_dir, tmp_path):
 
 
 def test_a_rate_period_ends_when_the_rate_changes_or_the_site_is_rejected(spark, tmp_path):
-    site = {"vendor_id": 1, "file_name": "a", "billboard_id": "S", "latitude": "1", "longitude": "2"}
+    site = {"vendor_id": 1, "file_name": "a", "billboard_id": "S", "coordinates": "2,1"}
     offers = [("100", "x"), ("100", "x"), ("100", None), ("100", "x"), ("120", "x"), ("120", "x")]
     rows = [
         {**site, "row_id": n, "upload_id": 9 - n, "uploaded_at": minutes(n)}

@@ -70,7 +70,7 @@ def test_rules_can_read_other_vendor_conventions(spark):
     rows = sites({"latitude": None, "coordinates": "12.9, 77.6", "dimensions": "30 x 15"})
     rules = replace(STANDARD_RULES, longitude_first=False, read_crossed_sizes=True)
     read = inventory.read_sites(frame(spark, "site_rows", rows), rules)
-    assert values(read, "row_id", "lat", "lon", "width_ft", "height_ft") == {0: (12.9, 77.6, 30, 15)}
+    assert read.select("lat", "lon", "width_ft", "height_ft").collect() == [(12.9, 77.6, 30, 15)]
 
 
 def as_raw_row(record):
@@ -81,7 +81,8 @@ def as_raw_row(record):
 
 
 def test_files_are_cleaned_like_uploads(spark, data_dir, tmp_path):
-    mapped = {file["file_id"]: model.mapped_records(file) for file in sample_rows(data_dir, "vendor_files")}
+    files = sample_rows(data_dir, "vendor_files")
+    mapped = {file["file_id"]: model.mapped_records(file) for file in files}
     records = [(key, *item) for key, rows in mapped.items() for item in (rows or {}).items()]
     as_uploads = deliver(
         tmp_path,
@@ -99,11 +100,12 @@ def test_files_are_cleaned_like_uploads(spark, data_dir, tmp_path):
         row_id, _ = site.pop("row_id"), site.pop("upload_id")
         file_id, row_no, record = records[row_id]
         for side in ("width", "height"):
-            if "format_type" not in record and sizes[row_id][f"{side}_source"] in ("mean", "default"):
+            is_guessed = sizes[row_id][f"{side}_source"] in ("mean", "default")
+            if is_guessed and "format_type" not in record:
                 site[f"{side}_ft"] = None
         if "minimal_price" not in record and rates[row_id]["base_source"] == "default":
             site["base_rate_per_month"] = site["base_rate_per_unit"] = None
-            if not any(digit in (record.get("card_rate_per_month") or "") for digit in "0123456789"):
+            if set(record.get("card_rate_per_month") or "").isdisjoint("0123456789"):
                 site["card_rate_per_month"] = site["card_rate_per_unit"] = None
         expected.append({"file_id": file_id, "row_no": row_no, **site})
     assert_same_rows(queries.clean_vendor_files(spark, data_dir), expected)

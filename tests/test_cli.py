@@ -1,6 +1,5 @@
 """The command line, from a vendor's file to a linked profile store."""
 
-import csv
 import json
 from pathlib import Path
 
@@ -50,17 +49,13 @@ def test_the_four_stages_feed_each_other(spark, tmp_path, landing):
     sites = published_csv(spark, tmp_path / "clean")
     assert len(sites) == 2500
 
-    sheets = tmp_path / "sheets"
-    sheets.mkdir()
-    with (sheets / "june.csv").open("w", newline="") as stream:
-        csv.writer(stream).writerows([sites[0], *(site.values() for site in sites)])
-    tables = deliver(
-        tmp_path / "tables",
-        category_entries=[{"entry_id": 1, "name": "Gantry", "category_id": "c"}],
-        listings=[{"id": "L1", "source_iid": "S3", "organization_id": "acme"}],
-    )
+    sheets = tmp_path / "clean"
     seller = ("--organization-id", "acme", "--owner-id", "sam")
-    categories = ("--categories", table_path(tables, "category_entries"))
+    categories = ("--categories", tmp_path / "categories.json")
+    (tmp_path / "categories.json").write_text('{"Hoarding": "h"}')
+    assert run("list", sheets, *seller, *categories, "--out", tmp_path / "list") == 1
+    assert published_csv(spark, tmp_path / "list") == []
+    (tmp_path / "categories.json").write_text('{"Hoarding": "h", "Gantry": "c"}')
     assert run("list", sheets, *seller, *categories, "--out", tmp_path / "list") == 0
     assert [row["category_id"] for row in published_csv(spark, tmp_path / "list")] == ["c"] * 2500
 
@@ -69,12 +64,27 @@ def test_the_four_stages_feed_each_other(spark, tmp_path, landing):
     assert not (tmp_path / "real").exists()
 
     store = tmp_path / "profile" / "rehearsal"
-    listings = table_path(tables, "listings")
+    listed = [{"id": "L1", "source_iid": "S3", "organization_id": "acme"}]
+    listings = table_path(deliver(tmp_path / "tables", listings=listed), "listings")
     assert run("sync", listings, "--store", store, "--out", tmp_path / "sync") == 0
     links = values(ProfileStore(spark, store).read(), "billboard_id", "market_id")
     assert links == {f"S{number}": "L1" if number == 3 else None for number in range(2500)}
 
 
+def test_a_drafted_spec_can_be_used_as_it_is(spark, tmp_path, landing):
+    (landing / "new.csv").write_text("Code,Coords,Photo\nN1,\"77.6, 12.9\",p.jpg")
+    fields = table_path(sample_dir("sf0.001"), "target_fields")
+    assert run("draft", landing, "--fields", fields, "--out", tmp_path / "drafts") == 1
+    written = Path(Published(spark, tmp_path / "drafts").current()).glob("*.json")
+    [draft] = filter(None, (path.read_text() for path in written))
+    assert "city" in json.loads(draft)["missing"]
+
+    (landing / "new.json").write_text(draft)
+    assert run("clean", landing, "--only", "new.csv", "--out", tmp_path / "clean") == 0
+    [site] = published_csv(spark, tmp_path / "clean")
+    assert (site["billboard_id"], site["lat"], site["image_urls"]) == ("N1", "12.9", "p.jpg")
+
+
 def test_a_split_file_is_cleaned_like_a_whole_one(spark, configure, tmp_path, landing):
     assert run("clean", landing, "--only", "june sites.csv", "--out", tmp_path / "whole") == 0
     configure({"spark.sql.files.maxPartitionBytes": "10k", "spark.sql.files.openCostInBytes": "1"})

@@ -1,4 +1,6 @@
-"""Every job runs on tables without rows, and only the overall counts have any."""
+"""Every job runs on tables without rows, and by a plan that would also do for very many."""
+
+import re
 
 import pytest
 
@@ -7,6 +9,8 @@ from signyard.sources.tables import SCHEMAS
 from tests.support import deliver
 
 OVERALL_COUNTS = {"sync_summary", "link_coverage", "city_rate_card", "approx_inventory_counts"}
+# All pairs of rows, and Python that is called row by row.
+UNSCALABLE = "CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython"
 JOBS = named_jobs()
 
 
@@ -15,8 +19,19 @@ def empty_dir(tmp_path_factory):
     return deliver(tmp_path_factory.mktemp("empty"), **dict.fromkeys(SCHEMAS, ()))
 
 
+@pytest.fixture
+def explain_every_write(spark, monkeypatch):
+    frame_class = type(spark.range(0))
+    writer_of = frame_class.write.fget
+    monkeypatch.setattr(frame_class, "write", property(lambda df: df.explain() or writer_of(df)))
+
+
+@pytest.mark.usefixtures("explain_every_write")
 @pytest.mark.parametrize("name", JOBS)
-def test_job_copes_with_no_rows(spark, empty_dir, name):
-    rows = JOBS[name](spark, empty_dir).collect()
+def test_job_copes_with_no_rows(spark, empty_dir, capsys, name):
+    result = JOBS[name](spark, empty_dir)
+    result.explain()
+    assert re.findall(UNSCALABLE, capsys.readouterr().out) == []
+    rows = result.collect()
     assert len(rows) == (name in OVERALL_COUNTS)
     assert {value for row in rows for value in row} <= {0, None, "all"}

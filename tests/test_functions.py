@@ -4,6 +4,7 @@ import json
 import random
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -78,8 +79,27 @@ def test_only_complete_json_objects_are_accepted(spark):
         except ValueError:
             return False
 
+    def is_parsed(schema, document):
+        return documents.json_object(document, schema).isNotNull()
+
     texts = damaged_documents()
-    assert evaluate(spark, documents.is_json_object, texts) == {t: is_object(t) for t in texts}
+    expected = {document: is_object(document) for document in texts}
+    assert evaluate(spark, documents.is_json_object, texts) == expected
+    for schema in ("results array<string>", "x array<struct<y string>>, id string"):
+        assert evaluate(spark, partial(is_parsed, schema), texts) == expected
+
+
+def test_a_member_of_another_type_is_null_but_damage_voids_the_object(spark):
+    def member(document):
+        return documents.json_object(document, "a array<string>, b string")["b"]
+
+    cases = {
+        '{"a": ["x"], "b": "kept"}': "kept",
+        '{"a": {"x": 1}, "b": "kept"}': "kept",
+        '{"b": "lost", "a": {"x": 1}': None,
+        '{"b": "lost"} {}': None,
+    }
+    assert evaluate(spark, member, cases) == cases
 
 
 def test_retries_and_reports_agree_on_what_is_usable(spark):

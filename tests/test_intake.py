@@ -226,13 +226,35 @@ def test_headers_are_compared_with_the_profile_columns(spark, data_dir, sheets):
     expected = []
     for file_id, sheet in sheets.items():
         required, headers = set(SITE_COLUMNS), set(sheet.headers)
-        states = dict(present=required & headers, missing=required - headers, extra=headers - required)
+        states = {
+            "present": required & headers,
+            "missing": required - headers,
+            "extra": headers - required,
+        }
         blocked = bool(states["missing"])
         expected += [(file_id, name, state, blocked) for state in states for name in states[state]]
     found = queries.diff_profile_columns(spark, data_dir).collect()
     assert sorted(map(tuple, found)) == sorted(expected)
 
 
+def test_resent_files_are_compared_with_the_one_before(spark, data_dir, files, sheets):
+    expected, previous = {}, {}
+    for file in sorted(files, key=lambda file: (file["uploaded_at"], file["file_id"])):
+        if file["file_id"] not in sheets:
+            continue
+        series = file["vendor_id"], file["original_filename"]
+        if before := previous.get(series):
+            old, new = (dict.fromkeys(sheets[each["file_id"]].headers) for each in (before, file))
+            renames = model.present_renames(before)
+            lost = sorted({field for header, field in renames.items() if header not in new})
+            added, removed = [h for h in new if h not in old], [h for h in old if h not in new]
+            reusable = bool(renames) and not lost
+            expected[file["file_id"]] = (*series, before["file_id"], added, removed, lost, reusable)
+        previous[series] = file
+    changes = queries.track_layout_changes(spark, data_dir)
+    assert expected and values(changes, *changes.columns) == expected
+
+
 def test_listing_sheets_use_the_first_source_they_have(spark, data_dir, files, sheets, tmp_path):
     position = r"(-?[0-9]+(?:\.[0-9]+)?)[,\s]+(-?[0-9]+(?:\.[0-9]+)?)"
     size = r"([0-9]+(?:\.[0-9]+)?)\s*[xX*]\s*([0-9]+(?:\.[0-9]+)?)"

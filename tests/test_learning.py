@@ -81,12 +81,13 @@ def test_held_out_answers_change_no_prediction(spark, tmp_path, job, table, grou
 def test_rates_with_next_to_nothing_to_learn_from(spark, tmp_path, rates, expected):
     rows = [{"row_id": n, "sheet_id": 1, "base_rate_per_month": r} for n, r in enumerate(rates)]
     rows.append({"row_id": 9, "sheet_id": 5, "width_ft": 1e300, "height_ft": 1e300, "city": "new"})
-    predictions = rows_of(queries.learn_monthly_rates(spark, deliver(tmp_path, site_inventory=rows)))
+    folder = deliver(tmp_path, site_inventory=rows)
+    predictions = rows_of(queries.learn_monthly_rates(spark, folder))
     assert [row["predicted_rate"] for row in predictions] == [expected] * len(rows)
 
 
 def test_odd_rows_all_get_a_prediction(spark, awkward_dir):
     rates = rows_of(queries.learn_monthly_rates(spark, awkward_dir))
     assert all(0 < row["predicted_rate"] < math.inf for row in rates)
-    assert queries.learn_site_formats(spark, awkward_dir).where("isnull(predicted_format)").isEmpty()
-    assert queries.learn_header_mapping(spark, awkward_dir).where("isnull(predicted_field)").isEmpty()
+    for job in (queries.learn_site_formats, queries.learn_header_mapping):
+        assert None not in {row[-1] for row in job(spark, awkward_dir).collect()}

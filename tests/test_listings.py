@@ -25,8 +25,9 @@ CATEGORIES = [{"entry_id": 1, "name": "digital ooh", "category_id": " c1 "}]
 
 def test_only_sheets_with_known_categories_are_exported(spark, tmp_path):
     site = {"format_type": "Digital_OOH", "location": " MG  Road", "city": "Pune", "width_ft": 20.0}
+    site |= {"base_rate_per_unit": 1234567.9, "lighting_type": "Fl"}
     inventory = [
-        {"row_id": 1, "sheet_id": 1, **site, "base_rate_per_unit": 1234567.9, "lighting_type": "Fl"},
+        {"row_id": 1, "sheet_id": 1, **site},
         {"row_id": 2, "sheet_id": 2, **site},
         {"row_id": 3, "sheet_id": 2, "format_type": "Wall  Wrap"},
     ]
@@ -49,8 +50,10 @@ def test_only_sheets_with_known_categories_are_exported(spark, tmp_path):
 
 
 def test_coordinates_are_the_only_required_columns(spark):
-    bare = frame(spark, "sheet_id long, row_id long, lat double, lon double", [{"sheet_id": 1, "row_id": 1}])
-    others = frame(spark, CACHE_SCHEMA, []), frame(spark, "category_entries", []), builder.Seller("o", "p")
+    schema = "sheet_id long, row_id long, lat double, lon double"
+    bare = frame(spark, schema, [{"sheet_id": 1, "row_id": 1}])
+    seller = builder.Seller("o", "p")
+    others = frame(spark, CACHE_SCHEMA, []), frame(spark, "category_entries", []), seller
     [listing] = rows_of(builder.to_listings(bare, *others))
     shown = ("exported", "source_iid", "quantity", "base_rate_per_unit", "width", "lighting_type")
     assert [listing[name] for name in shown] == [True, "", 1, 0, None, "NL"]
@@ -60,7 +63,7 @@ def test_coordinates_are_the_only_required_columns(spark):
 
 def test_raw_rows_are_listed_as_their_clean_inventory_would_be(spark, data_dir, tmp_path):
     clean = [{**row, "sheet_id": row["upload_id"]} for row in sql_rows("clean_inventory", data_dir)]
-    lookups = {name: sample_rows(data_dir, name) for name in ("geocoder_replies", "category_entries")}
+    lookups = {n: sample_rows(data_dir, n) for n in ("geocoder_replies", "category_entries")}
     expected = sql_rows("build_listings", deliver(tmp_path / "in", site_inventory=clean, **lookups))
     listings = queries.raw_rows_to_listings(spark, data_dir, tmp_path / "out")
 

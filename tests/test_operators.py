@@ -35,7 +35,8 @@ def skewed(spark):
 
 
 def largest_task_share(rows, column):
-    sizes = values(rows.groupBy(F.spark_partition_id().alias("task")).agg(F.count(column).alias("n")), "task", "n")
+    tasks = rows.groupBy(F.spark_partition_id().alias("task"))
+    sizes = values(tasks.agg(F.count(column).alias("n")), "task", "n")
     assert sum(sizes.values()) == ROWS
     return max(sizes.values()) / ROWS
 
@@ -104,7 +105,8 @@ def test_running_values_carry_across_blocks(spark, inclusive):
 def test_ranks_continue_across_partitions(spark, configure):
     configure(NO_BROADCAST)
     rows = [{"g": min(n % 5, 1), "word": f"{n * 7919 % 1000:x}"} for n in range(1000)]
-    found = ordered.ranked(frame(spark, "g int, word string", rows), ["g"], [F.desc("word")], "rank")
+    table = frame(spark, "g int, word string", rows)
+    found = ordered.ranked(table, ["g"], [F.desc("word")], "rank")
     expected = {
         word: rank
         for g in (0, 1)
@@ -120,6 +122,7 @@ def test_medians_are_exact(spark):
         "one": [-4.0],
         "halves": [1.0, 1.000001] * 50 + [9e9, 9.000001e9] * 50,
         "one band": [1e6 + n * 1e-6 for n in range(500)],
+        "bands within bands": [1 + 2.0**-n for n in range(13, 53)] + [1.0] * 30,
         "around zero": [-1e-9, -0.0, 0.0, 1e-9, 5.0, -7.0],
         "ties": [draw.choice([0.0, 15000.0, 42000.0]) for _ in range(3000)],
     }
@@ -130,6 +133,11 @@ def test_medians_are_exact(spark):
     assert found == {g: (statistics.median(sample), len(sample)) for g, sample in samples.items()}
 
 
+def test_a_weighted_row_counts_as_that_many(spark):
+    rows = spark.createDataFrame([(1.0, 3), (2.0, 1), (9.0, 2)], "v double, n long")
+    assert exact_medians(rows, [], "v", "median", weight="n").collect() == [(1.5, 6)]
+
+
 @pytest.mark.parametrize("small_graph", [0, 1_000_000])
 def test_components_of_chains_stars_and_tangles(spark, small_graph):
     draw = random.Random(3)

@@ -20,6 +20,7 @@ from tests.support import (
     assert_same_rows,
     deliver,
     frame,
+    minutes,
     rows_of,
     sample_dir,
     sample_rows,
@@ -64,8 +65,9 @@ def test_a_restart_sends_nothing_twice_and_loses_nothing(spark, awkward_dir, tmp
         stopped.finish(report_dir)
     sent_before_stop = len(log.calls())
 
-    nothing = inventory.limit(0)
-    report = run_profiles(nothing, service, store, report_dir, checkpoint, policy=AT_ONCE, resume=True)
+    report = run_profiles(
+        inventory.limit(0), service, store, report_dir, checkpoint, policy=AT_ONCE, resume=True
+    )
     expected = sql_rows("build_profiles", awkward_dir)
     assert_same_rows(report.results.select(*expected[0]), expected)
     assert 0 < sent_before_stop < len(log.calls())
@@ -122,9 +124,8 @@ def test_incomplete_input_is_refused(spark):
 
 def test_answers_find_their_rows_in_any_order(spark):
     answers = [("b", "B"), ("a", "first a"), (None, "nameless"), ("a", "second a")]
-    body = json.dumps(
-        {"results": [{"billboard_id": i, "status": "success", "profile": {"title": t}} for i, t in answers]}
-    )
+    found = [{"billboard_id": i, "status": "success", "profile": {"title": t}} for i, t in answers]
+    body = json.dumps({"results": [*found, "not an answer"]})
     ids = ["a", "silent", None, "a", "b"]
     rows = [{"row_id": n, "sheet_id": 1, "billboard_id": site} for n, site in enumerate(ids)]
     requests = batches.to_requests(batches.plan_batches(frame(spark, "site_inventory", rows)))
@@ -162,11 +163,14 @@ def test_unusable_replies_are_reported_as_failed_calls(spark, awkward_dir, tmp_p
 
 @pytest.mark.parametrize("job", [queries.upsert_profiles, sync_profile_links])
 def test_store_updates_can_be_repeated(spark, awkward_dir, tmp_path, job):
-    job(spark, awkward_dir, tmp_path / "once")
-    once = rows_of(ProfileStore(spark, tmp_path / "once/store").read())
+    def new_store(data_dir, out_dir):
+        job(spark, data_dir, out_dir)
+        return Published(spark, out_dir / "store").read().drop("action", "updated")
+
+    once = rows_of(new_store(awkward_dir, tmp_path / "once"))
     others = {name: sample_rows(awkward_dir, name) for name in ("profile_replies", "listings")}
-    job(spark, deliver(tmp_path / "in", profile_store=once, **others), tmp_path / "twice")
-    assert_same_rows(ProfileStore(spark, tmp_path / "twice/store").read(), once)
+    again = deliver(tmp_path / "in", profile_store=once, **others)
+    assert_same_rows(new_store(again, tmp_path / "twice"), once)
 
 
 def test_a_sync_reports_its_counts_and_unmatched_listings(spark, awkward_dir, tmp_path):
@@ -176,6 +180,31 @@ def test_a_sync_reports_its_counts_and_unmatched_listings(spark, awkward_dir, tm
     assert_same_rows(report.read("unmatched"), sql_rows("unmatched_listings", awkward_dir))
 
 
+def test_a_profile_is_outdated_by_a_change_to_what_it_describes(spark, tmp_path):
+    history = {
+        "moved": [(0, {"lat": 1.0}), (9, {"lat": 2.0, "quantity": 2})],
+        "repriced": [(0, {}), (9, {"base_rate_per_month": 5.0})],
+        "moved before": [(0, {"lat": 1.0}), (5, {"lat": 2.0})],
+        "only later": [(9, {})],
+        "blank": [(0, {})],
+    }
+    rows = [
+        {"billboard_id": site, "sheet_id": at, "received_at": minutes(at), **facts}
+        for site, versions in history.items()
+        for at, facts in versions
+    ]
+    stored = [{"billboard_id": n, "profile": "{}", "computed_at": minutes(5)} for n in history]
+    stored[-1]["profile"] = None
+    inventory = [{"row_id": number, **row} for number, row in enumerate(rows)]
+    folder = deliver(tmp_path, site_inventory=inventory, profile_store=stored)
+    outdated = queries.find_outdated_profiles(spark, folder)
+    assert values(outdated, "billboard_id", "reason", "changed_fields") == {
+        "moved": ("site_changed", ["lat", "quantity"]),
+        "only later": ("unverified", []),
+        "blank": ("empty", []),
+    }
+
+
 def test_only_complete_sheet_files_are_profiled(spark):
     folder = sample_dir("sf0.01")
     sheets = {file["file_id"]: model.read(file) for file in sample_rows(folder, "vendor_files")}
@@ -186,7 +215,8 @@ def test_only_complete_sheet_files_are_profiled(spark):
     }
     summaries = queries.sheet_files_to_profiles(spark, folder)
     assert expected and values(summaries, "file_id", "total_records") == expected
-    assert summaries.where("total_success + total_errors + total_skipped <> total_records").isEmpty()
+    unaccounted = "total_success + total_errors + total_skipped <> total_records"
+    assert summaries.where(unaccounted).isEmpty()
 
 
 def test_generated_profiles_reflect_size_light_and_surroundings(spark):
@@ -197,13 +227,16 @@ def test_generated_profiles_reflect_size_light_and_surroundings(spark):
         {"place_id": 4, "name": "Far", "kind": "market", "lat": 10.01, "lon": 20.0},
     ]
     site = {"lat": 10.0, "lon": 20.0, "width_ft": 40.0, "height_ft": 20.0, "quantity": 2}
-    site |= {"format_type": "Hoarding", "lighting_type": "Backlit", "location": "MG Rd", "city": "Pune"}
-    variants = [site, {**site, "lat": 11.0}, {**site, "width_ft": 4.0}, {**site, "lighting_type": ""}, {}]
-    inventory = [{"row_id": number, **row} for number, row in enumerate(variants)]
-    profiles = site_profiles(frame(spark, "site_inventory", inventory), frame(spark, "places", places))
+    site |= {"format_type": "Hoarding", "lighting_type": "Backlit"}
+    site |= {"location": "MG Rd", "city": "Pune"}
+    changes = [{}, {"lat": 11.0}, {"width_ft": 4.0}, {"lighting_type": ""}]
+    inventory = [{"row_id": number, **site, **change} for number, change in enumerate(changes)]
+    sites = frame(spark, "site_inventory", [*inventory, {"row_id": 9}])
+    profiles = site_profiles(sites, frame(spark, "places", places))
     best, remote, small, dark, unknown = rows_of(profiles.orderBy("row_id"))
 
-    assert best["title"] == json.loads(best["profile"])["title"] == "Backlit hoarding near Central in Pune"
+    assert best["title"] == "Backlit hoarding near Central in Pune"
+    assert json.loads(best["profile"])["title"] == best["title"]
     assert best["description"] == (
         "Backlit hoarding at MG Rd. It measures 40.0 x 20.0 ft. It has 2 faces. "
         "Central is 100 m away."
@@ -213,5 +246,6 @@ def test_generated_profiles_reflect_size_light_and_surroundings(spark):
         ("Zoo", 300),
     ]
     assert (remote["nearby"], remote["traffic_score"], unknown["traffic_score"]) == ([], 0, None)
-    assert all(0 <= row["visibility_score"] < best["visibility_score"] for row in (remote, small, dark))
+    for worse in (remote, small, dark):
+        assert 0 <= worse["visibility_score"] < best["visibility_score"]
     assert (unknown["title"], unknown["description"]) == ("Non-lit site", "Non-lit site.")

@@ -31,7 +31,8 @@ SOURCES = {
 
 def deliveries(source_dir, table, folder, count):
     """Land the table in shuffled pieces, yielding the data folder after each."""
-    deliver(folder, **{n: sample_rows(source_dir, n) for n in ("profile_store", "geocoder_replies")})
+    for name in ("profile_store", "geocoder_replies"):
+        deliver(folder, **{name: sample_rows(source_dir, name)})
     rows = sample_rows(source_dir, table)
     random.Random(7).shuffle(rows)
     for piece in range(count):

@@ -14,6 +14,7 @@ from tests.support import minutes
 
 _FORMATS = "http://schemas.openxmlformats.org"
 _MAIN = f'xmlns="{_FORMATS}/spreadsheetml/2006/main"'
+_PACKAGE = f'xmlns="{_FORMATS}/package/2006/relationships"'
 _LINKS = f"{_FORMATS}/officeDocument/2006/relationships"
 
 
@@ -51,15 +52,15 @@ def workbook(rows_xml: str, shared_xml: str = "") -> bytes:
             f'<Relationship Id="r{number}" Type="{_LINKS}/{kind}" Target="{target}"/>'
             for number, (kind, target) in enumerate(targets)
         )
-        return f'<Relationships xmlns="{_FORMATS}/package/2006/relationships">{entries}</Relationships>'
+        return f"<Relationships {_PACKAGE}>{entries}</Relationships>"
 
     def sheet(rows: str) -> str:
         return f"<worksheet {_MAIN}><sheetData>{rows}</sheetData></worksheet>"
 
-    tabs = '<sheet name="Sites" r:id="r1"/><sheet name="Notes" r:id="r0"/>'
+    tabs = '<sheets><sheet name="Sites" r:id="r1"/><sheet name="Notes" r:id="r0"/></sheets>'
     members = {
         "_rels/.rels": links(("officeDocument", "xl/workbook.xml")),
-        "xl/workbook.xml": f'<workbook {_MAIN} xmlns:r="{_LINKS}"><sheets>{tabs}</sheets></workbook>',
+        "xl/workbook.xml": f'<workbook {_MAIN} xmlns:r="{_LINKS}">{tabs}</workbook>',
         "xl/_rels/workbook.xml.rels": links(
             ("worksheet", "worksheets/sheet1.xml"),
             ("worksheet", "/xl/worksheets/sheet2.xml"),
@@ -191,6 +192,6 @@ def mapped_records(file: dict) -> dict[int, dict[str, str | None]] | None:
 
 
 def number(text: str | None) -> float | None:
-    if text is None or not re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", text.strip(), re.A):
+    if not re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", (text or "").strip(), re.A):
         return None
     return float(text) if math.isfinite(float(text)) else None
