@@ -7,16 +7,18 @@ import argparse
 import importlib
 import inspect
 import json
+import logging
 import os
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
 from signyard import plans
 from signyard.operators.calls import CallPolicy
-from signyard.plans.addresses.cache import AddressCache
+from signyard.plans.addresses.cache import GEOCODER_POLICY, AddressCache
 from signyard.plans.addresses.replies import Addresses
 from signyard.plans.cleaning.files import clean_files_and_publish
 from signyard.plans.cleaning.rules import CleaningRules
@@ -53,6 +55,14 @@ def _is_job(member: object) -> bool:
     return required == ["spark", "data_dir"] and signature.return_annotation is DataFrame
 
 
+def _describe(chosen: str | None) -> None:
+    for name, job in sorted(named_jobs().items()):
+        if chosen is None:
+            print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+        elif name == chosen:
+            print(inspect.getdoc(job))
+
+
 def _run(spark: SparkSession, options: argparse.Namespace) -> int:
     job = named_jobs()[options.job]
     writes = {"out_dir": options.out} if "out_dir" in inspect.signature(job).parameters else {}
@@ -149,7 +159,9 @@ def _addresses(spark: SparkSession, options: argparse.Namespace) -> Addresses:
     cache = AddressCache(spark, options.addresses or f"{options.out}/addresses")
     if options.geocoder is None:
         return cache.read()
-    return lambda sites: cache.refresh(sites, geocoder_endpoint(options.geocoder))
+    pause = GEOCODER_POLICY.concurrency / options.lookups_per_second
+    policy = replace(GEOCODER_POLICY, pause_seconds=pause)
+    return lambda sites: cache.refresh(sites, geocoder_endpoint(options.geocoder), policy)
 
 
 def _left_aside(*reports: DataFrame) -> int:
@@ -162,7 +174,8 @@ def _left_aside(*reports: DataFrame) -> int:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="signyard", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("jobs", help="list the named jobs")
+    jobs = commands.add_parser("jobs", help="list the named jobs, or describe one")
+    jobs.add_argument("job", nargs="?", choices=named_jobs(), metavar="JOB")
 
     run = commands.add_parser("run", help="run a named job on a folder of input tables")
     run.set_defaults(action=_run)
@@ -211,6 +224,7 @@ def _parser() -> argparse.ArgumentParser:
     for command in (clean, listing):
         command.add_argument("--addresses", help="folder of the address cache")
         command.add_argument("--geocoder", metavar="URL", help="holding {lat} and {lon}")
+        command.add_argument("--lookups-per-second", type=float, default=30, help="at most")
     for command in (profile, sync):
         command.add_argument("--store", required=True, help="folder of the profile store")
     return parser
@@ -220,7 +234,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return its exit code."""
     options = _parser().parse_args(arguments)
     if options.command == "jobs":
-        for name, job in sorted(named_jobs().items()):
-            print(f"{name:28}{inspect.getdoc(job).splitlines()[0]}")
+        _describe(options.job)
         return 0
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("signyard").setLevel(logging.INFO)
     return options.action(SparkSession.getActiveSession() or open_session(), options)

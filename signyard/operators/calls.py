@@ -11,6 +11,7 @@ from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 Request = dict[str, Any]
@@ -37,19 +38,32 @@ class Service:
 
 @dataclass(frozen=True)
 class CallPolicy:
-    """How hard to press a service."""
+    """How hard to press a service.
+
+    The first retry waits ``delay_seconds``, and each later one ``backoff`` times as long. Each of
+    the ``concurrency`` tasks rests ``pause_seconds`` before a new request, which bounds the rate.
+    """
 
     retries: int = 3
     delay_seconds: float = 60.0
     backoff: float = 1.0
     concurrency: int = 5
+    pause_seconds: float = 0.0
 
     def __post_init__(self) -> None:
-        if self.retries < 0 or self.delay_seconds < 0 or self.concurrency < 1:
+        if min(self.retries, self.delay_seconds, self.pause_seconds) < 0 or self.concurrency < 1:
             raise ValueError(f"Impossible call policy: {self}")
 
+    def wait_before(self, attempt: int) -> float:
+        """The seconds to wait before a request's n-th call."""
+        if attempt == 1:
+            return self.pause_seconds
+        return max(self.pause_seconds, self.delay_seconds * self.backoff ** (attempt - 2))
+
 
-_OUTCOME = {"calls": "int", "http_status": "int", "body": "string", "exception": "string"}
+_OUTCOME = pa.schema(
+    {"calls": pa.int32(), "http_status": pa.int32(), "body": pa.string(), "exception": pa.string()}
+)
 
 
 def call_service(
@@ -67,9 +81,7 @@ def call_service(
     and is abandoned after the first request that uses up its retries.
     """
     columns = requests.columns
-    schema = StructType(list(requests.schema.fields))
-    for field in StructType.fromDDL(", ".join(f"{n} {kind}" for n, kind in _OUTCOME.items())):
-        schema.add(field)
+    schema = StructType(requests.schema.fields + from_arrow_schema(_OUTCOME).fields)
     call = service.call
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,8 +114,8 @@ def _with_retries(
     should_retry: Callable[[Reply], bool],
 ) -> tuple[tuple, bool]:
     for attempt in range(1, policy.retries + 2):
-        if attempt > 1:
-            time.sleep(policy.delay_seconds * policy.backoff ** (attempt - 2))
+        if wait := policy.wait_before(attempt):
+            time.sleep(wait)
         try:
             reply, exception = Reply(*call(request, attempt)), None
         except Exception as error:
@@ -115,9 +127,8 @@ def _with_retries(
 
 
 def _beside(requests: pa.RecordBatch, outcomes: list[tuple]) -> pa.RecordBatch:
-    for (name, kind), values in zip(_OUTCOME.items(), zip(*outcomes)):
-        column = pa.array(values, pa.int32() if kind == "int" else pa.string())
-        requests = requests.append_column(name, column)
+    for field, values in zip(_OUTCOME, zip(*outcomes)):
+        requests = requests.append_column(field, pa.array(values, field.type))
     return requests
 
 

@@ -37,8 +37,8 @@ def salted_lookup(
     """A ``lookup`` that deals the rows of frequent keys to many tasks, by ``spread_by``.
 
     A frequent-items sketch over the key columns names the hot keys, at most ``HOT_ONE_IN``, and
-    only their rows of the table are repeated. The sketch reads ``keys_like`` if the rows are
-    costly to compute; whichever keys it names, the result is the same.
+    only their rows of the table are repeated. The sketch runs at once, on ``keys_like`` if the
+    rows are costly to compute; whichever keys it names, the result is the same.
     """
     tasks = parallelism(rows.sparkSession)
     key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))

@@ -21,12 +21,18 @@ def recorded_addresses(spark: SparkSession, data_dir: str) -> replies.Addresses:
 
 
 def parse_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the address table, one row per point, from the geocoder's raw replies."""
+    """Build the address table, one row per point, from the geocoder's raw replies.
+
+    A point's latest reply decides. If that one failed, ``found`` is false and the address is null.
+    """
     return replies.address_table(read_table(spark, data_dir, "geocoder_replies"))
 
 
 def enrich_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach the looked-up address to each inventory row, falling back on its own place names."""
+    """Attach the looked-up address to each inventory row, falling back on its own place names.
+
+    Positions must match exactly. These are the place names that the row's listing will show.
+    """
     inventory = read_table(spark, data_dir, "site_inventory")
     enriched = replies.with_addresses(inventory, parse_addresses(spark, data_dir))
     return enriched.select("row_id", "google_location", "city", "area", "street")
@@ -38,7 +44,11 @@ def refresh_address_cache(
     out_dir: str | None = None,
     cached_before: datetime = CACHED_BEFORE,
 ) -> DataFrame:
-    """Seed a cache with the older replies, then resolve the missing points from the newer ones."""
+    """Seed a cache with the older replies, then resolve the missing points from the newer ones.
+
+    The recorded replies play the geocoder; pass a real one to ``AddressCache.refresh``. The cache
+    stays in ``out_dir``, so a second run finds every point 'cached' and makes no call.
+    """
     recorded = read_table(spark, data_dir, "geocoder_replies")
     is_older = F.col("fetched_at") < F.lit(cached_before)
     addresses = cache.AddressCache(spark, out_dir or new_folder(spark, "address-cache"))
@@ -51,13 +61,20 @@ def refresh_address_cache(
 
 
 def gazetteer_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build an address table for the inventory's points from the gazetteer, with no geocoder."""
+    """Build an address table for the inventory's points from the gazetteer, with no geocoder.
+
+    It can stand wherever cleaning or listing takes addresses. Points with no place in reach have no
+    row.
+    """
     sites = read_table(spark, data_dir, "site_inventory")
     return gazetteer.gazetteer_address_table(sites, read_table(spark, data_dir, "places"))
 
 
 def nearest_place(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each inventory row's nearest known place within 250 metres."""
+    """Find each inventory row's nearest known place within 250 metres.
+
+    Every row is returned, with nulls if there is no such place. Ties go to the lowest place id.
+    """
     sites = read_table(spark, data_dir, "site_inventory").select("row_id", "lat", "lon")
     found = gazetteer.nearest_places(sites, read_table(spark, data_dir, "places"))
     return salted_lookup(sites, found, ["lat", "lon"], ["row_id"]).select(

@@ -71,8 +71,8 @@ def with_addresses(sites: DataFrame, addresses: Addresses) -> DataFrame:
 
     Without a looked-up street, the site's own area stands in for it.
     """
-    parts = (f"{part} AS _{part}" for part in ADDRESS_PARTS)
-    found = addresses_for(sites, addresses).selectExpr(*POINT, *parts)
+    parts = {part: f"_{part}" for part in ADDRESS_PARTS}
+    found = addresses_for(sites, addresses).select(*POINT, *parts).withColumnsRenamed(parts)
     return (
         salted_lookup(sites, found, POINT, ["sheet_id", "row_id"])
         .withColumns(
@@ -83,5 +83,5 @@ def with_addresses(sites: DataFrame, addresses: Addresses) -> DataFrame:
                 "street": F.coalesce(empty_as_null("_street"), "area"),
             }
         )
-        .drop(*found.columns[2:])
+        .drop(*parts.values())
     )

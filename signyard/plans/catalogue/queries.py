@@ -8,16 +8,27 @@ from signyard.sources.workspace import new_folder
 
 
 def current_catalogue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the valid sites of each vendor's newest upload of each file."""
+    """Publish the valid sites of each vendor's newest upload of each file.
+
+    A re-sent file replaces its earlier versions whole, so a site that it leaves out is off sale.
+    Run again with the same ``out_dir``, it replaces only the files that it is given.
+    """
     rows = read_table(spark, data_dir, "site_rows")
     return series.refresh_catalogue(rows, out_dir or new_folder(spark, "catalogue"))
 
 
 def upload_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which sites each re-sent file added, removed or changed."""
+    """Show which sites each re-sent file added, removed or changed.
+
+    Cleaned values are compared, so a mere change of spelling or notation does not show.
+    """
     return changes.site_changes(read_table(spark, data_dir, "site_rows"))
 
 
 def site_rate_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build each site's rate history as periods of validity."""
+    """Build each site's rate history as periods of validity.
+
+    A period ends with the first upload that changes the rate or lacks the site. The open periods
+    are the current catalogue.
+    """
     return changes.rate_periods(read_table(spark, data_dir, "site_rows"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from signyard.operators.groups import salted_lookup
 from signyard.operators.ordered import ranked
-from signyard.plans.cleaning.imputation import impute_all
+from signyard.plans.cleaning.imputation import fill_gaps, with_statistics
 from signyard.plans.cleaning.inventory import read_sites
 from signyard.plans.cleaning.rules import STANDARD_RULES, CleaningRules
 from signyard.sources.published import Published, save_table
@@ -68,8 +68,8 @@ def refresh_catalogue(
         newest = newest_uploads(save_table(uploads, f"{folder}/uploads"))
         fresh = read_sites(_of_uploads(rows.drop(*SERIES), newest), rules)
         fresh = materialize(fresh.select(*CATALOGUE_COLUMNS, *_FOR_IMPUTATION, "rejection"))
-        sites = impute_all(fresh.where("rejection IS NULL"), fresh, rules)
-        sites = sites.select(*CATALOGUE_COLUMNS)
+        informed = with_statistics(fresh.where("rejection IS NULL"), fresh)
+        sites = fill_gaps(informed, rules).select(*CATALOGUE_COLUMNS)
         if earlier_sites is not None:
             unchanged = newest.join(earlier, "upload_id", "left_semi")
             sites = sites.unionByName(_of_uploads(earlier_sites, unchanged))

@@ -12,38 +12,48 @@ from signyard.operators.medians import exact_medians
 from signyard.plans.cleaning.rules import STANDARD_RULES, CleaningRules
 from signyard.plans.cleaning.steps import SIDES
 
+LACKS_SIZE = "(width_ft IS NULL OR height_ft IS NULL)"
+LACKS_RATE = "(base_rate_per_month IS NULL AND minimal_price IS NULL)"
+
 _FORMAT_IN_UPLOAD = ("upload_id", "format_type")
+_SIZE_TOTALS = {
+    "width_sum": "sum(width_ft)",
+    "width_count": "count(width_ft)",
+    "height_sum": "sum(height_ft)",
+    "height_count": "count(height_ft)",
+}
 
 
 def impute_sizes(sites: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """Fill sizes from the shelter standard, the format's mean in the upload, or the default."""
-    informed = attach(sites, _size_totals(sites), _FORMAT_IN_UPLOAD, "row_id")
-    return informed.withColumns(_sizes(sites, rules)).select(sites.columns)
+    return _fill_sizes(attach(sites, _size_totals(sites), _FORMAT_IN_UPLOAD, "row_id"), rules)
 
 
 def impute_rates(sites: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
     """Fill rates from the site's minimal price, the upload's median price, or the default."""
     informed = salted_lookup(sites, _median_prices(sites), ["upload_id"], ["row_id"])
-    return _with_derived_rates(informed, sites, rules)
+    return _fill_rates(informed, rules)
+
+
+def with_statistics(sites: DataFrame, all_sites: DataFrame) -> DataFrame:
+    """Give some sites the size and price statistics of ``all_sites``, in one join."""
+    statistics = lookup(_size_totals(all_sites), _median_prices(all_sites), ["upload_id"])
+    return attach(sites, statistics, _FORMAT_IN_UPLOAD, "row_id")
 
 
-def impute_all(
-    sites: DataFrame, basis: DataFrame, rules: CleaningRules = STANDARD_RULES
-) -> DataFrame:
-    """Fill sizes and rates in one join, from the statistics of ``basis``, which holds the sites."""
-    statistics = lookup(_size_totals(basis), _median_prices(basis), ["upload_id"])
-    informed = attach(sites, statistics, _FORMAT_IN_UPLOAD, "row_id")
-    return _with_derived_rates(informed.withColumns(_sizes(sites, rules)), sites, rules)
+def fill_gaps(informed: DataFrame, rules: CleaningRules = STANDARD_RULES) -> DataFrame:
+    """Fill sizes and rates of sites ``with_statistics``, which may be null if nothing lacks."""
+    return _fill_rates(_fill_sizes(informed, rules), rules)
 
 
 def _size_totals(sites: DataFrame) -> DataFrame:
-    sums = {f"{side}_sum": F.sum(f"{side}_ft") for side in SIDES}
-    counts = {f"{side}_count": F.count(f"{side}_ft") for side in SIDES}
-    return group_totals(sites, _FORMAT_IN_UPLOAD, "row_id", **sums, **counts)
+    totals = {name: F.expr(total) for name, total in _SIZE_TOTALS.items()}
+    return group_totals(sites, _FORMAT_IN_UPLOAD, "row_id", **totals)
 
 
 def _median_prices(sites: DataFrame) -> DataFrame:
-    return exact_medians(sites, ["upload_id"], "minimal_price", "median_price")
+    medians = exact_medians(sites, ["upload_id"], "minimal_price", "median_price")
+    return medians.select("upload_id", "median_price")
 
 
 def _switch(sites: DataFrame, name: str) -> Column:
@@ -56,8 +66,8 @@ def _first_available(choices: dict[str, Column]) -> tuple[Column, Column]:
     return F.coalesce(*choices.values()), F.coalesce(*names)
 
 
-def _sizes(sites: DataFrame, rules: CleaningRules) -> dict[str, Column]:
-    enabled = _switch(sites, "has_format")
+def _fill_sizes(informed: DataFrame, rules: CleaningRules) -> DataFrame:
+    enabled = _switch(informed, "has_format")
     columns = {}
     for side, shelter, default in zip(SIDES, rules.shelter_size, rules.default_size):
         guess, source = _first_available(
@@ -69,19 +79,24 @@ def _sizes(sites: DataFrame, rules: CleaningRules) -> dict[str, Column]:
         )
         columns[f"{side}_ft"] = F.coalesce(f"{side}_ft", F.when(enabled, guess))
         columns[f"{side}_source"] = F.coalesce(f"{side}_source", F.when(enabled, source))
-    return columns
+    return informed.withColumns(columns).drop(*_SIZE_TOTALS)
 
 
-def _with_derived_rates(informed: DataFrame, sites: DataFrame, rules: CleaningRules) -> DataFrame:
+def _fill_rates(informed: DataFrame, rules: CleaningRules) -> DataFrame:
     base, source = _first_available(
         {
             "own": F.col("base_rate_per_month"),
             "minimal": F.col("minimal_price"),
             "median": F.nullifzero("median_price"),
-            "default": F.when(_switch(sites, "has_price"), rules.default_rate),
+            "default": F.when(_switch(informed, "has_price"), rules.default_rate),
         }
     )
     card = F.coalesce("card_rate_per_month", base * rules.card_markup)
-    added = {"base_source": source, "base_rate_per_unit": base, "card_rate_per_unit": card}
-    rates = {"base_rate_per_month": base, "card_rate_per_month": card, **added}
-    return informed.withColumns(rates).select(*sites.columns, *added)
+    rates = {
+        "base_rate_per_month": base,
+        "card_rate_per_month": card,
+        "base_source": source,
+        "base_rate_per_unit": base,
+        "card_rate_per_unit": card,
+    }
+    return informed.withColumns(rates).drop("median_price")

@@ -10,9 +10,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signyard.functions.counts import counts_where
 from signyard.plans.addresses.replies import Addresses
-from signyard.plans.cleaning import steps
-from signyard.plans.cleaning.imputation import impute_all, impute_rates
+from signyard.plans.cleaning import imputation, steps
 from signyard.plans.cleaning.rules import STANDARD_RULES, CleaningRules
 from signyard.sources.csv_tables import write_csv
 from signyard.sources.published import Published, save_table
@@ -49,7 +49,7 @@ def priced_sites(
     """The valid sites with their rates and the named columns of ``read_sites``; no more is read."""
     needed = dict.fromkeys(["upload_id", "row_id", "rejection", *steps.PRICE_COLUMNS, *columns])
     sites = materialize(read_sites(rows, rules).select(*needed))
-    return impute_rates(sites, rules).where("rejection IS NULL")
+    return imputation.impute_rates(sites, rules).where("rejection IS NULL")
 
 
 def assess(
@@ -61,7 +61,12 @@ def assess(
     """
     require_columns(rows.columns, ("upload_id", "row_id", *RAW_COLUMNS), "clean sites")
     sites = materialize(steps.name_places(read_sites(rows, rules)))
-    return impute_all(steps.fill_locations(sites, addresses), sites, rules)
+    # Most sites lack nothing, and are spared the shuffles of both joins.
+    has_gap = F.expr(f"needs_location OR {imputation.LACKS_SIZE} OR {imputation.LACKS_RATE}")
+    located = steps.fill_locations(sites.where(has_gap), addresses)
+    informed = imputation.with_statistics(located, sites)
+    everything = sites.where(~has_gap).unionByName(informed, allowMissingColumns=True)
+    return imputation.fill_gaps(everything, rules)
 
 
 def count_input(rows: DataFrame) -> DataFrame:
@@ -71,21 +76,19 @@ def count_input(rows: DataFrame) -> DataFrame:
 
 def step_counts(located: DataFrame, input_rows: DataFrame) -> DataFrame:
     """Per upload: the rows that each step received, filled and dropped, and the status."""
-    conditions = {
-        "deduped_rows": "true",
-        "empty_location": "needs_location",
-        "geocode_success": "needs_location AND location IS NOT NULL",
-        "geocode_failed": "needs_location AND location IS NULL",
-        "dropped_images": "rejection = 'no_image'",
-        "dropped_coords": "rejection = 'no_coordinates'",
-        "validated_rows": "rejection IS NULL",
-    }
     counts = located.groupBy("upload_id").agg(
-        *(F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items())
+        *counts_where(
+            deduped_rows="true",
+            empty_location="needs_location",
+            geocode_success="needs_location AND location IS NOT NULL",
+            geocode_failed="needs_location AND location IS NULL",
+            dropped_images="rejection = 'no_image'",
+            dropped_coords="rejection = 'no_coordinates'",
+            validated_rows="rejection IS NULL",
+        )
     )
     status = F.expr("if(validated_rows < deduped_rows, 'SUCCESS_WITH_DROPS', 'SUCCESS')")
-    counted = input_rows.join(counts, "upload_id", "left").fillna(0, list(conditions))
-    return counted.withColumn("status", status)
+    return input_rows.join(counts, "upload_id", "left").fillna(0).withColumn("status", status)
 
 
 def clean_and_publish(

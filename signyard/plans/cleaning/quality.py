@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signyard.functions.counts import counts_where
 from signyard.functions.text import strip
 from signyard.operators.barrier import computed_once
 from signyard.operators.groups import salted_lookup
 from signyard.plans.cleaning import steps
+from signyard.plans.cleaning.imputation import LACKS_RATE, LACKS_SIZE
 from signyard.plans.cleaning.inventory import read_sites
 from signyard.plans.cleaning.rules import STANDARD_RULES, CleaningRules
 
@@ -46,25 +48,26 @@ def vendor_scorecard(rows: DataFrame, rules: CleaningRules = STANDARD_RULES) ->
         F.count("*").alias("input_rows"),
         F.count_if(F.isnull("billboard_id")).alias("no_id"),
     )
-    conditions = {
-        "kept": "true",
-        "no_image": "rejection = 'no_image'",
-        "no_coordinates": "rejection = 'no_coordinates'",
-        "valid_rows": "rejection IS NULL",
-        "guessed_sizes": "rejection IS NULL AND (width_ft IS NULL OR height_ft IS NULL)",
-        "guessed_rates": "rejection IS NULL AND nvl(base_rate_per_month, minimal_price) IS NULL",
-    }
-    sites = read_sites(rows, rules)
-    outcomes = sites.groupBy("vendor_id").agg(
-        *(F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items())
+    outcomes = counts_where(
+        kept="true",
+        no_image="rejection = 'no_image'",
+        no_coordinates="rejection = 'no_coordinates'",
+        valid_rows="rejection IS NULL",
+        guessed_sizes=f"rejection IS NULL AND {LACKS_SIZE}",
+        guessed_rates=f"rejection IS NULL AND {LACKS_RATE}",
     )
+    cleaned = read_sites(rows, rules).groupBy("vendor_id").agg(*outcomes)
     return (
-        sent.join(outcomes, "vendor_id", "left")
+        sent.join(cleaned, "vendor_id", "left")
         .fillna(0)
         .selectExpr(
             *sent.columns,
             "input_rows - no_id - kept AS duplicates",
-            *list(conditions)[1:],
+            "no_image",
+            "no_coordinates",
+            "valid_rows",
+            "guessed_sizes",
+            "guessed_rates",
             "valid_rows / input_rows AS valid_share",
         )
     )

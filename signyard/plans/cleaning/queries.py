@@ -22,7 +22,11 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_inventory(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Deduplicate, standardize, locate, impute and validate all uploads; publish the inventory."""
+    """Deduplicate, standardize, locate, impute and validate all uploads; publish the inventory.
+
+    Returns the sites that can be sold: the first row of each id in an upload, provided that it has
+    an image and a position. ``out_dir`` gets them as ``csv``, with ``metrics`` per upload.
+    """
     rows = read_table(spark, data_dir, "site_rows")
     out_dir = out_dir or new_folder(spark, "inventory")
     return inventory.clean_and_publish(rows, recorded_addresses(spark, data_dir), out_dir).sites
@@ -31,7 +35,11 @@ def clean_inventory(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def clean_vendor_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, filename: str | None = None
 ) -> DataFrame:
-    """Clean all vendor files, or those with one name, by their specs; publish a CSV for each."""
+    """Clean all vendor files, or those with one name, by their specs; publish a CSV for each.
+
+    The whole way from bytes to valid sites, each file on its own. A bad file stops no other; it
+    shows in the published ``metrics`` with its problem.
+    """
     opened = open_files(files_named(read_table(spark, data_dir, "vendor_files"), filename))
     out_dir = out_dir or new_folder(spark, "processed")
     cleaned = files.clean_files_and_publish(opened, recorded_addresses(spark, data_dir), out_dir)
@@ -39,13 +47,19 @@ def clean_vendor_files(
 
 
 def vendor_file_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every vendor file what cleaning would keep, fill and drop, or why it would fail."""
+    """Tell for every vendor file what cleaning would keep, fill and drop, or why it would fail.
+
+    A trial run of ``clean_vendor_files`` that publishes nothing.
+    """
     opened = open_files(read_table(spark, data_dir, "vendor_files"))
     return files.clean_files(opened, recorded_addresses(spark, data_dir)).metrics
 
 
 def standardize_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each upload's first row per site id, with standard format and lighting terms."""
+    """Keep each upload's first row per site id, with standard format and lighting terms.
+
+    Ids are stripped but otherwise compared exactly; ``copies`` tells how often each was sent.
+    """
     terms = ("format_type", "lighting_type")
     rows = read_table(spark, data_dir, "site_rows").select(*steps.SITE_KEY, "row_id", *terms)
     sites = steps.standardize_terms(steps.counted_first_rows(rows))
@@ -53,13 +67,21 @@ def standardize_sites(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every raw row a numeric position, from its split columns or its combined text."""
+    """Give every raw row a numeric position, from its split columns or its combined text.
+
+    The combined text is read longitude first, and only if a split column is empty. Junk gives null,
+    and ``source`` tells which was read.
+    """
     placed = steps.read_position(read_table(spark, data_dir, "site_rows"))
     return placed.selectExpr("row_id", "lat", "lon", "position_source AS source")
 
 
 def backfill_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Complete every raw row's city and district, and look up blank locations by position."""
+    """Complete every raw row's city and district, and look up blank locations by position.
+
+    ``needed`` marks the rows that had a position but no location; theirs stays null if the geocoder
+    never found one.
+    """
     named = steps.name_places(steps.read_position(read_table(spark, data_dir, "site_rows")))
     places = materialize(named.select(*_LOCATION_FACTS, "city", "district"))
     located = steps.fill_locations(places, recorded_addresses(spark, data_dir))
@@ -67,7 +89,11 @@ def backfill_locations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every site a width and a height, and name the rule that supplied each."""
+    """Give every site a width and a height, and name the rule that supplied each.
+
+    In order of preference: 'own' column, size 'text', 'shelter' standard, the format's 'mean' in
+    the upload, 'default'.
+    """
     sites = steps.standardize_terms(_sites(spark, data_dir))
     sized = imputation.impute_sizes(steps.read_sizes(sites))
     sizes = ("width_ft", "width_source", "height_ft", "height_source")
@@ -75,14 +101,21 @@ def impute_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def default_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every site whole numbers of faces and of plays per minute."""
+    """Give every site whole numbers of faces and of plays per minute.
+
+    A site has one face unless it says otherwise. Plays default to ten on a digital site, else none.
+    """
     counts = ("quantity", "frequency_per_minute")
     sites = steps.standardize_terms(_sites(spark, data_dir))
     return steps.read_counts(sites).select("row_id", *counts, "digital")
 
 
 def derive_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every site base and card rates, and name the rule that supplied the base rate."""
+    """Give every site base and card rates, and name the rule that supplied the base rate.
+
+    In order of preference: its 'own' rate, its 'minimal' price, the upload's 'median' price,
+    'default'. A missing card rate is the base rate plus the markup.
+    """
     sites = steps.read_prices(_sites(spark, data_dir))
     priced = materialize(sites.select("upload_id", "row_id", *steps.PRICE_COLUMNS))
     return imputation.impute_rates(priced).select(
@@ -100,7 +133,11 @@ def derive_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_rejected_sites(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Publish every raw row that cleaning drops, as typed and with its reason."""
+    """Publish every raw row that cleaning drops, as typed and with its reason.
+
+    This is what goes back to a vendor for correction. Every raw row is either here or in the clean
+    inventory.
+    """
     rejected = quality.rejected_rows(read_table(spark, data_dir, "site_rows"))
     written = Published(spark, out_dir or new_folder(spark, "quarantine")).replace(rejected)
     return written.selectExpr(
@@ -109,7 +146,11 @@ def quarantine_rejected_sites(
 
 
 def cleaning_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per upload what each cleaning step receives, fills and drops."""
+    """Count per upload what each cleaning step receives, fills and drops.
+
+    The status tells whether validation dropped a site; repeats and rows without an id do not count
+    against it.
+    """
     sites = steps.name_places(steps.read_position(_sites(spark, data_dir)))
     judged = materialize(sites.select(*_LOCATION_FACTS, steps.rejection().alias("rejection")))
     located = steps.fill_locations(judged, recorded_addresses(spark, data_dir))
@@ -118,15 +159,25 @@ def cleaning_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vendor_quality_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score each vendor by how much of its data survives cleaning and how much is guessed."""
+    """Score each vendor by how much of its data survives cleaning and how much is guessed.
+
+    Every raw row counts under exactly one outcome, which shows what to ask a vendor to improve.
+    """
     return quality.vendor_scorecard(read_table(spark, data_dir, "site_rows"))
 
 
 def audit_coordinate_order(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find uploads whose latitudes and longitudes fit known places better when exchanged."""
+    """Find uploads whose latitudes and longitudes fit known places better when exchanged.
+
+    Every upload gets a verdict, by which reading puts more of its rows near a place.
+    """
     return axes.upload_verdicts(_readings(spark, data_dir))
 
 
 def correct_swapped_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the rows of uploads that were read the wrong way round their true position."""
+    """Give the rows of uploads that were read the wrong way round their true position.
+
+    Only the rows to correct are returned. One that already lies near a place is left alone, since
+    an upload may mix both orders.
+    """
     return axes.corrections(_readings(spark, data_dir))

@@ -68,4 +68,4 @@ def photo_groups(rows: DataFrame, max_sites_per_photo: int = MAX_SITES_PER_PHOTO
         F.count_distinct("vendor_id").alias("vendor_count"),
     )
     grouped = salted_lookup(members, groups, ["component"], ["node"])
-    return grouped.select(*SITE, *groups.columns[1:])
+    return grouped.select(*SITE, "group_id", "group_size", "vendor_count")

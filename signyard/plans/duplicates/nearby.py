@@ -98,7 +98,7 @@ def installations(inventory: DataFrame, radius_m: float = SAME_SITE_RADIUS_M) ->
     """Give every row its cluster of chained neighbours, with the cluster's cheapest offer."""
     offer = ["sheet_id", "base_rate_per_month"]
     chained = chained_groups(materialize(_located(inventory, *offer)), ["format_key"], radius_m)
-    alone = inventory.where(~_is_comparable()).select("row_id", "row_id", *offer)
+    alone = inventory.where(~_is_comparable()).selectExpr("row_id", "row_id AS component", *offer)
     members = materialize(chained.selectExpr("id AS row_id", "component", *offer).union(alone))
 
     priced = "if(base_rate_per_month > 0, struct(base_rate_per_month, row_id), NULL)"
@@ -109,4 +109,4 @@ def installations(inventory: DataFrame, radius_m: float = SAME_SITE_RADIUS_M) ->
         F.expr(f"min({priced}).row_id AS cheapest_row_id"),
     )
     clustered = salted_lookup(members, clusters, ["component"], ["row_id"])
-    return clustered.select("row_id", *clusters.columns[1:])
+    return clustered.select("row_id", "cluster_id", "cluster_size", "sheets", "cheapest_row_id")

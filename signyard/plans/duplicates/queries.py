@@ -7,20 +7,36 @@ from signyard.sources.tables import read_table
 
 
 def shared_site_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the site ids that several vendors use."""
+    """Find the site ids that several vendors use.
+
+    The profile store is keyed by id alone, so these sites overwrite each other there;
+    ``last_vendor_id`` is the latest sender.
+    """
     return identities.shared_ids(read_table(spark, data_dir, "site_rows"))
 
 
 def link_sites_by_photo(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace sites through renumbering and resale by the photos that they share."""
+    """Trace sites through renumbering and resale by the photos that they share.
+
+    A row for each id in a vendor's file, with its group. Photos on very many sites are placeholders
+    and link nothing.
+    """
     return identities.photo_groups(read_table(spark, data_dir, "site_rows"))
 
 
 def near_duplicate_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find one physical site offered in different sheets under different ids."""
+    """Find one physical site offered in different sheets under different ids.
+
+    A row for each pair of one format within 25 metres. Where many offers share a spot,
+    ``cluster_duplicate_sites`` says the same in far fewer rows.
+    """
     return nearby.near_duplicates(read_table(spark, data_dir, "site_inventory"))
 
 
 def cluster_duplicate_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group inventory rows into physical installations and name each one's cheapest offer."""
+    """Group inventory rows into physical installations and name each one's cheapest offer.
+
+    Rows of one format belong together if hops of up to 25 metres connect them, as along a row of
+    poles. Every row is returned; one without neighbours is a cluster of its own.
+    """
     return nearby.installations(read_table(spark, data_dir, "site_inventory"))

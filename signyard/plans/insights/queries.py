@@ -11,49 +11,76 @@ from signyard.sources.tables import read_table
 
 
 def sheet_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize each inventory sheet: records, distinct localities and mean size."""
+    """Summarize each inventory sheet: records, distinct localities and mean size.
+
+    A sanity check before the sheet is sent for profiles.
+    """
     return sheets.statistics(read_table(spark, data_dir, "site_inventory"))
 
 
 def value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count each sheet's sites per format and per lighting type, largest first."""
+    """Count each sheet's sites per format and per lighting type, largest first.
+
+    Values are counted as written, so misspellings show up at the end of the ranking.
+    """
     inventory = read_table(spark, data_dir, "site_inventory")
     return sheets.value_counts(inventory, ["format_type", "lighting_type"])
 
 
 def map_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the site positions that a map of each sheet shows."""
+    """Extract the site positions that a map of each sheet shows.
+
+    Impossible positions are kept on purpose: the map is where a person notices them.
+    """
     return sheets.plotted_points(read_table(spark, data_dir, "site_inventory"))
 
 
 def preview_sheets(spark: SparkSession, data_dir: str, count: int = 20) -> DataFrame:
-    """Take the first rows of every inventory sheet for review."""
+    """Take the first rows of every inventory sheet for review.
+
+    ``pos`` numbers them in file order.
+    """
     return sheets.first_sites(read_table(spark, data_dir, "site_inventory"), count)
 
 
 def city_rate_card(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize supply and monthly rates by city and format, with subtotals."""
+    """Summarize supply and monthly rates by city and format, with subtotals.
+
+    Cities are the looked-up ones where known. Rates of zero count as unpriced; medians are exact.
+    """
     inventory = read_table(spark, data_dir, "site_inventory")
     return rates.rate_card(with_addresses(inventory, parse_addresses(spark, data_dir)))
 
 
 def flag_rate_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catch cleaned rates that are implausible for their format, like '1.5 Lakh' read as 1.5."""
+    """Catch cleaned rates that are implausible for their format, like '1.5 Lakh' read as 1.5.
+
+    A rate is flagged 'high' or 'low' if it is off its format's median by more than twenty times.
+    """
     rows = read_table(spark, data_dir, "site_rows")
     return rates.rate_outliers(priced_sites(rows, ["format_type"]))
 
 
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each upload's median price and price band."""
+    """Estimate each upload's median price and price band.
+
+    One pass with a sketch, for when the exact median that cleaning uses is not needed.
+    """
     rows = read_table(spark, data_dir, "site_rows")
     return sketches.price_bands(read_prices(first_rows(rows)))
 
 
 def approx_inventory_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how many distinct sites and localities vendors sent, per month and overall."""
+    """Estimate how many distinct sites and localities vendors sent, per month and overall.
+
+    A site is a vendor's id. Row counts are exact, the others good to about one percent.
+    """
     return sketches.monthly_reach(read_table(spark, data_dir, "site_rows"))
 
 
 def approx_placeholder_photos(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the image entries that are too frequent to be real photos."""
+    """Find the image entries that are too frequent to be real photos.
+
+    Such an entry passes cleaning's image check, so its sites would go on sale without a picture.
+    """
     return sketches.frequent_photos(read_table(spark, data_dir, "site_rows"))

@@ -32,44 +32,71 @@ def _cells(files: DataFrame, out_dir: str | None) -> DataFrame:
 
 
 def scan_csv_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Read CSV files into cells, each by its own header and encoding; report unreadable ones."""
+    """Read CSV files into cells, each by its own header and encoding; report unreadable ones.
+
+    Vendors agree on no layout, so the result is long: a row for each filled cell, by file, record
+    and column. Files that cannot be read are published to ``out_dir`` with the reason.
+    """
     files = _files(spark, data_dir).where(~vendor_files.is_workbook())
     return _cells(files, out_dir).withColumnRenamed("read_as", "encoding")
 
 
 def scan_workbooks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Read the first sheet of every workbook into cells; report unreadable ones."""
+    """Read the first sheet of every workbook into cells; report unreadable ones.
+
+    The rows are shaped like those of ``scan_csv_files``. Cells keep their place in the sheet and
+    their stored text, so ids keep their leading zeros.
+    """
     files = _files(spark, data_dir).where(vendor_files.is_workbook())
     return _cells(files, out_dir).drop("read_as")
 
 
 def audit_vendor_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for every file whether and how it reads, with its headers and record count."""
+    """Tell for every file whether and how it reads, with its headers and record count.
+
+    A first look at a delivery, before anyone writes a mapping spec for it. An unreadable file has a
+    row too, with nothing but ``readable`` false.
+    """
     opened = vendor_files.open_files(_files(spark, data_dir), with_records=False)
     return vendor_files.file_audit(opened)
 
 
 def suggest_column_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest which header of each file feeds which standard field."""
+    """Suggest which header of each file feeds which standard field.
+
+    Each file gets two sets of suggestions: 'split' assumes separate columns for position and size,
+    'combined' one column for each. A row names the alias that matched, since aliases are mere
+    fragments and a person has to check them.
+    """
     headers = vendor_files.readable_headers(_files(spark, data_dir))
     return fields.suggest_mapping(headers, _fields(spark, data_dir))
 
 
 def draft_mapping_specs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each file's suggestions into a mapping spec, and tell what a person must still add."""
+    """Turn each file's suggestions into a mapping spec, and tell what a person must still add.
+
+    One row for each file with any suggestion. The spec is JSON that cleaning takes as it is.
+    """
     headers = vendor_files.readable_headers(_files(spark, data_dir))
     return fields.draft_specs(headers, _fields(spark, data_dir))
 
 
 def score_mapping_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure per field how often the suggestions match what people confirmed."""
+    """Measure per field how often the suggestions match what people confirmed.
+
+    Low precision points to an alias that matches too much, low recall to one that is missing.
+    """
     headers = vendor_files.readable_headers(_files(spark, data_dir, "mapping_spec"))
     specified = materialize(mapping.with_spec(headers).select("headers", "renames"))
     return fields.score_suggestions(specified, read_table(spark, data_dir, "target_fields"))
 
 
 def check_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each file's mapping against the required fields before it is cleaned."""
+    """Check each file's mapping against the required fields before it is cleaned.
+
+    Every file gets a row. A combined column stands in for its parts, and a field that cleaning can
+    work out is listed as ``waived``, not ``missing``.
+    """
     opened = vendor_files.open_files(_files(spark, data_dir, "mapping_spec"), with_records=False)
     checked = fields.with_field_check(mapping.with_spec(opened), _fields(spark, data_dir))
     return checked.select(
@@ -78,25 +105,40 @@ def check_required_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def diff_profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare each file's headers with the columns that the profile job requires."""
+    """Compare each file's headers with the columns that the profile job requires.
+
+    A row for each readable file and column name, so that a sheet can be mended before it costs any
+    service calls.
+    """
     return fields.column_diff(vendor_files.readable_headers(_files(spark, data_dir)), SITE_COLUMNS)
 
 
 def track_layout_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how each re-sent file's headers changed, and whether the earlier spec still fits."""
+    """Show how each re-sent file's headers changed, and whether the earlier spec still fits.
+
+    A file counts as re-sent if its vendor sent a readable one of the same name before.
+    """
     headers = vendor_files.readable_headers(read_table(spark, data_dir, "vendor_files"))
     return layouts.layout_changes(mapping.with_spec(headers))
 
 
 def accept_uploads(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the files that pass the field check and append their rows to the upload audit."""
+    """Store the files that pass the field check and append their rows to the upload audit.
+
+    ``out_dir`` gains the copies with their specs under ``input``, the refusals under ``refused``
+    and the new rows of ``audit``, which are also returned.
+    """
     files = read_table(spark, data_dir, "vendor_files")
     out_dir = out_dir or new_folder(spark, "uploads")
     return uploads.admit(files, _fields(spark, data_dir), out_dir).audit
 
 
 def map_vendor_columns(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Bring all files onto the standard columns by their specs; report those that cannot be."""
+    """Bring all files onto the standard columns by their specs; report those that cannot be.
+
+    A row for each record, with the values still as typed. A file is left out, and published to
+    ``out_dir``, if it is unreadable, has no usable spec or maps two columns to one field.
+    """
     opened = vendor_files.open_files(_files(spark, data_dir, "mapping_spec"))
     specified = materialize(mapping.with_spec(opened))
     _report(mapping.file_problems(specified), out_dir)
@@ -104,7 +146,11 @@ def map_vendor_columns(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def export_mapped_data(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write each file's mapped columns as CSV, uncleaned, and return the main ones."""
+    """Write each file's mapped columns as CSV, uncleaned, and return the main ones.
+
+    This shows what a spec does before cleaning hides it. Sizes and rates that are not plain numbers
+    come out empty.
+    """
     opened = vendor_files.open_files(_files(spark, data_dir, "mapping_spec"))
     records = materialize(mapping.mapped_values(mapping.apply_specs(mapping.with_spec(opened))))
     with Published(spark, out_dir or new_folder(spark, "mapped")).replacement() as folder:
@@ -123,7 +169,11 @@ def export_mapped_data(spark: SparkSession, data_dir: str, out_dir: str | None =
 def read_listing_sheets(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Read positions, sizes and rates from listing sheets; report those without coordinates."""
+    """Read positions, sizes and rates from listing sheets; report those without coordinates.
+
+    These sheets come without a spec, so columns are found by their usual names in any case. Refused
+    files are published to ``out_dir``.
+    """
     opened = materialize(sheets.as_listing_sheets(vendor_files.open_files(_files(spark, data_dir))))
     _report(mapping.file_problems(opened), out_dir)
     values = ("lat", "lon", "width_ft", "height_ft", "base_rate_per_unit", "card_rate_per_unit")
@@ -133,7 +183,10 @@ def read_listing_sheets(
 def export_inventory_csv(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Write the inventory as CSV for the next job and return what that job will read."""
+    """Write the inventory as CSV for the next job and return what that job will read.
+
+    Every value survives the trip, except that empty text comes back as null.
+    """
     inventory = read_table(spark, data_dir, "site_inventory").drop("received_at")
     with Published(spark, out_dir or new_folder(spark, "inventory-csv")).replacement() as folder:
         write_csv(inventory, folder)

@@ -39,9 +39,8 @@ def learn_fields(files: DataFrame, fields: Sequence[Field], out_dir: str) -> tra
         )
     )
     classified = training.classify(columns.withColumn("tokens", F.expr(_TOKENS)))
-    predictions = classified.select(
-        *columns.columns[:-1], F.coalesce("predicted", F.lit(NO_FIELD)).alias("predicted_field")
-    )
+    predicted = F.coalesce("predicted", F.lit(NO_FIELD)).alias("predicted_field")
+    predictions = classified.select("file_id", "col_no", "header", "label", "held_out", predicted)
     return training.publish(
         predictions, lambda saved: training.accuracy(saved, "predicted_field"), out_dir
     )

@@ -11,7 +11,11 @@ from signyard.sources.workspace import new_folder
 def learn_header_mapping(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Learn from confirmed specs which standard field each vendor header means."""
+    """Learn from confirmed specs which standard field each vendor header means.
+
+    Every header of every readable file gets a prediction. A fifth of the files is held out to
+    measure the accuracy.
+    """
     files = read_table(spark, data_dir, "vendor_files").drop("vendor_id", "uploaded_at")
     fields = load_fields(read_table(spark, data_dir, "target_fields"))
     out_dir = out_dir or new_folder(spark, "header-model")
@@ -21,13 +25,21 @@ def learn_header_mapping(
 def learn_monthly_rates(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Learn monthly rates from format, size, lighting and place."""
+    """Learn monthly rates from format, size, lighting and place.
+
+    Every row gets a predicted rate, a better filler than one median for a whole upload. A fifth of
+    the sheets is held out to compare the two.
+    """
     inventory = read_table(spark, data_dir, "site_inventory")
     return rates.learn_rates(inventory, out_dir or new_folder(spark, "rate-model")).predictions
 
 
 def learn_site_formats(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Learn a site's format from its size, lighting and rate."""
+    """Learn a site's format from its size, lighting and rate.
+
+    Every row gets a proposal, to be used where its own format is missing or unknown. A fifth of the
+    sheets is held out to measure the accuracy.
+    """
     inventory = read_table(spark, data_dir, "site_inventory")
     entries = read_table(spark, data_dir, "category_entries")
     out_dir = out_dir or new_folder(spark, "format-model")

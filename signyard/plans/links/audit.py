@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signyard.functions.text import empty_as_null, has_text
+from signyard.functions.counts import counts_where
+from signyard.functions.text import has_text
 from signyard.operators.groups import salted_lookup
 from signyard.plans.links.sync import site_links
 
@@ -14,12 +15,15 @@ def coverage(store: DataFrame, listings: DataFrame) -> DataFrame:
     """One row: all profiles, all listings, and the profiles with both, one or no link set."""
     links_set = has_text("market_id").cast("int") + has_text("organization_id").cast("int")
     profiles = store.select(links_set.alias("links"))
-    return profiles.union(listings.selectExpr("NULL AS links")).selectExpr(
-        "count(links) AS profiles",
-        "count_if(links IS NULL) AS listings",
-        "count_if(links = 2) AS synced",
-        "count_if(links = 1) AS half_synced",
-        "count_if(links = 0) AS unsynced",
+    both = profiles.unionByName(listings.selectExpr("true AS is_listing"), allowMissingColumns=True)
+    return both.select(
+        counts_where(
+            profiles="links IS NOT NULL",
+            listings="is_listing",
+            synced="links = 2",
+            half_synced="links = 1",
+            unsynced="links = 0",
+        )
     )
 
 
@@ -72,25 +76,25 @@ def funnel(inventory: DataFrame, store: DataFrame, listings: DataFrame) -> DataF
     profiles = store.where("profile IS NOT NULL").selectExpr(
         "billboard_id", "market_id", "true AS profiled", "false AS listed"
     )
-    offers = listings.where("source_iid <> ''").selectExpr("source_iid", "id", "false", "true")
+    offers = listings.where("source_iid <> ''").selectExpr(
+        "source_iid AS billboard_id", "id AS market_id", "false AS profiled", "true AS listed"
+    )
     flags = [F.max(name).alias(name) for name in ("profiled", "listed")]
     # A link works if a profile and a listing agree on both the site and the listing id.
     progress = (
-        profiles.union(offers)
+        profiles.unionByName(offers)
         .groupBy("billboard_id", "market_id")
         .agg(*flags)
         .groupBy("billboard_id")
         .agg(*flags, F.expr("max(profiled AND listed) AS linked"))
     )
-    sites = inventory.select("sheet_id", empty_as_null("billboard_id").alias("billboard_id"))
-    return (
-        salted_lookup(sites.distinct(), progress, ["billboard_id"], ["sheet_id"], keys_like=sites)
-        .groupBy("sheet_id")
-        .agg(
-            F.count("billboard_id").alias("sites"),
-            F.count_if("profiled").alias("profiled"),
-            F.count_if("listed").alias("listed"),
-            F.expr("count_if(profiled AND listed) AS profiled_and_listed"),
-            F.count_if("linked").alias("linked"),
-        )
+    rows = inventory.select("sheet_id", "billboard_id")
+    sites = salted_lookup(rows.distinct(), progress, ["billboard_id"], ["sheet_id"], keys_like=rows)
+    stages = counts_where(
+        sites="billboard_id <> ''",
+        profiled="profiled",
+        listed="listed",
+        profiled_and_listed="profiled AND listed",
+        linked="linked",
     )
+    return sites.groupBy("sheet_id").agg(*stages)

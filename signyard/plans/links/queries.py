@@ -22,7 +22,11 @@ def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_profile_links(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Write listing and organization ids onto matching profiles and publish the new store."""
+    """Write listing and organization ids onto matching profiles and publish the new store.
+
+    No profile is added or removed, and ``updated`` marks those that a listing matched. The counts
+    and the unmatched listings go to ``sync_report`` in ``out_dir``.
+    """
     out_dir = out_dir or new_folder(spark, "link-sync")
     target = Published(spark, f"{out_dir}/store")
     stored, listings = _store(spark, data_dir), _listings(spark, data_dir)
@@ -30,36 +34,57 @@ def sync_profile_links(
 
 
 def sync_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count what a link sync does with the listings."""
+    """Count what a link sync does with the listings.
+
+    One row, in which every listing is matched, not found or without a source. Nothing is written.
+    """
     return sync.summary(_listings(spark, data_dir), _store(spark, data_dir))
 
 
 def unmatched_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the listings whose source site has no stored profile."""
+    """List the listings whose source site has no stored profile.
+
+    Ids are compared exactly, so this also turns up padded or recased ones.
+    """
     return sync.unmatched(_listings(spark, data_dir), _store(spark, data_dir))
 
 
 def link_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count profiles, listings and linked profiles over the whole store."""
+    """Count profiles, listings and linked profiles over the whole store.
+
+    One row. A link counts as set even if its listing is gone; ``find_stale_links`` checks that.
+    """
     return audit.coverage(_store(spark, data_dir), _listings(spark, data_dir))
 
 
 def profile_link_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for every profile whether it has content and both links, and when it was synced."""
+    """Show for every profile whether it has content and both links, and when it was synced.
+
+    An absent link reads 'Not Set'. Filter on ``synced`` for the fully linked profiles.
+    """
     return audit.link_status(_store(spark, data_dir))
 
 
 def find_stale_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find links that have gone bad, which the sync itself never clears."""
+    """Find links that have gone bad, which the sync itself never clears.
+
+    Each row names the ``problem`` and the listing that the profile should point to, if any.
+    """
     return audit.stale_links(_store(spark, data_dir), _listings(spark, data_dir))
 
 
 def superseded_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the listings that get no profile because their site was listed again later."""
+    """List the listings that get no profile because their site was listed again later.
+
+    These are the marketplace's duplicates, or claims of two organizations on one site.
+    """
     return audit.superseded(_listings(spark, data_dir))
 
 
 def site_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per sheet how many sites have reached the store, the marketplace and a working link."""
+    """Show per sheet how many sites have reached the store, the marketplace and a working link.
+
+    Sites are distinct ids, so repeated rows and listings do not inflate any stage.
+    """
     inventory = read_table(spark, data_dir, "site_inventory")
     return audit.funnel(inventory, _store(spark, data_dir), _listings(spark, data_dir))

@@ -1,5 +1,6 @@
 """The listing job: one marketplace listing per site, held back while a category is unknown."""
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -127,9 +128,8 @@ def publish_listings(listings: DataFrame, out_dir: str, **reports: DataFrame) ->
     spark = listings.sparkSession
     with Published(spark, out_dir).replacement() as folder:
         tables = {"listings": listings, **reports}
-        saved, *_ = run_together(
-            spark, *(lambda n=n: save_table(tables[n], f"{folder}/{n}") for n in tables)
-        )
+        saves = (partial(save_table, rows, f"{folder}/{name}") for name, rows in tables.items())
+        saved, *_ = run_together(spark, *saves)
         missing, _ = run_together(
             spark,
             lambda: save_table(unknown_formats(saved), f"{folder}/missing_categories"),

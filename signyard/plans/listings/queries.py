@@ -55,7 +55,11 @@ def build_listings(
     organization_id: str = ORGANIZATION_ID,
     owner_id: str = OWNER_ID,
 ) -> DataFrame:
-    """Turn inventory sheets into listings and export the sheets whose categories are all known."""
+    """Turn inventory sheets into listings and export the sheets whose categories are all known.
+
+    Every site gets a listing, but one unknown format keeps its whole sheet out of the marketplace's
+    ``csv``; ``exported`` tells which. Those formats are published beside it.
+    """
     listings = builder.to_listings(
         read_as_stored(spark, data_dir, "site_inventory"),
         parse_addresses(spark, data_dir),
@@ -72,7 +76,11 @@ def raw_rows_to_listings(
     organization_id: str = ORGANIZATION_ID,
     owner_id: str = OWNER_ID,
 ) -> DataFrame:
-    """Clean raw vendor rows and list them in one run, each upload as one sheet."""
+    """Clean raw vendor rows and list them in one run, each upload as one sheet.
+
+    For vendors whose data needs no editing by hand in between. It publishes what ``build_listings``
+    does and the cleaning counters, and returns the columns that vary by site.
+    """
     rows = read_table(spark, data_dir, "site_rows").select("upload_id", "row_id", *RAW_COLUMNS)
     addresses = recorded_addresses(spark, data_dir)
     assessed = materialize(assess(rows, addresses))
@@ -95,7 +103,10 @@ def sheet_files_to_listings(
     organization_id: str = ORGANIZATION_ID,
     owner_id: str = OWNER_ID,
 ) -> DataFrame:
-    """Turn uploaded sheets straight into listings; report the files that have no coordinates."""
+    """Turn uploaded sheets straight into listings; report the files that have no coordinates.
+
+    ``build_listings`` for files as they were uploaded, keyed by file and record.
+    """
     files = read_table(spark, data_dir, "vendor_files").drop("mapping_spec")
     opened = materialize(sheets.as_listing_sheets(open_files(files)))
     listings = builder.to_listings(
@@ -112,36 +123,56 @@ def sheet_files_to_listings(
 def merge_category_fixes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Apply the saved corrections to the category map and publish it."""
+    """Apply the saved corrections to the category map and publish it.
+
+    A later entry replaces a name's id but not its place in the map. Entries without an id are
+    ignored.
+    """
     merged = categories.category_map(_entries(spark, data_dir))
     return Published(spark, out_dir or new_folder(spark, "categories")).replace(merged)
 
 
 def assign_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Look up each inventory row's category, whatever its format's case and spacing."""
+    """Look up each inventory row's category, whatever its format's case and spacing.
+
+    Returns the tidied format, the key that it was matched by, and the category id or null.
+    """
     columns = ("row_id", "format_type", "format_key", "category_id")
     return _categorized(spark, data_dir).select(*columns)
 
 
 def missing_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the formats without a category that hold back each sheet's export."""
+    """List the formats without a category that hold back each sheet's export.
+
+    A site without any format holds nothing back.
+    """
     return categories.unknown_formats(_categorized(spark, data_dir))
 
 
 def suggest_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Propose the closest known name for each unknown format, to fix misspellings in bulk."""
+    """Propose the closest known name for each unknown format, to fix misspellings in bulk.
+
+    A row for each unknown format, with how many sheets and sites it blocks. Names more than two
+    edits away are not proposed.
+    """
     unknown = materialize(missing_categories(spark, data_dir))
     return categories.closest_categories(unknown, _entries(spark, data_dir))
 
 
 def code_lighting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map free-text lighting onto the marketplace's five codes and their labels."""
+    """Map free-text lighting onto the marketplace's five codes and their labels.
+
+    Text that shows no known kind of lighting counts as unlit.
+    """
     coded = texts.with_lighting_code(read_table(spark, data_dir, "site_inventory"))
     return coded.selectExpr("row_id", "lighting_code AS code", "lighting_label AS label")
 
 
 def compose_listing_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write each listing's title and description."""
+    """Write each listing's title and description.
+
+    Neither is ever null: missing words are left blank, and a missing rate reads 'Price on Request'.
+    """
     sites = categories.with_clean_format(read_table(spark, data_dir, "site_inventory"))
     placed = with_addresses(sites, parse_addresses(spark, data_dir))
     return texts.with_texts(placed).select("row_id", "title", "description")

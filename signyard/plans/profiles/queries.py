@@ -95,7 +95,12 @@ def build_profiles(
     skip_existing: bool = True,
     service: Service | None = None,
 ) -> DataFrame:
-    """Send every sheet to the profile service, store the successes and report every result."""
+    """Send every sheet to the profile service, store the successes and report every result.
+
+    A result's ``origin`` is 'skipped' for an id that is stored already, 'service' for an answer,
+    and 'failed' for a row whose batch never got one. ``out_dir`` holds the ``store``, the JSON
+    ``report`` and a ``checkpoint`` from which a stopped run is taken up.
+    """
     report = _reported_run(spark, data_dir, out_dir, skip_existing, service)
     return report.results.drop("profile", "reason", "input")
 
@@ -107,7 +112,10 @@ def write_run_reports(
     skip_existing: bool = True,
     service: Service | None = None,
 ) -> DataFrame:
-    """Run the profile job and return each sheet's summary as read back from the JSON report."""
+    """Run the profile job and return each sheet's summary as read back from the JSON report.
+
+    The success rate is taken over the rows sent, so skipped sites do not lower it.
+    """
     return _reported_run(spark, data_dir, out_dir, skip_existing, service).overview()
 
 
@@ -118,7 +126,10 @@ def sheet_files_to_profiles(
     skip_existing: bool = True,
     service: Service | None = None,
 ) -> DataFrame:
-    """Run the profile job on the uploaded sheets that have all its columns; report the others."""
+    """Run the profile job on the uploaded sheets that have all its columns; report the others.
+
+    Returns a summary for each file, as ``write_run_reports`` does for each sheet.
+    """
     out_dir = out_dir or new_folder(spark, "profiles")
     files = read_table(spark, data_dir, "vendor_files").drop("mapping_spec")
     opened = materialize(sheets.as_profile_sheets(open_files(files)))
@@ -139,7 +150,11 @@ def sheet_files_to_profiles(
 def resume_profile_run(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, service: Service | None = None
 ) -> DataFrame:
-    """Stop the profile job halfway, finish it from its checkpoint and account for every batch."""
+    """Stop the profile job halfway, finish it from its checkpoint and account for every batch.
+
+    A drill for the recovery path. ``phase`` tells on which side of the stop a batch was handled,
+    and ``calls`` shows that none was sent again.
+    """
     out_dir = out_dir or new_folder(spark, "profiles")
     policy = policy_for(spark, service)
     service = service or _recorded_service(spark, data_dir)
@@ -165,7 +180,11 @@ def resume_profile_run(
 def build_profiles_fail_fast(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, service: Service | None = None
 ) -> DataFrame:
-    """Run the strict profile job, in which a sheet stops at its first batch that keeps failing."""
+    """Run the strict profile job, in which a sheet stops at its first batch that keeps failing.
+
+    For refreshing stored profiles without pressing on against a broken service. Returns how far
+    each sheet got and what it added to the store.
+    """
     return strict.run_strictly(
         read_as_stored(spark, data_dir, "site_inventory"),
         service or services.dry_run_service(with_outages=True),
@@ -177,7 +196,11 @@ def build_profiles_fail_fast(
 def enrich_batches(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, service: Service | None = None
 ) -> DataFrame:
-    """Call the service for every batch, keep the replies and give each row its outcome."""
+    """Call the service for every batch, keep the replies and give each row its outcome.
+
+    Nothing is skipped and the store is not touched. The replies are published to ``out_dir``, so
+    reading the result again calls nothing.
+    """
     finished = services.send_batches(
         batches.to_requests(batches.plan_batches(_inventory(spark, data_dir))),
         service or services.dry_run_service(with_outages=True),
@@ -188,25 +211,37 @@ def enrich_batches(
 
 
 def existing_profile_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List per sheet the site ids that already have a stored profile."""
+    """List per sheet the site ids that already have a stored profile.
+
+    These are the sites that a run will skip.
+    """
     stored = read_table(spark, data_dir, "profile_store")
     return results.skipped_ids(batches.mark_stored(_inventory(spark, data_dir), stored))
 
 
 def plan_profile_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Skip the sites that have a stored profile and cut the rest of each sheet into tens."""
+    """Skip the sites that have a stored profile and cut the rest of each sheet into tens.
+
+    Every row is returned with its batch and its place in it, both null if it is skipped.
+    """
     return _plan(spark, data_dir).select("row_id", "sheet_id", "skipped", "batch_num", "pos")
 
 
 def build_request_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the JSON request for every batch."""
+    """Build the JSON request for every batch.
+
+    This is exactly what a run would send, so it can be inspected or handed to another sender.
+    """
     return batches.to_requests(_plan(spark, data_dir)).drop("row_ids", "unpictured")
 
 
 def flatten_profile_replies(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Unpack the usable replies into one row per answer; report the others as failed calls."""
+    """Unpack the usable replies into one row per answer; report the others as failed calls.
+
+    Profiles stay JSON text, as their shape is the service's business; only the title is read.
+    """
     calls = materialize(_calls(spark, data_dir))
     report = Published(spark, out_dir or new_folder(spark, "failed-calls"))
     report.replace(replies.failed_calls(calls))
@@ -216,7 +251,11 @@ def flatten_profile_replies(
 def upsert_profiles(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Merge the recorded successes into the store by site id and publish the new store."""
+    """Merge the recorded successes into the store by site id and publish the new store.
+
+    A site's latest success wins and its links are kept. Every row of the new store is returned,
+    with the ``action`` that it saw.
+    """
     answers = replies.site_answers(_calls(spark, data_dir), *replies.CALL, "received_at")
     profiles = store.last_successes(answers, store.ARRIVAL_ORDER, stamp(as_of))
     merged = store.merged_store(read_table(spark, data_dir, "profile_store"), profiles)
@@ -227,12 +266,18 @@ def upsert_profiles(
 
 
 def batch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report each recorded batch's successes, errors and first three error messages."""
+    """Report each recorded batch's successes, errors and first three error messages.
+
+    All rows of a batch that never got a usable reply count as errors.
+    """
     return results.outcomes_per_batch(_recorded_batches(spark, data_dir))
 
 
 def build_retry_queue(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Publish the inventory rows that were sent but got no profile, ready to be sent again."""
+    """Publish the inventory rows that were sent but got no profile, ready to be sent again.
+
+    The ``reason`` tells a failed batch from a site that the service passed over or rejected.
+    """
     unserved = results.rows_to_retry(_recorded_batches(spark, data_dir))
     queue = _inventory(spark, data_dir).join(unserved, ["row_id", "sheet_id"])
     written = Published(spark, out_dir or new_folder(spark, "retry-queue")).replace(queue)
@@ -240,17 +285,27 @@ def build_retry_queue(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 def find_outdated_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the stored profiles that are empty or older than a change to their site."""
+    """Find the stored profiles that are empty or older than a change to their site.
+
+    Runs skip stored sites, so these stay wrong until they are sent again without skipping.
+    """
     inventory = read_table(spark, data_dir, "site_inventory")
     return outdated_profiles(inventory, read_table(spark, data_dir, "profile_store"))
 
 
 def service_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track per day how the profile service failed and how often a retry helped."""
+    """Track per day how the profile service failed and how often a retry helped.
+
+    Every call counts as usable, a timeout, an HTTP error or a bad body, on its UTC day.
+    """
     return replies.daily_reliability(_calls(spark, data_dir))
 
 
 def generate_site_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute each site's texts, nearby places, traffic and visibility scores without a service."""
+    """Compute each site's texts, nearby places, traffic and visibility scores without a service.
+
+    A row for each inventory row. The scores are indexes from 0 to 100 for comparing sites, not
+    measured audiences.
+    """
     inventory = read_table(spark, data_dir, "site_inventory")
     return generation.site_profiles(inventory, read_table(spark, data_dir, "places"))

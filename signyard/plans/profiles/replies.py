@@ -9,6 +9,7 @@ import json
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signyard.functions.counts import counts_where
 from signyard.functions.documents import json_object, typed_object
 from signyard.functions.times import utc_day
 from signyard.operators.barrier import computed_once
@@ -78,15 +79,13 @@ def failed_calls(calls: DataFrame) -> DataFrame:
 
 def daily_reliability(calls: DataFrame) -> DataFrame:
     """Per UTC day: how calls ended, how many were retries and how many of those worked."""
-    conditions = {
-        "calls": "true",
-        "usable": "failure IS NULL",
-        "timeouts": "http_status IS NULL",
-        "http_errors": "http_status <> 200",
-        "bad_bodies": "http_status = 200 AND failure IS NOT NULL",
-        "retries": "attempt > 1",
-        "rescued": "attempt > 1 AND failure IS NULL",
-    }
-    return calls.groupBy(utc_day("received_at").alias("day")).agg(
-        *(F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items())
+    endings = counts_where(
+        calls="true",
+        usable="failure IS NULL",
+        timeouts="http_status IS NULL",
+        http_errors="http_status <> 200",
+        bad_bodies="http_status = 200 AND failure IS NOT NULL",
+        retries="attempt > 1",
+        rescued="attempt > 1 AND failure IS NULL",
     )
+    return calls.groupBy(utc_day("received_at").alias("day")).agg(*endings)

@@ -5,6 +5,7 @@ A restart works from that alone, so it neither resends a finished batch nor skip
 because the store has grown in the meantime.
 """
 
+import logging
 import time
 import uuid
 from dataclasses import dataclass
@@ -39,6 +40,8 @@ PLAN_SCHEMA = (
 )
 _SETTINGS = "settings.json"
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class RunOptions:
@@ -103,6 +106,7 @@ class ProfileRun:
         waves = range(1, self._settings["waves"] + 1)
         for wave in waves[:stop_after_wave]:
             if f"wave{wave}" not in done:
+                log.info("Run %s sends wave %d of %d", self._settings["run_id"], wave, len(waves))
                 rows = self.plan.where(F.col("wave") == wave)
                 requests = to_requests(rows, id_prefix=f"{self._settings['run_id']}-")
                 finished = send_batches(requests, service, policy)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signyard.functions.counts import counts_where
 from signyard.functions.text import SPACE, after, before, strip
 from signyard.functions.times import utc_hour
 from signyard.operators.groups import top_rows
@@ -63,12 +64,13 @@ def hourly_issue_counts(lines: DataFrame) -> DataFrame:
         "run_id",
         F.expr("stack(2, kind, line_no, 'run', 0L) AS (kind, line_no)"),
     )
-    counters = {"retries": "retry", "errors": "error", "warnings": "warning", "runs": "run"}
-    return (
-        marks.distinct()
-        .groupBy("window_start")
-        .agg(*(F.count_if(F.col("kind") == kind).alias(name) for name, kind in counters.items()))
+    counters = counts_where(
+        retries="kind = 'retry'",
+        errors="kind = 'error'",
+        warnings="kind = 'warning'",
+        runs="kind = 'run'",
     )
+    return marks.distinct().groupBy("window_start").agg(*counters)
 
 
 def announced_facts(lines: DataFrame) -> DataFrame:

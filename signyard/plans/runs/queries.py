@@ -12,60 +12,97 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fold_log_entries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fold every run's output into log entries, with tracebacks attached."""
+    """Fold every run's output into log entries, with tracebacks attached.
+
+    An entry starts at a logger line and takes the plain lines after it as its ``details``.
+    """
     return entries.all_entries(_lines(spark, data_dir))
 
 
 def last_log_entries(spark: SparkSession, data_dir: str, count: int = 50) -> DataFrame:
-    """Keep every run's last log entries, without geocoding progress noise."""
+    """Keep every run's last log entries, without geocoding progress noise.
+
+    The tail that an operator looks at first; ``recency`` 1 is the newest entry.
+    """
     return entries.last_entries(_lines(spark, data_dir), count)
 
 
 def step_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive each cleaning run's steps with their start, end and status."""
+    """Derive each cleaning run's steps with their start, end and status.
+
+    A step lasts until the next is announced. The last one takes its end and status from the run's
+    exit code, and is 'Running' until there is one.
+    """
     return steps.timeline(_lines(spark, data_dir), read_table(spark, data_dir, "run_history"))
 
 
 def step_duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show across all cleaning runs which steps are slow and at which steps runs fail."""
+    """Show across all cleaning runs which steps are slow and at which steps runs fail.
+
+    A row for each step name. Durations are those of completed steps only.
+    """
     return steps.duration_statistics(materialize(step_timeline(spark, data_dir)))
 
 
 def extract_step_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the counters that cleaning steps print into rows."""
+    """Turn the counters that cleaning steps print into rows.
+
+    A row for each counter of each line, with its value still as text and a label to show.
+    """
     return steps.printed_metrics(_lines(spark, data_dir))
 
 
 def running_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay each profile run's totals, latest batch and percent done, line by line."""
+    """Replay each profile run's totals, latest batch and percent done, line by line.
+
+    A run stays at 99 percent at most until it announces that it is complete.
+    """
     return progress.progress_history(_lines(spark, data_dir))
 
 
 def forecast_active_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate from its pace so far how much longer each active profile run will take."""
+    """Estimate from its pace so far how much longer each active profile run will take.
+
+    Runs that have not announced a batch yet have no row.
+    """
     return forecast.time_left(_lines(spark, data_dir), read_table(spark, data_dir, "run_history"))
 
 
 def classify_issues(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick out and classify every run's retries, errors and warnings."""
+    """Pick out and classify every run's retries, errors and warnings.
+
+    Each issue carries the run's retries up to it; its last ten errors and warnings are ``recent``.
+    """
     return issues.classified_issues(_lines(spark, data_dir))
 
 
 def group_issue_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group all runs' retries, errors and warnings by message, to show which to fix first."""
+    """Group all runs' retries, errors and warnings by message, to show which to fix first.
+
+    Times, task names and numbers are masked, so that one cause gives one row.
+    """
     return issues.issue_patterns(_lines(spark, data_dir))
 
 
 def extract_run_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract each run's dashboard address, output file, flow run id and completion."""
+    """Extract each run's dashboard address, output file, flow run id and completion.
+
+    Every run that printed anything has a row; what it never announced is null.
+    """
     return issues.announced_facts(_lines(spark, data_dir))
 
 
 def task_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report every flow run's state and how many of its batch tasks are done."""
+    """Report every flow run's state and how many of its batch tasks are done.
+
+    The percentage is of the batch tasks started so far, as the scheduler knows of no others.
+    """
     return tasks.flow_progress(read_table(spark, data_dir, "run_history"))
 
 
 def recent_tasks(spark: SparkSession, data_dir: str, count: int = 10) -> DataFrame:
-    """List the most recently started tasks of every flow run."""
+    """List the most recently started tasks of every flow run.
+
+    ``recency`` 1 is the latest; tasks that have not started come last.
+    """
     return tasks.latest_tasks(read_table(spark, data_dir, "run_history"), count)

@@ -55,8 +55,9 @@ def duration_statistics(steps: DataFrame) -> DataFrame:
         F.max("seconds").alias("max_seconds"),
     )
     medians = exact_medians(timed, ["task"], "seconds", "median_seconds")
+    counts = ("steps", "completed", "failed", "running")
     return totals.join(medians, "task", "left").select(
-        *totals.columns[:-1], "median_seconds", "max_seconds"
+        "task", *counts, "mean_seconds", "median_seconds", "max_seconds"
     )
 
 

@@ -16,9 +16,13 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The JVM only interprets longer methods, which the widest projections would generate.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # One job compiles more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Otherwise each stream gets a class loader of its own and compiles everything again.
     "spark.sql.artifact.isolation.enabled": "false",
+    # A plan is described anew for the listeners after every adaptive step.
     "spark.sql.ui.explainMode": "simple",
     # Recording a Python call site for every column expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -42,6 +46,9 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
         {
             "spark.master": f"local[{cores}]",
             "spark.driver.memory": memory,
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": str(cores),
+            # Parsing costs much per byte, so even small inputs are worth all cores.
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
         }
     )

@@ -6,6 +6,7 @@ leaves the earlier state intact, and a job may read the state it is about to rep
 writes to an output at a time; superseded folders are left to the storage's retention rules.
 """
 
+import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
@@ -16,6 +17,8 @@ from signyard.sources.folders import Folder
 
 MARKER = "_PUBLISHED"
 
+log = logging.getLogger(__name__)
+
 
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Write rows as Parquet to an unused path and read them back."""
@@ -46,6 +49,7 @@ class _NumberedFolders:
         name = f"{number:08d}-{label}"
         yield f"{self.path}/{name}"
         self._folder.mark(f"{name}/{MARKER}")
+        log.info("Published %s/%s", self.path, name)
 
 
 class Published(_NumberedFolders):

@@ -185,7 +185,7 @@ def named_cells(
     slots = chunks.select(
         *keep, "records", *(_slot(names).alias(output) for output, names in sources.items())
     )
-    kept = slots.columns[: len(keep)]
+    kept = [name for name in slots.columns if name != "records" and name not in sources]
     cells = (f"get(cells, {output}) AS {output}" for output in sources)
     return slots.select("*", F.inline("records")).selectExpr(*kept, "row_no", "cells", *cells)
 

@@ -31,7 +31,11 @@ def _caught_up(aggregate: DataFrame, keys: list[str], out_dir: str) -> DataFrame
 def stream_clean_vendor_files(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Clean vendor files as they land, keeping the newest output for each vendor's file name."""
+    """Clean vendor files as they land, keeping the newest output for each vendor's file name.
+
+    A file that arrives late or cannot be processed replaces nothing. Returns the sites of the files
+    in force.
+    """
     job = FileCleaningStream(spark, out_dir or new_folder(spark, "file-stream"))
     addresses = recorded_addresses(spark, data_dir)
     job.start(stream_table(spark, data_dir, "vendor_files"), addresses).awaitTermination()
@@ -41,7 +45,10 @@ def stream_clean_vendor_files(
 
 
 def stream_dedup_sites(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Keep each upload's first row per site id while rows arrive in pieces and out of order."""
+    """Keep each upload's first row per site id while rows arrive in pieces and out of order.
+
+    First means the lowest row id, so a late row can still replace the one kept so far.
+    """
     keys = ["upload_id", "billboard_id"]
     rows = stream_table(spark, data_dir, "site_rows").select(*keys, "row_id", "image_urls")
     return _caught_up(counted_first_rows(rows), keys, out_dir or new_folder(spark, "site-stream"))
@@ -66,7 +73,10 @@ def enrich_arriving_inventory(
 def stream_profile_enrichment(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, service: Service | None = None
 ) -> DataFrame:
-    """Enrich inventory as it arrives, so that a restart handles only what is left."""
+    """Enrich inventory as it arrives, so that a restart handles only what is left.
+
+    Returns one outcome for every row seen: skipped, or the service's answer.
+    """
     inventory = stream_table(spark, data_dir, "site_inventory")
     out_dir = out_dir or new_folder(spark, "enrichment-stream")
     return enrich_arriving_inventory(inventory, data_dir, out_dir, service)
@@ -75,7 +85,11 @@ def stream_profile_enrichment(
 def stream_profile_upserts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep the profile store current from replies that arrive late, out of order or twice."""
+    """Keep the profile store current from replies that arrive late, out of order or twice.
+
+    The answer received last wins, whenever it reaches the stream. Returns the store, with each
+    profile's title.
+    """
     out_dir = out_dir or new_folder(spark, "reply-stream")
     store = store_copy(spark, data_dir, out_dir)
     replies = stream_table(spark, data_dir, "profile_replies")
@@ -84,7 +98,11 @@ def stream_profile_upserts(
 
 
 def stream_link_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Link profiles to listings as the listings are created."""
+    """Link profiles to listings as the listings are created.
+
+    Only the sites that were listed anew are written. Returns every profile's links and its number
+    of listings.
+    """
     out_dir = out_dir or new_folder(spark, "link-stream")
     store = store_copy(spark, data_dir, out_dir)
     job = LinkSyncStream(spark, out_dir)
@@ -96,7 +114,10 @@ def stream_link_sync(spark: SparkSession, data_dir: str, out_dir: str | None = N
 def stream_live_progress(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Keep live counters for every profile run as its output lines arrive."""
+    """Keep live counters for every profile run as its output lines arrive.
+
+    A row for each run, equal to its last row in ``running_progress``.
+    """
     counters = current_progress(stream_table(spark, data_dir, "log_lines"))
     return _caught_up(counters, ["run_id"], out_dir or new_folder(spark, "progress-stream"))
 
@@ -104,6 +125,9 @@ def stream_live_progress(
 def stream_issue_counts(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Count retries, errors and warnings per hour across all runs as lines arrive."""
+    """Count retries, errors and warnings per hour across all runs as lines arrive.
+
+    Many affected ``runs`` in one hour point to a shared cause, such as a bad connection.
+    """
     counts = hourly_issue_counts(stream_table(spark, data_dir, "log_lines"))
     return _caught_up(counts, ["window_start"], out_dir or new_folder(spark, "issue-stream"))

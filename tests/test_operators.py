@@ -247,3 +247,8 @@ def test_retries_wait_as_the_policy_says(monkeypatch):
     for policy in (CallPolicy(), CallPolicy(delay_seconds=0.5, backoff=2)):
         calls._with_retries(lambda *_: Reply(503, None), {}, policy, lambda _: True)
     assert pauses == [60, 60, 60, 0.5, 1, 2]
+
+
+def test_a_pause_bounds_the_rate_of_retries_too():
+    policy = CallPolicy(delay_seconds=0.5, backoff=2, pause_seconds=1)
+    assert [policy.wait_before(attempt) for attempt in range(1, 5)] == [1, 1, 1, 2]
