@@ -1,7 +1,8 @@
 """One uploaded file's bytes as rows of text cells.
 
 Spark's CSV reader applies one header and one encoding to a whole scan and Spark has no workbook
-reader, so this single step runs in Python. Everything after it is column expressions.
+reader, so this single step runs in Python. Everything after it is column expressions. Rows are
+yielded one at a time, as a large file would not fit in memory as Python objects.
 """
 
 import csv
@@ -10,11 +11,12 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import chain
 from xml.etree import ElementTree
 
-# Row 0 is the header; data rows count from 1.
-Grid = list[tuple[int, list[str]]]
+# Each row's number and cells. Row 0 is the header; data rows count from 1.
+Rows = Iterable[tuple[int, list[str]]]
 
 WORKBOOK_SUFFIXES = (".xlsx", ".xls")
 MAX_WORKBOOK_COLUMNS = 16_384
@@ -27,50 +29,53 @@ class Unreadable(ValueError):
     """The file cannot be read as a table; the message says why."""
 
 
-def decode(filename: str, content: bytes) -> tuple[str, Grid]:
-    """How the file was read ('utf-8', 'cp1252' or 'xlsx') and its rows."""
-    if filename.lower().endswith(WORKBOOK_SUFFIXES):
-        read_as, grid = "xlsx", _workbook_grid(content)
-    else:
-        read_as, text = _text(content)
-        grid = _csv_grid(text)
-    if not grid or grid[0][0] != 0:
-        raise Unreadable("no header row")
-    return read_as, grid
-
+def decode(filename: str, content: bytes) -> tuple[str, Rows]:
+    """How the file is read ('utf-8', 'cp1252' or 'xlsx') and its rows.
 
-def _text(content: bytes) -> tuple[str, str]:
+    Damage may come to light, as ``Unreadable``, only after the last row.
+    """
+    if filename.lower().endswith(WORKBOOK_SUFFIXES):
+        return "xlsx", _workbook_rows(content)
     for name, codec in (("utf-8", "utf-8-sig"), ("cp1252", "cp1252")):
         try:
-            return name, content.decode(codec)
+            content.decode(codec)
         except UnicodeDecodeError:
             continue
+        return name, _csv_rows(content, codec)
     raise Unreadable("neither UTF-8 nor Windows-1252")
 
 
-def _csv_grid(text: str) -> Grid:
+def _csv_rows(content: bytes, codec: str) -> Rows:
+    """Python's reader would end a record at a lone carriage return and accept an open quote."""
     csv.field_size_limit(2**31 - 1)
-    text, bare_returns = re.subn(r"\r(?!\n)", _BARE_RETURN, text)
-    *records, last = filter(None, csv.reader(io.StringIO(f"{text}\n{_END}", newline="\n")))
-    if last != [_END]:
-        raise Unreadable("ends inside quotes")
-    if any(len(cells) > len(records[0]) for cells in records):
-        raise Unreadable("a record has more cells than the header")
-    if bare_returns:
-        records = [[cell.replace(_BARE_RETURN, "\r") for cell in cells] for cells in records]
-    return list(enumerate(records))
-
-
-def _workbook_grid(content: bytes) -> Grid:
+    lines = io.TextIOWrapper(io.BytesIO(content), codec, newline="\n")
+    has_bare_returns = content.count(b"\r") > content.count(b"\r\n")
+    if has_bare_returns:
+        lines = (re.sub(r"\r(?!\n)", _BARE_RETURN, line) for line in lines)
+
+    width = None
+    for number, cells in enumerate(filter(None, csv.reader(chain(lines, ["\n", _END])))):
+        if cells == [_END]:
+            return
+        width = width or len(cells)
+        if len(cells) > width:
+            raise Unreadable("a record has more cells than the header")
+        if has_bare_returns:
+            cells = [cell.replace(_BARE_RETURN, "\r") for cell in cells]
+        yield number, cells
+    raise Unreadable("ends inside quotes")
+
+
+def _workbook_rows(content: bytes) -> Rows:
     damage = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, OSError)
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as package:
-            return sorted(_first_sheet(package), key=lambda row: row[0])
+            yield from _first_sheet(package)
     except (*damage, LookupError, RuntimeError, ValueError) as error:
         raise Unreadable("not a complete workbook") from error
 
 
-def _first_sheet(package: zipfile.ZipFile) -> Iterator[tuple[int, list[str]]]:
+def _first_sheet(package: zipfile.ZipFile) -> Rows:
     workbook = _related_parts(package, "")["officeDocument"]
     parts = _related_parts(package, workbook)
     tab = ElementTree.fromstring(package.read(workbook)).findall("{*}sheets/{*}sheet")[0]

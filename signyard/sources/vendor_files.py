@@ -6,7 +6,7 @@ records in place, with no join on the file id that one huge file could skew.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
-from itertools import batched
+from itertools import batched, chain, islice
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 
 from signyard.functions.text import WHITE_SPACE
 from signyard.session import parallelism
-from signyard.sources.decoding import WORKBOOK_SUFFIXES, Unreadable, decode
+from signyard.sources.decoding import WORKBOOK_SUFFIXES, Rows, Unreadable, decode
 
 # Cell texts that mean "no value".
 MISSING_TOKENS = frozenset(
@@ -44,7 +44,9 @@ MISSING_TOKENS = frozenset(
 )
 # Spark reads stored rows thousands at a time, so a chunk must stay at tens of kilobytes.
 RECORDS_PER_CHUNK = 250
-CHUNKS_PER_BATCH = 256
+CHUNKS_PER_BATCH = 128
+# A file with fewer rows than this stays in memory while it is checked.
+ROWS_HELD = 20_000
 
 _RECORD = pa.struct([("row_no", pa.int64()), ("cells", pa.list_(pa.string()))])
 _CHUNK = pa.schema(
@@ -107,27 +109,41 @@ def open_files(files: DataFrame, with_records: bool = True) -> DataFrame:
 
 
 def _chunks(filename: str, content: bytes, with_records: bool) -> Iterator[dict]:
+    """A file gives records only if all of it is sound, so a long one is read twice."""
     try:
-        read_as, [(_, headers), *rows] = decode(filename, content)
+        read_as, rows = decode(filename, content)
+        held = list(islice(rows, ROWS_HELD))
+        facts = {"read_as": read_as, **_describe(chain(held, rows))}
     except Unreadable as reason:
         yield {"unreadable": str(reason), "chunk_no": 0}
         return
-    records = [
-        (row_no, [None if cell in MISSING_TOKENS else cell for cell in cells])
-        for row_no, cells in rows
-        if not MISSING_TOKENS.issuperset(cells)
-    ]
-    facts = {
-        "read_as": read_as,
-        "headers": [header.strip(WHITE_SPACE) for header in headers],
-        "record_count": len(records),
-        "filled_cells": sum(len(cells) - cells.count(None) for _, cells in records),
-    }
-    runs = batched(records, RECORDS_PER_CHUNK) if with_records and records else [()]
+    runs = [()]
+    if with_records and facts["record_count"]:
+        again = held if len(held) < ROWS_HELD else decode(filename, content)[1]
+        runs = batched(_records(again), RECORDS_PER_CHUNK)
     for chunk_no, run in enumerate(runs):
         yield {**facts, "chunk_no": chunk_no, "records": run}
 
 
+def _describe(rows: Rows) -> dict:
+    headers, record_count, filled_cells = None, 0, 0
+    for row_no, cells in rows:
+        if row_no == 0:
+            headers = [cell.strip(WHITE_SPACE) for cell in cells]
+        elif filled := len(cells) - sum(map(MISSING_TOKENS.__contains__, cells)):
+            record_count += 1
+            filled_cells += filled
+    if headers is None:
+        raise Unreadable("no header row")
+    return {"headers": headers, "record_count": record_count, "filled_cells": filled_cells}
+
+
+def _records(rows: Rows) -> Iterator[tuple[int, list[str | None]]]:
+    for row_no, cells in rows:
+        if row_no != 0 and not MISSING_TOKENS.issuperset(cells):
+            yield row_no, [None if cell in MISSING_TOKENS else cell for cell in cells]
+
+
 def readable_headers(files: DataFrame) -> DataFrame:
     """One row per readable file, with its ``headers``."""
     return open_files(files, with_records=False).where("unreadable IS NULL")

@@ -11,7 +11,7 @@ from signyard.plans.intake import queries
 from signyard.plans.intake.uploads import upload_audit
 from signyard.sources.published import Published
 from signyard.sources.tables import RAW_COLUMNS, SITE_COLUMNS
-from signyard.sources.vendor_files import RECORDS_PER_CHUNK
+from signyard.sources.vendor_files import ROWS_HELD
 from tests import vendor_model as model
 from tests.support import assert_same_rows, csv_rows, deliver, rows_of, sample_rows, values
 from tests.vendor_model import vendor_file, workbook
@@ -82,9 +82,11 @@ def test_workbook_cells_keep_their_place_and_stored_text(spark, tmp_path):
 
 
 def test_long_files_and_long_cells_are_read_whole(spark, tmp_path):
-    ids = [str(number) for number in range(2 * RECORDS_PER_CHUNK)] + ["x" * 300_000]
+    ids = [str(number) for number in range(ROWS_HELD)] + ["x" * 300_000]
     spec = '{"rename_mapping": {"Code": "city", "Code": "billboard_id"}}'
-    folder = deliver(tmp_path, vendor_files=[vendor_file(1, "\n".join(["Code", *ids]), spec)])
+    text = "\n".join(["Code", *ids])
+    spoilt_at_the_end = vendor_file(2, f"{text}\none,too many", spec)
+    folder = deliver(tmp_path, vendor_files=[vendor_file(1, text, spec), spoilt_at_the_end])
     mapped = queries.map_vendor_columns(spark, folder)
     assert values(mapped, "row_no", "billboard_id") == dict(enumerate(ids, start=1))
 
