@@ -4,19 +4,17 @@ A stage exits with 1 if it had to leave input aside, after finishing the rest.
 """
 
 import argparse
-import importlib
 import inspect
 import json
 import logging
 import os
-import pkgutil
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from signyard import plans
+from signyard.jobs import named_jobs
 from signyard.operators.calls import CallPolicy
 from signyard.plans.addresses.cache import GEOCODER_POLICY, AddressCache
 from signyard.plans.addresses.replies import Addresses
@@ -25,8 +23,9 @@ from signyard.plans.cleaning.rules import CleaningRules
 from signyard.plans.intake import fields, mapping, sheets
 from signyard.plans.links.sync import LISTING_LINK_COLUMNS, sync_links
 from signyard.plans.listings.builder import Seller, publish_listings, to_listings
+from signyard.plans.profiles.rehearsal import dry_run_service
 from signyard.plans.profiles.run import RunOptions, run_profiles
-from signyard.plans.profiles.services import PROFILE_POLICY, dry_run_service
+from signyard.plans.profiles.services import PROFILE_POLICY
 from signyard.plans.profiles.store import LINK_COLUMNS, ProfileStore
 from signyard.session import open_session
 from signyard.sources.landing import open_large_csv, read_landing
@@ -38,23 +37,6 @@ from signyard.sources.workspace import materialize
 TOKEN_VARIABLE = "SIGNYARD_SERVICE_TOKEN"
 
 
-def named_jobs() -> dict[str, Callable[..., DataFrame]]:
-    """Every public function of a ``queries`` module from a session and a data folder to rows."""
-    packages = [module.name for module in pkgutil.iter_modules(plans.__path__, "signyard.plans.")]
-    jobs = {}
-    for package in [*packages, "signyard.streaming"]:
-        jobs |= inspect.getmembers(importlib.import_module(f"{package}.queries"), _is_job)
-    return jobs
-
-
-def _is_job(member: object) -> bool:
-    if not inspect.isfunction(member) or member.__name__.startswith("_"):
-        return False
-    signature = inspect.signature(member)
-    required = [p.name for p in signature.parameters.values() if p.default is p.empty]
-    return required == ["spark", "data_dir"] and signature.return_annotation is DataFrame
-
-
 def _describe(chosen: str | None) -> None:
     for name, job in sorted(named_jobs().items()):
         if chosen is None:

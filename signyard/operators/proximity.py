@@ -43,6 +43,7 @@ def nearest(
     Positions without a target within the radius are left out, and ties go to the lowest id. With
     ``per``, there is one answer for each value of these target columns.
     """
+    # With this side a position probes under five cubes on average, and never more than eight.
     side = 3.0 * radius_m
     origins = positions.select("lat", "lon")
     probes = _probes(origins.distinct(), side, radius_m)
@@ -79,7 +80,11 @@ def _probes(positions: DataFrame, side: float, radius_m: float) -> DataFrame:
 def _search_crowds(
     visits: DataFrame, targets: DataFrame, per: Sequence[str], side: float, radius_m: float
 ) -> list[DataFrame]:
-    """Branch and bound: follow only sub-cubes that could beat the best sample point so far."""
+    """Candidates from crowded cubes, by branch and bound.
+
+    A visit goes on only into the sub-cubes whose box could beat the best sample point so far, and
+    ends at those that are a single spot.
+    """
     found = []
     best = F.min("reached").over(Window.partitionBy("lat", "lon", *per))
     while True:
@@ -107,6 +112,7 @@ def chained_groups(points: DataFrame, by: Sequence[str], radius_m: float) -> Dat
     has a node per occupied cube and a bounded number of edges per node. ``points`` is read
     several times.
     """
+    # A cube's diagonal is 1.73 times its side.
     side = radius_m / 1.75
     homed = points.withColumn("cube", cube_of("point", side))
     cubes = materialize(_boxes(homed, [*by, "cube"]))
@@ -120,7 +126,11 @@ def chained_groups(points: DataFrame, by: Sequence[str], radius_m: float) -> Dat
 def _touching_cubes(
     points: DataFrame, cubes: DataFrame, by: Sequence[str], side: float, radius_m: float
 ) -> DataFrame:
-    """Edges ``(a, b)`` between the ids of cubes that hold a pair of points within the radius."""
+    """Edges ``(a, b)`` between the ids of cubes that hold a pair of points within the radius.
+
+    Neighbouring cubes meet in the districts of a coarser grid. Most pairs are decided at once, by
+    sample points in reach or by boxes out of reach; the rest are tried again as their sub-cubes.
+    """
     box = F.struct("cube", "point", "low", "high", "is_spot")
     district = 8 * side
     here = cubes.select(*by, F.col("id").alias("a"), box.alias("one"))

@@ -67,7 +67,10 @@ def near_duplicates(inventory: DataFrame, radius_m: float = SAME_SITE_RADIUS_M)
 
 
 def _neighbouring_bundles(bundles: DataFrame, side: float, radius_m: float) -> DataFrame:
-    """Each pair of differently named bundles whose cubes come within the radius, once."""
+    """Each pair of differently named bundles whose cubes come within the radius, once.
+
+    A bundle is host in one tile of its own district, and visits all tiles of those in reach.
+    """
     district, reach = 16 * side, radius_m + side
     corner = ", ".join(f"bundle.home.{axis} * {side}D AS {axis}" for axis in "xyz")
     placed = bundles.selectExpr("bundle", "bundle.format_key", f"struct({corner}) AS corner")

@@ -47,31 +47,32 @@ def plan_batches(
     return counted.withColumns(places).drop("sent_before")
 
 
+def batch_members(plan: DataFrame) -> DataFrame:
+    """One row per planned batch, with just its ``row_ids`` and ``billboard_ids`` in order."""
+    rows = F.sort_array(F.collect_list(F.struct("pos", "row_id", "billboard_id")))
+    ids = rows["row_id"].alias("row_ids"), rows["billboard_id"].alias("billboard_ids")
+    return plan.where("NOT skipped").groupBy(*BATCH).agg(*ids)
+
+
 def to_requests(plan: DataFrame, id_prefix: str = "") -> DataFrame:
     """One row per planned batch: its rows' ids in order, their images and the JSON ``payload``.
 
     ``batch_id`` is the same on every attempt, so the service can tell a repeat from new work.
-    ``unpictured`` counts the sites that came without an image cell.
     """
     members = (comma_list(n).alias(n) if n == "image_urls" else n for n in SITE_COLUMNS)
-    site = F.struct(*members).alias("site")
+    row = F.struct("pos", "row_id", F.struct(*members).alias("site"))
     batches = (
         plan.where("NOT skipped")
         .groupBy(*BATCH)
-        .agg(
-            F.sort_array(F.collect_list(F.struct("pos", "row_id", "billboard_id"))).alias("keys"),
-            F.sort_array(F.collect_list(F.struct("pos", site))).alias("rows"),
-            F.count_if(F.isnull("image_urls")).alias("unpictured"),
-        )
+        .agg(F.sort_array(F.collect_list(row)).alias("rows"))
         .withColumn("batch_id", F.concat(F.lit(id_prefix), F.concat_ws("-", *BATCH)))
     )
     request = F.struct("batch_id", F.col("rows.site").alias("billboards"))
     return batches.select(
         *BATCH,
         "batch_id",
-        F.col("keys.row_id").alias("row_ids"),
-        F.col("keys.billboard_id").alias("billboard_ids"),
+        F.col("rows.row_id").alias("row_ids"),
+        F.col("rows.site.billboard_id").alias("billboard_ids"),
         F.flatten("rows.site.image_urls").alias("image_urls"),
-        "unpictured",
         F.to_json(request, {"ignoreNullFields": "false"}).alias("payload"),
     )

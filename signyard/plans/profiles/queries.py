@@ -14,6 +14,7 @@ from signyard.plans.intake import sheets
 from signyard.plans.intake.mapping import file_problems
 from signyard.plans.profiles import batches, generation, replies, results, services, store, strict
 from signyard.plans.profiles.freshness import outdated_profiles
+from signyard.plans.profiles.rehearsal import dry_run_service, recorded_service, unreliable_service
 from signyard.plans.profiles.reports import Report
 from signyard.plans.profiles.run import ProfileRun, RunOptions, run_profiles
 from signyard.session import parallelism
@@ -40,12 +41,12 @@ def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _recorded_batches(spark: SparkSession, data_dir: str) -> DataFrame:
-    requests = batches.to_requests(_plan(spark, data_dir))
-    return services.as_recorded(requests, _calls(spark, data_dir))
+    formed = batches.batch_members(_plan(spark, data_dir))
+    return services.as_recorded(formed, _calls(spark, data_dir))
 
 
 def _recorded_service(spark: SparkSession, data_dir: str) -> Service:
-    return services.recorded_service(read_table(spark, data_dir, "profile_replies"))
+    return recorded_service(read_table(spark, data_dir, "profile_replies"))
 
 
 def policy_for(spark: SparkSession, service: Service | None) -> CallPolicy:
@@ -136,7 +137,7 @@ def sheet_files_to_profiles(
     Published(spark, f"{out_dir}/refused_files").replace(file_problems(opened))
     report = run_profiles(
         materialize(sheets.as_inventory(sheets.profile_sites(opened))),
-        service or services.dry_run_service(),
+        service or dry_run_service(),
         store_copy(spark, data_dir, out_dir),
         f"{out_dir}/report",
         f"{out_dir}/checkpoint",
@@ -185,9 +186,10 @@ def build_profiles_fail_fast(
     For refreshing stored profiles without pressing on against a broken service. Returns how far
     each sheet got and what it added to the store.
     """
+    plan = batches.plan_batches(_inventory(spark, data_dir), batch_size=strict.STRICT_BATCH_SIZE)
     return strict.run_strictly(
         read_as_stored(spark, data_dir, "site_inventory"),
-        service or services.dry_run_service(with_outages=True),
+        service or unreliable_service(plan),
         store_copy(spark, data_dir, out_dir or new_folder(spark, "profiles")),
         policy_for(spark, service),
     )
@@ -201,10 +203,9 @@ def enrich_batches(
     Nothing is skipped and the store is not touched. The replies are published to ``out_dir``, so
     reading the result again calls nothing.
     """
+    plan = batches.plan_batches(_inventory(spark, data_dir))
     finished = services.send_batches(
-        batches.to_requests(batches.plan_batches(_inventory(spark, data_dir))),
-        service or services.dry_run_service(with_outages=True),
-        policy_for(spark, service),
+        batches.to_requests(plan), service or unreliable_service(plan), policy_for(spark, service)
     )
     kept = Published(spark, out_dir or new_folder(spark, "replies")).replace(finished)
     return results.outcomes_per_row(kept).drop("pos", "billboard_id", "profile")
@@ -232,7 +233,7 @@ def build_request_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
 
     This is exactly what a run would send, so it can be inspected or handed to another sender.
     """
-    return batches.to_requests(_plan(spark, data_dir)).drop("row_ids", "unpictured")
+    return batches.to_requests(_plan(spark, data_dir)).drop("row_ids")
 
 
 def flatten_profile_replies(

@@ -1,16 +1,15 @@
-"""Sending batches to a profile service, and two services that need no network.
+"""Getting answers for batches, by calling the profile service or from a record of its calls.
 
 Either way the outcome is a table of finished batches: the rows that were sent, the number of
 ``calls``, and the accepted ``answers`` or else the last ``failure`` with the unanswered request.
 """
 
-import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signyard.operators.calls import CallPolicy, Reply, Request, Service, call_service, replay
+from signyard.operators.calls import CallPolicy, Service, call_service
 from signyard.plans.profiles.batches import BATCH
 from signyard.plans.profiles.replies import ANSWER_SCHEMA, is_unusable, with_answers
 
@@ -44,7 +43,7 @@ def send_batches(
 
 
 def as_recorded(
-    requests: DataFrame, calls: DataFrame, policy: CallPolicy = PROFILE_POLICY
+    batches: DataFrame, calls: DataFrame, policy: CallPolicy = PROFILE_POLICY
 ) -> DataFrame:
     """The batches with the ``answers`` of their first usable recorded call, by a plain join."""
     accepted = (
@@ -52,36 +51,4 @@ def as_recorded(
         .groupBy(*BATCH)
         .agg(F.min_by("answers", "attempt").alias("answers"))
     )
-    return requests.select(*BATCH, "row_ids", "billboard_ids").join(accepted, BATCH, "left")
-
-
-def recorded_service(replies: DataFrame, policy: CallPolicy = PROFILE_POLICY) -> Service:
-    """A service that replays the recorded reply for each sheet, batch and attempt."""
-    recorded = (
-        replies.where(F.col("attempt").between(1, policy.retries + 1))
-        .groupBy(*BATCH)
-        .agg(F.collect_set(F.struct("attempt", "http_status", "body")).alias("recorded"))
-    )
-    return Service(replay, prepare=lambda requests: requests.join(recorded, BATCH, "left"))
-
-
-def dry_run_service(with_outages: bool = False) -> Service:
-    """A service for rehearsing a run: a site's profile is titled with its location.
-
-    Sites without a position get an error. To rehearse retries, ``with_outages`` makes a batch fail
-    once for each of its sites that came without an image cell.
-    """
-
-    def answer(site: dict) -> dict:
-        if site["lat"] is None or site["lon"] is None:
-            return {"status": "error", "error": "no position"}
-        return {"status": "success", "profile": {"title": site["location"]}}
-
-    def call(request: Request, attempt: int) -> Reply:
-        if with_outages and attempt <= request["unpictured"]:
-            return Reply(503, None)
-        sites = json.loads(request["payload"])["billboards"]
-        results = [{"billboard_id": site["billboard_id"], **answer(site)} for site in sites]
-        return Reply(200, json.dumps({"batch_id": request["batch_id"], "results": results}))
-
-    return Service(call)
+    return batches.join(accepted, BATCH, "left")

@@ -41,10 +41,10 @@ def open_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 
 def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
-    """A session on this machine, with as many shuffle partitions as cores."""
+    """A session on this machine, which retries a failed task as a cluster would."""
     return open_session(
         {
-            "spark.master": f"local[{cores}]",
+            "spark.master": f"local[{cores},2]",
             "spark.driver.memory": memory,
             "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": str(cores),

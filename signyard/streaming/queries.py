@@ -10,7 +10,7 @@ from signyard.operators.calls import Service
 from signyard.plans.addresses.queries import recorded_addresses
 from signyard.plans.cleaning.steps import counted_first_rows
 from signyard.plans.profiles.queries import policy_for, store_copy
-from signyard.plans.profiles.services import dry_run_service
+from signyard.plans.profiles.rehearsal import dry_run_service
 from signyard.plans.profiles.store import LINK_COLUMNS, stored_title
 from signyard.plans.runs.issues import hourly_issue_counts
 from signyard.plans.runs.progress import current_progress

@@ -50,7 +50,9 @@ def deliver(data_dir: Path, **tables: Iterable[dict]) -> str:
     for name, rows in tables.items():
         folder = Path(table_path(str(data_dir), name))
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(_arrow(SCHEMAS[name], rows), folder / f"{uuid.uuid4().hex}.parquet")
+        # A running stream must not see the file before it is complete.
+        pq.write_table(_arrow(SCHEMAS[name], rows), folder / "_arriving")
+        (folder / "_arriving").rename(folder / f"{uuid.uuid4().hex}.parquet")
     return str(data_dir)
 
 

@@ -6,7 +6,8 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from signyard.cli import main, named_jobs
+from signyard.cli import main
+from signyard.jobs import named_jobs
 from signyard.plans.profiles.store import ProfileStore
 from signyard.sources.published import Published
 from signyard.sources.tables import table_path

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from signyard.cli import named_jobs
+from signyard.jobs import named_jobs
 from signyard.sources.tables import SCHEMAS
 from tests.support import deliver
 

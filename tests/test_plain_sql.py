@@ -3,7 +3,7 @@
 import pytest
 
 from signyard import plain_sql
-from signyard.cli import named_jobs
+from signyard.jobs import named_jobs
 from tests.support import assert_same_rows, sql_rows
 
 JOBS = {name: job for name, job in named_jobs().items() if name in plain_sql.names()}

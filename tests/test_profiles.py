@@ -1,6 +1,7 @@
 """What the profile jobs send, store and report, and how they survive a stop."""
 
 import json
+import os
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -8,7 +9,7 @@ import pytest
 
 from signyard.operators.calls import CallPolicy, Reply, Service
 from signyard.plans.links.queries import sync_profile_links
-from signyard.plans.profiles import batches, queries, results, services
+from signyard.plans.profiles import batches, queries, rehearsal, results, services
 from signyard.plans.profiles.generation import site_profiles
 from signyard.plans.profiles.run import ProfileRun, RunOptions, run_profiles
 from signyard.plans.profiles.store import LINK_COLUMNS, ProfileStore
@@ -52,7 +53,7 @@ def test_payloads_hold_each_batchs_sites_in_order(spark, data_dir):
 
 def test_a_restart_sends_nothing_twice_and_loses_nothing(spark, awkward_dir, tmp_path):
     log = CallLog(tmp_path / "calls")
-    recorded = services.recorded_service(read_table(spark, awkward_dir, "profile_replies"))
+    recorded = rehearsal.recorded_service(read_table(spark, awkward_dir, "profile_replies"))
     service = log.watching(recorded, "sheet_id", "batch_num")
     inventory = read_table(spark, awkward_dir, "site_inventory")
     store = ProfileStore(spark, tmp_path / "store")
@@ -79,6 +80,33 @@ def test_a_restart_sends_nothing_twice_and_loses_nothing(spark, awkward_dir, tmp
     assert ProfileRun.resume(spark, checkpoint) is None
 
 
+def test_a_worker_that_dies_mid_call_costs_only_repeated_calls(spark, awkward_dir, tmp_path):
+    recorded = rehearsal.recorded_service(read_table(spark, awkward_dir, "profile_replies"))
+    replay, died = recorded.call, tmp_path / "died"
+
+    def die_once(request, attempt):
+        if (request["sheet_id"], request["batch_num"]) == (1, 2) and not died.exists():
+            died.write_text(request["batch_id"])
+            os._exit(1)
+        return replay(request, attempt)
+
+    log = CallLog(tmp_path / "calls")
+    store = ProfileStore(spark, tmp_path / "store")
+    store.seed(read_table(spark, awkward_dir, "profile_store"))
+    report = run_profiles(
+        read_table(spark, awkward_dir, "site_inventory"),
+        log.watching(Service(die_once, recorded.prepare), "batch_id"),
+        store,
+        tmp_path / "report",
+        tmp_path / "checkpoint",
+        RunOptions(waves=1),
+        AT_ONCE,
+    )
+    expected = sql_rows("build_profiles", awkward_dir)
+    assert_same_rows(report.results.select(*expected[0]), expected)
+    assert log.calls().count([died.read_text()]) > 1
+
+
 def test_only_successes_reach_the_store_and_links_survive(spark, tmp_path):
     site = {"lat": 1.0, "lon": 2.0, "image_urls": "a, b"}
     inventory = [
@@ -90,9 +118,10 @@ def test_only_successes_reach_the_store_and_links_survive(spark, tmp_path):
     stored = [{"billboard_id": "old", "profile": "{}", "market_id": "m", "organization_id": "o"}]
     store = ProfileStore(spark, tmp_path / "store")
     store.seed(frame(spark, "profile_store", stored))
+    sites = frame(spark, "site_inventory", inventory)
     run_profiles(
-        frame(spark, "site_inventory", inventory),
-        services.dry_run_service(with_outages=True),
+        sites,
+        rehearsal.unreliable_service(batches.plan_batches(sites)),
         store,
         tmp_path / "report",
         tmp_path / "checkpoint",

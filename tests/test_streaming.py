@@ -2,22 +2,33 @@
 
 import random
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from signyard.operators.calls import CallPolicy
 from signyard.plans.cleaning.queries import clean_vendor_files
-from signyard.plans.profiles.services import dry_run_service
+from signyard.plans.profiles.rehearsal import dry_run_service
 from signyard.plans.profiles.store import ProfileStore
 from signyard.sources.published import KeyedTable
 from signyard.sources.tables import stream_table
+from signyard.sources.workspace import shared_root
 from signyard.streaming import queries
 from signyard.streaming.files import FileCleaningStream
 from signyard.streaming.links import LinkSyncStream
 from signyard.streaming.profiles import EnrichmentStream
 from tests import vendor_model as model
-from tests.support import CallLog, assert_same_rows, deliver, rows_of, sample_rows, sql_rows, values
+from tests.support import (
+    CallLog,
+    assert_same_rows,
+    deliver,
+    frame,
+    rows_of,
+    sample_rows,
+    sql_rows,
+    values,
+)
 
 SOURCES = {
     queries.stream_dedup_sites: "site_rows",
@@ -111,3 +122,25 @@ def test_unmatched_source_ids_are_reported(spark, data_dir, tmp_path):
     queries.stream_link_sync(spark, data_dir, tmp_path)
     expected = Counter(row["source_iid"] for row in sql_rows("unmatched_listings", data_dir))
     assert values(LinkSyncStream(spark, tmp_path).unmatched(), "source_iid", "listings") == expected
+
+
+def test_a_stream_with_an_interval_runs_on_and_leaves_no_scratch_tables(spark, tmp_path):
+    def scratch_tables():
+        return set(Path(shared_root(spark).removeprefix("file:")).glob("scratch-*"))
+
+    def land(listing):
+        return deliver(tmp_path / "in", listings=[{"id": listing, "source_iid": "A"}])
+
+    store = ProfileStore(spark, tmp_path / "store")
+    store.seed(frame(spark, "profile_store", [{"billboard_id": "A"}]))
+    before = scratch_tables()
+    listings = stream_table(spark, land("L2"), "listings")
+    running = LinkSyncStream(spark, tmp_path / "out").start(listings, store, "1 second")
+    try:
+        for listing, linked in [("L1", "L2"), ("L3", "L3")]:
+            land(listing)
+            running.processAllAvailable()
+            assert values(store.read(), "billboard_id", "market_id") == {"A": linked}
+    finally:
+        running.stop()
+    assert scratch_tables() == before
