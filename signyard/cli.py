@@ -27,7 +27,7 @@ from signyard.plans.profiles.rehearsal import dry_run_service
 from signyard.plans.profiles.run import RunOptions, run_profiles
 from signyard.plans.profiles.services import PROFILE_POLICY
 from signyard.plans.profiles.store import LINK_COLUMNS, ProfileStore
-from signyard.session import open_session
+from signyard.session import local_session, open_session
 from signyard.sources.landing import open_large_csv, read_landing
 from signyard.sources.published import Published
 from signyard.sources.vendor_files import open_files, unreadable_files
@@ -155,6 +155,7 @@ def _left_aside(*reports: DataFrame) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="signyard", description=__doc__)
+    parser.add_argument("--local", action="store_true", help="use a session sized for this machine")
     commands = parser.add_subparsers(dest="command", required=True)
     jobs = commands.add_parser("jobs", help="list the named jobs, or describe one")
     jobs.add_argument("job", nargs="?", choices=named_jobs(), metavar="JOB")
@@ -220,4 +221,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("signyard").setLevel(logging.INFO)
-    return options.action(SparkSession.getActiveSession() or open_session(), options)
+    spark = SparkSession.getActiveSession()
+    if spark is None:
+        spark = local_session(os.cpu_count()) if options.local else open_session()
+    return options.action(spark, options)

@@ -41,8 +41,9 @@ def salted_lookup(
     rows are costly to compute; whichever keys it names, the result is the same.
     """
     tasks = parallelism(rows.sparkSession)
-    key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
-    keys = (rows if keys_like is None else keys_like).select(key.alias("key")).coalesce(tasks)
+    typed = (f"CAST({name} AS {kind})" for name, kind in rows.select(*on).dtypes)
+    key = f"xxhash64({', '.join(typed)})"
+    keys = (rows if keys_like is None else keys_like).selectExpr(f"{key} AS key").coalesce(tasks)
     sketch = f"approx_top_k(key, {HOT_ONE_IN}, {10 * HOT_ONE_IN})"
     [(total, frequent)] = keys.selectExpr("count(*)", sketch).collect()
     hot = {item: size for item, size in frequent if size > max(total / HOT_ONE_IN, ROWS_PER_SALT)}
@@ -50,7 +51,7 @@ def salted_lookup(
         return lookup(rows, table, on, how)
 
     salts = min(max(hot.values()) // ROWS_PER_SALT + 1, 4 * tasks)
-    shares = F.when(key.isin(*hot), salts).otherwise(1)
+    shares = F.expr(f"if({key} IN ({', '.join(map(str, hot))}), {salts}, 1)")
     dealt = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), shares))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
     return lookup(dealt, repeated, [*on, "_salt"], how).drop("_salt")

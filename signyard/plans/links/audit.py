@@ -73,7 +73,7 @@ def superseded(listings: DataFrame) -> DataFrame:
 
 def funnel(inventory: DataFrame, store: DataFrame, listings: DataFrame) -> DataFrame:
     """Per sheet: its distinct sites, and how many are profiled, listed, both, and linked."""
-    profiles = store.where("profile IS NOT NULL").selectExpr(
+    profiles = store.where("profile IS NOT NULL AND billboard_id <> ''").selectExpr(
         "billboard_id", "market_id", "true AS profiled", "false AS listed"
     )
     offers = listings.where("source_iid <> ''").selectExpr(

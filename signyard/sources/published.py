@@ -3,11 +3,11 @@
 Every write goes to a new numbered folder below the output's path and counts only once its
 marker file exists. A rerun therefore replaces an output without deleting anything, a failed job
 leaves the earlier state intact, and a job may read the state it is about to replace. One job
-writes to an output at a time; superseded folders are left to the storage's retention rules.
+writes to an output at a time; ``superseded`` tells an operator which folders can be deleted.
 """
 
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +43,15 @@ class _NumberedFolders:
             if self._folder.holds(f"{name}/{MARKER}"):
                 yield name[9:], f"{self.path}/{name}"
 
+    def _older_than(self, path: str | None) -> list[str]:
+        folders = (f"{self.path}/{name}" for name in self._names())
+        return [folder for folder in folders if path and folder < path]
+
+    def _read(self, schema: str, folders: Collection[str]) -> DataFrame:
+        if folders:
+            return self.spark.read.schema(schema).parquet(*folders)
+        return self.spark.range(0).selectExpr(f"inline(CAST(NULL AS array<struct<{schema}>>))")
+
     @contextmanager
     def _draft(self, label: str) -> Iterator[str]:
         number = max((int(name[:8]) for name in self._names()), default=0) + 1
@@ -60,6 +69,11 @@ class Published(_NumberedFolders):
         label, path = next(self._newest_first(), (None, None))
         return path if label == "edition" else None
 
+    def superseded(self) -> list[str]:
+        """The folders that no new reader will open."""
+        _, newest = next(self._newest_first(), (None, None))
+        return self._older_than(newest)
+
     def clear(self) -> None:
         """Withdraw the current edition, so that there is none."""
         with self._draft("cleared"):
@@ -110,8 +124,7 @@ class Journal(_NumberedFolders):
         parts: dict[str, str] = {}
         for label, path in self._newest_first():
             parts.setdefault(label, path)
-        rows = self.spark.read.schema(self.schema).parquet(*parts.values())
-        return rows if parts else rows.limit(0)
+        return self._read(self.schema, parts.values())
 
 
 class KeyedTable(_NumberedFolders):
@@ -155,19 +168,20 @@ class KeyedTable(_NumberedFolders):
     def read(self) -> DataFrame:
         """The newest row of every key."""
         full, changes = self._live_folders()
-        reader = self.spark.read.schema(self.schema)
+        copy = self._read(self.schema, full)
         if not changes:
-            return reader.parquet(*full)
-        changed = reader.parquet(*changes)
-        columns = changed.columns
+            return copy
+        changed = self._read(self.schema, changes)
+        untouched = copy.join(changed, self.keys, "left_anti")
         if len(changes) > 1:
-            newest = F.max_by(F.struct(*columns), "_metadata.file_path").alias("row")
+            newest = F.max_by(F.struct(*copy.columns), "_metadata.file_path").alias("row")
             changed = changed.groupBy(*self.keys).agg(newest).select("row.*")
-        if not full:
-            return changed
-        untouched = reader.parquet(*full).join(reader.parquet(*changes), self.keys, "left_anti")
         return changed.unionByName(untouched)
 
+    def superseded(self) -> list[str]:
+        """The folders that no new reader will open: those before the last full copy."""
+        return self._older_than(max(self._live_folders()[0], default=None))
+
     def _live_folders(self) -> tuple[list[str], list[str]]:
         """The last full copy, if any, and the changes since."""
         changes = []

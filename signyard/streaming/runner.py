@@ -44,5 +44,6 @@ def keep_current(
     There is no watermark: a late row counts however late it is, at the price of state for every
     key seen.
     """
-    table = KeyedTable(aggregate.sparkSession, f"{out_dir}/current", aggregate.schema, keys)
+    schema = ", ".join(f"{name} {kind}" for name, kind in aggregate.dtypes)
+    table = KeyedTable(aggregate.sparkSession, f"{out_dir}/current", schema, keys)
     return start_stream(aggregate, lambda rows, _: table.upsert(rows), out_dir, interval), table

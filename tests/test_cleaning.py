@@ -73,6 +73,21 @@ def test_rules_can_read_other_vendor_conventions(spark):
     assert read.select("lat", "lon", "width_ft", "height_ft").collect() == [(12.9, 77.6, 30, 15)]
 
 
+def test_only_misplaced_rows_of_swapped_uploads_are_corrected(spark, tmp_path):
+    swapped = {"latitude": "77", "longitude": "12"}
+    remote = {"latitude": "78", "longitude": "13"}
+    rows = sites(swapped, swapped, {}, remote, {"upload_id": 2}, {"upload_id": 2, **swapped})
+    folder = deliver(tmp_path, site_rows=rows, places=[{"place_id": 1, "lat": 12.001, "lon": 77.0}])
+    verdicts = queries.audit_coordinate_order(spark, folder)
+    assert values(verdicts, *verdicts.columns) == {1: (4, 1, 2, "swapped"), 2: (2, 1, 1, "unknown")}
+    corrected = queries.correct_swapped_positions(spark, folder)
+    assert values(corrected, "row_id", "lat", "lon", "confirmed") == {
+        0: (12, 77, True),
+        1: (12, 77, True),
+        3: (13, 78, False),
+    }
+
+
 def as_raw_row(record):
     row = {"location": record.get("address"), "image_urls": record.get("image_url"), **record}
     locality = record.get("locality")

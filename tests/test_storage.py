@@ -25,6 +25,7 @@ def test_a_failed_write_leaves_the_earlier_edition(spark, tmp_path):
 
     output.replace(output.read().selectExpr("id + 10 AS id"))
     assert ids(output.read()) == [10, 11, 12]
+    assert [Path(folder).name[7] for folder in output.superseded()] == ["1", "2"]
     output.clear()
     assert output.current() is None
     assert (tmp_path / "notes.txt").exists()
@@ -48,6 +49,8 @@ def test_a_keyed_table_keeps_the_newest_rows_through_compaction(spark, tmp_path)
         table.upsert(spark.range(step, step + 2).selectExpr("id", f"{step} AS step"))
         expected |= dict.fromkeys([step, step + 1], step)
         assert values(table.read(), "id", "step") == expected
+    in_use = {str(Path(name.removeprefix("file:")).parent) for name in table.read().inputFiles()}
+    assert set(table.superseded()) == set(map(str, tmp_path.iterdir())) - in_use
 
 
 def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
