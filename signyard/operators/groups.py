@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from signyard.session import parallelism
 
+BROADCAST_BYTES = 8 << 20
+# A slice spans 4,096 positions.
 SLICE_BITS = 12
 MAX_SLICES = 1 << 16
 # A key is salted if it holds at least one in this many rows, and enough of them to matter.
@@ -14,6 +16,12 @@ HOT_ONE_IN = 200
 ROWS_PER_SALT = 5_000
 
 
+def is_small(table: DataFrame) -> bool:
+    """Measure whether a table may be sent to every executor."""
+    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    return (table.select(size).first()[0] or 0) <= BROADCAST_BYTES
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table by key, with null equal to null.
 

@@ -2,20 +2,20 @@
 
 A window partitioned by sheet or run sorts the whole group in one task. Here a group is cut into
 blocks of neighbouring positions instead. Each block is scanned on its own and is told what the
-blocks before it add up to, which takes a window over just one summary row per block.
-Positions should therefore be mostly dense, as row ids and line numbers are; ``with_position``
-makes dense ones from any order.
+blocks before it add up to. That is the same problem again, with one summary row per block, and is
+solved the same way, so even widely spaced positions leave only a short window over the group.
 """
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signyard.sources.workspace import materialize
 
-# A block spans 16,384 positions.
-BLOCK_BITS = 14
+# The low bits of a position that each level of blocks leaves out: 16,384 positions make a block,
+# and about four million blocks a region.
+LEVEL_BITS = {"_block": 14, "_region": 36}
 
 
 def running(
@@ -34,32 +34,36 @@ def running(
     """
     totals, latest = totals or {}, latest or {}
     position = position.cast("long")
-    block = [*by, "_block"]
-    added = {"_position": position, "_block": F.shiftright(position, BLOCK_BITS)}
-    # The join below would filter just one reading of the rows, which then could share no shuffle.
-    is_placed = " AND ".join(f"{name} IS NOT NULL" for name in block)
-    placed = rows.withColumns({**added, **totals, **latest}).where(is_placed)
-
-    summaries = placed.groupBy(*block).agg(
-        *(F.sum(name).alias(name) for name in totals),
-        *(F.expr(f"max_by({name}, nvl2({name}, _position, NULL)) AS {name}") for name in latest),
-    )
-    carried = _scanned(_frame(by, "_block", inclusive=False), totals, latest)
-    earlier = summaries.withColumns(carried).select(*block, F.struct(*carried).alias("_earlier"))
-
-    inside = _scanned(_frame(block, "_position", inclusive), totals, latest)
-    combined = {name: inside[name] + F.col(f"_earlier.{name}") for name in totals}
-    combined |= {name: F.coalesce(inside[name], f"_earlier.{name}") for name in latest}
-    scanned = placed.join(earlier, block, "left").withColumns(combined)
-    return scanned.drop("_position", "_block", "_earlier")
-
-
-def _frame(by: Sequence[str], order: str, inclusive: bool) -> WindowSpec:
+    levels = {name: F.shiftright(position, bits) for name, bits in LEVEL_BITS.items()}
+    # The joins below would filter only some readings of the rows, which then share no shuffle.
+    is_placed = " AND ".join(f"{name} IS NOT NULL" for name in [*by, *levels])
+    placed = rows.withColumns({"_position": position, **levels, **totals, **latest})
+
+    def scan(parts: DataFrame, order: Sequence[str], inclusive: bool) -> DataFrame:
+        place, *coarser = order
+        unit = [*by, *coarser]
+        inside = _scanned(unit, place, inclusive, totals, latest)
+        if not coarser:
+            return parts.withColumns(inside)
+        summaries = parts.groupBy(*unit).agg(
+            *(F.sum(name).alias(name) for name in totals),
+            *(F.expr(f"max_by({name}, nvl2({name}, {place}, NULL)) AS {name}") for name in latest),
+        )
+        carried = F.struct(*inside).alias("_earlier")
+        earlier = scan(summaries, coarser, inclusive=False).select(*unit, carried)
+        combined = {name: inside[name] + F.col(f"_earlier.{name}") for name in totals}
+        combined |= {name: F.coalesce(inside[name], f"_earlier.{name}") for name in latest}
+        return parts.join(earlier, unit, "left").withColumns(combined).drop("_earlier")
+
+    scanned = scan(placed.where(is_placed), ["_position", *levels], inclusive)
+    return scanned.drop("_position", *levels)
+
+
+def _scanned(
+    by: Sequence[str], order: str, inclusive: bool, totals: Iterable[str], latest: Iterable[str]
+) -> dict[str, Column]:
     ordered = Window.partitionBy(*by).orderBy(order)
-    return ordered.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-
-
-def _scanned(frame: WindowSpec, totals: Iterable[str], latest: Iterable[str]) -> dict[str, Column]:
+    frame = ordered.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     sums = {name: F.coalesce(F.sum(name).over(frame), F.lit(0)) for name in totals}
     return sums | {name: F.last(name, ignorenulls=True).over(frame) for name in latest}
 

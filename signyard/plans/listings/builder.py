@@ -80,16 +80,11 @@ def to_listings(
     Only the coordinates are required; any other absent site column takes its default. A sheet is
     ``exported`` whole or not at all.
     """
-    complete = _with_site_columns(sites)
-    blockers = group_totals(
-        with_category(complete, category_entries),
-        ["sheet_id"],
-        "row_id",
-        unknown_in_sheet=F.count_if(F.expr(IS_UNKNOWN_FORMAT)),
-    )
+    categorized = with_category(_with_site_columns(sites), category_entries)
+    unknown = F.count_if(F.expr(IS_UNKNOWN_FORMAT))
+    blockers = group_totals(categorized, ["sheet_id"], "row_id", unknown_in_sheet=unknown)
     return (
-        with_addresses(complete, addresses)
-        .transform(with_category, category_entries)
+        with_addresses(categorized, addresses)
         .transform(attach, blockers, ["sheet_id"], "row_id")
         .transform(with_texts, seller.currency)
         .withColumns(

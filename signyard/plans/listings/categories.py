@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from signyard.functions import ColumnOrName
 from signyard.functions.text import SPACE, has_text, or_empty, squeeze, strip
-from signyard.operators.groups import lookup
+from signyard.operators.groups import is_small, salted_lookup
 from signyard.operators.ordered import numbered
 from signyard.operators.spelling import within_edits
 
@@ -60,7 +60,9 @@ def categories_by_key(entries: DataFrame) -> DataFrame:
 def with_category(sites: DataFrame, entries: DataFrame) -> DataFrame:
     """Clean each site's format and add its ``category_id``, null if the map has none."""
     categories = categories_by_key(entries).select("format_key", "category_id")
-    return lookup(with_clean_format(sites), categories, ["format_key"])
+    if is_small(entries):
+        return with_clean_format(sites).join(F.broadcast(categories), "format_key", "left")
+    return salted_lookup(with_clean_format(sites), categories, ["format_key"], ["row_id"])
 
 
 def unknown_formats(categorized: DataFrame) -> DataFrame:

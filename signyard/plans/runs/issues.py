@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from signyard.functions.counts import counts_where
 from signyard.functions.text import SPACE, after, before, strip
 from signyard.functions.times import utc_hour
+from signyard.operators.copies import without_copies
 from signyard.operators.groups import top_rows
 from signyard.operators.ordered import running
 from signyard.plans.runs.progress import COMPLETE_MARK
@@ -70,7 +71,7 @@ def hourly_issue_counts(lines: DataFrame) -> DataFrame:
         warnings="kind = 'warning'",
         runs="kind = 'run'",
     )
-    return marks.distinct().groupBy("window_start").agg(*counters)
+    return without_copies(marks).groupBy("window_start").agg(*counters)
 
 
 def announced_facts(lines: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signyard.functions.numbers import captured, whole_percent
+from signyard.operators.copies import without_copies
 from signyard.operators.ordered import running
 
 COMPLETE_MARK = "PIPELINE_COMPLETE >>>"
@@ -27,19 +28,10 @@ def progress_lines(lines: DataFrame, *keep: str) -> DataFrame:
         value = captured("line", pattern).try_cast("long")
         return F.when(F.col("kind") == kind, value).alias(name)
 
-    return (
-        lines.withColumn("kind", F.coalesce(*kinds))
-        .where("kind IS NOT NULL")
-        .select(
-            "run_id",
-            "line_no",
-            "kind",
-            *keep,
-            *(stated("batch", name, pattern) for name, pattern in TOTALS.items()),
-            *(stated("progress", name, pattern) for name, pattern in READINGS.items()),
-        )
-        .distinct()
-    )
+    telling = lines.withColumn("kind", F.coalesce(*kinds)).where("kind IS NOT NULL")
+    totals = (stated("batch", name, pattern) for name, pattern in TOTALS.items())
+    readings = (stated("progress", name, pattern) for name, pattern in READINGS.items())
+    return without_copies(telling.select("run_id", "line_no", "kind", *keep, *totals, *readings))
 
 
 def _with_percent(counters: DataFrame) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from signyard.functions.times import stamp
 from signyard.operators.calls import CallPolicy, Service
-from signyard.plans.profiles.batches import mark_stored, plan_batches, profile_input, to_requests
+from signyard.plans.profiles.batches import plan_batches, profile_input, to_requests
 from signyard.plans.profiles.replies import CALL, site_answers, with_answers
 from signyard.plans.profiles.results import outcomes_per_row
 from signyard.plans.profiles.services import PROFILE_POLICY, send_batches
 from signyard.plans.profiles.store import ARRIVAL_ORDER, ProfileStore, last_successes
 from signyard.sources.published import Journal
+from signyard.sources.workspace import materialize
 from signyard.streaming.runner import start_stream
 
 RESULT_SCHEMA = (
@@ -60,10 +61,11 @@ class EnrichmentStream:
 def _enrich(
     sites: DataFrame, skip: DataFrame | None, service: Service, policy: CallPolicy, label: str
 ) -> DataFrame:
-    requests = to_requests(plan_batches(sites, skip), id_prefix=f"{label}-")
-    sent = outcomes_per_row(send_batches(requests, service, policy))
-    skipped = mark_stored(sites, skip).where("skipped")
-    skipped = skipped.selectExpr("row_id", "sheet_id", "billboard_id", "'skipped' AS status")
+    plan = materialize(plan_batches(sites, skip))
+    sent = outcomes_per_row(send_batches(to_requests(plan, f"{label}-"), service, policy))
+    skipped = plan.where("skipped").selectExpr(
+        "row_id", "sheet_id", "billboard_id", "'skipped' AS status"
+    )
     results = sent.unionByName(skipped, allowMissingColumns=True)
     return results.withColumn("computed_at", stamp(None))
 

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from signyard.operators import groups
 from signyard.plans.addresses.cache import CACHE_SCHEMA
 from signyard.plans.intake.queries import read_listing_sheets
 from signyard.plans.listings import builder, queries
@@ -49,6 +50,13 @@ def test_only_sheets_with_known_categories_are_exported(spark, tmp_path):
     assert list(map(tuple, output.read("missing_categories").collect())) == [(2, "Wall_Wrap", 1)]
 
 
+def test_a_category_map_too_large_to_broadcast_gives_the_same(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(groups, "BROADCAST_BYTES", 100)
+    monkeypatch.setattr(groups, "ROWS_PER_SALT", 2)
+    categorized = queries.assign_categories(spark, awkward_dir)
+    assert_same_rows(categorized, sql_rows("assign_categories", awkward_dir))
+
+
 def test_coordinates_are_the_only_required_columns(spark):
     schema = "sheet_id long, row_id long, lat double, lon double"
     bare = frame(spark, schema, [{"sheet_id": 1, "row_id": 1}])

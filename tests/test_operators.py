@@ -87,6 +87,7 @@ def test_salting_changes_no_result(spark, monkeypatch, how):
 def test_running_values_carry_across_blocks(spark, inclusive):
     draw = random.Random(1)
     positions = [*draw.sample(range(-300_000, 300_000), 600), -(2**63), 2**63 - 1]
+    positions += draw.sample(range(2**20, 2**40), 300)
     rows = [
         {"g": draw.choice("aabc"), "at": at, "v": draw.choice([None] * 9 + [at % 7])}
         for at in positions
