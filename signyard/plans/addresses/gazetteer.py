@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from signyard.functions.sphere import on_globe, to_point
 from signyard.functions.text import empty_as_null
-from signyard.operators.groups import lookup
+from signyard.operators.groups import salted_lookup
 from signyard.operators.proximity import nearest
+from signyard.sources.workspace import materialize
 
 SEARCH_RADIUS_M = 250.0
 
@@ -29,7 +30,8 @@ def nearest_places(
 ) -> DataFrame:
     """``nearest_place_ids`` with each place's name, street, area and city."""
     details = places.select("place_id", "name", "street", "area", "city")
-    return lookup(nearest_place_ids(sites, places, radius_m, per), details, ["place_id"])
+    found = materialize(nearest_place_ids(sites, places, radius_m, per))
+    return salted_lookup(found, details, ["place_id"], ["lat", "lon"])
 
 
 def gazetteer_address_table(
