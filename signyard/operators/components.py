@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame, small_graph: int = SMALL_GRAPH_EDGES)
     for seed in count():
         merged = materialize(_lowest_neighbour(edges, seed))
         merges.append(merged)
-        edges = materialize(_contract(edges, merged))
+        edges = materialize(_merged_edges(edges, merged))
         if edges.count() <= small_graph:
             break
 
@@ -47,7 +47,7 @@ def _lowest_neighbour(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.expr(f"min_by(parent, xxhash64(parent, {seed})) AS parent"))
 
 
-def _contract(edges: DataFrame, merged: DataFrame) -> DataFrame:
+def _merged_edges(edges: DataFrame, merged: DataFrame) -> DataFrame:
     moved = edges
     for end in "ab":
         parents = merged.toDF(end, f"new_{end}")

@@ -1,4 +1,4 @@
-"""Catching uploads whose latitude and longitude were read the wrong way round.
+"""Catching uploads whose latitude and longitude were read in the wrong order.
 
 Such positions pass validation and put whole files on another continent. Real sites stand near
 known places, so both readings of every position are tested against a gazetteer.

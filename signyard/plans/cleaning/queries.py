@@ -175,7 +175,7 @@ def audit_coordinate_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def correct_swapped_positions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the rows of uploads that were read the wrong way round their true position.
+    """Give the rows of uploads that were read with exchanged axes their true position.
 
     Only the rows to correct are returned. One that already lies near a place is left alone, since
     an upload may mix both orders.

@@ -46,7 +46,7 @@ def local_session(cores: int = 8, memory: str = "8g") -> SparkSession:
         {
             "spark.master": f"local[{cores},2]",
             "spark.driver.memory": memory,
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": str(cores),
             # Parsing costs much per byte, so even small inputs are worth all cores.
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
