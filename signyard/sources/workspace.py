@@ -33,6 +33,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new, empty folder that lasts until the enclosing ``scratch_scope`` or application ends."""
+    path = new_folder(spark, purpose)
+    folder = ScratchFolder(spark, path)
+    if (scope := _scoped_scratch.get()) is not None:
+        scope.append(folder)
+    return path
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table and read them back.
 
@@ -40,10 +49,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     it needs. The table lasts until the enclosing ``scratch_scope`` or the application ends.
     """
     spark = rows.sparkSession
-    path = new_folder(spark, "scratch")
-    folder = ScratchFolder(spark, path)
-    if (scope := _scoped_scratch.get()) is not None:
-        scope.append(folder)
+    path = scratch_folder(spark, "scratch")
     rows.write.mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
