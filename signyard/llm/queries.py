@@ -3,7 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signyard.llm import bpe, mixing, quality, token_shards
+from signyard.llm import (
+    bpe,
+    chat,
+    embeddings,
+    jaccard,
+    language,
+    licenses,
+    mixing,
+    quality,
+    token_shards,
+    toxicity,
+)
 from signyard.llm.tables import read_corpus
 from signyard.sources.workspace import materialize, scratch_folder
 
@@ -51,9 +62,49 @@ def write_token_shards(
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
+def link_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the documents that share 90% of their three-word shingles, directly or in a chain."""
+    return jaccard.link_similar(read_corpus(spark, data_dir), width=3, threshold=0.9)
+
+
+def chat_windows(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """All conversations as training windows with their loss masks."""
+    turns = read_corpus(spark, data_dir, "conversations")
+    return chat.format_conversations(turns, tokenizer=tokenizer)
+
+
 def judge_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's rule counts, its source's shrunk failure rate, and whether it is kept."""
     measured = quality.measure(read_corpus(spark, data_dir))
     judged = quality.judge(materialize(measured.select("doc_id", "source", *quality.MEASURES)))
     reasons = ("rule_failed", "source", "host_failure_rate", "host_rejected")
     return judged.select("doc_id", *quality.MEASURES, "base_failed", "kept", *reasons)
+
+
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known licences that each document is or carries, and what they allow."""
+    return licenses.scan(read_corpus(spark, data_dir))
+
+
+def link_similar_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the vectors that have a cosine of 0.9 or more, and keep the first of each group."""
+    return embeddings.link_embeddings(read_corpus(spark, data_dir, "embeddings"), threshold=0.9)
+
+
+def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that never saw the third of them that is held out."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    docs = read_corpus(spark, data_dir).withColumn("held_out", held_out)
+    model = language.train(docs.where("NOT held_out"))
+    return language.identify(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def flag_toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is spam and, knowing that, whether it is toxic.
+
+    These are the two categories that the labels offer; spam is what they call low quality.
+    """
+    docs = read_corpus(spark, data_dir)
+    labels = read_corpus(spark, data_dir, "labels").withColumn("spam", 1 - F.col("quality"))
+    flagged = toxicity.classify(docs, toxicity.train(docs, labels, ["spam", "toxic"]))
+    return flagged.select("doc_id", "toxic", "toxic_score", "spam_score")

@@ -14,5 +14,13 @@ COLUMNS = {
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """Read a whole table with its stored types, leaving out columns that are not its own."""
-    stored = read_as_stored(spark, data_dir, name)
-    return stored.select(*(column for column in COLUMNS[name] if column in stored.columns))
+    return _own_columns(read_as_stored(spark, data_dir, name), name)
+
+
+def document_columns(docs: DataFrame) -> DataFrame:
+    """Documents without the columns that an operator or their producer has added."""
+    return _own_columns(docs, "documents")
+
+
+def _own_columns(rows: DataFrame, table: str) -> DataFrame:
+    return rows.select(*(column for column in COLUMNS[table] if column in rows.columns))
