@@ -26,8 +26,8 @@ PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡«»¿‘’“”„…"
 STEM_LENGTHS = (5, 7)
 # A model weighs at most this many features, each at least so strongly tied to its category.
 MAX_CUES = 1000
-MIN_EVIDENCE = 8.0
-_L1, _L2, _STEPS = 0.05, 0.01, 300
+MIN_EVIDENCE = 12.0
+_L1, _L2, _STEPS = 0.01, 0.03, 300
 
 
 @dataclass(frozen=True)
