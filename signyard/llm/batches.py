@@ -6,13 +6,14 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 # The bytes of text, or elements of lists, that a step gets at once. A longer value comes whole.
 SLICE_SIZE = 2 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Step = Callable[[pa.Array], Sequence]
 
@@ -22,11 +23,18 @@ def whole_text(column: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Send Python 8 MB at a time, unless the session has chosen a size of its own."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 4 * SLICE_SIZE)
+
+
 def with_computed(rows: DataFrame, source: Column, step: Step, schema: str) -> DataFrame:
     """Add the columns of ``schema``, which ``step`` computes from slices of the ``source`` column.
 
     Only that column is sent to Python. Columns that bear the new names already are replaced.
     """
+    bound_batches(rows.sparkSession)
     added = StructType.fromDDL(schema)
     fields = list(to_arrow_type(added))
 
@@ -77,6 +85,12 @@ def as_lists(values: np.ndarray, sizes: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets_of(sizes), pa.int32()), values)
 
 
+def as_binaries(content: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The bytes of an array as consecutive binary values of the given sizes."""
+    buffers = [None, pa.array(offsets_of(sizes), pa.int32()).buffers()[1], pa.py_buffer(content)]
+    return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
+
+
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts end to end, without copying them, and each text's offset."""
     _, offsets, content = (texts := texts.cast(pa.large_binary())).buffers()

@@ -71,7 +71,7 @@ def link_embeddings(
         F.concat_ws(":", F.size("embedding"), "cell").alias("cell"),
         (F.col("cell") == F.col("home_cell")).alias("home"),
         F.greatest(F.size("embedding"), F.lit(VECTOR_WEIGHT)).alias("weight"),
-        *("node", "copies", "embedding"),
+        *("node", "first_id", "copies", "embedding"),
     )
     tiled = in_tiles(members, BLOCK_COMPONENTS)
     links = link_tiles(tiled, lambda tile: _comparer(tile, threshold), rows_at_once=128)

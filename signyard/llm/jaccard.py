@@ -4,9 +4,10 @@
    similar texts are sure to name a common one (Chaudhuri, Ganti and Kaushik, 2006).
 2. The texts that name one shingle gather at the first of them, their anchor. Those of an anchor
    are banded by size, since sets of very different sizes cannot be similar, and cut into tiles.
-3. In a tile each set gets a hashed bitmap. The bits in which two bitmaps differ bound the overlap
-   from above (Sandes, Teodoro and Melo, "Bitmap filter", 2020), and only pairs that the bound
-   lets through have their sorted shingles intersected.
+3. A tile first gets only a hashed bitmap of each set. The bits in which two bitmaps differ bound
+   the overlap from above (Sandes, Teodoro and Melo, "Bitmap filter", 2020).
+4. Only for pairs that the bound lets through do the texts follow, and their sorted shingles are
+   intersected.
 
 No step drops a similar pair. Shingles are compared by their 64-bit hashes.
 """
@@ -22,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signyard.llm.batches import (
+    as_binaries,
     as_lists,
     offsets_of,
     owners_of,
@@ -30,7 +32,7 @@ from signyard.llm.batches import (
     whole_text,
     with_computed,
 )
-from signyard.llm.joins import BROADCAST_KEYS, broadcast_if_few, digest_of
+from signyard.llm.joins import BROADCAST_KEYS, broadcast_if_few, digest_of, join_back
 from signyard.llm.tiles import (
     Compare,
     classes_of,
@@ -38,9 +40,11 @@ from signyard.llm.tiles import (
     in_tiles,
     link_tiles,
     ordered_pairs,
+    prune_tiles,
+    with_copies,
 )
 from signyard.llm.words import hash_strings, hash_windows, split_words
-from signyard.operators.groups import salted_lookup, top_rows
+from signyard.operators.groups import top_rows
 from signyard.sources.workspace import materialize
 
 # The largest set of a band is this many times its smallest.
@@ -48,6 +52,7 @@ BAND_RATIO = 1.5
 # A tile's block holds about this many shingles, with every text counted as at least so many.
 BLOCK_SHINGLES = 1 << 18
 TEXT_WEIGHT = 1 << 8
+_ROWS_AT_ONCE = 32
 # The most repeated shingles are noted in a hashed table of fixed size, 4 MB, for every executor.
 COMMON_SHINGLES = 1 << 19
 _SLOTS = 1 << 22
@@ -65,21 +70,20 @@ def link_similar(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Dat
     Every row is a document, also if it repeats another or its id. A null id links like any other
     but names no component. Other columns are ignored, and no rows give no rows.
     """
-    rows = docs.select("doc_id", whole_text().alias("text"))
-    members = materialize(rows.select("doc_id", digest_of(F.col("text")).alias("digest")))
-    classes = _text_classes(rows, width, threshold)
-    return salted_lookup(members, classes, ["digest"], ["doc_id"]).selectExpr(
+    rows = _with_digests(docs)
+    classes = with_copies(_text_classes(rows, width, threshold), rows.drop("text"), "doc_id")
+    return classes.selectExpr(
         "doc_id",
-        "coalesce(n_shingles, 0) AS n_shingles",
-        "coalesce(component_id, doc_id) AS component_id",
-        "coalesce(n_links, 0) AS n_links",
+        "n_shingles",
+        "if(n_shingles > 0, component_id, doc_id) AS component_id",
+        "if(n_shingles > 0, n_links, 0) AS n_links",
     )
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """Keep one row of each component of ``link_similar``, that of the lowest id, unchanged."""
-    classes = _text_classes(docs.select("doc_id", whole_text().alias("text")), width, threshold)
-    grouped = classes.where("n_links > 0").select("digest", "first_id", "leads")
+    classes = _text_classes(_with_digests(docs), width, threshold)
+    grouped = classes.where("n_shingles > 0 AND n_links > 0").select("digest", "first_id", "leads")
     grouped = broadcast_if_few(materialize(grouped))
     same_text = digest_of(whole_text()) == grouped["digest"]
     is_first = same_text & grouped["leads"] & docs["doc_id"].eqNullSafe(grouped["first_id"])
@@ -88,27 +92,30 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     return docs.join(grouped, same_text, "left_anti").union(firsts.drop("_text", "_repeat"))
 
 
+def _with_digests(docs: DataFrame) -> DataFrame:
+    rows = docs.select("doc_id", whole_text().alias("text"))
+    return rows.withColumn("digest", digest_of(F.col("text")))
+
+
 def _text_classes(rows: DataFrame, width: int, threshold: float) -> DataFrame:
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need a word, and the threshold must be above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(10**6)
     commonness = rows.sparkSession.sparkContext.broadcast(_commonness(rows, width))
-    rows = rows.withColumn("digest", digest_of(F.col("text")))
     sketched = with_computed(
         rows,
         F.col("text"),
-        lambda texts: _rarest_shingles(texts, width, least, commonness.value),
-        "n_shingles long, rarest array<long>",
+        lambda texts: _sketches(texts, width, least, commonness.value),
+        "n_shingles long, rarest array<long>, bitmap binary",
     )
-    items = distinct_items(sketched.where("n_shingles > 0"), "doc_id", "n_shingles", "rarest")
-    items = materialize(items)
+    items = materialize(distinct_items(sketched, "doc_id", "n_shingles", "rarest", "bitmap"))
 
-    anchored = _anchors(items).join(items.drop("rarest", "first_id"), "node")
-    members = materialize(_in_bands(anchored, least))
-    tiled = materialize(in_tiles(members, BLOCK_SHINGLES))
-    filled = tiled.join(_texts_of(rows, tiled), "digest").drop("digest")
-    links = link_tiles(filled, lambda tile: _comparer(tile, width, least), rows_at_once=32)
-    return classes_of(items.drop("rarest"), links)
+    anchored = _anchors(items, least).join(items.drop("rarest"), "node")
+    tiled = in_tiles(_in_bands(materialize(anchored), least), BLOCK_SHINGLES)
+    hopeful = materialize(prune_tiles(tiled, lambda tile: _screen(tile, least), _ROWS_AT_ONCE))
+    filled = hopeful.join(_texts_of(rows, hopeful), "digest")
+    links = link_tiles(filled, lambda tile: _comparer(tile, width, least), _ROWS_AT_ONCE)
+    return classes_of(items.drop("rarest", "bitmap"), links)
 
 
 def _commonness(rows: DataFrame, width: int) -> np.ndarray:
@@ -133,20 +140,31 @@ def _commonness(rows: DataFrame, width: int) -> np.ndarray:
     return table
 
 
-def _anchors(items: DataFrame) -> DataFrame:
-    """Per text, the first text of each rare shingle that it names together with others."""
-    named = items.select("node", F.explode("rarest").alias("shingle"))
+def _anchors(items: DataFrame, least: Fraction) -> DataFrame:
+    """Per text, the anchors of the shingles that it names together with others.
+
+    The texts of a shingle part where one is too small for the next, and a lone one needs no anchor.
+    """
+    named = items.selectExpr("node", "int(n_shingles) AS size", "explode(rarest) AS shingle")
     is_common = F.shiftright("shingle", _COMMON_SHIFT) > 0
-    sharing = Window.partitionBy("shingle")
-    rare = named.where(~is_common).withColumns(
-        {"anchor": F.min("node").over(sharing), "last": F.max("node").over(sharing)}
-    )
+
+    def are_apart(smaller: Column, larger: Column) -> Column:
+        too_small = smaller.cast("long") * least.denominator < larger.cast("long") * least.numerator
+        return F.coalesce(too_small, F.lit(True))
+
+    by_size, size = Window.partitionBy("shingle").orderBy("size", "node"), F.col("size")
+    ends = {
+        "opens": are_apart(F.lag(size).over(by_size), size),
+        "closes": are_apart(size, F.lead(size).over(by_size)),
+    }
+    opener = F.last(F.when(F.col("opens"), F.col("node")), ignorenulls=True).over(by_size)
+    rare = named.where(~is_common).withColumns(ends).where("NOT (opens AND closes)")
     # Texts with hardly anything of their own must name common shingles, which may be hot keys.
     common = named.where(is_common)
-    ends = common.groupBy("shingle").agg(F.min("node").alias("anchor"), F.max("node").alias("last"))
-    shared = rare.unionByName(salted_lookup(common, ends, ["shingle"], ["node"]))
-    anchors = F.sort_array(F.collect_set("anchor")).alias("anchors")
-    return shared.where("anchor < last").groupBy("node").agg(anchors)
+    firsts = common.groupBy("shingle").agg(F.min("node").alias("anchor"), F.count("*").alias("n"))
+    common = join_back(common, firsts.where("n > 1").drop("n"), "shingle", ["node"], "inner")
+    shared = rare.select("node", opener.alias("anchor")).union(common.select("node", "anchor"))
+    return shared.groupBy("node").agg(F.sort_array(F.collect_set("anchor")).alias("anchors"))
 
 
 def _in_bands(anchored: DataFrame, least: Fraction) -> DataFrame:
@@ -166,7 +184,7 @@ def _in_bands(anchored: DataFrame, least: Fraction) -> DataFrame:
         (F.col("band") == own).alias("home"),
         F.greatest("n_shingles", F.lit(TEXT_WEIGHT)).alias("weight"),
         F.slice("anchors", 1, F.col("place")).alias("earlier"),
-        *("node", "digest", "copies"),
+        *("node", "first_id", "digest", "copies", "n_shingles", "bitmap"),
     )
 
 
@@ -197,50 +215,60 @@ def _as_sets(values: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndar
     return np.delete(values, repeats), np.diff(offsets - np.searchsorted(repeats, offsets))
 
 
-def _rarest_shingles(
-    texts: pa.Array, width: int, least: Fraction, commonness: np.ndarray
-) -> Sequence:
-    """Each set's size, and one more of its first shingles than a similar set can lack."""
-    hashes, lengths, sizes = _shingles(texts, width)
+def _sketches(texts: pa.Array, width: int, least: Fraction, commonness: np.ndarray) -> Sequence:
+    """Each set's size, one more of its rarest shingles than a similar set can lack, its bitmap."""
+    hashes, lengths, counts = _shingles(texts, width)
     ranks = commonness.take(hashes.view(np.int64) & (_SLOTS - 1)).astype(np.int64) << _COMMON_SHIFT
     ranks |= np.maximum(_LONGEST - lengths, 0) << _SHORT_SHIFT
     ranks |= (hashes >> np.uint64(64 - _SHORT_SHIFT)).view(np.int64)
-    ranks, sizes = _as_sets(ranks, sizes)
+    ranks, sizes = _as_sets(ranks, counts)
     can_lack = sizes * (least.denominator - least.numerator) // least.denominator
     named = np.minimum(can_lack + 1, sizes)
-    return sizes, as_lists(ranks[spans(offsets_of(sizes)[:-1], named)], named)
+    rarest = as_lists(ranks[spans(offsets_of(sizes)[:-1], named)], named)
 
+    # A bitmap has two to four bits per shingle, and a power of two in all, so it can be folded.
+    bits = 2 << np.frexp(np.maximum(sizes, 31))[1].astype(np.int64)
+    is_set = np.zeros(bits.sum(), bool)
+    starts, masks = offsets_of(bits)[:-1].repeat(counts), (bits - 1).repeat(counts)
+    is_set[starts + (hashes.view(np.int64) & masks)] = True
+    return sizes, rarest, as_binaries(np.packbits(is_set), bits // 8)
 
-def _comparer(tile: pa.RecordBatch, width: int, least: Fraction) -> Compare:
-    hashes, _, sizes = _shingles(tile["text"], width)
-    hashes, sizes = _as_sets(hashes, sizes)
-    bitmaps, shingles = _bitmaps(hashes, sizes), _SortedSets(hashes, sizes, relative=True)
-    earlier = tile["earlier"]
-    anchors = _SortedSets(earlier.flatten().to_numpy(), earlier.value_lengths().to_numpy())
 
-    def is_similar(total: np.ndarray, differing: np.ndarray) -> np.ndarray:
-        # Twice the overlap and twice the union.
-        return least.denominator * (total - differing) >= least.numerator * (total + differing)
+def _is_similar(total: np.ndarray, differing: np.ndarray, least: Fraction) -> np.ndarray:
+    """Less the differing shingles, two sizes add up to twice the overlap; with them, the union."""
+    return least.denominator * (total - differing) >= least.numerator * (total + differing)
+
+
+def _screen(tile: pa.RecordBatch, least: Fraction) -> Compare:
+    """Finds the pairs that count in this tile and that their bitmaps cannot rule out."""
+    sizes, earlier = tile["n_shingles"].to_numpy(), tile["earlier"]
+    anchors = _SortedSets(earlier.flatten().to_numpy(), earlier.value_lengths().to_numpy())
+    stored = [np.frombuffer(bitmap, np.uint64) for bitmap in tile["bitmap"].to_pylist()]
+    words = min(map(len, stored))
+    bitmaps = np.stack([np.bitwise_or.reduce(bitmap.reshape(-1, words)) for bitmap in stored])
 
     def compare(rows: slice, columns: slice) -> tuple[np.ndarray, np.ndarray]:
         bits = np.bitwise_count(bitmaps[rows, None] ^ bitmaps[columns]).sum(axis=2, dtype=np.int64)
-        may_link = is_similar(sizes[rows, None] + sizes[columns], bits)
+        may_link = _is_similar(sizes[rows, None] + sizes[columns], bits, least)
         a, b = ordered_pairs(may_link, rows, columns)
         counts_here = anchors.overlaps(a, b) == 0
-        a, b = a[counts_here], b[counts_here]
-        differing = shingles.sizes[a] + shingles.sizes[b] - 2 * shingles.overlaps(a, b)
-        linked = is_similar(sizes[a] + sizes[b], differing)
-        return a[linked], b[linked]
+        return a[counts_here], b[counts_here]
 
     return compare
 
 
-def _bitmaps(hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """A bit per hashed shingle, in maps just wide enough for the tile's band."""
-    bits = 64 * (int(sizes.max()) // 32 + 1)
-    is_set = np.zeros((len(sizes), bits), bool)
-    is_set[owners_of(sizes), hashes % np.uint64(bits)] = True
-    return np.packbits(is_set, axis=1).view(np.uint64)
+def _comparer(tile: pa.RecordBatch, width: int, least: Fraction) -> Compare:
+    hashes, _, sizes = _shingles(tile["text"], width)
+    hashes, sizes = _as_sets(hashes, sizes)
+    screen, shingles = _screen(tile, least), _SortedSets(hashes, sizes, relative=True)
+
+    def compare(rows: slice, columns: slice) -> tuple[np.ndarray, np.ndarray]:
+        a, b = screen(rows, columns)
+        differing = shingles.sizes[a] + shingles.sizes[b] - 2 * shingles.overlaps(a, b)
+        linked = _is_similar(sizes[a] + sizes[b], differing, least)
+        return a[linked], b[linked]
+
+    return compare
 
 
 class _SortedSets:
@@ -266,7 +294,8 @@ class _SortedSets:
         for start, end in runs_of(self.sizes[a], 1 << 18) if len(self._keys) else ():
             left, right = a[start:end], b[start:end]
             sizes = self.sizes[left]
-            sought = self._keys[spans(self._offsets[left], sizes)] + (right - left << 32).repeat(sizes)
+            sought = self._keys[spans(self._offsets[left], sizes)]
+            sought += ((right - left) << 32).repeat(sizes)
             found = self._keys.take(np.searchsorted(self._keys, sought), mode="clip") == sought
             shared[start:end] = np.diff(offsets_of(found)[offsets_of(sizes)])
         return shared

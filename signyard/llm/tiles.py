@@ -14,10 +14,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from signyard.llm.joins import join_back
+from signyard.llm.batches import bound_batches
+from signyard.llm.joins import broadcast_if_few, join_back
 from signyard.operators.components import connected_components
-from signyard.operators.groups import salted_lookup
 from signyard.session import parallelism
 from signyard.sources.workspace import materialize
 
@@ -31,7 +32,7 @@ def distinct_items(rows: DataFrame, id_column: str, *carried: str) -> DataFrame:
     Copies are merged before the shuffle too, so a huge group of them costs one row per task.
     """
     items = rows.groupBy("digest").agg(
-        F.min(id_column).alias("first_id"),
+        F.min(id_column).cast("long").alias("first_id"),
         F.count("*").alias("copies"),
         *(F.first(name).alias(name) for name in carried),
     )
@@ -65,33 +66,47 @@ def in_tiles(members: DataFrame, capacity: int) -> DataFrame:
     )
 
 
-def link_tiles(
+def prune_tiles(
     tiled: DataFrame, comparer: Callable[[pa.RecordBatch], Compare], rows_at_once: int
 ) -> DataFrame:
-    """Compare within each tile: per linked ``node``, its ``links`` and a connected ``root``."""
+    """Keep only the rows that a cheap comparison pairs with some other row of their tile."""
 
-    def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (_links(tile, comparer(tile), rows_at_once) for tile in _tiles(batches))
-        for some in batched(found, 256):
-            yield pa.record_batch(list(np.hstack(some)), names=["node", "root", "links"])
+    def paired(tile: pa.RecordBatch) -> pa.RecordBatch:
+        compare, is_paired = comparer(tile), np.zeros(len(tile), bool)
+        for rows, columns in _ranges(tile, rows_at_once):
+            is_paired[np.concatenate(compare(rows, columns))] = True
+        return tile.filter(is_paired)
 
-    spread = tiled.repartition(parallelism(tiled.sparkSession), "tile")
-    ordered = spread.sortWithinPartitions("tile", "section")
-    return ordered.mapInArrow(link, "node long, root long, links long")
+    return _per_tile(tiled, paired, tiled.schema)
+
+
+def link_tiles(
+    tiled: DataFrame, comparer: Callable[[pa.RecordBatch], Compare], rows_at_once: int
+) -> DataFrame:
+    """Compare within each tile: per linked ``node``, its ``links`` and a connected ``root``."""
+    schema = "node long, first_id long, root long, links long"
+    return _per_tile(tiled, lambda tile: _links(tile, comparer(tile), rows_at_once), schema)
 
 
 def classes_of(items: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``n_links``, ``component_id`` and whether the item ``leads`` its component."""
-    links = materialize(links)
-    degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
-    components = connected_components(links.where("node <> root").toDF("a", "b", "links"))
-    named = items.select("node", "first_id", "digest")
-    linked = materialize(named.join(degrees, "node").join(components, "node"))
+    """Add ``n_links``, ``component_id`` and whether the item ``leads`` its component.
+
+    The tiles have already merged most of the graph. What is left connects the roots of each node.
+    """
+    linked = links.groupBy("node", "first_id").agg(
+        F.sum("links").alias("links"), F.sort_array(F.collect_set("root")).alias("roots")
+    )
+    linked = materialize(linked.withColumn("root", F.col("roots")[0]))
+    bridges = linked.selectExpr("root AS a", "explode(roots) AS b").where("a <> b").distinct()
+    components = connected_components(bridges).withColumnRenamed("node", "root")
+    linked = join_back(linked, components, "root", ["node"])
+    linked = linked.withColumn("component", F.coalesce("component", "root"))
     leaders = linked.groupBy("component").agg(
         F.min("first_id").alias("lowest_id"),
-        F.expr("min_by(node, (first_id IS NULL, first_id, digest)) AS leader"),
+        F.expr("min_by(node, (first_id IS NULL, first_id, node)) AS leader"),
     )
-    led = salted_lookup(linked.drop("first_id", "digest"), leaders, ["component"], ["node"])
+    led = join_back(linked, leaders, "component", ["node"])
+    led = broadcast_if_few(led.select("node", "links", "lowest_id", "leader"))
     return items.join(led, "node", "left").selectExpr(
         *items.columns,
         "copies - 1 + coalesce(links, 0) AS n_links",
@@ -100,6 +115,13 @@ def classes_of(items: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def with_copies(classes: DataFrame, rows: DataFrame, id_column: str) -> DataFrame:
+    """The classes of all rows of an id and a ``digest``. Only items with copies need a join."""
+    single = classes.where("copies = 1").withColumn(id_column, F.col("first_id"))
+    copied = classes.where("copies > 1")
+    return single.unionByName(join_back(rows, copied, "digest", [id_column], "inner"))
+
+
 def ordered_pairs(is_pair: np.ndarray, rows: slice, columns: slice) -> tuple[np.ndarray, ...]:
     """The marked pairs ``a < b`` of a matrix over two ranges of a tile's rows."""
     a, b = np.divmod(np.flatnonzero(is_pair), is_pair.shape[1])
@@ -107,6 +129,17 @@ def ordered_pairs(is_pair: np.ndarray, rows: slice, columns: slice) -> tuple[np.
     return a[a < b], b[a < b]
 
 
+def _per_tile(
+    tiled: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: StructType | str
+) -> DataFrame:
+    def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return map(pa.concat_batches, batched(map(work, _tiles(batches)), 64))
+
+    bound_batches(tiled.sparkSession)
+    spread = tiled.repartition(parallelism(tiled.sparkSession), "tile")
+    return spread.sortWithinPartitions("tile", "section").mapInArrow(visit, schema)
+
+
 def _tiles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def parts() -> Iterator[tuple[str, pa.RecordBatch]]:
         for batch in batches:
@@ -132,7 +165,7 @@ def _ranges(tile: pa.RecordBatch, rows_at_once: int) -> Iterator[tuple[slice, sl
                 yield slice(row, min(row + rows_at_once, bottom)), slice(first, right)
 
 
-def _links(tile: pa.RecordBatch, compare: Compare, rows_at_once: int) -> np.ndarray:
+def _links(tile: pa.RecordBatch, compare: Compare, rows_at_once: int) -> pa.RecordBatch:
     nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
     root, links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
     for rows, columns in _ranges(tile, rows_at_once):
@@ -144,4 +177,5 @@ def _links(tile: pa.RecordBatch, compare: Compare, rows_at_once: int) -> np.ndar
             np.minimum.at(root, np.maximum(a, b), np.minimum(a, b))
             while (root != root[root]).any():
                 root = root[root]
-    return np.stack([nodes, nodes[root], links])[:, links > 0]
+    found = {"node": nodes, "first_id": tile["first_id"], "root": nodes[root], "links": links}
+    return pa.record_batch(found).filter(links > 0)

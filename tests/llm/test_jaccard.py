@@ -6,7 +6,6 @@ from fractions import Fraction
 import pytest
 
 from signyard.llm import jaccard, joins, queries
-from signyard.operators import groups
 from tests.llm.corpus import (
     DOCUMENTS,
     ODD_TEXTS,
@@ -26,7 +25,7 @@ def shingle_set(text, width):
 
 
 def families():
-    """Made up: edited copies, a chain of growing texts, shared boilerplate and a tiny vocabulary."""
+    """Made up: edited copies, a chain of growing texts, boilerplate and a tiny vocabulary."""
     rng, texts = random.Random(5), []
     for _ in range(50):
         words = prose(0, 120)
@@ -41,17 +40,18 @@ def families():
 
 
 @pytest.mark.parametrize(("width", "threshold", "crowded"), [(3, "0.9", False), (5, "0.8", True)])
-def test_links_and_components_equal_those_of_all_pairs(spark, monkeypatch, width, threshold, crowded):
+def test_links_and_components_equal_those_of_all_pairs(
+    spark, request, monkeypatch, width, threshold, crowded
+):
     if crowded:
         monkeypatch.setattr(jaccard, "BLOCK_SHINGLES", 3000)
         monkeypatch.setattr(jaccard, "BROADCAST_KEYS", 0)
-        monkeypatch.setattr(groups, "BROADCAST_BYTES", 0)
-        monkeypatch.setattr(groups, "ROWS_PER_SALT", 5)
+        monkeypatch.setattr(joins, "BROADCAST_KEYS", 0)
+        request.getfixturevalue("as_if_large")
     texts = families()
     sets = [shingle_set(text, width) for text in texts]
-    classes = classes_by_all_pairs(
-        sets, lambda a, b: a and (both := len(a & b)) >= Fraction(threshold) * (len(a) + len(b) - both)
-    )
+    least = Fraction(threshold)
+    classes = classes_by_all_pairs(sets, lambda a, b: (a & b) and len(a & b) >= least * len(a | b))
     docs = with_clashes(documents(spark, texts), "digest", "node", "n_shingles").repartition(3)
     result = jaccard.link_similar(docs, width, float(threshold))
     assert values(result, "doc_id", "n_shingles", "n_links", "component_id") == {
