@@ -1,7 +1,6 @@
 """Connected components of a graph of any size and diameter."""
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -25,12 +24,9 @@ def connected_components(edges: DataFrame, small_graph: int = SMALL_GRAPH_EDGES)
     """
     edges = materialize(edges.select("a", "b"))
     merges = []
-    for seed in count():
-        merged = materialize(_lowest_neighbour(edges, seed))
-        merges.append(merged)
-        edges = materialize(_merged_edges(edges, merged))
-        if edges.count() <= small_graph:
-            break
+    while edges.count() > small_graph:
+        merges.append(materialize(_lowest_neighbour(edges, seed=len(merges))))
+        edges = materialize(_merged_edges(edges, merges[-1]))
 
     labels = edges.coalesce(1).mapInArrow(_label_small_graph, "node long, component long")
     for merged in reversed(merges):

@@ -22,6 +22,14 @@ def is_small(table: DataFrame) -> bool:
     return (table.select(size).first()[0] or 0) <= BROADCAST_BYTES
 
 
+def comes_from_small_files(table: DataFrame) -> bool:
+    """Whether all that a table is computed from is within the session's broadcast threshold."""
+    sources = table._jdf.queryExecution().analyzed().collectLeaves()
+    sizes = (sources.apply(at).computeStats().sizeInBytes() for at in range(sources.size()))
+    settings = table.sparkSession._jsparkSession.sessionState().conf()
+    return sum(map(int, sizes)) <= settings.autoBroadcastJoinThreshold()
+
+
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows to a table by key, with null equal to null.
 
@@ -46,8 +54,11 @@ def salted_lookup(
 
     A frequent-items sketch over the key columns names the hot keys, at most ``HOT_ONE_IN``, and
     only their rows of the table are repeated. The sketch runs at once, on ``keys_like`` if the
-    rows are costly to compute; whichever keys it names, the result is the same.
+    rows are costly to compute; whichever keys it names, the result is the same. It is spared where
+    the table comes from so little data that Spark will broadcast it.
     """
+    if comes_from_small_files(table):
+        return lookup(rows, table, on, how)
     tasks = parallelism(rows.sparkSession)
     typed = (f"CAST({name} AS {kind})" for name, kind in rows.select(*on).dtypes)
     key = f"xxhash64({', '.join(typed)})"

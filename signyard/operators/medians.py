@@ -36,8 +36,9 @@ def exact_medians(
         unsettled = middles.where("low < high").drop("value_count")
         if unsettled.isEmpty():
             break
-        counted = values.groupBy(*by, "value").agg(F.sum("weight").alias("weight"))
-        searched = salted_lookup(counted, unsettled, by, ["value"], "inner", keys_like=values)
+        # From here on only the unsettled groups count, each of their values once.
+        counted = searched.groupBy(*by, "value").agg(F.sum("weight").alias("weight"))
+        searched = materialize(salted_lookup(counted, unsettled, by, ["value"], "inner", searched))
         band = F.expr(
             f"CASE WHEN value < low THEN -1 WHEN value > high THEN {BANDS + 1} "
             f"ELSE floor((value - low) / (high - low) * {BANDS}) END"

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from signyard.operators import groups
 from signyard.session import local_session
 from tests.awkward import write_awkward_tables
 from tests.support import sample_dir
@@ -32,6 +33,14 @@ def configure(spark: SparkSession) -> Iterator:
         spark.conf.set(name, value)
 
 
+@pytest.fixture
+def as_if_large(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Treat no table as small, and salt a key that has only a few rows."""
+    monkeypatch.setattr(groups, "comes_from_small_files", lambda table: False)
+    monkeypatch.setattr(groups, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(groups, "ROWS_PER_SALT", 2)
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"), seed=1)

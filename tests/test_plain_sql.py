@@ -4,17 +4,16 @@ import pytest
 
 from signyard import plain_sql
 from signyard.jobs import named_jobs
-from signyard.operators import groups
 from tests.support import assert_same_rows, sql_rows
 
 JOBS = {name: job for name, job in named_jobs().items() if name in plain_sql.names()}
 
 
 @pytest.fixture(autouse=True)
-def hot_keys_in_the_awkward_tables(monkeypatch, data_dir, awkward_dir):
+def hot_keys_in_the_awkward_tables(request, data_dir, awkward_dir):
     """These tables are too small to be salted, unless a few rows already make a key hot."""
     if data_dir == awkward_dir:
-        monkeypatch.setattr(groups, "ROWS_PER_SALT", 2)
+        request.getfixturevalue("as_if_large")
 
 
 @pytest.mark.parametrize("name", JOBS)
