@@ -1,9 +1,15 @@
 """Folders on any file system that Spark can reach."""
 
 import json
+from collections.abc import Iterator
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import BinaryType, StructField, StructType
+
+from signyard.session import parallelism
 
 
 class Folder:
@@ -13,6 +19,14 @@ class Folder:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The path with its scheme and host, which means the same on every machine."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
+    def size(self) -> int:
+        """The bytes of all files below the path."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -42,15 +56,35 @@ class Folder:
 
 
 class ScratchFolder(Folder):
-    """A folder that this process creates, and so may remove: at the latest when it exits."""
+    """A folder that this process creates, and so may remove; by default when it exits."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, outlives_process: bool = False):
         super().__init__(spark, path)
         if self.exists():
             raise FileExistsError(path)
         self._files.mkdirs(self._path)
-        self._files.deleteOnExit(self._path)
+        if not outlives_process:
+            self._files.deleteOnExit(self._path)
 
     def remove(self) -> None:
         self._files.cancelDeleteOnExit(self._path)
         self._files.delete(self._path, True)
+
+
+def file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """A ``Folder.uri`` as PyArrow's file system and path, which also work inside a task."""
+    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+
+
+def with_contents(listed: DataFrame, uri: str) -> DataFrame:
+    """Add the ``content`` of the file at each row's ``path`` in the file system of ``uri``."""
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, _ = file_system(uri)
+        for batch in batches:
+            for index, path in enumerate(batch["path"].to_pylist()):
+                with files.open_input_file(path) as file:
+                    yield batch.slice(index, 1).append_column("content", [file.read()])
+
+    schema = StructType([*listed.schema.fields, StructField("content", BinaryType())])
+    return listed.repartition(parallelism(listed.sparkSession), "path").mapInArrow(read, schema)

@@ -13,9 +13,11 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signyard.sources.folders import Folder
+from signyard.sources.folders import Folder, ScratchFolder
 
 MARKER = "_PUBLISHED"
+# Set in a folder once the next is begun. While the last one lacks it, no new listing is needed.
+FOLLOWED = "_FOLLOWED"
 
 log = logging.getLogger(__name__)
 
@@ -33,14 +35,30 @@ class _NumberedFolders:
         self.spark = spark
         self.path = str(path).rstrip("/")
         self._folder = Folder(spark, self.path)
+        self._listed: list[str] = []
+        self._published: set[str] = set()
+
+    @contextmanager
+    def receipts(self) -> Iterator[str]:
+        """A folder for the service replies behind the next write; it outlasts a failed attempt."""
+        _, newest = next(self._newest_first(), (None, "start"))
+        path = f"{self.path}/_receipts-after-{newest.rpartition('/')[2]}"
+        is_new = not Folder(self.spark, path).exists()
+        made = ScratchFolder(self.spark, path, outlives_process=True) if is_new else None
+        yield path
+        if made:
+            made.remove()
 
     def _names(self) -> list[str]:
-        return self._folder.names("[0-9]" * 8 + "-*")
+        if not self._listed or self._folder.holds(f"{self._listed[-1]}/{FOLLOWED}"):
+            self._listed = self._folder.names("[0-9]" * 8 + "-*")
+        return self._listed
 
     def _newest_first(self) -> Iterator[tuple[str, str]]:
         """The label and path of each published folder."""
         for name in reversed(self._names()):
-            if self._folder.holds(f"{name}/{MARKER}"):
+            if name in self._published or self._folder.holds(f"{name}/{MARKER}"):
+                self._published.add(name)
                 yield name[9:], f"{self.path}/{name}"
 
     def _older_than(self, path: str | None) -> list[str]:
@@ -54,10 +72,14 @@ class _NumberedFolders:
 
     @contextmanager
     def _draft(self, label: str) -> Iterator[str]:
-        number = max((int(name[:8]) for name in self._names()), default=0) + 1
-        name = f"{number:08d}-{label}"
+        last = self._listed[-1] if self._names() else None
+        if last and not self._folder.holds(f"{last}/{FOLLOWED}"):
+            self._folder.mark(f"{last}/{FOLLOWED}")
+        name = f"{int(last[:8]) + 1 if last else 1:08d}-{label}"
         yield f"{self.path}/{name}"
         self._folder.mark(f"{name}/{MARKER}")
+        if name not in self._listed[-1:]:
+            self._listed.append(name)
         log.info("Published %s/%s", self.path, name)
 
 
@@ -67,12 +89,12 @@ class Published(_NumberedFolders):
     def current(self) -> str | None:
         """The folder of the newest complete edition, if there is one."""
         label, path = next(self._newest_first(), (None, None))
-        return path if label == "edition" else None
+        return None if label == "cleared" else path
 
     def superseded(self) -> list[str]:
         """The folders that no new reader will open."""
-        _, newest = next(self._newest_first(), (None, None))
-        return self._older_than(newest)
+        standing_alone = (path for label, path in self._newest_first() if label != "addition")
+        return self._older_than(next(standing_alone, None))
 
     def clear(self) -> None:
         """Withdraw the current edition, so that there is none."""
@@ -80,9 +102,12 @@ class Published(_NumberedFolders):
             pass
 
     @contextmanager
-    def replacement(self) -> Iterator[str]:
-        """A folder to write to, which becomes the current edition if the block succeeds."""
-        with self._draft("edition") as folder:
+    def replacement(self, builds_on_earlier: bool = False) -> Iterator[str]:
+        """A folder to write to, which becomes the current edition if the block succeeds.
+
+        One that ``builds_on_earlier`` editions points at their files, so it supersedes none.
+        """
+        with self._draft("addition" if builds_on_earlier else "edition") as folder:
             yield folder
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -130,9 +155,9 @@ class Journal(_NumberedFolders):
 class KeyedTable(_NumberedFolders):
     """A table with one row per key, updated at the cost of the changed rows.
 
-    Changes are written beside the last full copy and merged on reading. After ``compact_after``
-    of them a new full copy is written, which keeps reading cheap. Repeating an upsert changes
-    nothing, so a replayed micro-batch is harmless.
+    Changes are written beside the last full copy and merged on reading. Every ``compact_after``
+    of them are merged into one, and into a new full copy only once they amount to an eighth of it.
+    Repeating an upsert changes nothing, so a replayed micro-batch is harmless.
     """
 
     def __init__(
@@ -148,9 +173,12 @@ class KeyedTable(_NumberedFolders):
         self.keys = list(keys)
         self.compact_after = compact_after
 
+    def exists(self) -> bool:
+        return next(self._newest_first(), None) is not None
+
     def seed(self, rows: DataFrame) -> None:
         """Start from a copy of these rows, unless the table already exists."""
-        if next(self._newest_first(), None) is None:
+        if not self.exists():
             self.replace(rows)
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -158,12 +186,18 @@ class KeyedTable(_NumberedFolders):
         with self._draft("full") as folder:
             return save_table(rows, folder)
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace whole rows. They must have distinct, non-null keys."""
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        """Insert or replace whole rows, with distinct, non-null keys; return them as written."""
         with self._draft("changes") as folder:
-            rows.write.parquet(folder)
-        if len(self._live_folders()[1]) >= self.compact_after:
-            self.replace(self.read())
+            written = save_table(rows, folder)
+        full, changes = self._live_folders()
+        if len(changes) >= self.compact_after:
+            if 8 * self._size(changes) >= self._size(full):
+                self.replace(self.read())
+            else:
+                with self._draft("merged") as folder:
+                    self._newest_rows(changes).write.parquet(folder)
+        return written
 
     def read(self) -> DataFrame:
         """The newest row of every key."""
@@ -171,22 +205,32 @@ class KeyedTable(_NumberedFolders):
         copy = self._read(self.schema, full)
         if not changes:
             return copy
-        changed = self._read(self.schema, changes)
-        untouched = copy.join(changed, self.keys, "left_anti")
-        if len(changes) > 1:
-            newest = F.max_by(F.struct(*copy.columns), "_metadata.file_path").alias("row")
-            changed = changed.groupBy(*self.keys).agg(newest).select("row.*")
-        return changed.unionByName(untouched)
+        untouched = copy.join(self._read(self.schema, changes), self.keys, "left_anti")
+        return self._newest_rows(changes).unionByName(untouched)
 
     def superseded(self) -> list[str]:
-        """The folders that no new reader will open: those before the last full copy."""
-        return self._older_than(max(self._live_folders()[0], default=None))
+        """The folders that no new reader will open."""
+        full, changes = self._live_folders()
+        older = self._older_than(max(full + changes, default=None))
+        return [folder for folder in older if folder not in full + changes]
+
+    def _newest_rows(self, changes: list[str]) -> DataFrame:
+        changed = self._read(self.schema, changes)
+        if len(changes) == 1:
+            return changed
+        newest = F.max_by(F.struct(*changed.columns), "_metadata.file_path").alias("row")
+        return changed.groupBy(*self.keys).agg(newest).select("row.*")
+
+    def _size(self, folders: list[str]) -> int:
+        return sum(Folder(self.spark, folder).size() for folder in folders)
 
     def _live_folders(self) -> tuple[list[str], list[str]]:
-        """The last full copy, if any, and the changes since."""
-        changes = []
+        """The last full copy, if any, and the changes since that no later folder has merged."""
+        changes, is_merged = [], False
         for label, path in self._newest_first():
             if label == "full":
                 return [path], changes
-            changes.append(path)
+            if not is_merged:
+                changes.append(path)
+                is_merged = label == "merged"
         return [], changes

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from signyard.sources.folders import Folder
 from signyard.sources.published import Journal, KeyedTable, Published
 from signyard.sources.workspace import materialize, run_together, scratch_scope, shared_root
 from tests.support import values
@@ -53,6 +54,21 @@ def test_a_keyed_table_keeps_the_newest_rows_through_compaction(spark, tmp_path)
     assert set(table.superseded()) == set(map(str, tmp_path.iterdir())) - in_use
 
 
+def test_small_changes_cost_neither_a_new_copy_nor_a_new_listing(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, tmp_path, "id long, step int", ["id"], compact_after=3)
+    reader = KeyedTable(spark, tmp_path, table.schema, table.keys)
+    table.seed(spark.range(100_000).selectExpr("id", "0 AS step"))
+    assert reader.read().where("step > 0").isEmpty()
+
+    with monkeypatch.context() as without_listing:
+        without_listing.delattr(Folder, "names")
+        for step in range(1, 7):
+            table.upsert(spark.range(step, step + 2, 1, 1).selectExpr("id", f"{step} AS step"))
+    assert len(list(tmp_path.glob("*-full"))) == 1 and len(table.superseded()) == 6
+    changed = values(reader.read().where("step > 0"), "id", "step")
+    assert changed == {key: min(key, 6) for key in range(1, 8)}
+
+
 def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
     def files(rows):
         return [Path(name.removeprefix("file:")) for name in rows.inputFiles()]
