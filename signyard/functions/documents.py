@@ -7,6 +7,13 @@ from signyard.functions import ColumnOrName
 
 STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?\d[\d.eE+-]*+"
+# A number that a double may not hold exactly: it has many digits or a large exponent.
+_FRAGILE = r"-?(?:[\d.]{17}|[\d.]++[eE][+-]?\d{3})"
+# Unicode sets these two code points aside for a program's own use.
+_WAS_NUMBER, _WAS_STRING = "\ufdd0", "\ufdd1"
+
 
 def _enclosed(text: ColumnOrName, schema: str) -> Column:
     """Parse the text nested in front of a member that is only reached if it is well formed."""
@@ -37,6 +44,28 @@ def json_object(text: ColumnOrName, schema: str) -> Column:
     return F.coalesce(typed_object(text, schema), mistyped)
 
 
+def has_fragile_scalars(text: ColumnOrName, member: str) -> Column:
+    """Whether reading this member as text may round a number or drop the quotes of a string."""
+    return F.regexp_like(text, F.lit(rf'[:,\[]\s*+{_FRAGILE}|"{member}"\s*+:\s*+"'))
+
+
+def protect_scalars(text: ColumnOrName, member: str) -> Column:
+    """Valid JSON with its fragile numbers, and the member if it is a string, as marked strings."""
+    passed_over = rf'(?:[^"\d-]++|{_STRING}|(?!{_FRAGILE}){_NUMBER})*+'
+    quoted = F.regexp_replace(text, rf'("{member}"\s*+:\s*+")', f"$1{_WAS_STRING}")
+    return F.regexp_replace(quoted, rf"\G({passed_over})({_NUMBER})", f'$1"{_WAS_NUMBER}$2"')
+
+
+def restore_scalars(value: Column) -> Column:
+    """The exact JSON text of a member that was read as text after ``protect_scalars``."""
+    rest = F.substr(value, F.lit(2))
+    return (
+        F.when(value.startswith(_WAS_NUMBER), rest)
+        .when(value.startswith(_WAS_STRING), F.to_json(rest.cast("variant")))
+        .otherwise(F.regexp_replace(value, f'"{_WAS_NUMBER}([^"]*)"|{_WAS_STRING}', "$1"))
+    )
+
+
 def last_of_repeated_keys(members: Column) -> Column:
     """A parsed JSON map in which a repeated key keeps its last value; null gives an empty map."""
     newest_first = F.reverse(F.map_entries(members))

@@ -1,20 +1,30 @@
 """Calls to an outside service from the executors, with bounded retries and concurrency.
 
-The result is lazy, so each action on it calls the service again: save it once and read that.
-A lost task repeats its calls, so delivery is at least once and requests should carry a stable id.
+The result is lazy, so save it once and read that. Tasks note their replies in a folder of receipts
+as they come, and a repeated task or a restarted job takes them from there. Only the calls in
+flight at a crash are made again, so requests should still carry a stable id.
 """
 
+import heapq
 import time
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
+from signyard.sources.folders import Folder
+from signyard.sources.receipts import Receipts
+from signyard.sources.workspace import scratch_folder
+
 Request = dict[str, Any]
+# While this many requests wait for a retry, a task starts no new one: the service is likely down.
+MAX_WAITING = 8
 
 
 class Reply(NamedTuple):
@@ -38,10 +48,10 @@ class Service:
 
 @dataclass(frozen=True)
 class CallPolicy:
-    """How hard to press a service.
+    """How hard to press a service, and how many replies a task may hold before it saves them.
 
     The first retry waits ``delay_seconds``, and each later one ``backoff`` times as long. Each of
-    the ``concurrency`` tasks rests ``pause_seconds`` before a new request, which bounds the rate.
+    the ``concurrency`` tasks rests ``pause_seconds`` before a call, which bounds the rate.
     """
 
     retries: int = 3
@@ -49,9 +59,11 @@ class CallPolicy:
     backoff: float = 1.0
     concurrency: int = 5
     pause_seconds: float = 0.0
+    save_every: int = 1
 
     def __post_init__(self) -> None:
-        if min(self.retries, self.delay_seconds, self.pause_seconds) < 0 or self.concurrency < 1:
+        is_negative = min(self.retries, self.delay_seconds, self.pause_seconds) < 0
+        if is_negative or min(self.concurrency, self.save_every) < 1:
             raise ValueError(f"Impossible call policy: {self}")
 
     def wait_before(self, attempt: int) -> float:
@@ -61,6 +73,13 @@ class CallPolicy:
         return max(self.pause_seconds, self.delay_seconds * self.backoff ** (attempt - 2))
 
 
+class Halt(NamedTuple):
+    """Two whole-number columns: a ``group`` of requests stops at its first failure by ``order``."""
+
+    group: str
+    order: str
+
+
 _OUTCOME = pa.schema(
     {"calls": pa.int32(), "http_status": pa.int32(), "body": pa.string(), "exception": pa.string()}
 )
@@ -68,65 +87,90 @@ _OUTCOME = pa.schema(
 
 def call_service(
     requests: DataFrame,
-    service: Service,
+    service: Service | None,
     policy: CallPolicy,
     should_retry: Callable[[Reply], bool],
     lane: Sequence[str],
-    halt_in_order_of: str | None = None,
+    receipts_dir: str | None = None,
+    halt: Halt | None = None,
 ) -> DataFrame:
     """Call the service for each request and add the number of calls and the last reply.
 
     The requests are dealt to ``policy.concurrency`` tasks by their ``lane`` columns, and a task
-    makes one call at a time. With ``halt_in_order_of``, each lane is worked in that column's order
-    and is abandoned after the first request that uses up its retries.
+    makes one call at a time. Without a service, only the requests that have a receipt come back.
+
+    With ``halt``, a task works in order and finishes each request before the next. Once one has
+    used up its retries, no task starts a later request of its group.
     """
-    columns = requests.columns
+    spark, columns = requests.sparkSession, requests.columns
     schema = StructType(requests.schema.fields + from_arrow_schema(_OUTCOME).fields)
-    call = service.call
+    folder = Folder(spark, receipts_dir or scratch_folder(spark, "receipts")).uri()
+    call = service and service.call
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        abandoned = None
+        receipts = Receipts(folder, policy.concurrency)
+        known = receipts.read()
+
+        def is_due(request: Request) -> bool:
+            if call is None or request["_key"] in known:
+                return False
+            return not (halt and receipts.is_stopped(request[halt.group], request[halt.order]))
+
+        def answered(due: Iterable[Request]) -> Iterator[tuple[str, tuple]]:
+            called = _with_retries(call, due, policy, should_retry, 1 if halt else MAX_WAITING)
+            for request, outcome, failed in called:
+                if failed and halt:
+                    receipts.stop(request[halt.group], request[halt.order])
+                yield request["_key"], outcome
+
         for batch in batches:
-            taken, outcomes = [], []
-            for index, request in enumerate(batch.to_pylist()):
-                own_lane = [request[name] for name in lane]
-                if own_lane == abandoned:
-                    continue
-                outcome, gave_up = _with_retries(call, request, policy, should_retry)
-                if gave_up and halt_in_order_of:
-                    abandoned = own_lane
-                taken.append(index)
-                outcomes.append(outcome)
-            if taken:
-                yield _beside(batch.select(columns).take(taken), outcomes)
-
-    prepared = service.prepare(requests) if service.prepare else requests
+            fresh = {}
+            for unit in batched(answered(filter(is_due, batch.to_pylist())), policy.save_every):
+                receipts.save(unit)
+                fresh.update(unit)
+            outcomes = [fresh.get(key) or known.get(key) for key in batch["_key"].to_pylist()]
+            if any(outcomes):
+                handled = batch.select(columns).filter(list(map(bool, outcomes)))
+                yield _beside(handled, filter(None, outcomes))
+
+    keyed = requests.withColumn("_key", F.md5(F.to_json(F.struct(*columns))))
+    prepared = service.prepare(keyed) if service and service.prepare else keyed
     dealt = prepared.repartition(policy.concurrency, *lane)
-    if halt_in_order_of:
-        dealt = dealt.sortWithinPartitions(*lane, halt_in_order_of)
-    return dealt.mapInArrow(work, schema)
+    return (dealt.sortWithinPartitions(*halt) if halt else dealt).mapInArrow(work, schema)
 
 
 def _with_retries(
     call: Callable[[Request, int], Reply],
-    request: Request,
+    requests: Iterable[Request],
     policy: CallPolicy,
     should_retry: Callable[[Reply], bool],
-) -> tuple[tuple, bool]:
-    for attempt in range(1, policy.retries + 2):
-        if wait := policy.wait_before(attempt):
-            time.sleep(wait)
+    max_waiting: int,
+) -> Iterator[tuple[Request, tuple, bool]]:
+    """Each request, its outcome and whether it failed. One that waits lets others go ahead."""
+    fresh, waiting = enumerate(requests), []
+    while True:
+        is_retry_due = bool(waiting) and waiting[0][0] <= time.monotonic()
+        if len(waiting) < max_waiting and not is_retry_due and (started := next(fresh, None)):
+            due, attempt, (number, request) = 0, 1, started
+        elif waiting:
+            due, number, attempt, request = heapq.heappop(waiting)
+        else:
+            return
+        if (rest := max(due - time.monotonic(), policy.pause_seconds)) > 0:
+            time.sleep(rest)
         try:
             reply, exception = Reply(*call(request, attempt)), None
         except Exception as error:
             reply, exception = Reply(None, None), f"{type(error).__name__}: {error}"
         failed = should_retry(reply)
-        if not failed:
-            break
-    return (attempt, *reply, exception), failed
+        if failed and attempt <= policy.retries:
+            due = time.monotonic() + policy.wait_before(attempt + 1)
+            heapq.heappush(waiting, (due, number, attempt + 1, request))
+        else:
+            yield request, (attempt, *reply, exception), failed
 
 
-def _beside(requests: pa.RecordBatch, outcomes: list[tuple]) -> pa.RecordBatch:
+def _beside(requests: pa.RecordBatch, outcomes: Iterable[Sequence]) -> pa.RecordBatch:
     for field, values in zip(_OUTCOME, zip(*outcomes)):
         requests = requests.append_column(field, pa.array(values, field.type))
     return requests

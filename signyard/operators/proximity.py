@@ -73,6 +73,27 @@ def nearest(
     )
 
 
+def fading_sums(
+    positions: DataFrame, targets: DataFrame, radius_m: float, grain_m: float
+) -> DataFrame:
+    """For each distinct ``lat`` and ``lon``, the ``total`` of all target weights within the radius.
+
+    A positive ``weight`` fades evenly to nothing at the radius. The targets in one cube of side
+    ``grain_m`` count together from their centre of weight, which bounds the work for a position
+    however crowded its surroundings are.
+    """
+    centre = ", ".join(f"sum(weight * point.{axis}) / sum(weight) AS {axis}" for axis in AXES)
+    grains = targets.groupBy(cube_of("point", grain_m)).agg(
+        F.expr(f"struct({centre})").alias("centre"), F.sum("weight").alias("mass")
+    )
+    side = 3.0 * radius_m
+    grains = grains.select("centre", "mass", cube_of("centre", side).alias("cube"))
+    probes = _probes(positions.select("lat", "lon").distinct(), side, radius_m)
+    nearness = 1 - surface_distance("origin", "centre") / radius_m
+    met = salted_lookup(probes, grains, ["cube"], ["lat", "lon"], "inner").where(nearness > 0)
+    return met.groupBy("lat", "lon").agg(F.sum(F.col("mass") * nearness).alias("total"))
+
+
 def _probes(positions: DataFrame, side: float, radius_m: float) -> DataFrame:
     return with_nearby_cubes(positions.withColumn("origin", to_point()), "origin", side, radius_m)
 

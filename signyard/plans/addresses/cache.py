@@ -1,5 +1,6 @@
 """A persistent address table that asks the geocoder about each point once, ever."""
 
+import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,7 @@ from pyspark.sql import functions as F
 
 from signyard.operators.calls import CallPolicy, Reply, Service, call_service, replay
 from signyard.operators.groups import top_rows
+from signyard.operators.ordered import ranked
 from signyard.plans.addresses.replies import ADDRESS_PARTS, POINT, read_addresses
 from signyard.sources.published import Journal
 from signyard.sources.workspace import materialize
@@ -17,6 +19,7 @@ CACHE_SCHEMA = (
 # The statuses that are worth another try.
 TRANSIENT_STATUSES = (500, 502, 503, 504)
 GEOCODER_POLICY = CallPolicy(retries=3, delay_seconds=0.5, backoff=2.0, concurrency=5)
+WAVE_POINTS = 100_000
 
 
 class AddressCache:
@@ -40,26 +43,29 @@ class AddressCache:
         sites: DataFrame,
         geocoder: Service,
         policy: CallPolicy = GEOCODER_POLICY,
-        waves: int = 1,
+        wave_points: int = WAVE_POINTS,
     ) -> DataFrame:
         """Resolve the sites' unknown points and return the whole cache, by ``origin``.
 
-        The geocoder gets requests with ``lat`` and ``lon``. Its answers are saved after each of
-        the ``waves``, so an interrupted refresh repeats one wave at most.
+        The geocoder gets requests with ``lat`` and ``lon``. Its replies are saved as they come and
+        enter the cache in waves of about ``wave_points``, so an interrupted refresh that is run
+        again repeats only the lookups that were in flight.
         """
         cached = self.read()
         unknown = sites.select(*POINT).dropna().distinct().join(cached, POINT, "left_anti")
-        if waves > 1:
-            unknown = materialize(unknown)
-
-        everything = cached.withColumns({"calls": F.lit(0), "origin": F.lit("cached")})
-        for wave in range(waves):
-            points = unknown.where(F.pmod(F.xxhash64(*POINT), waves) == wave)
-            replies = call_service(points, geocoder, policy, _is_transient, lane=POINT)
-            resolved = read_addresses(replies, *POINT, "calls").drop("found")
-            saved = self._journal.append(resolved, uuid.uuid4().hex)
-            everything = everything.unionByName(saved.withColumn("origin", F.lit("resolved")))
-        return everything.select(*POINT, "origin", "calls", *ADDRESS_PARTS)
+        # Waves go by ascending point, so after a stop the first one is the one that broke off.
+        queue = ranked(unknown, [], POINT, "place")
+        queue = materialize(queue.selectExpr(*POINT, f"(place - 1) DIV {wave_points} AS wave"))
+
+        for wave in range(math.ceil(queue.count() / wave_points)):
+            points = queue.where(F.col("wave") == wave).drop("wave")
+            with self._journal.receipts() as receipts:
+                replies = call_service(points, geocoder, policy, _is_transient, POINT, receipts)
+                resolved = read_addresses(replies, *POINT, "calls").drop("found")
+                self._journal.append(resolved, uuid.uuid4().hex)
+
+        this_time = "nvl2(wave, 'resolved', 'cached') AS origin", "nvl2(wave, calls, 0) AS calls"
+        return self.read().join(queue, POINT, "left").selectExpr(*POINT, *this_time, *ADDRESS_PARTS)
 
 
 def _is_transient(reply: Reply) -> bool:

@@ -56,7 +56,7 @@ def refresh_address_cache(
     return addresses.refresh(
         read_table(spark, data_dir, "site_inventory"),
         cache.recorded_geocoder(recorded.where(~is_older)),
-        replace(cache.GEOCODER_POLICY, delay_seconds=0),
+        replace(cache.GEOCODER_POLICY, delay_seconds=0, save_every=2_000),
     )
 
 

@@ -5,8 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from signyard.plans.links import audit, sync
-from signyard.plans.profiles.queries import AS_OF
-from signyard.sources.published import Published
+from signyard.plans.profiles.queries import AS_OF, store_copy
 from signyard.sources.tables import read_table
 from signyard.sources.workspace import new_folder
 
@@ -22,15 +21,16 @@ def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_profile_links(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Write listing and organization ids onto matching profiles and publish the new store.
+    """Write listing and organization ids onto the matching profiles of the store.
 
-    No profile is added or removed, and ``updated`` marks those that a listing matched. The counts
-    and the unmatched listings go to ``sync_report`` in ``out_dir``.
+    No profile is added or removed, and ``updated`` marks those that a listing matched. ``out_dir``
+    holds the ``store``, at first a copy of the input table, and a ``sync_report`` with the counts
+    and the unmatched listings.
     """
     out_dir = out_dir or new_folder(spark, "link-sync")
-    target = Published(spark, f"{out_dir}/store")
-    stored, listings = _store(spark, data_dir), _listings(spark, data_dir)
-    return sync.sync_links(stored, listings, target, f"{out_dir}/sync_report", as_of).store
+    store = store_copy(spark, data_dir, out_dir)
+    synced = sync.sync_links(store, _listings(spark, data_dir), f"{out_dir}/sync_report", as_of)
+    return store.profiles.read().join(synced.links, "billboard_id")
 
 
 def sync_summary(spark: SparkSession, data_dir: str) -> DataFrame:

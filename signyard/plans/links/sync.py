@@ -9,16 +9,17 @@ from pyspark.sql import functions as F
 from signyard.functions.text import empty_as_null, has_text
 from signyard.functions.times import stamp
 from signyard.operators.groups import salted_lookup
-from signyard.sources.published import KeyedTable, Published, save_table
+from signyard.plans.profiles.store import LINK_COLUMNS, ProfileStore
+from signyard.sources.published import Published, save_table
 from signyard.sources.workspace import run_together
 
 LISTING_LINK_COLUMNS = ("id", "source_iid", "organization_id")
 
 
 class Synced(NamedTuple):
-    """The new store, the counts of the sync and the listings that found no profile."""
+    """Every profile's links, the counts of the sync and the listings that found no profile."""
 
-    store: DataFrame
+    links: DataFrame
     summary: DataFrame
     unmatched: DataFrame
 
@@ -83,22 +84,17 @@ def summary(listings: DataFrame, store: DataFrame) -> DataFrame:
 
 
 def sync_links(
-    stored: DataFrame,
-    listings: DataFrame,
-    target: Published | KeyedTable,
-    report_dir: str,
-    as_of: datetime | None = None,
+    store: ProfileStore, listings: DataFrame, report_dir: str, as_of: datetime | None = None
 ) -> Synced:
-    """Publish the ``stored`` rows with their new links as the whole of ``target``, and a report.
-
-    Only the id and the link columns are needed; any others are carried along unchanged.
-    """
-    spark = stored.sparkSession
+    """Write the listings' links onto the store's profiles, all or none, and publish a report."""
+    if not store.profiles.exists():
+        raise FileNotFoundError(f"There is no profile store at {store.path}")
+    spark, stored = listings.sparkSession, store.read().select("billboard_id", *LINK_COLUMNS)
     linked = with_links(stored, site_links(listings), stamp(as_of), "left")
     with Published(spark, report_dir).replacement() as folder:
         written = run_together(
             spark,
-            lambda: target.replace(linked),
+            lambda: store.links.replace(linked),
             lambda: save_table(summary(listings, stored), f"{folder}/summary"),
             lambda: save_table(unmatched(listings, stored), f"{folder}/unmatched"),
         )

@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signyard.functions.numbers import plain_decimal
-from signyard.functions.sphere import is_positioned, on_globe
+from signyard.functions.sphere import is_positioned, on_globe, to_point
 from signyard.functions.text import empty_as_null, squeeze
 from signyard.operators.groups import salted_lookup
+from signyard.operators.proximity import fading_sums
 from signyard.plans.addresses.gazetteer import nearest_places
 from signyard.plans.listings.categories import with_clean_format
 from signyard.plans.listings.texts import with_lighting_code
@@ -29,6 +30,8 @@ DRAW_BY_KIND = {
     "park": 0.3,
     "other": 0.2,
 }
+# The draw that earns a traffic score of 50. More always scores higher, and never over 100.
+HALF_SCORE_DRAW = 2.0
 # How well a site is seen around the clock, by lighting code.
 BRIGHTNESS = {"Digital": 1.0, "BL": 0.8, "FL": 0.7, "Ambilit": 0.4, "NL": 0.1}
 # A face this large gets full marks for size.
@@ -42,13 +45,15 @@ def site_profiles(
     """One profile per inventory row, as columns and as the JSON that the store holds.
 
     ``nearby`` lists the closest place of each kind, nearest first, which stays short however
-    dense the gazetteer is. A site without a usable position has no traffic score.
+    dense the gazetteer is. The traffic score counts every place within the radius. A site without
+    a usable position has none.
     """
     sites = with_lighting_code(with_clean_format(inventory))
     surroundings = _surroundings(inventory, places, radius_m)
     surrounded = salted_lookup(sites, surroundings, ["lat", "lon"], ["row_id"])
 
-    traffic = F.when(on_globe() & is_positioned(), 1 - F.exp(-F.zeroifnull("draw")))
+    draw = F.zeroifnull("draw")
+    traffic = F.when(on_globe() & is_positioned(), draw / (draw + HALF_SCORE_DRAW))
     face = F.expr("if(width_ft > 0 AND height_ft > 0, width_ft * height_ft, 0)")
     marks = {
         "size": F.least(F.sqrt(face / FULL_SIZE_SQ_FT), F.lit(1.0)),
@@ -73,15 +78,19 @@ def _weight(column: str, weights: dict[str, float]) -> Column:
 
 
 def _surroundings(inventory: DataFrame, places: DataFrame, radius_m: float) -> DataFrame:
-    """Per position: the nearby places, and their combined draw, which fades with distance."""
+    """Per position: the closest places, and the draw of all in reach, fading with distance."""
     kind = F.lower(squeeze("kind"))
     typed = places.withColumn("kind", F.when(kind.isin(*DRAW_BY_KIND), kind).otherwise("other"))
-    closest = nearest_places(inventory.where(is_positioned()), typed, radius_m, per=["kind"])
+    sites = inventory.where(on_globe() & is_positioned())
+    closest = nearest_places(sites, typed, radius_m, per=["kind"])
     place = F.struct(F.round("distance_m").cast("int").alias("distance_m"), "kind", "name")
-    draw = _weight("kind", DRAW_BY_KIND) * (1 - F.col("distance_m") / radius_m)
-    return closest.groupBy("lat", "lon").agg(
-        F.sort_array(F.collect_list(place)).alias("nearby"), F.sum(draw).alias("draw")
+    nearby = closest.groupBy("lat", "lon").agg(F.sort_array(F.collect_list(place)).alias("nearby"))
+
+    weighted = typed.where(on_globe()).select(
+        to_point().alias("point"), _weight("kind", DRAW_BY_KIND).alias("weight")
     )
+    draws = fading_sums(sites, weighted, radius_m, radius_m / 50).withColumnRenamed("total", "draw")
+    return nearby.join(draws, ["lat", "lon"], "left")
 
 
 def _wording() -> dict[str, Column]:

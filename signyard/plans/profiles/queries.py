@@ -4,6 +4,7 @@ Unless given a service, the jobs replay the recorded replies or use the dry-run
 pause between attempts. They change a copy of the store in ``out_dir``, never the input table.
 """
 
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,9 @@ from signyard.sources.workspace import materialize, new_folder
 
 # The audit time of repeatable runs over recorded data.
 AS_OF = datetime(2025, 8, 1, tzinfo=UTC)
+# Calls that stay inside the job are saved this many at a time, and sent in waves of this many.
+CHEAP_CALLS = 2_000
+CHEAP_WAVE = 10_000_000
 
 
 def _inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +57,7 @@ def policy_for(spark: SparkSession, service: Service | None) -> CallPolicy:
     """The usual care for a real service; one inside the job needs no pauses and no throttle."""
     if service is not None:
         return services.PROFILE_POLICY
-    return CallPolicy(delay_seconds=0, concurrency=parallelism(spark))
+    return CallPolicy(delay_seconds=0, concurrency=parallelism(spark), save_every=CHEAP_CALLS)
 
 
 def store_copy(spark: SparkSession, data_dir: str, out_dir: str) -> store.ProfileStore:
@@ -63,10 +67,10 @@ def store_copy(spark: SparkSession, data_dir: str, out_dir: str) -> store.Profil
     return copy
 
 
-def _options(input_name: str, skip_existing: bool, service: Service | None) -> RunOptions:
-    """Calls to a real service are worth saving often; the others are cheap to repeat."""
-    waves = 1 if service is None else RunOptions.waves
-    return RunOptions(skip_existing, waves=waves, input_name=input_name)
+def run_options(input_name: str, skip_existing: bool, service: Service | None) -> RunOptions:
+    """A real service's answers are worth storing often; the others come in no time."""
+    wave_batches = CHEAP_WAVE if service is None else RunOptions.wave_batches
+    return RunOptions(skip_existing, wave_batches=wave_batches, input_name=input_name)
 
 
 def _reported_run(
@@ -83,9 +87,10 @@ def _reported_run(
         store_copy(spark, data_dir, out_dir),
         f"{out_dir}/report",
         f"{out_dir}/checkpoint",
-        _options(table_path(data_dir, "site_inventory"), skip_existing, service),
+        run_options(table_path(data_dir, "site_inventory"), skip_existing, service),
         policy_for(spark, service),
         resume=True,
+        skip=read_table(spark, data_dir, "profile_store"),
     )
 
 
@@ -100,7 +105,8 @@ def build_profiles(
 
     A result's ``origin`` is 'skipped' for an id that is stored already, 'service' for an answer,
     and 'failed' for a row whose batch never got one. ``out_dir`` holds the ``store``, the JSON
-    ``report`` and a ``checkpoint`` from which a stopped run is taken up.
+    ``report`` and a ``checkpoint`` from which a stopped run is taken up; while there is one, other
+    input is refused. Skips go by the input table, so a rerun gives the same report.
     """
     report = _reported_run(spark, data_dir, out_dir, skip_existing, service)
     return report.results.drop("profile", "reason", "input")
@@ -141,9 +147,10 @@ def sheet_files_to_profiles(
         store_copy(spark, data_dir, out_dir),
         f"{out_dir}/report",
         f"{out_dir}/checkpoint",
-        _options(table_path(data_dir, "vendor_files"), skip_existing, service),
+        run_options(table_path(data_dir, "vendor_files"), skip_existing, service),
         policy_for(spark, service),
         resume=True,
+        skip=read_table(spark, data_dir, "profile_store"),
     )
     return report.overview().withColumnRenamed("sheet_id", "file_id")
 
@@ -158,13 +165,14 @@ def resume_profile_run(
     """
     out_dir = out_dir or new_folder(spark, "profiles")
     policy = policy_for(spark, service)
+    options = replace(run_options(table_path(data_dir, "site_inventory"), True, service), phases=2)
     service = service or _recorded_service(spark, data_dir)
 
     copy, checkpoint = store_copy(spark, data_dir, out_dir), f"{out_dir}/checkpoint"
-    options = RunOptions(waves=2, input_name=table_path(data_dir, "site_inventory"))
     inventory = read_as_stored(spark, data_dir, "site_inventory")
-    first_start = ProfileRun.start(inventory, copy.profiles.read(), checkpoint, options)
-    first_start.send(service, copy, policy, stop_after_wave=1)
+    given = read_table(spark, data_dir, "profile_store")
+    first_start = ProfileRun.resume_or_start(inventory, given, checkpoint, options)
+    first_start.send(service, copy, policy, stop_after_phase=1)
 
     restart = ProfileRun.resume(spark, checkpoint)
     restart.send(service, store.ProfileStore(spark, f"{out_dir}/store"), policy)
@@ -204,10 +212,11 @@ def enrich_batches(
     reading the result again calls nothing.
     """
     plan = batches.plan_batches(_inventory(spark, data_dir))
-    finished = services.send_batches(
-        batches.to_requests(plan), service or unreliable_service(plan), policy_for(spark, service)
-    )
-    kept = Published(spark, out_dir or new_folder(spark, "replies")).replace(finished)
+    requests, policy = batches.to_requests(plan), policy_for(spark, service)
+    output = Published(spark, out_dir or new_folder(spark, "replies"))
+    with output.receipts() as receipts:
+        service = service or unreliable_service(plan)
+        kept = output.replace(services.send_batches(requests, service, policy, receipts))
     return results.outcomes_per_row(kept).drop("pos", "billboard_id", "profile")
 
 
@@ -252,18 +261,18 @@ def flatten_profile_replies(
 def upsert_profiles(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, as_of: datetime = AS_OF
 ) -> DataFrame:
-    """Merge the recorded successes into the store by site id and publish the new store.
+    """Merge the recorded successes by site id into the store, all or none.
 
-    A site's latest success wins and its links are kept. Every row of the new store is returned,
+    A site's latest success wins and its links are kept. Every given or merged profile is returned,
     with the ``action`` that it saw.
     """
     answers = replies.site_answers(_calls(spark, data_dir), *replies.CALL, "received_at")
     profiles = store.last_successes(answers, store.ARRIVAL_ORDER, stamp(as_of))
-    merged = store.merged_store(read_table(spark, data_dir, "profile_store"), profiles)
-    out_dir = out_dir or new_folder(spark, "profiles")
-    written = Published(spark, f"{out_dir}/store").replace(merged)
+    copy = store_copy(spark, data_dir, out_dir or new_folder(spark, "profiles"))
+    given = read_table(spark, data_dir, "profile_store")
+    merged = store.merged_store(given, copy.profiles.upsert(profiles))
     content = ("profile", store.stored_title(), "computed_at")
-    return written.select("billboard_id", "action", *content, *store.LINK_COLUMNS)
+    return merged.select("billboard_id", "action", *content, *store.LINK_COLUMNS)
 
 
 def batch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,13 +294,20 @@ def build_retry_queue(spark: SparkSession, data_dir: str, out_dir: str | None =
     return written.select("row_id", *batches.BATCH, "billboard_id", "reason", "error")
 
 
-def find_outdated_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def find_outdated_profiles(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Find the stored profiles that are empty or older than a change to their site.
 
-    Runs skip stored sites, so these stay wrong until they are sent again without skipping.
+    Runs skip stored sites, so these stay wrong until they are sent again without skipping. Profiles
+    that are older than every row of their site can be neither cleared nor faulted. They are not
+    returned, but published to ``out_dir``.
     """
     inventory = read_table(spark, data_dir, "site_inventory")
-    return outdated_profiles(inventory, read_table(spark, data_dir, "profile_store"))
+    found = materialize(outdated_profiles(inventory, read_table(spark, data_dir, "profile_store")))
+    unverified = Published(spark, out_dir or new_folder(spark, "unverified-profiles"))
+    unverified.replace(found.where("reason = 'unverified'"))
+    return found.where("reason <> 'unverified'")
 
 
 def service_reliability(spark: SparkSession, data_dir: str) -> DataFrame:

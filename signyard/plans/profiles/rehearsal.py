@@ -1,6 +1,8 @@
 """Profile services that need no network, for trying a run out or going over an earlier one."""
 
 import json
+import math
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +27,11 @@ def dry_run_service() -> Service:
     return Service(_answer_batch)
 
 
+def latitude_checking_service() -> Service:
+    """A dry run that also rejects sites beyond the poles."""
+    return Service(partial(_answer_batch, max_latitude=90))
+
+
 def unreliable_service(plan: DataFrame) -> Service:
     """A dry run with outages: a batch of the plan fails once for each site without an image."""
     outages = plan.groupBy(*BATCH).agg(F.count_if(F.isnull("image_urls")).alias("outages"))
@@ -36,13 +43,13 @@ def unreliable_service(plan: DataFrame) -> Service:
     return Service(call, prepare=lambda requests: requests.join(outages, BATCH, "left"))
 
 
-def _answer_batch(request: Request, _attempt: int) -> Reply:
+def _answer_batch(request: Request, _attempt: int, max_latitude: float = math.inf) -> Reply:
     sites = json.loads(request["payload"])["billboards"]
-    results = [{"billboard_id": site["billboard_id"], **_answer(site)} for site in sites]
+    results = [{"billboard_id": s["billboard_id"], **_answer(s, max_latitude)} for s in sites]
     return Reply(200, json.dumps({"batch_id": request["batch_id"], "results": results}))
 
 
-def _answer(site: dict) -> dict:
-    if site["lat"] is None or site["lon"] is None:
+def _answer(site: dict, max_latitude: float) -> dict:
+    if site["lat"] is None or site["lon"] is None or abs(site["lat"]) > max_latitude:
         return {"status": "error", "error": "no position"}
     return {"status": "success", "profile": {"title": site["location"]}}

@@ -6,11 +6,17 @@ array. Anything else is a failed call.
 
 import json
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signyard.functions.counts import counts_where
-from signyard.functions.documents import json_object, typed_object
+from signyard.functions.documents import (
+    has_fragile_scalars,
+    json_object,
+    protect_scalars,
+    restore_scalars,
+    typed_object,
+)
 from signyard.functions.times import utc_day
 from signyard.operators.barrier import computed_once
 from signyard.operators.calls import Reply
@@ -54,8 +60,21 @@ def with_answers(replies: DataFrame) -> DataFrame:
     # Parsing all results at once is much faster, but fails if one of them is not an object.
     at_once = typed_object("body", f"results array<struct<{ANSWER_SCHEMA}>>")["results"]
     answers = F.coalesce(at_once, one_by_one)
-    answered = computed_once(replies, answers=F.when(F.col("http_status") == 200, answers))
-    return answered.withColumn("failure", F.expr(_FAILURE)).drop("body")
+    parsed = computed_once(replies, answers=F.when(F.col("http_status") == 200, answers))
+    exact = {"answers": _with_exact_profiles(), "failure": F.expr(_FAILURE)}
+    return parsed.withColumns(exact).drop("body")
+
+
+def _with_exact_profiles() -> Column:
+    """The answers, with the profiles read again from the rare body whose parsing alters them."""
+    results = F.from_json(protect_scalars("body", "profile"), "results array<string>")["results"]
+
+    def exact(answer: Column, result: Column) -> Column:
+        profile = F.from_json(result, "profile string")["profile"]
+        return answer.withField("profile", restore_scalars(profile))
+
+    is_altered = has_fragile_scalars("body", "profile")
+    return F.when(is_altered, F.zip_with("answers", results, exact)).otherwise(F.col("answers"))
 
 
 def recorded_calls(replies: DataFrame) -> DataFrame:

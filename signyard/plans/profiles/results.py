@@ -108,6 +108,14 @@ def outcomes_per_row(finished: DataFrame) -> DataFrame:
     )
 
 
+def planned_outcomes(plan: DataFrame, finished: DataFrame) -> DataFrame:
+    """``outcomes_per_row``, and the status 'skipped' for each row of the plan that was not sent."""
+    skipped = plan.where("skipped").selectExpr(
+        "row_id", "sheet_id", "billboard_id", "'skipped' AS status"
+    )
+    return outcomes_per_row(finished).unionByName(skipped, allowMissingColumns=True)
+
+
 def rows_to_retry(finished: DataFrame) -> DataFrame:
     """The rows that were sent but got no profile: 'batch_failed', 'unanswered' or 'rejected'."""
     reason = (

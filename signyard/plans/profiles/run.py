@@ -1,11 +1,12 @@
 """The profile job: plan, send in waves, store the successes and report, surviving any stop.
 
-The checkpoint holds the plan, with its skip decisions and batch numbers, and every finished wave.
-A restart works from that alone, so it neither resends a finished batch nor skips other sites
-because the store has grown in the meantime.
+The checkpoint holds the plan, with its skip decisions and batch numbers, every finished wave, and
+the receipts of the wave under way. A restart works from that alone, so it neither resends an
+answered batch nor skips other sites because the store has grown in the meantime.
 """
 
 import logging
+import math
 import time
 import uuid
 from dataclasses import dataclass
@@ -45,13 +46,22 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class RunOptions:
-    """How to run. Progress is saved after each of the ``waves``, equal shares of every sheet."""
+    """How to run.
+
+    A run has ``phases``, equal shares of every sheet, after each of which it can be stopped. Each
+    is sent in waves of about ``wave_batches``, whose successes go into the store at once.
+    """
 
     skip_existing: bool = True
     batch_size: int = BATCH_SIZE
-    waves: int = 20
+    wave_batches: int = 500
+    phases: int = 1
     input_name: str = "inventory"
 
+    def __post_init__(self) -> None:
+        if min(self.batch_size, self.wave_batches, self.phases) < 1:
+            raise ValueError(f"Impossible run options: {self}")
+
 
 class ProfileRun:
     """A run that has been started and not yet reported. Get one from ``start`` or ``resume``."""
@@ -74,8 +84,12 @@ class ProfileRun:
         options: RunOptions = RunOptions(),
     ) -> Self:
         """Plan a new run against the store as it is now, in place of any unfinished one."""
-        plan = _plan_in_waves(profile_input(inventory), stored, options)
-        settings = {**vars(options), "run_id": uuid.uuid4().hex, "started": time.time()}
+        sites = profile_input(inventory)
+        rows, checksum = _fingerprint(sites)
+        waves = max(math.ceil(rows / options.batch_size / options.wave_batches / options.phases), 1)
+        plan = _plan_in_waves(sites, stored, options, waves)
+        settings = {**vars(options), "input": [rows, checksum], "waves_per_phase": waves}
+        settings |= {"run_id": uuid.uuid4().hex, "started": time.time()}
         checkpoint = Published(inventory.sparkSession, checkpoint_dir)
         with checkpoint.replacement() as folder:
             plan.write.partitionBy("wave").parquet(f"{folder}/plan")
@@ -89,6 +103,20 @@ class ProfileRun:
         folder = checkpoint.current()
         return cls(checkpoint, folder, resumed=True) if folder else None
 
+    @classmethod
+    def resume_or_start(
+        cls, inventory: DataFrame, stored: DataFrame, checkpoint_dir: str, options: RunOptions
+    ) -> Self:
+        """Take up the checkpoint's unfinished run, which must be this same one, or start anew."""
+        run = cls.resume(inventory.sparkSession, checkpoint_dir)
+        if run is None:
+            return cls.start(inventory, stored, checkpoint_dir, options)
+        asked = {name: getattr(options, name) for name in ("skip_existing", "batch_size")}
+        asked["input"] = list(_fingerprint(profile_input(inventory)))
+        if other := [name for name in asked if asked[name] != run._settings[name]]:
+            raise ValueError(f"The stopped run in {checkpoint_dir} differs in {', '.join(other)}")
+        return run
+
     def finished_batches(self) -> DataFrame:
         """The batches that are done, whether answered or given up on."""
         return self._journal.read()
@@ -98,26 +126,40 @@ class ProfileRun:
         service: Service,
         store: ProfileStore,
         policy: CallPolicy = PROFILE_POLICY,
-        stop_after_wave: int | None = None,
+        stop_after_phase: int | None = None,
         as_of: datetime | None = None,
     ) -> None:
-        """Send the unfinished waves, then put the run's successes so far into the store."""
-        done = self._journal.labels()
-        waves = range(1, self._settings["waves"] + 1)
-        for wave in waves[:stop_after_wave]:
-            if f"wave{wave}" not in done:
-                log.info("Run %s sends wave %d of %d", self._settings["run_id"], wave, len(waves))
-                rows = self.plan.where(F.col("wave") == wave)
-                requests = to_requests(rows, id_prefix=f"{self._settings['run_id']}-")
-                finished = send_batches(requests, service, policy)
+        """Send the unfinished waves. Each one's successes are stored, even if it breaks off."""
+
+        def store_successes(finished: DataFrame) -> None:
+            answers = site_answers(finished, *BATCH)
+            store.profiles.upsert(last_successes(answers, RUN_ORDER, stamp(as_of)))
+
+        done, run_id = self._journal.labels(), self._settings["run_id"]
+        last = self._waves(stop_after_phase)
+        for wave in (wave for wave in range(1, last + 1) if f"wave{wave}" not in done):
+            log.info("Run %s sends wave %d of %d", run_id, wave, self._waves())
+            requests = to_requests(self.plan.where(F.col("wave") == wave), id_prefix=f"{run_id}-")
+            with self._journal.receipts() as receipts:
+                finished = send_batches(requests, service, policy, receipts)
                 marked = finished.withColumn("after_restart", F.lit(self.resumed))
-                self._journal.append(marked, f"wave{wave}")
-        answers = site_answers(self.finished_batches(), *BATCH)
-        store.profiles.upsert(last_successes(answers, RUN_ORDER, stamp(as_of)))
+                try:
+                    saved = self._journal.append(marked, f"wave{wave}")
+                except Exception:
+                    store_successes(send_batches(requests, None, policy, receipts))
+                    raise
+            if wave < last:
+                store_successes(saved)
+        # A site may have been answered in several waves, and its last place in the run decides.
+        store_successes(self.finished_batches())
+
+    def _waves(self, phases: int | None = None) -> int:
+        """How many waves the run has, or its first ``phases``."""
+        return len(range(self._settings["phases"])[:phases]) * self._settings["waves_per_phase"]
 
     def finish(self, report_dir: str) -> Report:
         """Write the report of a run that has sent everything, and clear its checkpoint."""
-        if len(self._journal.labels()) < self._settings["waves"]:
+        if len(self._journal.labels()) < self._waves():
             raise RuntimeError("The run still has batches to send")
         facts = {
             "timestamp": datetime.now(UTC),
@@ -133,19 +175,28 @@ class ProfileRun:
         return read_report(self._checkpoint.spark, report_dir)
 
 
-def _plan_in_waves(sites: DataFrame, stored: DataFrame, options: RunOptions) -> DataFrame:
-    """Wave k of n ends with each sheet's batch floor(batches * k / n); skipped rows are wave 0."""
-    if options.waves < 1:
-        raise ValueError("A run has at least one wave")
+def _fingerprint(sites: DataFrame) -> tuple[int, str]:
+    """The number of rows and a checksum of them that does not depend on their order."""
+    hashed = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20, 0)")
+    rows, checksum = sites.agg(F.count("*"), F.sum(hashed)).first()
+    return rows, str(checksum)
+
+
+def _plan_in_waves(
+    sites: DataFrame, stored: DataFrame, options: RunOptions, waves_per_phase: int
+) -> DataFrame:
+    """Phase k of n ends with each sheet's batch floor(batches * k / n); skipped rows are wave 0."""
     known = stored if options.skip_existing else None
-    plan = plan_batches(sites, known, options.batch_size)
-    if options.waves == 1:
-        return plan.withColumn("wave", F.expr("if(skipped, 0, 1)"))
-    to_send = F.expr("count_if(NOT skipped)")
-    sizes = group_totals(mark_stored(sites, known), ["sheet_id"], "row_id", to_send=to_send)
-    batches = f"((to_send - 1) DIV {options.batch_size} + 1)"
-    wave = F.expr(f"if(skipped, 0, (batch_num * {options.waves} - 1) DIV {batches} + 1)")
-    return attach(plan, sizes, ["sheet_id"], "row_id").withColumn("wave", wave).drop("to_send")
+    plan, phase = plan_batches(sites, known, options.batch_size), "0"
+    if options.phases > 1:
+        to_send = F.expr("count_if(NOT skipped)")
+        sizes = group_totals(mark_stored(sites, known), ["sheet_id"], "row_id", to_send=to_send)
+        plan = attach(plan, sizes, ["sheet_id"], "row_id")
+        batches = f"((to_send - 1) DIV {options.batch_size} + 1)"
+        phase = f"((batch_num * {options.phases} - 1) DIV {batches})"
+    within = f"pmod(hash(sheet_id) + batch_num, {waves_per_phase})"
+    wave = F.expr(f"if(skipped, 0, {phase} * {waves_per_phase} + {within} + 1)")
+    return plan.withColumn("wave", wave).drop("to_send")
 
 
 def run_profiles(
@@ -157,9 +208,13 @@ def run_profiles(
     options: RunOptions = RunOptions(),
     policy: CallPolicy = PROFILE_POLICY,
     resume: bool = False,
+    skip: DataFrame | None = None,
 ) -> Report:
-    """Run the job to its end. With ``resume``, a stopped run in the checkpoint is taken up."""
-    run = ProfileRun.resume(inventory.sparkSession, checkpoint_dir) if resume else None
-    run = run or ProfileRun.start(inventory, store.profiles.read(), checkpoint_dir, options)
+    """Run the job to its end. With ``resume``, a stopped run of the same input is taken up.
+
+    The sites to skip are those whose id is in ``skip``, by default those now in the store.
+    """
+    begin = ProfileRun.resume_or_start if resume else ProfileRun.start
+    run = begin(inventory, store.profiles.read() if skip is None else skip, checkpoint_dir, options)
     run.send(service, store, policy)
     return run.finish(report_dir)

@@ -9,9 +9,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signyard.operators.calls import CallPolicy, Service, call_service
+from signyard.operators.calls import CallPolicy, Halt, Service, call_service
 from signyard.plans.profiles.batches import BATCH
 from signyard.plans.profiles.replies import ANSWER_SCHEMA, is_unusable, with_answers
+from signyard.session import parallelism
 
 PROFILE_POLICY = CallPolicy(retries=3, delay_seconds=60.0)
 FINISHED_SCHEMA = (
@@ -22,15 +23,19 @@ FINISHED_SCHEMA = (
 
 def send_batches(
     requests: DataFrame,
-    service: Service,
+    service: Service | None,
     policy: CallPolicy = PROFILE_POLICY,
+    receipts_dir: str | None = None,
     lane: Sequence[str] = tuple(BATCH),
-    halt_in_order_of: str | None = None,
+    halt: Halt | None = None,
 ) -> DataFrame:
     """Call the service with each request, retrying unusable replies. Save the result once."""
     replies = call_service(
-        requests.drop("image_urls"), service, policy, is_unusable, lane, halt_in_order_of
+        requests.drop("image_urls"), service, policy, is_unusable, lane, receipts_dir, halt
     )
+    if policy.concurrency < (tasks := parallelism(requests.sparkSession)):
+        # Few tasks may call, but all can parse and write.
+        replies = replies.repartition(tasks, *BATCH)
     return with_answers(replies).selectExpr(
         *BATCH,
         "row_ids",

@@ -24,7 +24,7 @@ WITH versions AS (
     LEFT JOIN site_inventory b ON b.row_id = basis
 )
 SELECT billboard_id, computed_at, newest AS row_id, sheet_id,
-       CASE WHEN profile IS NULL THEN 'empty' WHEN basis IS NULL THEN 'unverified'
+       CASE WHEN profile IS NULL THEN 'empty'
             WHEN len(changed_fields) > 0 THEN 'site_changed' END AS reason,
        changed_fields
 FROM compared

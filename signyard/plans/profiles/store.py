@@ -55,6 +55,7 @@ class ProfileStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self.profiles = KeyedTable(spark, f"{path}/profiles", PROFILES_SCHEMA, ["billboard_id"])
         self.links = KeyedTable(spark, f"{path}/links", LINKS_SCHEMA, ["billboard_id"])
 

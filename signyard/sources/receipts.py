@@ -1,0 +1,46 @@
+"""Notes that tasks leave in a shared folder, so that paid calls outlive the task that made them."""
+
+import json
+import uuid
+from collections.abc import Iterable, Sequence
+from contextlib import suppress
+
+from pyarrow import fs
+from pyspark import TaskContext
+
+from signyard.sources.folders import file_system
+
+
+class Receipts:
+    """One task's view of the saved outcomes, and of the groups that any task has stopped."""
+
+    def __init__(self, folder_uri: str, lanes: int):
+        self._files, self._folder = file_system(folder_uri)
+        self._lanes = f"{lanes}-"
+        self._lane = f"{lanes}-{TaskContext.get().partitionId()}-"
+        self._files.create_dir(f"{self._folder}/replies")
+
+    def read(self) -> dict[str, Sequence]:
+        """This lane's outcomes by key, and all that were saved with another number of lanes."""
+        outcomes = {}
+        for file in self._listed("replies"):
+            if file.base_name.startswith(self._lane) or not file.base_name.startswith(self._lanes):
+                # A file that a crash cut short is no valid JSON, and its calls are made again.
+                with self._files.open_input_stream(file.path) as saved, suppress(ValueError):
+                    outcomes |= json.loads(saved.read())
+        return outcomes
+
+    def save(self, outcomes: Iterable[tuple[str, Sequence]]) -> None:
+        path = f"{self._folder}/replies/{self._lane}{uuid.uuid4().hex}"
+        with self._files.open_output_stream(path) as out:
+            out.write(json.dumps(dict(outcomes)).encode())
+
+    def stop(self, group: int, place: int) -> None:
+        """Tell all tasks to leave the group's requests after this place alone."""
+        self._files.create_dir(f"{self._folder}/stops/{group}/{place}")
+
+    def is_stopped(self, group: int, place: int) -> bool:
+        return any(int(stop.base_name) < place for stop in self._listed(f"stops/{group}"))
+
+    def _listed(self, name: str) -> list[fs.FileInfo]:
+        return self._files.get_file_info(fs.FileSelector(f"{self._folder}/{name}", True))

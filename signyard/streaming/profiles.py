@@ -8,7 +8,7 @@ from signyard.functions.times import stamp
 from signyard.operators.calls import CallPolicy, Service
 from signyard.plans.profiles.batches import plan_batches, profile_input, to_requests
 from signyard.plans.profiles.replies import CALL, site_answers, with_answers
-from signyard.plans.profiles.results import outcomes_per_row
+from signyard.plans.profiles.results import planned_outcomes
 from signyard.plans.profiles.services import PROFILE_POLICY, send_batches
 from signyard.plans.profiles.store import ARRIVAL_ORDER, ProfileStore, last_successes
 from signyard.sources.published import Journal
@@ -39,15 +39,19 @@ class EnrichmentStream:
     ) -> StreamingQuery:
         """Enrich a stream of inventory, leaving out the sites whose id is in ``skip``.
 
-        Results are saved before the store is touched. A micro-batch that is replayed after that
-        finds them and calls nothing again.
+        Replies are saved as they come, and results before the store is touched. A replayed
+        micro-batch finds them and repeats only the calls that were in flight.
         """
 
         def enrich_batch(sites: DataFrame, batch_id: int) -> None:
             label = f"batch{batch_id}"
             results = self._results.newest(label)
             if results is None:
-                results = self._results.append(_enrich(sites, skip, service, policy, label), label)
+                plan = materialize(plan_batches(sites, skip))
+                with self._results.receipts() as receipts:
+                    sent = send_batches(to_requests(plan, f"{label}-"), service, policy, receipts)
+                    outcomes = planned_outcomes(plan, sent).withColumn("computed_at", stamp(None))
+                    results = self._results.append(outcomes, label)
             order = ["sheet_id", "row_id"]
             store.profiles.upsert(last_successes(results, order, F.col("computed_at")))
 
@@ -58,18 +62,6 @@ class EnrichmentStream:
         return self._results.read()
 
 
-def _enrich(
-    sites: DataFrame, skip: DataFrame | None, service: Service, policy: CallPolicy, label: str
-) -> DataFrame:
-    plan = materialize(plan_batches(sites, skip))
-    sent = outcomes_per_row(send_batches(to_requests(plan, f"{label}-"), service, policy))
-    skipped = plan.where("skipped").selectExpr(
-        "row_id", "sheet_id", "billboard_id", "'skipped' AS status"
-    )
-    results = sent.unionByName(skipped, allowMissingColumns=True)
-    return results.withColumn("computed_at", stamp(None))
-
-
 def start_reply_upserts(
     replies: DataFrame, store: ProfileStore, out_dir: str, interval: str | None = None
 ) -> StreamingQuery:

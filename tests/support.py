@@ -5,6 +5,7 @@ import json
 import math
 import os
 import uuid
+from collections import Counter
 from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -17,14 +18,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from signyard import plain_sql
-from signyard.operators.calls import Service
+from signyard.operators.calls import CallPolicy, Service
 from signyard.sources.tables import SCHEMAS, table_path
 
 START = datetime(2025, 3, 1, tzinfo=UTC)
+ONE_LANE = CallPolicy(delay_seconds=0, concurrency=1)
 
 
 def sample_dir(name: str) -> str:
     """A folder of sample tables, such as 'sf0.01'."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 
 
@@ -141,6 +145,18 @@ def groups_by_flooding(nodes: Iterable[int], edges: Iterable[tuple[int, int]]) -
     return lowest
 
 
+def dying_at(service: Service, **fatal: object) -> Service:
+    """A service that kills its worker whenever a request has these values."""
+    inner = service.call
+
+    def call(request: dict, attempt: int) -> tuple:
+        if fatal.items() <= request.items():
+            os._exit(1)
+        return inner(request, attempt)
+
+    return Service(call, service.prepare)
+
+
 class CallLog:
     """Notes, in a folder that the executors share, every call that a service receives."""
 
@@ -159,3 +175,6 @@ class CallLog:
 
     def calls(self) -> list[list]:
         return [json.loads(path.read_text()) for path in self.folder.iterdir()]
+
+    def repeated(self) -> list[list]:
+        return [list(key) for key, count in Counter(map(tuple, self.calls())).items() if count > 1]

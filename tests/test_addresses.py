@@ -7,10 +7,13 @@ import urllib.request
 import urllib.response
 from collections import Counter
 
+import pytest
+from py4j.protocol import Py4JJavaError
+
 from signyard.operators.calls import CallPolicy, Reply, Service
 from signyard.plans.addresses.cache import AddressCache
 from signyard.sources import web
-from tests.support import CallLog, frame, values
+from tests.support import ONE_LANE, CallLog, dying_at, frame, values
 
 
 def test_points_are_resolved_once_and_failures_are_remembered(spark, tmp_path):
@@ -30,13 +33,24 @@ def test_points_are_resolved_once_and_failures_are_remembered(spark, tmp_path):
 
     for origin in ("resolved", "cached"):
         cache = AddressCache(spark, tmp_path / "cache")
-        table = cache.refresh(sites, geocoder, CallPolicy(delay_seconds=0), waves=2)
+        table = cache.refresh(sites, geocoder, CallPolicy(delay_seconds=0), wave_points=3)
         assert values(table, "lat", "origin", "calls", "formatted") == {
             lat: (origin, calls[lat] * (origin == "resolved"), addresses[lat]) for lat in calls
         }
         assert Counter(lat for [lat] in log.calls()) == calls
 
 
+def test_an_interrupted_refresh_repeats_only_the_lookup_in_flight(spark, tmp_path):
+    log, cache = CallLog(tmp_path / "calls"), AddressCache(spark, tmp_path / "cache")
+    sites = frame(spark, "lat double, lon double", ({"lat": lat, "lon": 7} for lat in range(40)))
+    geocoder = Service(lambda *_: Reply(404, None))
+    with pytest.raises(Py4JJavaError):
+        cache.refresh(sites, log.watching(dying_at(geocoder, lat=30), "lat"), ONE_LANE, 20)
+    assert cache.read().count() == 20
+    assert cache.refresh(sites, log.watching(geocoder, "lat"), ONE_LANE, 20).count() == 40
+    assert log.repeated() == [[30]]
+
+
 def test_http_services_pass_on_status_and_body(monkeypatch):
     seen = []
 

@@ -6,6 +6,7 @@ import statistics
 import uuid
 from collections import Counter, defaultdict
 from functools import cache
+from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from signyard.functions.sphere import to_point
 from signyard.operators import calls, groups, ordered
-from signyard.operators.calls import CallPolicy, Reply, Service, call_service
+from signyard.operators.calls import CallPolicy, Halt, Reply, Service, call_service
 from signyard.operators.components import connected_components
 from signyard.operators.medians import exact_medians
 from signyard.operators.proximity import chained_groups, nearest
@@ -68,8 +69,8 @@ def test_adaptive_execution_can_split_a_lookup_of_aggregates(configure, skewed):
 
 
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_salting_changes_no_result(spark, monkeypatch, how):
-    monkeypatch.setattr(groups, "ROWS_PER_SALT", 10)
+@pytest.mark.usefixtures("as_if_large")
+def test_salting_changes_no_result(spark, how):
     keys = [None, 0.0, -0.0, 1.5, 2.5] * 50 + [float(n) for n in range(3, 200)]
     rows = frame(spark, "id long, key double", [{"id": n, "key": k} for n, k in enumerate(keys)])
     known = {None: "null", 0.0: "zero", 1.5: "hot", 7.0: "rare"}
@@ -237,17 +238,33 @@ def test_a_halting_lane_is_not_called_after_its_failure(spark, tmp_path):
 
     requests = spark.range(10).withColumn("lane", F.col("id") % 2)
     policy = CallPolicy(delay_seconds=0, concurrency=1)
-    call_service(requests, Service(call), policy, lambda r: r[0] != 200, ["lane"], "id").collect()
+    service, halt = Service(call), Halt("lane", "id")
+    call_service(requests, service, policy, lambda r: r[0] != 200, ["lane"], halt=halt).count()
     made = Counter(int(path.stem) for path in tmp_path.iterdir())
     assert made == {4: 4} | dict.fromkeys([0, 2, 1, 3, 5, 7, 9], 1)
 
 
-def test_retries_wait_as_the_policy_says(monkeypatch):
-    pauses = []
-    monkeypatch.setattr(calls.time, "sleep", pauses.append)
-    for policy in (CallPolicy(), CallPolicy(delay_seconds=0.5, backoff=2)):
-        calls._with_retries(lambda *_: Reply(503, None), {}, policy, lambda _: True)
-    assert pauses == [60, 60, 60, 0.5, 1, 2]
+@pytest.mark.parametrize(
+    ("policy", "max_waiting", "expected"),
+    [
+        (CallPolicy(), 8, "bad@0 good@0 bad@60 bad@120 bad@180"),
+        (CallPolicy(delay_seconds=0.5, backoff=2), 1, "bad@0 bad@0.5 bad@1.5 bad@3.5 good@3.5"),
+    ],
+)
+def test_retries_wait_as_the_policy_says_while_others_go_on(
+    monkeypatch, policy, max_waiting, expected
+):
+    pauses, made = [], []
+    clock = SimpleNamespace(sleep=pauses.append, monotonic=lambda: sum(pauses))
+    monkeypatch.setattr(calls, "time", clock)
+
+    def call(request, _attempt):
+        made.append(f"{request['id']}@{sum(pauses):g}")
+        return Reply(503 if request["id"] == "bad" else 200, None)
+
+    requests = [{"id": "bad"}, {"id": "good"}]
+    list(calls._with_retries(call, requests, policy, lambda r: r[0] != 200, max_waiting))
+    assert made == expected.split()
 
 
 def test_a_pause_bounds_the_rate_of_retries_too():

@@ -2,14 +2,16 @@
 
 import json
 import os
+import time
 from collections import Counter, defaultdict
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from signyard.operators.calls import CallPolicy, Reply, Service
 from signyard.plans.links.queries import sync_profile_links
-from signyard.plans.profiles import batches, queries, rehearsal, results, services
+from signyard.plans.profiles import batches, queries, rehearsal, results, services, strict
 from signyard.plans.profiles.generation import site_profiles
 from signyard.plans.profiles.run import ProfileRun, RunOptions, run_profiles
 from signyard.plans.profiles.store import LINK_COLUMNS, ProfileStore
@@ -17,9 +19,11 @@ from signyard.sources.published import Published
 from signyard.sources.tables import SITE_COLUMNS, read_table
 from tests import vendor_model as model
 from tests.support import (
+    ONE_LANE,
     CallLog,
     assert_same_rows,
     deliver,
+    dying_at,
     frame,
     minutes,
     rows_of,
@@ -60,14 +64,18 @@ def test_a_restart_sends_nothing_twice_and_loses_nothing(spark, awkward_dir, tmp
     store.seed(read_table(spark, awkward_dir, "profile_store"))
     checkpoint, report_dir = tmp_path / "checkpoint", tmp_path / "report"
 
-    stopped = ProfileRun.start(inventory, store.read(), checkpoint, RunOptions(waves=3))
-    stopped.send(service, store, AT_ONCE, stop_after_wave=2)
+    stopped = ProfileRun.start(inventory, store.read(), checkpoint, RunOptions(phases=3))
+    stopped.send(service, store, AT_ONCE, stop_after_phase=2)
     with pytest.raises(RuntimeError, match="still has batches"):
         stopped.finish(report_dir)
     sent_before_stop = len(log.calls())
 
+    others = [(inventory.offset(1), RunOptions()), (inventory, RunOptions(skip_existing=False))]
+    for other_input, options in others:
+        with pytest.raises(ValueError, match="differs in"):
+            run_profiles(other_input, service, store, report_dir, checkpoint, options, resume=True)
     report = run_profiles(
-        inventory.limit(0), service, store, report_dir, checkpoint, policy=AT_ONCE, resume=True
+        inventory, service, store, report_dir, checkpoint, policy=AT_ONCE, resume=True
     )
     expected = sql_rows("build_profiles", awkward_dir)
     assert_same_rows(report.results.select(*expected[0]), expected)
@@ -99,7 +107,7 @@ def test_a_worker_that_dies_mid_call_costs_only_repeated_calls(spark, awkward_di
         store,
         tmp_path / "report",
         tmp_path / "checkpoint",
-        RunOptions(waves=1),
+        RunOptions(),
         AT_ONCE,
     )
     expected = sql_rows("build_profiles", awkward_dir)
@@ -107,6 +115,57 @@ def test_a_worker_that_dies_mid_call_costs_only_repeated_calls(spark, awkward_di
     assert log.calls().count([died.read_text()]) > 1
 
 
+def positioned_sites(count):
+    site = {"sheet_id": 1, "lat": 1.0, "lon": 2.0}
+    return [{"row_id": number, "billboard_id": str(number), **site} for number in range(count)]
+
+
+def test_a_crash_in_mid_wave_keeps_every_answer(spark, tmp_path):
+    sites, log = frame(spark, "site_inventory", positioned_sites(400)), CallLog(tmp_path / "calls")
+    store, service = ProfileStore(spark, tmp_path / "store"), rehearsal.dry_run_service()
+
+    def run(service, policy):
+        folders = tmp_path / "report", tmp_path / "checkpoint"
+        watched, options = log.watching(service, "batch_num"), RunOptions(wave_batches=20)
+        return run_profiles(sites, watched, store, *folders, options, policy, resume=True)
+
+    with pytest.raises(Py4JJavaError):
+        run(dying_at(service, batch_num=30), ONE_LANE)
+    answered = {batch for [batch] in log.calls()} - {30}
+    assert answered and store.read().count() == 10 * len(answered)
+
+    assert run(service, AT_ONCE).results.count() == store.read().count() == 400
+    assert log.repeated() == [[30]]
+
+
+def test_a_rerun_gives_the_same_report(spark, awkward_dir, tmp_path):
+    for _ in range(2):
+        summaries = queries.write_run_reports(spark, awkward_dir, tmp_path)
+    assert_same_rows(summaries, sql_rows("write_run_reports", awkward_dir))
+
+
+@pytest.mark.parametrize("failing", [2, 130])
+def test_no_batch_is_started_once_its_sheet_is_known_to_have_failed(spark, tmp_path, failing):
+    answer, failed = rehearsal.dry_run_service().call, tmp_path / "failed"
+
+    def call(request, attempt):
+        if request["batch_num"] == failing:
+            failed.touch()
+            return Reply(503, None)
+        # Calls beyond the failing batch are still in flight when it fails.
+        while request["batch_num"] > failing and not failed.exists():
+            time.sleep(0.05)
+        time.sleep(0.5 * (request["batch_num"] > failing))
+        return answer(request, attempt)
+
+    sites, log = frame(spark, "site_inventory", positioned_sites(400)), CallLog(tmp_path / "calls")
+    service, store = log.watching(Service(call), "batch_num"), ProfileStore(spark, tmp_path / "s")
+    [sheet] = strict.run_strictly(sites, service, store, AT_ONCE, batch_size=1).collect()
+    assert (sheet.failed_batch, store.read().count()) == (failing, failing - 1)
+    in_flight = sum(batch > failing for [batch] in log.calls())
+    assert in_flight <= (0 if failing == 2 else 2)
+
+
 def test_only_successes_reach_the_store_and_links_survive(spark, tmp_path):
     site = {"lat": 1.0, "lon": 2.0, "image_urls": "a, b"}
     inventory = [
@@ -125,7 +184,7 @@ def test_only_successes_reach_the_store_and_links_survive(spark, tmp_path):
         store,
         tmp_path / "report",
         tmp_path / "checkpoint",
-        RunOptions(skip_existing=False, waves=1, input_name="june.csv"),
+        RunOptions(skip_existing=False, input_name="june.csv"),
         AT_ONCE,
     )
     assert values(store.read(), "billboard_id", "profile", *LINK_COLUMNS) == {
@@ -194,7 +253,7 @@ def test_unusable_replies_are_reported_as_failed_calls(spark, awkward_dir, tmp_p
 def test_store_updates_can_be_repeated(spark, awkward_dir, tmp_path, job):
     def new_store(data_dir, out_dir):
         job(spark, data_dir, out_dir)
-        return Published(spark, out_dir / "store").read().drop("action", "updated")
+        return ProfileStore(spark, out_dir / "store").read()
 
     once = rows_of(new_store(awkward_dir, tmp_path / "once"))
     others = {name: sample_rows(awkward_dir, name) for name in ("profile_replies", "listings")}
@@ -226,12 +285,13 @@ def test_a_profile_is_outdated_by_a_change_to_what_it_describes(spark, tmp_path)
     stored[-1]["profile"] = None
     inventory = [{"row_id": number, **row} for number, row in enumerate(rows)]
     folder = deliver(tmp_path, site_inventory=inventory, profile_store=stored)
-    outdated = queries.find_outdated_profiles(spark, folder)
+    outdated = queries.find_outdated_profiles(spark, folder, tmp_path / "out")
     assert values(outdated, "billboard_id", "reason", "changed_fields") == {
         "moved": ("site_changed", ["lat", "quantity"]),
-        "only later": ("unverified", []),
         "blank": ("empty", []),
     }
+    apart = Published(spark, tmp_path / "out").read()
+    assert values(apart, "billboard_id", "reason") == {"only later": "unverified"}
 
 
 def test_only_complete_sheet_files_are_profiled(spark):
@@ -278,3 +338,16 @@ def test_generated_profiles_reflect_size_light_and_surroundings(spark):
     for worse in (remote, small, dark):
         assert 0 <= worse["visibility_score"] < best["visibility_score"]
     assert (unknown["title"], unknown["description"]) == ("Non-lit site", "Non-lit site.")
+
+
+def test_every_place_in_reach_adds_to_the_traffic_score(spark):
+    markets = {1: 1, 2: 2, 3: 50}
+    places = [
+        {"place_id": 100 * lat + number, "kind": "market", "lat": lat, "lon": 5 + number * 1e-6}
+        for lat, count in markets.items()
+        for number in range(count)
+    ]
+    sites = frame(spark, "site_inventory", ({"row_id": n, "lat": n, "lon": 5} for n in markets))
+    profiles = site_profiles(sites, frame(spark, "places", places))
+    # Draws of 0.8, 1.6 and nearly 40, against the 2 that earn half marks.
+    assert values(profiles, "row_id", "traffic_score") == {1: 29, 2: 44, 3: 95}

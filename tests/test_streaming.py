@@ -7,7 +7,6 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from signyard.operators.calls import CallPolicy
 from signyard.plans.cleaning.queries import clean_vendor_files
 from signyard.plans.profiles.rehearsal import dry_run_service
 from signyard.plans.profiles.store import ProfileStore
@@ -20,9 +19,11 @@ from signyard.streaming.links import LinkSyncStream
 from signyard.streaming.profiles import EnrichmentStream
 from tests import vendor_model as model
 from tests.support import (
+    ONE_LANE,
     CallLog,
     assert_same_rows,
     deliver,
+    dying_at,
     frame,
     rows_of,
     sample_rows,
@@ -103,11 +104,13 @@ def test_a_replayed_micro_batch_calls_the_service_no_more(spark, tmp_path, crash
     rows = [{**site, "row_id": number, "billboard_id": str(number)} for number in range(45)]
     folder = deliver(tmp_path / "in", site_inventory=rows[:25])
 
-    def catch_up():
+    def catch_up(service=service):
         arriving = stream_table(spark, folder, "site_inventory")
         job = EnrichmentStream(spark, tmp_path / "out")
-        job.start(arriving, service, store, policy=CallPolicy(delay_seconds=0)).awaitTermination()
+        job.start(arriving, service, store, policy=ONE_LANE).awaitTermination()
 
+    with pytest.raises(StreamingQueryException):
+        catch_up(dying_at(service, batch_num=3))
     crash_after_next_upsert()
     with pytest.raises(StreamingQueryException):
         catch_up()
