@@ -1,6 +1,8 @@
 """The cleaning job from file bytes to CSV: every file is read, mapped and cleaned as one upload."""
 
-from pyspark.sql import DataFrame
+import posixpath
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signyard.functions.text import before, strip
@@ -9,7 +11,7 @@ from signyard.plans.cleaning.inventory import CLEAN_COLUMNS, Cleaned, assess, st
 from signyard.plans.cleaning.rules import STANDARD_RULES, CleaningRules
 from signyard.plans.cleaning.steps import POSITION_COLUMNS
 from signyard.plans.intake import mapping
-from signyard.sources.csv_tables import output_name, write_csv_per_file
+from signyard.sources.csv_tables import open_csv_per_file, write_csv_per_file
 from signyard.sources.published import Published, save_table
 from signyard.sources.vendor_files import has_column
 from signyard.sources.workspace import materialize, run_together
@@ -28,12 +30,15 @@ def clean_files(
     The sites carry the spec's other ``keep_columns`` in the map ``extras``. The metrics have a row
     for every file; one that could not be processed has the status 'FAILED' and a ``problem``.
     """
-    specified = materialize(mapping.with_spec(chunks))
+    return _clean(materialize(mapping.with_spec(chunks)), addresses, rules)
+
+
+def _clean(specified: DataFrame, addresses: Addresses, rules: CleaningRules) -> Cleaned:
     about_file = ["vendor_id", "original_filename", "uploaded_at", "problem"]
     inputs = specified.groupBy(F.col("file_id").alias("upload_id"), *about_file).agg(
         F.expr("nvl(sum(array_size(records.row_no)), 0) AS input_rows")
     )
-    assessed = materialize(assess(_raw_rows(mapping.apply_specs(specified)), addresses, rules))
+    assessed = assess(_raw_rows(mapping.apply_specs(specified)), addresses, rules)
 
     price_text = F.col("minimal_price").cast("string")
     extras = F.transform_values(
@@ -51,15 +56,19 @@ def clean_files(
     return Cleaned(sites, metrics.withColumnRenamed("upload_id", "file_id"))
 
 
+def _extra_names() -> Column:
+    """The columns of a mapped file that its spec keeps beyond the standard ones."""
+    asked_for = F.expr("array_compact(coalesce(spec.keep_columns, array()))")
+    return F.array_except(F.array_intersect(asked_for, "column_names"), F.lit(list(NEVER_EXTRA)))
+
+
 def _raw_rows(mapped: DataFrame) -> DataFrame:
     """Mapped records as raw rows, with the rules for columns that a file lacks altogether."""
-    asked_for = F.expr("array_compact(coalesce(spec.keep_columns, array()))")
-    present = F.array_intersect(asked_for, "column_names")
     layout = [
         F.col("file_id").alias("upload_id"),
         "original_filename",
         "column_names",
-        F.array_except(present, F.lit(list(NEVER_EXTRA))).alias("extra_names"),
+        _extra_names().alias("extra_names"),
         has_column("area").alias("has_area"),
         has_column("format_type").alias("has_format"),
         has_column("minimal_price").alias("has_price"),
@@ -80,18 +89,38 @@ def _raw_rows(mapped: DataFrame) -> DataFrame:
 def clean_files_and_publish(
     chunks: DataFrame, addresses: Addresses, out_dir: str, rules: CleaningRules = STANDARD_RULES
 ) -> Cleaned:
-    """Clean files and publish a ``processed_<stem>`` CSV for each, and their ``metrics``."""
-    spark = chunks.sparkSession
-    sites, metrics = clean_files(chunks, addresses, rules)
-    header = F.concat(F.lit(list(CLEAN_COLUMNS)), F.map_keys("extras"))
+    """Clean files and publish a ``processed_<stem>`` CSV for each, and their ``metrics``.
+
+    The table ``outputs`` names the CSV in force for every file that was ever cleaned to this
+    folder. A file's new output replaces its earlier one, and all other files keep theirs.
+    """
+    spark, specified = chunks.sparkSession, materialize(mapping.with_spec(chunks))
+    sites, metrics = _clean(specified, addresses, rules)
+    standard = F.lit(list(CLEAN_COLUMNS))
+    files = mapping.apply_specs(specified.where("chunk_no = 0"))
+    files = files.withColumn("header", F.concat(standard, _extra_names()))
     as_text = ", ".join(f"CAST({name} AS STRING)" for name in CLEAN_COLUMNS)
     cells = F.expr(f"array({as_text}) || map_values(extras)")
+    header = F.concat(standard, F.map_keys("extras"))
+    records = sites.withColumns({"header": header, "cells": cells})
 
-    with Published(spark, out_dir).replacement() as folder:
-        name = output_name("processed")
+    output = Published(spark, out_dir)
+    earlier = output.read("outputs") if output.current() else None
+    with output.replacement(builds_on_earlier=earlier is not None) as folder:
+        in_edition = F.lit(f"{posixpath.basename(folder)}/csv/")
+        outputs = write_csv_per_file(files, records, f"{folder}/csv", "processed").withColumn(
+            "parts", F.transform("parts", lambda part: F.concat(in_edition, part))
+        )
+        if earlier is not None:
+            outputs = outputs.unionByName(earlier.join(files, "file_id", "left_anti"))
         _, metrics = run_together(
             spark,
-            lambda: write_csv_per_file(sites, f"{folder}/csv", name, header, cells),
+            lambda: outputs.write.parquet(f"{folder}/outputs"),
             lambda: save_table(metrics, f"{folder}/metrics"),
         )
         return Cleaned(sites, metrics)
+
+
+def open_cleaned_files(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The CSV outputs in force in a folder, opened under the ids and names of their sources."""
+    return open_csv_per_file(Published(spark, out_dir).read("outputs"), out_dir)

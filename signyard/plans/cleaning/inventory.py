@@ -57,14 +57,15 @@ def assess(
 ) -> DataFrame:
     """Every deduplicated site, located and imputed. The valid ones have a null ``rejection``.
 
-    The raw rows are keyed by ``upload_id`` and ``row_id``; extra columns are carried along.
+    The raw rows are keyed by ``upload_id`` and ``row_id``; extra columns are carried along. The
+    result is a projection of two scratch tables, so it can be read again at little cost.
     """
     require_columns(rows.columns, ("upload_id", "row_id", *RAW_COLUMNS), "clean sites")
     sites = materialize(steps.name_places(read_sites(rows, rules)))
-    # Most sites lack nothing, and are spared the shuffles of both joins.
+    # Most sites lack nothing, and are spared both joins and a second write.
     has_gap = F.expr(f"needs_location OR {imputation.LACKS_SIZE} OR {imputation.LACKS_RATE}")
     located = steps.fill_locations(sites.where(has_gap), addresses)
-    informed = imputation.with_statistics(located, sites)
+    informed = materialize(imputation.with_statistics(located, sites))
     everything = sites.where(~has_gap).unionByName(informed, allowMissingColumns=True)
     return imputation.fill_gaps(everything, rules)
 
@@ -94,14 +95,10 @@ def step_counts(located: DataFrame, input_rows: DataFrame) -> DataFrame:
 def clean_and_publish(
     rows: DataFrame, addresses: Addresses, out_dir: str, rules: CleaningRules = STANDARD_RULES
 ) -> Cleaned:
-    """Clean all uploads and publish the valid sites as ``csv``, with ``metrics`` per upload.
-
-    The table ``assessed`` beside them holds the rejected sites too, and each value's source.
-    """
+    """Clean all uploads and publish the valid sites as ``csv``, with ``metrics`` per upload."""
     assessed = assess(rows.select("upload_id", "row_id", *RAW_COLUMNS), addresses, rules)
+    sites = assessed.where("rejection IS NULL").select("row_id", "upload_id", *CLEAN_COLUMNS)
     with Published(rows.sparkSession, out_dir).replacement() as folder:
-        assessed = save_table(assessed, f"{folder}/assessed")
-        sites = assessed.where("rejection IS NULL").select("row_id", "upload_id", *CLEAN_COLUMNS)
         _, metrics = run_together(
             rows.sparkSession,
             lambda: write_csv(sites, f"{folder}/csv"),

@@ -1,11 +1,13 @@
 """Checking files' headers against the standard fields, and suggesting a mapping between them.
 
-The field list is configuration of checked size. It becomes a constant in the plan, so matching is
-an expression over each file's header array and needs neither a join nor a shuffle.
+The field list is the schema that files are mapped onto, so it does not grow with the data. It
+becomes a constant in the plan, and matching is an expression over each file's header array that
+needs neither a join nor a shuffle.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
+from itertools import combinations
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -15,8 +17,6 @@ from signyard.operators.barrier import computed_once
 from signyard.operators.groups import top_rows
 from signyard.plans.intake.mapping import SPEC_SCHEMA
 
-MAX_FIELDS = 1_000
-
 
 class Field(NamedTuple):
     """A standard field, with its header fragments in order of preference."""
@@ -31,10 +31,7 @@ class Field(NamedTuple):
 
 def load_fields(target_fields: DataFrame) -> list[Field]:
     """The standard fields in their order."""
-    rows = target_fields.select(*Field._fields).take(MAX_FIELDS + 1)
-    if len(rows) > MAX_FIELDS:
-        raise ValueError(f"At most {MAX_FIELDS} standard fields are supported")
-    return sorted(Field(*row) for row in rows)
+    return sorted(Field(*row) for row in target_fields.select(*Field._fields).collect())
 
 
 def _constant(fields: Sequence[Field]) -> Column:
@@ -42,17 +39,17 @@ def _constant(fields: Sequence[Field]) -> Column:
     return F.from_json(F.lit(json.dumps([field._asdict() for field in fields])), schema)
 
 
-def _modes(fields: Sequence[Field]) -> dict[str, list[Field]]:
-    """The fields on offer with separate columns and with combined ones, weakest claim first."""
-    replaces: dict[str, int] = {}
-    for field in fields:
-        if field.stand_in is not None:
-            replaces.setdefault(field.stand_in, field.field_pos)
-    combined = [field for field in fields if field.stand_in is None]
-    return {
-        "split": [field for field in fields if field.field not in replaces],
-        "combined": sorted(combined, key=lambda field: replaces.get(field.field, field.field_pos)),
-    }
+def _stand_ins(fields: Sequence[Field]) -> dict[str, int]:
+    """Each combined field, with the place of the first field that it can replace."""
+    return {field.stand_in: field.field_pos for field in reversed(fields) if field.stand_in}
+
+
+def _on_offer(fields: Sequence[Field], combined: Collection[str]) -> list[Field]:
+    """The fields with just these combined ones in place of their parts, weakest claim first."""
+    places = _stand_ins(fields)
+    unused = places.keys() - set(combined)
+    offered = (f for f in fields if f.field not in unused and f.stand_in not in combined)
+    return sorted(offered, key=lambda field: places.get(field.field, field.field_pos))
 
 
 # Each field's pick: the header equal to its name, else the first one holding its best alias.
@@ -75,9 +72,18 @@ def suggest_mapping(
     files: DataFrame, fields: Sequence[Field], keep: Sequence[str] = ("file_id",)
 ) -> DataFrame:
     """Per file and mode, the column suggested for each field. The later field wins a contest."""
+    return _suggested(files, fields, {"split": (), "combined": _stand_ins(fields)}, keep)
+
+
+def _suggested(
+    files: DataFrame,
+    fields: Sequence[Field],
+    combined_by_mode: Mapping[str, Collection[str]],
+    keep: Sequence[str],
+) -> DataFrame:
     modes = (
-        F.struct(F.lit(mode).alias("mode"), _constant(offered).alias("fields"))
-        for mode, offered in _modes(fields).items()
+        F.struct(F.lit(mode).alias("mode"), _constant(_on_offer(fields, combined)).alias("fields"))
+        for mode, combined in combined_by_mode.items()
     )
     plain = F.expr("transform(headers, h -> translate(lower(h), ' .', '_'))")
     offers = computed_once(files.select(*keep, "headers"), plain_headers=plain)
@@ -144,17 +150,21 @@ def with_field_check(specified: DataFrame, fields: Sequence[Field]) -> DataFrame
 def draft_specs(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
     """Per file with any suggestion: a mapping spec to review, and the fields still ``missing``.
 
-    The draft uses the mode that leaves fewer required fields open; on a tie, separate columns.
+    Position and size each take separate columns or a combined one, whichever leaves fewer required
+    fields open. After that, aliases that make up more of their headers win, then separate columns.
+    ``combined`` lists the combined fields that the draft uses.
     """
-    file = ["file_id", "original_filename"]
+    file, stand_ins = ["file_id", "original_filename"], sorted(_stand_ins(fields))
+    choices = (c for count in range(len(stand_ins) + 1) for c in combinations(stand_ins, count))
     renames = F.map_from_entries(F.sort_array(F.collect_list(F.struct("header", "field"))))
+    fit = F.expr("round(avg(length(nvl(alias, header)) / greatest(length(header), 1)), 6) AS fit")
     drafts = (
-        suggest_mapping(files, fields, keep=file)
+        _suggested(files, fields, {"+".join(choice): choice for choice in choices}, keep=file)
         .groupBy(*file, "mode")
-        .agg(renames.alias("rename_mapping"))
+        .agg(renames.alias("rename_mapping"), fit)
         .withColumn("mapped_fields", F.map_values("rename_mapping"))
     )
-    order = [F.size("missing"), F.desc("mode")]
+    order = [F.size("missing"), F.desc("fit"), F.length("mode"), "mode"]
     best = top_rows(with_field_check(drafts, fields), ["file_id"], order, 1, "choice")
     spec = F.struct(
         F.col("original_filename").alias("source_file"),
@@ -162,7 +172,8 @@ def draft_specs(files: DataFrame, fields: Sequence[Field]) -> DataFrame:
         F.col("mapped_fields").alias("keep_columns"),
     )
     drafted = best.withColumn("mapping_spec", F.to_json(spec))
-    return drafted.select(*file, "mode", "mapping_spec", "missing", "passed")
+    combined = F.array_intersect(F.lit(stand_ins), "mapped_fields").alias("combined")
+    return drafted.select(*file, combined, "mapping_spec", "missing", "passed")
 
 
 def write_drafts(drafts: DataFrame, path: str) -> None:

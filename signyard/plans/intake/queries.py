@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from signyard.plans.intake import fields, layouts, mapping, sheets, uploads
 from signyard.sources import vendor_files
-from signyard.sources.csv_tables import output_name, read_csv, write_csv, write_csv_per_file
+from signyard.sources.csv_tables import read_csv, write_csv, write_csv_per_file
 from signyard.sources.published import Published
 from signyard.sources.tables import SITE_COLUMNS, read_table
 from signyard.sources.workspace import materialize, new_folder
@@ -152,11 +152,14 @@ def export_mapped_data(spark: SparkSession, data_dir: str, out_dir: str | None =
     come out empty.
     """
     opened = vendor_files.open_files(_files(spark, data_dir, "mapping_spec"))
-    records = materialize(mapping.mapped_values(mapping.apply_specs(mapping.with_spec(opened))))
+    mapped = mapping.apply_specs(materialize(mapping.with_spec(opened)))
+    records = mapping.mapped_values(mapped)
+    files = mapped.withColumn("header", F.col("mapped_fields")).where("chunk_no = 0")
+    rows = records.withColumns({"header": F.map_keys("fields"), "cells": F.map_values("fields")})
     with Published(spark, out_dir or new_folder(spark, "mapped")).replacement() as folder:
-        header, cells = F.map_keys("fields"), F.map_values("fields")
-        mapped = records.where("size(fields) > 0")
-        write_csv_per_file(mapped, folder, output_name("mapped"), header, cells)
+        with_columns = (table.where("size(header) > 0") for table in (files, rows))
+        outputs = write_csv_per_file(*with_columns, f"{folder}/csv", "mapped")
+        outputs.write.parquet(f"{folder}/outputs")
     numbers = ("width_ft", "height_ft", "base_rate_per_month", "card_rate_per_month")
     return records.selectExpr(
         "file_id",

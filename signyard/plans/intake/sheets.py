@@ -47,6 +47,21 @@ def as_listing_sheets(chunks: DataFrame) -> DataFrame:
     return named.withColumn("problem", _problem(has_lat & has_lon, F.lit("coordinates")))
 
 
+def as_exportable_sheets(chunks: DataFrame) -> DataFrame:
+    """``as_listing_sheets``, with a ``problem`` too for what must not reach the marketplace.
+
+    A file with a mapping spec is a vendor's raw file, whose combined coordinates mostly have the
+    longitude first. A sheet without ids gives listings that no profile could be linked to.
+    """
+    is_raw = F.isnotnull("mapping_spec") if "mapping_spec" in chunks.columns else F.lit(False)
+    problem = F.coalesce(
+        F.when(is_raw, "a vendor file with a mapping spec: clean it first"),
+        "problem",
+        _problem(has_column("billboard_id"), F.lit("billboard_id")),
+    )
+    return as_listing_sheets(chunks).withColumn("problem", problem)
+
+
 def listing_sites(sheets: DataFrame) -> DataFrame:
     """The typed sites of the usable sheets, by ``file_id`` and ``row_no``.
 

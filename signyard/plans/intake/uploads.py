@@ -1,5 +1,6 @@
 """Admitting uploaded files: check them, keep a copy and extend the audit table."""
 
+import time
 import uuid
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -7,6 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from signyard.operators.groups import salted_lookup, top_rows
 from signyard.plans.intake.fields import Field, with_field_check
 from signyard.plans.intake.mapping import with_spec
 from signyard.sources.published import Journal, save_table
@@ -34,6 +36,16 @@ def upload_audit(spark: SparkSession, out_dir: str) -> Journal:
     return Journal(spark, f"{out_dir}/audit", AUDIT_SCHEMA)
 
 
+def stored_files(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """Each file's newest admitted copy, as a ``vendor_files`` table; None if there is none."""
+    admissions = upload_audit(spark, out_dir).labels()
+    if not admissions:
+        return None
+    copies = spark.read.parquet(*(f"{out_dir}/{BUCKET}/{admission}" for admission in admissions))
+    newest = top_rows(copies, ["file_id"], [F.desc("_metadata.file_path")], 1, "recency")
+    return newest.drop("recency")
+
+
 def admit(files: DataFrame, fields: Sequence[Field], out_dir: str) -> Admission:
     """Store the files whose mapping covers the required fields, and report the others.
 
@@ -41,7 +53,7 @@ def admit(files: DataFrame, fields: Sequence[Field], out_dir: str) -> Admission:
     objects. The audit rows come last, so none points at a copy that does not exist.
     """
     spark = files.sparkSession
-    admission = uuid.uuid4().hex
+    admission = f"{time.time_ns()}-{uuid.uuid4().hex}"
     copies = f"{out_dir}/{BUCKET}/{admission}"
 
     needed = files.select("file_id", "original_filename", "uploaded_at", "content", "mapping_spec")
@@ -57,7 +69,7 @@ def admit(files: DataFrame, fields: Sequence[Field], out_dir: str) -> Admission:
             "coalesce(problem, 'required fields are not mapped') AS problem",
         )
     )
-    accepted = verdicts.where("passed")
+    accepted = _uniquely_named(verdicts.where("passed"))
     refused = verdicts.where("NOT passed").select(
         "file_id", "original_filename", "problem", "missing"
     )
@@ -80,3 +92,12 @@ def admit(files: DataFrame, fields: Sequence[Field], out_dir: str) -> Admission:
         F.lit("uploaded").alias("status"),
     )
     return Admission(upload_audit(spark, out_dir).append(audit, admission), stored, refused)
+
+
+def _uniquely_named(accepted: DataFrame) -> DataFrame:
+    """Of files that would share a stored name, the first keeps it and the others add their id."""
+    firsts = accepted.groupBy("stored_filename").agg(F.min("file_id").alias("first_id"))
+    with_id = "concat(unix_millis(uploaded_at), '-', file_id, '_', original_filename)"
+    return salted_lookup(accepted, firsts, ["stored_filename"], ["file_id"]).withColumn(
+        "stored_filename", F.expr(f"if(file_id = first_id, stored_filename, {with_id})")
+    )

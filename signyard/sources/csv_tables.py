@@ -1,10 +1,21 @@
 """Headed UTF-8 CSV, as the jobs hand it to people and to each other."""
 
+import posixpath
+import re
+import uuid
+from collections.abc import Iterable, Iterator
+from itertools import chain, groupby
+from operator import itemgetter
+
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from signyard.session import parallelism
+from signyard.sources.folders import Folder, file_system, with_contents
+from signyard.sources.vendor_files import open_parts
 
 # Standard CSV: quotes are doubled, and white space belongs to the cell.
 DIALECT = {
@@ -17,6 +28,9 @@ DIALECT = {
 }
 # A file with quoted line breaks cannot be split, so no file is allowed to grow large.
 ROWS_PER_FILE = 1 << 18
+# What some file system forbids in a name, and the sign that escapes it.
+_FORBIDDEN = re.compile(r'[\x00-\x1f/\\:*?"<>|%]')
+_NAME_BYTES = 255
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -30,43 +44,78 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
     return reader.csv(path, multiLine=True, mode="FAILFAST", enforceSchema=False)
 
 
-def output_name(prefix: str, filename: str = "original_filename") -> Column:
-    """``<prefix>_<stem>`` of a file's name, in characters that every file system accepts."""
-    stem = F.regexp_replace(filename, r"(?<=.)\.[^.]*\z", "")
-    portable = F.regexp_replace(stem, r"[^A-Za-z0-9 ._-]", "_")
-    return F.concat(F.lit(f"{prefix}_"), F.substring(portable, 1, 200))
+def output_folder(prefix: str, filename: str) -> str:
+    """``<prefix>_<stem>`` of a file's name, with what a path forbids written as ``%`` and hex.
+
+    A name too long for one folder goes on in subfolders that begin with ``%+``.
+    """
+    stem = re.sub(r"(?s)(?<=.)\.[^.]*\Z", "", filename)
+    rest, folders = _FORBIDDEN.sub(lambda sign: f"%{ord(sign[0]):02X}", f"{prefix}_{stem}"), []
+    while len(rest.encode()) > _NAME_BYTES:
+        folders.append(rest.encode()[:_NAME_BYTES].decode(errors="ignore"))
+        rest = "%+" + rest.removeprefix(folders[-1])
+    return "/".join([*folders, rest])
 
 
-def write_csv_per_file(
-    records: DataFrame, path: str, name: Column, header: Column, cells: Column
-) -> None:
+def write_csv_per_file(files: DataFrame, records: DataFrame, path: str, prefix: str) -> DataFrame:
     """Write each source file's records under its own header, all files in one job.
 
-    ``header`` and ``cells`` are text arrays, so the columns may differ from file to file, which
-    Spark's CSV writer cannot do. Output goes to ``output=<name>/part=<file_id>-<n>``: equally
-    named files stay apart, and a huge file is written by many tasks.
+    Both tables have ``file_id``, ``original_filename`` and ``header``; ``records`` has ``row_no``
+    and ``cells`` too. The columns may thus differ from file to file, which Spark's CSV writer
+    cannot do. A file becomes ``<prefix>_<stem>/<file_id>/part-<n>.csv``: just its header if it has
+    no record, and in many parts, by many tasks, if it is huge.
+
+    Nothing is written until the result is: each file with its ``parts``, relative to ``path`` and
+    in order. Save it once.
     """
-    part = F.expr(f"concat_ws('-', file_id, row_no DIV {ROWS_PER_FILE})")
-    lines = records.select(
-        name.alias("output"),
-        part.alias("part"),
-        "row_no",
-        header.alias("header"),
-        _csv_line(cells).alias("line"),
-    )
+    uri, about = Folder(files.sparkSession, path).uri(), ["file_id", "original_filename", "header"]
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = file_system(uri)
+        rows, written = (row for batch in batches for row in batch.to_pylist()), []
+        for (file_id, part), rest in groupby(rows, itemgetter("file_id", "part")):
+            first = next(rest)
+            folder = output_folder(prefix, first["original_filename"])
+            name = f"{folder}/{file_id}/part-{part:05d}.csv"
+            _save_lines(system, f"{root}/{name}", first["header"], chain([first], rest))
+            written.append((file_id, first["original_filename"], part, name))
+        if written:
+            yield pa.record_batch(list(zip(*written)), [*about[:2], "part", "name"])
+
+    lines = records.select(*about, "row_no", _csv_line(F.col("cells")).alias("line"))
+    lines = lines.unionByName(files.selectExpr(*about, "0L AS row_no", "NULL AS line"))
     # The cost is per file opened, so adaptive execution must not merge tasks by their bytes.
-    lines = lines.repartition(parallelism(records.sparkSession), "output", "part")
-    is_first = F.row_number().over(Window.partitionBy("output", "part").orderBy("row_no")) == 1
-    text = F.concat_ws("\n", F.when(is_first, _csv_line(F.col("header"))), "line")
-    (
-        lines.select("output", "part", "row_no", text.alias("text"))
-        .sortWithinPartitions("output", "part", "row_no")
-        .drop("row_no")
-        .write.partitionBy("output", "part")
-        .text(path)
+    dealt = lines.withColumn("part", F.expr(f"row_no DIV {ROWS_PER_FILE}")).repartition(
+        parallelism(files.sparkSession), "file_id", "part"
+    )
+    is_first = F.row_number().over(Window.partitionBy("file_id", "part").orderBy("row_no")) == 1
+    return (
+        dealt.withColumn("header", F.when(is_first, _csv_line(F.col("header"))))
+        .sortWithinPartitions("file_id", "part", "row_no")
+        .mapInArrow(write, "file_id long, original_filename string, part long, name string")
+        .groupBy("file_id", "original_filename")
+        .agg(F.expr("sort_array(collect_list((part, name))).name AS parts"))
     )
 
 
+def open_csv_per_file(written: DataFrame, path: str) -> DataFrame:
+    """Open files by their ``parts`` below ``path``, each as one file however many parts it has."""
+    uri = Folder(written.sparkSession, path).uri()
+    parts = written.select("*", F.posexplode("parts").alias("part_no", "path")).drop("parts")
+    located = parts.withColumn("path", F.concat(F.lit(f"{file_system(uri)[1]}/"), "path"))
+    return open_parts(with_contents(located, uri).drop("path"), ROWS_PER_FILE, ["utf-8"])
+
+
+def _save_lines(system: fs.FileSystem, path: str, header: str, rows: Iterable[dict]) -> None:
+    """A file gets its name only when it is complete, so a repeated task does no harm."""
+    folder = posixpath.dirname(path)
+    system.create_dir(folder)
+    with system.open_output_stream(draft := f"{folder}/.{uuid.uuid4().hex}", None, 1 << 16) as out:
+        for line in chain([header], filter(None, map(itemgetter("line"), rows))):
+            out.write(f"{line}\n".encode())
+    system.move(draft, path)
+
+
 def _csv_line(cells: Column) -> Column:
     def quoted_if_needed(cell: Column) -> Column:
         quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))

@@ -20,6 +20,8 @@ Rows = Iterable[tuple[int, list[str]]]
 
 WORKBOOK_SUFFIXES = (".xlsx", ".xls")
 MAX_WORKBOOK_COLUMNS = 16_384
+# The encodings of CSV files in the order tried, each with its codec.
+CODECS = {"utf-8": "utf-8-sig", "cp1252": "cp1252"}
 
 # Lone surrogates cannot occur in decoded text, so they are safe as private markers.
 _END, _BARE_RETURN = "\ud800", "\ud801"
@@ -29,19 +31,19 @@ class Unreadable(ValueError):
     """The file cannot be read as a table; the message says why."""
 
 
-def decode(filename: str, content: bytes) -> tuple[str, Rows]:
+def decode(filename: str, content: bytes, encodings: Iterable[str] = CODECS) -> tuple[str, Rows]:
     """How the file is read ('utf-8', 'cp1252' or 'xlsx') and its rows.
 
     Damage may come to light, as ``Unreadable``, only after the last row.
     """
     if filename.lower().endswith(WORKBOOK_SUFFIXES):
         return "xlsx", _workbook_rows(content)
-    for name, codec in (("utf-8", "utf-8-sig"), ("cp1252", "cp1252")):
+    for name in encodings:
         try:
-            content.decode(codec)
+            content.decode(CODECS[name])
         except UnicodeDecodeError:
             continue
-        return name, _csv_rows(content, codec)
+        return name, _csv_rows(content, CODECS[name])
     raise Unreadable("neither UTF-8 nor Windows-1252")
 
 

@@ -1,88 +1,106 @@
 """Vendor files as they lie in a landing folder, and single CSV files too large to read whole."""
 
 import posixpath
+import re
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signyard.functions.documents import json_object
-from signyard.functions.text import WHITE_SPACE
-from signyard.sources.vendor_files import MISSING_TOKENS, RECORDS_PER_CHUNK, files_named
+from signyard.sources.folders import Folder, file_system, with_contents
+from signyard.sources.vendor_files import RECORDS_PER_CHUNK, files_named, open_parts
 
 UNKNOWN_VENDOR = 0
+# What Spark and Hadoop leave beside the files that they write.
+_BOOKKEEPING = re.compile(r"_SUCCESS|_PUBLISHED|_FOLLOWED|\..*\.crc")
+# A CSV line whose last cell has opened a quote and not closed it.
+_OPEN_QUOTE = r'\A(?:(?:"(?:[^"]++|"")*+"[^,]*+|[^",][^,]*+|),)*+"(?:[^"]++|"")*+\z'
+_LINES_PER_PART = 8 * RECORDS_PER_CHUNK
 
 
-def _file_id(path: Column | str) -> Column:
+def _file_id(path: Column) -> Column:
     """A non-negative id that stays the same from run to run."""
     return F.shiftrightunsigned(F.xxhash64(path), 1).alias("file_id")
 
 
 def read_landing(spark: SparkSession, path: str, only: str | None = None) -> DataFrame:
-    """The non-empty files of a folder, or ``only`` those of one name, as a ``vendor_files`` table.
+    """Every file below a folder, or ``only`` those of one name, as a ``vendor_files`` table.
 
     A file's mapping spec is the newest ``.json`` file beside it whose ``source_file`` names it.
-    Subfolders named ``vendor_id=<n>`` tell whose files they are.
+    Subfolders named ``vendor_id=<n>`` tell whose files they are. Spark's own file source is not
+    used, as it passes over empty files and names that begin with ``_`` or ``.`` without a word.
     """
-    landed = spark.read.format("binaryFile").load(path)
-    if "vendor_id" not in landed.columns:
-        landed = landed.withColumn("vendor_id", F.lit(UNKNOWN_VENDOR))
-    is_spec = F.lower("_metadata.file_name").endswith(".json")
+    uri = Folder(spark, path).uri()
+    landed = spark.createDataFrame(_listing(uri))
+    is_spec = F.lower("path").endswith(".json")
 
     text = F.col("content").cast("string")
     source_file = json_object(text, "source_file string")["source_file"]
     source_path = F.concat(F.regexp_extract("path", "(?s).*/", 0), source_file)
     specs = (
-        landed.where(is_spec)
+        with_contents(landed.where(is_spec), uri)
         .groupBy(source_path.alias("source_path"))
-        .agg(F.max_by(text, F.struct("modificationTime", "path")).alias("mapping_spec"))
+        .agg(F.max_by(text, F.struct("uploaded_at", "path")).alias("mapping_spec"))
     )
-    files = (
-        landed.where(~is_spec)
-        .join(specs, F.col("path") == F.col("source_path"), "left")
-        .select(
-            _file_id("path"),
-            F.col("vendor_id").cast("long"),
-            F.substring_index("path", "/", -1).alias("original_filename"),
-            F.col("modificationTime").alias("uploaded_at"),
-            "content",
-            "mapping_spec",
-        )
+    vendor = F.regexp_extract("path", "/vendor_id=([0-9]+)/", 1).try_cast("long")
+    files = landed.where(~is_spec).join(specs, F.col("path") == F.col("source_path"), "left")
+    files = files.select(
+        _file_id(F.col("path")),
+        F.coalesce(vendor, F.lit(UNKNOWN_VENDOR)).alias("vendor_id"),
+        F.substring_index("path", "/", -1).alias("original_filename"),
+        *("uploaded_at", "mapping_spec", "path"),
     )
-    return files_named(files, only)
+    return with_contents(files_named(files, only), uri).drop("path")
+
+
+def _listing(uri: str) -> pa.Table:
+    files, root = file_system(uri)
+    found = [files.get_file_info(root)]
+    if not found[0].is_file:
+        found = files.get_file_info(fs.FileSelector(root, recursive=True))
+    landed = [file for file in found if file.is_file and not _BOOKKEEPING.fullmatch(file.base_name)]
+    columns = [file.path for file in landed], [file.mtime for file in landed]
+    schema = pa.schema({"path": pa.string(), "uploaded_at": pa.timestamp("us", "UTC")})
+    return pa.table(list(columns), schema=schema)
 
 
 def open_large_csv(spark: SparkSession, path: str, mapping_spec: str | None = None) -> DataFrame:
-    """One UTF-8 CSV file of any size, split among tasks, as the chunks of ``open_files``.
+    """One CSV file of any size, split among tasks, as the chunks of ``open_files``.
 
-    A file can only be split at line ends, so its cells must not hold line breaks. ``row_no`` rises
-    in file order but has gaps. A record with a cell beyond the last header fails the job.
+    Runs of lines go through the same decoder as whole files, in the encoding that fits all of them.
+    ``row_no`` rises in file order but has gaps. The job fails for a file that is unreadable, or
+    that has a line break inside a cell, since it cannot be split at line ends.
     """
-    header = spark.read.csv(path, escape='"').first()
-    if header is None:
+    lines = spark.read.text(path, lineSep="\n").where(~F.col("value").isin("", "\r"))
+    raw = F.col("value").cast("binary")
+    is_utf8, is_open = lines.agg(
+        F.every(F.is_valid_utf8("value")), F.some(F.decode(raw, "ISO-8859-1").rlike(_OPEN_QUOTE))
+    ).first()
+    if is_utf8 is None:
         raise ValueError(f"{path} has no header row")
-    names = [f"cell_{index}" for index in range(len(header))]
-    schema = ", ".join(f"{name} string" for name in [*names, "surplus"])
-    missing = sorted(MISSING_TOKENS)
-    cells = F.array(*(F.when(~F.col(name).isin(missing), F.col(name)) for name in names))
-    overlong = F.raise_error(F.lit(f"A record of {path} has more cells than the header"))
-
-    records = spark.read.csv(path, schema, escape='"', header=True).select(
-        (F.monotonically_increasing_id() + 1).alias("row_no"),
-        F.when(F.isnull("surplus"), cells).otherwise(overlong).alias("cells"),
-    )
-    filled = F.when(F.size(F.array_compact("cells")) > 0, F.struct("row_no", "cells"))
-    return (
-        records.groupBy(F.expr(f"row_no DIV {RECORDS_PER_CHUNK} AS chunk_no"))
-        .agg(F.collect_list(filled).alias("records"))
+    if is_open:
+        raise ValueError(f"{path} has a line break inside quotes; clean it as a whole file")
+
+    place = F.monotonically_increasing_id()
+    numbered = lines.select(place.alias("place"), F.concat(raw, F.lit(b"\n")).alias("line"))
+    first_place, header = numbered.agg(F.min("place"), F.min_by("line", "place")).first()
+    body = F.array_join(F.expr("sort_array(collect_list((place, string(line) AS line))).line"), "")
+    parts = (
+        numbered.where(F.col("place") >= first_place)
+        .withColumn("line", F.when(F.col("place") > first_place, F.col("line")))
+        .groupBy(F.expr(f"(place - {first_place}) DIV {_LINES_PER_PART} AS part_no"))
+        .agg(F.concat(F.lit(bytes(header)), body.cast("binary")).alias("content"))
         .select(
-            _file_id(F.lit(path)),
+            _file_id(F.lit(file_system(Folder(spark, path).uri())[1])),
             F.lit(UNKNOWN_VENDOR).cast("long").alias("vendor_id"),
             F.lit(posixpath.basename(path)).alias("original_filename"),
             F.current_timestamp().alias("uploaded_at"),
             F.lit(mapping_spec).cast("string").alias("mapping_spec"),
-            F.lit(None).cast("string").alias("unreadable"),
-            F.lit([(name or "").strip(WHITE_SPACE) for name in header]).alias("headers"),
-            "chunk_no",
-            "records",
+            *("part_no", "content"),
         )
     )
+    chunks = open_parts(parts, _LINES_PER_PART, ["utf-8" if is_utf8 else "cp1252"])
+    refusal = F.raise_error(F.concat(F.lit(f"{path} is unreadable: "), "unreadable")).cast("string")
+    return chunks.withColumn("unreadable", F.when(F.isnotnull("unreadable"), refusal))

@@ -5,8 +5,9 @@ headers and a run of its records. A layout is thus resolved once per chunk and a
 records in place, with no join on the file id that one huge file could skew.
 """
 
-from collections.abc import Iterator, Mapping, Sequence
-from itertools import batched, chain, islice
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from functools import partial
+from itertools import batched, chain, islice, repeat
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ from pyspark.sql.types import StructType
 
 from signyard.functions.text import WHITE_SPACE
 from signyard.session import parallelism
-from signyard.sources.decoding import WORKBOOK_SUFFIXES, Rows, Unreadable, decode
+from signyard.sources.decoding import CODECS, WORKBOOK_SUFFIXES, Rows, Unreadable, decode
 
 # Cell texts that mean "no value".
 MISSING_TOKENS = frozenset(
@@ -85,15 +86,43 @@ def open_files(files: DataFrame, with_records: bool = True) -> DataFrame:
     Records without any value are dropped, but keep their place in ``row_no``. Without
     ``with_records`` there is exactly one row per file.
     """
+    tasks = parallelism(files.sparkSession)
+    if files.rdd.getNumPartitions() <= tasks:
+        # Decoding costs far more than moving the bytes, so a few uneven splits are dealt out anew.
+        files = files.repartition(tasks, "file_id")
+    return _opened(files, with_records, list(CODECS))
+
+
+def open_parts(parts: DataFrame, rows_per_part: int, encodings: Sequence[str]) -> DataFrame:
+    """Decode CSV files that come in headed parts, by ``part_no`` from 0, each in any task.
+
+    The parts of a file keep its ``file_id``, and ``row_no`` and ``chunk_no`` rise through them.
+    """
+    dealt = parts.repartition(parallelism(parts.sparkSession), "file_id", "part_no")
+    before = f"part_no * {rows_per_part}L"
+    moved = {
+        "chunk_no": F.expr(f"chunk_no + {before}"),
+        "records": F.expr(f"transform(records, r -> (r.row_no + {before} AS row_no, r.cells))"),
+    }
+    return _opened(dealt, True, encodings, as_csv=True).withColumns(moved).drop("part_no")
+
+
+def _opened(
+    files: DataFrame, with_records: bool, encodings: Sequence[str], as_csv: bool = False
+) -> DataFrame:
     carried = [field for field in files.schema.fields if field.name != "content"]
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            named = enumerate(zip(batch["original_filename"], batch["content"]))
+            names = repeat(".csv") if as_csv else batch["original_filename"].to_pylist()
+            readings = (
+                partial(decode, name, content.as_py(), encodings)
+                for name, content in zip(names, batch["content"])
+            )
             found = (
                 (index, chunk)
-                for index, (name, content) in named
-                for chunk in _chunks(name.as_py(), content.as_py(), with_records)
+                for index, decoded in enumerate(readings)
+                for chunk in _chunks(decoded, with_records)
             )
             for group in batched(found, CHUNKS_PER_BATCH):
                 indexes, chunks = map(list, zip(*group))
@@ -101,17 +130,13 @@ def open_files(files: DataFrame, with_records: bool = True) -> DataFrame:
                 opened = pa.RecordBatch.from_pylist(chunks, _CHUNK)
                 yield pa.record_batch(own.columns + opened.columns, own.schema.names + _CHUNK.names)
 
-    tasks = parallelism(files.sparkSession)
-    if files.rdd.getNumPartitions() <= tasks:
-        # Decoding costs far more than moving the bytes, so a few uneven splits are dealt out anew.
-        files = files.repartition(tasks, "file_id")
     return files.mapInArrow(read, StructType(carried + from_arrow_schema(_CHUNK).fields))
 
 
-def _chunks(filename: str, content: bytes, with_records: bool) -> Iterator[dict]:
+def _chunks(decoded: Callable[[], tuple[str, Rows]], with_records: bool) -> Iterator[dict]:
     """A file gives records only if all of it is sound, so a long one is read twice."""
     try:
-        read_as, rows = decode(filename, content)
+        read_as, rows = decoded()
         held = list(islice(rows, ROWS_HELD))
         facts = {"read_as": read_as, **_describe(chain(held, rows))}
     except Unreadable as reason:
@@ -119,7 +144,7 @@ def _chunks(filename: str, content: bytes, with_records: bool) -> Iterator[dict]
         return
     runs = [()]
     if with_records and facts["record_count"]:
-        again = held if len(held) < ROWS_HELD else decode(filename, content)[1]
+        again = held if len(held) < ROWS_HELD else decoded()[1]
         runs = batched(_records(again), RECORDS_PER_CHUNK)
     for chunk_no, run in enumerate(runs):
         yield {**facts, "chunk_no": chunk_no, "records": run}

@@ -157,7 +157,7 @@ def test_every_format_gives_the_same_csv_with_the_kept_columns(spark, tmp_path):
     queries.clean_vendor_files(spark, folder, tmp_path / "out")
 
     edition = Path(Published(spark, tmp_path / "out").current())
-    first, *others = csv_rows(edition.glob("csv/output=processed_rates v1.2/*/part-*"))
+    first, *others = csv_rows(edition.glob("csv/processed_rates v1.2/*/*.csv"))
     assert others == [first, first]
     assert list(first) == [*inventory.CLEAN_COLUMNS, "minimal_price", "Remark"]
     shown = ("billboard_id", "lat", "city", "width_ft", "minimal_price", "Remark")
@@ -167,3 +167,32 @@ def test_every_format_gives_the_same_csv_with_the_kept_columns(spark, tmp_path):
     assert values(one, "file_id", "row_no") == {2: 1}
     with pytest.raises(FileNotFoundError):
         queries.clean_vendor_files(spark, folder, filename="other.csv")
+
+
+def test_outputs_keep_their_names_and_outlast_the_rerun_of_another_file(spark, tmp_path):
+    long_stem = "स्थल" * 30
+    folders = {
+        "Île [1].csv": "processed_Île [1]",
+        "Île [1].CSV": "processed_Île [1]",
+        "../50% a:b.csv": "processed_..%2F50%25 a%3Ab",
+        f"{long_stem}.csv": f"processed_{long_stem[:81]}/%+{long_stem[81:]}",
+    }
+    out_dir, header = tmp_path / "out", "billboard_id,coordinates,image_urls"
+
+    def clean(site, only=None):
+        files = [
+            vendor_file(n, f'{header}\n{site},"{n},{n}",p', {}, original_filename=name)
+            for n, name in enumerate(folders)
+        ]
+        folder = deliver(tmp_path / site, vendor_files=files, geocoder_replies=[])
+        queries.clean_vendor_files(spark, folder, out_dir, only)
+
+    clean("old")
+    clean("new", only="Île [1].CSV")
+    outputs = values(Published(spark, out_dir).read("outputs"), "file_id", "parts")
+    for (file_id, folder), ids in zip(enumerate(folders.values()), [[], ["new"], ["old"], ["old"]]):
+        [part] = outputs[file_id]
+        assert part.endswith(f"/csv/{folder}/{file_id}/part-00000.csv")
+        assert (out_dir / part).read_text().startswith("billboard_id,lat,lon,")
+        assert [row["billboard_id"] for row in csv_rows([out_dir / part])] == ids
+    assert Published(spark, out_dir).superseded() == []

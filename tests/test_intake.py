@@ -3,6 +3,7 @@
 import json
 import re
 from collections import Counter
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
@@ -13,7 +14,15 @@ from signyard.sources.published import Published
 from signyard.sources.tables import RAW_COLUMNS, SITE_COLUMNS
 from signyard.sources.vendor_files import ROWS_HELD
 from tests import vendor_model as model
-from tests.support import assert_same_rows, csv_rows, deliver, rows_of, sample_rows, values
+from tests.support import (
+    assert_same_rows,
+    csv_rows,
+    deliver,
+    rows_of,
+    sample_dir,
+    sample_rows,
+    values,
+)
 from tests.vendor_model import vendor_file, workbook
 
 
@@ -157,19 +166,39 @@ def test_required_fields_are_checked(spark, data_dir, files, fields):
     assert values(checked, *checked.columns) == expected
 
 
-def test_drafted_specs_hold_the_better_suggestions(spark, data_dir, files, sheets, fields):
+def test_position_and_size_are_drafted_each_on_its_own(spark, tmp_path):
+    split_position, position = {"Lat": "latitude", "Lon": "longitude"}, {"GPS": "coordinates"}
+    split_size, size = {"Width": "width_ft", "Height": "height_ft"}, {"Size": "dimensions"}
+    layouts = [a | b for a in (split_position, position) for b in (split_size, size)]
+    files = [vendor_file(number, ",".join(layout)) for number, layout in enumerate(layouts)]
+    fields = sample_rows(sample_dir("sf0.001"), "target_fields")
+    folder = deliver(tmp_path, vendor_files=files, target_fields=fields)
+    drafts = rows_of(queries.draft_mapping_specs(spark, folder).orderBy("file_id"))
+    assert [json.loads(draft["mapping_spec"])["rename_mapping"] for draft in drafts] == layouts
+    both = ["coordinates", "dimensions"]
+    assert [draft["combined"] for draft in drafts] == [[], both[1:], both[:1], both]
+
+
+def test_a_draft_leaves_no_more_open_than_either_mode(spark, data_dir, files, sheets, fields):
     drafts = {row["file_id"]: row for row in rows_of(queries.draft_mapping_specs(spark, data_dir))}
     assert drafts.keys() == sheets.keys()
     for file in (file for file in files if file["file_id"] in drafts):
-        headers, options = sheets[file["file_id"]].headers, []
+        headers, draft = sheets[file["file_id"]].headers, drafts[file["file_id"]]
+        assert draft["missing"] == field_check(file | draft, fields)[1]
         for mode in ("split", "combined"):
             picks = suggestions(headers, fields, mode)
             renames = {headers[col_no - 1]: name for name, (col_no, _) in picks.items()}
-            spec = json.dumps({"rename_mapping": renames})
-            options.append((mode, renames, field_check({**file, "mapping_spec": spec}, fields)[1]))
-        draft = drafts[file["file_id"]]
-        found = draft["mode"], json.loads(draft["mapping_spec"])["rename_mapping"], draft["missing"]
-        assert found == min(options, key=lambda option: len(option[2]))
+            spec = {"mapping_spec": json.dumps({"rename_mapping": renames})}
+            assert len(draft["missing"]) <= len(field_check(file | spec, fields)[1])
+
+
+def test_files_of_one_name_and_moment_are_stored_apart(spark, tmp_path):
+    alike = {"original_filename": "a.csv", "uploaded_at": datetime.fromtimestamp(5, UTC)}
+    files = [vendor_file(n, "x", {"static_mapping": {"city": "P"}}, **alike) for n in (2, 3)]
+    refused = vendor_file(1, "x", **alike)
+    folder = deliver(tmp_path, vendor_files=[refused, *files], target_fields=[])
+    stored = values(queries.accept_uploads(spark, folder), "file_id", "stored_filename")
+    assert stored == {2: "5000_a.csv", 3: "5000-3_a.csv"}
 
 
 def test_admission_stores_copies_and_appends_to_the_audit(spark, data_dir, files, fields, tmp_path):
@@ -179,11 +208,14 @@ def test_admission_stores_copies_and_appends_to_the_audit(spark, data_dir, files
 
     copies = spark.read.parquet(audit[0]["public_url"].partition("#")[0])
     stored = values(copies, "file_id", "stored_filename", "content", "mapping_spec")
-    for row in audit:
+    taken = set()
+    for row in sorted(audit, key=lambda row: row["file_id"]):
         file = passing[row["file_id"]]
         moment = file["uploaded_at"]
         millis = int(moment.timestamp()) * 1000 + moment.microsecond // 1000
         name = f"{millis}_{file['original_filename']}"
+        name = name.replace("_", f"-{row['file_id']}_", 1) if name in taken else name
+        taken.add(name)
         assert (row["upload_timestamp"], row["storage_path"]) == (millis, name)
         assert row["file_format"] == file["original_filename"].rpartition(".")[2].lower()
         assert stored[row["file_id"]] == (name, file["content"], file["mapping_spec"])
@@ -217,7 +249,7 @@ def test_mapped_data_is_exported_with_strict_numbers(spark, data_dir, files, tmp
             row |= {name: model.number(row[name]) for name in exported.columns[4:]}
             expected.append({"file_id": file["file_id"], "row_no": row_no, **row})
 
-        written = csv_rows(edition.glob(f"output=mapped_*/part={file['file_id']}-0/part-*"))
+        written = csv_rows(edition.glob(f"csv/mapped_*/**/{file['file_id']}/*.csv"))
         assert {name for row in written for name in row} == mapped
         for name in mapped - set(exported.columns[4:]):
             assert [row[name] for row in written] == [row[name] or "" for row in records.values()]
