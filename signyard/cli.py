@@ -18,21 +18,22 @@ from signyard.jobs import named_jobs
 from signyard.operators.calls import CallPolicy
 from signyard.plans.addresses.cache import GEOCODER_POLICY, AddressCache
 from signyard.plans.addresses.replies import Addresses
-from signyard.plans.cleaning.files import clean_files_and_publish
+from signyard.plans.cleaning.files import clean_files_and_publish, open_cleaned_files
 from signyard.plans.cleaning.rules import CleaningRules
-from signyard.plans.intake import fields, mapping, sheets
+from signyard.plans.intake import fields, mapping, sheets, uploads
 from signyard.plans.links.sync import LISTING_LINK_COLUMNS, sync_links
 from signyard.plans.listings.builder import Seller, publish_listings, to_listings
+from signyard.plans.listings.categories import category_map, corrected_map
 from signyard.plans.profiles.rehearsal import dry_run_service
 from signyard.plans.profiles.run import RunOptions, run_profiles
 from signyard.plans.profiles.services import PROFILE_POLICY
-from signyard.plans.profiles.store import LINK_COLUMNS, ProfileStore
+from signyard.plans.profiles.store import ProfileStore
 from signyard.session import local_session, open_session
 from signyard.sources.landing import open_large_csv, read_landing
 from signyard.sources.published import Published
-from signyard.sources.vendor_files import open_files, unreadable_files
+from signyard.sources.vendor_files import files_named, open_files, unreadable_files
 from signyard.sources.web import geocoder_endpoint, profile_endpoint
-from signyard.sources.workspace import materialize
+from signyard.sources.workspace import materialize, scratch_scope
 
 TOKEN_VARIABLE = "SIGNYARD_SERVICE_TOKEN"
 
@@ -66,12 +67,21 @@ def _draft(spark: SparkSession, options: argparse.Namespace) -> int:
     return _left_aside(unreadable_files(opened), incomplete)
 
 
+def _accept(spark: SparkSession, options: argparse.Namespace) -> int:
+    standard = fields.load_fields(spark.read.parquet(options.fields))
+    admission = uploads.admit(read_landing(spark, options.files), standard, options.out)
+    admission.audit.select("original_filename", "stored_filename").show(truncate=False)
+    return _left_aside(admission.refused)
+
+
 def _clean(spark: SparkSession, options: argparse.Namespace) -> int:
     if options.large_csv_spec:
         spec = Path(options.large_csv_spec).read_text(encoding="utf-8")
         chunks = open_large_csv(spark, options.files, spec)
     else:
-        chunks = open_files(read_landing(spark, options.files, options.only))
+        accepted = uploads.stored_files(spark, options.files)
+        files = read_landing(spark, options.files, options.only) if accepted is None else accepted
+        chunks = open_files(files_named(files, options.only))
     rules = CleaningRules(
         longitude_first=not options.latitude_first, read_crossed_sizes=options.crossed_sizes
     )
@@ -81,7 +91,7 @@ def _clean(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _list(spark: SparkSession, options: argparse.Namespace) -> int:
-    opened = materialize(sheets.as_listing_sheets(_sheet_files(spark, options.files)))
+    opened = materialize(sheets.as_exportable_sheets(_sheet_files(spark, options.files)))
     sites = sheets.as_inventory(sheets.listing_sites(opened))
     listings = to_listings(
         sites,
@@ -94,17 +104,25 @@ def _list(spark: SparkSession, options: argparse.Namespace) -> int:
     return _left_aside(mapping.file_problems(opened), export.missing_categories)
 
 
+def _categories(spark: SparkSession, options: argparse.Namespace) -> int:
+    saved, fixes = Published(spark, options.out), _category_entries(spark, options.entries)
+    merged = corrected_map(saved.read(), fixes) if saved.current() else category_map(fixes)
+    saved.replace(merged).show(truncate=False)
+    return 0
+
+
 def _profile(spark: SparkSession, options: argparse.Namespace) -> int:
     token = os.environ.get(TOKEN_VARIABLE)
     headers = {"Authorization": f"Bearer {token}"} if token else {}
     opened = materialize(sheets.as_profile_sheets(_sheet_files(spark, options.files)))
+    sizes = options.batch_size, options.wave_batches
     report = run_profiles(
         sheets.as_inventory(sheets.profile_sites(opened)),
         dry_run_service() if options.rehearse else profile_endpoint(options.service, headers),
         ProfileStore(spark, f"{options.out}/rehearsal" if options.rehearse else options.store),
         f"{options.out}/report",
         f"{options.out}/checkpoint",
-        RunOptions(options.skip_existing, options.batch_size, options.waves, options.files),
+        RunOptions(options.skip_existing, *sizes, input_name=options.files),
         CallPolicy(delay_seconds=options.retry_delay, concurrency=options.concurrency),
         resume=options.resume,
     )
@@ -117,21 +135,20 @@ def _sync(spark: SparkSession, options: argparse.Namespace) -> int:
     listings = reader.load(options.listings, **dict(pair.split("=", 1) for pair in options.option))
     # One snapshot, so that the store and the report agree even if the source changes meanwhile.
     snapshot = materialize(listings.selectExpr(*(f"string({n})" for n in LISTING_LINK_COLUMNS)))
-    store = ProfileStore(spark, options.store)
-    linked = store.read().select("billboard_id", *LINK_COLUMNS)
-    sync_links(linked, snapshot, store.links, options.out).summary.show()
+    sync_links(ProfileStore(spark, options.store), snapshot, options.out).summary.show()
     return 0
 
 
 def _sheet_files(spark: SparkSession, path: str) -> DataFrame:
-    """The opened files of a folder, or those that the clean stage last published to it."""
-    edition = Published(spark, path).current()
-    return open_files(read_landing(spark, f"{edition}/csv" if edition else path))
+    """The opened files of a folder, or those that the clean stage has published to it."""
+    if Published(spark, path).current():
+        return open_cleaned_files(spark, path)
+    return open_files(read_landing(spark, path))
 
 
 def _category_entries(spark: SparkSession, path: str) -> DataFrame:
     if not path.endswith(".json"):
-        return spark.read.parquet(path)
+        return spark.read.parquet(Published(spark, path).current() or path)
     ids = json.loads(Path(path).read_text(encoding="utf-8"))
     entries = [(number, name, ids[name]) for number, name in enumerate(ids)]
     return spark.createDataFrame(entries, "entry_id bigint, name string, category_id string")
@@ -173,7 +190,9 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     draft = stage("draft", _draft, "draft a mapping spec for each vendor file that has none")
-    draft.add_argument("--fields", required=True, help="Parquet table of the standard fields")
+    accept = stage("accept", _accept, "store the vendor files that map all required fields")
+    for command in (draft, accept):
+        command.add_argument("--fields", required=True, help="Parquet table of the standard fields")
 
     clean = stage("clean", _clean, "clean vendor files by their mapping specs")
     clean.add_argument("--only", metavar="NAME", help="clean just the file of this name")
@@ -182,10 +201,13 @@ def _parser() -> argparse.ArgumentParser:
     clean.add_argument("--crossed-sizes", action="store_true", help="also read sizes like 20x10")
 
     listing = stage("list", _list, "turn inventory sheets into marketplace listings")
-    listing.add_argument("--categories", required=True, help="Parquet entries, or a .json map")
+    listing.add_argument("--categories", required=True, help="saved map, Parquet entries or .json")
     listing.add_argument("--organization-id", required=True)
     listing.add_argument("--owner-id", required=True)
 
+    fixes = stage("categories", _categories, "save category ids into the map at --out")
+    fixes.add_argument("entries", help="Parquet entries, or a .json map")
+
     profile = stage("profile", _profile, "send inventory sheets to the profile service")
     service = profile.add_mutually_exclusive_group(required=True)
     service.add_argument("--service", metavar="URL", help=f"its token is in ${TOKEN_VARIABLE}")
@@ -193,7 +215,7 @@ def _parser() -> argparse.ArgumentParser:
     profile.add_argument("--skip-existing", action="store_true")
     profile.add_argument("--resume", action="store_true", help="finish a stopped run")
     profile.add_argument("--batch-size", type=int, default=RunOptions.batch_size)
-    profile.add_argument("--waves", type=int, default=RunOptions.waves, help="saves of progress")
+    profile.add_argument("--wave-batches", type=int, default=RunOptions.wave_batches)
     profile.add_argument("--concurrency", type=int, default=PROFILE_POLICY.concurrency)
     profile.add_argument("--retry-delay", type=float, default=PROFILE_POLICY.delay_seconds)
 
@@ -202,8 +224,8 @@ def _parser() -> argparse.ArgumentParser:
     sync.add_argument("--format", default="parquet", help="any Spark source, such as jdbc")
     sync.add_argument("--option", action="append", default=[], metavar="KEY=VALUE")
 
-    for command in (draft, clean, listing, profile):
-        command.add_argument("files", help="folder of CSV and .xlsx files")
+    for command in (draft, accept, clean, listing, profile):
+        command.add_argument("files", help="folder of CSV and .xlsx files, or of an earlier stage")
     for command in (clean, listing):
         command.add_argument("--addresses", help="folder of the address cache")
         command.add_argument("--geocoder", metavar="URL", help="holding {lat} and {lon}")
@@ -224,4 +246,5 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession()
     if spark is None:
         spark = local_session(os.cpu_count()) if options.local else open_session()
-    return options.action(spark, options)
+    with scratch_scope():
+        return options.action(spark, options)

@@ -36,20 +36,37 @@ def with_clean_format(sites: DataFrame) -> DataFrame:
 
 def _saved_names(entries: DataFrame) -> DataFrame:
     """Each name's last usable id, and the entry that first brought the name in."""
-    usable = entries.withColumn("category_id", strip("category_id")).where(has_text("category_id"))
-    return usable.groupBy("name").agg(
-        F.max_by("category_id", "entry_id").alias("category_id"),
-        F.min("entry_id").alias("first_entry"),
-        F.count("*").alias("saves"),
+    usable = _as_entries(entries).withColumn("category_id", strip("category_id"))
+    return (
+        usable.where(has_text("category_id"))
+        .groupBy("name")
+        .agg(
+            F.max_by("category_id", "entry_id").alias("category_id"),
+            F.min("entry_id").alias("first_entry"),
+            F.sum("saves").alias("saves"),
+        )
     )
 
 
+def _as_entries(saved: DataFrame) -> DataFrame:
+    """Wherever entries are asked for, a ``category_map`` serves as well."""
+    if "entry_id" in saved.columns:
+        return saved.withColumn("saves", F.lit(1))
+    return saved.withColumnRenamed("seq", "entry_id")
+
+
 def category_map(entries: DataFrame) -> DataFrame:
     """The map after all saved entries. A name keeps its place (``seq``) when its id is replaced."""
     placed = numbered(_saved_names(entries), [], "first_entry", "seq")
     return placed.select("name", "category_id", "seq", "saves")
 
 
+def corrected_map(earlier: DataFrame, fixes: DataFrame) -> DataFrame:
+    """A ``category_map`` after further entries have been saved into it."""
+    later = category_map(fixes).withColumn("seq", F.col("seq") + earlier.count())
+    return category_map(earlier.unionByName(later))
+
+
 def categories_by_key(entries: DataFrame) -> DataFrame:
     """One category per ``format_key``: of names with equal keys, the one added last."""
     last = F.max(F.struct("first_entry", "name", "category_id")).alias("last")

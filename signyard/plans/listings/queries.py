@@ -1,13 +1,14 @@
 """Listing jobs over the ``site_inventory`` and ``category_entries`` tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from signyard.plans.addresses.queries import parse_addresses, recorded_addresses
 from signyard.plans.addresses.replies import with_addresses
 from signyard.plans.cleaning.inventory import assess, count_input, step_counts
 from signyard.plans.intake import sheets
 from signyard.plans.intake.mapping import file_problems
-from signyard.plans.listings import builder, categories, texts
+from signyard.plans.listings import builder, categories, retries, texts
 from signyard.sources.published import Published
 from signyard.sources.tables import RAW_COLUMNS, read_as_stored, read_table
 from signyard.sources.vendor_files import open_files
@@ -82,8 +83,8 @@ def raw_rows_to_listings(
     does and the cleaning counters, and returns the columns that vary by site.
     """
     rows = read_table(spark, data_dir, "site_rows").select("upload_id", "row_id", *RAW_COLUMNS)
-    addresses = recorded_addresses(spark, data_dir)
-    assessed = materialize(assess(rows, addresses))
+    addresses = materialize(parse_addresses(spark, data_dir))
+    assessed = assess(rows, addresses)
     listings = builder.to_listings(
         assessed.where("rejection IS NULL").withColumnRenamed("upload_id", "sheet_id"),
         addresses,
@@ -103,12 +104,15 @@ def sheet_files_to_listings(
     organization_id: str = ORGANIZATION_ID,
     owner_id: str = OWNER_ID,
 ) -> DataFrame:
-    """Turn uploaded sheets straight into listings; report the files that have no coordinates.
+    """Turn uploaded sheets straight into listings; report the files that are no such sheet.
 
-    ``build_listings`` for files as they were uploaded, keyed by file and record.
+    ``build_listings`` for files as they were uploaded, keyed by file and record. Refused are raw
+    vendor files, which have a mapping spec, and sheets without coordinates or ids.
     """
-    files = read_table(spark, data_dir, "vendor_files").drop("mapping_spec")
-    opened = materialize(sheets.as_listing_sheets(open_files(files)))
+    files = read_table(spark, data_dir, "vendor_files")
+    # A raw file is refused whatever it holds, so its bytes need not be decoded.
+    files = files.withColumn("content", F.expr("if(mapping_spec IS NULL, content, X'')"))
+    opened = materialize(sheets.as_exportable_sheets(open_files(files)))
     listings = builder.to_listings(
         materialize(sheets.as_inventory(sheets.listing_sites(opened))),
         recorded_addresses(spark, data_dir),
@@ -120,6 +124,29 @@ def sheet_files_to_listings(
     return export.listings.withColumnsRenamed({"sheet_id": "file_id", "row_id": "row_no"})
 
 
+def retry_blocked_listings(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    organization_id: str = ORGANIZATION_ID,
+    owner_id: str = OWNER_ID,
+) -> DataFrame:
+    """List with the shipped category map, save the corrections, and retry the blocked sheets.
+
+    A sheet that got through the first time is final. Every row tells how many attempts its sheet
+    took, its category before and after, and its format if that is still unknown.
+    """
+    entries = _entries(spark, data_dir)
+    return retries.list_and_retry(
+        read_table(spark, data_dir, "site_inventory"),
+        materialize(parse_addresses(spark, data_dir)),
+        entries.where("saved_at IS NULL"),
+        entries.where("saved_at IS NOT NULL"),
+        builder.Seller(organization_id, owner_id),
+        out_dir or new_folder(spark, "listings"),
+    )
+
+
 def merge_category_fixes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -9,9 +9,12 @@ from pyspark.errors import PySparkException
 from signyard.cli import main
 from signyard.jobs import named_jobs
 from signyard.plans.profiles.store import ProfileStore
+from signyard.sources import csv_tables
+from signyard.sources.landing import open_large_csv, read_landing
 from signyard.sources.published import Published
 from signyard.sources.tables import table_path
-from tests.support import csv_rows, deliver, sample_dir, values
+from signyard.sources.vendor_files import filled_cells, open_files
+from tests.support import csv_rows, deliver, sample_dir, sample_rows, sql_rows, values
 
 HEADERS = {
     "Code": "billboard_id",
@@ -20,6 +23,7 @@ HEADERS = {
     "Price": "minimal_price",
     "Photo": "image_urls",
 }
+SELLER = ("--organization-id", "acme", "--owner-id", "sam")
 
 
 def run(*arguments):
@@ -27,7 +31,7 @@ def run(*arguments):
 
 
 def published_csv(spark, out_dir):
-    return csv_rows(Path(Published(spark, out_dir).current()).glob("csv/**/part-0*"))
+    return csv_rows(Path(Published(spark, out_dir).current()).glob("csv/**/*.csv"))
 
 
 @pytest.fixture
@@ -44,23 +48,27 @@ def landing(tmp_path):
     return folder
 
 
-def test_the_four_stages_feed_each_other(spark, tmp_path, landing):
+def test_the_stages_feed_each_other(spark, tmp_path, landing):
     (landing / "stray.csv").write_text("a\n1")
-    assert run("clean", landing, "--out", tmp_path / "clean") == 1
+    required = [{"field_pos": 1, "field": "billboard_id", "required": True, "waivable": False}]
+    fields = table_path(deliver(tmp_path / "tables", target_fields=required), "target_fields")
+    assert run("accept", landing, "--fields", fields, "--out", tmp_path / "uploads") == 1
+    assert run("clean", tmp_path / "uploads", "--out", tmp_path / "clean") == 0
     sites = published_csv(spark, tmp_path / "clean")
     assert len(sites) == 2500
 
     sheets = tmp_path / "clean"
-    seller = ("--organization-id", "acme", "--owner-id", "sam")
-    categories = ("--categories", tmp_path / "categories.json")
-    (tmp_path / "categories.json").write_text('{"Hoarding": "h"}')
-    assert run("list", sheets, *seller, *categories, "--out", tmp_path / "list") == 1
-    assert published_csv(spark, tmp_path / "list") == []
-    (tmp_path / "categories.json").write_text('{"Hoarding": "h", "Gantry": "c"}')
-    assert run("list", sheets, *seller, *categories, "--out", tmp_path / "list") == 0
+    for fixes, exit_code in [('{"Hoarding": "h"}', 1), ('{"Gantry": "c"}', 0)]:
+        (tmp_path / "fixes.json").write_text(fixes)
+        assert run("categories", tmp_path / "fixes.json", "--out", tmp_path / "map") == 0
+        listing = ("list", sheets, *SELLER, "--categories", tmp_path / "map")
+        assert run(*listing, "--out", tmp_path / "list") == exit_code
+        assert (published_csv(spark, tmp_path / "list") == []) == exit_code
+    saved = values(Published(spark, tmp_path / "map").read(), "name", "seq")
+    assert saved == {"Hoarding": 1, "Gantry": 2}
     assert [row["category_id"] for row in published_csv(spark, tmp_path / "list")] == ["c"] * 2500
 
-    rehearsal = ("--rehearse", "--waves", 2, "--store", tmp_path / "real")
+    rehearsal = ("--rehearse", "--wave-batches", 200, "--store", tmp_path / "real")
     assert run("profile", sheets, *rehearsal, "--out", tmp_path / "profile") == 0
     assert not (tmp_path / "real").exists()
 
@@ -72,6 +80,73 @@ def test_the_four_stages_feed_each_other(spark, tmp_path, landing):
     assert links == {f"S{number}": "L1" if number == 3 else None for number in range(2500)}
 
 
+def test_the_sync_takes_an_upserted_store_and_refuses_a_missing_one(spark, tmp_path):
+    folder = sample_dir("sf0.001")
+    sync = ("sync", table_path(folder, "listings"), "--store", tmp_path / "store")
+    with pytest.raises(FileNotFoundError, match="no profile store"):
+        run(*sync, "--out", tmp_path / "sync")
+    assert run("run", "upsert_profiles", folder, "--out", tmp_path) == 0
+    assert run(*sync, "--out", tmp_path / "sync") == 0
+    stored = {row["billboard_id"] for row in sql_rows("upsert_profiles", folder)} - {""}
+    matched = sum(row["source_iid"] in stored for row in sample_rows(folder, "listings"))
+    assert Published(spark, tmp_path / "sync").read("summary").first().matched == matched > 0
+
+
+def test_every_landed_file_is_cleaned_or_reported(spark, tmp_path):
+    landing = tmp_path / "vendor_id=7"
+    landing.mkdir()
+    (landing / "empty.csv").touch()
+    (landing / "_june.csv").write_text('Code,GPS,Photo\nA,"2,1",p')
+    (landing / "_june.json").write_text(
+        json.dumps({"source_file": "_june.csv", "rename_mapping": HEADERS})
+    )
+    assert run("clean", landing, "--out", tmp_path / "clean") == 1
+    metrics = Published(spark, tmp_path / "clean").read("metrics")
+    assert values(metrics, "original_filename", "vendor_id", "validated_rows", "problem") == {
+        "empty.csv": (7, 0, "unreadable: no header row"),
+        "_june.csv": (7, 1, None),
+    }
+
+
+def test_a_file_written_in_parts_is_still_one_sheet(spark, tmp_path, landing, monkeypatch):
+    monkeypatch.setattr(csv_tables, "ROWS_PER_FILE", 4)
+    lines = [f'S{number},"2,1",{"Pole" if number else "Blimp"},5,p' for number in range(10)]
+    (landing / "june sites.csv").write_text("\n".join([",".join(HEADERS), *lines]))
+    assert run("clean", landing, "--out", tmp_path / "clean") == 0
+    assert len(list((tmp_path / "clean").rglob("*.csv"))) == 3
+
+    (tmp_path / "map.json").write_text('{"Pole": "p"}')
+    listing = ("list", tmp_path / "clean", *SELLER, "--categories", tmp_path / "map.json")
+    assert run(*listing, "--out", tmp_path / "list") == 1
+    listings = Published(spark, tmp_path / "list").read("listings").orderBy("row_id").collect()
+    assert [row.source_iid for row in listings] == [f"S{number}" for number in range(10)]
+    assert {(row.sheet_id, row.exported) for row in listings} == {(listings[0].sheet_id, False)}
+
+
+@pytest.mark.parametrize("encoding", ["utf-8-sig", "cp1252"])
+def test_both_csv_readers_give_the_same_cells(spark, configure, tmp_path, encoding):
+    configure({"spark.sql.files.maxPartitionBytes": "10k", "spark.sql.files.openCostInBytes": "1"})
+    odd = ["", "Café,€", '5" pole,"a ""b"", c"', "x\ry,N/A", " ", ",", "short"]
+    lines = ["", '" Île ",b', "Ã©,alone valid as UTF-8", *map(str, range(9000)), *odd]
+    (tmp_path / "a.csv").write_bytes("\r\n".join(lines).encode(encoding))
+    readings = open_files(read_landing(spark, tmp_path)), open_large_csv(spark, f"{tmp_path}/a.csv")
+    whole, split = (
+        filled_cells(chunks).orderBy("row_no", "col_no").drop("row_no").collect()
+        for chunks in readings
+    )
+    assert split == whole and len(whole) == 9009
+
+
+@pytest.mark.parametrize(
+    ("record", "reason"),
+    [(b'1,"two\nlines",c', "line break"), (b"3,a,b,,extra", "more cells"), (b"\x81", "neither")],
+)
+def test_the_large_reader_refuses_what_it_cannot_read(spark, tmp_path, record, reason):
+    (tmp_path / "a.csv").write_bytes(b"a,b,c\n" + record)
+    with pytest.raises((ValueError, PySparkException), match=reason):
+        open_large_csv(spark, f"{tmp_path}/a.csv").collect()
+
+
 def test_a_drafted_spec_can_be_used_as_it_is(spark, tmp_path, landing):
     (landing / "new.csv").write_text("Code,Coords,Photo\nN1,\"77.6, 12.9\",p.jpg")
     fields = table_path(sample_dir("sf0.001"), "target_fields")

@@ -5,7 +5,6 @@ from pathlib import Path
 
 import pytest
 
-from signyard.operators import groups
 from signyard.plans.addresses.cache import CACHE_SCHEMA
 from signyard.plans.intake.queries import read_listing_sheets
 from signyard.plans.listings import builder, queries
@@ -20,6 +19,7 @@ from tests.support import (
     sql_rows,
     values,
 )
+from tests.vendor_model import vendor_file
 
 CATEGORIES = [{"entry_id": 1, "name": "digital ooh", "category_id": " c1 "}]
 
@@ -50,9 +50,8 @@ def test_only_sheets_with_known_categories_are_exported(spark, tmp_path):
     assert list(map(tuple, output.read("missing_categories").collect())) == [(2, "Wall_Wrap", 1)]
 
 
-def test_a_category_map_too_large_to_broadcast_gives_the_same(spark, awkward_dir, monkeypatch):
-    monkeypatch.setattr(groups, "BROADCAST_BYTES", 100)
-    monkeypatch.setattr(groups, "ROWS_PER_SALT", 2)
+@pytest.mark.usefixtures("as_if_large")
+def test_a_category_map_too_large_to_broadcast_gives_the_same(spark, awkward_dir):
     categorized = queries.assign_categories(spark, awkward_dir)
     assert_same_rows(categorized, sql_rows("assign_categories", awkward_dir))
 
@@ -85,9 +84,28 @@ def test_raw_rows_are_listed_as_their_clean_inventory_would_be(spark, data_dir,
     assert_same_rows(metrics, sql_rows("cleaning_metrics", data_dir))
 
 
-def test_every_record_of_a_usable_file_becomes_a_listing(spark, awkward_dir):
-    sheets = read_listing_sheets(spark, awkward_dir)
-    listings = queries.sheet_files_to_listings(spark, awkward_dir)
+def test_every_record_of_a_usable_file_becomes_a_listing(spark, data_dir, tmp_path):
+    listings = queries.sheet_files_to_listings(spark, data_dir, tmp_path)
+    refused = Published(spark, tmp_path).read("refused_files")
+    sheets = read_listing_sheets(spark, data_dir).join(refused, "file_id", "left_anti")
     renamed = listings.withColumnsRenamed({"width": "width_ft", "height": "height_ft"})
     assert_same_rows(renamed.select(sheets.columns), sheets)
     assert listings.where("title IS NULL OR description IS NULL").isEmpty()
+
+
+def test_raw_files_and_sheets_without_ids_are_not_listed(spark, tmp_path):
+    longitude_first = 'billboard_id,coordinates\nRaw,"77.6, 12.9"'
+    files = [
+        vendor_file(1, longitude_first, {"rename_mapping": {"coordinates": "coordinates"}}),
+        vendor_file(2, 'Code,coordinates\nUnmapped,"77.6, 12.9"'),
+        vendor_file(3, 'Billboard_ID,Coordinates\nSheet,"12.9, 77.6"'),
+    ]
+    folder = deliver(tmp_path / "in", vendor_files=files, category_entries=[], geocoder_replies=[])
+    queries.sheet_files_to_listings(spark, folder, tmp_path / "out")
+    output = Published(spark, tmp_path / "out")
+    [listing] = csv_rows(Path(output.current()).glob("csv/*.csv"))
+    assert (listing["source_iid"], listing["lat"], listing["lon"]) == ("Sheet", "12.9", "77.6")
+    assert values(output.read("refused_files"), "file_id", "problem") == {
+        1: "a vendor file with a mapping spec: clean it first",
+        2: "missing columns: billboard_id",
+    }
