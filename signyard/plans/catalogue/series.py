@@ -1,5 +1,7 @@
 """Series of uploads, one per vendor and file name, and the catalogue of their newest sites."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,7 +10,7 @@ from signyard.operators.ordered import ranked
 from signyard.plans.cleaning.imputation import fill_gaps, with_statistics
 from signyard.plans.cleaning.inventory import read_sites
 from signyard.plans.cleaning.rules import STANDARD_RULES, CleaningRules
-from signyard.sources.published import Published, save_table
+from signyard.sources.published import Journal, Published, save_table
 from signyard.sources.workspace import materialize
 
 SERIES = ["vendor_id", "file_name"]
@@ -25,6 +27,7 @@ CATALOGUE_COLUMNS = (
     "height_ft",
     "base_rate_per_month",
 )
+_STORED = ("delivery", *(name for name in CATALOGUE_COLUMNS if name not in (*SERIES, "version")))
 _FOR_IMPUTATION = ("width_source", "height_source", "minimal_price", "card_rate_per_month")
 
 
@@ -53,28 +56,28 @@ def refresh_catalogue(
     """Take whole uploads into the catalogue at ``out_dir`` and return its sites.
 
     A series' newest upload replaces all its earlier ones, and other series stay as they are. Only
-    newest uploads are cleaned. The catalogue remembers every upload that it has seen, so a late
-    or repeated delivery does no harm.
+    newest uploads are cleaned, and only their sites are written. The catalogue remembers every
+    upload that it has seen, so a late or repeated delivery does no harm.
     """
-    catalogue = Published(rows.sparkSession, out_dir)
-    uploads = delivered = uploads_of(rows)
-    earlier_sites = None
-    if catalogue.current():
-        earlier = catalogue.read("uploads").join(delivered, "upload_id", "left_anti")
-        earlier_sites = catalogue.read("sites").drop(*SERIES, "version")
-        uploads = delivered.unionByName(earlier)
-
-    with catalogue.replacement() as folder:
-        newest = newest_uploads(save_table(uploads, f"{folder}/uploads"))
-        fresh = read_sites(_of_uploads(rows.drop(*SERIES), newest), rules)
-        fresh = materialize(fresh.select(*CATALOGUE_COLUMNS, *_FOR_IMPUTATION, "rejection"))
+    spark, delivery = rows.sparkSession, uuid.uuid4().hex
+    known = Published(spark, f"{out_dir}/uploads")
+    uploads = delivered = uploads_of(rows).withColumn("delivery", F.lit(delivery))
+    if known.current():
+        uploads = delivered.unionByName(known.read().join(delivered, "upload_id", "left_anti"))
+
+    # Sites count only once the uploads that name their delivery are published.
+    with known.replacement() as folder:
+        uploads = save_table(uploads, folder)
+        newest = newest_uploads(uploads).join(uploads.select("upload_id", "delivery"), "upload_id")
+        changed = newest.where(F.col("delivery") == delivery)
+        fresh = read_sites(_of_uploads(rows.drop(*SERIES), changed, ["upload_id"]), rules)
+        fresh = materialize(fresh.select(*_STORED, *_FOR_IMPUTATION, "rejection"))
         informed = with_statistics(fresh.where("rejection IS NULL"), fresh)
-        sites = fill_gaps(informed, rules).select(*CATALOGUE_COLUMNS)
-        if earlier_sites is not None:
-            unchanged = newest.join(earlier, "upload_id", "left_semi")
-            sites = sites.unionByName(_of_uploads(earlier_sites, unchanged))
-        return save_table(sites, f"{folder}/sites")
+        sites = fill_gaps(informed, rules).select(*_STORED)
+        written = Journal(spark, f"{out_dir}/sites", sites.schema.toDDL())
+        written.append(sites, delivery)
+    return _of_uploads(written.read(), newest, ["upload_id", "delivery"]).select(*CATALOGUE_COLUMNS)
 
 
-def _of_uploads(rows: DataFrame, uploads: DataFrame) -> DataFrame:
-    return salted_lookup(rows, uploads, ["upload_id"], ["row_id"], "inner")
+def _of_uploads(rows: DataFrame, uploads: DataFrame, on: list[str]) -> DataFrame:
+    return salted_lookup(rows, uploads, on, ["row_id"], "inner")

@@ -78,11 +78,11 @@ def _neighbouring_bundles(bundles: DataFrame, side: float, radius_m: float) -> D
     place = ["format_key", "cube"]
     hosts = placed.withColumn("cube", cube_of("corner", district))
     crowds = hosts.groupBy(*place).agg(F.ceil(F.count("*") / BUNDLES_PER_TILE).alias("tiles"))
-    hosts = hosts.join(crowds, place).selectExpr(
+    hosts = salted_lookup(hosts, crowds, place, ["bundle"], "inner").selectExpr(
         *place, "pmod(xxhash64(bundle), tiles) AS tile", "bundle AS bundle_b"
     )
-    visitors = with_nearby_cubes(placed, "corner", district, reach).join(crowds, place)
-    visitors = visitors.selectExpr(
+    visitors = with_nearby_cubes(placed, "corner", district, reach)
+    visitors = salted_lookup(visitors, crowds, place, ["bundle"], "inner").selectExpr(
         *place, "explode(sequence(0, tiles - 1)) AS tile", "bundle AS bundle_a"
     )
 

@@ -1,21 +1,26 @@
 """What the models share: the held-out split, a token classifier and publishing with a score."""
 
 import logging
+import math
 from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signyard.sources.folders import Folder
 from signyard.sources.published import Published, save_table
+from signyard.sources.workspace import materialize
 
 HELD_OUT_ONE_IN = 5
-# Together these bound the model that is sent to the executors, however much it is trained on.
-MAX_LABELS = 500
+# Together these bound each model that is sent to the executors, however much it is trained on.
+LABELS_PER_MODEL = 500
 TOKEN_BUCKETS = 1 << 13
+SMOOTHING = 0.05
+_CHOICE = "struct<score: double, label: string>"
 
 log = logging.getLogger(__name__)
 
@@ -36,22 +41,36 @@ def classify(examples: DataFrame) -> DataFrame:
     """Add the ``predicted`` label for each row's ``tokens``; null if there is nothing to learn.
 
     Naive Bayes learns from the rows that have a ``label`` and are not ``held_out``. It only counts,
-    so it takes one pass and gives the same model however the rows are partitioned.
+    so it gives the same model however the rows are partitioned. Any number of labels can be learnt:
+    they are dealt to models of bounded size, and the highest score of all wins.
     """
-    training = examples.where("label IS NOT NULL AND NOT held_out")
-    found = training.select("label").distinct().orderBy("label").limit(MAX_LABELS + 1).collect()
-    if len(found) > MAX_LABELS:
-        raise ValueError(f"At most {MAX_LABELS} labels can be learnt")
-    if not found:
-        return examples.withColumn("predicted", F.lit(None).cast("string"))
-
-    labels = F.lit([row.label for row in found])
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=TOKEN_BUCKETS)
+    training = examples.where("label IS NOT NULL AND NOT held_out")
+    scored, after = examples.withColumn("best", F.lit(None).cast(_CHOICE)), F.lit(True)
+    while True:
+        sizes = training.where(after).groupBy("label").count().orderBy("label")
+        sizes = dict(sizes.take(LABELS_PER_MODEL))
+        if sizes:
+            scored = _with_best_label(scored, training, sizes, hashing)
+        if len(sizes) < LABELS_PER_MODEL:
+            return scored.select(*examples.columns, F.col("best.label").alias("predicted"))
+        scored, after = materialize(scored), F.col("label") > max(sizes)
+
+
+def _with_best_label(
+    scored: DataFrame, training: DataFrame, sizes: dict[str, int], hashing: HashingTF
+) -> DataFrame:
+    """Fit a model to some of the labels, and let it replace ``best`` where it scores higher."""
+    labels = F.lit(list(sizes))
     indexed = training.withColumn("index", F.array_position(labels, F.col("label")) - 1)
-    learner = NaiveBayes(labelCol="index", smoothing=0.05, rawPredictionCol="", probabilityCol="")
-    scored = learner.fit(hashing.transform(indexed)).transform(hashing.transform(examples))
-    predicted = F.get(labels, F.col("prediction").cast("int"))
-    return scored.select(*examples.columns, predicted.alias("predicted"))
+    learner = NaiveBayes(labelCol="index", smoothing=SMOOTHING, probabilityCol="")
+    model = learner.fit(hashing.transform(indexed.where("index >= 0")))
+    # A model's priors are shares of its own rows. Undoing that makes the models comparable.
+    own_rows = math.log(sum(sizes.values()) + SMOOTHING * len(sizes))
+    score = F.array_max(vector_to_array("rawPrediction")) + own_rows
+    choice = F.struct(score, F.get(labels, F.col("prediction").cast("int"))).cast(_CHOICE)
+    predicted = model.transform(hashing.transform(scored))
+    return predicted.withColumn("best", F.greatest("best", choice)).select(scored.columns)
 
 
 def accuracy(predictions: DataFrame, predicted: str) -> dict:

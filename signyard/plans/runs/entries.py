@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from signyard.functions.text import SPACE, strip, strip_end
-from signyard.operators.groups import top_rows
+from signyard.operators.groups import salted_lookup, top_rows
 from signyard.operators.ordered import numbered, running
 from signyard.sources.workspace import materialize
 
@@ -13,21 +13,41 @@ HEADER = (
     rf"(?s)\A([0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}\.[0-9]{{3}}){SPACE}+\|{SPACE}+([A-Z]+)"
     rf"{SPACE}+\|{SPACE}+(.*?){SPACE}-{SPACE}(.*)"
 )
+BLOCK_LINES = 1 << 14
 PROGRESS_NOISE = "Step 2 Progress"
 ENTRY_COLUMNS = ("line_no", "log_time", "level", "source", "message", "details")
 
 
-def _entries(lines: DataFrame, text: Column) -> DataFrame:
-    """One row per entry. Lines before a run's first logger line are entries of their own."""
+def _tidied(lines: DataFrame, text: Column) -> DataFrame:
+    """Each line that is not blank, once, and whether it ``is_header``."""
     kept = lines.select("run_id", "line_no", text.alias("line")).where("line <> ''").distinct()
-    marked = kept.withColumn("is_header", F.col("line").rlike(HEADER))
+    return kept.withColumn("is_header", F.col("line").rlike(HEADER))
+
+
+def _entries(lines: DataFrame) -> DataFrame:
+    """One row per entry. Lines before a run's first logger line are entries of their own.
+
+    Details are joined block by block first, so a huge entry reaches one task only as a few strings.
+    """
+
+    def joined(parts: DataFrame, *by: Column | str) -> DataFrame:
+        ordered = "sort_array(collect_list((line_no, details)) FILTER (WHERE details <> ''))"
+        return parts.groupBy("run_id", "first_line", *by).agg(
+            F.min("line_no").alias("line_no"),
+            *(F.max(name).alias(name) for name in ("is_header", "opening")),
+            F.expr(rf"array_join({ordered}.details, '\n') AS details"),
+        )
+
     opened_at = F.expr("if(is_header, line_no, NULL)")
-    placed = running(marked, ["run_id"], F.col("line_no"), latest={"opened_at": opened_at})
-    folded = placed.groupBy("run_id", F.coalesce("opened_at", "line_no").alias("first_line")).agg(
-        F.max("is_header").alias("is_header"),
-        F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"].alias("lines"),
+    placed = running(lines, ["run_id"], F.col("line_no"), latest={"opened_at": opened_at})
+    parts = placed.selectExpr(
+        *("run_id", "line_no", "is_header"),
+        "coalesce(opened_at, line_no) AS first_line",
+        "if(line_no = first_line, line, NULL) AS opening",
+        "if(line_no > first_line, line, NULL) AS details",
     )
-    opening = F.col("lines")[0]
+    folded = joined(joined(parts, F.expr(f"line_no DIV {BLOCK_LINES}")))
+    opening = F.col("opening")
     unheaded = {"log_time": "", "level": "RAW", "source": "System", "message": opening}
     parts = (
         F.when(F.col("is_header"), strip(F.regexp_extract(opening, HEADER, group)))
@@ -35,19 +55,26 @@ def _entries(lines: DataFrame, text: Column) -> DataFrame:
         .alias(name)
         for group, (name, default) in enumerate(unheaded.items(), start=1)
     )
-    details = F.expr(r"array_join(slice(lines, 2, size(lines)), '\n') AS details")
-    return folded.select("run_id", F.col("first_line").alias("line_no"), *parts, details)
+    return folded.select("run_id", "line_no", *parts, "details")
 
 
 def all_entries(lines: DataFrame) -> DataFrame:
     """Every run's entries, numbered by ``entry_no``; details keep their indentation."""
-    entries = materialize(_entries(lines, strip_end("line")))
+    entries = materialize(_entries(_tidied(lines, strip_end("line"))))
     counted = numbered(entries, ["run_id"], "line_no", "entry_no")
     return counted.select("run_id", "entry_no", *ENTRY_COLUMNS)
 
 
 def last_entries(lines: DataFrame, count: int = 50) -> DataFrame:
-    """Every run's last entries, by ``recency``, without the geocoder's progress chatter."""
-    entries = _entries(lines.where(~F.col("line").contains(PROGRESS_NOISE)), strip("line"))
+    """Every run's last entries, by ``recency``, without the geocoder's progress chatter.
+
+    The lines of earlier entries are left out before any are joined.
+    """
+    tidied = _tidied(lines.where(~F.col("line").contains(PROGRESS_NOISE)), strip("line"))
+    headers = tidied.where("is_header").selectExpr("run_id", "line_no AS earliest")
+    starts = top_rows(headers, ["run_id"], [F.desc("earliest")], count, "place")
+    starts = starts.where(F.col("place") == count).drop("place")
+    bounded = salted_lookup(tidied, starts, ["run_id"], ["line_no"], keys_like=lines)
+    entries = _entries(materialize(bounded.where("earliest IS NULL OR line_no >= earliest")))
     latest = top_rows(entries, ["run_id"], [F.desc("line_no")], count, "recency")
     return latest.select("run_id", "recency", *ENTRY_COLUMNS)

@@ -6,35 +6,43 @@ from pyspark.sql import functions as F
 from signyard.plans.runs.progress import progress_lines
 from signyard.plans.runs.tasks import STATE_FLAGS
 
+DONE_MARK = "status: completed"
 # The pace assumed until a run has shown its own.
 USUAL_SECONDS_PER_BATCH = 10.0
 
 
 def time_left(lines: DataFrame, history: DataFrame) -> DataFrame:
-    """Per active run that has announced a batch: its pace, and the time for the later batches.
+    """Per active run that has announced a batch: its pace, and the time for all unfinished ones.
 
-    The pace is ``measured`` between its first and last announcement, if it has advanced. An old
-    ``last_seen`` gives away a run that has stalled.
+    A progress line tells that the batches before its own are finished, and its own too if it says
+    ``status: completed``. The pace is ``measured`` from the run's first such line to the first
+    that shows its present count. An old ``last_seen`` gives away a run that has stalled.
     """
-    reading = F.struct("ts", "batch_num", "total_batches")
+    marked = lines.withColumn("is_done", F.col("line").contains(DONE_MARK))
+    readings = progress_lines(marked, "ts", "is_done").where("batch_num IS NOT NULL")
+    reading = F.struct("ts", "batch_num", "total_batches", "finished")
     spans = (
-        progress_lines(lines, "ts")
-        .where("batch_num IS NOT NULL")
+        readings.withColumn("finished", F.expr("greatest(batch_num - int(NOT is_done), 0)"))
         .groupBy("run_id")
-        .agg(F.min_by(reading, "line_no").alias("start"), F.max_by(reading, "line_no").alias("now"))
+        .agg(
+            F.min_by(reading, "line_no").alias("start"),
+            F.min_by(reading, F.struct(-F.col("finished"), "line_no")).alias("furthest"),
+            F.max_by(reading, "line_no").alias("now"),
+        )
     )
     is_active = F.isnull("parent_run_id") & F.col("state_name").isin(STATE_FLAGS["is_active"])
-    measured = F.expr("now.batch_num > start.batch_num AND now.ts > start.ts")
-    seconds = (F.unix_micros("now.ts") - F.unix_micros("start.ts")) / 1e6
-    own_pace = seconds / F.expr("now.batch_num - start.batch_num")
+    measured = F.expr("furthest.finished > start.finished AND furthest.ts > start.ts")
+    seconds = (F.unix_micros("furthest.ts") - F.unix_micros("start.ts")) / 1e6
+    own_pace = seconds / F.expr("furthest.finished - start.finished")
     pace = F.when(measured, own_pace).otherwise(USUAL_SECONDS_PER_BATCH)
     return spans.join(history.where(is_active), "run_id").select(
         "run_id",
         "state_name",
         "now.batch_num",
+        F.col("furthest.finished").alias("finished_batches"),
         "now.total_batches",
         F.col("now.ts").alias("last_seen"),
         measured.alias("measured"),
         pace.alias("seconds_per_batch"),
-        (pace * F.expr("greatest(now.total_batches - now.batch_num, 0)")).alias("seconds_left"),
+        (pace * F.expr("greatest(now.total_batches - furthest.finished, 0)")).alias("seconds_left"),
     )

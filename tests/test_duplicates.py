@@ -46,6 +46,13 @@ def test_piles_that_cannot_pair_are_never_compared(spark):
     assert nearby.near_duplicates(piles).isEmpty()
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_crowded_district_loses_no_pair(spark):
+    site = "id AS row_id", "id AS sheet_id", "string(id) AS billboard_id", "'x' AS format_type"
+    crowd = spark.range(600).selectExpr(*site, "1 + id * 1e-8 AS lat", "2D AS lon")
+    assert nearby.near_duplicates(crowd).count() == 600 * 599 // 2
+
+
 def test_photos_link_sites_unless_they_are_placeholders(spark):
     photos = {"a": "http://1", "b": "http://1, http://2", "c": "http://2", "d": "", "e": "none"}
     rows = [

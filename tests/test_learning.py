@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from signyard.plans.learning import queries
+from signyard.plans.learning import queries, training
 from signyard.sources.published import Published
 from tests.support import deliver, rows_of, sample_dir, sample_rows
 
@@ -36,19 +36,19 @@ def test_header_accuracy(spark, sample, tmp_path):
 @pytest.mark.parametrize("sample", SAMPLES)
 def test_format_accuracy(spark, sample, tmp_path):
     rows = rows_of(queries.learn_site_formats(spark, sample_dir(sample), tmp_path))
-    training, tested = split(rows, "label")
-    [(commonest, _)] = Counter(row["label"] for row in training).most_common(1)
+    learnt, tested = split(rows, "label")
+    [(commonest, _)] = Counter(row["label"] for row in learnt).most_common(1)
     accuracy = statistics.mean(row["predicted_format"] == row["label"] for row in tested)
     assert accuracy >= statistics.mean(row["label"] == commonest for row in tested) + 0.35
-    assert {row["predicted_format"] for row in rows} <= {row["label"] for row in training}
+    assert {row["predicted_format"] for row in rows} <= {row["label"] for row in learnt}
     assert reported(spark, tmp_path)["accuracy"] == pytest.approx(accuracy)
 
 
 @pytest.mark.parametrize("sample", SAMPLES)
 def test_rate_error(spark, sample, tmp_path):
     rows = rows_of(queries.learn_monthly_rates(spark, sample_dir(sample), tmp_path))
-    training, tested = split(rows, "actual_rate")
-    median = statistics.median(row["actual_rate"] for row in training)
+    learnt, tested = split(rows, "actual_rate")
+    median = statistics.median(row["actual_rate"] for row in learnt)
 
     def error(guess):
         return statistics.median(abs(math.log(guess(row) / row["actual_rate"])) for row in tested)
@@ -91,3 +91,13 @@ def test_odd_rows_all_get_a_prediction(spark, awkward_dir):
     assert all(0 < row["predicted_rate"] < math.inf for row in rates)
     for job in (queries.learn_site_formats, queries.learn_header_mapping):
         assert None not in {row[-1] for row in job(spark, awkward_dir).collect()}
+
+
+def test_more_labels_than_one_model_holds_are_learnt(spark):
+    labels = training.LABELS_PER_MODEL + 1
+    examples = spark.range(2 * labels).selectExpr(
+        f"id >= {labels} AS held_out",
+        f"string(id % {labels}) AS label",
+        "array('a' || label, 'b' || label, 'shared') AS tokens",
+    )
+    assert training.classify(examples).where("predicted = label").count() == 2 * labels

@@ -51,17 +51,35 @@ def test_a_run_is_at_99_percent_until_it_says_that_it_is_complete(spark):
 
 
 def test_active_runs_are_forecast_by_their_own_pace_once_they_have_one(spark):
-    announced = ["PROGRESS >>> Batch 1/9", "PROGRESS >>> Batch 4/9"]
-    lines = log(spark, *announced).union(log(spark, announced[0], run_id=2))
-    lines = lines.union(log(spark, *announced, run_id=3))
-    states = enumerate(["Running", "Paused", "Crashed"], start=1)
+    def printed(run_id, *events):
+        lines = ((at, f"PROGRESS >>> Batch {n}/10 | status: {status}") for at, n, status in events)
+        return [
+            {"run_id": run_id, "line_no": number, "ts": minutes(at), "line": line}
+            for number, (at, line) in enumerate(lines)
+        ]
+
+    begun, done = "processing", "completed"
+    two_done = [(0, 1, begun), (1, 1, done), (1, 2, begun), (2, 2, done)]
+    runs = [two_done, two_done[:1], [(0, 9, begun), (3, 9, done), (4, 10, begun)], two_done]
+    lines = [row for run_id, events in enumerate(runs) for row in printed(run_id, *events)]
+    states = enumerate(["Running", "Paused", "Running", "Crashed"])
     history = frame(spark, "run_history", [{"run_id": n, "state_name": s} for n, s in states])
-    assert values(forecast.time_left(lines, history), "run_id", "measured", "seconds_left") == {
-        1: (True, 5 * 20),
-        2: (False, 8 * 10),
+    forecasts = forecast.time_left(frame(spark, "log_lines", lines * 2), history)
+    assert values(forecasts, "run_id", "measured", "seconds_per_batch", "seconds_left") == {
+        0: (True, 60, 480),
+        1: (False, 10, 100),
+        2: (True, 180, 180),
     }
 
 
+def test_a_huge_entry_is_joined_whole(spark):
+    line = f'if(id = 0, "{LOGGER}it broke", string(id)) AS line'
+    lines = spark.range(200_000).selectExpr("1L AS run_id", "7 * id AS line_no", line)
+    for fold in (entries.all_entries, entries.last_entries):
+        [entry] = fold(lines).collect()
+        assert entry.details == "\n".join(map(str, range(1, 200_000)))
+
+
 def test_issues_that_differ_only_in_numbers_are_one_pattern(spark):
     lines = log(spark, f"{LOGGER}[09:15:02] ERROR >>> no road within 40 m", "fine", "Retrying 2")
     lines = lines.union(log(spark, "[10:00:00] ERROR >>> no road within 125 m", run_id=2))
