@@ -77,7 +77,8 @@ class ByteTagger:
         moments = [(np.zeros_like(weight), np.zeros_like(weight)) for weight in self.weights]
         for step in range(1, steps + 1):
             pace = rate * (1 - (step - 1) / steps) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
-            for weight, slope, (mean, square) in zip(self.weights, self.gradients(*draw()), moments):
+            slopes = self.gradients(*draw())
+            for weight, slope, (mean, square) in zip(self.weights, slopes, moments):
                 mean += 0.1 * (slope - mean)
                 square += 0.01 * (slope**2 - square)
                 weight -= pace * mean / (np.sqrt(square) + 1e-8)

@@ -47,7 +47,7 @@ _SCOPES = ("text", "paragraph", "line")
 
 
 def canonical_lines(text: Column) -> Column:
-    """Only a text's letters, digits and line feeds, without all that does not tell licences apart."""
+    """A text's letters, digits and line feeds, without what does not tell licences apart."""
     lowered = F.concat(F.lit("\n"), F.replace(F.lower(text), F.lit("&"), F.lit("and")))
     bare = F.regexp_replace(F.regexp_replace(lowered, _LINE_NOISE, "\n"), r"[^\p{L}\p{N}\n]+", "")
     for variant, standard in EQUIVALENTS.items():
@@ -70,7 +70,7 @@ def known_licenses(spark: SparkSession) -> DataFrame:
         F.inline(listed(entries, entry)), listed(NOTICES, "string").alias("notices")
     )
     notices = "flatten(transform(names, name -> transform(notices, n -> replace(n, '{}', name))))"
-    heads = "flatten(transform(names || array(''), name -> array(name, name || ' all rights reserved')))"
+    heads = "flatten(transform(names || array(''), n -> array(n, n || ' all rights reserved')))"
     titled = f"flatten(transform(texts, text -> transform({heads}, head -> head || ' ' || text)))"
     return rows.selectExpr("license", "usage", f"explode({notices} || {titled}) AS text")
 
@@ -96,7 +96,7 @@ def scan(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
         .distinct()
     )
     matched = join_back(_units(docs), digests, "digest", ["doc_id"])
-    match = F.when(F.col("license").isNotNull(), F.struct("strictness", "usage", "scope", "license"))
+    match = F.when(F.isnotnull("license"), F.struct("strictness", "usage", "scope", "license"))
     found = matched.groupBy("doc_id", "canonical_sha256").agg(F.collect_set(match).alias("found"))
     for preferred in ("m.scope = 0", "m.usage IS DISTINCT FROM 'proprietary'"):
         narrowed = f"if(exists(found, m -> {preferred}), filter(found, m -> {preferred}), found)"

@@ -156,7 +156,7 @@ def _cutoffs(lots: DataFrame, plans: DataFrame) -> DataFrame:
 
     bins = materialize(words_left(entries, "bin").where("remainder > 0"))
     split = bins.where("size > remainder").select("source", "bin", "remainder")
-    inside = words_left(lookup(entries.drop("remainder"), split, ["source", "bin"], "inner"), "rank")
-    taken = [bins.where("size <= remainder"), inside.where("size <= 2 * remainder")]
-    ranks = taken[0].select("source", "last").union(taken[1].select("source", "last"))
-    return ranks.groupBy("source").agg(F.max("last").alias("cutoff"))
+    inside = lookup(entries.drop("remainder"), split, ["source", "bin"], "inner")
+    by_bin = bins.where("size <= remainder").select("source", "last")
+    one_by_one = words_left(inside, "rank").where("size <= 2 * remainder").select("source", "last")
+    return by_bin.union(one_by_one).groupBy("source").agg(F.max("last").alias("cutoff"))

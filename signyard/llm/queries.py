@@ -39,7 +39,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = N
 
 
 def standard_mix(sized: DataFrame) -> DataFrame:
-    """Mix sized documents by the standard weights, with stubs a little less likely than the rest."""
+    """Mix sized documents by the standard weights, with stubs a little less likely."""
     weights = mixing.cycled_weights(sized, MIX_WEIGHTS)
     return mixing.mix(sized, weights, MIX_SCALE, MIX_MAX_COPIES, importance=F.log1p("size"))
 
@@ -58,7 +58,8 @@ def write_token_shards(
     """Write all documents as token shards, and read each one's place and checksum back."""
     path = out_dir or scratch_folder(spark, "token-shards")
     docs = read_corpus(spark, data_dir)
-    stored = token_shards.write_shards(docs, path, END_OF_DOCUMENT, tokenizer).documents(packed=True)
+    store = token_shards.write_shards(docs, path, END_OF_DOCUMENT, tokenizer)
+    stored = store.documents(packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 

@@ -56,7 +56,8 @@ class Link:
     chain_weights: np.ndarray
 
     def probabilities(self, found: Features, earlier: np.ndarray) -> np.ndarray:
-        return _logistic(found.among(self.cues).sums(self.cue_weights) + earlier @ self.chain_weights)
+        from_cues = found.among(self.cues).sums(self.cue_weights)
+        return _logistic(from_cues + earlier @ self.chain_weights)
 
 
 @dataclass(frozen=True)
@@ -149,7 +150,9 @@ def _sample(
     return unlike.where(is_taken).toArrow().sort_by("lot")
 
 
-def _choose_labels(labels: DataFrame, categories: Sequence[str], limit: int, seed: int) -> DataFrame:
+def _choose_labels(
+    labels: DataFrame, categories: Sequence[str], limit: int, seed: int
+) -> DataFrame:
     """The first by lot among all labelled documents, and among each category's positives."""
     targets = F.array(*(F.max(F.col(name).cast("double")) for name in categories)).alias("targets")
     merged = labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(targets)
@@ -189,7 +192,9 @@ def _features(texts: pa.Array, only: np.ndarray | None = None) -> Features:
     return Features(pairs >> 32, pairs.astype(np.int32), len(texts))
 
 
-def _fit_link(found: Features, earlier: np.ndarray, target: np.ndarray, weights: np.ndarray) -> Link:
+def _fit_link(
+    found: Features, earlier: np.ndarray, target: np.ndarray, weights: np.ndarray
+) -> Link:
     """Logistic regression with an elastic net. A cue can only speak for its category."""
     positive, negative = target & (weights > 0), ~target & (weights > 0)
     chain_weights = np.zeros(earlier.shape[1])

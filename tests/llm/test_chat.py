@@ -38,7 +38,7 @@ TIED = [(0, "assistant", "b"), (0, "assistant", "b"), (0, "user", "a"), (None, "
 
 @pytest.fixture(scope="module")
 def windows(spark):
-    rows = [(key, 3 * at, *said) for key, own in CONVERSATIONS.items() for at, said in enumerate(own)]
+    rows = [(k, 3 * at, *said) for k, own in CONVERSATIONS.items() for at, said in enumerate(own)]
     rows += [(6, *row) for row in TIED]
     turns = with_clashes(spark.createDataFrame(rows[::-1], TURNS), "place", "tokens", "conv")
     return materialize(chat.format_conversations(turns, BUDGET, HISTORY_TOKENS, HISTORY_TURNS))

@@ -31,9 +31,11 @@ def test_links_and_components_equal_those_of_all_pairs(spark, monkeypatch, lengt
     vectors = [*points, *edge, *[points[0]] * 5, [2.0**100 * x for x in points[1]], *UNUSABLE * 2]
     rows = frame(spark, VECTORS, ({"vec_id": k, "embedding": v} for k, v in enumerate(vectors)))
     rows = with_clashes(rows, "digest", "cell", "kept")
-    found = values(embeddings.link_embeddings(rows, 0.9, 20), "vec_id", "n_links", "component_id", "kept")
-    expected = classes_by_all_pairs(vectors, is_close)
-    assert found == {key: (links, lowest, key == lowest) for key, (links, lowest) in expected.items()}
+    result = embeddings.link_embeddings(rows, 0.9, cell_vectors=20)
+    assert values(result, "vec_id", "n_links", "component_id", "kept") == {
+        key: (links, lowest, key == lowest)
+        for key, (links, lowest) in classes_by_all_pairs(vectors, is_close).items()
+    }
 
 
 def test_vectors_far_from_a_boundary_are_not_copied():

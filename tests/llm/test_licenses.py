@@ -30,7 +30,7 @@ def test_layout_does_not_matter_but_wording_does(spark):
             "restricted",
             "line",
         ),
-        "A tale.\nAll rights reserved.": (["LicenseRef-All-Rights-Reserved"], "proprietary", "line"),
+        "Tale\nAll rights reserved.": (["LicenseRef-All-Rights-Reserved"], "proprietary", "line"),
         MIT.replace("free of charge", "for a fee"): NONE,
         "This is not released under the MIT License.": NONE,
         "Copyright 2031 Ex Ample": NONE,

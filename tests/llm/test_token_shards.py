@@ -20,7 +20,7 @@ def ids_of():
     return lambda text: [*library.encode(text or "", add_special_tokens=False).ids, 2]
 
 
-@pytest.mark.parametrize(("count", "highest"), [(0, 1), (1, 1), (128, 3), (999, 300), (500, 70_000)])
+@pytest.mark.parametrize(("count", "highest"), [(0, 1), (1, 1), (128, 3), (999, 300), (99, 2**17)])
 def test_a_shard_answers_like_the_plain_array(monkeypatch, count, highest):
     monkeypatch.setattr(wavelet, "BLOCK_BITS", 64)
     ids = np.random.default_rng(count).integers(highest, size=count)
@@ -54,7 +54,8 @@ def test_odd_documents_are_stored_in_order_and_searched(spark, tmp_path, ids_of,
     assert len(list((tmp_path / "store").glob("*.wavelet"))) == store.manifest.count() > 3
 
     corpus, (one, _) = [id_ for ids in encoded for id_ in ids], ids_of("one")
-    assert values(store.tokens_at(5, 90), "position", "token_id") == dict(enumerate(corpus[5:90], 5))
+    stretch = values(store.tokens_at(5, 90), "position", "token_id")
+    assert stretch == dict(enumerate(corpus[5:90], 5))
     counts = values(store.counts([2, one, 49_000]), "token_id", "occurrences")
     assert counts == {2: corpus.count(2), one: 3, 49_000: 0}
     assert values(store.occurrences(one), "doc_id", "offset") == {0: 0, 6: 0, None: 0}
