@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from signyard.llm.batches import bytes_of, offsets_of, owners_of, whole_text, with_computed
 from signyard.llm.gru import PAD, ByteTagger
+from signyard.llm.joins import join_back
 from signyard.operators.groups import top_rows
 
 UNDETERMINED = "und"
@@ -40,7 +41,8 @@ class LanguageModel:
             np.add.at(pooled[:, 1:], owners, probabilities.sum(axis=0).T.astype(np.float64))
         pooled[~pc.match_substring_regex(texts, _LETTER).to_numpy(zero_copy_only=False)] = 0
         scores = pooled.max(axis=1) / np.maximum(pooled.sum(axis=1), 1e-9)
-        return pa.array([UNDETERMINED, *self.languages]).take(pooled.argmax(axis=1)), scores.round(4)
+        names = pa.array([UNDETERMINED, *self.languages])
+        return names.take(pooled.argmax(axis=1)), scores.round(4)
 
     def stretches(self, texts: pa.Array) -> list[list[dict]]:
         """For each text, the runs of bytes that got one label."""
@@ -61,7 +63,8 @@ class LanguageModel:
         content, offsets = bytes_of(texts)
         counts = -(-np.diff(offsets) // WINDOW_BYTES)
         owners = owners_of(counts)
-        starts = offsets[owners] + WINDOW_BYTES * (np.arange(len(owners)) - offsets_of(counts)[owners])
+        numbers = np.arange(len(owners)) - offsets_of(counts)[owners]
+        starts = offsets[owners] + WINDOW_BYTES * numbers
         for first in range(0, len(owners) if self.languages else 0, _WINDOWS_AT_ONCE):
             some = slice(first, first + _WINDOWS_AT_ONCE)
             windows = _windows(content, starts[some], offsets[owners[some] + 1])
@@ -89,7 +92,11 @@ def train(
     excerpts = docs.where(F.col("lang").isNotNull() & text.rlike(_LETTER)).select(
         "lang", lot.alias("lot"), F.substring(text, start.cast("int"), EXCERPT_CHARS).alias("text")
     )
-    drawn = top_rows(excerpts, ["lang"], ["lot"], per_language, "turn")
+    # Only lots that stand a chance are shuffled, so a language's task gets about twice its share.
+    rate = (2 * per_language + 20) / F.approx_count_distinct("lot")
+    rates = excerpts.groupBy("lang").agg(rate.alias("rate"))
+    hopeful = join_back(excerpts, rates, "lang", ["lot"]).where("lot / pow(2, 64) + 0.5 <= rate")
+    drawn = top_rows(hopeful.distinct(), ["lang"], ["lot"], per_language, "turn")
     sample = drawn.orderBy("turn", "lang").limit(max_documents).toArrow().sort_by("lang")
 
     languages, sizes = np.unique(np.array(sample["lang"].to_pylist(), object), return_counts=True)
