@@ -4,14 +4,17 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
-from signyard.llm.batches import as_lists, bytes_of
+from signyard.llm.batches import as_lists, bytes_of, offsets_of, spans
 
-# How many words a worker remembers, typically in 40 MB, and up to how many bytes each.
-MEMO_WORDS = 1 << 20
-LONGEST_WORD = 32
-WORDS_AT_ONCE = 1 << 19
+# The memo has two to this power slots of 32 bytes, and starts anew once it holds this many ids.
+SLOT_BITS = 20
+POOL_IDS = 1 << 23
+WORDS_AT_ONCE = 1 << 16
+# A word's key is its bytes, filled up with one that UTF-8 never uses. Longer words are not kept.
+_KEY_BYTES = 24
+_FILLERS = np.triu(np.full((_KEY_BYTES + 1, _KEY_BYTES), 0xFF, np.uint8)).view(np.int64)
+_ODD_MULTIPLIERS = np.array([0x1E3779B97F4A7C15, 0x3F58476D1CE4E5B9, 0x14D049BB133111EB])
 # The last byte but one of all white space beyond ASCII, in UTF-8.
 _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
 
@@ -19,42 +22,55 @@ _WIDE_SPACE_BYTES = [0x80, 0x81, 0x9A, 0xC2]
 class WordMemo:
     """Encodes texts word by word, and passes on only the words that it does not remember.
 
-    ``encode_words`` gives the ids of all its words end to end, and how many each word has. As
-    the value of a broadcast, the memo lasts from one task of a Python worker to the next.
+    ``encode_words`` gives the ids of all its words end to end, and how many each word has. A word
+    takes over the slot that it hashes to, so the memo's size is fixed. As the value of a
+    broadcast, it lasts from one task of a Python worker to the next.
     """
 
     def __init__(self, encode_words: Callable[[list[str]], tuple[np.ndarray, np.ndarray]]):
         self._encode_words = encode_words
-        self._known = pa.table(
-            {"word": pa.array([], pa.large_string()), "ids": pa.array([], pa.list_(pa.int32()))}
-        )
+        # A slot holds a key, then where the word's ids start in the pool and how many they are.
+        self._slots: np.ndarray | None = None
+        self._pool, self._used = np.empty(0, np.int32), 0
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text."""
-        words, first_words = _cut_into_words(texts)
-        starts = range(0, max(len(words), 1), WORDS_AT_ONCE)
-        ids = pa.concat_arrays([self._recall(words.slice(at, WORDS_AT_ONCE)) for at in starts])
-        return pa.ListArray.from_arrays(ids.offsets.take(first_words), ids.values)
-
-    def _recall(self, words: pa.Array) -> pa.ListArray:
-        coded = words.dictionary_encode()
-        places = pc.index_in(self._known["word"], value_set=coded.dictionary)
-        recalled, old = self._known["ids"].filter(places.is_valid()), places.drop_null().to_numpy()
-        new = np.delete(np.arange(len(coded.dictionary)), old)
-        unseen = coded.dictionary.take(new)
-        encoded = as_lists(*self._encode_words(unseen.to_numpy(zero_copy_only=False).tolist()))
-        if len(new):
-            self._remember(pa.table({"word": unseen, "ids": encoded}))
-
-        rows = np.empty(len(coded.dictionary), np.int32)
-        rows[np.concatenate([old, new])] = np.arange(len(rows))
-        return pa.concat_arrays([*recalled.chunks, encoded]).take(pc.take(rows, coded.indices))
-
-    def _remember(self, entries: pa.Table) -> None:
-        # Frequent words turn up early, so of a full memo the older half is the one worth keeping.
-        kept = self._known if len(self._known) < MEMO_WORDS else self._known[: MEMO_WORDS // 2]
-        short = entries.filter(pc.less_equal(pc.binary_length(entries["word"]), LONGEST_WORD))
-        self._known = pa.concat_tables([kept, short])
+        content, offsets = bytes_of(texts)
+        cuts = _word_bounds(content, offsets)
+        padded = np.pad(content, (0, _KEY_BYTES))
+        runs = (cuts[at : at + WORDS_AT_ONCE + 1] for at in range(0, len(cuts), WORDS_AT_ONCE))
+        ids, counts = map(np.concatenate, zip(*(self._recall(padded, run) for run in runs)))
+        return as_lists(ids, np.diff(offsets_of(counts)[np.searchsorted(cuts, offsets)]))
+
+    def _recall(self, content: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if self._slots is None or self._used > POOL_IDS:
+            self._slots = np.zeros((1 << SLOT_BITS, 4), np.int64)
+            self._pool, self._used = np.empty(POOL_IDS, np.int32), 0
+        lengths = np.minimum(np.diff(cuts), _KEY_BYTES)
+        from_each_byte = np.ndarray(len(content) - _KEY_BYTES, f"V{_KEY_BYTES}", content, 0, (1,))
+        keys = from_each_byte[cuts[:-1]].view(np.int64).reshape(-1, 3) | _FILLERS.take(lengths, 0)
+        slots = (keys @ _ODD_MULTIPLIERS >> (64 - SLOT_BITS)) + (1 << (SLOT_BITS - 1))
+        *held, places = self._slots.take(slots, axis=0).T
+        differs = (held[0] ^ keys[:, 0]) | (held[1] ^ keys[:, 1]) | (held[2] ^ keys[:, 2])
+
+        new = np.flatnonzero((differs != 0) | (places == 0))
+        words = pa.LargeStringArray.from_buffers(len(keys), *map(pa.py_buffer, (cuts, content)))
+        coded = words.take(new).dictionary_encode()
+        places[new] = self._pooled(coded.dictionary)[coded.indices.to_numpy()]
+        kept = new[lengths[new] < _KEY_BYTES]
+        self._slots[slots[kept]] = np.column_stack([keys[kept], places[kept]])
+
+        counts = places & 0xFFFFFFFF
+        return self._pool.take(spans(places >> 32, counts)), counts
+
+    def _pooled(self, words: pa.Array) -> np.ndarray:
+        """Encode words into the pool, and give each one's place in it."""
+        ids, counts = self._encode_words(words.to_numpy(zero_copy_only=False).tolist())
+        start, self._used = self._used, self._used + len(ids)
+        if self._used > len(self._pool):
+            self._pool = np.pad(self._pool, (0, self._used - len(self._pool)))
+        self._pool[start : self._used] = ids
+        return (start + offsets_of(counts)[:-1]) << 32 | counts
 
 
 def split_at(ids: np.ndarray, end_mark: int) -> tuple[np.ndarray, np.ndarray]:
@@ -63,19 +79,19 @@ def split_at(ids: np.ndarray, end_mark: int) -> tuple[np.ndarray, np.ndarray]:
     return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
 
 
-def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts where a piece is sure to end, and tell which part each text begins with.
+def _word_bounds(content: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+    """The places where a piece is sure to end.
 
-    That is where white space begins, and at a comma or full stop after a small letter.
+    That is between texts, where white space begins, and at a comma or stop after a small letter.
     """
-    content, offsets = bytes_of(texts)
     is_space = (content == 0x20) | (content - 0x09 < 5)
     is_stop = (content == ord(",")) | (content == ord("."))
+    ends_letter = content - ord("a") < 26
+    # The letters from ß to ÿ, without the division sign that stands among them.
+    ends_letter[1:] |= (content[:-1] == 0xC3) & (content[1:] >= 0x9F) & (content[1:] != 0xB7)
     is_cut = np.zeros(len(content) + 1, bool)
-    is_cut[1:-1] = is_space[1:] & ~is_space[:-1] | is_stop[1:] & (content[:-1] - ord("a") < 26)
+    is_cut[1:-1] = is_space[1:] & ~is_space[:-1] | is_stop[1:] & ends_letter[:-1]
     for byte in _WIDE_SPACE_BYTES:
         is_cut[2:] &= content[:-1] != byte
-    is_cut[offsets] = True
-    cuts = np.flatnonzero(is_cut)
-    buffers = pa.py_buffer(cuts), pa.py_buffer(content)
-    return pa.LargeStringArray.from_buffers(len(cuts) - 1, *buffers), np.searchsorted(cuts, offsets)
+    is_cut[text_bounds] = True
+    return np.flatnonzero(is_cut)

@@ -5,32 +5,37 @@ of the whole corpus. Executors open the files with PyArrow, so the folder may be
 system that it knows.
 """
 
-import json
+import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from signyard.llm.batches import SLICE_SIZE, as_lists, bytes_of, offsets_of, runs_of, whole_text
-from signyard.llm.memo import WordMemo, split_at
-from signyard.llm.vocabulary import piece_pattern, tokenizer_file
+from signyard.llm.batches import (
+    SLICE_SIZE,
+    as_binaries,
+    as_lists,
+    bound_batches,
+    bytes_of,
+    offsets_of,
+    runs_of,
+    whole_text,
+)
+from signyard.llm.library_encoder import LibraryEncoder
+from signyard.llm.memo import WordMemo
+from signyard.llm.vocabulary import tokenizer_file
 from signyard.llm.wavelet import Shard, write_shard
 from signyard.operators.ordered import running
 from signyard.session import parallelism
-from signyard.sources.folders import Folder
+from signyard.sources.folders import Folder, file_system
 from signyard.sources.workspace import materialize
 
 SHARD_TOKENS = 1 << 24
-_WORDS_PER_CALL = 64
-# Keeps the words of one call apart. No word holds it, as texts are cut where white space begins.
-_WORD_BREAK = "\x01 \x02"
 
 
 def write_shards(
@@ -50,12 +55,12 @@ def write_shards(
     written last, so a store that can be opened is complete.
     """
     spark = docs.sparkSession
-    if Folder(spark, path).names("*"):
+    if (folder := Folder(spark, path)).names("*"):
         raise FileExistsError(path)
     if not 0 <= end_id < 2**31:
         raise ValueError(f"Not a token id: {end_id}")
-    library = _library_tokenizer(tokenizer_file(tokenizer))
-    memo = spark.sparkContext.broadcast(WordMemo(partial(_library_ids, library)))
+    memo = spark.sparkContext.broadcast(WordMemo(LibraryEncoder(tokenizer_file(tokenizer))))
+    uri = folder.uri()
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
@@ -63,11 +68,10 @@ def write_shards(
         for number, shard in enumerate(_shards(tokenized, shard_tokens)):
             name = f"shard-{task:06d}-{number:05d}.wavelet"
             entry = {"place": task << 32 | number, "file": name, "n_documents": len(shard)}
-            yield pa.RecordBatch.from_pylist([entry | {"n_tokens": _save(shard, path, name)}])
+            yield pa.RecordBatch.from_pylist([entry | {"n_tokens": _save(shard, uri, name)}])
 
-    order = [F.asc_nulls_last("doc_id"), F.asc("text")]
-    rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    ordered = rows.repartitionByRange(order[0]).sortWithinPartitions(*order)
+    bound_batches(spark)
+    ordered = _in_id_order(docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")))
     written = ordered.mapInArrow(write, "place long, file string, n_documents long, n_tokens long")
     before = {"start": F.col("n_tokens")}
     manifest = running(materialize(written), [], F.col("place"), before, inclusive=False)
@@ -79,7 +83,7 @@ class TokenStore:
     """Jobs over the shards in a folder. Each shard is opened in one task, and none is shuffled."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path
+        self._uri = Folder(spark, path).uri()
         self.manifest = spark.read.parquet(f"{path}/manifest")
 
     def documents(self, packed: bool = False) -> DataFrame:
@@ -92,7 +96,8 @@ class TokenStore:
             ids, lengths = shard.tokens(), np.diff(shard.offsets)
             for first, last in runs_of(lengths, SLICE_SIZE):
                 own, sizes = ids[shard.offsets[first] : shard.offsets[last]], lengths[first:last]
-                lists = _packed(own, sizes) if packed else as_lists(own.astype(np.int32), sizes)
+                own = own.astype("<i4")
+                lists = as_binaries(own, 4 * sizes) if packed else as_lists(own, sizes)
                 yield [shard.doc_ids[first:last], start + shard.offsets[first:last], sizes, lists]
 
         kind = "binary" if packed else "array<int>"
@@ -133,34 +138,29 @@ class TokenStore:
     def _scan(
         self, read: Callable[[Shard, int], Iterable[list]], schema: str, where: str = "true"
     ) -> DataFrame:
-        path, names = self.path, [column.split()[0] for column in schema.split(",")]
+        uri, names = self._uri, [column.split()[0] for column in schema.split(",")]
 
         def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            files, folder = _file_system(path)
+            files, folder = file_system(uri)
             for entry in (entry for batch in batches for entry in batch.to_pylist()):
                 with files.open_input_file(f"{folder}/{entry['file']}") as source:
                     for columns in read(Shard(source), entry["start"]):
                         yield pa.record_batch(columns, names=names)
 
         shards = self.manifest.where(where).select("file", "start")
-        return shards.repartition(parallelism(shards.sparkSession), "file").mapInArrow(visit, schema)
+        dealt = shards.repartition(parallelism(shards.sparkSession), "file")
+        return dealt.mapInArrow(visit, schema)
 
 
-def _library_tokenizer(content: str) -> Tokenizer:
-    piece_pattern(json.loads(content))
-    library = Tokenizer.from_str(content)
-    library.no_truncation()
-    library.no_padding()
-    library.add_special_tokens([_WORD_BREAK])
-    return library
-
-
-def _library_ids(library: Tokenizer, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    found = []
-    for start in range(0, len(words), _WORDS_PER_CALL):
-        joined = _WORD_BREAK.join([*words[start : start + _WORDS_PER_CALL], ""])
-        found += library.encode(joined, add_special_tokens=False).ids
-    return split_at(np.array(found, np.int32), library.token_to_id(_WORD_BREAK))
+def _in_id_order(rows: DataFrame) -> DataFrame:
+    """Deal ranges of ids to tasks. Spark's own sort would read all texts once more to find them."""
+    tasks = parallelism(rows.sparkSession)
+    bounds = rows.approxQuantile("doc_id", [task / tasks for task in range(1, tasks)], 0.1 / tasks)
+    splits = [-math.inf, *sorted(set(bounds) or {0.0}), math.inf]
+    keyed = rows.withColumn("key", F.coalesce(F.col("doc_id").cast("double"), F.lit(math.inf)))
+    ranged = Bucketizer(splits=splits, inputCol="key", outputCol="task").transform(keyed)
+    dealt = ranged.repartitionById(len(splits) - 1, F.col("task").cast("int"))
+    return dealt.sortWithinPartitions(F.asc_nulls_last("doc_id"), "text").select(rows.columns)
 
 
 def _tokenized(
@@ -192,9 +192,9 @@ def _shards(batches: Iterable[pa.RecordBatch], shard_tokens: int) -> Iterator[pa
         yield pa.concat_tables(waiting, promote_options="permissive")
 
 
-def _save(shard: pa.Table, path: str, name: str) -> int:
+def _save(shard: pa.Table, uri: str, name: str) -> int:
     """Write one shard, which gets its name only when complete, and count its tokens."""
-    files, folder = _file_system(path)
+    files, folder = file_system(uri)
     files.create_dir(folder)
     lists = shard["ids"].combine_chunks()
     ids, draft = lists.flatten().to_numpy(), f"{folder}/.{name}.{uuid.uuid4().hex}"
@@ -202,13 +202,3 @@ def _save(shard: pa.Table, path: str, name: str) -> int:
         write_shard(out, shard["doc_id"].combine_chunks(), lists.value_lengths().to_numpy(), ids)
     files.move(draft, f"{folder}/{name}")
     return len(ids)
-
-
-def _packed(ids: np.ndarray, sizes: np.ndarray) -> pa.Array:
-    offsets = pa.array(4 * offsets_of(sizes), pa.int32()).buffers()[1]
-    buffers = [None, offsets, pa.py_buffer(ids.astype("<u4"))]
-    return pa.Array.from_buffers(pa.binary(), len(sizes), buffers)
-
-
-def _file_system(path: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(path.replace("s3a://", "s3://", 1))

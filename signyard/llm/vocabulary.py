@@ -54,7 +54,7 @@ def piece_pattern(settings: dict) -> str:
         raise ValueError(f"Unsupported normalizer: {normalizer}")
     for token in settings["added_tokens"]:
         flagged = any(token[flag] for flag in ("single_word", "lstrip", "rstrip", "normalized"))
-        if flagged or re.search(r"[\s.,]", token["content"]):
+        if flagged or re.search(r"[\s.,]|^\w", token["content"]):
             raise ValueError(f"Unsupported added token: {token}")
     return pattern
 

@@ -1,15 +1,18 @@
 """The shard file: the token ids of consecutive documents as one compressed wavelet matrix.
 
-Plane 0 holds the highest bit of every id. The ids are then stably sorted by that bit, and the next
-plane holds their next bit in the new order (Claude, Navarro and Ordóñez, "The wavelet matrix",
-2015). The planes take no more room than the ids, yet one rank or select on each of them reads a
-token, counts it or finds its occurrences.
-
-All numbers are little-endian. The file holds a header; a zstd frame of int64 values with each
-document's id, whether it has one, its length, then each block's ones and stored size; and last
-the planes' blocks, each a zstd frame of its own, so a lookup unpacks only those that it touches.
+Every token gets a Huffman code. Plane 0 holds the first bit of each position's code. The positions
+are then stably sorted by that bit, and the next plane holds their next bit in the new order. Codes
+are chosen so that those which end sort last and simply drop off (Claude, Navarro and Ordóñez, "The
+wavelet matrix", 2015). The planes so take about the entropy of the ids, yet one rank or select on
+each of them reads a token, counts it or finds its occurrences.
+
+All numbers are little-endian. The file holds a header; a zstd frame of int64 tables: each
+document's id, whether it has one and its length, each token's id, count and code length, and each
+block's ones and stored size; and last the planes' blocks. Each block is a zstd frame of its own, so
+a lookup unpacks only those that it touches.
 """
 
+import heapq
 import struct
 from collections.abc import Iterator
 from typing import BinaryIO
@@ -22,35 +25,73 @@ from signyard.llm.batches import offsets_of
 
 MAGIC = b"WAVELET1"
 BLOCK_BITS = 1 << 17
-# Magic, tokens, documents, planes, bits per block, stored size of the directory.
-_HEADER = "<8s5q"
+# Magic, documents, distinct tokens, bits per block, stored size of the tables.
+_HEADER = "<8s4q"
 
 
 def write_shard(out: BinaryIO, doc_ids: pa.Array, lengths: np.ndarray, ids: np.ndarray) -> None:
     """Write documents of the given lengths, whose token ids lie end to end."""
-    planes = max(int(ids.max(initial=0)).bit_length(), 1)
-    ids = ids.astype(np.min_scalar_type((1 << planes) - 1))
-    high = np.empty_like(ids)
+    runs, width = np.array_split(ids, len(ids) // BLOCK_BITS + 1), int(ids.max(initial=1)) + 1
+    frequencies = sum(np.bincount(run, minlength=width) for run in runs)
+    # Two tokens at least, so that every code has a bit.
+    tokens = np.union1d(np.flatnonzero(frequencies), [0, 1])
+    shape = _Shape(tokens, frequencies[tokens], _code_lengths(frequencies[tokens]))
+    code_of = np.zeros(width, np.uint32)
+    code_of[tokens] = shape.codes
+    codes = code_of[ids]
+
     compress = zstandard.ZstdCompressor(level=1, write_checksum=True).compress
-    blocks, ones = [], []
-    for shift in reversed(range(planes)):
+    blocks, ones, high = [], [], np.empty_like(codes)
+    for plane, size in enumerate(shape.sizes[:-1]):
         n_low = n_high = 0
-        for start in range(0, len(ids) + 1, BLOCK_BITS):
-            block = ids[start : start + BLOCK_BITS]
-            bits = block & (1 << shift) != 0
+        for start in range(0, size + 1, BLOCK_BITS):
+            block = codes[start : min(start + BLOCK_BITS, size)]
+            bits = block & (1 << plane) != 0
             blocks.append(compress(np.packbits(bits, bitorder="little")))
             with_zero, with_one = block.compress(~bits), block.compress(bits)
             ones.append(len(with_one))
-            ids[n_low : n_low + len(with_zero)] = with_zero
+            codes[n_low : n_low + len(with_zero)] = with_zero
             high[n_high : n_high + len(with_one)] = with_one
             n_low, n_high = n_low + len(with_zero), n_high + len(with_one)
-        ids[n_low:] = high[:n_high]
+        codes[n_low:size] = high[:n_high]
 
     has_id = doc_ids.is_valid().to_numpy(zero_copy_only=False)
-    tables = [doc_ids.fill_null(0).to_numpy(), has_id, lengths, ones, list(map(len, blocks))]
-    directory = compress(np.concatenate(tables, dtype="<i8"))
-    header = struct.pack(_HEADER, MAGIC, len(ids), len(lengths), planes, BLOCK_BITS, len(directory))
-    out.writelines([header, directory, *blocks])
+    tables = [doc_ids.fill_null(0).to_numpy(), has_id, lengths]
+    tables += [tokens, shape.counts, shape.lengths, ones, list(map(len, blocks))]
+    stored = compress(np.concatenate(tables, dtype="<i8"))
+    header = struct.pack(_HEADER, MAGIC, len(lengths), len(tokens), BLOCK_BITS, len(stored))
+    out.writelines([header, stored, *blocks])
+
+
+def _code_lengths(counts: np.ndarray) -> np.ndarray:
+    """Huffman code lengths. The rarest tokens count for a little more, so no code has 32 bits."""
+    trees = sorted(zip((counts + (counts.sum() >> 20) + 1).tolist(), range(len(counts))))
+    parents = [0] * (2 * len(counts) - 2)
+    for parent in range(len(counts), len(parents) + 1):
+        (weight, left), (more, right) = heapq.heappop(trees), heapq.heappop(trees)
+        parents[left] = parents[right] = parent
+        heapq.heappush(trees, (weight + more, parent))
+    depths = [0] * (len(parents) + 1)
+    for node in reversed(range(len(parents))):
+        depths[node] = depths[parents[node]] + 1
+    return np.array(depths[: len(counts)])
+
+
+class _Shape:
+    """What follows from the code lengths: the codes, lowest bit first, and the planes' sizes."""
+
+    def __init__(self, tokens: np.ndarray, counts: np.ndarray, lengths: np.ndarray):
+        self.tokens, self.counts, self.lengths = tokens, counts, lengths
+        self.codes, unfinished = np.zeros(len(tokens), np.int64), np.zeros(1, np.int64)
+        for plane in range(lengths.max()):
+            in_order, ends = np.append(unfinished, unfinished | 1 << plane), lengths == plane + 1
+            unfinished, self.codes[ends] = np.split(in_order, [len(in_order) - ends.sum()])
+        self.sizes = [int(counts[lengths > plane].sum()) for plane in range(lengths.max() + 1)]
+
+    def ending_at(self, plane: int) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens that a plane's sort puts last, in that order, and their counts."""
+        ends = self.lengths == plane + 1
+        return self.tokens[ends], self.counts[ends]
 
 
 class Shard:
@@ -58,79 +99,92 @@ class Shard:
 
     def __init__(self, source: BinaryIO):
         header = struct.unpack(_HEADER, source.read(struct.calcsize(_HEADER)))
-        magic, self.n_tokens, documents, self._planes, self._block_bits, stored = header
+        magic, documents, tokens, self._block_bits, stored = header
         if magic != MAGIC:
             raise ValueError("Not a token shard")
         self._source, self._decompress = source, zstandard.ZstdDecompressor().decompress
-        directory = np.frombuffer(self._decompress(source.read(stored)), "<i8")
-        doc_ids, has_id, lengths = directory[: 3 * documents].reshape(3, documents)
-        ones, sizes = directory[3 * documents :].reshape(2, self._planes, -1)
+        tables = np.frombuffer(self._decompress(source.read(stored)), "<i8")
+        of_docs, of_tokens, of_blocks = np.split(tables, [3 * documents, 3 * (documents + tokens)])
+        doc_ids, has_id, lengths = of_docs.reshape(3, documents)
         self.doc_ids, self.offsets = pa.array(doc_ids, mask=has_id == 0), offsets_of(lengths)
-
-        self._blocks = ones.shape[1]
-        self._block_places = source.tell() + offsets_of(sizes.ravel())
-        bounds = np.minimum(np.arange(self._blocks + 1) * self._block_bits, self.n_tokens)
-        ones_before = np.stack([offsets_of(plane) for plane in ones])
-        # How often each bit value stands before each block: by value, plane and block.
-        self._before = np.stack([bounds - ones_before, ones_before])
-        self._zeros = self._before[0, :, -1]
+        self._shape = _Shape(*of_tokens.reshape(3, tokens))
+        self.n_tokens = self._shape.sizes[0]
+
+        ones, sizes = of_blocks.reshape(2, -1)
+        places, first = source.tell() + offsets_of(sizes), 0
+        # Per plane: where its blocks lie in the file, and the zeros and the ones before each.
+        self._places, self._before = [], []
+        for size in self._shape.sizes[:-1]:
+            bounds = np.append(np.arange(0, size + 1, self._block_bits), size)
+            ones_before = offsets_of(ones[first : first + len(bounds) - 1])
+            self._places.append(places[first : first + len(bounds)])
+            self._before.append((bounds - ones_before, ones_before))
+            first += len(bounds) - 1
+        self._zeros = [int(zeros_before[-1]) for zeros_before, _ in self._before]
 
     def access(self, positions: np.ndarray) -> np.ndarray:
         """The token ids at some positions."""
         positions = np.asarray(positions, np.int64)
         if ((positions < 0) | (positions >= self.n_tokens)).any():
             raise IndexError("Position outside the shard")
-        ids = np.zeros(len(positions), np.int64)
-        for plane in range(self._planes):
+        ids, asked = np.zeros(len(positions), np.int64), np.arange(len(positions))
+        for plane, going_on in enumerate(self._shape.sizes[1:]):
             ones, through = np.split(self._rank(plane, np.append(positions, positions + 1)), 2)
-            ids = 2 * ids + through - ones
             positions = np.where(through > ones, self._zeros[plane] + ones, positions - ones)
+            (tokens, counts), ends = self._shape.ending_at(plane), positions >= going_on
+            leaves = np.searchsorted(going_on + counts.cumsum(), positions[ends], "right")
+            ids[asked[ends]] = tokens[leaves]
+            positions, asked = positions[~ends], asked[~ends]
         return ids
 
     def count(self, token: int, end: int | None = None) -> int:
         """How often a token occurs, or occurs before the position ``end``."""
-        first, last = self._sorted_range(token, self.n_tokens if end is None else end)
+        first, last = self._sorted_range(self._code(token), self.n_tokens if end is None else end)
         return int(last - first)
 
     def occurrences(self, token: int) -> Iterator[np.ndarray]:
         """All positions of a token, ascending, in instalments of bounded size."""
-        first, last = self._sorted_range(token, self.n_tokens)
+        code = self._code(token)
+        first, last = self._sorted_range(code, self.n_tokens)
         for start in range(first, last, self._block_bits):
             positions = np.arange(start, min(start + self._block_bits, last))
-            for plane in reversed(range(self._planes)):
-                bit = self._bit_of(token, plane)
+            for plane, bit in reversed(list(enumerate(code))):
                 positions = self._select(plane, bit, positions - bit * self._zeros[plane])
             yield positions
 
     def tokens(self) -> np.ndarray:
         """All ids in order, by undoing the planes' sorts from the last to the first."""
-        ids = np.zeros(self.n_tokens, np.min_scalar_type((1 << self._planes) - 1))
-        unsorted = np.empty_like(ids)
-        for shift, plane in enumerate(reversed(range(self._planes))):
-            ids[self._zeros[plane] :] |= 1 << shift
-            low, high = self._before[0, plane], self._zeros[plane] + self._before[1, plane]
-            for block in range(self._blocks):
+        ids = np.empty(self.n_tokens, np.min_scalar_type(self._shape.tokens[-1]))
+        unsorted, sizes = np.empty_like(ids), self._shape.sizes
+        for plane, (low, ones_before) in reversed(list(enumerate(self._before))):
+            tokens, counts = self._shape.ending_at(plane)
+            ids[sizes[plane + 1] : sizes[plane]] = tokens.astype(ids.dtype).repeat(counts)
+            high = self._zeros[plane] + ones_before
+            for block in range(len(low) - 1):
                 bits, target = self._bits(plane, block), unsorted[block * self._block_bits :]
                 target[np.flatnonzero(~bits)] = ids[low[block] : low[block + 1]]
                 target[np.flatnonzero(bits)] = ids[high[block] : high[block + 1]]
             ids, unsorted = unsorted, ids
         return ids
 
-    def _sorted_range(self, token: int, end: int) -> np.ndarray:
-        """Where the token's occurrences before ``end`` lie after the last plane's sort."""
-        bounds = np.array([0, end if 0 <= token < 1 << self._planes else 0])
-        for plane in range(self._planes):
+    def _code(self, token: int) -> list[int]:
+        """A token's bit on each plane; none if the shard does not know it."""
+        shape = self._shape
+        own = np.flatnonzero(shape.tokens == token)
+        return [shape.codes[at] >> plane & 1 for at in own for plane in range(shape.lengths[at])]
+
+    def _sorted_range(self, code: list[int], end: int) -> np.ndarray:
+        """Where a code's occurrences before ``end`` lie after the sort of its last plane."""
+        bounds = np.array([0, end if code else 0])
+        for plane, bit in enumerate(code):
             ones = self._rank(plane, bounds)
-            bounds = self._zeros[plane] + ones if self._bit_of(token, plane) else bounds - ones
+            bounds = self._zeros[plane] + ones if bit else bounds - ones
         return bounds
 
-    def _bit_of(self, token: int, plane: int) -> int:
-        return token >> (self._planes - 1 - plane) & 1
-
     def _rank(self, plane: int, positions: np.ndarray) -> np.ndarray:
         """The number of ones before each position."""
         blocks, inside = np.divmod(positions, self._block_bits)
-        ranks = self._before[1, plane, blocks]
+        ranks = self._before[plane][1][blocks]
         for block in np.unique(blocks):
             here = blocks == block
             ranks[here] += np.searchsorted(np.flatnonzero(self._bits(plane, block)), inside[here])
@@ -138,7 +192,7 @@ class Shard:
 
     def _select(self, plane: int, bit: int, ranks: np.ndarray) -> np.ndarray:
         """The positions of this bit value that have so many others of it before them."""
-        before = self._before[bit, plane]
+        before = self._before[plane][bit]
         blocks = np.searchsorted(before, ranks, "right") - 1
         positions = blocks * self._block_bits
         for block in np.unique(blocks):
@@ -148,8 +202,8 @@ class Shard:
         return positions
 
     def _bits(self, plane: int, block: int) -> np.ndarray:
-        start, end = self._block_places[plane * self._blocks + block :][:2]
+        start, end = self._places[plane][block : block + 2]
         self._source.seek(start)
         packed = np.frombuffer(self._decompress(self._source.read(end - start)), np.uint8)
-        size = min(self._block_bits, self.n_tokens - block * self._block_bits)
+        size = min(self._block_bits, self._shape.sizes[plane] - block * self._block_bits)
         return np.unpackbits(packed, count=size, bitorder="little").view(bool)

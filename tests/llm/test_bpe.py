@@ -14,9 +14,9 @@ from tokenizers import Tokenizer
 from signyard.llm import bpe, memo, queries
 from signyard.llm.vocabulary import Vocabulary, sufficient_lookahead, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose, tokenizer_path, with_clashes
-from tests.support import frame, sample_dir, sample_rows, values
+from tests.support import sample_dir, sample_rows, values
 
-FRAGMENTS = [*"ab'sl .,\n1Σİé́ \x1c가中😀", "the", "<|endoftext|>", "<|"]
+FRAGMENTS = [*"ab'sl ß÷\0.,\n1Σİé́ \x1c가中😀", "the", "<|endoftext|>", "<|"]
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
@@ -79,8 +79,8 @@ def test_decoding_token_by_token_equals_the_library(both):
 
 def test_a_full_memo_changes_nothing(both, monkeypatch):
     vocabulary, library = both
-    monkeypatch.setattr(memo, "MEMO_WORDS", 20)
-    monkeypatch.setattr(memo, "WORDS_AT_ONCE", 7)
+    for name, size in {"SLOT_BITS": 5, "POOL_IDS": 200, "WORDS_AT_ONCE": 7}.items():
+        monkeypatch.setattr(memo, name, size)
     texts = [" ".join(prose(seed % 3, 30)) for seed in range(6)]
     found = memo.WordMemo(partial(bpe.encode_texts, vocabulary)).encode(pa.array(texts))
     assert found.to_pylist() == [library_ids(library, text) for text in texts]
@@ -100,7 +100,7 @@ def test_odd_documents_are_encoded_and_decoded(spark):
 def test_readable_decoding_skips_null_and_unknown_ids(spark):
     ids = library_ids(Tokenizer.from_file(tokenizer_path()), "Café 中")
     lists = [ids, None, [], [None, -1, *ids, 10**6]]
-    rows = frame(spark, "k int, token_ids array<int>", ({"k": k, "token_ids": v} for k, v in enumerate(lists)))
+    rows = spark.createDataFrame(enumerate(lists), "k int, token_ids array<int>")
     decoded = values(bpe.decode(rows.coalesce(1), readable=True), "k", "decoded")
     assert decoded == {0: "café 中 ", 1: "", 2: "", 3: "café 中 "}
 
