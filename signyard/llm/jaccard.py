@@ -87,9 +87,11 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
     grouped = broadcast_if_few(materialize(grouped))
     same_text = digest_of(whole_text()) == grouped["digest"]
     is_first = same_text & grouped["leads"] & docs["doc_id"].eqNullSafe(grouped["first_id"])
-    firsts = docs.join(grouped, is_first, "left_semi").withColumn("_text", digest_of(whole_text()))
-    firsts = top_rows(firsts, ["_text"], [F.to_json(F.struct("*"))], 1, "_repeat")
-    return docs.join(grouped, same_text, "left_anti").union(firsts.drop("_text", "_repeat"))
+    firsts = docs.join(grouped, is_first, "left_semi").select(
+        digest_of(whole_text()).alias("digest"), F.struct("*").alias("row")
+    )
+    once = top_rows(firsts, ["digest"], [F.md5(F.to_json("row"))], 1, "repeat").select("row.*")
+    return docs.join(grouped, same_text, "left_anti").union(once)
 
 
 def _with_digests(docs: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ Texts are cut into windows, which the network reads forwards and backwards, many
 The probabilities at all positions are then averaged for the document.
 """
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -75,16 +76,16 @@ def train(
     docs: DataFrame,
     per_language: int = 500,
     max_documents: int = 20_000,
-    units: int = 8,
-    steps: int = 150,
+    units: int | None = None,
+    steps: int | None = None,
     seed: int = 0,
 ) -> LanguageModel:
     """Fit a model to ``text`` and ``lang``, on a bounded sample that is the same in every run.
 
     The sample has one excerpt each from at most ``per_language`` documents of a language, and from
     ``max_documents`` in all. Rows with a null language or without a letter teach nothing, and from
-    no rows comes a model that knows no language. ``units`` suits a handful of languages; dozens
-    need more of them and more ``steps``.
+    no rows comes a model that knows no language. Unless given, the network's ``units`` and
+    training ``steps`` grow with the root of the number of languages, from 8 and 150 for up to four.
     """
     text = whole_text()
     lot = F.xxhash64(F.lit(seed), text)
@@ -110,8 +111,10 @@ def train(
         starts = rng.integers(first, np.maximum(end - WINDOW_BYTES // 4, first + 1))
         return _windows(content, starts, end), labels
 
-    network = ByteTagger(len(languages), units, rng)
-    network.train(draw, steps if len(languages) > 1 else 0)
+    size = max(math.ceil(math.sqrt(len(languages)) / 2), 1)
+    network = ByteTagger(len(languages), units or 8 * size, rng)
+    if len(languages) > 1:
+        network.train(draw, steps or 150 * size)
     return LanguageModel(tuple(languages), network)
 
 

@@ -23,13 +23,17 @@ PRIOR_STRENGTH = (2.0, 10_000.0)
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The first two rules reject a document by themselves. All four count against its host."""
+    """The first two rules reject a document by themselves. All four count against its host.
+
+    A host goes if its failure rate is above the limit, and above the corpus's by the margin.
+    """
 
     min_words: int = 10
     max_repeat_percent: int = 20
     max_symbols_per_100_words: int = 25
     max_dup_lines_per_100_words: int = 3
     max_host_failure_rate: float = 0.5
+    host_margin: float = 0.1
 
 
 def measure(docs: DataFrame) -> DataFrame:
@@ -82,9 +86,8 @@ def host_verdicts(
     )
     alpha, beta = beta_prior(hosts)
     rate = (F.col("n_failed") + alpha) / (F.col("n_documents") + alpha + beta)
-    return hosts.withColumns(
-        {"host_failure_rate": rate, "host_rejected": rate > rules.max_host_failure_rate}
-    )
+    limit = max(rules.max_host_failure_rate, alpha / (alpha + beta) + rules.host_margin)
+    return hosts.withColumns({"host_failure_rate": rate, "host_rejected": rate > limit})
 
 
 def beta_prior(hosts: DataFrame) -> tuple[float, float]:

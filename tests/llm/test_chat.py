@@ -6,10 +6,10 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
-from signyard.llm import chat
+from signyard.llm import chat, queries
 from signyard.sources.workspace import materialize
 from tests.llm.corpus import prose, tokenizer_path, with_clashes
-from tests.support import frame, rows_of, values
+from tests.support import frame, rows_of, sample_dir, sample_rows, values
 
 TURNS = "conv_id long, turn long, role string, text string"
 BUDGET, HISTORY_TOKENS, HISTORY_TURNS = 160, 50, 2
@@ -89,3 +89,10 @@ def test_later_windows_repeat_the_system_turn_and_the_latest_history(windows):
 
 def test_no_turns_give_no_rows(spark):
     assert chat.audit(chat.format_conversations(frame(spark, TURNS, []))).collect() == []
+
+
+def test_sample_windows_hold_all_turns_within_the_budget(spark):
+    folder = sample_dir("sf0.001")
+    windows = rows_of(chat.read_back(queries.chat_windows(spark, folder)))
+    assert sum(len(row["turns"]) for row in windows) == len(sample_rows(folder, "conversations"))
+    assert max(row["n_tokens"] for row in windows) <= 2048

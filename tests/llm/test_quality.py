@@ -41,6 +41,12 @@ def test_a_host_is_rejected_for_many_failures_but_not_for_a_few(spark):
     assert rates[None] is None and 0.1 < rates["unlucky"] < 0.5 < rates["farm"] < 50 / 60
 
 
+def test_a_host_that_is_no_worse_than_the_corpus_keeps_its_good_documents(spark):
+    docs = documents(spark, [" ".join(prose(1, 20)), None, "", "short"], source="only")
+    kept = values(quality.judge(quality.measure(docs)), "doc_id", "kept")
+    assert kept == {0: True, 1: False, 2: False, 3: False}
+
+
 def test_the_prior_is_recovered_from_the_hosts(spark):
     rng = np.random.default_rng(1)
     counts = rng.integers(1, 80, 5000)
