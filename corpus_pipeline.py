@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from signyard.llm import bpe, jaccard, language, mixing, quality
 from signyard.llm.queries import standard_mix
 from signyard.llm.tables import document_columns, read_corpus
-from signyard.sources.workspace import materialize
+from signyard.sources.published import save_table
+from signyard.sources.workspace import materialize, scratch_folder, scratch_scope
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,6 +62,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     no rows.
     """
     docs = read_corpus(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        folder = scratch_folder(spark, name)
+        with scratch_scope():
+            docs = save_table(stage(spark, docs, sf_dir), f"{folder}/documents")
     return docs
