@@ -8,6 +8,7 @@ system that it knows.
 import math
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -22,20 +23,20 @@ from signyard.llm.batches import (
     as_lists,
     bound_batches,
     bytes_of,
-    offsets_of,
     runs_of,
     whole_text,
 )
 from signyard.llm.library_encoder import LibraryEncoder
 from signyard.llm.memo import WordMemo
 from signyard.llm.vocabulary import tokenizer_file
-from signyard.llm.wavelet import Shard, write_shard
+from signyard.llm.wavelet import Shard, ShardWriter
 from signyard.operators.ordered import running
 from signyard.session import parallelism
 from signyard.sources.folders import Folder, file_system
 from signyard.sources.workspace import materialize
 
 SHARD_TOKENS = 1 << 24
+_TEXT_BYTES_AT_ONCE = 1 << 18
 
 
 def write_shards(
@@ -59,16 +60,20 @@ def write_shards(
         raise FileExistsError(path)
     if not 0 <= end_id < 2**31:
         raise ValueError(f"Not a token id: {end_id}")
-    memo = spark.sparkContext.broadcast(WordMemo(LibraryEncoder(tokenizer_file(tokenizer))))
-    uri = folder.uri()
+    memo, uri = WordMemo(LibraryEncoder(tokenizer_file(tokenizer))), folder.uri()
+    # As a broadcast, the memo and the buffers last from one task of a worker to the next.
+    workspace = spark.sparkContext.broadcast((memo, ShardWriter()))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        task = TaskContext.get().partitionId()
-        tokenized = _tokenized(batches, memo.value, end_id)
-        for number, shard in enumerate(_shards(tokenized, shard_tokens)):
-            name = f"shard-{task:06d}-{number:05d}.wavelet"
-            entry = {"place": task << 32 | number, "file": name, "n_documents": len(shard)}
-            yield pa.RecordBatch.from_pylist([entry | {"n_tokens": _save(shard, uri, name)}])
+        memo, writer = workspace.value
+        writer.clear()
+        places = count(TaskContext.get().partitionId() << 32)
+        for doc_id, ids in _tokenized(batches, memo, end_id):
+            writer.add(doc_id, ids)
+            if writer.n_tokens >= shard_tokens:
+                yield _save(writer, uri, next(places))
+        if writer.n_documents:
+            yield _save(writer, uri, next(places))
 
     bound_batches(spark)
     ordered = _in_id_order(docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")))
@@ -165,40 +170,22 @@ def _in_id_order(rows: DataFrame) -> DataFrame:
 
 def _tokenized(
     batches: Iterable[pa.RecordBatch], memo: WordMemo, end_id: int
-) -> Iterator[pa.RecordBatch]:
+) -> Iterator[tuple[int | None, np.ndarray]]:
     for batch in batches:
-        for start, end in runs_of(np.diff(bytes_of(batch["text"])[1]), SLICE_SIZE):
+        for start, end in runs_of(np.diff(bytes_of(batch["text"])[1]), _TEXT_BYTES_AT_ONCE):
             lists = memo.encode(batch["text"][start:end])
-            offsets = lists.offsets.to_numpy()
-            ids = np.insert(lists.flatten().to_numpy(), offsets[1:], end_id)
-            lists = as_lists(ids.astype(np.min_scalar_type(ids.max())), np.diff(offsets) + 1)
-            # Taking the ids copies them, so that a waiting shard does not hold on to the texts.
-            doc_ids = batch["doc_id"].take(np.arange(start, end))
-            yield pa.record_batch({"doc_id": doc_ids, "ids": lists})
+            ids = np.split(lists.flatten().to_numpy(), lists.offsets.to_numpy()[1:])
+            for doc_id, own in zip(batch["doc_id"][start:end].to_pylist(), ids):
+                yield doc_id, np.append(own, end_id)
 
 
-def _shards(batches: Iterable[pa.RecordBatch], shard_tokens: int) -> Iterator[pa.Table]:
-    waiting, room = [], shard_tokens
-    for batch in batches:
-        while len(batch):
-            ends = offsets_of(batch["ids"].value_lengths().to_numpy())[1:]
-            taken = min(np.searchsorted(ends, room) + 1, len(batch))
-            waiting.append(pa.table(batch[:taken]))
-            batch, room = batch[taken:], room - ends[taken - 1]
-            if room <= 0:
-                yield pa.concat_tables(waiting, promote_options="permissive")
-                waiting, room = [], shard_tokens
-    if waiting:
-        yield pa.concat_tables(waiting, promote_options="permissive")
-
-
-def _save(shard: pa.Table, uri: str, name: str) -> int:
-    """Write one shard, which gets its name only when complete, and count its tokens."""
+def _save(writer: ShardWriter, uri: str, place: int) -> pa.RecordBatch:
+    """Write one shard, which gets its name only when complete, and give its manifest entry."""
+    name = f"shard-{place >> 32:06d}-{place & 0xFFFFFFFF:05d}.wavelet"
+    sizes = {"n_documents": writer.n_documents, "n_tokens": writer.n_tokens}
     files, folder = file_system(uri)
     files.create_dir(folder)
-    lists = shard["ids"].combine_chunks()
-    ids, draft = lists.flatten().to_numpy(), f"{folder}/.{name}.{uuid.uuid4().hex}"
-    with files.open_output_stream(draft) as out:
-        write_shard(out, shard["doc_id"].combine_chunks(), lists.value_lengths().to_numpy(), ids)
+    with files.open_output_stream(draft := f"{folder}/.{name}.{uuid.uuid4().hex}") as out:
+        writer.write(out)
     files.move(draft, f"{folder}/{name}")
-    return len(ids)
+    return pa.RecordBatch.from_pylist([{"place": place, "file": name, **sizes}])

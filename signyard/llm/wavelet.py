@@ -29,39 +29,74 @@ BLOCK_BITS = 1 << 17
 _HEADER = "<8s4q"
 
 
-def write_shard(out: BinaryIO, doc_ids: pa.Array, lengths: np.ndarray, ids: np.ndarray) -> None:
-    """Write documents of the given lengths, whose token ids lie end to end."""
-    runs, width = np.array_split(ids, len(ids) // BLOCK_BITS + 1), int(ids.max(initial=1)) + 1
-    frequencies = sum(np.bincount(run, minlength=width) for run in runs)
-    # Two tokens at least, so that every code has a bit.
-    tokens = np.union1d(np.flatnonzero(frequencies), [0, 1])
-    shape = _Shape(tokens, frequencies[tokens], _code_lengths(frequencies[tokens]))
-    code_of = np.zeros(width, np.uint32)
-    code_of[tokens] = shape.codes
-    codes = code_of[ids]
-
-    compress = zstandard.ZstdCompressor(level=1, write_checksum=True).compress
-    blocks, ones, high = [], [], np.empty_like(codes)
-    for plane, size in enumerate(shape.sizes[:-1]):
-        n_low = n_high = 0
+class ShardWriter:
+    """Gathers documents and writes them as a shard. Its buffers serve one shard after another."""
+
+    def __init__(self):
+        self._values = self._spare = np.empty(0, np.uint32)
+        self.clear()
+
+    def clear(self) -> None:
+        self._doc_ids: list[int | None] = []
+        self._lengths: list[int] = []
+        self.n_tokens = 0
+
+    @property
+    def n_documents(self) -> int:
+        return len(self._lengths)
+
+    def add(self, doc_id: int | None, ids: np.ndarray) -> None:
+        start, self.n_tokens = self.n_tokens, self.n_tokens + len(ids)
+        if self.n_tokens > len(self._values):
+            held = self._values[:start]
+            self._values, self._spare = np.empty((2, max(2 * self.n_tokens, 1 << 23)), np.uint32)
+            self._values[:start] = held
+        self._values[start : self.n_tokens] = ids
+        self._doc_ids.append(doc_id)
+        self._lengths.append(len(ids))
+
+    def write(self, out: BinaryIO) -> None:
+        """Write the documents gathered so far, and forget them."""
+        shape, blocks, ones = self._replace_ids_by_codes(), [], []
+        compress = zstandard.ZstdCompressor(level=1, write_checksum=True).compress
+        for plane, size in enumerate(shape.sizes[:-1]):
+            for bits in self._sort_by_bit(plane, size):
+                blocks.append(compress(np.packbits(bits, bitorder="little")))
+                ones.append(np.count_nonzero(bits))
+
+        has_id = [doc_id is not None for doc_id in self._doc_ids]
+        tables = [[doc_id or 0 for doc_id in self._doc_ids], has_id, self._lengths]
+        tables += [shape.tokens, shape.counts, shape.lengths, ones, list(map(len, blocks))]
+        stored = compress(np.concatenate(tables, dtype="<i8"))
+        sizes = self.n_documents, len(shape.tokens), BLOCK_BITS, len(stored)
+        out.writelines([struct.pack(_HEADER, MAGIC, *sizes), stored, *blocks])
+        self.clear()
+
+    def _replace_ids_by_codes(self) -> "_Shape":
+        ids = self._values[: self.n_tokens]
+        runs, width = np.array_split(ids, len(ids) // BLOCK_BITS + 1), int(ids.max(initial=1)) + 1
+        frequencies = sum(np.bincount(run, minlength=width) for run in runs)
+        # Two tokens at least, so that every code has a bit.
+        tokens = np.union1d(np.flatnonzero(frequencies), [0, 1])
+        shape = _Shape(tokens, frequencies[tokens], _code_lengths(frequencies[tokens]))
+        code_of = np.zeros(width, np.uint32)
+        code_of[tokens] = shape.codes
+        for run in runs:
+            run[:] = code_of.take(run)
+        return shape
+
+    def _sort_by_bit(self, plane: int, size: int) -> Iterator[np.ndarray]:
+        """Stably sort the first codes by one bit, and yield that bit in the old order, by block."""
+        codes, high, n_low, n_high = self._values, self._spare, 0, 0
         for start in range(0, size + 1, BLOCK_BITS):
             block = codes[start : min(start + BLOCK_BITS, size)]
-            bits = block & (1 << plane) != 0
-            blocks.append(compress(np.packbits(bits, bitorder="little")))
+            yield (bits := block & (1 << plane) != 0)
             with_zero, with_one = block.compress(~bits), block.compress(bits)
-            ones.append(len(with_one))
             codes[n_low : n_low + len(with_zero)] = with_zero
             high[n_high : n_high + len(with_one)] = with_one
             n_low, n_high = n_low + len(with_zero), n_high + len(with_one)
         codes[n_low:size] = high[:n_high]
 
-    has_id = doc_ids.is_valid().to_numpy(zero_copy_only=False)
-    tables = [doc_ids.fill_null(0).to_numpy(), has_id, lengths]
-    tables += [tokens, shape.counts, shape.lengths, ones, list(map(len, blocks))]
-    stored = compress(np.concatenate(tables, dtype="<i8"))
-    header = struct.pack(_HEADER, MAGIC, len(lengths), len(tokens), BLOCK_BITS, len(stored))
-    out.writelines([header, stored, *blocks])
-
 
 def _code_lengths(counts: np.ndarray) -> np.ndarray:
     """Huffman code lengths. The rarest tokens count for a little more, so no code has 32 bits."""

@@ -5,7 +5,6 @@ import zlib
 from itertools import accumulate
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -24,8 +23,10 @@ def ids_of():
 def test_a_shard_answers_like_the_plain_array(monkeypatch, count, highest):
     monkeypatch.setattr(wavelet, "BLOCK_BITS", 64)
     ids = np.random.default_rng(count).integers(highest, size=count)
-    file = io.BytesIO()
-    wavelet.write_shard(file, pa.array([7, None]), np.array([count, 0]), ids)
+    file, writer = io.BytesIO(), wavelet.ShardWriter()
+    writer.add(7, ids[:5])
+    writer.add(None, ids[5:])
+    writer.write(file)
     shard = wavelet.Shard(io.BytesIO(file.getvalue()))
     assert shard.doc_ids.to_pylist() == [7, None]
     assert shard.tokens().tolist() == shard.access(np.arange(count)).tolist() == ids.tolist()

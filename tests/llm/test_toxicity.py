@@ -8,7 +8,7 @@ import pytest
 from signyard.llm import toxicity
 from signyard.llm.tables import read_corpus
 from tests.llm.corpus import documents, prose, with_clashes
-from tests.support import frame, rows_of, sample_dir, values
+from tests.support import frame, sample_dir, values
 
 LABELS = "doc_id long, insult int, threat int, toxic int"
 CATEGORIES = ["insult", "threat", "toxic"]
