@@ -32,7 +32,7 @@ from signyard.llm.batches import (
     whole_text,
     with_computed,
 )
-from signyard.llm.joins import BROADCAST_KEYS, broadcast_if_few, digest_of, join_back
+from signyard.llm.joins import digest_of, join_back, with_may_match
 from signyard.llm.tiles import (
     Compare,
     classes_of,
@@ -43,7 +43,7 @@ from signyard.llm.tiles import (
     prune_tiles,
     with_copies,
 )
-from signyard.llm.words import hash_strings, hash_windows, split_words
+from signyard.llm.words import WORD, hash_strings, hash_windows, split_words
 from signyard.operators.groups import top_rows
 from signyard.sources.workspace import materialize
 
@@ -81,17 +81,23 @@ def link_similar(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> Dat
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """Keep one row of each component of ``link_similar``, that of the lowest id, unchanged."""
+    """Keep one row of each component of ``link_similar``, that of the lowest id, unchanged.
+
+    Only texts that may have a link are shuffled, once, and no task sends two copies of one.
+    """
     classes = _text_classes(_with_digests(docs), width, threshold)
-    grouped = classes.where("n_shingles > 0 AND n_links > 0").select("digest", "first_id", "leads")
-    grouped = broadcast_if_few(materialize(grouped))
-    same_text = digest_of(whole_text()) == grouped["digest"]
-    is_first = same_text & grouped["leads"] & docs["doc_id"].eqNullSafe(grouped["first_id"])
-    firsts = docs.join(grouped, is_first, "left_semi").select(
-        digest_of(whole_text()).alias("digest"), F.struct("*").alias("row")
+    linked = materialize(classes.where("n_links > 0").select("digest", "leads"))
+    rows = docs.select(
+        F.struct("*").alias("row"),
+        digest_of(whole_text()).alias("digest"),
+        whole_text().rlike(WORD).alias("has_words"),
     )
-    once = top_rows(firsts, ["digest"], [F.md5(F.to_json("row"))], 1, "repeat").select("row.*")
-    return docs.join(grouped, same_text, "left_anti").union(once)
+    rows = with_may_match(rows, linked, "digest")
+    in_doubt = F.col("may_match") & F.col("has_words")
+    lowest_first = [F.asc_nulls_last("row.doc_id"), F.md5(F.to_json("row"))]
+    firsts = top_rows(rows.where(in_doubt), ["digest"], lowest_first, 1, "repeat")
+    leaders = firsts.join(linked.where("leads IS NOT TRUE"), "digest", "left_anti")
+    return rows.where(~in_doubt).select("row.*").union(leaders.select("row.*"))
 
 
 def _with_digests(docs: DataFrame) -> DataFrame:
@@ -191,10 +197,9 @@ def _in_bands(anchored: DataFrame, least: Fraction) -> DataFrame:
 
 
 def _texts_of(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """One text per digest. If few are wanted, the others stay out of the shuffle."""
-    if wanted.count() <= BROADCAST_KEYS:
-        rows = rows.join(F.broadcast(wanted.select("digest")), "digest", "left_semi")
-    return rows.select("digest", "text").dropDuplicates(["digest"])
+    """One text for each wanted digest. Of the other texts, few enter the shuffle."""
+    likely = with_may_match(rows, wanted, "digest").where("may_match")
+    return likely.select("digest", "text").dropDuplicates(["digest"])
 
 
 def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -1,6 +1,7 @@
 """Bringing a table of verdicts to the documents, without moving their texts if it is small."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +11,9 @@ from signyard.sources.workspace import materialize
 
 # Up to this many rows of a few fixed-width keys are sent to every executor.
 BROADCAST_KEYS = 500_000
+# A Bloom filter has at most this many 64-bit words, and a key sets this many bits in one of them.
+FILTER_WORDS = 1 << 19
+BITS_PER_KEY = 3
 
 
 def digest_of(value: Column) -> Column:
@@ -27,6 +31,24 @@ def join_back(
     return salted_lookup(rows, table, [on], spread_by, how)
 
 
+def with_may_match(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """Add ``may_match``, which is false only if a row's key is not among ``keys``.
+
+    The keys become a Bloom filter, which can be broadcast because its size is bounded however many
+    they are. It lets 2% of the other keys through at three million keys, and a fifth at ten
+    million, so an exact join must follow; that then shuffles only the rows that may match.
+    """
+    hashed = F.xxhash64(on)
+    word = F.shiftrightunsigned(hashed, 6 * BITS_PER_KEY) % FILTER_WORDS
+    places = (F.shiftright(hashed, 6 * bit).bitwiseAND(63) for bit in range(BITS_PER_KEY))
+    one = F.lit(1).cast("long")
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, at) for at in places))
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    probed = rows.join(F.broadcast(materialize(words)), word == F.col("_word"), "left")
+    may_match = F.coalesce("_bits", F.lit(0)).bitwiseAND(bits) == bits
+    return probed.withColumn("may_match", may_match).drop("_word", "_bits")
+
+
 def broadcast_if_few(keys: DataFrame) -> DataFrame:
     """Mark fixed-width keys for broadcast if they are counted to be few."""
     return F.broadcast(keys) if keys.count() <= BROADCAST_KEYS else keys

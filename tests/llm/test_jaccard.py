@@ -45,7 +45,7 @@ def test_links_and_components_equal_those_of_all_pairs(
 ):
     if crowded:
         monkeypatch.setattr(jaccard, "BLOCK_SHINGLES", 3000)
-        monkeypatch.setattr(jaccard, "BROADCAST_KEYS", 0)
+        monkeypatch.setattr(joins, "FILTER_WORDS", 1)
         monkeypatch.setattr(joins, "BROADCAST_KEYS", 0)
         request.getfixturevalue("as_if_large")
     texts = families()
@@ -59,10 +59,17 @@ def test_links_and_components_equal_those_of_all_pairs(
     }
 
 
-def test_one_row_of_each_group_stays_whatever_its_id(spark, monkeypatch):
+def match_all(rows, keys, on):
+    return rows.selectExpr("*", "true AS may_match")
+
+
+@pytest.mark.parametrize("prefilter", [joins.with_may_match, match_all])
+def test_one_row_of_each_group_stays_whatever_its_id(spark, monkeypatch, prefilter):
     monkeypatch.setattr(joins, "BROADCAST_KEYS", 0)
+    monkeypatch.setattr(jaccard, "with_may_match", prefilter)
     first, second, third, fourth = (" ".join(prose(seed, 60)) for seed in range(4))
     stay = [(1, first), (2, second), (2, third), (None, fourth), (7, None), (8, ""), (9, "")]
+    stay += [(10, "a text of its own"), (None, "and another")]
     go = [(1, first), (5, first + " more"), (None, second + " more"), (None, fourth), (6, third)]
     docs = frame(spark, DOCUMENTS, ({"doc_id": key, "text": text} for key, text in go + stay))
     docs = with_clashes(docs, "digest", "leads", "first_id")
