@@ -6,11 +6,15 @@ from pyspark.sql import functions as F
 from signyard.llm import (
     bpe,
     chat,
+    collocations,
+    decontamination,
     embeddings,
+    importance,
     jaccard,
     language,
     licenses,
     mixing,
+    postings,
     quality,
     token_shards,
     toxicity,
@@ -109,3 +113,37 @@ def flag_toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     labels = read_corpus(spark, data_dir, "labels").withColumn("spam", 1 - F.col("quality"))
     flagged = toxicity.classify(docs, toxicity.train(docs, labels, ["spam", "toxic"]))
     return flagged.select("doc_id", "toxic", "toxic_score", "spam_score")
+
+
+def resample_towards_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weigh every document by how much its words resemble the benchmark's, and draw a tenth.
+
+    ``rank`` is null for a document that is not drawn, as none of under twenty words is.
+    """
+    docs, target = read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark")
+    model = importance.fit(docs, target, importance.HashedNgrams(max_words=1, buckets=10_000))
+    return importance.draw(importance.score(docs, model, seed=2024), percent=10, min_words=20)
+
+
+def find_benchmark_overlap(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
+    """Index all documents, and tell which of their words repeat ten in a row of a benchmark item.
+
+    The index stays in ``out_dir``, where ``PositionalIndex`` opens it for further benchmarks.
+    """
+    path = out_dir or f"{scratch_folder(spark, 'index')}/postings"
+    index = postings.build_index(read_corpus(spark, data_dir), path)
+    overlap = decontamination.find_overlap(index, read_corpus(spark, data_dir, "benchmark"), 10)
+    return overlap.select(
+        *("doc_id", "n_words", "n_hit"),
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        "contaminated",
+    )
+
+
+def mine_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most tightly bound phrases of two or three words, seen ten times."""
+    scored = collocations.mine(read_corpus(spark, data_dir), min_count=10, max_words=3)
+    return collocations.strongest(scored, 2000)

@@ -6,6 +6,7 @@ from signyard.sources.tables import read_as_stored
 
 COLUMNS = {
     "documents": ("doc_id", "text", "lang", "source", "n_chars"),
+    "benchmark": ("item_id", "text"),
     "labels": ("doc_id", "quality", "toxic"),
     "embeddings": ("vec_id", "embedding", "label"),
     "conversations": ("conv_id", "turn", "role", "text"),

@@ -56,6 +56,21 @@ def words_of(text: str | None) -> list[str]:
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")
 
 
+def folded(text: str | None) -> str:
+    """The text with A-Z, and only those, in lower case."""
+    return (text or "").encode().lower().decode()
+
+
+def bare_words_of(text: str | None) -> list[str]:
+    """The lower-cased runs of letters, digits and anything beyond ASCII."""
+    return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", folded(text))
+
+
+def items(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
+    """The texts as benchmark items numbered from 0."""
+    return documents(spark, texts).selectExpr("doc_id AS item_id", "text")
+
+
 def classes_by_all_pairs(items: list, is_linked: Callable[[object, object], bool]) -> dict:
     """Each item's number of links and lowest connected place in the list."""
     places = range(len(items))
@@ -68,5 +83,6 @@ def stated_rows(name: str, data_dir: str) -> list[dict]:
     """The result of one of the package's plain SQL statements."""
     statement = Path(llm.__file__).with_name("sql").joinpath(f"{name}.sql").read_text()
     with duckdb.connect() as database:
-        database.execute(f"CREATE VIEW documents AS FROM '{data_dir}/documents.parquet'")
+        for table in ("documents", "benchmark"):
+            database.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
         return pa.table(database.sql(statement)).to_pylist()
