@@ -23,8 +23,7 @@ def mine(
     shard_bytes: int = SHARD_BYTES,
 ) -> DataFrame:
     """Score every frequent phrase of each ``lang``; see ``count_frequent`` and ``score``."""
-    frequent = materialize(count_frequent(docs, min_count, max_words, shard_bytes))
-    return score(frequent, nested_percent)
+    return score(count_frequent(docs, min_count, max_words, shard_bytes), nested_percent)
 
 
 def score(frequent: DataFrame, nested_percent: int = 50) -> DataFrame:
@@ -34,21 +33,17 @@ def score(frequent: DataFrame, nested_percent: int = 50) -> DataFrame:
     rounded down exactly; of equal cuts the first counts. ``n`` is the language's number of words. A
     phrase is left out if some longer frequent one holds it and has ``nested_percent`` of its count.
     """
-    phrases = frequent.selectExpr(*_PHRASE, "count AS a", "split(phrase, ' ') AS words")
-    standing = (
-        phrases.where("size(words) > 1")
-        .join(_largest_holders(phrases), _PHRASE, "left")
+    phrases = frequent.where("contains(phrase, ' ')").withColumnRenamed("count", "a")
+    counted = cuts = materialize(
+        phrases.join(_largest_holders(phrases), _PHRASE, "left")
         .where(f"holder IS NULL OR 100 * holder < {nested_percent} * a")
+        .selectExpr(*_PHRASE, "a", "explode(sequence(1, regexp_count(phrase, ' '))) AS k")
     )
-    cuts = standing.selectExpr("*", "explode(sequence(1, size(words) - 1)) AS k").selectExpr(
-        *(*_PHRASE, "a", "k"),
-        "substring_index(phrase, ' ', k) AS l_part",
-        "substring_index(phrase, ' ', k - size(words)) AS r_part",
-    )
-    counted = cuts = materialize(cuts)
-    for side in "lr":
-        parts = frequent.toDF("lang", f"{side}_part", side)
-        counted = salted_lookup(counted, parts, parts.columns[:2], ["phrase"], "inner", cuts)
+    head = "substring_index(phrase, ' ', k)"
+    for side, part in {"l": head, "r": f"substr(phrase, length({head}) + 2)"}.items():
+        rows, keys = (table.withColumn("part", F.expr(part)) for table in (counted, cuts))
+        parts = frequent.toDF("lang", "part", side)
+        counted = salted_lookup(rows, parts, ["lang", "part"], ["phrase"], "inner", keys)
 
     a, left, right = (F.col(name).cast("decimal(19, 0)") for name in "alr")
     strength = F.call_function("div", a * a * FULL_SCORE, left * right).alias("score")
@@ -76,7 +71,8 @@ def strongest(scored: DataFrame, count: int) -> DataFrame:
 def _largest_holders(phrases: DataFrame) -> DataFrame:
     """For each phrase within longer ones, the highest count among those as ``holder``."""
     return (
-        phrases.where("size(words) > 2")
+        phrases.withColumn("words", F.split("phrase", " "))
+        .where("size(words) > 2")
         .selectExpr("*", "explode(sequence(2, size(words) - 1)) AS length")
         .selectExpr("*", "explode(sequence(1, size(words) - length + 1)) AS first")
         .groupBy("lang", F.expr("array_join(slice(words, first, length), ' ') AS phrase"))

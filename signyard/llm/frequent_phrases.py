@@ -14,20 +14,22 @@ so they are never broadcast. The second pass counts the words themselves.
 
 from collections import defaultdict
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signyard.llm.batches import as_binaries, bound_batches, bytes_of, whole_text
+from signyard.llm.batches import as_binaries, as_lists, bound_batches, bytes_of, whole_text
 from signyard.llm.joins import join_back
 from signyard.llm.language import UNDETERMINED
 from signyard.llm.words import combine, hash_strings, split_words
-from signyard.sources.workspace import materialize
+from signyard.sources.published import save_table
+from signyard.sources.workspace import materialize, scratch_folder, scratch_scope
 
 # No phrase reaches across one of these characters.
 BREAKS = b".,;:!?\n\v\f\r"
@@ -37,7 +39,9 @@ SHARD_BYTES = 12 << 20
 _BREAK = BREAKS[:1]
 _AS_BREAK = bytes.maketrans(BREAKS, _BREAK * len(BREAKS))
 _REPORT = "lang string, cell long, shard long, support long, prints binary, counts binary"
-_COUNTS = pa.schema({"lang": pa.string(), "phrase": pa.string(), "count": pa.int64()})
+_ORDER = "shard long, cell long, prints binary"
+_TALLY = "cell long, lines string, lang string"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _HALF = np.uint64(32)
 
 
@@ -55,24 +59,48 @@ def count_frequent(
     """
     if min(min_count, max_words, shard_bytes) < 1:
         raise ValueError("The count, the phrase length and the shard size must be positive")
-    bound_batches(docs.sparkSession)
-    miner = _Miner(min_count, max_words, shard_bytes)
+    spark, miner = docs.sparkSession, _Miner(min_count, max_words, shard_bytes)
+    bound_batches(spark)
     lang = F.coalesce(F.make_valid_utf8(F.col("lang").cast("string")), F.lit(UNDETERMINED))
     texts = docs.select(lang.alias("lang"), whole_text().cast("binary").alias("text"))
-    packed = texts.mapInArrow(miner.pack, "lang string, size long, packed binary")
-    shards = materialize(packed.withColumn("shard", F.monotonically_increasing_id()))
-    sizes = shards.groupBy("lang").agg(F.sum("size").alias("lang_size"))
-    shards = join_back(shards, sizes, "lang", ["shard"])
-
-    reports = shards.mapInArrow(miner.mine, _REPORT)
-    orders = reports.groupBy("lang", "cell").applyInArrow(
-        lambda cell: miner.unite(cell), "shard long, cell long, prints binary"
+    result = f"{scratch_folder(spark, 'phrases')}/frequent"
+    with scratch_scope(), _freeing_shuffles(spark):
+        packed = texts.mapInArrow(miner.pack, "lang string, size long, packed binary")
+        shards = materialize(packed.withColumn("shard", F.monotonically_increasing_id()))
+        sizes = shards.groupBy("lang").agg(F.sum("size").alias("lang_size"))
+        shards = join_back(shards, sizes, "lang", ["shard"])
+        totals = _exact_counts(shards, materialize(_candidates(shards, miner)), miner)
+        return save_table(totals.where(f"count >= {min_count} OR phrase = ''"), result)
+
+
+def _candidates(shards: DataFrame, miner: "_Miner") -> DataFrame:
+    """The first pass: for each shard and cell, the fingerprints that are to be counted."""
+    cells = shards.mapInArrow(miner.mine, _REPORT).groupBy("lang", "cell")
+    return cells.applyInArrow(lambda cell: miner.unite(cell), _ORDER)
+
+
+def _exact_counts(shards: DataFrame, orders: DataFrame, miner: "_Miner") -> DataFrame:
+    """The second pass. Counts cross the shuffle as lines of text, at half the size of rows."""
+    paired = shards.groupBy("shard").cogroup(orders.groupBy("shard"))
+    return (
+        paired.applyInArrow(lambda shard, own: miner.count(shard, own), _TALLY)
+        .repartition("lang", "cell")
+        .selectExpr("lang", "cell", r"explode(split(lines, '\n')) AS line")
+        .groupBy("lang", "cell", F.expr("substr(line, instr(line, ' ') + 1) AS phrase"))
+        .agg(F.expr("sum(bigint(substring_index(line, ' ', 1))) AS count"))
+        .drop("cell")
     )
-    counts = shards.groupBy("shard").cogroup(orders.groupBy("shard")).applyInArrow(
-        lambda shard, own: miner.count(shard, own), "lang string, phrase string, count long"
-    )
-    totals = counts.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
-    return totals.where((F.col("count") >= min_count) | (F.col("phrase") == ""))
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a pass's shuffle files once its result is stored, before the next begins."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 class _Shard:
@@ -98,13 +126,16 @@ class _Shard:
             cell = ((keys >> _HALF) * np.uint64(cells) >> _HALF) + np.uint64(added * cells)
             yield starts, cell << _HALF | keys.astype(np.uint32)
 
-    def counted(self, starts: np.ndarray, length: int) -> tuple[pa.Array, pa.Array]:
-        """The distinct phrases that start at these places, spelt out, and how often each does."""
-        words = pa.table({str(at): self.codes.take(starts + at) for at in range(length)})
-        groups = words.group_by(words.column_names, use_threads=False)
-        distinct = groups.aggregate([([], "count_all")])
-        spelt = (self.vocabulary.take(distinct[name]) for name in words.column_names)
-        return pc.binary_join_element_wise(*spelt, " "), distinct["count_all"]
+    def tallies(self, starts: np.ndarray, cells: np.ndarray, length: int) -> tuple[pa.Array, ...]:
+        """The cells of the phrases at these starts, and for each its lines of count and phrase."""
+        words = {str(at): self.codes.take(starts + at) for at in range(length)}
+        groups = pa.table({"cell": cells, **words}).group_by(["cell", *words], use_threads=False)
+        order = [(name, "ascending") for name in ("cell", *words)]
+        distinct = groups.aggregate([([], "count_all")]).sort_by(order)
+        spelt = (self.vocabulary.take(distinct[name]) for name in words)
+        lines = pc.binary_join_element_wise(distinct["count_all"].cast(pa.string()), *spelt, " ")
+        cells, sizes = np.unique(distinct["cell"], return_counts=True)
+        return pa.array(cells), pc.binary_join(as_lists(lines.combine_chunks(), sizes), "\n")
 
 
 @dataclass(frozen=True)
@@ -163,21 +194,19 @@ class _Miner:
         content, bounds = bytes_of(orders["prints"].combine_chunks())
         cells = np.repeat(orders["cell"].to_numpy().astype(np.uint64), np.diff(bounds) // 4)
         candidates = pa.array(cells << _HALF | content.view(np.uint32))
-        found = [([""], [shard.is_word.sum()])]
+        found = [([0], [f"{shard.is_word.sum()} "])]
         for length, (starts, keys) in enumerate(shard.phrases(self.max_words, self._cells(row)), 1):
-            is_candidate = pc.is_in(keys, candidates).to_numpy(zero_copy_only=False)
-            found.append(shard.counted(starts[is_candidate], length))
-        return pa.concat_tables(
-            pa.table([pa.repeat(row["lang"], len(phrases)), phrases, counts], schema=_COUNTS)
-            for phrases, counts in found
-        )
+            wanted = pc.is_in(keys, candidates).to_numpy(zero_copy_only=False)
+            found.append(shard.tallies(starts[wanted], _cell_of(keys[wanted]), length))
+        tallies = pa.concat_tables(pa.table(list(part), ["cell", "lines"]) for part in found)
+        return tallies.append_column("lang", pa.repeat(row["lang"], len(tallies)))
 
     def _reports(self, row: dict) -> Iterator[pa.RecordBatch]:
         support, cells = -(-self.min_count * row["size"] // row["lang_size"]), self._cells(row)
         for added, (_, keys) in enumerate(_Shard(row).phrases(self.max_words, cells)):
             keys, counts = np.unique(keys, return_counts=True)
             keys, counts = keys[counts >= support], counts[counts >= support]
-            sizes = np.bincount((keys >> _HALF).astype(np.int64) - added * cells, minlength=cells)
+            sizes = np.bincount(_cell_of(keys) - added * cells, minlength=cells)
             # A shard that keeps silent about any phrase must be known to all cells.
             told = np.flatnonzero((sizes > 0) | (support > 1))
             capped = np.minimum(counts, self.min_count).astype(self._count_type())
@@ -198,3 +227,7 @@ class _Miner:
     def _count_type(self) -> np.dtype:
         """A count beyond the support says no more than the support itself, so it is capped."""
         return np.min_scalar_type(self.min_count)
+
+
+def _cell_of(keys: np.ndarray) -> np.ndarray:
+    return (keys >> _HALF).astype(np.int64)
