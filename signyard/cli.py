@@ -24,12 +24,14 @@ from signyard.plans.intake import fields, mapping, sheets, uploads
 from signyard.plans.links.sync import LISTING_LINK_COLUMNS, sync_links
 from signyard.plans.listings.builder import Seller, publish_listings, to_listings
 from signyard.plans.listings.categories import category_map, corrected_map
+from signyard.plans.profiles.log import RunLog
 from signyard.plans.profiles.rehearsal import dry_run_service
 from signyard.plans.profiles.run import RunOptions, run_profiles
 from signyard.plans.profiles.services import PROFILE_POLICY
 from signyard.plans.profiles.store import ProfileStore
+from signyard.plans.runs.progress import current_progress
 from signyard.session import local_session, open_session
-from signyard.sources.landing import open_large_csv, read_landing
+from signyard.sources.landing import open_landing, read_landing
 from signyard.sources.published import Published
 from signyard.sources.vendor_files import files_named, open_files, unreadable_files
 from signyard.sources.web import geocoder_endpoint, profile_endpoint
@@ -57,8 +59,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _draft(spark: SparkSession, options: argparse.Namespace) -> int:
-    unmapped = read_landing(spark, options.files).where("mapping_spec IS NULL")
-    opened = materialize(open_files(unmapped, with_records=False))
+    landed = open_landing(spark, options.files, with_records=False)
+    opened = materialize(landed.where("mapping_spec IS NULL"))
     standard = fields.load_fields(spark.read.parquet(options.fields))
     drafts = fields.draft_specs(opened.where("unreadable IS NULL"), standard)
     with Published(spark, options.out).replacement() as folder:
@@ -75,13 +77,11 @@ def _accept(spark: SparkSession, options: argparse.Namespace) -> int:
 
 
 def _clean(spark: SparkSession, options: argparse.Namespace) -> int:
-    if options.large_csv_spec:
-        spec = Path(options.large_csv_spec).read_text(encoding="utf-8")
-        chunks = open_large_csv(spark, options.files, spec)
+    accepted = uploads.stored_files(spark, options.files)
+    if accepted is None:
+        chunks = open_landing(spark, options.files, options.only)
     else:
-        accepted = uploads.stored_files(spark, options.files)
-        files = read_landing(spark, options.files, options.only) if accepted is None else accepted
-        chunks = open_files(files_named(files, options.only))
+        chunks = open_files(files_named(accepted, options.only))
     rules = CleaningRules(
         longitude_first=not options.latitude_first, read_crossed_sizes=options.crossed_sizes
     )
@@ -115,21 +115,27 @@ def _profile(spark: SparkSession, options: argparse.Namespace) -> int:
     token = os.environ.get(TOKEN_VARIABLE)
     headers = {"Authorization": f"Bearer {token}"} if token else {}
     opened = materialize(sheets.as_profile_sheets(_sheet_files(spark, options.files)))
-    sizes = options.batch_size, options.wave_batches
+    batching = options.batch_size, not options.spread
     report = run_profiles(
         sheets.as_inventory(sheets.profile_sites(opened)),
         dry_run_service() if options.rehearse else profile_endpoint(options.service, headers),
         ProfileStore(spark, f"{options.out}/rehearsal" if options.rehearse else options.store),
         f"{options.out}/report",
         f"{options.out}/checkpoint",
-        RunOptions(options.skip_existing, *sizes, input_name=options.files),
+        RunOptions(options.skip_existing, *batching, input_name=options.files),
         CallPolicy(delay_seconds=options.retry_delay, concurrency=options.concurrency),
         resume=options.resume,
+        log_dir=f"{options.out}/log",
     )
     report.overview().show()
     return _left_aside(mapping.file_problems(opened))
 
 
+def _progress(spark: SparkSession, options: argparse.Namespace) -> int:
+    current_progress(RunLog.latest(spark, f"{options.run}/log").lines()).orderBy("percent").show()
+    return 0
+
+
 def _sync(spark: SparkSession, options: argparse.Namespace) -> int:
     reader = spark.read.format(options.format)
     listings = reader.load(options.listings, **dict(pair.split("=", 1) for pair in options.option))
@@ -143,7 +149,7 @@ def _sheet_files(spark: SparkSession, path: str) -> DataFrame:
     """The opened files of a folder, or those that the clean stage has published to it."""
     if Published(spark, path).current():
         return open_cleaned_files(spark, path)
-    return open_files(read_landing(spark, path))
+    return open_landing(spark, path)
 
 
 def _category_entries(spark: SparkSession, path: str) -> DataFrame:
@@ -196,7 +202,6 @@ def _parser() -> argparse.ArgumentParser:
 
     clean = stage("clean", _clean, "clean vendor files by their mapping specs")
     clean.add_argument("--only", metavar="NAME", help="clean just the file of this name")
-    clean.add_argument("--large-csv-spec", metavar="JSON", help="split one huge CSV among tasks")
     clean.add_argument("--latitude-first", action="store_true", help="in combined coordinates")
     clean.add_argument("--crossed-sizes", action="store_true", help="also read sizes like 20x10")
 
@@ -215,10 +220,14 @@ def _parser() -> argparse.ArgumentParser:
     profile.add_argument("--skip-existing", action="store_true")
     profile.add_argument("--resume", action="store_true", help="finish a stopped run")
     profile.add_argument("--batch-size", type=int, default=RunOptions.batch_size)
-    profile.add_argument("--wave-batches", type=int, default=RunOptions.wave_batches)
+    profile.add_argument("--spread", action="store_true", help="send one sheet by many tasks")
     profile.add_argument("--concurrency", type=int, default=PROFILE_POLICY.concurrency)
     profile.add_argument("--retry-delay", type=float, default=PROFILE_POLICY.delay_seconds)
 
+    progress = commands.add_parser("progress", help="show how far a profile run's sheets have got")
+    progress.set_defaults(action=_progress)
+    progress.add_argument("run", help="the --out folder of a profile stage, running or ended")
+
     sync = stage("sync", _sync, "write listing and organization ids onto stored profiles")
     sync.add_argument("listings", nargs="?", help="path of the listings, unless options say where")
     sync.add_argument("--format", default="parquet", help="any Spark source, such as jdbc")

@@ -1,30 +1,40 @@
 """Calls to an outside service from the executors, with bounded retries and concurrency.
 
-The result is lazy, so save it once and read that. Tasks note their replies in a folder of receipts
-as they come, and a repeated task or a restarted job takes them from there. Only the calls in
-flight at a crash are made again, so requests should still carry a stable id.
+The requests are saved as a queue and worked off by one Spark job, however many they are. Tasks save
+each reply as it comes. A restarted job anti-joins the queue with these replies, and a repeated task
+passes over the turns that it has had. So only the calls in flight at a crash are made again, for
+which requests should carry a stable id. Speculative execution would repeat calls and must be off.
 """
 
 import heapq
 import time
-from collections.abc import Callable, Iterable, Iterator, Sequence
+import uuid
+from collections import deque
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import batched
 from typing import Any, NamedTuple
 
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
-from pyspark.sql.types import StructType
 
+from signyard.operators.groups import salted_lookup
 from signyard.sources.folders import Folder
-from signyard.sources.receipts import Receipts
-from signyard.sources.workspace import scratch_folder
+from signyard.sources.spool import SpoolWriter, read_spool
+from signyard.sources.workspace import materialize, scratch_folder
 
 Request = dict[str, Any]
 # While this many requests wait for a retry, a task starts no new one: the service is likely down.
 MAX_WAITING = 8
+# Nor does it while this many are held back behind a waiting one of their chain.
+MAX_HELD = 256
+
+_SAVED = (
+    "_key string, failed boolean, calls int, http_status int, body string, exception string, "
+    "label string"
+)
+_OPEN, _ANSWERED, _FAILED = range(3)
 
 
 class Reply(NamedTuple):
@@ -48,7 +58,7 @@ class Service:
 
 @dataclass(frozen=True)
 class CallPolicy:
-    """How hard to press a service, and how many replies a task may hold before it saves them.
+    """How hard to press a service.
 
     The first retry waits ``delay_seconds``, and each later one ``backoff`` times as long. Each of
     the ``concurrency`` tasks rests ``pause_seconds`` before a call, which bounds the rate.
@@ -59,11 +69,9 @@ class CallPolicy:
     backoff: float = 1.0
     concurrency: int = 5
     pause_seconds: float = 0.0
-    save_every: int = 1
 
     def __post_init__(self) -> None:
-        is_negative = min(self.retries, self.delay_seconds, self.pause_seconds) < 0
-        if is_negative or min(self.concurrency, self.save_every) < 1:
+        if min(self.retries, self.delay_seconds, self.pause_seconds) < 0 or self.concurrency < 1:
             raise ValueError(f"Impossible call policy: {self}")
 
     def wait_before(self, attempt: int) -> float:
@@ -73,107 +81,167 @@ class CallPolicy:
         return max(self.pause_seconds, self.delay_seconds * self.backoff ** (attempt - 2))
 
 
-class Halt(NamedTuple):
-    """Two whole-number columns: a ``group`` of requests stops at its first failure by ``order``."""
+class Chain(NamedTuple):
+    """Requests of one ``group`` go by ``order``, each only once the one before it is finished.
+
+    Different groups run side by side. A chain that ``breaks`` ends at its first failed request.
+    """
 
     group: str
     order: str
+    breaks: bool = False
 
 
-_OUTCOME = pa.schema(
-    {"calls": pa.int32(), "http_status": pa.int32(), "body": pa.string(), "exception": pa.string()}
-)
+class Watcher:
+    """Is told, inside the calling task, what happens to each request. This one does nothing."""
+
+    def starting(self, request: Request) -> None:
+        """The first call is about to be made."""
+
+    def failed(self, request: Request, attempt: int, reply: Reply, exception: str | None) -> None:
+        """A call has failed, whether or not another will follow."""
+
+    def answered(self, request: Request, reply: Reply) -> None:
+        """A reply was accepted. Should the task die before this returns, the call is made again."""
 
 
 def call_service(
     requests: DataFrame,
-    service: Service | None,
+    service: Service,
     policy: CallPolicy,
     should_retry: Callable[[Reply], bool],
-    lane: Sequence[str],
-    receipts_dir: str | None = None,
-    halt: Halt | None = None,
+    replies_dir: str | None = None,
+    chain: Chain | None = None,
+    watcher: Watcher = Watcher(),
+    label: str | None = None,
 ) -> DataFrame:
-    """Call the service for each request and add the number of calls and the last reply.
-
-    The requests are dealt to ``policy.concurrency`` tasks by their ``lane`` columns, and a task
-    makes one call at a time. Without a service, only the requests that have a receipt come back.
+    """Call the service now for each of the distinct requests that ``replies_dir`` has no reply to.
 
-    With ``halt``, a task works in order and finishes each request before the next. Once one has
-    used up its retries, no task starts a later request of its group.
+    Each of ``policy.concurrency`` tasks makes one call at a time. Returned are all requests that
+    are finished, with the number of ``calls``, whether they ``failed`` for good, the last reply or
+    ``exception``, and the ``label`` of the job that made them. Reading them calls nothing.
     """
-    spark, columns = requests.sparkSession, requests.columns
-    schema = StructType(requests.schema.fields + from_arrow_schema(_OUTCOME).fields)
-    folder = Folder(spark, receipts_dir or scratch_folder(spark, "receipts")).uri()
-    call = service and service.call
+    spark, call = requests.sparkSession, service.call
+    replies_dir = replies_dir or scratch_folder(spark, "replies")
+    lanes_uri = Folder(spark, f"{replies_dir}/{uuid.uuid4().hex}").uri()
+    queue = materialize(requests.withColumn("_key", F.md5(F.to_json(F.struct("*")))))
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        receipts = Receipts(folder, policy.concurrency)
-        known = receipts.read()
-
-        def is_due(request: Request) -> bool:
-            if call is None or request["_key"] in known:
-                return False
-            return not (halt and receipts.is_stopped(request[halt.group], request[halt.order]))
-
-        def answered(due: Iterable[Request]) -> Iterator[tuple[str, tuple]]:
-            called = _with_retries(call, due, policy, should_retry, 1 if halt else MAX_WAITING)
-            for request, outcome, failed in called:
-                if failed and halt:
-                    receipts.stop(request[halt.group], request[halt.order])
-                yield request["_key"], outcome
-
-        for batch in batches:
-            fresh = {}
-            for unit in batched(answered(filter(is_due, batch.to_pylist())), policy.save_every):
-                receipts.save(unit)
-                fresh.update(unit)
-            outcomes = [fresh.get(key) or known.get(key) for key in batch["_key"].to_pylist()]
-            if any(outcomes):
-                handled = batch.select(columns).filter(list(map(bool, outcomes)))
-                yield _beside(handled, filter(None, outcomes))
-
-    keyed = requests.withColumn("_key", F.md5(F.to_json(F.struct(*columns))))
-    prepared = service.prepare(keyed) if service and service.prepare else keyed
-    dealt = prepared.repartition(policy.concurrency, *lane)
-    return (dealt.sortWithinPartitions(*halt) if halt else dealt).mapInArrow(work, schema)
-
-
-def _with_retries(
-    call: Callable[[Request, int], Reply],
-    requests: Iterable[Request],
-    policy: CallPolicy,
-    should_retry: Callable[[Reply], bool],
-    max_waiting: int,
-) -> Iterator[tuple[Request, tuple, bool]]:
-    """Each request, its outcome and whether it failed. One that waits lets others go ahead."""
-    fresh, waiting = enumerate(requests), []
-    while True:
-        is_retry_due = bool(waiting) and waiting[0][0] <= time.monotonic()
-        if len(waiting) < max_waiting and not is_retry_due and (started := next(fresh, None)):
-            due, attempt, (number, request) = 0, 1, started
-        elif waiting:
-            due, number, attempt, request = heapq.heappop(waiting)
-        else:
-            return
-        if (rest := max(due - time.monotonic(), policy.pause_seconds)) > 0:
+        saved = SpoolWriter(f"{lanes_uri}/{TaskContext.get().partitionId()}")
+        lane = _Lane(call, policy, should_retry, chain, watcher)
+        for turn, request, outcome in lane.run(lane.unfinished(_rows(batches), saved.earlier())):
+            saved.append({"_key": request["_key"], "turn": turn, "label": label, **outcome})
+        yield from ()
+
+    pending = _unanswered(queue, replies_dir, chain)
+    prepared = service.prepare(pending) if service.prepare else pending
+    # The chains of a lane take turns, so that one which waits for a retry holds up no other.
+    order = [chain.order, chain.group] if chain else ["_key"]
+    lanes = prepared.repartition(policy.concurrency, order[-1]).sortWithinPartitions(*order)
+    lanes.mapInArrow(work, "nothing int").write.format("noop").mode("append").save()
+
+    saved = read_spool(spark, replies_dir, _SAVED)
+    # A task that was given up as lost may have gone on, so a request can have two replies.
+    replies = saved.groupBy("_key").agg(F.min(F.struct(*saved.columns[1:])).alias("reply"))
+    return queue.join(replies, "_key").select(*requests.columns, "reply.*")
+
+
+def _unanswered(queue: DataFrame, replies_dir: str, chain: Chain | None) -> DataFrame:
+    if not Folder(queue.sparkSession, replies_dir).names("*"):
+        return queue
+    saved = read_spool(queue.sparkSession, replies_dir, _SAVED)
+    pending = queue.join(saved, "_key", "left_anti")
+    if not (chain and chain.breaks):
+        return pending
+    broken = queue.join(saved.where("failed"), "_key", "left_semi").select(chain.group)
+    return salted_lookup(pending, broken, [chain.group], [chain.order], "left_anti", queue)
+
+
+def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[Request]:
+    for batch in batches:
+        for start in range(0, len(batch), MAX_HELD):
+            yield from batch.slice(start, MAX_HELD).to_pylist()
+
+
+class _Lane:
+    """One task's calls. A request's turn is its place in the lane, the same in every attempt."""
+
+    def __init__(
+        self,
+        call: Callable[[Request, int], Reply],
+        policy: CallPolicy,
+        should_retry: Callable[[Reply], bool],
+        chain: Chain | None = None,
+        watcher: Watcher = Watcher(),
+    ):
+        self._call, self._policy, self._should_retry = call, policy, should_retry
+        self._chain, self._watcher = chain, watcher
+        self._broken = set()
+
+    def unfinished(
+        self, requests: Iterable[Request], saved: Iterable[dict]
+    ) -> Iterator[tuple[int, Request]]:
+        """The turns that earlier attempts of this task left open; the others cost a byte each."""
+        states = bytearray()
+        for record in saved:
+            states.extend(bytes(max(record["turn"] + 1 - len(states), 0)))
+            states[record["turn"]] = _FAILED if record["failed"] else _ANSWERED
+        for turn, request in enumerate(requests):
+            if turn >= len(states) or states[turn] == _OPEN:
+                yield turn, request
+            elif states[turn] == _FAILED:
+                self._give_up(request)
+
+    def run(self, turns: Iterator[tuple[int, Request]]) -> Iterator[tuple[int, Request, dict]]:
+        """Each turn with its outcome. A request that waits lets those of other chains go ahead."""
+        waiting, held = [], {}
+        while True:
+            is_retry_due = bool(waiting) and waiting[0][0] <= time.monotonic()
+            has_room = len(waiting) < MAX_WAITING and sum(map(len, held.values())) < MAX_HELD
+            if has_room and not is_retry_due and (fresh := next(turns, None)):
+                if (group := self._group(*fresh)) in held:
+                    held[group].append(fresh)
+                elif group not in self._broken:
+                    held[group] = deque()
+                    heapq.heappush(waiting, (0, *fresh, 1))
+                continue
+            if not waiting:
+                return
+            due, turn, request, attempt = heapq.heappop(waiting)
+            outcome = self._attempt(request, attempt, due)
+            if outcome["failed"] and attempt <= self._policy.retries:
+                due = time.monotonic() + self._policy.wait_before(attempt + 1)
+                heapq.heappush(waiting, (due, turn, request, attempt + 1))
+                continue
+            yield turn, request, outcome
+            if outcome["failed"]:
+                self._give_up(request)
+            if held[group := self._group(turn, request)] and group not in self._broken:
+                heapq.heappush(waiting, (0, *held[group].popleft(), 1))
+            else:
+                del held[group]
+
+    def _attempt(self, request: Request, attempt: int, due: float) -> dict:
+        if (rest := max(due - time.monotonic(), self._policy.pause_seconds)) > 0:
             time.sleep(rest)
+        if attempt == 1:
+            self._watcher.starting(request)
         try:
-            reply, exception = Reply(*call(request, attempt)), None
+            reply, exception = Reply(*self._call(request, attempt)), None
         except Exception as error:
             reply, exception = Reply(None, None), f"{type(error).__name__}: {error}"
-        failed = should_retry(reply)
-        if failed and attempt <= policy.retries:
-            due = time.monotonic() + policy.wait_before(attempt + 1)
-            heapq.heappush(waiting, (due, number, attempt + 1, request))
+        if failed := self._should_retry(reply):
+            self._watcher.failed(request, attempt, reply, exception)
         else:
-            yield request, (attempt, *reply, exception), failed
+            self._watcher.answered(request, reply)
+        return {"failed": failed, "calls": attempt, **reply._asdict(), "exception": exception}
 
+    def _group(self, turn: int, request: Request) -> object:
+        return request[self._chain.group] if self._chain else turn
 
-def _beside(requests: pa.RecordBatch, outcomes: Iterable[Sequence]) -> pa.RecordBatch:
-    for field, values in zip(_OUTCOME, zip(*outcomes)):
-        requests = requests.append_column(field, pa.array(values, field.type))
-    return requests
+    def _give_up(self, request: Request) -> None:
+        if self._chain and self._chain.breaks:
+            self._broken.add(request[self._chain.group])
 
 
 def replay(request: Request, attempt: int) -> Reply:

@@ -11,8 +11,12 @@ def without_copies(rows: DataFrame) -> DataFrame:
 
     Spark does that by itself for a table, but sends all copies in a stream to one task.
     """
-    thinned = rows.mapInArrow(_distinct_per_batch, rows.schema) if rows.isStreaming else rows
-    return thinned.distinct()
+    return (with_fewer_copies(rows) if rows.isStreaming else rows).distinct()
+
+
+def with_fewer_copies(rows: DataFrame) -> DataFrame:
+    """The rows, each at most once in a run of some thousands, without a shuffle or any state."""
+    return rows.mapInArrow(_distinct_per_batch, rows.schema)
 
 
 def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from signyard.session import parallelism
+from signyard.sources.tables import source_sizes
 
 BROADCAST_BYTES = 8 << 20
 # A slice spans 4,096 positions.
@@ -24,10 +25,16 @@ def is_small(table: DataFrame) -> bool:
 
 def comes_from_small_files(table: DataFrame) -> bool:
     """Whether all that a table is computed from is within the session's broadcast threshold."""
-    sources = table._jdf.queryExecution().analyzed().collectLeaves()
-    sizes = (sources.apply(at).computeStats().sizeInBytes() for at in range(sources.size()))
     settings = table.sparkSession._jsparkSession.sessionState().conf()
-    return sum(map(int, sizes)) <= settings.autoBroadcastJoinThreshold()
+    return sum(source_sizes(table)) <= settings.autoBroadcastJoinThreshold()
+
+
+def unused_name(wish: str, *tables: DataFrame) -> str:
+    """A name for a helper column that none of the tables has, in any case."""
+    taken = {name.lower() for table in tables for name in table.columns}
+    while wish.lower() in taken:
+        wish += "_"
+    return wish
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
@@ -37,7 +44,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     partitions into many tasks, but only where both sides come straight from a shuffle, which a
     table just aggregated on the same key does not. Null-safe keys are always shuffled afresh.
     """
-    keys = {name: f"_lookup_{name}" for name in on}
+    keys = {name: unused_name(f"_lookup_{name}", rows, table) for name in on}
     same = " AND ".join(f"`{name}` <=> `{other}`" for name, other in keys.items())
     return rows.join(table.withColumnsRenamed(keys), F.expr(same), how).drop(*keys.values())
 
@@ -71,9 +78,10 @@ def salted_lookup(
 
     salts = min(max(hot.values()) // ROWS_PER_SALT + 1, 4 * tasks)
     shares = F.expr(f"if({key} IN ({', '.join(map(str, hot))}), {salts}, 1)")
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(*spread_by), shares))
-    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
-    return lookup(dealt, repeated, [*on, "_salt"], how).drop("_salt")
+    salt = unused_name("_salt", rows, table)
+    dealt = rows.withColumn(salt, F.pmod(F.hash(*spread_by), shares))
+    repeated = table.withColumn(salt, F.explode(F.sequence(F.lit(0), shares - 1)))
+    return lookup(dealt, repeated, [*on, salt], how).drop(salt)
 
 
 def group_totals(rows: DataFrame, by: Sequence[str], position: str, **partial: Column) -> DataFrame:

@@ -1,6 +1,5 @@
 """A persistent address table that asks the geocoder about each point once, ever."""
 
-import math
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +7,9 @@ from pyspark.sql import functions as F
 
 from signyard.operators.calls import CallPolicy, Reply, Service, call_service, replay
 from signyard.operators.groups import top_rows
-from signyard.operators.ordered import ranked
 from signyard.plans.addresses.replies import ADDRESS_PARTS, POINT, read_addresses
 from signyard.sources.published import Journal
-from signyard.sources.workspace import materialize
+from signyard.sources.workspace import scratch_scope
 
 CACHE_SCHEMA = (
     "lat double, lon double, calls int, formatted string, city string, area string, street string"
@@ -19,7 +17,6 @@ CACHE_SCHEMA = (
 # The statuses that are worth another try.
 TRANSIENT_STATUSES = (500, 502, 503, 504)
 GEOCODER_POLICY = CallPolicy(retries=3, delay_seconds=0.5, backoff=2.0, concurrency=5)
-WAVE_POINTS = 100_000
 
 
 class AddressCache:
@@ -39,33 +36,22 @@ class AddressCache:
             self._journal.append(known, "seed")
 
     def refresh(
-        self,
-        sites: DataFrame,
-        geocoder: Service,
-        policy: CallPolicy = GEOCODER_POLICY,
-        wave_points: int = WAVE_POINTS,
+        self, sites: DataFrame, geocoder: Service, policy: CallPolicy = GEOCODER_POLICY
     ) -> DataFrame:
         """Resolve the sites' unknown points and return the whole cache, by ``origin``.
 
-        The geocoder gets requests with ``lat`` and ``lon``. Its replies are saved as they come and
-        enter the cache in waves of about ``wave_points``, so an interrupted refresh that is run
-        again repeats only the lookups that were in flight.
+        The geocoder gets requests with ``lat`` and ``lon``, from a saved queue that is dealt to the
+        calling tasks by hash. Its replies are saved as they come, so an interrupted refresh that is
+        run again repeats only the lookups that were in flight.
         """
         cached = self.read()
         unknown = sites.select(*POINT).dropna().distinct().join(cached, POINT, "left_anti")
-        # Waves go by ascending point, so after a stop the first one is the one that broke off.
-        queue = ranked(unknown, [], POINT, "place")
-        queue = materialize(queue.selectExpr(*POINT, f"(place - 1) DIV {wave_points} AS wave"))
-
-        for wave in range(math.ceil(queue.count() / wave_points)):
-            points = queue.where(F.col("wave") == wave).drop("wave")
-            with self._journal.receipts() as receipts:
-                replies = call_service(points, geocoder, policy, _is_transient, POINT, receipts)
-                resolved = read_addresses(replies, *POINT, "calls").drop("found")
-                self._journal.append(resolved, uuid.uuid4().hex)
-
-        this_time = "nvl2(wave, 'resolved', 'cached') AS origin", "nvl2(wave, calls, 0) AS calls"
-        return self.read().join(queue, POINT, "left").selectExpr(*POINT, *this_time, *ADDRESS_PARTS)
+        with self._journal.saved_replies() as replies_dir, scratch_scope():
+            replies = call_service(unknown, geocoder, policy, _is_transient, replies_dir)
+            resolved = read_addresses(replies, *POINT, "calls").drop("found")
+            resolved = self._journal.append(resolved, uuid.uuid4().hex)
+        known = cached.selectExpr(*POINT, "'cached' AS origin", "0 AS calls", *ADDRESS_PARTS)
+        return known.union(resolved.selectExpr(*POINT, "'resolved'", "calls", *ADDRESS_PARTS))
 
 
 def _is_transient(reply: Reply) -> bool:

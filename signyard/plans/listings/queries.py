@@ -1,5 +1,7 @@
 """Listing jobs over the ``site_inventory`` and ``category_entries`` tables."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,7 +10,8 @@ from signyard.plans.addresses.replies import with_addresses
 from signyard.plans.cleaning.inventory import assess, count_input, step_counts
 from signyard.plans.intake import sheets
 from signyard.plans.intake.mapping import file_problems
-from signyard.plans.listings import builder, categories, retries, texts
+from signyard.plans.listings import builder, categories, marketplace, retries, texts
+from signyard.plans.profiles.queries import AS_OF
 from signyard.sources.published import Published
 from signyard.sources.tables import RAW_COLUMNS, read_as_stored, read_table
 from signyard.sources.vendor_files import open_files
@@ -147,6 +150,34 @@ def retry_blocked_listings(
     )
 
 
+def import_listings(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    organization_id: str = ORGANIZATION_ID,
+    owner_id: str = OWNER_ID,
+    as_of: datetime = AS_OF,
+) -> DataFrame:
+    """Import all exported sheets into a copy of the marketplace, updating the sites already listed.
+
+    This is the step between listing and the link sync. A site's latest exported row wins. Every
+    listing is returned with the ``action`` that it saw and, unless 'kept', what it got from which
+    row. ``out_dir`` holds the ``export`` with its unknown formats, and the ``marketplace`` with the
+    whole new table and the rows that were left out for lack of a site id.
+    """
+    out_dir = out_dir or new_folder(spark, "import")
+    built = build_listings(spark, data_dir, f"{out_dir}/export", organization_id, owner_id)
+    arrivals = read_table(spark, data_dir, "site_inventory").select("row_id", "received_at")
+    offers = built.where("exported").join(arrivals, "row_id")
+    listed = read_table(spark, data_dir, "listings")
+    imported = marketplace.import_offers(listed, offers, f"{out_dir}/marketplace", as_of)
+    news = ("row_id", "category_id", "title", "base_rate_per_unit")
+    changes = imported.changes.select("id", "action", *news)
+    return imported.listings.drop(*news).join(changes, "id", "left").selectExpr(
+        "id", "source_iid", "nvl(action, 'kept') AS action", "organization_id", "created_at", *news
+    )
+
+
 def merge_category_fixes(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

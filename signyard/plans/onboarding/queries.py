@@ -8,8 +8,9 @@ from signyard.plans.intake.fields import load_fields
 from signyard.plans.listings.builder import Seller
 from signyard.plans.listings.queries import ORGANIZATION_ID, OWNER_ID
 from signyard.plans.onboarding.stages import Onboarding
-from signyard.plans.profiles.queries import AS_OF, policy_for, run_options, store_copy
+from signyard.plans.profiles.queries import AS_OF, policy_for, store_copy
 from signyard.plans.profiles.rehearsal import latitude_checking_service
+from signyard.plans.profiles.run import RunOptions
 from signyard.sources.tables import read_table, table_path
 from signyard.sources.workspace import new_folder
 
@@ -40,7 +41,7 @@ def onboard_vendor_files(
     job.profile_sites(
         service or latitude_checking_service(),
         table("profile_store"),
-        run_options(table_path(data_dir, "vendor_files"), True, service),
+        RunOptions(input_name=table_path(data_dir, "vendor_files")),
         policy_for(spark, service),
     )
     job.link_sites(AS_OF)

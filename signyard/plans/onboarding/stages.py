@@ -66,7 +66,8 @@ class Onboarding:
     ) -> None:
         """Send every sheet, exported or not, to the service, and keep each row's status."""
         inventory, checkpoint = self._output("inventory").read(), f"{self.out_dir}/checkpoint"
-        run = ProfileRun.resume_or_start(inventory, skip, checkpoint, options)
+        log_dir = f"{self.out_dir}/log"
+        run = ProfileRun.resume_or_start(inventory, skip, checkpoint, options, log_dir)
         run.send(service, self.store, policy)
         outcomes = planned_outcomes(run.plan, run.finished_batches())
         self._output("statuses").replace(outcomes.select(*_ROW, "status"))

@@ -4,7 +4,6 @@ Unless given a service, the jobs replay the recorded replies or use the dry-run
 pause between attempts. They change a copy of the store in ``out_dir``, never the input table.
 """
 
-from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +14,11 @@ from signyard.plans.intake import sheets
 from signyard.plans.intake.mapping import file_problems
 from signyard.plans.profiles import batches, generation, replies, results, services, store, strict
 from signyard.plans.profiles.freshness import outdated_profiles
+from signyard.plans.profiles.log import RunLog
 from signyard.plans.profiles.rehearsal import dry_run_service, recorded_service, unreliable_service
 from signyard.plans.profiles.reports import Report
 from signyard.plans.profiles.run import ProfileRun, RunOptions, run_profiles
+from signyard.plans.runs.progress import progress_history
 from signyard.session import parallelism
 from signyard.sources.published import Published
 from signyard.sources.tables import read_as_stored, read_table, table_path
@@ -26,9 +27,6 @@ from signyard.sources.workspace import materialize, new_folder
 
 # The audit time of repeatable runs over recorded data.
 AS_OF = datetime(2025, 8, 1, tzinfo=UTC)
-# Calls that stay inside the job are saved this many at a time, and sent in waves of this many.
-CHEAP_CALLS = 2_000
-CHEAP_WAVE = 10_000_000
 
 
 def _inventory(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +55,7 @@ def policy_for(spark: SparkSession, service: Service | None) -> CallPolicy:
     """The usual care for a real service; one inside the job needs no pauses and no throttle."""
     if service is not None:
         return services.PROFILE_POLICY
-    return CallPolicy(delay_seconds=0, concurrency=parallelism(spark), save_every=CHEAP_CALLS)
+    return CallPolicy(delay_seconds=0, concurrency=parallelism(spark))
 
 
 def store_copy(spark: SparkSession, data_dir: str, out_dir: str) -> store.ProfileStore:
@@ -67,12 +65,6 @@ def store_copy(spark: SparkSession, data_dir: str, out_dir: str) -> store.Profil
     return copy
 
 
-def run_options(input_name: str, skip_existing: bool, service: Service | None) -> RunOptions:
-    """A real service's answers are worth storing often; the others come in no time."""
-    wave_batches = CHEAP_WAVE if service is None else RunOptions.wave_batches
-    return RunOptions(skip_existing, wave_batches=wave_batches, input_name=input_name)
-
-
 def _reported_run(
     spark: SparkSession,
     data_dir: str,
@@ -87,10 +79,11 @@ def _reported_run(
         store_copy(spark, data_dir, out_dir),
         f"{out_dir}/report",
         f"{out_dir}/checkpoint",
-        run_options(table_path(data_dir, "site_inventory"), skip_existing, service),
+        RunOptions(skip_existing, input_name=table_path(data_dir, "site_inventory")),
         policy_for(spark, service),
         resume=True,
         skip=read_table(spark, data_dir, "profile_store"),
+        log_dir=f"{out_dir}/log",
     )
 
 
@@ -105,8 +98,8 @@ def build_profiles(
 
     A result's ``origin`` is 'skipped' for an id that is stored already, 'service' for an answer,
     and 'failed' for a row whose batch never got one. ``out_dir`` holds the ``store``, the JSON
-    ``report`` and a ``checkpoint`` from which a stopped run is taken up; while there is one, other
-    input is refused. Skips go by the input table, so a rerun gives the same report.
+    ``report``, the ``log`` and a ``checkpoint`` from which a stopped run is taken up; while there
+    is one, other input is refused. Skips go by the input table, so a rerun gives the same report.
     """
     report = _reported_run(spark, data_dir, out_dir, skip_existing, service)
     return report.results.drop("profile", "reason", "input")
@@ -126,6 +119,25 @@ def write_run_reports(
     return _reported_run(spark, data_dir, out_dir, skip_existing, service).overview()
 
 
+def monitor_profile_runs(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    skip_existing: bool = True,
+    service: Service | None = None,
+) -> DataFrame:
+    """Run the profile job, and follow each sheet's progress through the log that it printed.
+
+    A row for each line that announces a batch, counts its answers, confirms that they are stored or
+    names the finished report, with the counters as they then stood. While the job runs,
+    ``RunLog.latest`` on the ``log`` in ``out_dir`` gives the lines so far to any monitoring job.
+    """
+    out_dir = out_dir or new_folder(spark, "profiles")
+    _reported_run(spark, data_dir, out_dir, skip_existing, service)
+    lines = materialize(RunLog.latest(spark, f"{out_dir}/log").lines())
+    return progress_history(lines).drop("line_no").withColumnRenamed("run_id", "sheet_id")
+
+
 def sheet_files_to_profiles(
     spark: SparkSession,
     data_dir: str,
@@ -147,10 +159,11 @@ def sheet_files_to_profiles(
         store_copy(spark, data_dir, out_dir),
         f"{out_dir}/report",
         f"{out_dir}/checkpoint",
-        run_options(table_path(data_dir, "vendor_files"), skip_existing, service),
+        RunOptions(skip_existing, input_name=table_path(data_dir, "vendor_files")),
         policy_for(spark, service),
         resume=True,
         skip=read_table(spark, data_dir, "profile_store"),
+        log_dir=f"{out_dir}/log",
     )
     return report.overview().withColumnRenamed("sheet_id", "file_id")
 
@@ -165,13 +178,13 @@ def resume_profile_run(
     """
     out_dir = out_dir or new_folder(spark, "profiles")
     policy = policy_for(spark, service)
-    options = replace(run_options(table_path(data_dir, "site_inventory"), True, service), phases=2)
+    options = RunOptions(phases=2, input_name=table_path(data_dir, "site_inventory"))
     service = service or _recorded_service(spark, data_dir)
 
     copy, checkpoint = store_copy(spark, data_dir, out_dir), f"{out_dir}/checkpoint"
     inventory = read_as_stored(spark, data_dir, "site_inventory")
     given = read_table(spark, data_dir, "profile_store")
-    first_start = ProfileRun.resume_or_start(inventory, given, checkpoint, options)
+    first_start = ProfileRun.resume_or_start(inventory, given, checkpoint, options, f"{out_dir}/log")
     first_start.send(service, copy, policy, stop_after_phase=1)
 
     restart = ProfileRun.resume(spark, checkpoint)
@@ -214,9 +227,9 @@ def enrich_batches(
     plan = batches.plan_batches(_inventory(spark, data_dir))
     requests, policy = batches.to_requests(plan), policy_for(spark, service)
     output = Published(spark, out_dir or new_folder(spark, "replies"))
-    with output.receipts() as receipts:
+    with output.saved_replies() as replies_dir:
         service = service or unreliable_service(plan)
-        kept = output.replace(services.send_batches(requests, service, policy, receipts))
+        kept = output.replace(services.send_batches(requests, service, policy, replies_dir))
     return results.outcomes_per_row(kept).drop("pos", "billboard_id", "profile")
 
 

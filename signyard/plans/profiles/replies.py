@@ -5,6 +5,10 @@ array. Anything else is a failed call.
 """
 
 import json
+import re
+from collections.abc import Iterator
+from itertools import batched
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +38,16 @@ _FAILURE = """
         ELSE 'reply is not a JSON object with results'
     END
 """
+_BETWEEN_VALUES = re.compile(r"[\s,:]*")
+
+
+class Answer(NamedTuple):
+    """One result of a reply. The profile is its JSON text, exactly as it came."""
+
+    billboard_id: str | None
+    is_success: bool
+    error: str | None
+    profile: str | None
 
 
 def is_unusable(reply: Reply) -> bool:
@@ -53,6 +67,35 @@ def is_unusable(reply: Reply) -> bool:
     return not any(name == "results" and isinstance(value, list) for name, value in members)
 
 
+def answers_in(reply: Reply) -> list[Answer]:
+    """What ``with_answers`` finds, for one usable reply in hand that is to be stored at once."""
+    members = _members(reply.body.strip())
+    *_, results = (value for name, value in members if name == "results" and value[0] == "[")
+    answers = []
+    for result in _values(results):
+        given = {name: text for name, text in dict(_members(result)).items() if text != "null"}
+        site, status, error = map(_as_text, map(given.get, ("billboard_id", "status", "error")))
+        answers.append(Answer(site, status == "success", error, given.get("profile")))
+    return answers
+
+
+def _values(text: str) -> Iterator[str]:
+    """The texts of a valid JSON array's elements, or of an object's names and values in turn."""
+    decoder, end = json.JSONDecoder(), 1
+    while (start := _BETWEEN_VALUES.match(text, end).end()) < len(text) - 1:
+        _, end = decoder.raw_decode(text, start)
+        yield text[start:end]
+
+
+def _members(text: str) -> list[tuple[str, str]]:
+    pairs = batched(_values(text), 2) if text[0] == "{" else ()
+    return [(json.loads(name), value) for name, value in pairs]
+
+
+def _as_text(value: str | None) -> str | None:
+    return json.loads(value) if value and value[0] == '"' else value
+
+
 def with_answers(replies: DataFrame) -> DataFrame:
     """Replace ``body`` by its ``answers``, or by a ``failure`` that says why it has none."""
     results = json_object("body", "results array<string>")["results"]

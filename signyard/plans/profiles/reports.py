@@ -53,8 +53,8 @@ class Report(NamedTuple):
         return sheets.join(counts, "sheet_id", "left").fillna(0, ["result_rows"])
 
 
-def write_report(plan: DataFrame, finished: DataFrame, run_facts: dict, report_dir: str) -> None:
-    """Publish the report in place of any earlier one. ``run_facts`` are the same for all sheets."""
+def write_report(plan: DataFrame, finished: DataFrame, run_facts: dict, report_dir: str) -> str:
+    """Publish the report and return its folder. ``run_facts`` are the same for all sheets."""
     pipeline_run = F.struct(
         *(F.lit(value).alias(name) for name, value in run_facts.items()),
         *SIZE_COLUMNS,
@@ -76,6 +76,7 @@ def write_report(plan: DataFrame, finished: DataFrame, run_facts: dict, report_d
             lambda: batches.write.json(f"{folder}/batches", encoding="UTF-8"),
             lambda: results.write.json(f"{folder}/results", encoding="UTF-8"),
         )
+    return folder
 
 
 def read_report(spark: SparkSession, report_dir: str) -> Report:

@@ -1,12 +1,12 @@
-"""The profile job: plan, send in waves, store the successes and report, surviving any stop.
+"""The profile job: plan, send, store and report, surviving any stop.
 
-The checkpoint holds the plan, with its skip decisions and batch numbers, every finished wave, and
-the receipts of the wave under way. A restart works from that alone, so it neither resends an
-answered batch nor skips other sites because the store has grown in the meantime.
+One Spark job sends all batches. As each is answered, its task stores the successes, prints the
+sheet's progress and saves the reply. The checkpoint holds those replies and the plan, with its skip
+decisions and batch numbers. A restart works from that alone, so it neither resends a finished batch
+nor skips other sites because the store has grown in the meantime.
 """
 
 import logging
-import math
 import time
 import uuid
 from dataclasses import dataclass
@@ -16,28 +16,27 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signyard.functions.times import stamp
-from signyard.operators.calls import CallPolicy, Service
-from signyard.operators.groups import attach, group_totals
+from signyard.operators.calls import CallPolicy, Chain, Service
+from signyard.operators.groups import salted_lookup
 from signyard.plans.profiles.batches import (
     BATCH,
     BATCH_SIZE,
-    mark_stored,
     plan_batches,
     profile_input,
     to_requests,
 )
-from signyard.plans.profiles.replies import site_answers
+from signyard.plans.profiles.live import BatchKeeper, settle
+from signyard.plans.profiles.log import RunLog
 from signyard.plans.profiles.reports import Report, read_report, write_report
-from signyard.plans.profiles.services import FINISHED_SCHEMA, PROFILE_POLICY, send_batches
-from signyard.plans.profiles.store import RUN_ORDER, ProfileStore, last_successes
+from signyard.plans.profiles.services import PROFILE_POLICY, send_batches
+from signyard.plans.profiles.store import ProfileStore
 from signyard.sources.folders import Folder
-from signyard.sources.published import Journal, Published
+from signyard.sources.published import Published
 from signyard.sources.tables import SITE_SCHEMA
+from signyard.sources.workspace import scratch_scope
 
 PLAN_SCHEMA = (
-    f"row_id bigint, sheet_id bigint, {SITE_SCHEMA}, "
-    "skipped boolean, batch_num bigint, pos bigint, wave int"
+    f"row_id bigint, sheet_id bigint, {SITE_SCHEMA}, skipped boolean, batch_num bigint, pos bigint"
 )
 _SETTINGS = "settings.json"
 
@@ -48,18 +47,19 @@ log = logging.getLogger(__name__)
 class RunOptions:
     """How to run.
 
-    A run has ``phases``, equal shares of every sheet, after each of which it can be stopped. Each
-    is sent in waves of about ``wave_batches``, whose successes go into the store at once.
+    A run has ``phases``, equal shares of every sheet, after each of which it can be stopped.
+    ``in_order``, a sheet's batch is sent only once the one before it is stored, and only different
+    sheets run side by side. Turn that off to spread one huge sheet over all calling tasks.
     """
 
     skip_existing: bool = True
     batch_size: int = BATCH_SIZE
-    wave_batches: int = 500
+    in_order: bool = True
     phases: int = 1
     input_name: str = "inventory"
 
     def __post_init__(self) -> None:
-        if min(self.batch_size, self.wave_batches, self.phases) < 1:
+        if min(self.batch_size, self.phases) < 1:
             raise ValueError(f"Impossible run options: {self}")
 
 
@@ -69,9 +69,9 @@ class ProfileRun:
     def __init__(self, checkpoint: Published, folder: str, resumed: bool):
         self._checkpoint = checkpoint
         self._settings = Folder(checkpoint.spark, folder).read_json(_SETTINGS)
-        self._journal = Journal(
-            checkpoint.spark, f"{folder}/finished", f"{FINISHED_SCHEMA}, after_restart boolean"
-        )
+        self._replies_dir = f"{folder}/replies"
+        self._finished = Published(checkpoint.spark, f"{folder}/finished")
+        self.log = RunLog(checkpoint.spark, self._settings["log"])
         self.plan = checkpoint.spark.read.schema(PLAN_SCHEMA).parquet(f"{folder}/plan")
         self.resumed = resumed
 
@@ -82,17 +82,20 @@ class ProfileRun:
         stored: DataFrame,
         checkpoint_dir: str,
         options: RunOptions = RunOptions(),
+        log_dir: str | None = None,
     ) -> Self:
-        """Plan a new run against the store as it is now, in place of any unfinished one."""
-        sites = profile_input(inventory)
-        rows, checksum = _fingerprint(sites)
-        waves = max(math.ceil(rows / options.batch_size / options.wave_batches / options.phases), 1)
-        plan = _plan_in_waves(sites, stored, options, waves)
-        settings = {**vars(options), "input": [rows, checksum], "waves_per_phase": waves}
+        """Plan a new run against the store as it is now, in place of any unfinished one.
+
+        It prints to ``log_dir``, by default the checkpoint's folder ``log``.
+        """
+        spark, sites = inventory.sparkSession, profile_input(inventory)
+        plan = plan_batches(sites, stored if options.skip_existing else None, options.batch_size)
+        settings = {**vars(options), "input": _fingerprint(sites)}
         settings |= {"run_id": uuid.uuid4().hex, "started": time.time()}
-        checkpoint = Published(inventory.sparkSession, checkpoint_dir)
+        settings["log"] = RunLog.begin(spark, log_dir or f"{checkpoint_dir}/log").folder
+        checkpoint = Published(spark, checkpoint_dir)
         with checkpoint.replacement() as folder:
-            plan.write.partitionBy("wave").parquet(f"{folder}/plan")
+            plan.write.parquet(f"{folder}/plan")
             Folder(checkpoint.spark, folder).write_json(_SETTINGS, settings)
         return cls(checkpoint, folder, resumed=False)
 
@@ -105,12 +108,17 @@ class ProfileRun:
 
     @classmethod
     def resume_or_start(
-        cls, inventory: DataFrame, stored: DataFrame, checkpoint_dir: str, options: RunOptions
+        cls,
+        inventory: DataFrame,
+        stored: DataFrame,
+        checkpoint_dir: str,
+        options: RunOptions,
+        log_dir: str | None = None,
     ) -> Self:
         """Take up the checkpoint's unfinished run, which must be this same one, or start anew."""
         run = cls.resume(inventory.sparkSession, checkpoint_dir)
         if run is None:
-            return cls.start(inventory, stored, checkpoint_dir, options)
+            return cls.start(inventory, stored, checkpoint_dir, options, log_dir)
         asked = {name: getattr(options, name) for name in ("skip_existing", "batch_size")}
         asked["input"] = list(_fingerprint(profile_input(inventory)))
         if other := [name for name in asked if asked[name] != run._settings[name]]:
@@ -118,8 +126,10 @@ class ProfileRun:
         return run
 
     def finished_batches(self) -> DataFrame:
-        """The batches that are done, whether answered or given up on."""
-        return self._journal.read()
+        """All batches, whether answered or given up on, once the run has sent everything."""
+        if self._finished.current() is None:
+            raise RuntimeError("The run still has batches to send")
+        return self._finished.read()
 
     def send(
         self,
@@ -129,38 +139,33 @@ class ProfileRun:
         stop_after_phase: int | None = None,
         as_of: datetime | None = None,
     ) -> None:
-        """Send the unfinished waves. Each one's successes are stored, even if it breaks off."""
-
-        def store_successes(finished: DataFrame) -> None:
-            answers = site_answers(finished, *BATCH)
-            store.profiles.upsert(last_successes(answers, RUN_ORDER, stamp(as_of)))
-
-        done, run_id = self._journal.labels(), self._settings["run_id"]
-        last = self._waves(stop_after_phase)
-        for wave in (wave for wave in range(1, last + 1) if f"wave{wave}" not in done):
-            log.info("Run %s sends wave %d of %d", run_id, wave, self._waves())
-            requests = to_requests(self.plan.where(F.col("wave") == wave), id_prefix=f"{run_id}-")
-            with self._journal.receipts() as receipts:
-                finished = send_batches(requests, service, policy, receipts)
-                marked = finished.withColumn("after_restart", F.lit(self.resumed))
-                try:
-                    saved = self._journal.append(marked, f"wave{wave}")
-                except Exception:
-                    store_successes(send_batches(requests, None, policy, receipts))
-                    raise
-            if wave < last:
-                store_successes(saved)
-        # A site may have been answered in several waves, and its last place in the run decides.
-        store_successes(self.finished_batches())
-
-    def _waves(self, phases: int | None = None) -> int:
-        """How many waves the run has, or its first ``phases``."""
-        return len(range(self._settings["phases"])[:phases]) * self._settings["waves_per_phase"]
+        """Send the unfinished batches. Phase k of n ends k / n into a sheet, rounded down."""
+        run_id, phases = self._settings["run_id"], self._settings["phases"]
+        reach = phases if stop_after_phase is None else stop_after_phase
+        log.info("Run %s prints its progress to %s", run_id, self.log.folder)
+        batches = to_requests(self.plan, id_prefix=f"{run_id}-")
+        sized = salted_lookup(batches, self._sheets(), BATCH[:1], BATCH[1:], keys_like=self.plan)
+        with scratch_scope():
+            finished = send_batches(
+                sized.where(f"batch_num * {phases} <= total_batches * {reach}"),
+                service,
+                policy,
+                self._replies_dir,
+                Chain(*BATCH) if self._settings["in_order"] else None,
+                BatchKeeper(store, as_of, self.log.printer(run_id, self._settings["batch_size"])),
+                label="restart" if self.resumed else "start",
+            )
+            if reach >= phases:
+                marked = finished.withColumn("after_restart", F.col("label") == "restart")
+                settle(store, self._finished.replace(marked), as_of)
+
+    def _sheets(self) -> DataFrame:
+        """Each sheet's number of rows ``to_send``, and its ``total_batches``."""
+        total_batches = F.zeroifnull(F.max("batch_num")).alias("total_batches")
+        return self.plan.groupBy("sheet_id").agg(F.count("pos").alias("to_send"), total_batches)
 
     def finish(self, report_dir: str) -> Report:
-        """Write the report of a run that has sent everything, and clear its checkpoint."""
-        if len(self._journal.labels()) < self._waves():
-            raise RuntimeError("The run still has batches to send")
+        """Write and announce the report of a run that has sent everything; clear its checkpoint."""
         facts = {
             "timestamp": datetime.now(UTC),
             "flow_run_id": self._settings["run_id"],
@@ -170,7 +175,8 @@ class ProfileRun:
             "resumed_from_checkpoint": self.resumed,
             "skip_existing_enabled": self._settings["skip_existing"],
         }
-        write_report(self.plan, self.finished_batches(), facts, report_dir)
+        written = write_report(self.plan, self.finished_batches(), facts, report_dir)
+        self.log.announce(self._sheets(), written)
         self._checkpoint.clear()
         return read_report(self._checkpoint.spark, report_dir)
 
@@ -182,23 +188,6 @@ def _fingerprint(sites: DataFrame) -> tuple[int, str]:
     return rows, str(checksum)
 
 
-def _plan_in_waves(
-    sites: DataFrame, stored: DataFrame, options: RunOptions, waves_per_phase: int
-) -> DataFrame:
-    """Phase k of n ends with each sheet's batch floor(batches * k / n); skipped rows are wave 0."""
-    known = stored if options.skip_existing else None
-    plan, phase = plan_batches(sites, known, options.batch_size), "0"
-    if options.phases > 1:
-        to_send = F.expr("count_if(NOT skipped)")
-        sizes = group_totals(mark_stored(sites, known), ["sheet_id"], "row_id", to_send=to_send)
-        plan = attach(plan, sizes, ["sheet_id"], "row_id")
-        batches = f"((to_send - 1) DIV {options.batch_size} + 1)"
-        phase = f"((batch_num * {options.phases} - 1) DIV {batches})"
-    within = f"pmod(hash(sheet_id) + batch_num, {waves_per_phase})"
-    wave = F.expr(f"if(skipped, 0, {phase} * {waves_per_phase} + {within} + 1)")
-    return plan.withColumn("wave", wave).drop("to_send")
-
-
 def run_profiles(
     inventory: DataFrame,
     service: Service,
@@ -209,12 +198,14 @@ def run_profiles(
     policy: CallPolicy = PROFILE_POLICY,
     resume: bool = False,
     skip: DataFrame | None = None,
+    log_dir: str | None = None,
 ) -> Report:
     """Run the job to its end. With ``resume``, a stopped run of the same input is taken up.
 
     The sites to skip are those whose id is in ``skip``, by default those now in the store.
     """
     begin = ProfileRun.resume_or_start if resume else ProfileRun.start
-    run = begin(inventory, store.profiles.read() if skip is None else skip, checkpoint_dir, options)
+    stored = store.profiles.read() if skip is None else skip
+    run = begin(inventory, stored, checkpoint_dir, options, log_dir)
     run.send(service, store, policy)
     return run.finish(report_dir)

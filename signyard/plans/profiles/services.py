@@ -4,43 +4,34 @@ Either way the outcome is a table of finished batches: the rows that were sent,
 ``calls``, and the accepted ``answers`` or else the last ``failure`` with the unanswered request.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signyard.operators.calls import CallPolicy, Halt, Service, call_service
+from signyard.operators.calls import CallPolicy, Chain, Service, Watcher, call_service
 from signyard.plans.profiles.batches import BATCH
-from signyard.plans.profiles.replies import ANSWER_SCHEMA, is_unusable, with_answers
-from signyard.session import parallelism
+from signyard.plans.profiles.replies import is_unusable, with_answers
 
 PROFILE_POLICY = CallPolicy(retries=3, delay_seconds=60.0)
-FINISHED_SCHEMA = (
-    "sheet_id bigint, batch_num bigint, row_ids array<bigint>, billboard_ids array<string>, "
-    f"calls int, answers array<struct<{ANSWER_SCHEMA}>>, failure string, payload string"
-)
 
 
 def send_batches(
     requests: DataFrame,
-    service: Service | None,
+    service: Service,
     policy: CallPolicy = PROFILE_POLICY,
-    receipts_dir: str | None = None,
-    lane: Sequence[str] = tuple(BATCH),
-    halt: Halt | None = None,
+    replies_dir: str | None = None,
+    chain: Chain | None = None,
+    watcher: Watcher = Watcher(),
+    label: str | None = None,
 ) -> DataFrame:
-    """Call the service with each request, retrying unusable replies. Save the result once."""
-    replies = call_service(
-        requests.drop("image_urls"), service, policy, is_unusable, lane, receipts_dir, halt
-    )
-    if policy.concurrency < (tasks := parallelism(requests.sparkSession)):
-        # Few tasks may call, but all can parse and write.
-        replies = replies.repartition(tasks, *BATCH)
+    """Call the service now with each request, retrying unusable replies; see ``call_service``."""
+    sent = requests.drop("image_urls")
+    replies = call_service(sent, service, policy, is_unusable, replies_dir, chain, watcher, label)
     return with_answers(replies).selectExpr(
         *BATCH,
         "row_ids",
         "billboard_ids",
         "calls",
+        "label",
         "answers",
         "coalesce(exception, failure) AS failure",
         "if(answers IS NULL, payload, NULL) AS payload",

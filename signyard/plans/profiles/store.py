@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signyard.functions.documents import json_object
-from signyard.sources.published import KeyedTable
+from signyard.sources.folders import Folder
+from signyard.sources.keyed import KeyedTable
+from signyard.sources.spool import SpoolWriter, read_spool
+from signyard.sources.tables import no_rows
 from signyard.sources.workspace import run_together
 
 PROFILES_SCHEMA = "billboard_id string, profile string, computed_at timestamp"
@@ -47,6 +50,53 @@ def merged_store(store: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
+class ProfileTable(KeyedTable):
+    """The profiles, with an inbox into which running tasks put theirs one batch at a time.
+
+    Readers see the inbox on top of the table. It lies in the table's newest folder, so the write
+    that takes over its content also ends it, in one step. After a crash it simply stays in force.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, PROFILES_SCHEMA, ["billboard_id"])
+
+    def open_inbox(self) -> SpoolWriter:
+        """A pen for records with the table's columns and their place in ``RUN_ORDER``."""
+        self.seed(no_rows(self.spark, self.schema))
+        self._absorb_inbox()
+        return SpoolWriter(Folder(self.spark, self._inbox_path()).uri())
+
+    def close_inbox(self, rows: DataFrame) -> None:
+        """Upsert rows that stand for all that the inbox holds."""
+        super().upsert(rows)
+
+    def upsert(self, rows: DataFrame) -> DataFrame:
+        self._absorb_inbox()
+        return super().upsert(rows)
+
+    def read(self, keys: DataFrame | None = None) -> DataFrame:
+        arrived, stored = self._arrived(), super().read(keys)
+        if arrived is None:
+            return stored
+        arrived = arrived if keys is None else arrived.join(keys, self.keys, "left_semi")
+        return arrived.unionByName(stored.join(arrived, self.keys, "left_anti"))
+
+    def _absorb_inbox(self) -> None:
+        if (arrived := self._arrived()) is not None:
+            self.close_inbox(arrived)
+
+    def _arrived(self) -> DataFrame | None:
+        """Each site's last profile in the inbox, if there is one."""
+        if not (self.exists() and Folder(self.spark, path := self._inbox_path()).exists()):
+            return None
+        schema = ", ".join([self.schema, *(f"{name} bigint" for name in RUN_ORDER)])
+        successes = read_spool(self.spark, path, schema).withColumn("status", F.lit("success"))
+        return last_successes(successes, RUN_ORDER, F.col("computed_at"))
+
+    def _inbox_path(self) -> str:
+        return f"{next(self._newest_first())[1]}/_inbox/profiles"
+
+
 class ProfileStore:
     """The store in shared storage, as two tables with the same key.
 
@@ -56,7 +106,7 @@ class ProfileStore:
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
-        self.profiles = KeyedTable(spark, f"{path}/profiles", PROFILES_SCHEMA, ["billboard_id"])
+        self.profiles = ProfileTable(spark, f"{path}/profiles")
         self.links = KeyedTable(spark, f"{path}/links", LINKS_SCHEMA, ["billboard_id"])
 
     def seed(self, rows: DataFrame) -> None:
@@ -68,9 +118,5 @@ class ProfileStore:
         )
 
     def read(self, sites: DataFrame | None = None) -> DataFrame:
-        """Every profile with its links, or only those whose id is among the ``sites``."""
-        profiles, links = self.profiles.read(), self.links.read()
-        if sites is not None:
-            profiles = profiles.join(sites, "billboard_id", "left_semi")
-            links = links.join(sites, "billboard_id", "left_semi")
-        return profiles.join(links, "billboard_id", "left")
+        """Every profile with its links, or those of the ``sites``, from their partitions alone."""
+        return self.profiles.read(sites).join(self.links.read(sites), "billboard_id", "left")

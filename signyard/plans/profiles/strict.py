@@ -1,24 +1,20 @@
 """The strict profile job: nothing is skipped, and a sheet stops at its first failing batch."""
 
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from signyard.functions.times import stamp
-from signyard.operators.calls import CallPolicy, Halt, Service
+from signyard.operators.calls import CallPolicy, Chain, Service
 from signyard.operators.groups import salted_lookup
 from signyard.plans.profiles.batches import BATCH, plan_batches, profile_input, to_requests
+from signyard.plans.profiles.live import BatchKeeper, settle
 from signyard.plans.profiles.replies import site_answers
 from signyard.plans.profiles.services import PROFILE_POLICY, send_batches
-from signyard.plans.profiles.store import RUN_ORDER, ProfileStore, last_successes
+from signyard.plans.profiles.store import ProfileStore
 from signyard.sources.workspace import materialize
 
 STRICT_BATCH_SIZE = 25
-# A task sends this many of a sheet's batches in a row. Each round goes this many times as far.
-BATCHES_PER_STRETCH = 128
-ROUND_GROWTH = 8
 
 
 def run_strictly(
@@ -31,21 +27,19 @@ def run_strictly(
 ) -> DataFrame:
     """Store each sheet's successes up to its first failed batch, and tell how far each got.
 
-    Once a batch has failed for good, no later batch of its sheet is started by any task. The far
-    stretches of a huge sheet run side by side, so the answers to calls that were made before the
-    failure was known are discarded.
+    A sheet has one batch in flight at a time, however long it is, so nothing beyond a failure is
+    ever sent. Different sheets run side by side.
     """
-    sites = profile_input(inventory)
-    finished = _send_until_failures(plan_batches(sites, batch_size=batch_size), service, policy)
-    stops = _stops(finished)
-    completed = salted_lookup(finished, stops, ["sheet_id"], ["batch_num"]).where(
-        "failed_batch IS NULL OR batch_num < failed_batch"
-    )
-    successes = site_answers(completed, *BATCH).where("status = 'success'")
-
+    sites, keeper = profile_input(inventory), BatchKeeper(store, as_of)
     stored_before = store.profiles.read().selectExpr("billboard_id", "true AS was_stored")
-    store.profiles.upsert(last_successes(successes, RUN_ORDER, stamp(as_of)))
+    requests = to_requests(plan_batches(sites, batch_size=batch_size))
+    sent = send_batches(requests, service, policy, chain=Chain(*BATCH, breaks=True), watcher=keeper)
+    finished = materialize(sent.select(*BATCH, "answers", "failure"))
+    settle(store, finished, as_of)
 
+    failures = finished.where("failure IS NOT NULL")
+    stops = failures.groupBy("sheet_id").agg(F.min("batch_num").alias("failed_batch"))
+    successes = site_answers(finished, *BATCH).where("status = 'success'")
     per_site = successes.groupBy("sheet_id", "billboard_id").count()
     known = salted_lookup(per_site, stored_before, ["billboard_id"], ["sheet_id"], keys_like=sites)
     gains = known.groupBy("sheet_id").agg(
@@ -68,24 +62,3 @@ def run_strictly(
             "if(failed_batch IS NULL, 'Completed', 'Failed') AS status",
         )
     )
-
-
-def _stops(finished: DataFrame) -> DataFrame:
-    failures = finished.where("failure IS NOT NULL")
-    return failures.groupBy("sheet_id").agg(F.min("batch_num").alias("failed_batch"))
-
-
-def _send_until_failures(plan: DataFrame, service: Service, policy: CallPolicy) -> DataFrame:
-    """Send in growing rounds, so that a sheet gets more tasks only as it proves sound."""
-    stretch = F.expr(f"(batch_num - 1) DIV {BATCHES_PER_STRETCH}")
-    waiting = materialize(to_requests(plan).withColumn("stretch", stretch))
-    rounds, reach = [], BATCHES_PER_STRETCH
-    while not rounds or not waiting.isEmpty():
-        is_due = F.col("batch_num") <= reach
-        lane = ["sheet_id", "stretch"]
-        sent = send_batches(waiting.where(is_due), service, policy, lane=lane, halt=Halt(*BATCH))
-        rounds.append(materialize(sent.select(*BATCH, "answers", "failure")))
-        later = waiting.where(~is_due)
-        waiting = salted_lookup(later, _stops(rounds[-1]), ["sheet_id"], ["stretch"], "left_anti")
-        reach *= ROUND_GROWTH
-    return reduce(DataFrame.union, rounds)

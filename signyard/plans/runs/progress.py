@@ -20,18 +20,23 @@ READINGS = {
 }
 
 
-def progress_lines(lines: DataFrame, *keep: str) -> DataFrame:
-    """Each line that tells of progress, once, with its ``kind`` and the numbers it states."""
+def stated_numbers(lines: DataFrame, *keep: str) -> DataFrame:
+    """Each line's ``kind``, null unless it tells of progress, and the numbers that it states."""
     kinds = (F.when(F.col("line").contains(mark), kind) for kind, mark in KIND_MARKS.items())
 
     def stated(kind: str, name: str, pattern: str) -> Column:
         value = captured("line", pattern).try_cast("long")
         return F.when(F.col("kind") == kind, value).alias(name)
 
-    telling = lines.withColumn("kind", F.coalesce(*kinds)).where("kind IS NOT NULL")
+    marked = lines.withColumn("kind", F.coalesce(*kinds))
     totals = (stated("batch", name, pattern) for name, pattern in TOTALS.items())
     readings = (stated("progress", name, pattern) for name, pattern in READINGS.items())
-    return without_copies(telling.select("run_id", "line_no", "kind", *keep, *totals, *readings))
+    return marked.select("run_id", "line_no", "kind", *keep, *totals, *readings)
+
+
+def progress_lines(lines: DataFrame, *keep: str) -> DataFrame:
+    """Each line that tells of progress, once, with its ``stated_numbers``."""
+    return without_copies(stated_numbers(lines, *keep).where("kind IS NOT NULL"))
 
 
 def _with_percent(counters: DataFrame) -> DataFrame:
@@ -48,25 +53,28 @@ def _with_percent(counters: DataFrame) -> DataFrame:
 
 
 def progress_history(lines: DataFrame) -> DataFrame:
-    """A run's counters as they stood at each of its progress lines."""
-    totals = {name: F.col(name) for name in TOTALS} | {"ends": F.expr("int(kind = 'complete')")}
+    """A run's counters as they stood at each of its progress lines, which ``seq`` numbers."""
+    totals = {name: F.col(name) for name in TOTALS}
+    totals |= {"ends": F.expr("int(kind = 'complete')"), "seq": F.lit(1)}
     latest = {name: F.col(name) for name in READINGS}
     counters = running(progress_lines(lines), ["run_id"], F.col("line_no"), totals, latest)
     shown = _with_percent(counters.withColumn("completed", F.col("ends") > 0))
-    return shown.select("run_id", "line_no", "kind", *TOTALS, *READINGS, "percent")
+    return shown.select("run_id", "line_no", "seq", "kind", *TOTALS, *READINGS, "percent")
 
 
 def current_progress(lines: DataFrame) -> DataFrame:
-    """Each run's latest counters. Works on a stream too, whatever order the lines come in."""
-    counters = (
-        progress_lines(lines)
-        .groupBy("run_id")
-        .agg(
-            F.max("line_no").alias("last_line_no"),
-            *(F.expr(f"nvl(sum({name}), 0) AS {name}") for name in TOTALS),
-            *(F.expr(f"max_by({n}, nvl2({n}, line_no, NULL)) AS {n}") for n in READINGS),
-            F.expr("max(kind = 'complete') AS completed"),
-        )
+    """Each run's latest counters."""
+    telling = progress_lines(lines).fillna(0, list(TOTALS))
+    return latest_counters(telling.withColumn("completed", F.col("kind") == "complete"))
+
+
+def latest_counters(stretches: DataFrame) -> DataFrame:
+    """Each run's counters, from those of stretches of its lines that each end at ``line_no``."""
+    counters = stretches.groupBy("run_id").agg(
+        F.max("line_no").alias("last_line_no"),
+        *(F.sum(name).alias(name) for name in TOTALS),
+        *(F.expr(f"max_by({n}, nvl2({n}, line_no, NULL)) AS {n}") for n in READINGS),
+        F.max("completed").alias("completed"),
     )
     shown = _with_percent(counters)
     return shown.select("run_id", "last_line_no", *TOTALS, *READINGS, "percent", "completed")

@@ -57,7 +57,7 @@ def running_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A run stays at 99 percent at most until it announces that it is complete.
     """
-    return progress.progress_history(_lines(spark, data_dir))
+    return progress.progress_history(_lines(spark, data_dir)).drop("seq")
 
 
 def forecast_active_runs(spark: SparkSession, data_dir: str) -> DataFrame:

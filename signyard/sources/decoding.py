@@ -12,8 +12,10 @@ import re
 import zipfile
 import zlib
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from itertools import chain
 from xml.etree import ElementTree
+from xml.parsers import expat
 
 # Each row's number and cells. Row 0 is the header; data rows count from 1.
 Rows = Iterable[tuple[int, list[str]]]
@@ -23,6 +25,13 @@ MAX_WORKBOOK_COLUMNS = 16_384
 # The encodings of CSV files in the order tried, each with its codec.
 CODECS = {"utf-8": "utf-8-sig", "cp1252": "cp1252"}
 
+# The reasons for which a file is unreadable.
+UNDECODABLE = "neither UTF-8 nor Windows-1252"
+UNCLOSED = "ends inside quotes"
+OVERLONG = "a record has more cells than the header"
+HEADLESS = "no header row"
+DAMAGED = "not a complete workbook"
+
 # Lone surrogates cannot occur in decoded text, so they are safe as private markers.
 _END, _BARE_RETURN = "\ud800", "\ud801"
 
@@ -39,63 +48,100 @@ def decode(filename: str, content: bytes, encodings: Iterable[str] = CODECS) ->
     if filename.lower().endswith(WORKBOOK_SUFFIXES):
         return "xlsx", _workbook_rows(content)
     for name in encodings:
-        try:
-            content.decode(CODECS[name])
-        except UnicodeDecodeError:
-            continue
-        return name, _csv_rows(content, CODECS[name])
-    raise Unreadable("neither UTF-8 nor Windows-1252")
+        if is_encoded_in(content, name):
+            return name, _csv_rows(content, CODECS[name])
+    raise Unreadable(UNDECODABLE)
 
 
-def _csv_rows(content: bytes, codec: str) -> Rows:
-    """Python's reader would end a record at a lone carriage return and accept an open quote."""
+def is_encoded_in(content: bytes, encoding: str) -> bool:
+    try:
+        content.decode(encoding)
+    except UnicodeDecodeError:
+        return False
+    return True
+
+
+def csv_records(content: bytes, codec: str) -> Iterator[list[str]]:
+    """Each record's cells. Python's reader would end one at a lone return, or in open quotes."""
     csv.field_size_limit(2**31 - 1)
     lines = io.TextIOWrapper(io.BytesIO(content), codec, newline="\n")
     has_bare_returns = content.count(b"\r") > content.count(b"\r\n")
     if has_bare_returns:
         lines = (re.sub(r"\r(?!\n)", _BARE_RETURN, line) for line in lines)
 
-    width = None
-    for number, cells in enumerate(filter(None, csv.reader(chain(lines, ["\n", _END])))):
+    for cells in filter(None, csv.reader(chain(lines, ["\n", _END]))):
         if cells == [_END]:
             return
-        width = width or len(cells)
-        if len(cells) > width:
-            raise Unreadable("a record has more cells than the header")
-        if has_bare_returns:
-            cells = [cell.replace(_BARE_RETURN, "\r") for cell in cells]
-        yield number, cells
-    raise Unreadable("ends inside quotes")
+        yield [cell.replace(_BARE_RETURN, "\r") for cell in cells] if has_bare_returns else cells
+    raise Unreadable(UNCLOSED)
 
 
-def _workbook_rows(content: bytes) -> Rows:
-    damage = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, OSError)
+@contextmanager
+def refusing_damage() -> Iterator[None]:
+    """Turn whatever a broken workbook raises into ``Unreadable``."""
+    malformed = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, expat.ExpatError)
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as package:
-            yield from _first_sheet(package)
-    except (*damage, LookupError, RuntimeError, ValueError) as error:
-        raise Unreadable("not a complete workbook") from error
+        yield
+    except (*malformed, EOFError, OSError, LookupError, RuntimeError, ValueError) as error:
+        raise Unreadable(DAMAGED) from error
 
 
-def _first_sheet(package: zipfile.ZipFile) -> Rows:
+def first_sheet_members(package: zipfile.ZipFile) -> dict[str, str]:
+    """The members that hold the first tab's rows and any shared strings, by their items' tag."""
     workbook = _related_parts(package, "")["officeDocument"]
     parts = _related_parts(package, workbook)
     tab = ElementTree.fromstring(package.read(workbook)).findall("{*}sheets/{*}sheet")[0]
     [sheet] = (parts[link] for name, link in tab.attrib.items() if name.endswith("}id"))
-    shared = []
-    if "sharedStrings" in parts:
-        shared = [_rich_text(item) for item in _elements(package, parts["sharedStrings"], "si")]
+    return {"row": sheet} | ({"si": parts["sharedStrings"]} if "sharedStrings" in parts else {})
 
-    number = 0
-    for row in _elements(package, sheet, "row"):
-        number = int(row.get("r", number + 1))
-        cells: dict[int, str] = {}
-        column = 0
+
+def sheet_rows(rows: Iterable[ElementTree.Element]) -> Iterator[tuple[int, bool, list[str | int]]]:
+    """Each row's number, whether none was stated yet, and its texts or shared string indexes."""
+    number, is_relative = 0, True
+    for row in rows:
+        number = _whole_number(row.get("r", number + 1))
+        is_relative = is_relative and "r" not in row.attrib
+        cells, column = {}, 0
         for cell in row.iterfind("{*}c"):
             column = _column_number(cell.get("r", "")) or column + 1
-            cells[column] = _cell_text(cell, shared)
-        if cells:
-            yield number - 1, [cells.get(column, "") for column in range(1, max(cells) + 1)]
+            cells[column] = _cell_content(cell)
+        yield number, is_relative, [cells.get(at + 1, "") for at in range(max(cells, default=0))]
+
+
+def elements_named(tag: str, events: Iterable[tuple]) -> Iterator[ElementTree.Element]:
+    """A parser's finished elements of one name, each emptied once it has been used."""
+    for _, element in events:
+        if element.tag.endswith("}" + tag):
+            yield element
+            element.clear()
+
+
+def rich_text(item: ElementTree.Element) -> str:
+    """Plain text, or formatted runs joined; pronunciation hints are not part of it."""
+    return "".join(
+        rich_text(child) if child.tag.endswith("}r") else child.text or ""
+        for child in item
+        if child.tag.endswith(("}t", "}r"))
+    )
+
+
+def _csv_rows(content: bytes, codec: str) -> Rows:
+    width = None
+    for number, cells in enumerate(csv_records(content, codec)):
+        width = width or len(cells)
+        if len(cells) > width:
+            raise Unreadable(OVERLONG)
+        yield number, cells
+
+
+def _workbook_rows(content: bytes) -> Rows:
+    with refusing_damage(), zipfile.ZipFile(io.BytesIO(content)) as package:
+        members, shared = first_sheet_members(package), []
+        if "si" in members:
+            shared = [rich_text(item) for item in _elements(package, members["si"], "si")]
+        for number, _, cells in sheet_rows(_elements(package, members["row"], "row")):
+            if cells:
+                yield number - 1, [c if isinstance(c, str) else shared[c] for c in cells]
 
 
 def _related_parts(package: zipfile.ZipFile, part: str) -> dict[str, str]:
@@ -109,12 +155,14 @@ def _related_parts(package: zipfile.ZipFile, part: str) -> dict[str, str]:
 
 
 def _elements(package: zipfile.ZipFile, member: str, tag: str) -> Iterator[ElementTree.Element]:
-    suffix = "}" + tag
     with package.open(member) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith(suffix):
-                yield element
-                element.clear()
+        yield from elements_named(tag, ElementTree.iterparse(stream))
+
+
+def _whole_number(text: str | int) -> int:
+    if not 0 <= (number := int(text)) < 1 << 32:
+        raise ValueError(f"out of range: {text}")
+    return number
 
 
 def _column_number(address: str) -> int:
@@ -126,19 +174,10 @@ def _column_number(address: str) -> int:
     return number
 
 
-def _cell_text(cell: ElementTree.Element, shared: list[str]) -> str:
+def _cell_content(cell: ElementTree.Element) -> str | int:
     for child in cell:
         if child.tag.endswith("}is"):
-            return _rich_text(child)
+            return rich_text(child)
         if child.tag.endswith("}v") and child.text:
-            return shared[int(child.text)] if cell.get("t") == "s" else child.text
+            return _whole_number(child.text) if cell.get("t") == "s" else child.text
     return ""
-
-
-def _rich_text(item: ElementTree.Element) -> str:
-    """Plain text, or formatted runs joined; pronunciation hints are not part of it."""
-    return "".join(
-        _rich_text(child) if child.tag.endswith("}r") else child.text or ""
-        for child in item
-        if child.tag.endswith(("}t", "}r"))
-    )

@@ -1,16 +1,21 @@
 """Folders on any file system that Spark can reach."""
 
 import json
-from collections.abc import Iterator
-from contextlib import closing
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import closing, contextmanager
+from itertools import batched
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from signyard.session import parallelism
 
+# What is read from files goes back to Spark this many rows at a time, as each may be large.
+ROWS_PER_BATCH = 128
+
 
 class Folder:
     """A thin handle on one path, using the session's own file system settings."""
@@ -71,11 +76,36 @@ class ScratchFolder(Folder):
         self._files.delete(self._path, True)
 
 
+@contextmanager
+def kept_on_failure(spark: SparkSession, path: str) -> Iterator[str]:
+    """A folder that a restart can go on from. If it is new, it goes when the block succeeds."""
+    is_new = not Folder(spark, path).exists()
+    made = ScratchFolder(spark, path, outlives_process=True) if is_new else None
+    yield path
+    if made:
+        made.remove()
+
+
 def file_system(uri: str) -> tuple[fs.FileSystem, str]:
     """A ``Folder.uri`` as PyArrow's file system and path, which also work inside a task."""
     return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
 
 
+def for_each(jobs: DataFrame, do: Callable[[dict], Iterable[dict]], schema: str) -> DataFrame:
+    """The rows that ``do`` gives for each short row that names a piece of work on a file.
+
+    The rows are dealt to all tasks, since their size says nothing about their cost.
+    """
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        made = (row for batch in batches for job in batch.to_pylist() for row in do(job))
+        for rows in batched(made, ROWS_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(rows, columns)
+
+    return jobs.repartition(parallelism(jobs.sparkSession)).mapInArrow(work, schema)
+
+
 def with_contents(listed: DataFrame, uri: str) -> DataFrame:
     """Add the ``content`` of the file at each row's ``path`` in the file system of ``uri``."""
 

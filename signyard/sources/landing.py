@@ -1,28 +1,22 @@
-"""Vendor files as they lie in a landing folder, and single CSV files too large to read whole."""
+"""Vendor files as they lie in a landing folder."""
 
-import posixpath
 import re
+from collections.abc import Iterator
+from functools import partial, reduce
 
-import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from signyard.functions.documents import json_object
-from signyard.sources.folders import Folder, file_system, with_contents
-from signyard.sources.vendor_files import RECORDS_PER_CHUNK, files_named, open_parts
+from signyard.sources.folders import Folder, file_system, for_each, with_contents
+from signyard.sources.vendor_files import files_named, is_large, open_large_files, open_small_files
+from signyard.sources.workspace import materialize
 
 UNKNOWN_VENDOR = 0
 # What Spark and Hadoop leave beside the files that they write.
 _BOOKKEEPING = re.compile(r"_SUCCESS|_PUBLISHED|_FOLLOWED|\..*\.crc")
-# A CSV line whose last cell has opened a quote and not closed it.
-_OPEN_QUOTE = r'\A(?:(?:"(?:[^"]++|"")*+"[^,]*+|[^",][^,]*+|),)*+"(?:[^"]++|"")*+\z'
-_LINES_PER_PART = 8 * RECORDS_PER_CHUNK
-
-
-def _file_id(path: Column) -> Column:
-    """A non-negative id that stays the same from run to run."""
-    return F.shiftrightunsigned(F.xxhash64(path), 1).alias("file_id")
+_ENTRY = "path string, is_file boolean, size long, uploaded_at timestamp"
 
 
 def read_landing(spark: SparkSession, path: str, only: str | None = None) -> DataFrame:
@@ -33,7 +27,51 @@ def read_landing(spark: SparkSession, path: str, only: str | None = None) -> Dat
     used, as it passes over empty files and names that begin with ``_`` or ``.`` without a word.
     """
     uri = Folder(spark, path).uri()
-    landed = spark.createDataFrame(_listing(uri))
+    return with_contents(_landed_files(spark, uri, only), uri).drop("path", "size")
+
+
+def open_landing(
+    spark: SparkSession, path: str, only: str | None = None, with_records: bool = True
+) -> DataFrame:
+    """The chunks of ``read_landing``'s files. Large ones are read by ranges, and never whole."""
+    uri = Folder(spark, path).uri()
+    files = _landed_files(spark, uri, only)
+    large, small = files.where(is_large(F.col("size"))), files.where(~is_large(F.col("size")))
+    chunks = open_small_files(with_contents(small, uri).drop("path", "size"), with_records)
+    if large.isEmpty():
+        return chunks
+    return chunks.unionByName(open_large_files(materialize(large), uri, with_records))
+
+
+def list_files(spark: SparkSession, uri: str) -> DataFrame:
+    """The ``path``, ``size`` and time of every file below a folder.
+
+    Tasks list the folders of one depth side by side, so the driver never holds a name.
+    """
+    files, root = file_system(uri)
+    if files.get_file_info(root).type == fs.FileType.NotFound:
+        raise FileNotFoundError(f"There is nothing at {uri}")
+    folders, levels = spark.range(1).select(F.lit(root).alias("path")), []
+    while not levels or not folders.isEmpty():
+        levels.append(materialize(for_each(folders, partial(_entries, uri), _ENTRY)))
+        folders = levels[-1].where("NOT is_file").select("path")
+    return reduce(DataFrame.union, levels).where("is_file").drop("is_file")
+
+
+def _entries(uri: str, folder: dict) -> Iterator[dict]:
+    files, _ = file_system(uri)
+    found = [files.get_file_info(folder["path"])]
+    if not found[0].is_file:
+        found = files.get_file_info(fs.FileSelector(folder["path"]))
+    for entry in found:
+        is_landed = entry.is_file and not _BOOKKEEPING.fullmatch(entry.base_name)
+        if is_landed or entry.type == fs.FileType.Directory:
+            about = {"size": entry.size, "uploaded_at": entry.mtime}
+            yield {"path": entry.path, "is_file": is_landed, **about}
+
+
+def _landed_files(spark: SparkSession, uri: str, only: str | None) -> DataFrame:
+    landed = list_files(spark, uri)
     is_spec = F.lower("path").endswith(".json")
 
     text = F.col("content").cast("string")
@@ -47,60 +85,10 @@ def read_landing(spark: SparkSession, path: str, only: str | None = None) -> Dat
     vendor = F.regexp_extract("path", "/vendor_id=([0-9]+)/", 1).try_cast("long")
     files = landed.where(~is_spec).join(specs, F.col("path") == F.col("source_path"), "left")
     files = files.select(
-        _file_id(F.col("path")),
+        # A non-negative id that stays the same from run to run.
+        F.shiftrightunsigned(F.xxhash64("path"), 1).alias("file_id"),
         F.coalesce(vendor, F.lit(UNKNOWN_VENDOR)).alias("vendor_id"),
         F.substring_index("path", "/", -1).alias("original_filename"),
-        *("uploaded_at", "mapping_spec", "path"),
-    )
-    return with_contents(files_named(files, only), uri).drop("path")
-
-
-def _listing(uri: str) -> pa.Table:
-    files, root = file_system(uri)
-    found = [files.get_file_info(root)]
-    if not found[0].is_file:
-        found = files.get_file_info(fs.FileSelector(root, recursive=True))
-    landed = [file for file in found if file.is_file and not _BOOKKEEPING.fullmatch(file.base_name)]
-    columns = [file.path for file in landed], [file.mtime for file in landed]
-    schema = pa.schema({"path": pa.string(), "uploaded_at": pa.timestamp("us", "UTC")})
-    return pa.table(list(columns), schema=schema)
-
-
-def open_large_csv(spark: SparkSession, path: str, mapping_spec: str | None = None) -> DataFrame:
-    """One CSV file of any size, split among tasks, as the chunks of ``open_files``.
-
-    Runs of lines go through the same decoder as whole files, in the encoding that fits all of them.
-    ``row_no`` rises in file order but has gaps. The job fails for a file that is unreadable, or
-    that has a line break inside a cell, since it cannot be split at line ends.
-    """
-    lines = spark.read.text(path, lineSep="\n").where(~F.col("value").isin("", "\r"))
-    raw = F.col("value").cast("binary")
-    is_utf8, is_open = lines.agg(
-        F.every(F.is_valid_utf8("value")), F.some(F.decode(raw, "ISO-8859-1").rlike(_OPEN_QUOTE))
-    ).first()
-    if is_utf8 is None:
-        raise ValueError(f"{path} has no header row")
-    if is_open:
-        raise ValueError(f"{path} has a line break inside quotes; clean it as a whole file")
-
-    place = F.monotonically_increasing_id()
-    numbered = lines.select(place.alias("place"), F.concat(raw, F.lit(b"\n")).alias("line"))
-    first_place, header = numbered.agg(F.min("place"), F.min_by("line", "place")).first()
-    body = F.array_join(F.expr("sort_array(collect_list((place, string(line) AS line))).line"), "")
-    parts = (
-        numbered.where(F.col("place") >= first_place)
-        .withColumn("line", F.when(F.col("place") > first_place, F.col("line")))
-        .groupBy(F.expr(f"(place - {first_place}) DIV {_LINES_PER_PART} AS part_no"))
-        .agg(F.concat(F.lit(bytes(header)), body.cast("binary")).alias("content"))
-        .select(
-            _file_id(F.lit(file_system(Folder(spark, path).uri())[1])),
-            F.lit(UNKNOWN_VENDOR).cast("long").alias("vendor_id"),
-            F.lit(posixpath.basename(path)).alias("original_filename"),
-            F.current_timestamp().alias("uploaded_at"),
-            F.lit(mapping_spec).cast("string").alias("mapping_spec"),
-            *("part_no", "content"),
-        )
+        *("uploaded_at", "mapping_spec", "path", "size"),
     )
-    chunks = open_parts(parts, _LINES_PER_PART, ["utf-8" if is_utf8 else "cp1252"])
-    refusal = F.raise_error(F.concat(F.lit(f"{path} is unreadable: "), "unreadable")).cast("string")
-    return chunks.withColumn("unreadable", F.when(F.isnotnull("unreadable"), refusal))
+    return files_named(files, only)

@@ -7,13 +7,13 @@ writes to an output at a time; ``superseded`` tells an operator which folders ca
 """
 
 import logging
-from collections.abc import Collection, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from signyard.sources.folders import Folder, ScratchFolder
+from signyard.sources.folders import Folder, kept_on_failure
+from signyard.sources.tables import no_rows
 
 MARKER = "_PUBLISHED"
 # Set in a folder once the next is begun. While the last one lacks it, no new listing is needed.
@@ -28,7 +28,7 @@ def save_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
-class _NumberedFolders:
+class NumberedFolders:
     """Folders named ``<number>-<label>`` below one path."""
 
     def __init__(self, spark: SparkSession, path: str):
@@ -38,16 +38,10 @@ class _NumberedFolders:
         self._listed: list[str] = []
         self._published: set[str] = set()
 
-    @contextmanager
-    def receipts(self) -> Iterator[str]:
+    def saved_replies(self) -> AbstractContextManager[str]:
         """A folder for the service replies behind the next write; it outlasts a failed attempt."""
         _, newest = next(self._newest_first(), (None, "start"))
-        path = f"{self.path}/_receipts-after-{newest.rpartition('/')[2]}"
-        is_new = not Folder(self.spark, path).exists()
-        made = ScratchFolder(self.spark, path, outlives_process=True) if is_new else None
-        yield path
-        if made:
-            made.remove()
+        return kept_on_failure(self.spark, f"{self.path}/replies-after-{newest.rpartition('/')[2]}")
 
     def _names(self) -> list[str]:
         if not self._listed or self._folder.holds(f"{self._listed[-1]}/{FOLLOWED}"):
@@ -65,11 +59,6 @@ class _NumberedFolders:
         folders = (f"{self.path}/{name}" for name in self._names())
         return [folder for folder in folders if path and folder < path]
 
-    def _read(self, schema: str, folders: Collection[str]) -> DataFrame:
-        if folders:
-            return self.spark.read.schema(schema).parquet(*folders)
-        return self.spark.range(0).selectExpr(f"inline(CAST(NULL AS array<struct<{schema}>>))")
-
     @contextmanager
     def _draft(self, label: str) -> Iterator[str]:
         last = self._listed[-1] if self._names() else None
@@ -83,7 +72,7 @@ class _NumberedFolders:
         log.info("Published %s/%s", self.path, name)
 
 
-class Published(_NumberedFolders):
+class Published(NumberedFolders):
     """An output of which only the newest edition counts."""
 
     def current(self) -> str | None:
@@ -123,7 +112,7 @@ class Published(_NumberedFolders):
         return self.spark.read.parquet(f"{folder}/{part}")
 
 
-class Journal(_NumberedFolders):
+class Journal(NumberedFolders):
     """An output that grows by labelled parts. Writing a label again replaces that part."""
 
     def __init__(self, spark: SparkSession, path: str, schema: str):
@@ -139,98 +128,11 @@ class Journal(_NumberedFolders):
         """The labels of the parts written so far."""
         return {label for label, _ in self._newest_first()}
 
-    def newest(self, label: str) -> DataFrame | None:
-        """The part written last, if it bears this label."""
-        found, path = next(self._newest_first(), (None, None))
-        return self.spark.read.schema(self.schema).parquet(path) if found == label else None
-
     def read(self) -> DataFrame:
         """All parts; no rows if there are none yet."""
         parts: dict[str, str] = {}
         for label, path in self._newest_first():
             parts.setdefault(label, path)
-        return self._read(self.schema, parts.values())
-
-
-class KeyedTable(_NumberedFolders):
-    """A table with one row per key, updated at the cost of the changed rows.
-
-    Changes are written beside the last full copy and merged on reading. Every ``compact_after``
-    of them are merged into one, and into a new full copy only once they amount to an eighth of it.
-    Repeating an upsert changes nothing, so a replayed micro-batch is harmless.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        keys: Sequence[str],
-        compact_after: int = 32,
-    ):
-        super().__init__(spark, path)
-        self.schema = schema
-        self.keys = list(keys)
-        self.compact_after = compact_after
-
-    def exists(self) -> bool:
-        return next(self._newest_first(), None) is not None
-
-    def seed(self, rows: DataFrame) -> None:
-        """Start from a copy of these rows, unless the table already exists."""
-        if not self.exists():
-            self.replace(rows)
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Publish rows as the whole table and return them as written."""
-        with self._draft("full") as folder:
-            return save_table(rows, folder)
-
-    def upsert(self, rows: DataFrame) -> DataFrame:
-        """Insert or replace whole rows, with distinct, non-null keys; return them as written."""
-        with self._draft("changes") as folder:
-            written = save_table(rows, folder)
-        full, changes = self._live_folders()
-        if len(changes) >= self.compact_after:
-            if 8 * self._size(changes) >= self._size(full):
-                self.replace(self.read())
-            else:
-                with self._draft("merged") as folder:
-                    self._newest_rows(changes).write.parquet(folder)
-        return written
-
-    def read(self) -> DataFrame:
-        """The newest row of every key."""
-        full, changes = self._live_folders()
-        copy = self._read(self.schema, full)
-        if not changes:
-            return copy
-        untouched = copy.join(self._read(self.schema, changes), self.keys, "left_anti")
-        return self._newest_rows(changes).unionByName(untouched)
-
-    def superseded(self) -> list[str]:
-        """The folders that no new reader will open."""
-        full, changes = self._live_folders()
-        older = self._older_than(max(full + changes, default=None))
-        return [folder for folder in older if folder not in full + changes]
-
-    def _newest_rows(self, changes: list[str]) -> DataFrame:
-        changed = self._read(self.schema, changes)
-        if len(changes) == 1:
-            return changed
-        newest = F.max_by(F.struct(*changed.columns), "_metadata.file_path").alias("row")
-        return changed.groupBy(*self.keys).agg(newest).select("row.*")
-
-    def _size(self, folders: list[str]) -> int:
-        return sum(Folder(self.spark, folder).size() for folder in folders)
-
-    def _live_folders(self) -> tuple[list[str], list[str]]:
-        """The last full copy, if any, and the changes since that no later folder has merged."""
-        changes, is_merged = [], False
-        for label, path in self._newest_first():
-            if label == "full":
-                return [path], changes
-            if not is_merged:
-                changes.append(path)
-                is_merged = label == "merged"
-        return [], changes
+        if not parts:
+            return no_rows(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*parts.values())

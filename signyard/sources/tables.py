@@ -109,6 +109,17 @@ def stream_table(
     return reader.option("maxBytesPerTrigger", max_bytes_per_trigger).parquet(path)
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table, made without a Python worker."""
+    return spark.range(0).selectExpr(f"inline(CAST(NULL AS array<struct<{schema}>>))")
+
+
+def source_sizes(table: DataFrame) -> list[int]:
+    """The bytes of each source that a table is computed from; huge where Spark cannot tell."""
+    sources = table._jdf.queryExecution().analyzed().collectLeaves()
+    return [int(sources.apply(at).computeStats().sizeInBytes()) for at in range(sources.size())]
+
+
 def require_columns(present: Collection[str], required: Collection[str], purpose: str) -> None:
     """Refuse input that lacks columns a job cannot do without."""
     missing = [name for name in required if name not in present]

@@ -2,11 +2,13 @@
 
 ``open_files`` turns a table of file bytes into chunks: each holds a file's own columns, its
 headers and a run of its records. A layout is thus resolved once per chunk and applied to the
-records in place, with no join on the file id that one huge file could skew.
+records in place, with no join on the file id that one huge file could skew. A file that
+fits one range is decoded in one go, and a larger one by many tasks, with the same result.
 """
 
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from functools import partial
+from functools import partial, reduce
 from itertools import batched, chain, islice, repeat
 
 import pyarrow as pa
@@ -16,8 +18,15 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from signyard.functions.text import WHITE_SPACE
+from signyard.operators.groups import salted_lookup
 from signyard.session import parallelism
+from signyard.sources import decoding
+from signyard.sources.csv_ranges import csv_runs
 from signyard.sources.decoding import CODECS, WORKBOOK_SUFFIXES, Rows, Unreadable, decode
+from signyard.sources.folders import ROWS_PER_BATCH, Folder, file_system
+from signyard.sources.runs import ROWS_PER_RUN, numbered_runs
+from signyard.sources.workbook_parts import workbook_runs
+from signyard.sources.workspace import materialize, scratch_folder
 
 # Cell texts that mean "no value".
 MISSING_TOKENS = frozenset(
@@ -43,9 +52,9 @@ MISSING_TOKENS = frozenset(
         "null",
     ]
 )
-# Spark reads stored rows thousands at a time, so a chunk must stay at tens of kilobytes.
-RECORDS_PER_CHUNK = 250
-CHUNKS_PER_BATCH = 128
+# The bytes of CSV or XML that a task decodes at once, and how far a workbook's XML is deflated.
+RANGE_BYTES = 4 << 20
+USUAL_DEFLATION = 8
 # A file with fewer rows than this stays in memory while it is checked.
 ROWS_HELD = 20_000
 
@@ -69,6 +78,11 @@ def is_workbook(filename: str = "original_filename") -> Column:
     return F.lower(suffix).isin(*WORKBOOK_SUFFIXES)
 
 
+def is_large(size: Column) -> Column:
+    """True for the files of this many bytes that are worth more than one task."""
+    return (size.cast("long") * F.when(is_workbook(), USUAL_DEFLATION).otherwise(1)) > RANGE_BYTES
+
+
 def files_named(files: DataFrame, name: str | None) -> DataFrame:
     """The files of one name, of which there must be some; all files if no name is given."""
     if name is None:
@@ -86,6 +100,39 @@ def open_files(files: DataFrame, with_records: bool = True) -> DataFrame:
     Records without any value are dropped, but keep their place in ``row_no``. Without
     ``with_records`` there is exactly one row per file.
     """
+    is_split = is_large(F.octet_length("content"))
+    if files.where(is_split).isEmpty():
+        return open_small_files(files, with_records)
+    uri = Folder(files.sparkSession, scratch_folder(files.sparkSession, "contents")).uri()
+    large = open_large_files(materialize(_set_down(files.where(is_split), uri)), uri, with_records)
+    return open_small_files(files.where(~is_split), with_records).unionByName(large)
+
+
+def open_large_files(files: DataFrame, uri: str, with_records: bool = True) -> DataFrame:
+    """``open_files`` by many tasks, for one or more files with a ``size`` and a ``path``."""
+    readers = [(csv_runs, files.where(~is_workbook())), (workbook_runs, files.where(is_workbook()))]
+    runs = (read(own, uri, RANGE_BYTES) for read, own in readers if not own.isEmpty())
+    numbered = numbered_runs(materialize(reduce(DataFrame.unionByName, runs)))
+
+    def as_record(row: Column) -> Column:
+        cells = F.transform(row["cells"], lambda c: F.when(~c.isin(*sorted(MISSING_TOKENS)), c))
+        return row.withField("cells", cells)
+
+    is_record = "r.row_no <> 0 AND exists(r.cells, cell -> cell IS NOT NULL)"
+    chunks = numbered.withColumn("records", F.transform("rows", as_record))
+    chunks = chunks.withColumn("records", F.expr(f"filter(records, r -> {is_record})"))
+    described = materialize(files.drop("path", "size").join(_file_facts(files, chunks), "file_id"))
+    no_records = F.array().cast(chunks.schema["records"].dataType)
+    firsts = described.withColumns({"chunk_no": F.lit(0), "records": no_records})
+    if not with_records:
+        return firsts
+    rest = chunks.select("file_id", "chunk_no", "records")
+    sound = described.where("unreadable IS NULL")
+    return firsts.unionByName(salted_lookup(rest, sound, ["file_id"], ["chunk_no"], "inner"))
+
+
+def open_small_files(files: DataFrame, with_records: bool = True) -> DataFrame:
+    """``open_files`` with each file in one task."""
     tasks = parallelism(files.sparkSession)
     if files.rdd.getNumPartitions() <= tasks:
         # Decoding costs far more than moving the bytes, so a few uneven splits are dealt out anew.
@@ -107,6 +154,44 @@ def open_parts(parts: DataFrame, rows_per_part: int, encodings: Sequence[str]) -
     return _opened(dealt, True, encodings, as_csv=True).withColumns(moved).drop("part_no")
 
 
+def _set_down(files: DataFrame, uri: str) -> DataFrame:
+    """Put each ``content`` into a file in a shared folder, of which tasks can read ranges."""
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, folder = file_system(uri)
+        for batch in batches:
+            paths = [f"{folder}/{uuid.uuid4().hex}" for _ in range(len(batch))]
+            for path, content in zip(paths, batch["content"]):
+                with system.open_output_stream(path) as out:
+                    out.write(content.as_buffer())
+            yield batch.drop_columns("content").append_column("path", paths)
+
+    sized = files.withColumn("size", F.octet_length("content").cast("long"))
+    return sized.mapInArrow(write, sized.drop("content").withColumn("path", F.lit("")).schema)
+
+
+def _file_facts(files: DataFrame, chunks: DataFrame) -> DataFrame:
+    """What ``_describe`` tells of a whole file, from the chunks of each large one, if any."""
+    header = "try_element_at(filter(rows, r -> r.row_no = 0 AND size(r.cells) > 0), -1).cells"
+    filled = "aggregate(records, 0L, (n, r) -> n + size(array_compact(r.cells)))"
+    seen = chunks.withColumn("header", F.expr(header)).groupBy("file_id").agg(
+        F.expr("max(unreadable) AS damage"),
+        F.expr("max(read_as) AS read_as"),
+        F.expr("max_by(header, nvl2(header, chunk_no, NULL)) AS headers"),
+        F.expr("sum(array_size(records)) AS record_count"),
+        F.expr(f"sum({filled}) AS filled_cells"),
+        F.expr("max(array_max(transform(rows, r -> size(r.cells)))) AS widest"),
+    )
+    seen = files.select("file_id").join(seen, "file_id", "left")
+    is_overlong = F.expr("read_as <> 'xlsx' AND widest > size(headers)")
+    misfit = F.when(F.isnull("headers"), decoding.HEADLESS).when(is_overlong, decoding.OVERLONG)
+    stripped = F.transform("headers", lambda header: F.btrim(header, F.lit(WHITE_SPACE)))
+    judged = seen.withColumns({"unreadable": F.coalesce("damage", misfit), "headers": stripped})
+    facts = ("read_as", "headers", "record_count", "filled_cells")
+    if_readable = (F.when(F.isnull("unreadable"), F.col(name)).alias(name) for name in facts)
+    return judged.select("file_id", "unreadable", *if_readable)
+
+
 def _opened(
     files: DataFrame, with_records: bool, encodings: Sequence[str], as_csv: bool = False
 ) -> DataFrame:
@@ -124,7 +209,7 @@ def _opened(
                 for index, decoded in enumerate(readings)
                 for chunk in _chunks(decoded, with_records)
             )
-            for group in batched(found, CHUNKS_PER_BATCH):
+            for group in batched(found, ROWS_PER_BATCH):
                 indexes, chunks = map(list, zip(*group))
                 own = batch.drop_columns("content").take(indexes)
                 opened = pa.RecordBatch.from_pylist(chunks, _CHUNK)
@@ -145,7 +230,7 @@ def _chunks(decoded: Callable[[], tuple[str, Rows]], with_records: bool) -> Iter
     runs = [()]
     if with_records and facts["record_count"]:
         again = held if len(held) < ROWS_HELD else decoded()[1]
-        runs = batched(_records(again), RECORDS_PER_CHUNK)
+        runs = batched(_records(again), ROWS_PER_RUN)
     for chunk_no, run in enumerate(runs):
         yield {**facts, "chunk_no": chunk_no, "records": run}
 
@@ -159,7 +244,7 @@ def _describe(rows: Rows) -> dict:
             record_count += 1
             filled_cells += filled
     if headers is None:
-        raise Unreadable("no header row")
+        raise Unreadable(decoding.HEADLESS)
     return {"headers": headers, "record_count": record_count, "filled_cells": filled_cells}
 
 

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from signyard.plans.links.sync import site_links, with_links
 from signyard.plans.profiles.store import LINK_COLUMNS, ProfileStore
-from signyard.sources.published import KeyedTable
+from signyard.sources.keyed import KeyedTable
 from signyard.sources.workspace import materialize, run_together
 from signyard.streaming.runner import start_stream
 
@@ -23,7 +23,10 @@ class LinkSyncStream:
     def start(
         self, listings: DataFrame, store: ProfileStore, interval: str | None = None
     ) -> StreamingQuery:
-        """Sync a stream of listings. The state holds each site's best links so far."""
+        """Sync a stream of listings. The state holds each site's best links so far.
+
+        A micro-batch reads only those partitions of the store in which its sites lie.
+        """
 
         def link_batch(changed: DataFrame, _: int) -> None:
             links = materialize(changed)

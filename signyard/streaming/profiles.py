@@ -7,26 +7,29 @@ from pyspark.sql.streaming import StreamingQuery
 from signyard.functions.times import stamp
 from signyard.operators.calls import CallPolicy, Service
 from signyard.plans.profiles.batches import plan_batches, profile_input, to_requests
+from signyard.plans.profiles.live import BatchKeeper, settle
 from signyard.plans.profiles.replies import CALL, site_answers, with_answers
 from signyard.plans.profiles.results import planned_outcomes
 from signyard.plans.profiles.services import PROFILE_POLICY, send_batches
 from signyard.plans.profiles.store import ARRIVAL_ORDER, ProfileStore, last_successes
-from signyard.sources.published import Journal
-from signyard.sources.workspace import materialize
-from signyard.streaming.runner import start_stream
+from signyard.sources.folders import Folder, kept_on_failure
+from signyard.sources.tables import no_rows
+from signyard.sources.workspace import materialize, run_together
+from signyard.streaming.runner import QueuedStream, start_bounded_stream, start_stream
 
 RESULT_SCHEMA = (
     "row_id bigint, sheet_id bigint, billboard_id string, status string, error string, "
-    "title string, profile string, computed_at timestamp"
+    "title string, profile string, computed_at timestamp, micro_batch bigint"
 )
+ROWS_PER_MICRO_BATCH = 160_000
 
 
 class EnrichmentStream:
     """Sends arriving inventory to the profile service and keeps one result for every row."""
 
     def __init__(self, spark: SparkSession, out_dir: str):
-        self.out_dir = out_dir
-        self._results = Journal(spark, f"{out_dir}/results", RESULT_SCHEMA)
+        self.spark, self.out_dir = spark, out_dir
+        self._results_dir = f"{out_dir}/results"
 
     def start(
         self,
@@ -36,30 +39,48 @@ class EnrichmentStream:
         skip: DataFrame | None = None,
         policy: CallPolicy = PROFILE_POLICY,
         interval: str | None = None,
-    ) -> StreamingQuery:
+        max_rows: int = ROWS_PER_MICRO_BATCH,
+    ) -> QueuedStream:
         """Enrich a stream of inventory, leaving out the sites whose id is in ``skip``.
 
-        Replies are saved as they come, and results before the store is touched. A replayed
-        micro-batch finds them and repeats only the calls that were in flight.
+        Each profile is stored as soon as it is answered, and results are appended after at most
+        ``max_rows``. A replayed micro-batch finds its saved replies, repeats only the calls that
+        were in flight, and appends only the results that are missing.
         """
+        may_be_replay = Folder(self.spark, self._results_dir).exists()
 
         def enrich_batch(sites: DataFrame, batch_id: int) -> None:
-            label = f"batch{batch_id}"
-            results = self._results.newest(label)
-            if results is None:
-                plan = materialize(plan_batches(sites, skip))
-                with self._results.receipts() as receipts:
-                    sent = send_batches(to_requests(plan, f"{label}-"), service, policy, receipts)
-                    outcomes = planned_outcomes(plan, sent).withColumn("computed_at", stamp(None))
-                    results = self._results.append(outcomes, label)
-            order = ["sheet_id", "row_id"]
-            store.profiles.upsert(last_successes(results, order, F.col("computed_at")))
+            nonlocal may_be_replay
+            done = self.results().where(F.col("micro_batch") == batch_id) if may_be_replay else None
+            may_be_replay, replies_dir = False, f"{self.out_dir}/replies/{batch_id}"
+            # The replies are given up last, so results without them mean that all was finished.
+            if not (done is None or Folder(self.spark, replies_dir).exists() or done.isEmpty()):
+                return
+            plan, keeper = materialize(plan_batches(sites, skip)), BatchKeeper(store)
+            with kept_on_failure(self.spark, replies_dir):
+                requests = to_requests(plan, f"batch{batch_id}-")
+                sent = send_batches(requests, service, policy, replies_dir, watcher=keeper)
+                finished = materialize(sent)
+                run_together(
+                    sites.sparkSession,
+                    lambda: self._append(planned_outcomes(plan, finished), batch_id, done),
+                    lambda: settle(store, finished),
+                )
 
-        return start_stream(profile_input(inventory), enrich_batch, self.out_dir, interval)
+        sites = profile_input(inventory)
+        return start_bounded_stream(sites, enrich_batch, self.out_dir, max_rows, interval)
 
     def results(self) -> DataFrame:
-        """The outcome of every row handled so far."""
-        return self._results.read()
+        """The outcome of every row handled so far, from one plain Parquet table."""
+        if not Folder(self.spark, self._results_dir).exists():
+            return no_rows(self.spark, RESULT_SCHEMA)
+        return self.spark.read.schema(RESULT_SCHEMA).parquet(self._results_dir)
+
+    def _append(self, outcomes: DataFrame, batch_id: int, done: DataFrame | None) -> None:
+        if done is not None:
+            outcomes = outcomes.join(done, ["sheet_id", "row_id"], "left_anti")
+        origin = {"computed_at": stamp(None), "micro_batch": F.lit(batch_id).cast("long")}
+        outcomes.withColumns(origin).write.mode("append").parquet(self._results_dir)
 
 
 def start_reply_upserts(

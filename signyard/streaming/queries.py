@@ -13,12 +13,12 @@ from signyard.plans.profiles.queries import policy_for, store_copy
 from signyard.plans.profiles.rehearsal import dry_run_service
 from signyard.plans.profiles.store import LINK_COLUMNS, stored_title
 from signyard.plans.runs.issues import hourly_issue_counts
-from signyard.plans.runs.progress import current_progress
 from signyard.sources.tables import read_table, stream_table
 from signyard.sources.workspace import new_folder
 from signyard.streaming.files import FileCleaningStream
 from signyard.streaming.links import LinkSyncStream
 from signyard.streaming.profiles import EnrichmentStream, start_reply_upserts
+from signyard.streaming.progress import ProgressStream
 from signyard.streaming.runner import keep_current
 
 
@@ -67,7 +67,7 @@ def enrich_arriving_inventory(
         skip=read_table(spark, data_dir, "profile_store"),
         policy=policy_for(spark, service),
     ).awaitTermination()
-    return job.results().drop("profile", "computed_at")
+    return job.results().drop("profile", "computed_at", "micro_batch")
 
 
 def stream_profile_enrichment(
@@ -118,8 +118,9 @@ def stream_live_progress(
 
     A row for each run, equal to its last row in ``running_progress``.
     """
-    counters = current_progress(stream_table(spark, data_dir, "log_lines"))
-    return _caught_up(counters, ["run_id"], out_dir or new_folder(spark, "progress-stream"))
+    job = ProgressStream(spark, out_dir or new_folder(spark, "progress-stream"))
+    job.start(stream_table(spark, data_dir, "log_lines")).awaitTermination()
+    return job.counters()
 
 
 def stream_issue_counts(

@@ -1,13 +1,41 @@
 """Starting streams that hand each micro-batch to a function."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from signyard.sources.published import KeyedTable
+from signyard.sources.keyed import KeyedTable
 from signyard.sources.workspace import scratch_scope
 
+# The rows of a bounded micro-batch come from at most this many queued files.
+FILES_PER_BATCH = 16
+
+
+class QueuedStream(NamedTuple):
+    """The stream that fills a queue and the one that works it off, to be handled as one."""
+
+    intake: StreamingQuery
+    work: StreamingQuery
+
+    def processAllAvailable(self) -> None:
+        for query in self:
+            query.processAllAvailable()
+
+    def awaitTermination(self) -> None:
+        """Wait until the work ends. If either stream fails, stop the other and raise."""
+        try:
+            while not self.work.awaitTermination(1):
+                if failure := self.intake.exception():
+                    raise failure
+        finally:
+            self.stop()
+
+    def stop(self) -> None:
+        for query in self:
+            query.stop()
+
 
 def start_stream(
     changes: DataFrame,
@@ -26,16 +54,45 @@ def start_stream(
         with scratch_scope():
             handle(batch, batch_id)
 
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         changes.writeStream.outputMode("update")
         .foreachBatch(handle_and_tidy)
         .option("checkpointLocation", f"{out_dir}/stream_checkpoint")
-        .trigger(**trigger)
+        .trigger(**_trigger(interval))
         .start()
     )
 
 
+def start_bounded_stream(
+    arrivals: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    out_dir: str,
+    max_rows: int,
+    interval: str | None = None,
+) -> QueuedStream:
+    """``start_stream`` with at most ``max_rows`` in a micro-batch, however large a file arrives.
+
+    A file source takes whole files only. So Spark's file sink first copies the arrivals, exactly
+    once, into a queue of short files, of which a micro-batch takes a fixed number.
+    """
+    queue, files = f"{out_dir}/queue", min(FILES_PER_BATCH, max_rows)
+    intake = (
+        arrivals.writeStream.option("maxRecordsPerFile", max_rows // files)
+        .option("checkpointLocation", f"{out_dir}/queue_checkpoint")
+        .trigger(**_trigger(interval))
+        .start(queue, "parquet")
+    )
+    try:
+        if interval is None:
+            intake.awaitTermination()
+        reader = arrivals.sparkSession.readStream.option("maxFilesPerTrigger", files)
+        queued = reader.schema(arrivals.schema).parquet(queue)
+        return QueuedStream(intake, start_stream(queued, handle, out_dir, interval))
+    except BaseException:
+        intake.stop()
+        raise
+
+
 def keep_current(
     aggregate: DataFrame, keys: list[str], out_dir: str, interval: str | None = None
 ) -> tuple[StreamingQuery, KeyedTable]:
@@ -47,3 +104,7 @@ def keep_current(
     schema = ", ".join(f"{name} {kind}" for name, kind in aggregate.dtypes)
     table = KeyedTable(aggregate.sparkSession, f"{out_dir}/current", schema, keys)
     return start_stream(aggregate, lambda rows, _: table.upsert(rows), out_dir, interval), table
+
+
+def _trigger(interval: str | None) -> dict:
+    return {"processingTime": interval} if interval else {"availableNow": True}

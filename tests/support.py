@@ -4,9 +4,11 @@ import csv
 import json
 import math
 import os
+import time
 import uuid
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -157,6 +159,39 @@ def dying_at(service: Service, **fatal: object) -> Service:
     return Service(call, service.prepare)
 
 
+def looking_in(
+    folder: Path, service: Service, job: Callable, look: Callable, **moment: object
+) -> tuple:
+    """Run ``job`` with the service, and ``look`` while it holds a request that has these values.
+
+    Returns what was seen, and the job's result.
+    """
+    inner, arrived, released = service.call, folder / "arrived", folder / "released"
+
+    def call(request: dict, attempt: int) -> tuple:
+        if moment.items() <= request.items():
+            arrived.touch()
+            while not released.exists():
+                time.sleep(0.02)
+        return inner(request, attempt)
+
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(job, Service(call, service.prepare))
+        try:
+            while not (arrived.exists() or running.done()):
+                time.sleep(0.02)
+            seen = look() if arrived.exists() else None
+        finally:
+            released.touch()
+        return seen, running.result()
+
+
+def positioned_sites(count: int) -> list[dict]:
+    """One sheet of sites that the dry-run service accepts."""
+    site = {"sheet_id": 1, "lat": 1.0, "lon": 2.0}
+    return [{"row_id": number, "billboard_id": str(number), **site} for number in range(count)]
+
+
 class CallLog:
     """Notes, in a folder that the executors share, every call that a service receives."""
 

@@ -33,7 +33,7 @@ def test_points_are_resolved_once_and_failures_are_remembered(spark, tmp_path):
 
     for origin in ("resolved", "cached"):
         cache = AddressCache(spark, tmp_path / "cache")
-        table = cache.refresh(sites, geocoder, CallPolicy(delay_seconds=0), wave_points=3)
+        table = cache.refresh(sites, geocoder, CallPolicy(delay_seconds=0))
         assert values(table, "lat", "origin", "calls", "formatted") == {
             lat: (origin, calls[lat] * (origin == "resolved"), addresses[lat]) for lat in calls
         }
@@ -45,10 +45,10 @@ def test_an_interrupted_refresh_repeats_only_the_lookup_in_flight(spark, tmp_pat
     sites = frame(spark, "lat double, lon double", ({"lat": lat, "lon": 7} for lat in range(40)))
     geocoder = Service(lambda *_: Reply(404, None))
     with pytest.raises(Py4JJavaError):
-        cache.refresh(sites, log.watching(dying_at(geocoder, lat=30), "lat"), ONE_LANE, 20)
-    assert cache.read().count() == 20
-    assert cache.refresh(sites, log.watching(geocoder, "lat"), ONE_LANE, 20).count() == 40
-    assert log.repeated() == [[30]]
+        cache.refresh(sites, log.watching(dying_at(geocoder, lat=17), "lat"), ONE_LANE)
+    assert 1 < len({lat for [lat] in log.calls()}) < 40
+    assert cache.refresh(sites, log.watching(geocoder, "lat"), ONE_LANE).count() == 40
+    assert log.repeated() == [[17]]
 
 
 def test_http_services_pass_on_status_and_body(monkeypatch):

@@ -4,16 +4,14 @@ import json
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PySparkException
 
 from signyard.cli import main
 from signyard.jobs import named_jobs
 from signyard.plans.profiles.store import ProfileStore
-from signyard.sources import csv_tables
-from signyard.sources.landing import open_large_csv, read_landing
+from signyard.sources import csv_tables, vendor_files
+from signyard.sources.landing import read_landing
 from signyard.sources.published import Published
 from signyard.sources.tables import table_path
-from signyard.sources.vendor_files import filled_cells, open_files
 from tests.support import csv_rows, deliver, sample_dir, sample_rows, sql_rows, values
 
 HEADERS = {
@@ -68,7 +66,7 @@ def test_the_stages_feed_each_other(spark, tmp_path, landing):
     assert saved == {"Hoarding": 1, "Gantry": 2}
     assert [row["category_id"] for row in published_csv(spark, tmp_path / "list")] == ["c"] * 2500
 
-    rehearsal = ("--rehearse", "--wave-batches", 200, "--store", tmp_path / "real")
+    rehearsal = ("--rehearse", "--spread", "--store", tmp_path / "real")
     assert run("profile", sheets, *rehearsal, "--out", tmp_path / "profile") == 0
     assert not (tmp_path / "real").exists()
 
@@ -123,30 +121,6 @@ def test_a_file_written_in_parts_is_still_one_sheet(spark, tmp_path, landing, mo
     assert {(row.sheet_id, row.exported) for row in listings} == {(listings[0].sheet_id, False)}
 
 
-@pytest.mark.parametrize("encoding", ["utf-8-sig", "cp1252"])
-def test_both_csv_readers_give_the_same_cells(spark, configure, tmp_path, encoding):
-    configure({"spark.sql.files.maxPartitionBytes": "10k", "spark.sql.files.openCostInBytes": "1"})
-    odd = ["", "Café,€", '5" pole,"a ""b"", c"', "x\ry,N/A", " ", ",", "short"]
-    lines = ["", '" Île ",b', "Ã©,alone valid as UTF-8", *map(str, range(9000)), *odd]
-    (tmp_path / "a.csv").write_bytes("\r\n".join(lines).encode(encoding))
-    readings = open_files(read_landing(spark, tmp_path)), open_large_csv(spark, f"{tmp_path}/a.csv")
-    whole, split = (
-        filled_cells(chunks).orderBy("row_no", "col_no").drop("row_no").collect()
-        for chunks in readings
-    )
-    assert split == whole and len(whole) == 9009
-
-
-@pytest.mark.parametrize(
-    ("record", "reason"),
-    [(b'1,"two\nlines",c', "line break"), (b"3,a,b,,extra", "more cells"), (b"\x81", "neither")],
-)
-def test_the_large_reader_refuses_what_it_cannot_read(spark, tmp_path, record, reason):
-    (tmp_path / "a.csv").write_bytes(b"a,b,c\n" + record)
-    with pytest.raises((ValueError, PySparkException), match=reason):
-        open_large_csv(spark, f"{tmp_path}/a.csv").collect()
-
-
 def test_a_drafted_spec_can_be_used_as_it_is(spark, tmp_path, landing):
     (landing / "new.csv").write_text("Code,Coords,Photo\nN1,\"77.6, 12.9\",p.jpg")
     fields = table_path(sample_dir("sf0.001"), "target_fields")
@@ -161,19 +135,14 @@ def test_a_drafted_spec_can_be_used_as_it_is(spark, tmp_path, landing):
     assert (site["billboard_id"], site["lat"], site["image_urls"]) == ("N1", "12.9", "p.jpg")
 
 
-def test_a_split_file_is_cleaned_like_a_whole_one(spark, configure, tmp_path, landing):
-    assert run("clean", landing, "--only", "june sites.csv", "--out", tmp_path / "whole") == 0
-    configure({"spark.sql.files.maxPartitionBytes": "10k", "spark.sql.files.openCostInBytes": "1"})
-    in_splits = ("clean", landing / "june sites.csv", "--large-csv-spec", landing / "spec.json")
-    assert run(*in_splits, "--out", tmp_path / "split") == 0
+def test_a_split_file_is_cleaned_like_a_whole_one(spark, monkeypatch, tmp_path, landing):
+    clean = ("clean", landing, "--only", "june sites.csv", "--out")
+    assert run(*clean, tmp_path / "whole") == 0
+    monkeypatch.setattr(vendor_files, "RANGE_BYTES", 10_000)
+    assert run(*clean, tmp_path / "split") == 0
     whole, split = (published_csv(spark, tmp_path / name) for name in ("whole", "split"))
     assert sorted(split, key=str) == sorted(whole, key=str)
 
-    with (landing / "june sites.csv").open("a") as stream:
-        stream.write("\na,b,c,d,e,surplus")
-    with pytest.raises(PySparkException, match="more cells"):
-        run(*in_splits, "--out", tmp_path / "split")
-
 
 def test_named_jobs_are_listed_and_run(spark, tmp_path, capsys):
     assert run("jobs") == 0

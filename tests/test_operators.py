@@ -1,6 +1,7 @@
 """The skew-safe operators against brute force, on data with one dominant group."""
 
 import itertools
+import os
 import random
 import statistics
 import uuid
@@ -9,12 +10,13 @@ from functools import cache
 from types import SimpleNamespace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from signyard.functions.sphere import to_point
 from signyard.operators import calls, groups, ordered
-from signyard.operators.calls import CallPolicy, Halt, Reply, Service, call_service
+from signyard.operators.calls import CallPolicy, Chain, Reply, Service, call_service
 from signyard.operators.components import connected_components
 from signyard.operators.medians import exact_medians
 from signyard.operators.proximity import chained_groups, nearest
@@ -84,6 +86,14 @@ def test_salting_changes_no_result(spark, how):
     assert sorted((row["id"], row.get("name")) for row in joined) == expected
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_a_lookup_keeps_columns_that_are_named_like_its_helpers(spark):
+    rows = spark.range(30).selectExpr("id", "0 AS key", "'a' AS _salt", "'b' AS _LOOKUP_key")
+    table = spark.range(1).selectExpr("0 AS key", "'c' AS name")
+    joined = groups.salted_lookup(rows, table, ["key"], ["id"])
+    assert sorted(map(tuple, joined.collect())) == [(n, 0, "a", "b", "c") for n in range(30)]
+
+
 @pytest.mark.parametrize("inclusive", [True, False])
 def test_running_values_carry_across_blocks(spark, inclusive):
     draw = random.Random(1)
@@ -223,7 +233,7 @@ def test_calls_are_retried_within_bounds(spark):
         return Reply(200, str(TaskContext.get().partitionId()))
 
     policy = CallPolicy(delay_seconds=0, concurrency=2)
-    sent = call_service(spark.range(60), Service(call), policy, lambda r: r[0] != 200, ["id"])
+    sent = call_service(spark.range(60), Service(call), policy, lambda r: r[0] != 200)
     outcomes = rows_of(sent)
     assert {row["body"] for row in outcomes} == {"0", "1", None}
     assert {row["id"]: (row["calls"], row["exception"]) for row in outcomes} == {
@@ -238,32 +248,67 @@ def test_a_halting_lane_is_not_called_after_its_failure(spark, tmp_path):
 
     requests = spark.range(10).withColumn("lane", F.col("id") % 2)
     policy = CallPolicy(delay_seconds=0, concurrency=1)
-    service, halt = Service(call), Halt("lane", "id")
-    call_service(requests, service, policy, lambda r: r[0] != 200, ["lane"], halt=halt).count()
-    made = Counter(int(path.stem) for path in tmp_path.iterdir())
+    replies, chain = f"{tmp_path}/replies", Chain("lane", "id", breaks=True)
+    for _restart in range(2):
+        call_service(requests, Service(call), policy, lambda r: r[0] != 200, replies, chain)
+    made = Counter(int(path.stem) for path in tmp_path.glob("*.*"))
     assert made == {4: 4} | dict.fromkeys([0, 2, 1, 3, 5, 7, 9], 1)
 
 
+def test_a_restart_after_very_many_replies_repeats_only_the_call_in_flight(spark, tmp_path):
+    made, is_down = tmp_path / "made", tmp_path / "down"
+
+    def call(request, _attempt):
+        with made.open("a") as notes:
+            is_late = notes.tell() >= 7 * 100_000
+            notes.write(f"{request['id']:06}\n")
+        if is_late and is_down.exists():
+            os._exit(1)
+        return Reply(200, str(request["id"]))
+
+    def run(lanes):
+        policy, folder = CallPolicy(concurrency=lanes), f"{tmp_path}/replies"
+        return call_service(spark.range(101_000), Service(call), policy, lambda _: False, folder)
+
+    is_down.touch()
+    with pytest.raises(Py4JJavaError):
+        run(lanes=1)
+    is_down.unlink()
+    assert run(lanes=3).where("body = string(id)").count() == 101_000
+    # The fatal call was made by both attempts of the task, and once more after the restart.
+    assert Counter(Counter(made.read_text().split()).values()) == {1: 100_999, 3: 1}
+    assert len(list(tmp_path.glob("replies/**/*.json"))) == 1 + 3
+
+
 @pytest.mark.parametrize(
-    ("policy", "max_waiting", "expected"),
+    ("policy", "limits", "chain", "expected"),
     [
-        (CallPolicy(), 8, "bad@0 good@0 bad@60 bad@120 bad@180"),
-        (CallPolicy(delay_seconds=0.5, backoff=2), 1, "bad@0 bad@0.5 bad@1.5 bad@3.5 good@3.5"),
+        (CallPolicy(), {}, None, "bad@0 next@0 other@0 bad@60 bad@120 bad@180"),
+        (
+            CallPolicy(delay_seconds=0.5, backoff=2),
+            {"MAX_WAITING": 1},
+            None,
+            "bad@0 bad@0.5 bad@1.5 bad@3.5 next@3.5 other@3.5",
+        ),
+        (CallPolicy(retries=1), {}, Chain("sheet", "id"), "bad@0 other@0 bad@60 next@60"),
+        (CallPolicy(retries=1), {}, Chain("sheet", "id", True), "bad@0 other@0 bad@60"),
+        (CallPolicy(1), {"MAX_HELD": 1}, Chain("sheet", "id"), "bad@0 bad@60 next@60 other@60"),
     ],
 )
 def test_retries_wait_as_the_policy_says_while_others_go_on(
-    monkeypatch, policy, max_waiting, expected
+    monkeypatch, policy, limits, chain, expected
 ):
     pauses, made = [], []
     clock = SimpleNamespace(sleep=pauses.append, monotonic=lambda: sum(pauses))
-    monkeypatch.setattr(calls, "time", clock)
+    for name, value in {"time": clock, **limits}.items():
+        monkeypatch.setattr(calls, name, value)
 
     def call(request, _attempt):
         made.append(f"{request['id']}@{sum(pauses):g}")
         return Reply(503 if request["id"] == "bad" else 200, None)
 
-    requests = [{"id": "bad"}, {"id": "good"}]
-    list(calls._with_retries(call, requests, policy, lambda r: r[0] != 200, max_waiting))
+    requests = [{"id": name, "sheet": name == "other"} for name in ("bad", "next", "other")]
+    list(calls._Lane(call, policy, lambda r: r[0] != 200, chain).run(enumerate(requests)))
     assert made == expected.split()
 
 

@@ -2,7 +2,6 @@
 
 import json
 import os
-import time
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -26,6 +25,7 @@ from tests.support import (
     dying_at,
     frame,
     minutes,
+    positioned_sites,
     rows_of,
     sample_dir,
     sample_rows,
@@ -115,18 +115,13 @@ def test_a_worker_that_dies_mid_call_costs_only_repeated_calls(spark, awkward_di
     assert log.calls().count([died.read_text()]) > 1
 
 
-def positioned_sites(count):
-    site = {"sheet_id": 1, "lat": 1.0, "lon": 2.0}
-    return [{"row_id": number, "billboard_id": str(number), **site} for number in range(count)]
-
-
-def test_a_crash_in_mid_wave_keeps_every_answer(spark, tmp_path):
+def test_a_crash_in_mid_run_keeps_every_answer(spark, tmp_path):
     sites, log = frame(spark, "site_inventory", positioned_sites(400)), CallLog(tmp_path / "calls")
     store, service = ProfileStore(spark, tmp_path / "store"), rehearsal.dry_run_service()
 
     def run(service, policy):
         folders = tmp_path / "report", tmp_path / "checkpoint"
-        watched, options = log.watching(service, "batch_num"), RunOptions(wave_batches=20)
+        watched, options = log.watching(service, "batch_num"), RunOptions()
         return run_profiles(sites, watched, store, *folders, options, policy, resume=True)
 
     with pytest.raises(Py4JJavaError):
@@ -144,26 +139,19 @@ def test_a_rerun_gives_the_same_report(spark, awkward_dir, tmp_path):
     assert_same_rows(summaries, sql_rows("write_run_reports", awkward_dir))
 
 
-@pytest.mark.parametrize("failing", [2, 130])
-def test_no_batch_is_started_once_its_sheet_is_known_to_have_failed(spark, tmp_path, failing):
-    answer, failed = rehearsal.dry_run_service().call, tmp_path / "failed"
+@pytest.mark.parametrize("failing", [2, 129])
+def test_no_batch_beyond_a_failing_one_is_ever_sent(spark, tmp_path, failing):
+    answer = rehearsal.dry_run_service().call
 
     def call(request, attempt):
-        if request["batch_num"] == failing:
-            failed.touch()
-            return Reply(503, None)
-        # Calls beyond the failing batch are still in flight when it fails.
-        while request["batch_num"] > failing and not failed.exists():
-            time.sleep(0.05)
-        time.sleep(0.5 * (request["batch_num"] > failing))
-        return answer(request, attempt)
+        return Reply(503, None) if request["batch_num"] == failing else answer(request, attempt)
 
-    sites, log = frame(spark, "site_inventory", positioned_sites(400)), CallLog(tmp_path / "calls")
+    sites, log = frame(spark, "site_inventory", positioned_sites(1000)), CallLog(tmp_path / "calls")
     service, store = log.watching(Service(call), "batch_num"), ProfileStore(spark, tmp_path / "s")
-    [sheet] = strict.run_strictly(sites, service, store, AT_ONCE, batch_size=1).collect()
+    with_pauses = CallPolicy(delay_seconds=0.3)
+    [sheet] = strict.run_strictly(sites, service, store, with_pauses, batch_size=1).collect()
     assert (sheet.failed_batch, store.read().count()) == (failing, failing - 1)
-    in_flight = sum(batch > failing for [batch] in log.calls())
-    assert in_flight <= (0 if failing == 2 else 2)
+    assert sorted(batch for [batch] in log.calls()) == [*range(1, failing), *[failing] * 4]
 
 
 def test_only_successes_reach_the_store_and_links_survive(spark, tmp_path):

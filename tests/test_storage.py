@@ -6,8 +6,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from signyard.sources import keyed, spool
 from signyard.sources.folders import Folder
-from signyard.sources.published import Journal, KeyedTable, Published
+from signyard.sources.keyed import KeyedTable
+from signyard.sources.published import Journal, Published
+from signyard.sources.spool import SpoolWriter, read_spool
 from signyard.sources.workspace import materialize, run_together, scratch_scope, shared_root
 from tests.support import values
 
@@ -50,7 +53,8 @@ def test_a_keyed_table_keeps_the_newest_rows_through_compaction(spark, tmp_path)
         table.upsert(spark.range(step, step + 2).selectExpr("id", f"{step} AS step"))
         expected |= dict.fromkeys([step, step + 1], step)
         assert values(table.read(), "id", "step") == expected
-    in_use = {str(Path(name.removeprefix("file:")).parent) for name in table.read().inputFiles()}
+    files = (Path(name.removeprefix("file:")) for name in table.read().inputFiles())
+    in_use = {str(file.parents[1]) for file in files}
     assert set(table.superseded()) == set(map(str, tmp_path.iterdir())) - in_use
 
 
@@ -69,6 +73,39 @@ def test_small_changes_cost_neither_a_new_copy_nor_a_new_listing(spark, tmp_path
     assert changed == {key: min(key, 6) for key in range(1, 8)}
 
 
+def test_keys_are_found_across_copies_with_different_partitions(spark, tmp_path, monkeypatch):
+    table = KeyedTable(spark, tmp_path, "id long, step int", ["id"], compact_after=2)
+    asked = spark.range(3, 60, 7).selectExpr("int(id) AS id")
+    table.seed(spark.range(50).selectExpr("id", "0 AS step"))
+    monkeypatch.setattr(keyed, "PARTITION_BYTES", 1000)
+    for step in (1, 2, 3):
+        table.upsert(spark.range(10 * step, 50).selectExpr("id", f"{step} AS step"))
+        expected = {key: min(key // 10, step) for key in range(3, 50, 7)}
+        assert values(table.read(asked), "id", "step") == expected
+    first, grown = (int(path.name.split("-")[1]) for path in sorted(tmp_path.glob("*-full")))
+    assert first == keyed.MIN_PARTITIONS < grown
+    assert table.read(asked.limit(0)).isEmpty()
+
+
+@pytest.mark.parametrize("can_append", [True, False])
+def test_spooled_records_count_at_once_and_cut_off_ones_never(
+    spark, tmp_path, monkeypatch, can_append
+):
+    monkeypatch.setattr(spool, "APPENDABLE", ["local"] * can_append)
+    monkeypatch.setattr(spool, "REWRITTEN_FILE_BYTES", 200)
+    folder, texts = tmp_path / "spool", {n: f"é\r\n{n}" for n in range(40)}
+    writer = SpoolWriter(folder.as_uri())
+    assert read_spool(spark, str(folder), "id long").isEmpty() and not list(writer.earlier())
+    for number, text in texts.items():
+        writer.append({"id": number, "text": text})
+    assert (len(list(folder.iterdir())) == 1) == can_append
+    # Cut off on purpose, as by a crash.
+    (folder / "torn.json").write_text('{"id": 99, "text": "cu')
+    assert values(read_spool(spark, str(folder), "id long, text string"), "id", "text") == texts
+    assert ids(read_spool(spark, str(folder), "id long")) == list(texts)
+    assert {record["id"]: record["text"] for record in writer.earlier()} == texts
+
+
 def test_scratch_tables_live_in_the_shared_folder_until_their_scope_ends(spark):
     def files(rows):
         return [Path(name.removeprefix("file:")) for name in rows.inputFiles()]

@@ -4,19 +4,22 @@ import random
 from collections import Counter
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from signyard.plans.cleaning.queries import clean_vendor_files
 from signyard.plans.profiles.rehearsal import dry_run_service
 from signyard.plans.profiles.store import ProfileStore
-from signyard.sources.published import KeyedTable
+from signyard.plans.runs.progress import current_progress
+from signyard.sources.keyed import KeyedTable
 from signyard.sources.tables import stream_table
 from signyard.sources.workspace import shared_root
 from signyard.streaming import queries
 from signyard.streaming.files import FileCleaningStream
 from signyard.streaming.links import LinkSyncStream
 from signyard.streaming.profiles import EnrichmentStream
+from signyard.streaming.progress import ProgressStream
 from tests import vendor_model as model
 from tests.support import (
     ONE_LANE,
@@ -25,6 +28,9 @@ from tests.support import (
     deliver,
     dying_at,
     frame,
+    looking_in,
+    minutes,
+    positioned_sites,
     rows_of,
     sample_rows,
     sql_rows,
@@ -121,6 +127,62 @@ def test_a_replayed_micro_batch_calls_the_service_no_more(spark, tmp_path, crash
     assert store.read().count() == 45
 
 
+def test_one_large_file_is_stored_and_reported_while_it_is_being_sent(spark, tmp_path):
+    folder = deliver(tmp_path / "in", site_inventory=positioned_sites(48))
+    store, job = ProfileStore(spark, tmp_path / "store"), EnrichmentStream(spark, tmp_path / "out")
+
+    def run(service):
+        arriving = stream_table(spark, folder, "site_inventory")
+        running = job.start(arriving, service, store, None, ONE_LANE, "1 second", max_rows=32)
+        try:
+            running.processAllAvailable()
+        finally:
+            running.stop()
+
+    def look():
+        return store.read().count(), job.results().count()
+
+    seen, _ = looking_in(tmp_path, dry_run_service(), run, look, batch_id="batch1-1-1")
+    assert seen in [(32, 32), (38, 32)] and look() == (48, 48)
+    assert values(job.results().groupBy("micro_batch").count(), "micro_batch", "count")[0] == 32
+
+
+def test_a_few_new_listings_read_only_their_partitions_of_the_store(spark, tmp_path):
+    store = ProfileStore(spark, tmp_path / "store")
+    store.seed(frame(spark, "profile_store", ({"billboard_id": str(n)} for n in range(200))))
+    spoilt = 0
+    for file in (tmp_path / "store").glob("*/*/*/*.parquet"):
+        if "7" not in pq.ParquetFile(file).read()["billboard_id"].to_pylist():
+            # Corrupted on purpose, so that any read of another partition fails.
+            spoilt += bool(file.write_bytes(b"not Parquet"))
+
+    folder = deliver(tmp_path / "in", listings=[{"id": "L1", "source_iid": "7"}])
+    job = LinkSyncStream(spark, tmp_path / "out")
+    job.start(stream_table(spark, folder, "listings"), store).awaitTermination()
+    assert spoilt == 14
+    assert values(store.read(job.matched()), "billboard_id", "market_id") == {"7": "L1"}
+
+
+def test_the_state_of_live_counters_grows_with_gaps_and_not_with_lines(spark, tmp_path):
+    def line(number):
+        texts = ["", f"BATCH >>> success: {number}", f"PROGRESS >>> processed: {2**60 + number}"]
+        return {"run_id": 1, "line_no": number, "ts": minutes(0), "line": texts[number % 3]}
+
+    job, arrived = ProgressStream(spark, tmp_path / "out"), []
+    with_a_gap = [*range(100, 30_000), *range(40_000, 70_000), 106]
+    for numbers, intervals in [
+        (with_a_gap, [[100, 30_000, 40_000, 65_536], [0, 4464]]),
+        (range(-2, 50_000), [[65_534, 65_536], [0, 65_536], [0, 4464]]),
+    ]:
+        arrived += map(line, numbers)
+        folder = deliver(tmp_path / "in", log_lines=map(line, numbers))
+        job.start(stream_table(spark, folder, "log_lines")).awaitTermination()
+        state = spark.read.format("statestore").load(f"{tmp_path}/out/stream_checkpoint")
+        blocks = state.orderBy("key").select("value.groupState.seen").collect()
+        assert [block.seen for block in blocks] == intervals
+        assert_same_rows(job.counters(), current_progress(frame(spark, "log_lines", arrived)))
+
+
 def test_unmatched_source_ids_are_reported(spark, data_dir, tmp_path):
     queries.stream_link_sync(spark, data_dir, tmp_path)
     expected = Counter(row["source_iid"] for row in sql_rows("unmatched_listings", data_dir))
