@@ -79,6 +79,66 @@ the MPL was not distributed with this file, You can obtain one at http://mozilla
 """
 UNLICENSE_HEADER = "This is free and unencumbered software released into the public domain."
 
+# The long official texts, each by the opening, the length and the SHA-256 of its canonical form.
+# ``licenses.fingerprints`` works these out from a text.
+OFFICIAL_TEXTS = {
+    "Apache-2.0": (
+        "apachelicensev20january2",
+        8249,
+        "4ec945fe81dfb75c7d4dced438925b1a58e0772b4f70be5c1be469e538c04115",
+    ),
+    "CC0-1.0": (
+        "creativecommonslegalcode",
+        5577,
+        "4f671405bea5a33d83ed95fd7756fe40fe856f9e948afd3d44fe2f7fc41279b9",
+    ),
+    "GFDL-1.2-only": (
+        "gnufreedocumentationlice",
+        15979,
+        "3c8f279bf728422b06c036e5497678e6f7e1ba92338d2d1c7652be0d0f5f1b24",
+    ),
+    "GFDL-1.3-only": (
+        "gnufreedocumentationlice",
+        17970,
+        "24fe8badf79b081e94c3098679a7f131d989ec3a2fb1773791a4a4a673aba2b0",
+    ),
+    "GPL-2.0-only": (
+        "gnugeneralpubliclicensev",
+        14028,
+        "2536f2a945d591519f22a14c208763ac3587218cb36accbe58480aac8c7b60b9",
+    ),
+    "GPL-3.0-only": (
+        "gnugeneralpubliclicensev",
+        27444,
+        "b6f815fceb1158f075b4253b20eadbeed99e5c4c19e39c3ce062d2983e91f713",
+    ),
+    "LGPL-2.0-only": (
+        "gnulibrarygeneralpublicl",
+        19769,
+        "9bca1d26d8d7f66ba933ccea2819fa0a16e6abcf8f7d19547e2cee0939917668",
+    ),
+    "LGPL-2.1-only": (
+        "gnulessergeneralpublicli",
+        20618,
+        "9e00e3baab6661f136c4d922e6333590f448284454c08972d8b2360d5ae3c65c",
+    ),
+    "LGPL-3.0-only": (
+        "gnulessergeneralpublicli",
+        5662,
+        "9e369942608276ed2e294e88f1b0f850fa7a34933943411396e187f4e0cf6c39",
+    ),
+    "MPL-1.1": (
+        "mozillapubliclicensev11d",
+        18381,
+        "3b460f2b47fae4297b8d607d700245c4a7621cac823f83b17eb57f47bbfb0758",
+    ),
+    "MPL-2.0": (
+        "mozillapubliclicensev20d",
+        11757,
+        "f22d2d4138d846864c91754c18f38023767e394b8a8a8c9c1edbf9126b13fe01",
+    ),
+}
+
 # The ways in which a one-line notice names its licence.
 NOTICES = (
     "SPDX-License-Identifier: {}",
@@ -93,8 +153,14 @@ NOTICES = (
 )
 
 
-def _gnu(short: str, name: str, version: str) -> tuple[str, ...]:
-    return f"{short}v{version}", f"GNU {short} v{version}", f"GNU {name} License, version {version}"
+def _gnu(short: str, name: str, version: str, *later_texts: str) -> tuple[tuple, tuple]:
+    """A GNU licence in just this version, and with the choice of any later one."""
+    code, number = f"{short}-{version}", version.removesuffix(".0")
+    names = f"{short}v{number}", f"GNU {short} v{number}", f"GNU {name} License, version {number}"
+    return (
+        (f"{code}-only", "copyleft", (code, *names), ()),
+        (f"{code}-or-later", "copyleft", tuple(f"{name} or later" for name in names), later_texts),
+    )
 
 
 def _commons(code: str, terms: str, usage: str) -> tuple:
@@ -123,14 +189,16 @@ LICENSES = (
     ("Unlicense", "permissive", (), (UNLICENSE_HEADER,)),
     ("CC0-1.0", "permissive", ("CC0", "CC0 1.0 Universal"), ()),
     _commons("BY", "Attribution", "permissive"),
+    ("MPL-1.1", "copyleft", ("Mozilla Public License 1.1",), ()),
     ("MPL-2.0", "copyleft", ("Mozilla Public License 2.0",), (MPL_HEADER,)),
-    ("GPL-2.0-only", "copyleft", ("GPL-2.0", *_gnu("GPL", "General Public", "2")), ()),
-    ("GPL-2.0-or-later", "copyleft", (), ()),
-    ("GPL-3.0-only", "copyleft", ("GPL-3.0", *_gnu("GPL", "General Public", "3")), ()),
-    ("GPL-3.0-or-later", "copyleft", (), (GPL_HEADER,)),
-    ("LGPL-2.1-only", "copyleft", ("LGPL-2.1", *_gnu("LGPL", "Lesser General Public", "2.1")), ()),
-    ("LGPL-3.0-only", "copyleft", ("LGPL-3.0", *_gnu("LGPL", "Lesser General Public", "3")), ()),
-    ("AGPL-3.0-only", "copyleft", ("AGPL-3.0", *_gnu("AGPL", "Affero General Public", "3")), ()),
+    *_gnu("GPL", "General Public", "2.0"),
+    *_gnu("GPL", "General Public", "3.0", GPL_HEADER),
+    *_gnu("LGPL", "Library General Public", "2.0"),
+    *_gnu("LGPL", "Lesser General Public", "2.1"),
+    *_gnu("LGPL", "Lesser General Public", "3.0"),
+    *_gnu("AGPL", "Affero General Public", "3.0"),
+    *_gnu("GFDL", "Free Documentation", "1.2"),
+    *_gnu("GFDL", "Free Documentation", "1.3"),
     _commons("BY-SA", "Attribution-ShareAlike", "copyleft"),
     _commons("BY-ND", "Attribution-NoDerivatives", "restricted"),
     _commons("BY-NC", "Attribution-NonCommercial", "restricted"),

@@ -2,7 +2,8 @@
 
 Two texts are the same licence if they differ only in case, spacing, punctuation, list markers,
 copyright lines and equivalent spellings, as the SPDX matching guidelines have it. Documents and
-known licences go through one normalisation, and are then joined on its SHA-256.
+known licences go through one normalisation, and are then joined on its SHA-256. A licence
+inside a longer document is cut out by its known opening and length, and then joined the same way.
 """
 
 import json
@@ -12,8 +13,10 @@ from pyspark.sql import functions as F
 
 from signyard.llm.batches import whole_text
 from signyard.llm.joins import join_back
-from signyard.llm.license_texts import LICENSES, NOTICES, USAGES
+from signyard.llm.license_texts import LICENSES, NOTICES, OFFICIAL_TEXTS, USAGES
 from signyard.operators.barrier import computed_once
+from signyard.operators.groups import is_small
+from signyard.sources.workspace import materialize
 
 # Spellings that count as the same, as they read once spaces and punctuation are gone.
 EQUIVALENTS = {
@@ -38,18 +41,29 @@ EQUIVALENTS = {
 }
 # At the start of a line, after any comment marks: a copyright statement, or a list item's marker.
 # A wrapped sentence that merely begins with "copyright notice" has no year or sign, and stays.
+# The statement ends with its line, or where a further sentence on that line begins a notice.
+_NOTICE = (
+    r"[.;,]\h++(?:all rights reserved|(?:licen[sc]ed|released|distributed) under|licen[sc]e:"
+    r"|this (?:work|project|software) is|spdx-)"
+)
 _LINE_NOISE = (
     r"\n[^\p{L}\p{N}\n(©]*+(?:"
-    r"(?:copyright\h*+(?:\(c\)|©|\d{4}|[<\[{]y)|©|\(c\)\h*+(?:\d{4}|copyright))[^\n]*+"
+    r"(?:copyright\h*+(?:\(c\)|©|\d{4}|[<\[{]y)|©|\(c\)\h*+(?:\d{4}|copyright))"
+    rf"[^\n]*?(?=\n|\z|{_NOTICE})(?:[.;,]\h++all rights reserved(?={_NOTICE}))?"
     r"|\(?(?:\d{1,2}|[a-z]|[ivx]{2,4})[.)](?=\h))"
 )
-_SCOPES = ("text", "paragraph", "line")
+_SCOPES = ("text", "paragraph", "passage", "line")
+# A known text this long is also looked for as a passage, by so many characters at its start.
+PASSAGE_CHARS = 200
+OPENING_CHARS = 24
+_PASSAGE = _SCOPES.index("passage")
 
 
 def canonical_lines(text: Column) -> Column:
     """A text's letters, digits and line feeds, without what does not tell licences apart."""
     lowered = F.concat(F.lit("\n"), F.replace(F.lower(text), F.lit("&"), F.lit("and")))
-    bare = F.regexp_replace(F.regexp_replace(lowered, _LINE_NOISE, "\n"), r"[^\p{L}\p{N}\n]+", "")
+    worded = F.regexp_replace(lowered, r"\+(?<=\d\+)", "orlater")
+    bare = F.regexp_replace(F.regexp_replace(worded, _LINE_NOISE, "\n"), r"[^\p{L}\p{N}\n]+", "")
     for variant, standard in EQUIVALENTS.items():
         bare = F.replace(bare, F.lit(variant), F.lit(standard))
     return bare
@@ -57,17 +71,13 @@ def canonical_lines(text: Column) -> Column:
 
 def known_licenses(spark: SparkSession) -> DataFrame:
     """The built-in ``license``, ``usage`` and ``text`` rows: notices, and texts under any title."""
-
-    def listed(values: object, kind: str) -> Column:
-        return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
-
     entries = [
         {"license": name, "usage": usage, "names": [name, *names], "texts": texts}
         for name, usage, names, texts in LICENSES
     ]
     entry = "struct<license: string, usage: string, names: array<string>, texts: array<string>>"
     rows = spark.range(1, numPartitions=1).select(
-        F.inline(listed(entries, entry)), listed(NOTICES, "string").alias("notices")
+        F.inline(_listed(entries, entry)), _listed(NOTICES, "string").alias("notices")
     )
     notices = "flatten(transform(names, name -> transform(notices, n -> replace(n, '{}', name))))"
     heads = "flatten(transform(names || array(''), n -> array(n, n || ' all rights reserved')))"
@@ -75,27 +85,33 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     return rows.selectExpr("license", "usage", f"explode({notices} || {titled}) AS text")
 
 
+def fingerprints(known: DataFrame) -> DataFrame:
+    """For each ``text``, the ``opening``, ``length`` and ``digest`` of its canonical form."""
+    flat = computed_once(known.select("license", "usage", "text"), flat=_flat(_canonical_text()))
+    return flat.where("flat <> ''").selectExpr(
+        *("license", "usage", f"left(flat, {OPENING_CHARS}) AS opening"),
+        *("length(flat) AS length", "sha2(flat, 256) AS digest"),
+    )
+
+
 def scan(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Per document: its ``licenses``, their strictest ``usage``, and how much of it ``matched``.
 
     ``known`` has ``license``, ``usage`` and ``text``. The entire text is looked up, and if it is a
-    known licence, that alone counts. So is each entire paragraph and line, which finds a notice
-    inside a longer document. "All rights reserved" yields to any licence found beside it. Nothing
-    matches in part, so a sentence that only mentions a licence, or alters it, finds none.
-
-    Without a match, as for a null or empty text, the list is empty and the usage ``unknown``. Rows
-    with one id, null or not, and one canonical text give one row. Other columns are ignored, and
-    no rows give no rows.
+    known licence, that alone counts. So is each entire paragraph and line, and each passage that
+    begins a line like a long known text, which finds a licence inside a longer document. "All
+    rights reserved" yields to any licence found beside it. No known text matches in part, so a
+    sentence that only mentions a licence, or alters it, finds none.
+
+    Without a match, as for a null or empty text, the list is empty and the usage ``unknown``. A
+    very long text is read whole, at a few times its size in memory. Rows with one id, null or not,
+    and one canonical text give one row. Other columns are ignored, and no rows give no rows.
     """
-    known = known_licenses(docs.sparkSession) if known is None else known
-    usages = F.array(*map(F.lit, USAGES))
-    digests = (
-        known.select("license", "usage", _digest(canonical_lines(whole_text())).alias("digest"))
-        .where(F.col("digest") != _digest(F.lit("")))
-        .withColumn("strictness", F.array_position(usages, F.col("usage")))
-        .distinct()
-    )
-    matched = join_back(_units(docs), digests, "digest", ["doc_id"])
+    known = _built_in(docs.sparkSession) if known is None else fingerprints(known)
+    strictness = F.array_position(F.array(*map(F.lit, USAGES)), F.col("usage"))
+    known = materialize(known.withColumn("strictness", strictness).distinct())
+    units = _with_passages(_units(docs), known)
+    matched = join_back(units, known.drop("opening", "length"), "digest", ["doc_id"])
     match = F.when(F.isnotnull("license"), F.struct("strictness", "usage", "scope", "license"))
     found = matched.groupBy("doc_id", "canonical_sha256").agg(F.collect_set(match).alias("found"))
     for preferred in ("m.scope = 0", "m.usage IS DISTINCT FROM 'proprietary'"):
@@ -110,18 +126,63 @@ def scan(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     )
 
 
+def _built_in(spark: SparkSession) -> DataFrame:
+    usages = {name: usage for name, usage, _, _ in LICENSES}
+    entries = [
+        {"license": name, "usage": usages[name], "opening": start, "length": size, "digest": digest}
+        for name, (start, size, digest) in OFFICIAL_TEXTS.items()
+    ]
+    entry = "struct<license: string, usage: string, opening: string, length: int, digest: string>"
+    official = spark.range(1, numPartitions=1).select(F.inline(_listed(entries, entry)))
+    return fingerprints(known_licenses(spark)).unionByName(official)
+
+
+def _listed(values: object, kind: str) -> Column:
+    return F.from_json(F.lit(json.dumps(values)), f"array<{kind}>")
+
+
+def _canonical_text() -> Column:
+    return canonical_lines(whole_text())
+
+
+def _flat(lines: Column) -> Column:
+    return F.replace(lines, F.lit("\n"))
+
+
 def _digest(lines: Column) -> Column:
-    return F.sha2(F.replace(lines, F.lit("\n")), 256)
+    return F.sha2(_flat(lines), 256)
 
 
 def _units(docs: DataFrame) -> DataFrame:
-    """The ``digest`` of each document's whole text, longer paragraphs and lines, by ``scope``."""
-    rows = computed_once(docs.select("doc_id", "text"), lines=canonical_lines(whole_text()))
+    """By ``scope``: the digest of a text, longer paragraph or line, or a passage's opening."""
+    rows = computed_once(docs.select("doc_id", "text"), lines=_canonical_text())
     rows = computed_once(rows.drop("text"), canonical_sha256=_digest(F.col("lines")))
     paragraphs = F.filter(F.split("lines", "\n\n"), lambda lines: lines.rlike("[^\n]\n[^\n]"))
-    lines = F.array_remove(F.split("lines", "\n"), "")
-    digests = F.array(
-        F.array("canonical_sha256"), F.transform(paragraphs, _digest), F.transform(lines, _digest)
+    ahead = rf"\n(?=((?:[^\n]\n*+){{{OPENING_CHARS}}}))"
+    units = F.array(
+        F.array("canonical_sha256"),
+        F.transform(paragraphs, _digest),
+        F.array_distinct(F.transform(F.regexp_extract_all("lines", F.lit(ahead)), _flat)),
+        F.transform(F.array_remove(F.split("lines", "\n"), ""), _digest),
     )
-    scoped = rows.select("doc_id", "canonical_sha256", F.posexplode(digests).alias("scope", "all"))
-    return scoped.withColumn("digest", F.explode("all")).drop("all")
+    scoped = rows.select("*", F.posexplode(units).alias("scope", "units"))
+    return scoped.withColumn("lines", F.when(F.col("scope") == _PASSAGE, _flat(F.col("lines"))))
+
+
+def _with_passages(units: DataFrame, known: DataFrame) -> DataFrame:
+    """One row per ``digest``, with those of the passages that open like a long known text."""
+    outlines = known.where(f"length >= {PASSAGE_CHARS}").select("opening", "length").distinct()
+    if not is_small(outlines):
+        raise ValueError("Too many long licence texts: every task needs all their openings")
+    listed = [outline.asDict() for outline in outlines.collect()]
+    outlines = _listed(listed, "struct<opening: string, length: int>")
+
+    def digests(outline: Column) -> Column:
+        rest = outline["length"] - OPENING_CHARS
+        pattern = F.format_string("(?=(%s.{%d}))", outline["opening"], rest)
+        return F.transform(F.regexp_extract_all("lines", pattern), _digest)
+
+    opened = F.filter(outlines, lambda outline: F.array_contains("units", outline["opening"]))
+    passages = F.flatten(F.transform(opened, digests))
+    found = F.when(F.col("scope") == _PASSAGE, passages).otherwise(F.col("units"))
+    return units.select("doc_id", "canonical_sha256", "scope", F.explode(found).alias("digest"))

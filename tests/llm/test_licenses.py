@@ -1,15 +1,92 @@
 """A licence is found however it is laid out, and not where its wording differs."""
 
+import hashlib
 import textwrap
+from pathlib import Path
 
+import pytest
+import regex
 from pyspark.sql import functions as F
 
 from signyard.llm import licenses, queries
-from signyard.llm.license_texts import BSD_DISCLAIMER, BSD_TERMS, GPL_HEADER, MIT
-from tests.llm.corpus import DOCUMENTS, documents, with_clashes
+from signyard.llm.license_texts import BSD_DISCLAIMER, BSD_TERMS, BSD_THIRD_TERM, GPL_HEADER, MIT
+from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, with_clashes
 from tests.support import frame, sample_dir, sample_rows, values
 
 NONE = [], "unknown", None
+# Where Debian and its relatives keep the official texts, and the identifier of each.
+INSTALLED = Path("/usr/share/common-licenses")
+INSTALLED_NAMES = {
+    "Apache-2.0": "Apache-2.0",
+    "CC0-1.0": "CC0-1.0",
+    "GFDL-1.2": "GFDL-1.2-only",
+    "GFDL-1.3": "GFDL-1.3-only",
+    "GPL-2": "GPL-2.0-only",
+    "GPL-3": "GPL-3.0-only",
+    "LGPL-2": "LGPL-2.0-only",
+    "LGPL-2.1": "LGPL-2.1-only",
+    "LGPL-3": "LGPL-3.0-only",
+    "MPL-1.1": "MPL-1.1",
+    "MPL-2.0": "MPL-2.0",
+}
+CODE = "\n\ndef main():\n    return 0\n"
+
+
+def plain_canonical(text):
+    """Line by line, for texts in which no notice shares a line with a copyright statement."""
+    kept = []
+    for line in (text or "").lower().replace("&", "and").split("\n"):
+        line = regex.sub(r"^[^\pL\pN(©]*", "", regex.sub(r"(\d)\+", r"\1orlater", line))
+        if not regex.match(r"copyright *(\(c\)|©|\d{4}|[<\[{]y)|©|\(c\) *(\d{4}|copyright)", line):
+            unmarked = regex.sub(r"^\(?(\d\d?|[a-z]|[ivx]{2,4})[.)][ \t]", "", line)
+            kept.append("".join(regex.findall(r"[\pL\pN]", unmarked)))
+    lines = "\n".join(kept)
+    for variant, standard in licenses.EQUIVALENTS.items():
+        lines = lines.replace(variant, standard)
+    return lines.replace("\n", "")
+
+
+def scanned(spark, texts):
+    found = values(licenses.scan(documents(spark, texts)), "doc_id", "licenses", "usage", "matched")
+    return [found[number] for number in range(len(texts))]
+
+
+@pytest.mark.skipif(not INSTALLED.exists(), reason="the official texts are not installed")
+def test_official_texts_are_known_alone_and_inside_other_documents(spark):
+    texts = [(INSTALLED / name).read_text(encoding="utf-8") for name in INSTALLED_NAMES]
+    found = scanned(spark, [*texts, *(f"Read this.\n{text}{CODE}" for text in texts)])
+    for name, alone, inside in zip(INSTALLED_NAMES.values(), found, found[len(texts) :]):
+        assert (alone[0], alone[2]) == ([name], "text") and name in inside[0]
+
+
+def test_licences_above_code_and_beside_a_copyright_sentence(spark):
+    # The holders are made up for the test.
+    two_clauses = BSD_TERMS + BSD_DISCLAIMER
+    three_clauses = BSD_TERMS + BSD_THIRD_TERM + BSD_DISCLAIMER
+    reserved = ["LicenseRef-All-Rights-Reserved"], "proprietary", "text"
+    expected = {
+        f"All rights reserved.\n{three_clauses}{CODE}": (["BSD-3-Clause"], "permissive", "passage"),
+        two_clauses + three_clauses: (["BSD-2-Clause", "BSD-3-Clause"], "permissive", "passage"),
+        MIT + CODE: (["MIT"], "permissive", "passage"),
+        MIT.replace("sell", "rent") + CODE: NONE,
+        f"Copyright 2020 A. N. Other, Inc. <a@example.org>\n{MIT}": (["MIT"], "permissive", "text"),
+        "© 2020 Acme. Licensed under CC BY-NC 4.0.": (["CC-BY-NC-4.0"], "restricted", "text"),
+        "© Acme. All rights reserved. License: ISC": (["ISC"], "permissive", "text"),
+        "© 2020 Acme, not licensed under CC BY 4.0": NONE,
+        "Copyright 2020 Acme. All rights reserved.": reserved,
+        "SPDX-License-Identifier: GPL-2.0+": (["GPL-2.0-or-later"], "copyleft", "text"),
+        "Released under LGPLv2.1+": (["LGPL-2.1-or-later"], "copyleft", "text"),
+    }
+    assert scanned(spark, expected) == list(expected.values())
+
+
+def test_digests_equal_those_of_a_plain_normaliser(spark):
+    texts = [row["text"] for row in sample_rows(sample_dir("sf0.001"), "documents")]
+    texts += [*ODD_TEXTS, BSD_TERMS, MIT, *(path.read_text() for path in INSTALLED.glob("*"))]
+    assert values(licenses.scan(documents(spark, texts)), "doc_id", "canonical_sha256") == {
+        number: hashlib.sha256(plain_canonical(text).encode()).hexdigest()
+        for number, text in enumerate(texts)
+    }
 
 
 def test_layout_does_not_matter_but_wording_does(spark):
