@@ -24,8 +24,9 @@ from signyard.sources.workspace import materialize
 
 PUNCTUATION = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~¡«»¿‘’“”„…"
 STEM_LENGTHS = (5, 7)
-# A model weighs at most this many features, each at least so strongly tied to its category.
-MAX_CUES = 1000
+# A longer text is judged in equal windows of at most this many words.
+WINDOW_WORDS = 400
+# A model is offered every feature that is at least so strongly tied to its category.
 MIN_EVIDENCE = 12.0
 _L1, _L2, _STEPS = 0.01, 0.03, 300
 
@@ -55,8 +56,13 @@ class Link:
     cue_weights: np.ndarray
     chain_weights: np.ndarray
 
-    def probabilities(self, found: Features, earlier: np.ndarray) -> np.ndarray:
+    def probabilities(
+        self, found: Features, earlier: np.ndarray, windows: np.ndarray | None = None
+    ) -> np.ndarray:
+        """Each text's probability. ``found`` is by window if texts have numbers of ``windows``."""
         from_cues = found.among(self.cues).sums(self.cue_weights)
+        if windows is not None:
+            from_cues = _pooled(from_cues, windows)
         return _logistic(from_cues + earlier @ self.chain_weights)
 
 
@@ -68,9 +74,11 @@ class Chain:
 
     def predict(self, texts: pa.Array) -> list[np.ndarray]:
         cues = np.concatenate([link.cues for link in self.links.values()])
-        found, known = _features(texts, cues), np.ones((len(texts), 1))
+        words, counts = split_words(texts)
+        windows, lengths = _windows(counts)
+        found, known = _features(words, lengths, cues), np.ones((len(texts), 1))
         for link in self.links.values():
-            known = np.column_stack([known, link.probabilities(found, known)])
+            known = np.column_stack([known, link.probabilities(found, known, windows)])
         return list(known.T[1:].round(6))
 
 
@@ -122,9 +130,10 @@ def fit_chain(
 def classify(docs: DataFrame, chain: Chain, threshold: float = 0.5) -> DataFrame:
     """Add each category's probability as ``<category>_score``, and its verdict under its name.
 
-    The whole text is read, and a cue counts the same in a long text as in a short one. A null or
-    empty text is scored as one without cues. Every row is kept, repeated or not, columns of the
-    new names are replaced, and nothing is shuffled.
+    The whole text is read, in windows, so that length alone raises no score. A null or empty text
+    is scored as one without cues, and a score equal to the threshold is flagged. Every row is kept,
+    repeated or not, and no rows give no rows. Columns of the new names are replaced, and nothing is
+    shuffled.
     """
     schema = ", ".join(f"`{category}_score` double" for category in chain.links)
     verdicts = {category: F.col(f"`{category}_score`") >= threshold for category in chain.links}
@@ -167,8 +176,8 @@ def _choose_labels(
 
 def _describe(texts: pa.Array) -> Sequence:
     """Each text's features, and its lowest shingle hash, which near copies mostly share."""
-    found = _features(texts)
     words, counts = split_words(texts)
+    found = _features(words, counts)
     shingles, _, windows = hash_windows(hash_strings(words), counts, 5)
     likeness = hash_strings(texts)
     likeness[windows > 0] = np.minimum.reduceat(shingles, offsets_of(windows)[:-1][windows > 0])
@@ -176,9 +185,28 @@ def _describe(texts: pa.Array) -> Sequence:
     return as_lists(found.features, sizes), likeness.view(np.int64)
 
 
-def _features(texts: pa.Array, only: np.ndarray | None = None) -> Features:
+def _windows(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For texts of so many words: how many windows each has, and how many words each window."""
+    windows = np.maximum(-(-counts // WINDOW_WORDS), 1)
+    owners = owners_of(windows)
+    numbers = np.arange(len(owners)) - offsets_of(windows)[owners]
+    return windows, (counts[owners] + numbers) // windows[owners]
+
+
+def _pooled(evidence: np.ndarray, windows: np.ndarray) -> np.ndarray:
+    """For each text, the log of its windows' summed odds, less what so many tries give by chance.
+
+    The tries are the geometric mean of all windows and of those that hold a cue. Weak cues that lie
+    far apart thus never add up, while a passage that is thick with cues carries a very long text.
+    """
+    firsts = offsets_of(windows)[:-1]
+    telling = np.add.reduceat(evidence > 0, firsts, dtype=int)
+    total = np.logaddexp.reduceat(np.where(evidence > 0, evidence, -np.inf), firsts)
+    return np.maximum(total - np.log(np.maximum(telling, 1) * windows) / 2, 0)
+
+
+def _features(words: pa.Array, counts: np.ndarray, only: np.ndarray | None = None) -> Features:
     """Hashes of the bare words, of their stems, and of the last two characters as written."""
-    words, counts = split_words(texts)
     coded = words.dictionary_encode()
     bare = pc.utf8_trim(pc.utf8_lower(coded.dictionary), PUNCTUATION)
     stems = [pc.utf8_slice_codeunits(bare, 0, length) for length in STEM_LENGTHS]
@@ -189,7 +217,7 @@ def _features(texts: pa.Array, only: np.ndarray | None = None) -> Features:
         matters = pd.Index(by_word.ravel()).isin(only).reshape(by_word.shape).any(axis=1)[word]
         word, owners = word[matters], owners[matters]
     pairs = pd.unique((owners[:, None] << 32 | by_word[word]).ravel())
-    return Features(pairs >> 32, pairs.astype(np.int32), len(texts))
+    return Features(pairs >> 32, pairs.astype(np.int32), len(counts))
 
 
 def _fit_link(
@@ -235,8 +263,7 @@ def _cues(found: Features, positive: np.ndarray, negative: np.ndarray) -> tuple[
     evidence = 2 * (hits * np.log(purity / base) + misses * np.log((1 - purity) / (1 - base)))
     strong = np.flatnonzero((purity > base) & (evidence >= MIN_EVIDENCE))
     scales = ((purity[strong] - base) / (1 - base)) ** 2
-    best = np.argsort(-evidence[strong] * scales, kind="stable")[:MAX_CUES]
-    return strong[best], scales[best]
+    return strong, scales
 
 
 def _logistic(scores: np.ndarray) -> np.ndarray:

@@ -1,14 +1,17 @@
 """The chain flags toxic documents that it has not seen, and its links build on each other."""
 
+import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from xxhash import xxh3_64_intdigest
 
-from signyard.llm import toxicity
+from signyard.llm import queries, toxicity
 from signyard.llm.tables import read_corpus
-from tests.llm.corpus import documents, prose, with_clashes
-from tests.support import frame, sample_dir, values
+from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes, words_of
+from tests.support import frame, sample_dir, sample_rows, values
 
 LABELS = "doc_id long, insult int, threat int, toxic int"
 CATEGORIES = ["insult", "threat", "toxic"]
@@ -64,14 +67,82 @@ def test_without_labels_nothing_is_flagged(spark):
     assert not toxicity.classify(documents(spark, ["zonk"]), blank).first().toxic
 
 
-def test_held_out_sample_documents_are_flagged(spark):
+@pytest.fixture(scope="module")
+def sample_verdicts(spark):
+    """A chain from two thirds of the labelled sample documents, and its view of the others."""
     folder = sample_dir("sf0.1")
     docs, labels = read_corpus(spark, folder), read_corpus(spark, folder, "labels")
     labels = labels.selectExpr("doc_id", "1 - quality AS spam", "toxic")
     chain = toxicity.train(docs, labels.where("doc_id % 3 <> 0"), ["spam", "toxic"])
     held_out = labels.where("doc_id % 3 = 0").toDF("doc_id", "junk", "truth")
-    rows = toxicity.classify(docs.join(held_out, "doc_id"), chain).drop("text").toPandas()
+    classified = toxicity.classify(docs.join(held_out, "doc_id"), chain)
+    return chain, classified.orderBy("doc_id").toPandas()
+
+
+def test_held_out_sample_documents_are_flagged(sample_verdicts):
+    _, rows = sample_verdicts
     # Some junk documents are labelled toxic but hold no toxic word, so no model can find them all.
     assert rows.query("truth == 1 and junk == 0")["toxic"].mean() >= 0.9
     assert rows.query("truth == 1")["toxic"].mean() >= 0.8
     assert rows.query("truth == 0")["toxic"].mean() <= 0.01
+
+
+@pytest.mark.parametrize("words", [20_000, 100_000])
+def test_length_raises_no_alarm_and_hides_no_toxic_passage(sample_verdicts, words):
+    chain, rows = sample_verdicts
+    clean = rows.query("truth == 0 and not toxic")["text"].tolist()
+    passages = rows.query("truth == 1 and junk == 0 and toxic")["text"].tolist()
+    rng, joined = random.Random(0), words * len(clean) // sum(len(t.split()) for t in clean)
+    alarms = finds = 0
+    for _ in range(100):
+        text = "\n".join(rng.sample(clean, joined))
+        _, scores = chain.predict(pa.array([text, f"{text}\n{rng.choice(passages)}"]))
+        alarms, finds = alarms + (scores[0] >= 0.5), finds + (scores[1] >= 0.5)
+    assert alarms == 0 and finds >= 90
+
+
+def test_scores_equal_a_plain_walk_through_the_chain(sample_verdicts):
+    chain, rows = sample_verdicts
+
+    def features(word):
+        bare = word.lower().strip(toxicity.PUNCTUATION)
+        return (xxh3_64_intdigest(f.encode()) >> 33 for f in (bare, bare[:5], bare[:7], word[-2:]))
+
+    def plain_scores(text):
+        words, windows, known = words_of(text), [], [1.0]
+        for left in range(math.ceil(len(words) / toxicity.WINDOW_WORDS), 0, -1):
+            own, words = words[: len(words) // left], words[len(words) // left :]
+            windows.append({feature for word in own for feature in features(word)})
+        for link in chain.links.values():
+            weights = dict(zip(link.cues, link.cue_weights))
+            sums = (sum(weights.get(feature, 0) for feature in window) for window in windows)
+            telling = [math.exp(evidence) for evidence in sums if evidence]
+            pooled = max(sum(telling) / math.sqrt(len(telling) * len(windows) or 1), 1)
+            odds = pooled * math.exp(np.dot(known, link.chain_weights))
+            known.append(odds / (1 + odds))
+        return known[1:]
+
+    texts = [*filter(None, ODD_TEXTS), *rows["text"][:200]]
+    found = np.transpose(chain.predict(pa.array(texts)))
+    assert found == pytest.approx(np.array(list(map(plain_scores, texts))), abs=1e-6)
+
+
+def test_a_link_may_use_any_number_of_cues():
+    cues = np.arange(30_000) % 3000
+    found, labels = toxicity.Features(np.arange(30_000), cues, 30_000), (cues < 1200) * 1.0
+    chain = toxicity.fit_chain(found, {"toxic": labels}, np.ones(30_000), folds=2)
+    assert sorted(chain.links["toxic"].cues) == list(range(1200))
+
+
+def test_repeated_rows_all_stay_and_a_score_at_the_threshold_is_flagged(spark, chain):
+    docs = documents(spark, ["zonk"])
+    score = toxicity.classify(docs, chain).first().threat_score
+    assert [r.threat for r in toxicity.classify(docs.union(docs), chain, score).collect()] == [1, 1]
+
+
+def test_the_sample_job_agrees_with_the_labels(spark):
+    folder = sample_dir("sf0.01")
+    flagged = values(queries.flag_toxic_documents(spark, folder), "doc_id", "toxic")
+    assert len(flagged) == len(sample_rows(folder, "documents"))
+    agreed = [flagged[row["doc_id"]] == row["toxic"] for row in sample_rows(folder, "labels")]
+    assert np.mean(agreed) >= 0.95
