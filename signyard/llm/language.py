@@ -1,7 +1,8 @@
 """Language identification by a recurrent network that labels every byte of a text.
 
 Texts are cut into windows, which the network reads forwards and backwards, many side by side.
-The probabilities at all positions are then averaged for the document.
+The probabilities at all positions are then averaged for the document. The network can only choose
+among the languages that it knows, so a table of byte pairs tells if a text is like any of them.
 """
 
 import math
@@ -21,19 +22,20 @@ from signyard.operators.groups import top_rows
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
-# Of each training document, this many characters from a random place are learnt from.
-EXCERPT_CHARS = 1024
 _LETTER = r"\pL"
 _WINDOWS_AT_ONCE = 1024
 _TRAINING_WINDOWS = 96
+# What a pair of bytes counts that training has never seen.
+_UNSEEN_PAIR = 0.05
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A trained network and the languages that its labels stand for."""
+    """A trained network, its labels' languages, and the bits that a byte costs after another."""
 
     languages: tuple[str, ...]
     network: ByteTagger
+    pair_bits: np.ndarray
 
     def predict(self, texts: pa.Array) -> Sequence:
         """Each text's likeliest language and that language's mean probability over all bytes."""
@@ -45,6 +47,14 @@ class LanguageModel:
         names = pa.array([UNDETERMINED, *self.languages])
         return names.take(pooled.argmax(axis=1)), scores.round(4)
 
+    def surprise(self, texts: pa.Array) -> np.ndarray:
+        """The mean bits that each text's bytes cost, given the byte before; 0 for under two."""
+        content, offsets = bytes_of(texts)
+        bits = self.pair_bits.take(content[:-1].astype(np.uint16) << 8 | content[1:])
+        spent = np.concatenate([[0], np.cumsum(bits, dtype=np.float64), [0]])
+        pairs = np.maximum(np.diff(offsets) - 1, 0)
+        return ((spent[offsets[:-1] + pairs] - spent[offsets[:-1]]) / np.maximum(pairs, 1)).round(3)
+
     def stretches(self, texts: pa.Array) -> list[list[dict]]:
         """For each text, the runs of bytes that got one label."""
         found = [[] for _ in texts]
@@ -76,56 +86,62 @@ def train(
     docs: DataFrame,
     per_language: int = 500,
     max_documents: int = 20_000,
+    windows_per_document: int = 32,
     units: int | None = None,
     steps: int | None = None,
     seed: int = 0,
 ) -> LanguageModel:
     """Fit a model to ``text`` and ``lang``, on a bounded sample that is the same in every run.
 
-    The sample has one excerpt each from at most ``per_language`` documents of a language, and from
-    ``max_documents`` in all. Rows with a null language or without a letter teach nothing, and from
-    no rows comes a model that knows no language. Unless given, the network's ``units`` and
-    training ``steps`` grow with the root of the number of languages, from 8 and 150 for up to four.
+    The sample has at most ``per_language`` documents of a language and ``max_documents`` in all.
+    Each gives ``windows_per_document`` windows from random places all over its text. Rows with a
+    null language or without a letter teach nothing, and from no rows comes a model that knows no
+    language. Unless given, the network's ``units`` and training ``steps`` grow with the root of the
+    number of languages, from 8 and 150 for up to four.
     """
     text = whole_text()
-    lot = F.xxhash64(F.lit(seed), text)
-    start = F.pmod(lot, F.greatest(F.length(text) - EXCERPT_CHARS, F.lit(0)) + 1) + 1
-    excerpts = docs.where(F.col("lang").isNotNull() & text.rlike(_LETTER)).select(
-        "lang", lot.alias("lot"), F.substring(text, start.cast("int"), EXCERPT_CHARS).alias("text")
+    lessons = docs.where(F.col("lang").isNotNull() & text.rlike(_LETTER)).select(
+        "lang", F.xxhash64(F.lit(seed), text).alias("lot"), text.cast("binary").alias("text")
     )
     # Only lots that stand a chance are shuffled, so a language's task gets about twice its share.
     rate = (2 * per_language + 20) / F.approx_count_distinct("lot")
-    rates = excerpts.groupBy("lang").agg(rate.alias("rate"))
-    hopeful = join_back(excerpts, rates, "lang", ["lot"]).where("lot / pow(2, 64) + 0.5 <= rate")
-    drawn = top_rows(hopeful.distinct(), ["lang"], ["lot"], per_language, "turn")
+    rates = lessons.groupBy("lang").agg(rate.alias("rate"))
+    hopeful = join_back(lessons, rates, "lang", ["lot"]).where("lot / pow(2, 64) + 0.5 <= rate")
+    start = f"pmod(hash(lot, n), greatest(length(text) - {WINDOW_BYTES // 4}, 1)) + 1"
+    window = f"substr(text, {start}, {WINDOW_BYTES})"
+    windows = f"transform(sequence(1, {windows_per_document}), n -> {window}) AS windows"
+    windowed = hopeful.selectExpr("lang", "lot", windows).distinct()
+    drawn = top_rows(windowed, ["lang"], ["lot"], per_language, "turn")
     sample = drawn.orderBy("turn", "lang").limit(max_documents).toArrow().sort_by("lang")
 
     languages, sizes = np.unique(np.array(sample["lang"].to_pylist(), object), return_counts=True)
-    content, offsets = bytes_of(sample["text"].combine_chunks())
-    rng = np.random.default_rng(seed)
+    content, offsets = bytes_of(sample["windows"].combine_chunks().flatten())
+    rng, sizes = np.random.default_rng(seed), sizes * windows_per_document
 
     def draw() -> tuple[np.ndarray, np.ndarray]:
         labels = rng.integers(len(languages), size=_TRAINING_WINDOWS)
         chosen = offsets_of(sizes)[labels] + rng.integers(sizes[labels])
-        first, end = offsets[chosen], offsets[chosen + 1]
-        starts = rng.integers(first, np.maximum(end - WINDOW_BYTES // 4, first + 1))
-        return _windows(content, starts, end), labels
+        return _windows(content, offsets[chosen], offsets[chosen + 1]), labels
 
     size = max(math.ceil(math.sqrt(len(languages)) / 2), 1)
     network = ByteTagger(len(languages), units or 8 * size, rng)
     if len(languages) > 1:
         network.train(draw, steps or 150 * size)
-    return LanguageModel(tuple(languages), network)
+    return LanguageModel(tuple(languages), network, _pair_bits(content, offsets))
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and its ``score`` from 0 to 1, read from the whole ``text`` alone.
+    """Add ``lang_pred``, its ``score`` from 0 to 1 and the ``surprise``, from ``text`` alone.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text for a model
-    without languages. A tie goes to the first language by code point. Every row is kept, repeated
-    or not, columns of the new names are replaced, and nothing is shuffled.
+    without languages. A very long text is read whole, and a tie goes to the first language by code
+    point. Every row is kept, repeated or not, and no rows give no rows. Columns of the new names
+    are replaced, and nothing is shuffled.
     """
-    return with_computed(docs, whole_text(), model.predict, "lang_pred string, score double")
+    schema = "lang_pred string, score double, surprise double"
+    return with_computed(
+        docs, whole_text(), lambda texts: [*model.predict(texts), model.surprise(texts)], schema
+    )
 
 
 def label_stretches(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -134,11 +150,23 @@ def label_stretches(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_computed(docs, whole_text(), lambda texts: [model.stretches(texts)], schema)
 
 
-def is_accepted(model: LanguageModel, min_score: float = 0.4) -> Column:
-    """Whether an identified row is in a known language. With none known, any letter will do."""
+def is_accepted(model: LanguageModel, min_score: float = 0.4, max_surprise: float = 6.0) -> Column:
+    """Whether an identified row is in a known language. With none known, any letter will do.
+
+    Six bits a byte is what a blind guess among 64 characters costs. Text in a known language costs
+    about half of that, and another script or encoded data more.
+    """
     if not model.languages:
         return whole_text().rlike(_LETTER)
-    return (F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)
+    is_familiar = (F.col("score") >= min_score) & (F.col("surprise") <= max_surprise)
+    return (F.col("lang_pred") != UNDETERMINED) & is_familiar
+
+
+def _pair_bits(content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    pairs = content[:-1].astype(np.uint16) << 8 | content[1:]
+    counts = np.bincount(np.delete(pairs, offsets[1:-1] - 1), minlength=1 << 16) + _UNSEEN_PAIR
+    by_first = counts.reshape(256, 256)
+    return np.log2(by_first.sum(axis=1, keepdims=True) / by_first).astype(np.float32).ravel()
 
 
 def _windows(content: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

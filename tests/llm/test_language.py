@@ -1,5 +1,6 @@
 """The network learns by true gradients, and names the language of documents it has not seen."""
 
+import copy
 import zlib
 
 import numpy as np
@@ -48,6 +49,37 @@ def test_gradients_equal_finite_differences():
         assert loss() - before == pytest.approx((slope * nudge).sum(), rel=1e-3, abs=0)
 
 
+def test_the_network_equals_a_plain_recurrence_over_one_window():
+    network, window = gru.ByteTagger(3, 4, np.random.default_rng(1)), list("añb".encode())
+
+    def states(direction, symbols):
+        state = np.zeros(4)
+        for symbol in symbols:
+            given = network.inputs[:, symbol + direction * (gru.PAD + 1)]
+            recalled = state @ network.recurrent[:, direction]
+            update, reset = 1 / (1 + np.exp(-2 * (given[:2] + recalled[:2])))
+            state = update * state + (1 - update) * np.tanh(given[2] + reset * recalled[2])
+            yield network.outputs[direction] @ state
+
+    votes = np.array(list(states(0, window))) + list(states(1, window[::-1]))[::-1]
+    found = network.probabilities(np.array([[*window, gru.PAD]]).T)[:-1, :, 0]
+    assert found == pytest.approx(np.exp(votes) / np.exp(votes).sum(1, keepdims=True), abs=1e-5)
+
+
+def test_a_tie_goes_to_the_first_language(model):
+    undecided = copy.deepcopy(model)
+    undecided.network.outputs[:] = undecided.network.bias[:] = 0
+    names, scores = undecided.predict(pa.array([text_in("south", 0)]))
+    assert (names.to_pylist(), scores.tolist()) == (["north"], [0.5])
+
+
+def test_all_parts_of_a_long_text_are_learnt_from(spark):
+    parts = [" ".join(prose(0, 20_000, letters)) for letters in ("abcdef", "ghijkl", "mnopqr")]
+    model = language.train(documents(spark, [" ".join(parts)], lang="xx"))
+    *known, foreign, too_short = model.surprise(pa.array([*parts, "stuvwxyz", "z"]))
+    assert max(known) < 5 and foreign == 8 and too_short == 0
+
+
 def test_odd_texts_have_their_stated_results(spark, model):
     late_majority = text_in("north", 1, 2000) + text_in("south", 2, 20_000)
     expected = {None: "und", "": "und", " 12 !? 😀": "und", "ñé": "south", late_majority: "south"}
