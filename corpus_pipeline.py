@@ -15,29 +15,48 @@ from signyard.sources.workspace import materialize, scratch_folder, scratch_scop
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are recognisably in one of the corpus's labelled languages."""
+    """Keep the documents that are recognisably in one of the corpus's labelled languages.
+
+    Null and letterless texts go, and so do foreign scripts and encoded data. A null ``lang`` is
+    filled with the prediction. Very long texts are read whole, and repeated rows all stay.
+    """
     model = language.train(docs)
-    return document_columns(language.identify(docs, model).where(language.is_accepted(model)))
+    known = language.identify(docs, model).where(language.is_accepted(model))
+    return document_columns(known.withColumn("lang", F.coalesce("lang", "lang_pred")))
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that pass the base rules and whose source is not rejected."""
+    """Keep the documents that pass the base rules and whose source is not rejected.
+
+    A null or empty text has too few words, and a very long one is measured whole. Null sources form
+    one host, and repeated rows all count and share a verdict.
+    """
     measured = materialize(quality.measure(document_columns(docs)))
     return document_columns(quality.judge(measured).where("kept"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each group linked by a Jaccard similarity of 0.8 on five-word shingles."""
+    """Keep the first of each group linked by a Jaccard similarity of 0.8 on five-word shingles.
+
+    Of repeated rows one stays. Texts without a word link with nothing, and very long ones are
+    compared whole.
+    """
     return jaccard.drop_near_duplicates(document_columns(docs), width=5, threshold=0.8)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document as often as the standard mix takes it: never, once or twice."""
+    """Give each document as often as the standard mix takes it: never, once or twice.
+
+    A null source is one of its own, and comes last. A document is never cut, however long.
+    """
     return document_columns(mixing.repeat_copies(standard_mix(mixing.with_size(docs))))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each row's token ids, and the digest of the text that they decode to."""
+    """Give each row's token ids, and the digest of the text that they decode to.
+
+    A null text has no ids, a very long one is encoded whole, and repeated rows each get theirs.
+    """
     return bpe.round_trip(docs).select(
         *("doc_id", "lang", "source", "token_ids"),
         F.size("token_ids").cast("long").alias("n_tokens"),
