@@ -1,5 +1,7 @@
 """Each stage of the corpus pipeline acts on what the one before it kept."""
 
+import base64
+import random
 from collections import Counter
 
 from tokenizers import Tokenizer
@@ -7,14 +9,14 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from signyard.sources.workspace import materialize
 from tests.llm.corpus import DOCUMENTS, documents, prose, tokenizer_path, with_clashes
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, sample_dir, sample_rows, values
 
 
 def test_every_stage_takes_effect(spark):
     # Made up for the test, with one kind of bad document for each filter.
     clean = {key: " ".join(prose(key, 80)) for key in range(60)}
     no_language = {100: None, 101: "", 102: "1 2 3 4 5 6 7 8 9 10 11"}
-    poor = {110: "too short", 111: "buy it now or never " * 30}
+    poor = {110: "too short", 111: "order it soon or lose " * 30}
     copies = {120: clean[1], 121: clean[2] + " more"}
     texts = clean | no_language | poor | copies
     languages, sources = ["xx", None], ["a", "b", None]
@@ -41,6 +43,28 @@ def test_every_stage_takes_effect(spark):
         assert row["token_ids"] == library.encode(clean[row["doc_id"]]).ids
 
 
+def test_foreign_text_goes_and_unlabelled_text_gets_its_language(spark, tmp_path):
+    # Made up for the test: four other scripts, random bytes and a very long text.
+    scripts = ["абвгдежзиклмнопрст", "的一是不了人我在有他这中", "ابتثجحخدذرزسش", "कखगघचछजझटठडढ"]
+    foreign = [" ".join(prose(0, 200, letters)) for letters in scripts]
+    foreign.append(base64.encodebytes(random.Random(0).randbytes(2000)).decode())
+    rows = sample_rows(sample_dir("sf0.01"), "documents")
+    english = [word for row in rows if row["lang"] == "en" for word in row["text"].split()]
+    long_text = " ".join(random.Random(0).sample(english, 150_000))
+    rows.append({"doc_id": 3_000_000, "text": long_text, "lang": "en", "source": "a"})
+    truth = {row["doc_id"]: row.pop("lang") for row in rows if row["doc_id"] % 3 == 0}
+    rows += [{"doc_id": -number, "text": text} for number, text in enumerate(foreign, start=1)]
+    docs = frame(spark, DOCUMENTS, rows)
+
+    kept = values(corpus_pipeline.identify_language(spark, docs, ""), "doc_id", "lang")
+    assert min(kept) == 0
+    assert sum(kept.get(key) == lang for key, lang in truth.items()) >= 0.98 * len(truth)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    encoded = rows_of(corpus_pipeline.run(spark, str(tmp_path)).drop("token_ids"))
+    assert all(row["lang"] == kept[row["doc_id"]] for row in encoded)
+    assert max(row["n_tokens"] for row in encoded) > 150_000
+
+
 def test_no_documents_give_no_rows(spark, tmp_path):
     documents(spark, []).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
