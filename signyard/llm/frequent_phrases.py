@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from signyard.llm.batches import as_binaries, as_lists, bound_batches, bytes_of, whole_text
+from signyard.llm.batches import as_binaries, as_lists, bound_batches, bytes_of, spans, whole_text
 from signyard.llm.joins import join_back
 from signyard.llm.language import UNDETERMINED
 from signyard.llm.words import combine, hash_strings, split_words
@@ -39,7 +39,7 @@ SHARD_BYTES = 12 << 20
 _BREAK = BREAKS[:1]
 _AS_BREAK = bytes.maketrans(BREAKS, _BREAK * len(BREAKS))
 _REPORT = "lang string, cell long, shard long, support long, prints binary, counts binary"
-_ORDER = "shard long, cell long, prints binary"
+_ORDER = "shard long, cell long, wanted binary"
 _TALLY = "cell long, lines string, lang string"
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _HALF = np.uint64(32)
@@ -74,7 +74,7 @@ def count_frequent(
 
 
 def _candidates(shards: DataFrame, miner: "_Miner") -> DataFrame:
-    """The first pass: for each shard and cell, the fingerprints that are to be counted."""
+    """The first pass: for each shard and cell, which phrases are to be counted."""
     cells = shards.mapInArrow(miner.mine, _REPORT).groupBy("lang", "cell")
     return cells.applyInArrow(lambda cell: miner.unite(cell), _ORDER)
 
@@ -152,7 +152,7 @@ class _Miner:
 
         def shard_of(lang: str) -> pa.RecordBatch:
             text = held.pop(lang)
-            packed = pa.compress(text, "zstd", asbytes=True)
+            packed = pa.Codec("zstd", compression_level=3).compress(text, asbytes=True)
             return pa.record_batch({"lang": [lang], "size": [len(text)], "packed": [packed]})
 
         for batch in batches:
@@ -179,30 +179,28 @@ class _Miner:
         distinct, which = np.unique(prints, return_inverse=True)
         at_most = unseen.sum() + np.bincount(which, counts - np.repeat(unseen, np.diff(bounds)))
         is_candidate = at_most >= self.min_count
-        # A shard that reported every phrase holds no others.
+        # A shard that reported every phrase holds no others, so one bit for each tells it all.
         orders = (
-            distinct[is_candidate] if silent else prints[start:end][is_candidate[which[start:end]]]
+            distinct[is_candidate] if silent else np.packbits(is_candidate[which[start:end]])
             for silent, (start, end) in zip(unseen, pairwise(bounds))
         )
         named = pa.array((order.tobytes() for order in orders), pa.binary())
-        return reports.select(["shard", "cell"]).append_column("prints", named)
+        return reports.select(["shard", "cell"]).append_column("wanted", named)
 
     def count(self, shards: pa.Table, orders: pa.Table) -> pa.Table:
         """Count the candidates in one shard exactly, and its words as the empty phrase."""
         [row] = shards.to_pylist()
-        shard = _Shard(row)
-        content, bounds = bytes_of(orders["prints"].combine_chunks())
-        cells = np.repeat(orders["cell"].to_numpy().astype(np.uint64), np.diff(bounds) // 4)
-        candidates = pa.array(cells << _HALF | content.view(np.uint32))
+        shard, orders = _Shard(row), orders.sort_by("cell")
+        select = _among_prints if self._support(row) > 1 else _marked_by_bits
         found = [([0], [f"{shard.is_word.sum()} "])]
         for length, (starts, keys) in enumerate(shard.phrases(self.max_words, self._cells(row)), 1):
-            wanted = pc.is_in(keys, candidates).to_numpy(zero_copy_only=False)
+            wanted = select(keys, orders)
             found.append(shard.tallies(starts[wanted], _cell_of(keys[wanted]), length))
         tallies = pa.concat_tables(pa.table(list(part), ["cell", "lines"]) for part in found)
         return tallies.append_column("lang", pa.repeat(row["lang"], len(tallies)))
 
     def _reports(self, row: dict) -> Iterator[pa.RecordBatch]:
-        support, cells = -(-self.min_count * row["size"] // row["lang_size"]), self._cells(row)
+        support, cells = self._support(row), self._cells(row)
         for added, (_, keys) in enumerate(_Shard(row).phrases(self.max_words, cells)):
             keys, counts = np.unique(keys, return_counts=True)
             keys, counts = keys[counts >= support], counts[counts >= support]
@@ -221,6 +219,10 @@ class _Miner:
                 }
             )
 
+    def _support(self, row: dict) -> int:
+        """A shard's share of the support, rounded up."""
+        return -(-self.min_count * row["size"] // row["lang_size"])
+
     def _cells(self, row: dict) -> int:
         return -(-row["lang_size"] // self.shard_bytes)
 
@@ -229,5 +231,21 @@ class _Miner:
         return np.min_scalar_type(self.min_count)
 
 
+def _among_prints(keys: np.ndarray, orders: pa.Table) -> np.ndarray:
+    """Which keys are wanted, where each cell lists its candidates' fingerprints."""
+    content, bounds = bytes_of(orders["wanted"].combine_chunks())
+    cells = np.repeat(orders["cell"].to_numpy().astype(np.uint64), np.diff(bounds) // 4)
+    return np.isin(keys, cells << _HALF | content.view(np.uint32))
+
+
+def _marked_by_bits(keys: np.ndarray, orders: pa.Table) -> np.ndarray:
+    """Which keys are wanted, where each cell has a bit for each fingerprint that it was told."""
+    content, bounds = bytes_of(orders["wanted"].combine_chunks())
+    distinct, which = np.unique(keys, return_inverse=True)
+    cells, sizes = np.unique(_cell_of(distinct), return_counts=True)
+    firsts = 8 * bounds[np.searchsorted(orders["cell"].to_numpy(), cells)]
+    return np.unpackbits(content).view(bool)[spans(firsts, sizes)][which]
+
+
 def _cell_of(keys: np.ndarray) -> np.ndarray:
     return (keys >> _HALF).astype(np.int64)
