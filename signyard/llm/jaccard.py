@@ -9,7 +9,8 @@
 4. Only for pairs that the bound lets through do the texts follow, and their sorted shingles are
    intersected.
 
-No step drops a similar pair. Shingles are compared by their 64-bit hashes.
+No step drops a similar pair, unless its texts are known to be connected and links are not counted.
+Shingles are compared by their 64-bit hashes.
 """
 
 from collections.abc import Sequence
@@ -41,6 +42,7 @@ from signyard.llm.tiles import (
     link_tiles,
     ordered_pairs,
     prune_tiles,
+    spanning_links,
     with_copies,
 )
 from signyard.llm.words import WORD, hash_strings, hash_windows, split_words
@@ -60,24 +62,31 @@ _SLOTS = 1 << 22
 _COMMON_SHIFT, _SHORT_SHIFT, _LONGEST = 59, 53, 63
 
 
-def link_similar(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
+def link_similar(
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, count_links: bool = True
+) -> DataFrame:
     """Per document: ``n_shingles``, ``n_links`` and the lowest id in reach, its ``component_id``.
 
     A document's set holds its distinct runs of ``width`` words, with A to Z in lower case; fewer
     words make one shingle. Two documents link if their Jaccard similarity is at least
-    ``threshold``. A null or wordless text has an empty set and links with nothing.
+    ``threshold``. A null or wordless text has an empty set and links with nothing. A very long one
+    is compared whole, at about 20 times its size in memory.
+
+    Counting links compares all pairs of a group of near copies. Without ``count_links`` there is no
+    ``n_links``, the components are the same, and such a group costs in proportion to its size.
 
     Every row is a document, also if it repeats another or its id. A null id links like any other
     but names no component. Other columns are ignored, and no rows give no rows.
     """
     rows = _with_digests(docs)
-    classes = with_copies(_text_classes(rows, width, threshold), rows.drop("text"), "doc_id")
-    return classes.selectExpr(
+    texts = _text_classes(rows, width, threshold, count_links)
+    classes = with_copies(texts, rows.drop("text"), "doc_id").selectExpr(
         "doc_id",
         "n_shingles",
         "if(n_shingles > 0, component_id, doc_id) AS component_id",
         "if(n_shingles > 0, n_links, 0) AS n_links",
     )
+    return classes if count_links else classes.drop("n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
@@ -85,7 +94,7 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, threshold: float = 0.8
 
     Only texts that may have a link are shuffled, once, and no task sends two copies of one.
     """
-    classes = _text_classes(_with_digests(docs), width, threshold)
+    classes = _text_classes(_with_digests(docs), width, threshold, count_links=False)
     linked = materialize(classes.where("n_links > 0").select("digest", "leads"))
     rows = docs.select(
         F.struct("*").alias("row"),
@@ -105,7 +114,7 @@ def _with_digests(docs: DataFrame) -> DataFrame:
     return rows.withColumn("digest", digest_of(F.col("text")))
 
 
-def _text_classes(rows: DataFrame, width: int, threshold: float) -> DataFrame:
+def _text_classes(rows: DataFrame, width: int, threshold: float, count_links: bool) -> DataFrame:
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("Shingles need a word, and the threshold must be above 0 and at most 1")
     least = Fraction(threshold).limit_denominator(10**6)
@@ -119,10 +128,17 @@ def _text_classes(rows: DataFrame, width: int, threshold: float) -> DataFrame:
     items = materialize(distinct_items(sketched, "doc_id", "n_shingles", "rarest", "bitmap"))
 
     anchored = _anchors(items, least).join(items.drop("rarest"), "node")
-    tiled = in_tiles(_in_bands(materialize(anchored), least), BLOCK_SHINGLES)
-    hopeful = materialize(prune_tiles(tiled, lambda tile: _screen(tile, least), _ROWS_AT_ONCE))
-    filled = hopeful.join(_texts_of(rows, hopeful), "digest")
-    links = link_tiles(filled, lambda tile: _comparer(tile, width, least), _ROWS_AT_ONCE)
+    members = _in_bands(materialize(anchored), least)
+
+    def link(tiled: DataFrame) -> DataFrame:
+        hopeful = materialize(prune_tiles(tiled, lambda tile: _screen(tile, least), _ROWS_AT_ONCE))
+        filled = hopeful.join(_texts_of(rows, hopeful), "digest")
+        return link_tiles(filled, lambda tile: _comparer(tile, width, least), _ROWS_AT_ONCE)
+
+    if count_links:
+        links = link(in_tiles(members, BLOCK_SHINGLES))
+    else:
+        links = spanning_links(members, BLOCK_SHINGLES, link)
     return classes_of(items.drop("rarest", "bitmap"), links)
 
 
@@ -253,11 +269,12 @@ def _screen(tile: pa.RecordBatch, least: Fraction) -> Compare:
     stored = [np.frombuffer(bitmap, np.uint64) for bitmap in tile["bitmap"].to_pylist()]
     words = min(map(len, stored))
     bitmaps = np.stack([np.bitwise_or.reduce(bitmap.reshape(-1, words)) for bitmap in stored])
+    known = tile["component" if "component" in tile.schema.names else "node"].to_numpy()
 
     def compare(rows: slice, columns: slice) -> tuple[np.ndarray, np.ndarray]:
         bits = np.bitwise_count(bitmaps[rows, None] ^ bitmaps[columns]).sum(axis=2, dtype=np.int64)
         may_link = _is_similar(sizes[rows, None] + sizes[columns], bits, least)
-        a, b = ordered_pairs(may_link, rows, columns)
+        a, b = ordered_pairs(may_link & (known[rows, None] != known[columns]), rows, columns)
         counts_here = anchors.overlaps(a, b) == 0
         return a[counts_here], b[counts_here]
 

@@ -69,7 +69,8 @@ def write_token_shards(
 
 def link_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share 90% of their three-word shingles, directly or in a chain."""
-    return jaccard.link_similar(read_corpus(spark, data_dir), width=3, threshold=0.9)
+    docs = read_corpus(spark, data_dir)
+    return jaccard.link_similar(docs, width=3, threshold=0.9, count_links=False)
 
 
 def chat_windows(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:

@@ -1,27 +1,2 @@
--- Documents linked by 90% of their three-word shingles, and the lowest id that each can reach.
-WITH RECURSIVE split AS (
-    SELECT doc_id, regexp_extract_all(
-        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
-        '[^\x20\x09-\x0D]+') AS words
-    FROM documents
-), sets AS (
-    SELECT doc_id, list_distinct(list_transform(
-        range(1, if(len(words) = 0, 1, greatest(len(words) - 1, 2))),
-        lambda i: array_to_string(words[i:i + 2], ' '))) AS shingles
-    FROM split
-), held AS (
-    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
-), links AS (
-    SELECT a.doc_id, b.doc_id AS other
-    FROM held a JOIN held b ON a.shingle = b.shingle AND a.doc_id <> b.doc_id
-    GROUP BY a.doc_id, b.doc_id, a.size, b.size
-    HAVING 100 * count(*) >= 90 * (a.size + b.size - count(*))
-), reach AS (
-    SELECT doc_id, doc_id AS reached FROM sets
-    UNION
-    SELECT reach.doc_id, other FROM reach JOIN links ON links.doc_id = reached
-)
-SELECT doc_id, len(shingles) AS n_shingles,
-       (SELECT min(reached) FROM reach WHERE reach.doc_id = sets.doc_id) AS component_id,
-       (SELECT count(*) FROM links WHERE links.doc_id = sets.doc_id) AS n_links
-FROM sets
+-- uses: similar_document_links
+SELECT doc_id, n_shingles, component_id FROM similar_document_links

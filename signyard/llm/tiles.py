@@ -39,24 +39,17 @@ def distinct_items(rows: DataFrame, id_column: str, *carried: str) -> DataFrame:
     return items.withColumn("node", F.monotonically_increasing_id())
 
 
-def in_tiles(members: DataFrame, capacity: int) -> DataFrame:
+def in_tiles(members: DataFrame, capacity: int, first_block_only: bool = False) -> DataFrame:
     """Repeat rows of ``cell``, ``node``, ``home`` and ``weight`` for each ``tile`` that needs them.
 
     A pair of a cell counts if at least one of the two is at ``home`` there. A cell that weighs
     more than ``capacity`` is hashed into blocks, and each two blocks make a tile, so no task holds
     more than a few times that weight. Items at home fill the first blocks, which spares the tiles
-    that would hold only guests.
+    that would hold only guests. With ``first_block_only``, a tile must have the first block.
     """
-    cells = members.groupBy("cell").agg(
-        F.ceil(F.sum("weight") / capacity).alias("blocks"),
-        F.ceil(F.sum(F.when(F.col("home"), F.col("weight"))) / capacity).alias("home_blocks"),
-        F.count("*").alias("members"),
-    )
-    cells = cells.where("members > 1 AND home_blocks > 0").select(
-        "cell", *(F.least(name, "members").alias(name) for name in ("blocks", "home_blocks"))
-    )
+    cells, hosts = _cells(members, capacity), "1" if first_block_only else "home_blocks"
     block = F.expr("pmod(xxhash64(node), if(home, home_blocks, blocks))")
-    partner = F.expr("explode(sequence(0, if(block < home_blocks, blocks, home_blocks) - 1))")
+    partner = F.expr(f"explode(sequence(0, if(block < {hosts}, blocks, {hosts}) - 1))")
     dealt = join_back(members, cells, "cell", ["node"], "inner").withColumn("block", block)
     return dealt.withColumn("partner", partner).selectExpr(
         "concat_ws('/', cell, least(block, partner), greatest(block, partner)) AS tile",
@@ -88,19 +81,32 @@ def link_tiles(
     return _per_tile(tiled, lambda tile: _links(tile, comparer(tile), rows_at_once), schema)
 
 
-def classes_of(items: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``n_links``, ``component_id`` and whether the item ``leads`` its component.
+def spanning_links(
+    members: DataFrame, capacity: int, link: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Enough of the links that ``link`` finds in tiles to give the exact components.
 
-    The tiles have already merged most of the graph. What is left connects the roots of each node.
+    A crowded cell's items first meet only its first block, which is linear work and nearly always
+    connects a crowd of near copies. Then only those outside the cell's largest component meet all
+    others. The tiles of that second pass have a column ``component``, whose pairs need no check.
     """
-    linked = links.groupBy("node", "first_id").agg(
-        F.sum("links").alias("links"), F.sort_array(F.collect_set("root")).alias("roots")
-    )
-    linked = materialize(linked.withColumn("root", F.col("roots")[0]))
-    bridges = linked.selectExpr("root AS a", "explode(roots) AS b").where("a <> b").distinct()
-    components = connected_components(bridges).withColumnRenamed("node", "root")
-    linked = join_back(linked, components, "root", ["node"])
-    linked = linked.withColumn("component", F.coalesce("component", "root"))
+    links = materialize(link(in_tiles(members, capacity, first_block_only=True)))
+    crowded = materialize(_cells(members, capacity).where("home_blocks > 1").select("cell"))
+    if crowded.isEmpty():
+        return links
+    crowds = join_back(members, crowded, "cell", ["node"], "inner")
+    crowds = crowds.join(_with_components(links).select("node", "component"), "node", "left")
+    crowds = materialize(crowds.withColumn("component", F.coalesce("component", "node")))
+    sizes = crowds.groupBy("cell", "component").count()
+    largest = sizes.groupBy("cell").agg(F.expr("max((count, component)).component AS largest"))
+    rest = join_back(crowds, largest, "cell", ["node"])
+    rest = rest.withColumn("home", F.col("component") != F.col("largest")).drop("largest")
+    return links if rest.where("home").isEmpty() else links.union(link(in_tiles(rest, capacity)))
+
+
+def classes_of(items: DataFrame, links: DataFrame) -> DataFrame:
+    """Add ``n_links``, ``component_id`` and whether the item ``leads`` its component."""
+    linked = _with_components(links)
     leaders = linked.groupBy("component").agg(
         F.min("first_id").alias("lowest_id"),
         F.expr("min_by(node, (first_id IS NULL, first_id, node)) AS leader"),
@@ -129,6 +135,33 @@ def ordered_pairs(is_pair: np.ndarray, rows: slice, columns: slice) -> tuple[np.
     return a[a < b], b[a < b]
 
 
+def _cells(members: DataFrame, capacity: int) -> DataFrame:
+    """The numbers of ``blocks`` and ``home_blocks`` of each cell that has a pair to compare."""
+    cells = members.groupBy("cell").agg(
+        F.ceil(F.sum("weight") / capacity).alias("blocks"),
+        F.ceil(F.sum(F.when(F.col("home"), F.col("weight"))) / capacity).alias("home_blocks"),
+        F.count("*").alias("members"),
+    )
+    return cells.where("members > 1 AND home_blocks > 0").select(
+        "cell", *(F.least(name, "members").alias(name) for name in ("blocks", "home_blocks"))
+    )
+
+
+def _with_components(links: DataFrame) -> DataFrame:
+    """Each linked node with its ``component``, which is named by one of its nodes.
+
+    The tiles have already merged most of the graph. What is left connects the roots of each node.
+    """
+    linked = links.groupBy("node", "first_id").agg(
+        F.sum("links").alias("links"), F.sort_array(F.collect_set("root")).alias("roots")
+    )
+    linked = materialize(linked.withColumn("root", F.col("roots")[0]))
+    bridges = linked.selectExpr("root AS a", "explode(roots) AS b").where("a <> b").distinct()
+    components = connected_components(bridges).withColumnRenamed("node", "root")
+    linked = join_back(linked, components, "root", ["node"])
+    return linked.withColumn("component", F.coalesce("component", "root"))
+
+
 def _per_tile(
     tiled: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: StructType | str
 ) -> DataFrame:

@@ -5,9 +5,9 @@ import math
 import numpy as np
 import pytest
 
-from signyard.llm import embeddings
+from signyard.llm import embeddings, queries
 from tests.llm.corpus import classes_by_all_pairs, with_clashes
-from tests.support import frame, rows_of, values
+from tests.support import frame, groups_by_flooding, rows_of, sample_dir, sample_rows, values
 
 VECTORS = "vec_id long, embedding array<float>"
 UNUSABLE = [None, [], [0.0] * 3, [1, None, 0], [1, math.nan, 0], [math.inf, 0, 0]]
@@ -55,3 +55,13 @@ def test_null_and_repeated_ids_are_vectors_of_their_own(spark):
 
 def test_no_vectors_give_no_rows(spark):
     assert embeddings.link_embeddings(frame(spark, VECTORS, [])).collect() == []
+
+
+def test_the_sample_vectors_are_grouped_as_by_all_pairs(spark):
+    folder = sample_dir("sf0.01")
+    rows = sample_rows(folder, "embeddings")
+    ids, vectors = (np.array([row[name] for row in rows]) for name in ("vec_id", "embedding"))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = groups_by_flooding(ids, ids[np.argwhere(vectors @ vectors.T >= 0.9)])
+    grouped = queries.link_similar_embeddings(spark, folder)
+    assert values(grouped, "vec_id", "component_id") == expected

@@ -6,6 +6,7 @@ from fractions import Fraction
 import pytest
 
 from signyard.llm import jaccard, joins, queries
+from signyard.llm.tables import read_corpus
 from tests.llm.corpus import (
     DOCUMENTS,
     ODD_TEXTS,
@@ -57,6 +58,24 @@ def test_links_and_components_equal_those_of_all_pairs(
     assert values(result, "doc_id", "n_shingles", "n_links", "component_id") == {
         place: (len(sets[place]), *classes[place]) for place in classes
     }
+    if crowded:
+        uncounted = jaccard.link_similar(docs, width, float(threshold), count_links=False)
+        assert_same_rows(uncounted, result.drop("n_links"))
+
+
+def test_a_crowd_of_near_copies_sends_texts_in_proportion_to_its_size(spark, monkeypatch):
+    def counting(filled, *how):
+        sent.append(filled.count())
+        return link_tiles(filled, *how)
+
+    sent, link_tiles, shared = [], jaccard.link_tiles, " ".join(prose(0, 99))
+    monkeypatch.setattr(jaccard, "link_tiles", counting)
+    monkeypatch.setattr(jaccard, "BLOCK_SHINGLES", 100 * jaccard.TEXT_WEIGHT)
+    docs = documents(spark, (f"{shared} {number}" for number in range(4000)))
+    groups = jaccard.link_similar(docs, count_links=False)
+    assert set(values(groups, "doc_id", "component_id").values()) == {0}
+    # All tiles of these forty blocks would get every text forty times.
+    assert sum(sent) < 2.5 * 4000
 
 
 def match_all(rows, keys, on):
@@ -87,3 +106,5 @@ def test_sample_groups_equal_their_statement(spark):
     folder = sample_dir("sf0.01")
     expected = stated_rows("similar_document_groups", folder)
     assert_same_rows(queries.link_similar_documents(spark, folder), expected)
+    counted = jaccard.link_similar(read_corpus(spark, folder), width=3, threshold=0.9)
+    assert_same_rows(counted, stated_rows("similar_document_links", folder))
