@@ -184,8 +184,8 @@ def resume_profile_run(
     copy, checkpoint = store_copy(spark, data_dir, out_dir), f"{out_dir}/checkpoint"
     inventory = read_as_stored(spark, data_dir, "site_inventory")
     given = read_table(spark, data_dir, "profile_store")
-    first_start = ProfileRun.resume_or_start(inventory, given, checkpoint, options, f"{out_dir}/log")
-    first_start.send(service, copy, policy, stop_after_phase=1)
+    stopped = ProfileRun.resume_or_start(inventory, given, checkpoint, options, f"{out_dir}/log")
+    stopped.send(service, copy, policy, stop_after_phase=1)
 
     restart = ProfileRun.resume(spark, checkpoint)
     restart.send(service, store.ProfileStore(spark, f"{out_dir}/store"), policy)

@@ -9,7 +9,6 @@ from signyard.cli import main
 from signyard.jobs import named_jobs
 from signyard.plans.profiles.store import ProfileStore
 from signyard.sources import csv_tables, vendor_files
-from signyard.sources.landing import read_landing
 from signyard.sources.published import Published
 from signyard.sources.tables import table_path
 from tests.support import csv_rows, deliver, sample_dir, sample_rows, sql_rows, values

@@ -39,7 +39,7 @@ def printed(spark, log_dir):
 def test_a_batch_is_stored_and_reported_before_the_next_is_sent(spark, tmp_path):
     sites, out = positioned_sites(25), tmp_path / "out"
     folder = deliver(tmp_path / "in", site_inventory=sites, profile_store=[{"billboard_id": "0"}])
-    refusals = [{"error": "PROGRESS >>> Batch 9/9\nprocessed: 9"}, {}, {"error": "c"}, {"error": "d"}]
+    refusals = [{"error": text} for text in ("PROGRESS >>> Batch 9/9\nprocessed: 9", None, *"cd")]
     answer = dry_run_service().call
 
     def call(request, attempt):
@@ -80,9 +80,9 @@ def test_a_batch_is_stored_and_reported_before_the_next_is_sent(spark, tmp_path)
 
 def test_a_restarted_run_counts_each_batch_once_in_its_log(spark, tmp_path):
     folder = deliver(tmp_path / "in", site_inventory=positioned_sites(30), profile_store=[])
-    service = dry_run_service()
+    service, dying = dry_run_service(), dying_at(dry_run_service(), batch_num=2)
     with pytest.raises(Py4JJavaError):
-        queries.monitor_profile_runs(spark, folder, tmp_path, service=dying_at(service, batch_num=2))
+        queries.monitor_profile_runs(spark, folder, tmp_path, service=dying)
     assert not any("PIPELINE_COMPLETE" in line for line in printed(spark, tmp_path / "log"))
     history = rows_of(queries.monitor_profile_runs(spark, folder, tmp_path, service=service))
     last = max(history, key=lambda row: row["seq"])
@@ -126,10 +126,11 @@ def test_a_stop_does_not_change_which_answer_for_a_site_stays(spark, tmp_path):
 def test_a_task_reads_a_reply_as_spark_does(spark, data_dir):
     odd = [
         '{"results": [1, null, [], "x", {"billboard_id": 7, "status": "success", "profile": "p"}]}',
-        ' {"a": {"results": 1}, "results" : [ {"status": "success" , "profile": [1e400, "],"]} ] } ',
+        ' {"a": {"results": 1}, "results" : [ {"status":"success" ,"profile": [1e400, "],"]} ] } ',
     ]
     bodies = [*odd, *(row["body"] for row in sample_rows(data_dir, "profile_replies"))]
-    usable = {n: r for n, body in enumerate(bodies) if not replies.is_unusable(r := Reply(200, body))}
+    received = (Reply(200, body) for body in bodies)
+    usable = dict(enumerate(reply for reply in received if not replies.is_unusable(reply)))
     rows = ({"sheet_id": number, **reply._asdict()} for number, reply in usable.items())
     parsed = replies.with_answers(frame(spark, "profile_replies", rows))
 

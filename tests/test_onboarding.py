@@ -3,8 +3,10 @@
 from pathlib import Path
 
 from signyard.plans.onboarding.queries import onboard_vendor_files
+from signyard.plans.profiles.rehearsal import dry_run_service
+from signyard.plans.profiles.store import ProfileStore
 from signyard.sources.published import Published
-from tests.support import csv_rows, deliver, minutes, rows_of, values
+from tests.support import csv_rows, deliver, looking_in, minutes, rows_of, values
 from tests.vendor_model import vendor_file
 
 HEADER = "billboard_id,latitude,longitude,format_type,location,minimal_price"
@@ -53,3 +55,17 @@ def test_files_go_the_whole_way(spark, tmp_path):
     }
     exported = csv_rows(Path(Published(spark, tmp_path / "out/list").current()).glob("csv/*.csv"))
     assert sorted(row["source_iid"] for row in exported) == ["A", "B", "C"]
+
+
+def test_a_later_call_sees_the_earlier_successes_in_the_store(spark, tmp_path):
+    file = upload(1, 0, *(f"S{number},1,2,Pole,x,10" for number in range(30)))
+    empty = dict.fromkeys(["geocoder_replies", "category_entries", "profile_store", "listings"], ())
+    folder = deliver(tmp_path / "in", vendor_files=[file], target_fields=FIELDS, **empty)
+    stored, _ = looking_in(
+        tmp_path,
+        dry_run_service(),
+        lambda service: onboard_vendor_files(spark, folder, tmp_path / "out", service),
+        lambda: ProfileStore(spark, tmp_path / "out/store").read().count(),
+        batch_num=3,
+    )
+    assert stored == 20
