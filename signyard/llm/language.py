@@ -8,6 +8,7 @@ among the languages that it knows, so a table of byte pairs tells if a text is l
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -50,10 +51,10 @@ class LanguageModel:
     def surprise(self, texts: pa.Array) -> np.ndarray:
         """The mean bits that each text's bytes cost, given the byte before; 0 for under two."""
         content, offsets = bytes_of(texts)
-        bits = self.pair_bits.take(content[:-1].astype(np.uint16) << 8 | content[1:])
-        spent = np.concatenate([[0], np.cumsum(bits, dtype=np.float64), [0]])
-        pairs = np.maximum(np.diff(offsets) - 1, 0)
-        return ((spent[offsets[:-1] + pairs] - spent[offsets[:-1]]) / np.maximum(pairs, 1)).round(3)
+        pairs, spent = _pairs(content), np.zeros(len(texts))
+        for number, (start, end) in enumerate(pairwise(offsets.tolist())):
+            spent[number] = self.pair_bits.take(pairs[start : max(end - 1, 0)]).sum(dtype=float)
+        return (spent / np.maximum(np.diff(offsets) - 1, 1)).round(3)
 
     def stretches(self, texts: pa.Array) -> list[list[dict]]:
         """For each text, the runs of bytes that got one label."""
@@ -162,9 +163,14 @@ def is_accepted(model: LanguageModel, min_score: float = 0.4, max_surprise: floa
     return (F.col("lang_pred") != UNDETERMINED) & is_familiar
 
 
+def _pairs(content: np.ndarray) -> np.ndarray:
+    """A view of each byte and the next as one number."""
+    return np.ndarray(max(len(content) - 1, 0), ">u2", content, strides=1)
+
+
 def _pair_bits(content: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    pairs = content[:-1].astype(np.uint16) << 8 | content[1:]
-    counts = np.bincount(np.delete(pairs, offsets[1:-1] - 1), minlength=1 << 16) + _UNSEEN_PAIR
+    within_windows = np.delete(_pairs(content), offsets[1:-1] - 1)
+    counts = np.bincount(within_windows, minlength=1 << 16) + _UNSEEN_PAIR
     by_first = counts.reshape(256, 256)
     return np.log2(by_first.sum(axis=1, keepdims=True) / by_first).astype(np.float32).ravel()
 
