@@ -96,3 +96,22 @@ def test_sample_windows_hold_all_turns_within_the_budget(spark):
     windows = rows_of(chat.read_back(queries.chat_windows(spark, folder)))
     assert sum(len(row["turns"]) for row in windows) == len(sample_rows(folder, "conversations"))
     assert max(row["n_tokens"] for row in windows) <= 2048
+
+
+def test_windows_equal_a_plain_walk_along_the_turns(windows):
+    library = Tokenizer.from_file(tokenizer_path())
+    pieces = (chat.TURN_START + r + chat.ROLE_END + t + chat.TURN_END for r, t in CONVERSATIONS[1])
+    system, *sizes = (len(library.encode(piece, add_special_tokens=False)) for piece in pieces)
+    sizes, room, expected = [0, *sizes], BUDGET - system, {}
+    first, line = 0, room
+    while first < len(sizes):
+        end = max(end for end in range(len(sizes) + 1) if sum(sizes[:end]) <= line)
+        if sum(sizes[first:end]) > room:
+            end = first + 1
+        else:
+            line += room - HISTORY_TOKENS
+        if first < end:
+            spare = min(HISTORY_TOKENS, room - sum(sizes[first:end]))
+            history = sum(sum(sizes[earlier:first]) <= spare for earlier in range(1, first))
+            expected[first + 1], first = min(history, HISTORY_TURNS) + (first > 0), end
+    assert values(windows.where("conv_id = 1"), "first_turn", "n_context") == expected

@@ -56,6 +56,23 @@ def test_the_prior_is_recovered_from_the_hosts(spark):
     assert quality.beta_prior(hosts) == pytest.approx((2, 10), rel=0.1)
 
 
+def test_host_rates_equal_a_numerically_integrated_posterior(spark):
+    hosts = {"tiny": (2, 2), "bad": (40, 36), **{f"h{n}": (30 + n, n % 5) for n in range(12)}}
+    rows = [
+        {"source": host, "text": "short" if number < failed else " ".join(prose(number, 12))}
+        for host, (count, failed) in hosts.items()
+        for number in range(count)
+    ]
+    verdicts = quality.host_verdicts(quality.measure(frame(spark, DOCUMENTS, rows)))
+    alpha, beta = quality.beta_prior(verdicts)
+    rates, expected = 1 / (1 + np.exp(np.linspace(-30, 200, 20_000))), {}
+    for host, (count, failed) in hosts.items():
+        posterior = rates ** (alpha + failed) * (1 - rates) ** (beta + count - failed)
+        mean = np.average(rates, weights=posterior)
+        expected[host] = pytest.approx(mean, rel=1e-4), mean > 0.5
+    assert values(verdicts, "host", "host_failure_rate", "host_rejected") == expected
+
+
 def test_domains_of_urls(spark):
     expected = {"https://WWW.Example.org/a?b": "example.org", "http://m.a.example": "a.example"}
     expected |= {"not a url": None, None: None}
