@@ -1,19 +1,22 @@
 """Near-duplicate embeddings, by an exact range join in the metric space of unit vectors.
 
-A cosine of at least ``t`` is a distance of at most ``r = sqrt(2 - 2t)``. Each vector is at home in
-the cell of its nearest pivot. The way to a partner in another cell crosses the plane halfway
-between the two pivots, so by the triangle inequality a vector further than ``r`` from that plane
-has no partner there. The others are copied over, in one direction for each two cells, and every
-cell then joins on its own.
+A cosine of at least ``t`` is a distance of at most ``sqrt(2 - 2t)``. Pivots are fitted on a sample,
+and each vector is at home in the cell of its nearest one. It is copied to the other cells that the
+triangle inequality cannot rule out, in one direction for each two cells. Every cell then joins on
+its own, and compares only vectors that are about equally far from its pivot.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from signyard.llm import pivots
 from signyard.llm.batches import as_lists, with_computed
 from signyard.llm.joins import digest_of
 from signyard.llm.tiles import (
@@ -28,22 +31,31 @@ from signyard.operators.groups import salted_lookup
 from signyard.sources.workspace import materialize
 
 CELL_VECTORS = 4096
-# All pivots together hold at most this many components, 32 MB, as every executor gets them.
-PIVOT_COMPONENTS = 1 << 22
+# The sample holds at most this many components, 32 MB, and between so many vectors per pivot.
+SAMPLE_COMPONENTS = 1 << 22
+FEWEST_PER_PIVOT, MOST_PER_PIVOT = 4, 256
 # A tile's block holds about this many components, with every vector counted as at least so many.
 BLOCK_COMPONENTS = 1 << 20
 VECTOR_WEIGHT = 64
-_SLACK = 1e-6
+
+# Given unit vectors and pivots, a value for each vector and a mask of its cells.
+Placement = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 def link_embeddings(
-    vectors: DataFrame, threshold: float = 0.9, cell_vectors: int = CELL_VECTORS
+    vectors: DataFrame,
+    threshold: float = 0.9,
+    cell_vectors: int = CELL_VECTORS,
+    sample_components: int = SAMPLE_COMPONENTS,
 ) -> DataFrame:
     """Per vector: ``n_links``, the lowest id in reach as ``component_id``, and if it is ``kept``.
 
     Two vectors link if their cosine, in double precision, is at least ``threshold``. A vector that
     is null, empty or zero, or holds a null or non-finite component, links with nothing, and
-    vectors of different lengths do not link. The pivots affect the work but never the result.
+    vectors of different lengths do not link.
+
+    There is at most about one pivot for ``cell_vectors`` distinct vectors, fitted on a sample of at
+    most ``sample_components`` numbers. The pivots affect the work but never the result.
 
     Every row is a vector, also if it repeats another or its id. A null id links like any other
     but names no component. Other columns are ignored, and no rows give no rows.
@@ -58,23 +70,25 @@ def link_embeddings(
     rows = vectors.select(F.col("vec_id").cast("long"), "embedding", digest.alias("digest"))
     rows = materialize(rows)
     usable = rows.where("digest IS NOT NULL")
-    pivots = rows.sparkSession.sparkContext.broadcast(_choose_pivots(usable, cell_vectors))
+    radius, share = np.sqrt(2 - 2 * threshold), rows.sparkSession.sparkContext.broadcast
+    centres = share(_fit_pivots(usable, radius, cell_vectors, sample_components))
+    visits = partial(pivots.needed_cells, radius=radius, extents=_extents(usable, centres))
     items = with_computed(
         distinct_items(usable, "vec_id", "embedding"),
         F.col("embedding"),
-        lambda some: _cells(some, pivots.value, np.sqrt(2 - 2 * threshold)),
+        lambda some: _placed(some, centres.value, visits),
         "home_cell int, cells array<int>",
     )
     items = materialize(items)
 
-    members = items.withColumn("cell", F.explode("cells")).select(
-        F.concat_ws(":", F.size("embedding"), "cell").alias("cell"),
-        (F.col("cell") == F.col("home_cell")).alias("home"),
+    members = items.withColumn("centre", F.explode("cells")).select(
+        F.concat_ws(":", F.size("embedding"), "centre").alias("cell"),
+        (F.col("centre") == F.col("home_cell")).alias("home"),
         F.greatest(F.size("embedding"), F.lit(VECTOR_WEIGHT)).alias("weight"),
-        *("node", "first_id", "copies", "embedding"),
+        *("centre", "node", "first_id", "copies", "embedding"),
     )
-    tiled = in_tiles(members, BLOCK_COMPONENTS)
-    links = link_tiles(tiled, lambda tile: _comparer(tile, threshold), rows_at_once=128)
+    tiled = in_tiles(members, BLOCK_COMPONENTS, guests_apart=True)
+    links = link_tiles(tiled, lambda tile: _comparer(tile, centres.value, threshold), 128)
     classes = classes_of(items.select("digest", "node", "first_id", "copies"), links)
     return salted_lookup(rows.drop("embedding"), classes, ["digest"], ["vec_id"]).selectExpr(
         "vec_id",
@@ -84,51 +98,78 @@ def link_embeddings(
     )
 
 
-def _choose_pivots(usable: DataFrame, cell_vectors: int) -> np.ndarray:
-    """Unit vectors of the most usual length, drawn by digest: one for so many distinct vectors."""
+def _fit_pivots(usable: DataFrame, radius: float, cell_vectors: int, components: int) -> np.ndarray:
+    """Pivots for the most usual length, from a sample of distinct vectors drawn by digest."""
     distinct = usable.select("digest", F.size("embedding").alias("length")).distinct()
     usual = distinct.groupBy("length").count().orderBy(F.desc("count"), "length").first()
     if usual is None:
         return np.ones((1, 1))
     length, count = usual
-    wanted = max(min(count // cell_vectors + 2, PIVOT_COMPONENTS // max(length, VECTOR_WEIGHT)), 1)
-    drawn = distinct.where(F.col("length") == length).orderBy("digest").limit(wanted)
+    weight = max(length, VECTOR_WEIGHT)
+    room = max(components // weight, 1)
+    most = max(min(count // cell_vectors + 2, room // FEWEST_PER_PIVOT), 1)
+    drawn = distinct.where(F.col("length") == length).orderBy("digest")
+    drawn = drawn.limit(min(most * MOST_PER_PIVOT, room))
     chosen = usable.join(F.broadcast(drawn), "digest", "left_semi").dropDuplicates(["digest"])
-    return _unit(_matrix(chosen.toArrow()["embedding"].combine_chunks()))
+    sample = _unit(_matrix(chosen.toArrow().sort_by("digest")["embedding"].combine_chunks()))
+    return pivots.fit(sample, most, radius, count, BLOCK_COMPONENTS / weight)
+
+
+def _extents(usable: DataFrame, centres: Broadcast) -> np.ndarray:
+    """Per pivot, the widest angle to a member of its cell, measured over all vectors."""
+    placed = with_computed(
+        usable,
+        F.col("embedding"),
+        lambda some: _placed(some, centres.value, pivots.nearest_cells),
+        "angle double, cells array<int>",
+    )
+    widest = placed.select(F.explode("cells").alias("cell"), "angle").groupBy("cell").max("angle")
+    extents = np.zeros(len(centres.value))
+    for cell, angle in widest.collect():
+        extents[cell] = angle
+    return extents
 
 
-def _cells(vectors: pa.ListArray, pivots: np.ndarray, radius: float) -> Sequence:
-    """Each vector's home and all cells that need it. Those of an unusual length share cell 0."""
-    lengths = vectors.value_lengths().to_numpy()
-    homes, rows = np.zeros(len(vectors), int), [np.flatnonzero(lengths != pivots.shape[1])]
+def _placed(vectors: pa.ListArray, centres: np.ndarray, place: Placement) -> Sequence:
+    """Each vector's value and list of cells. Those of an unusual length get 0 and share cell 0."""
+    is_usual = vectors.value_lengths().to_numpy() == centres.shape[1]
+    values, rows = np.zeros(len(vectors)), [np.flatnonzero(~is_usual)]
     cells = [np.zeros(len(rows[0]), int)]
-    fitting, at_once = np.flatnonzero(lengths == pivots.shape[1]), (1 << 20) // len(pivots)
-    for start in range(0, len(fitting), at_once):
-        some = fitting[start : start + at_once]
-        homes[some], needed = _needed_cells(_unit(_matrix(vectors.take(some))), pivots, radius)
-        row, cell = np.nonzero(needed)
+    for some in pivots.portions(np.flatnonzero(is_usual), centres):
+        values[some], marked = place(_unit(_matrix(vectors.take(some))), centres)
+        row, cell = np.nonzero(marked)
         rows.append(some[row])
         cells.append(cell)
     rows = np.concatenate(rows)
     ordered = np.concatenate(cells)[np.argsort(rows, kind="stable")]
-    return homes, as_lists(ordered, np.bincount(rows, minlength=len(vectors)))
+    return values, as_lists(ordered, np.bincount(rows, minlength=len(vectors)))
+
 
+def _comparer(tile: pa.RecordBatch, centres: np.ndarray, threshold: float) -> Compare:
+    """Orders each section by angle to the pivot, so that a row's partners lie in one stretch."""
+    vectors, sections = _matrix(tile["embedding"]), tile["section"].to_numpy()
+    has_pivot = vectors.shape[1] == centres.shape[1]
+    centre = centres[tile["centre"][0].as_py()] if has_pivot else _unit(vectors[:1])[0]
+    angles = pivots.angles_of(_unit(vectors) @ centre)
+    order = np.lexsort((angles, sections))
+    angles, close_pairs = angles[order], _close_pairs(vectors[order], threshold)
+    bounds = [0, *np.flatnonzero(np.diff(sections)) + 1, len(tile)]
+    reach = pivots.reach_of(np.sqrt(2 - 2 * threshold))
 
-def _needed_cells(units: np.ndarray, pivots: np.ndarray, radius: float) -> tuple[np.ndarray, ...]:
-    cosines = units @ pivots.T
-    homes = cosines.argmax(axis=1)
-    # A vector's distance from the plane between two pivots is the difference of its cosines
-    # with them, divided by their distance from each other.
-    pivot_gaps = np.sqrt(np.maximum(2 - 2 * pivots[homes] @ pivots.T, 0))
-    is_near = cosines.max(axis=1, keepdims=True) - cosines <= radius * pivot_gaps + _SLACK
-    # Which of two cells hosts their pairs alternates, so that all get a like share of guests.
-    own, other = homes[:, None], np.arange(len(pivots))
-    is_host = (other > own) == ((other + own) % 2 == 0)
-    return homes, is_near & is_host | (other == own)
+    def compare(rows: slice, columns: slice) -> tuple[np.ndarray, np.ndarray]:
+        limits = angles[rows].min() - reach, angles[rows].max() + reach
+        found = [np.empty((2, 0), int)]
+        for start, end in pairwise(bounds):
+            first, last = start + np.searchsorted(angles[start:end], limits)
+            if (first := max(first, columns.start)) < (last := min(last, columns.stop)):
+                found.append(np.stack(close_pairs(rows, slice(first, last))))
+        pairs = order[np.hstack(found)]
+        return pairs.min(axis=0), pairs.max(axis=0)
+
+    return compare
 
 
-def _comparer(tile: pa.RecordBatch, threshold: float) -> Compare:
-    exact = _matrix(tile["embedding"])
+def _close_pairs(exact: np.ndarray, threshold: float) -> Compare:
     norms, rough = np.linalg.norm(exact, axis=1), _unit(exact).astype(np.float32)
     # Single precision settles every pair that is further from the threshold than its error.
     error = 2 * (exact.shape[1] + 2) * float(np.finfo(np.float32).eps)

@@ -39,16 +39,24 @@ def distinct_items(rows: DataFrame, id_column: str, *carried: str) -> DataFrame:
     return items.withColumn("node", F.monotonically_increasing_id())
 
 
-def in_tiles(members: DataFrame, capacity: int, first_block_only: bool = False) -> DataFrame:
+def in_tiles(
+    members: DataFrame, capacity: int, first_block_only: bool = False, guests_apart: bool = False
+) -> DataFrame:
     """Repeat rows of ``cell``, ``node``, ``home`` and ``weight`` for each ``tile`` that needs them.
 
     A pair of a cell counts if at least one of the two is at ``home`` there. A cell that weighs
     more than ``capacity`` is hashed into blocks, and each two blocks make a tile, so no task holds
     more than a few times that weight. Items at home fill the first blocks, which spares the tiles
     that would hold only guests. With ``first_block_only``, a tile must have the first block.
+
+    Where most rows are guests, ``guests_apart`` gives them blocks of their own, of up to twice the
+    weight. A guest is then sent just once for each block of hosts.
     """
     cells, hosts = _cells(members, capacity), "1" if first_block_only else "home_blocks"
     block = F.expr("pmod(xxhash64(node), if(home, home_blocks, blocks))")
+    if guests_apart:
+        own_block = F.expr("home_blocks + pmod(xxhash64(node), blocks - home_blocks)")
+        block = F.when(F.expr("NOT home AND blocks > home_blocks"), own_block).otherwise(block)
     partner = F.expr(f"explode(sequence(0, if(block < {hosts}, blocks, {hosts}) - 1))")
     dealt = join_back(members, cells, "cell", ["node"], "inner").withColumn("block", block)
     return dealt.withColumn("partner", partner).selectExpr(

@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from signyard.llm import embeddings, queries
+from signyard.llm import embeddings, pivots, queries, tiles
 from tests.llm.corpus import classes_by_all_pairs, with_clashes
 from tests.support import frame, groups_by_flooding, rows_of, sample_dir, sample_rows, values
 
@@ -39,12 +39,61 @@ def test_links_and_components_equal_those_of_all_pairs(spark, monkeypatch, lengt
 
 
 def test_vectors_far_from_a_boundary_are_not_copied():
-    pivots = np.eye(3)
-    homes, needed = embeddings._needed_cells(np.array([[1, 0, 0], [0.8, 0, 0.6]]), pivots, 0.45)
+    homes, needed = pivots.needed_cells(np.array([[1, 0, 0], [0.8, 0, 0.6]]), np.eye(3), 0.45)
     assert homes.tolist() == [0, 0]
     assert needed.tolist() == [[True, False, False], [True, False, True]]
 
 
+def test_a_vector_is_not_copied_to_a_cell_whose_members_are_all_out_of_reach():
+    extents = np.array([0.7, 0.7, 0.3])
+    _, needed = pivots.needed_cells(np.array([[0.8, 0, 0.6]]), np.eye(3), 0.45, extents)
+    assert needed.tolist() == [[True, False, False]]
+
+
+def copies_of_an_exact_join(spark, monkeypatch, points, threshold=0.9, **options):
+    """Hold the join to all pairs, and tell how many tiles the average vector was sent to."""
+    sent = []
+
+    def counting(tiled, *arguments):
+        sent.append(tiled.count())
+        return tiles.link_tiles(tiled, *arguments)
+
+    monkeypatch.setattr(embeddings, "link_tiles", counting)
+    points = points.astype(np.float32).astype(np.float64)
+    rows = spark.createDataFrame(enumerate(points.tolist()), VECTORS)
+    result = embeddings.link_embeddings(rows, threshold, **options)
+    units = points / np.linalg.norm(points, axis=1, keepdims=True)
+    is_link = units @ units.T >= threshold
+    lowest = groups_by_flooding(range(len(points)), np.argwhere(is_link).tolist())
+    expected = {key: (links - 1, lowest[key]) for key, links in enumerate(is_link.sum(axis=1))}
+    assert values(result, "vec_id", "n_links", "component_id") == expected
+    return sum(sent) / len(points)
+
+
+@pytest.mark.parametrize("clusters", [10, 40])
+def test_clustered_vectors_are_hardly_copied_however_many_they_are(spark, monkeypatch, clusters):
+    monkeypatch.setattr(embeddings, "BLOCK_COMPONENTS", 100 * embeddings.VECTOR_WEIGHT)
+    rng = np.random.default_rng(clusters)
+    points = rng.normal(rng.normal(size=(clusters, 64)).repeat(50, axis=0), 0.35)
+    assert copies_of_an_exact_join(spark, monkeypatch, points, cell_vectors=25) <= 1.2
+
+
+def test_vectors_that_no_pivot_prunes_get_few_cells(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "BLOCK_COMPONENTS", 300 * embeddings.VECTOR_WEIGHT)
+    rng = np.random.default_rng(1)
+    points = rng.normal(rng.normal(size=(600, 64)).repeat(2, axis=0), 0.33)
+    # Four blocks need four copies. Half of the 62 cells that are allowed would need 31.
+    assert copies_of_an_exact_join(spark, monkeypatch, points, cell_vectors=20) <= 5.5
+
+
+@pytest.mark.parametrize("threshold", [-0.5, 0.995])
+def test_vectors_beyond_a_tiny_sample_lose_no_link(spark, monkeypatch, threshold):
+    monkeypatch.setattr(embeddings, "BLOCK_COMPONENTS", 300 * embeddings.VECTOR_WEIGHT)
+    points = np.random.default_rng(2).normal(size=(900, 3))
+    options = {"cell_vectors": 50, "sample_components": 16 * embeddings.VECTOR_WEIGHT}
+    copies_of_an_exact_join(spark, monkeypatch, points, threshold, **options)
+
+
 def test_null_and_repeated_ids_are_vectors_of_their_own(spark):
     rows = [(4, [1, 0]), (4, [1, 0]), (None, [1, 0.1]), (None, [0, 1])]
     vectors = frame(spark, VECTORS, ({"vec_id": key, "embedding": v} for key, v in rows))
