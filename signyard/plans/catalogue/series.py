@@ -57,7 +57,8 @@ def refresh_catalogue(
 
     A series' newest upload replaces all its earlier ones, and other series stay as they are. Only
     newest uploads are cleaned, and only their sites are written. The catalogue remembers every
-    upload that it has seen, so a late or repeated delivery does no harm.
+    upload that it has seen, so a late or repeated delivery does no harm. A delivery whose uploads
+    have all been replaced is never read again.
     """
     spark, delivery = rows.sparkSession, uuid.uuid4().hex
     known = Published(spark, f"{out_dir}/uploads")
@@ -69,6 +70,7 @@ def refresh_catalogue(
     with known.replacement() as folder:
         uploads = save_table(uploads, folder)
         newest = newest_uploads(uploads).join(uploads.select("upload_id", "delivery"), "upload_id")
+        newest = materialize(newest)
         changed = newest.where(F.col("delivery") == delivery)
         fresh = read_sites(_of_uploads(rows.drop(*SERIES), changed, ["upload_id"]), rules)
         fresh = materialize(fresh.select(*_STORED, *_FOR_IMPUTATION, "rejection"))
@@ -76,7 +78,8 @@ def refresh_catalogue(
         sites = fill_gaps(informed, rules).select(*_STORED)
         written = Journal(spark, f"{out_dir}/sites", sites.schema.toDDL())
         written.append(sites, delivery)
-    return _of_uploads(written.read(), newest, ["upload_id", "delivery"]).select(*CATALOGUE_COLUMNS)
+    live = written.read(newest.select("delivery"))
+    return _of_uploads(live, newest, ["upload_id", "delivery"]).select(*CATALOGUE_COLUMNS)
 
 
 def _of_uploads(rows: DataFrame, uploads: DataFrame, on: list[str]) -> DataFrame:

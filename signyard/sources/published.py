@@ -7,10 +7,11 @@ writes to an output at a time; ``superseded`` tells an operator which folders ca
 """
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from signyard.sources.folders import Folder, kept_on_failure
 from signyard.sources.tables import no_rows
@@ -48,9 +49,11 @@ class NumberedFolders:
             self._listed = self._folder.names("[0-9]" * 8 + "-*")
         return self._listed
 
-    def _newest_first(self) -> Iterator[tuple[str, str]]:
-        """The label and path of each published folder."""
+    def _newest_first(self, labels: Container[str] | None = None) -> Iterator[tuple[str, str]]:
+        """The label and path of each published folder, or of those with the given labels."""
         for name in reversed(self._names()):
+            if labels is not None and name[9:] not in labels:
+                continue
             if name in self._published or self._folder.holds(f"{name}/{MARKER}"):
                 self._published.add(name)
                 yield name[9:], f"{self.path}/{name}"
@@ -128,11 +131,21 @@ class Journal(NumberedFolders):
         """The labels of the parts written so far."""
         return {label for label, _ in self._newest_first()}
 
-    def read(self) -> DataFrame:
-        """All parts; no rows if there are none yet."""
+    def read(self, labels: DataFrame | None = None) -> DataFrame:
+        """All parts, or just those that a column of ``labels`` names; the others stay unopened.
+
+        There are no rows if there is no such part yet.
+        """
+        return self.labelled(labels).drop("label")
+
+    def labelled(self, labels: DataFrame | None = None) -> DataFrame:
+        """As ``read``, with the ``label`` of each row's part."""
+        wanted = None if labels is None else {label for (label,) in labels.distinct().collect()}
         parts: dict[str, str] = {}
-        for label, path in self._newest_first():
+        for label, path in self._newest_first(wanted):
             parts.setdefault(label, path)
         if not parts:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*parts.values())
+            return no_rows(self.spark, f"{self.schema}, label string")
+        label = F.regexp_extract("_metadata.file_path", r"/\d{8}-([^/]*)/[^/]*$", 1)
+        rows = self.spark.read.schema(self.schema).parquet(*parts.values())
+        return rows.withColumn("label", label)

@@ -11,6 +11,7 @@ from signyard.plans.cleaning.rules import STANDARD_RULES, CleaningRules
 from signyard.sources.published import Journal
 from signyard.sources.tables import SITE_SCHEMA
 from signyard.sources.vendor_files import open_files
+from signyard.sources.workspace import materialize
 from signyard.streaming.runner import start_stream
 
 SITES_SCHEMA = f"file_id bigint, row_no bigint, {SITE_SCHEMA}, extras map<string,string>"
@@ -55,11 +56,16 @@ class FileCleaningStream:
         return self._reports.read()
 
     def current_sites(self) -> DataFrame:
-        """The sites of each vendor's newest processed file of each name."""
-        newest = (
-            self.reports()
+        """The sites of each vendor's newest processed file of each name.
+
+        Only the micro-batches that hold such a file are read.
+        """
+        newest = materialize(
+            self._reports.labelled()
             .where("problem IS NULL")
             .groupBy("vendor_id", "original_filename")
-            .agg(F.max(F.struct("uploaded_at", "file_id"))["file_id"].alias("file_id"))
+            .agg(F.max(F.struct("uploaded_at", "file_id", "label")).alias("newest"))
+            .select("vendor_id", "original_filename", "newest.file_id", "newest.label")
         )
-        return salted_lookup(self._sites.read(), newest, ["file_id"], ["row_no"], "inner")
+        sites = self._sites.labelled(newest.select("label"))
+        return salted_lookup(sites, newest, ["file_id", "label"], ["row_no"], "inner").drop("label")

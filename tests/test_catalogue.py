@@ -1,5 +1,7 @@
 """The catalogue comes out the same however its uploads are delivered."""
 
+import re
+
 from signyard.plans.catalogue import queries
 from tests.support import assert_same_rows, deliver, minutes, rows_of, sample_rows, sql_rows
 
@@ -13,6 +15,17 @@ def test_uploads_can_arrive_late_or_twice(spark, awkward_dir, tmp_path):
     assert_same_rows(catalogue, sql_rows("current_catalogue", awkward_dir))
 
 
+def test_a_delivery_that_is_wholly_replaced_is_not_read_again(spark, tmp_path):
+    site = {"vendor_id": 1, "billboard_id": "S", "coordinates": "2,1", "image_urls": "x"}
+    for n, name in enumerate("aba"):
+        row = {**site, "file_name": name, "row_id": n, "upload_id": n, "uploaded_at": minutes(n)}
+        folder = deliver(tmp_path / f"in{n}", site_rows=[row])
+        catalogue = queries.current_catalogue(spark, folder, tmp_path / "out")
+    assert sorted(row["upload_id"] for row in rows_of(catalogue)) == [1, 2]
+    opened = re.findall(r"/sites/(\d+)-", " ".join(catalogue.inputFiles()))
+    assert set(map(int, opened)) == {2, 3}
+
+
 def test_a_rate_period_ends_when_the_rate_changes_or_the_site_is_rejected(spark, tmp_path):
     site = {"vendor_id": 1, "file_name": "a", "billboard_id": "S", "coordinates": "2,1"}
     offers = [("100", "x"), ("100", "x"), ("100", None), ("100", "x"), ("120", "x"), ("120", "x")]

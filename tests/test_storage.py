@@ -43,6 +43,19 @@ def test_a_journal_part_is_replaced_by_its_label(spark, tmp_path):
     assert ids(journal.read()) == [0, 1, 20, 21]
 
 
+def test_a_journal_opens_only_the_parts_that_are_asked_for(spark, tmp_path):
+    journal = Journal(spark, tmp_path / "00000007-outer", "id long")
+    assert journal.labelled().columns == ["id", "label"]
+    for label, start in [("a", 0), ("b-1", 10), ("b-1", 20), ("c", 30)]:
+        journal.append(spark.range(start, start + 1), label)
+    assert values(journal.labelled(), "id", "label") == {0: "a", 20: "b-1", 30: "c"}
+    wanted = spark.sql("SELECT explode(array('b-1', 'b-1', 'unknown', NULL))")
+    chosen = journal.read(wanted)
+    assert ids(chosen) == [20]
+    assert {Path(file).parent.name for file in chosen.inputFiles()} == {"00000003-b-1"}
+    assert ids(journal.read(wanted.limit(0))) == []
+
+
 def test_a_keyed_table_keeps_the_newest_rows_through_compaction(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, "id long, step int", ["id"], compact_after=3)
     assert ids(table.read()) == []

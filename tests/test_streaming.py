@@ -102,6 +102,18 @@ def test_the_newest_processed_file_of_each_name_wins(spark, awkward_dir, tmp_pat
     assert reports.where("problem IS NOT NULL").count() == len(files) - len(processed)
 
 
+def test_files_that_land_again_count_once_and_retire_their_old_batch(spark, awkward_dir, tmp_path):
+    deliver(tmp_path / "in", geocoder_replies=sample_rows(awkward_dir, "geocoder_replies"))
+    files, results = sample_rows(awkward_dir, "vendor_files"), []
+    for _ in range(2):
+        folder = deliver(tmp_path / "in", vendor_files=files)
+        results.append(queries.stream_clean_vendor_files(spark, folder, tmp_path / "out"))
+    assert not results[0].isEmpty()
+    assert_same_rows(*results)
+    parts = {Path(file).parent for file in results[1].inputFiles()}
+    assert [part.name for part in parts if part.parent.name == "sites"] == ["00000002-batch1"]
+
+
 def test_a_replayed_micro_batch_calls_the_service_no_more(spark, tmp_path, crash_after_next_upsert):
     log = CallLog(tmp_path / "calls")
     service = log.watching(dry_run_service(), "row_ids")
