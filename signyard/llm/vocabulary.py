@@ -3,6 +3,8 @@
 import json
 import os
 import re
+from functools import cached_property
+from heapq import heappop, heappush
 from pathlib import Path
 
 import numpy as np
@@ -23,6 +25,8 @@ BYTE_SPELLINGS = [
 
 # In place of a rank: no rule joins the symbol to the next, or its piece ends with it.
 _NO_RULE, _PIECE_END = 2**31 - 2, 2**31 - 1
+# A pass applies one rule to each piece, which suits words. What is left after so many gets a heap.
+SIDE_BY_SIDE_PASSES = 32
 
 
 def tokenizer_file(path: str | None = None) -> str:
@@ -138,7 +142,9 @@ class MergeList:
         symbols[ends - 1] = self._final[content[ends - 1]]
         ranks = self._ranks(symbols, np.roll(symbols, -1))
         ranks[ends - 1] = ranks[-1:] = _PIECE_END
-        while len(symbols):
+        for _ in range(SIDE_BY_SIDE_PASSES):
+            if not len(symbols):
+                return tokens
             bounds = np.append(0, np.flatnonzero(ranks == _PIECE_END) + 1)
             best = np.minimum.reduceat(ranks, bounds[:-1]).repeat(bounds[1:] - bounds[:-1])
             stays = best < _NO_RULE
@@ -156,8 +162,34 @@ class MergeList:
             beside = np.concatenate([at - 1, at])
             beside = beside[ranks[beside] != _PIECE_END]
             ranks[beside] = self._ranks(symbols[beside], symbols[beside + 1])
+        tokens[places] = self._merge_in_turn(symbols.tolist(), ranks.tolist())
         return tokens
 
+    def _merge_in_turn(self, symbols: list[int], ranks: list[int]) -> list[int]:
+        """Merge a linked list's best pair, the leftmost of equals, until no rule is left."""
+        before, after = list(range(-1, len(symbols))), list(range(1, len(symbols) + 1))
+        waiting = sorted((rank, at) for at, rank in enumerate(ranks) if rank < _NO_RULE)
+        # The first symbol's left neighbour is the index -1.
+        ranks.append(_PIECE_END)
+        while waiting:
+            rank, at = heappop(waiting)
+            if ranks[at] != rank:
+                continue
+            gone = after[at]
+            symbols[at], ranks[at], after[at] = self._merged.item(rank), ranks[gone], after[gone]
+            symbols[gone], ranks[gone], before[after[at]] = -1, _NO_RULE, at
+            for left in (before[at], at):
+                if ranks[left] != _PIECE_END:
+                    pair = symbols[left] << 32 | symbols[after[left]]
+                    ranks[left] = self._rank_of.get(pair, _NO_RULE)
+                    if ranks[left] < _NO_RULE:
+                        heappush(waiting, (ranks[left], left))
+        return symbols
+
+    @cached_property
+    def _rank_of(self) -> dict[int, int]:
+        return {pair: rank for rank, pair in enumerate(self._pairs.tolist())}
+
     def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         found = self._pairs.get_indexer(left.astype(np.int64) << 32 | right)
         return np.where(found < 0, _NO_RULE, found).astype(np.int32)

@@ -55,6 +55,18 @@ def test_an_endless_word_is_encoded_in_constant_memory(both, letters):
     assert ids + encoder.emit().tolist()[:-1] == library_ids(library, text)
 
 
+@pytest.mark.parametrize("passes", [0, 2])
+def test_the_heap_can_take_over_after_any_pass(both, monkeypatch, passes):
+    vocabulary, library = both
+    monkeypatch.setattr("signyard.llm.vocabulary.SIDE_BY_SIDE_PASSES", passes)
+    rng = random.Random(passes)
+    texts = ["".join(rng.choices(FRAGMENTS, k=rng.randrange(40))) for _ in range(300)]
+    texts += ["a" * 77, "ab" * 40, "".join(prose(1, 900)), " ".join(prose(2, 200))]
+    ids, counts = bpe.encode_texts(vocabulary, texts)
+    found = [own.tolist() for own in np.split(ids, counts.cumsum()[:-1])]
+    assert found == [library_ids(library, text) for text in texts]
+
+
 def test_lookahead_follows_the_longest_chain_of_rules():
     assert sufficient_lookahead([["c", "d"], ["b", "c"], ["a", "b"]]) == 3
     assert sufficient_lookahead([["a", "b"], ["b", "c"], ["c", "d"]]) == 1
