@@ -58,6 +58,9 @@ _ROWS_AT_ONCE = 32
 # The most repeated shingles are noted in a hashed table of fixed size, 4 MB, for every executor.
 COMMON_SHINGLES = 1 << 19
 _SLOTS = 1 << 22
+# Named shingles are counted in so many hash bins. A bin this far above the average is crowded.
+LOAD_BINS = 1 << 12
+CROWD_TEXTS = 1 << 16
 # A shingle's rank holds how common it is, below that how short, and then most of its hash.
 _COMMON_SHIFT, _SHORT_SHIFT, _LONGEST = 59, 53, 63
 
@@ -170,7 +173,7 @@ def _anchors(items: DataFrame, least: Fraction) -> DataFrame:
     The texts of a shingle part where one is too small for the next, and a lone one needs no anchor.
     """
     named = items.selectExpr("node", "int(n_shingles) AS size", "explode(rarest) AS shingle")
-    is_common = F.shiftright("shingle", _COMMON_SHIFT) > 0
+    is_common = _may_be_hot(named)
 
     def are_apart(smaller: Column, larger: Column) -> Column:
         too_small = smaller.cast("long") * least.denominator < larger.cast("long") * least.numerator
@@ -191,6 +194,18 @@ def _anchors(items: DataFrame, least: Fraction) -> DataFrame:
     return shared.groupBy("node").agg(F.sort_array(F.collect_set("anchor")).alias("anchors"))
 
 
+def _may_be_hot(named: DataFrame) -> Column:
+    """Whether so many texts may name a shingle that one task should not sort them.
+
+    That holds for the shingles known to be common. It also holds for all of a crowded bin, since a
+    shingle passes for rare however many texts have it, if no two of them are read together.
+    """
+    is_known, bin_ = F.shiftright("shingle", _COMMON_SHIFT) > 0, F.pmod("shingle", F.lit(LOAD_BINS))
+    loads = dict(named.where(~is_known).groupBy(bin_).count().collect())
+    limit = sum(loads.values()) / LOAD_BINS + CROWD_TEXTS
+    return is_known | bin_.isin([crowded for crowded, load in loads.items() if load > limit])
+
+
 def _in_bands(anchored: DataFrame, least: Fraction) -> DataFrame:
     """At each anchor, a text is at home in its size's band and a guest where larger partners are.
 

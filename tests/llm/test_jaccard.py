@@ -78,6 +78,23 @@ def test_a_crowd_of_near_copies_sends_texts_in_proportion_to_its_size(spark, mon
     assert sum(sent) < 2.5 * 4000
 
 
+def test_a_hot_shingle_that_passes_for_rare_is_found_by_its_bin(spark):
+    named = spark.range(300_000).selectExpr("if(id % 3 = 0, 7, id) AS shingle")
+    hot = named.where(jaccard._may_be_hot(named))
+    assert hot.where("shingle = 7").count() == named.where("shingle = 7").count()
+    assert hot.where("shingle <> 7").count() < 100
+
+
+def test_shingles_of_crowded_bins_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "COMMON_SHINGLES", 1)
+    monkeypatch.setattr(jaccard, "CROWD_TEXTS", 8)
+    texts = families()
+    sets = [shingle_set(text, 5) for text in texts]
+    classes = classes_by_all_pairs(sets, lambda a, b: (a & b) and 5 * len(a & b) >= 4 * len(a | b))
+    result = jaccard.link_similar(documents(spark, texts))
+    assert values(result, "doc_id", "n_links", "component_id") == classes
+
+
 def match_all(rows, keys, on):
     return rows.selectExpr("*", "true AS may_match")
 
