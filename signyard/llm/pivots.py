@@ -31,7 +31,7 @@ def fit(sample: np.ndarray, most: int, radius: float, total: int, block: float)
 
 
 def nearest_cells(units: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each vector's angle to its nearest pivot, and every cell that rounding could make its home."""
+    """Each vector's angle to its nearest pivot, and all cells that rounding may make its home."""
     cosines = units @ pivots.T
     best = cosines.max(axis=1)
     return angles_of(best), cosines >= best[:, None] - SLACK
