@@ -31,9 +31,9 @@ from signyard.plans.profiles.services import PROFILE_POLICY
 from signyard.plans.profiles.store import ProfileStore
 from signyard.plans.runs.progress import current_progress
 from signyard.session import local_session, open_session
-from signyard.sources.landing import open_landing, read_landing
+from signyard.sources.landing import open_landing
 from signyard.sources.published import Published
-from signyard.sources.vendor_files import files_named, open_files, unreadable_files
+from signyard.sources.vendor_files import files_named, unreadable_files
 from signyard.sources.web import geocoder_endpoint, profile_endpoint
 from signyard.sources.workspace import materialize, scratch_scope
 
@@ -71,7 +71,7 @@ def _draft(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _accept(spark: SparkSession, options: argparse.Namespace) -> int:
     standard = fields.load_fields(spark.read.parquet(options.fields))
-    admission = uploads.admit(read_landing(spark, options.files), standard, options.out)
+    admission = uploads.admit_landing(spark, options.files, standard, options.out)
     admission.audit.select("original_filename", "stored_filename").show(truncate=False)
     return _left_aside(admission.refused)
 
@@ -81,7 +81,7 @@ def _clean(spark: SparkSession, options: argparse.Namespace) -> int:
     if accepted is None:
         chunks = open_landing(spark, options.files, options.only)
     else:
-        chunks = open_files(files_named(accepted, options.only))
+        chunks = uploads.open_stored(files_named(accepted, options.only), options.files)
     rules = CleaningRules(
         longitude_first=not options.latitude_first, read_crossed_sizes=options.crossed_sizes
     )
@@ -196,7 +196,7 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     draft = stage("draft", _draft, "draft a mapping spec for each vendor file that has none")
-    accept = stage("accept", _accept, "store the vendor files that map all required fields")
+    accept = stage("accept", _accept, "store the new vendor files that map all required fields")
     for command in (draft, accept):
         command.add_argument("--fields", required=True, help="Parquet table of the standard fields")
 

@@ -2,17 +2,21 @@
 
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from signyard.operators.groups import salted_lookup, top_rows
+from signyard.operators.groups import salted_lookup
 from signyard.plans.intake.fields import Field, with_field_check
 from signyard.plans.intake.mapping import with_spec
+from signyard.sources.folders import Folder, file_system, with_contents
+from signyard.sources.landing import landed_files, open_landed
+from signyard.sources.pieces import copy_in_pieces
 from signyard.sources.published import Journal, save_table
-from signyard.sources.vendor_files import open_files
+from signyard.sources.tables import SCHEMAS
+from signyard.sources.vendor_files import is_large, open_files, open_large_files
 from signyard.sources.workspace import materialize, run_together
 
 BUCKET = "input"
@@ -21,6 +25,9 @@ AUDIT_SCHEMA = (
     "file_format string, uploaded_at timestamp, storage_bucket string, storage_path string, "
     "public_url string, status string"
 )
+STORED_SCHEMA = f"{SCHEMAS['vendor_files']}, stored_filename string, size bigint, pieces string"
+# A landed file that agrees with its stored copy in these has not changed.
+_VERSION = ["file_id", "uploaded_at", "size", "mapping_spec"]
 
 
 class Admission(NamedTuple):
@@ -37,13 +44,31 @@ def upload_audit(spark: SparkSession, out_dir: str) -> Journal:
 
 
 def stored_files(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    """Each file's newest admitted copy, as a ``vendor_files`` table; None if there is none."""
-    admissions = upload_audit(spark, out_dir).labels()
-    if not admissions:
+    """Each file's newest admitted copy, for ``open_stored``; None if there was no admission.
+
+    A large landed file has the path of its ``pieces`` in place of a ``content``. The audit tells
+    which copies have been replaced, so the contents are not sorted to find the newest.
+    """
+    audit = upload_audit(spark, out_dir)
+    folders = [f"{out_dir}/{BUCKET}/{admission}" for admission in audit.labels()]
+    if not folders:
         return None
-    copies = spark.read.parquet(*(f"{out_dir}/{BUCKET}/{admission}" for admission in admissions))
-    newest = top_rows(copies, ["file_id"], [F.desc("_metadata.file_path")], 1, "recency")
-    return newest.drop("recency")
+    newest = F.max("label").over(Window.partitionBy("file_id")).alias("newest")
+    replaced = audit.labelled().select("file_id", "label", newest).where("label < newest")
+    label = F.regexp_extract("_metadata.file_path", "([^/]*)/[^/]*$", 1)
+    copies = spark.read.schema(STORED_SCHEMA).parquet(*folders).withColumn("label", label)
+    return copies.join(materialize(replaced), ["file_id", "label"], "left_anti").drop("label")
+
+
+def open_stored(stored: DataFrame, out_dir: str) -> DataFrame:
+    """The chunks of some of a folder's ``stored_files``. Those in pieces are read by ranges."""
+    chunks = open_files(stored.where("pieces IS NULL").drop("size", "pieces"))
+    large = stored.where("pieces IS NOT NULL")
+    if large.isEmpty():
+        return chunks
+    uri = Folder(stored.sparkSession, out_dir).uri()
+    placed = large.withColumn("path", F.concat(F.lit(f"{file_system(uri)[1]}/"), "pieces"))
+    return chunks.unionByName(open_large_files(materialize(placed.drop("content", "pieces")), uri))
 
 
 def admit(files: DataFrame, fields: Sequence[Field], out_dir: str) -> Admission:
@@ -52,12 +77,45 @@ def admit(files: DataFrame, fields: Sequence[Field], out_dir: str) -> Admission:
     Bytes and specs go into one table per admission, which spares the storage millions of small
     objects. The audit rows come last, so none points at a copy that does not exist.
     """
-    spark = files.sparkSession
+    needed = files.select("file_id", "original_filename", "uploaded_at", "content", "mapping_spec")
+    opened = open_files(needed, with_records=False)
+    return _admit(opened, fields, out_dir, lambda names, _: files.join(names, "file_id"))
+
+
+def admit_landing(
+    spark: SparkSession, path: str, fields: Sequence[Field], out_dir: str
+) -> Admission:
+    """``admit`` what is new in a landing folder, whatever its size.
+
+    A file whose time, size and spec are those of its stored copy is not opened, so a rerun adds no
+    copy and no audit row. A refused file is checked and reported again until it is mended. A large
+    file is checked by ranges and copied in pieces, and no task holds all of it.
+    """
+    uri, root = Folder(spark, path).uri(), Folder(spark, out_dir).uri()
+    files, stored = landed_files(spark, uri), stored_files(spark, out_dir)
+    files = materialize(files if stored is None else files.join(stored, _VERSION, "left_anti"))
+
+    def copies_of(names: DataFrame, admission: str) -> DataFrame:
+        taken, is_split = files.join(names, "file_id"), is_large(F.col("size"))
+        large = copy_in_pieces(taken.where(is_split), uri, root, f"pieces/{admission}")
+        small = with_contents(taken.where(~is_split), uri)
+        return small.unionByName(large, allowMissingColumns=True).drop("path")
+
+    return _admit(open_landed(files, uri, with_records=False), fields, out_dir, copies_of)
+
+
+def _admit(
+    opened: DataFrame,
+    fields: Sequence[Field],
+    out_dir: str,
+    copies_of: Callable[[DataFrame, str], DataFrame],
+) -> Admission:
+    """Check opened files, and store the rows that ``copies_of`` gives for those that pass."""
+    spark = opened.sparkSession
     admission = f"{time.time_ns()}-{uuid.uuid4().hex}"
-    copies = f"{out_dir}/{BUCKET}/{admission}"
+    copies, journal = f"{out_dir}/{BUCKET}/{admission}", upload_audit(spark, out_dir)
 
-    needed = files.select("file_id", "original_filename", "uploaded_at", "content", "mapping_spec")
-    checked = with_field_check(with_spec(open_files(needed, with_records=False)), fields)
+    checked = with_field_check(with_spec(opened), fields)
     verdicts = materialize(
         checked.selectExpr(
             "file_id",
@@ -69,11 +127,11 @@ def admit(files: DataFrame, fields: Sequence[Field], out_dir: str) -> Admission:
             "coalesce(problem, 'required fields are not mapped') AS problem",
         )
     )
-    accepted = _uniquely_named(verdicts.where("passed"))
+    accepted = _uniquely_named(verdicts.where("passed"), journal.read())
     refused = verdicts.where("NOT passed").select(
         "file_id", "original_filename", "problem", "missing"
     )
-    contents = files.join(accepted.select("file_id", "stored_filename"), "file_id")
+    contents = copies_of(accepted.select("file_id", "stored_filename"), admission)
     stored, refused = run_together(
         spark,
         lambda: save_table(contents, copies),
@@ -91,12 +149,19 @@ def admit(files: DataFrame, fields: Sequence[Field], out_dir: str) -> Admission:
         F.concat(F.lit(f"{copies}#file_id="), "file_id").alias("public_url"),
         F.lit("uploaded").alias("status"),
     )
-    return Admission(upload_audit(spark, out_dir).append(audit, admission), stored, refused)
+    return Admission(journal.append(audit, admission), stored, refused)
 
 
-def _uniquely_named(accepted: DataFrame) -> DataFrame:
-    """Of files that would share a stored name, the first keeps it and the others add their id."""
-    firsts = accepted.groupBy("stored_filename").agg(F.min("file_id").alias("first_id"))
+def _uniquely_named(accepted: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Of files that would share a stored name, the first keeps it and the others add their id.
+
+    The first is the one that got the name in an ``earlier`` admission, or else has the lowest id.
+    """
+    claims = earlier.selectExpr("stored_filename", "file_id", "false AS is_new").union(
+        accepted.selectExpr("stored_filename", "file_id", "true AS is_new")
+    )
+    first_id = F.expr("min((is_new, file_id)).file_id AS first_id")
+    firsts = claims.groupBy("stored_filename").agg(first_id)
     with_id = "concat(unix_millis(uploaded_at), '-', file_id, '_', original_filename)"
     return salted_lookup(accepted, firsts, ["stored_filename"], ["file_id"]).withColumn(
         "stored_filename", F.expr(f"if(file_id = first_id, stored_filename, {with_id})")

@@ -10,13 +10,13 @@ import codecs
 import re
 from collections.abc import Iterator
 from functools import partial
-from io import BufferedReader
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from signyard.sources import decoding
-from signyard.sources.folders import file_system, for_each
+from signyard.sources.folders import for_each
+from signyard.sources.pieces import open_file
 from signyard.sources.runs import PART, carried, in_runs, run_schema
 from signyard.sources.workspace import materialize
 
@@ -61,8 +61,7 @@ def _survey(uri: str, range_bytes: int, span: dict) -> Iterator[dict]:
 
 def _lines_in(uri: str, path: str, start: int, length: int) -> tuple[int, bytes]:
     """The whole lines that start within a byte range, and where the first of them does."""
-    with file_system(uri)[0].open_input_file(path) as file:
-        stream = BufferedReader(file)
+    with open_file(uri, path) as stream:
         if start:
             stream.seek(start - 1)
             stream.readline(length + 1)
@@ -93,8 +92,9 @@ def _whole_records(surveyed: DataFrame) -> DataFrame:
 
 
 def _parse(uri: str, part: dict) -> Iterator[dict]:
-    with file_system(uri)[0].open_input_file(part["path"]) as file:
-        content = file.read_at(part["end"] - part["start"], part["start"])
+    with open_file(uri, part["path"]) as stream:
+        stream.seek(part["start"])
+        content = stream.read(part["end"] - part["start"])
     codec = part["read_as"] if part["start"] else decoding.CODECS[part["read_as"]]
     records = enumerate(decoding.csv_records(content, codec), start=1)
     for run in in_runs((number, True, cells) for number, cells in records):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from signyard.functions.documents import json_object
 from signyard.sources.folders import Folder, file_system, for_each, with_contents
-from signyard.sources.vendor_files import files_named, is_large, open_large_files, open_small_files
+from signyard.sources.vendor_files import files_named, is_large, open_in_place, open_large_files
 from signyard.sources.workspace import materialize
 
 UNKNOWN_VENDOR = 0
@@ -27,7 +27,7 @@ def read_landing(spark: SparkSession, path: str, only: str | None = None) -> Dat
     used, as it passes over empty files and names that begin with ``_`` or ``.`` without a word.
     """
     uri = Folder(spark, path).uri()
-    return with_contents(_landed_files(spark, uri, only), uri).drop("path", "size")
+    return with_contents(landed_files(spark, uri, only), uri).drop("path", "size")
 
 
 def open_landing(
@@ -35,14 +35,43 @@ def open_landing(
 ) -> DataFrame:
     """The chunks of ``read_landing``'s files. Large ones are read by ranges, and never whole."""
     uri = Folder(spark, path).uri()
-    files = _landed_files(spark, uri, only)
+    return open_landed(landed_files(spark, uri, only), uri, with_records)
+
+
+def open_landed(files: DataFrame, uri: str, with_records: bool = True) -> DataFrame:
+    """The chunks of some of the ``landed_files``. Only their names are shuffled, no content."""
     large, small = files.where(is_large(F.col("size"))), files.where(~is_large(F.col("size")))
-    chunks = open_small_files(with_contents(small, uri).drop("path", "size"), with_records)
+    chunks = open_in_place(with_contents(small, uri).drop("path", "size"), with_records)
     if large.isEmpty():
         return chunks
     return chunks.unionByName(open_large_files(materialize(large), uri, with_records))
 
 
+def landed_files(spark: SparkSession, uri: str, only: str | None = None) -> DataFrame:
+    """``read_landing``'s files, each with its ``path`` and ``size`` in place of its content."""
+    landed = list_files(spark, uri)
+    is_spec = F.lower("path").endswith(".json")
+
+    text = F.col("content").cast("string")
+    source_file = json_object(text, "source_file string")["source_file"]
+    source_path = F.concat(F.regexp_extract("path", "(?s).*/", 0), source_file)
+    specs = (
+        with_contents(landed.where(is_spec), uri)
+        .groupBy(source_path.alias("source_path"))
+        .agg(F.max_by(text, F.struct("uploaded_at", "path")).alias("mapping_spec"))
+    )
+    vendor = F.regexp_extract("path", "/vendor_id=([0-9]+)/", 1).try_cast("long")
+    files = landed.where(~is_spec).join(specs, F.col("path") == F.col("source_path"), "left")
+    files = files.select(
+        # A non-negative id that stays the same from run to run.
+        F.shiftrightunsigned(F.xxhash64("path"), 1).alias("file_id"),
+        F.coalesce(vendor, F.lit(UNKNOWN_VENDOR)).alias("vendor_id"),
+        F.substring_index("path", "/", -1).alias("original_filename"),
+        *("uploaded_at", "mapping_spec", "path", "size"),
+    )
+    return files_named(files, only)
+
+
 def list_files(spark: SparkSession, uri: str) -> DataFrame:
     """The ``path``, ``size`` and time of every file below a folder.
 
@@ -68,27 +97,3 @@ def _entries(uri: str, folder: dict) -> Iterator[dict]:
         if is_landed or entry.type == fs.FileType.Directory:
             about = {"size": entry.size, "uploaded_at": entry.mtime}
             yield {"path": entry.path, "is_file": is_landed, **about}
-
-
-def _landed_files(spark: SparkSession, uri: str, only: str | None) -> DataFrame:
-    landed = list_files(spark, uri)
-    is_spec = F.lower("path").endswith(".json")
-
-    text = F.col("content").cast("string")
-    source_file = json_object(text, "source_file string")["source_file"]
-    source_path = F.concat(F.regexp_extract("path", "(?s).*/", 0), source_file)
-    specs = (
-        with_contents(landed.where(is_spec), uri)
-        .groupBy(source_path.alias("source_path"))
-        .agg(F.max_by(text, F.struct("uploaded_at", "path")).alias("mapping_spec"))
-    )
-    vendor = F.regexp_extract("path", "/vendor_id=([0-9]+)/", 1).try_cast("long")
-    files = landed.where(~is_spec).join(specs, F.col("path") == F.col("source_path"), "left")
-    files = files.select(
-        # A non-negative id that stays the same from run to run.
-        F.shiftrightunsigned(F.xxhash64("path"), 1).alias("file_id"),
-        F.coalesce(vendor, F.lit(UNKNOWN_VENDOR)).alias("vendor_id"),
-        F.substring_index("path", "/", -1).alias("original_filename"),
-        *("uploaded_at", "mapping_spec", "path", "size"),
-    )
-    return files_named(files, only)

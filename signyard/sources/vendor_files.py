@@ -137,6 +137,11 @@ def open_small_files(files: DataFrame, with_records: bool = True) -> DataFrame:
     if files.rdd.getNumPartitions() <= tasks:
         # Decoding costs far more than moving the bytes, so a few uneven splits are dealt out anew.
         files = files.repartition(tasks, "file_id")
+    return open_in_place(files, with_records)
+
+
+def open_in_place(files: DataFrame, with_records: bool = True) -> DataFrame:
+    """``open_files`` with each file in the task that holds it, so that no content is shuffled."""
     return _opened(files, with_records, list(CODECS))
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from signyard.sources import decoding
 from signyard.sources.folders import Folder, file_system, for_each
+from signyard.sources.pieces import open_file
 from signyard.sources.runs import PART, carried, in_runs, run_schema
 from signyard.sources.workspace import materialize, scratch_folder
 
@@ -63,7 +64,7 @@ def _cut(uri: str, scratch: str, size: int, file: dict) -> Iterator[dict]:
     """Store the fragments of a workbook's first sheet and shared strings, or refuse it."""
     files, folder = file_system(scratch)
     try:
-        with file_system(uri)[0].open_input_file(file["path"]) as stream:
+        with open_file(uri, file["path"]) as stream:
             for part_no, (tag, fragment) in enumerate(_workbook_fragments(stream, size)):
                 with files.open_output_stream(path := f"{folder}/{uuid.uuid4().hex}.zst") as out:
                     out.write(fragment)
