@@ -74,5 +74,6 @@ def last_of_repeated_keys(members: Column) -> Column:
     def last_entry(key: Column) -> Column:
         return F.element_at(newest_first, F.array_position(newest_first["key"], key).cast("int"))
 
-    entries = F.transform(keys, last_entry)
-    return F.coalesce(F.map_from_entries(entries), F.create_map())
+    # Each key's search copies all entries, so only the rare map with a repeat is rebuilt.
+    rebuilt = F.map_from_entries(F.transform(keys, last_entry))
+    return F.coalesce(F.when(F.size(keys) < F.size(members), rebuilt), members, F.create_map())

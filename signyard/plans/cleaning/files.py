@@ -67,8 +67,7 @@ def _raw_rows(mapped: DataFrame) -> DataFrame:
     layout = [
         F.col("file_id").alias("upload_id"),
         "original_filename",
-        "column_names",
-        _extra_names().alias("extra_names"),
+        mapping.slots_by_name(_extra_names()).alias("extra_slots"),
         has_column("area").alias("has_area"),
         has_column("format_type").alias("has_format"),
         has_column("minimal_price").alias("has_price"),
@@ -80,9 +79,9 @@ def _raw_rows(mapped: DataFrame) -> DataFrame:
     )
     return (
         mapping.standard_records(mapped, layout, STAND_INS)
-        .withColumns({"area": area, "extras": mapping.cells_by_name("extra_names")})
+        .withColumns({"area": area, "extras": mapping.cells_by_name("extra_slots")})
         .withColumnRenamed("row_no", "row_id")
-        .drop("cells", "column_names", "extra_names", "has_area")
+        .drop("cells", "extra_slots", "has_area")
     )
 
 

@@ -138,8 +138,9 @@ def with_field_check(specified: DataFrame, fields: Sequence[Field]) -> DataFrame
         asked = [field for field in fields if field.required and field.waivable == waivable]
 
         def is_unmapped(field: Column) -> Column:
-            names = F.array_compact(F.array(field["field"], field["stand_in"]))
-            return F.size(F.array_intersect(names, "mapped_fields")) == 0
+            is_mapped = F.array_contains("mapped_fields", field["field"])
+            is_mapped |= F.array_contains("mapped_fields", field["stand_in"])
+            return ~is_mapped.eqNullSafe(True)
 
         return F.filter(_constant(asked), is_unmapped)["field"]
 

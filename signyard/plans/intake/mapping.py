@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from signyard.functions import ColumnOrName
 from signyard.functions.documents import json_object, last_of_repeated_keys
 from signyard.functions.numbers import number
 from signyard.operators.barrier import computed_once
@@ -71,17 +72,12 @@ def file_problems(specified: DataFrame) -> DataFrame:
 
 
 def apply_specs(specified: DataFrame) -> DataFrame:
-    """The mappable chunks, with ``column_names`` and records as the spec has them.
+    """The mappable chunks, with ``column_names`` as the spec has them.
 
-    Constants go in front of each record's cells, so they win over a column of the same name.
+    Constants go in front of the file's own columns, so they win over one of the same name.
     """
-    records = "transform(records, r -> struct(r.row_no, map_values(constants) || r.cells AS cells))"
-    mapped = computed_once(
-        specified.where("problem IS NULL"),
-        column_names=F.expr(f"map_keys(constants) || {_RENAMED_HEADERS}"),
-        mapped_records=F.expr(records),
-    )
-    return mapped.drop("records").withColumnRenamed("mapped_records", "records")
+    column_names = F.expr(f"map_keys(constants) || {_RENAMED_HEADERS}")
+    return computed_once(specified.where("problem IS NULL"), column_names=column_names)
 
 
 def standard_records(
@@ -93,13 +89,18 @@ def standard_records(
     sources = {name: [name] for name in RAW_COLUMNS}
     for name, stand_in in (stand_ins or {}).items():
         sources[name].append(stand_in)
-    return named_cells(mapped, sources, keep)
+    return named_cells(mapped, sources, keep, F.map_values("constants"))
+
+
+def slots_by_name(names: ColumnOrName) -> Column:
+    """Where a mapped chunk has the columns that an array of names lists, as an ordered map."""
+    slots = F.transform(names, lambda name: F.array_position("column_names", name) - 1)
+    return F.map_from_arrays(names, slots.cast("array<int>"))
 
 
-def cells_by_name(names: str) -> Column:
-    """A record's cells in the columns that the array column ``names`` lists, as an ordered map."""
-    cell = "get(cells, CAST(array_position(column_names, name) - 1 AS INT))"
-    return F.expr(f"map_from_arrays({names}, transform({names}, name -> {cell}))")
+def cells_by_name(slots: str) -> Column:
+    """A record's cells in the places that its chunk's ``slots_by_name`` give, under those names."""
+    return F.transform_values(slots, lambda _, slot: F.get("cells", slot))
 
 
 def mapped_values(mapped: DataFrame) -> DataFrame:
@@ -108,13 +109,13 @@ def mapped_values(mapped: DataFrame) -> DataFrame:
     Sizes and rates that are not plain numbers become null, which shows a person what cleaning
     will have to guess.
     """
-    keep = ["file_id", "original_filename", "column_names", "mapped_fields"]
+    keep = ["file_id", "original_filename", slots_by_name("mapped_fields").alias("slots")]
 
     def strict(name: Column, value: Column) -> Column:
         is_number = name.isin(*EXPORTED_AS_NUMBERS)
         return F.when(is_number, number(value).cast("string")).otherwise(value)
 
-    fields = F.transform_values(cells_by_name("mapped_fields"), strict)
-    return named_cells(mapped, {}, keep).select(
+    fields = F.transform_values(cells_by_name("slots"), strict)
+    return named_cells(mapped, {}, keep, F.map_values("constants")).select(
         "file_id", "original_filename", "row_no", fields.alias("fields")
     )

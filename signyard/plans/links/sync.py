@@ -92,10 +92,11 @@ def sync_links(
     spark, stored = listings.sparkSession, store.read().select("billboard_id", *LINK_COLUMNS)
     linked = with_links(stored, site_links(listings), stamp(as_of), "left")
     with Published(spark, report_dir).replacement() as folder:
-        written = run_together(
+        # The written links name every profile, so the reports need not merge the store again.
+        links = store.links.replace(linked)
+        reports = run_together(
             spark,
-            lambda: store.links.replace(linked),
-            lambda: save_table(summary(listings, stored), f"{folder}/summary"),
-            lambda: save_table(unmatched(listings, stored), f"{folder}/unmatched"),
+            lambda: save_table(summary(listings, links), f"{folder}/summary"),
+            lambda: save_table(unmatched(listings, links), f"{folder}/unmatched"),
         )
-        return Synced(*written)
+        return Synced(links, *reports)

@@ -12,7 +12,7 @@ from signyard.plans.profiles.queries import AS_OF, policy_for, store_copy
 from signyard.plans.profiles.rehearsal import latitude_checking_service
 from signyard.plans.profiles.run import RunOptions
 from signyard.sources.tables import read_table, table_path
-from signyard.sources.workspace import new_folder
+from signyard.sources.workspace import new_folder, run_together
 
 
 def onboard_vendor_files(
@@ -37,12 +37,15 @@ def onboard_vendor_files(
     addresses, seller = recorded_addresses(spark, data_dir), Seller(organization_id, owner_id)
     job = Onboarding(spark, out_dir, store_copy(spark, data_dir, out_dir))
     job.accept_and_clean(table("vendor_files"), load_fields(table("target_fields")), addresses)
-    job.list_sites(addresses, table("category_entries"), seller, table("listings"))
-    job.profile_sites(
-        service or latitude_checking_service(),
-        table("profile_store"),
-        RunOptions(input_name=table_path(data_dir, "vendor_files")),
-        policy_for(spark, service),
+    _, run = run_together(
+        spark,
+        lambda: job.list_sites(addresses, table("category_entries"), seller, table("listings")),
+        lambda: job.profile_sites(
+            service or latitude_checking_service(),
+            table("profile_store"),
+            RunOptions(input_name=table_path(data_dir, "vendor_files")),
+            policy_for(spark, service),
+        ),
     )
-    job.link_sites(AS_OF)
+    run_together(spark, lambda: job.link_sites(AS_OF), lambda: job.finish_profiles(run))
     return job.report()

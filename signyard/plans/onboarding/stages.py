@@ -28,6 +28,7 @@ _ROW = ["sheet_id", "row_id"]
 class Onboarding:
     """The stages, to be called in their order. Each accepted file is one sheet.
 
+    Listing and profiling may run side by side, and so may finishing the profiles and linking.
     Sheets are numbered by upload time, so that of two answers for a site the newer file's stays.
     """
 
@@ -63,12 +64,16 @@ class Onboarding:
 
     def profile_sites(
         self, service: Service, skip: DataFrame, options: RunOptions, policy: CallPolicy
-    ) -> None:
-        """Send every sheet, exported or not, to the service, and keep each row's status."""
+    ) -> ProfileRun:
+        """Send every sheet, exported or not, to the service. Until finished, the run can resume."""
         inventory, checkpoint = self._output("inventory").read(), f"{self.out_dir}/checkpoint"
         log_dir = f"{self.out_dir}/log"
         run = ProfileRun.resume_or_start(inventory, skip, checkpoint, options, log_dir)
         run.send(service, self.store, policy)
+        return run
+
+    def finish_profiles(self, run: ProfileRun) -> None:
+        """Keep each row's status, and report the run."""
         outcomes = planned_outcomes(run.plan, run.finished_batches())
         self._output("statuses").replace(outcomes.select(*_ROW, "status"))
         run.finish(f"{self.out_dir}/report")
@@ -90,9 +95,10 @@ class Onboarding:
             "billboard_id", stored_title().alias("profile_title"), "market_id", "organization_id"
         )
         profiled = listed.join(self._output("statuses").read(), _ROW)
-        sites = salted_lookup(profiled, stored, ["billboard_id"], _ROW).drop("sheet_id")
+        ids = self._output("inventory").read()
+        sites = salted_lookup(profiled, stored, ["billboard_id"], _ROW, keys_like=ids)
         sites = sites.selectExpr("file_id", "row_id AS row_no", "* EXCEPT (file_id, row_id)")
-        sites = self._output("sites").replace(sites)
+        sites = self._output("sites").replace(sites.drop("sheet_id"))
 
         counts = sites.groupBy("file_id").agg(
             *counts_where(

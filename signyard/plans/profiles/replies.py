@@ -39,6 +39,8 @@ _FAILURE = """
     END
 """
 _BETWEEN_VALUES = re.compile(r"[\s,:]*")
+# A JSON value and the text that it was read from.
+_Parsed = tuple[object, str]
 
 
 class Answer(NamedTuple):
@@ -69,31 +71,33 @@ def is_unusable(reply: Reply) -> bool:
 
 def answers_in(reply: Reply) -> list[Answer]:
     """What ``with_answers`` finds, for one usable reply in hand that is to be stored at once."""
-    members = _members(reply.body.strip())
-    *_, results = (value for name, value in members if name == "results" and value[0] == "[")
+    texts = (text for name, (_, text) in _members(reply.body.strip()) if name == "results")
+    *_, results = (text for text in texts if text[0] == "[")
     answers = []
-    for result in _values(results):
-        given = {name: text for name, text in dict(_members(result)).items() if text != "null"}
+    for _, result in _values(results):
+        given = dict(_members(result))
         site, status, error = map(_as_text, map(given.get, ("billboard_id", "status", "error")))
-        answers.append(Answer(site, status == "success", error, given.get("profile")))
+        profile, text = given.get("profile", (None, None))
+        answers.append(Answer(site, status == "success", error, None if profile is None else text))
     return answers
 
 
-def _values(text: str) -> Iterator[str]:
-    """The texts of a valid JSON array's elements, or of an object's names and values in turn."""
+def _values(text: str) -> Iterator[_Parsed]:
+    """A valid JSON array's elements, or an object's names and values in turn."""
     decoder, end = json.JSONDecoder(), 1
     while (start := _BETWEEN_VALUES.match(text, end).end()) < len(text) - 1:
-        _, end = decoder.raw_decode(text, start)
-        yield text[start:end]
+        value, end = decoder.raw_decode(text, start)
+        yield value, text[start:end]
 
 
-def _members(text: str) -> list[tuple[str, str]]:
+def _members(text: str) -> list[tuple[str, _Parsed]]:
     pairs = batched(_values(text), 2) if text[0] == "{" else ()
-    return [(json.loads(name), value) for name, value in pairs]
+    return [(name, member) for (name, _), member in pairs]
 
 
-def _as_text(value: str | None) -> str | None:
-    return json.loads(value) if value and value[0] == '"' else value
+def _as_text(member: _Parsed | None) -> str | None:
+    value, text = member or (None, None)
+    return value if value is None or isinstance(value, str) else text
 
 
 def with_answers(replies: DataFrame) -> DataFrame:

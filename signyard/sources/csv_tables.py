@@ -8,8 +8,9 @@ from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -60,10 +61,10 @@ def output_folder(prefix: str, filename: str) -> str:
 def write_csv_per_file(files: DataFrame, records: DataFrame, path: str, prefix: str) -> DataFrame:
     """Write each source file's records under its own header, all files in one job.
 
-    Both tables have ``file_id``, ``original_filename`` and ``header``; ``records`` has ``row_no``
-    and ``cells`` too. The columns may thus differ from file to file, which Spark's CSV writer
-    cannot do. A file becomes ``<prefix>_<stem>/<file_id>/part-<n>.csv``: just its header if it has
-    no record, and in many parts, by many tasks, if it is huge.
+    The ``files`` and their ``records`` have ``file_id``, ``original_filename`` and ``header``; the
+    records have ``row_no`` and ``cells`` too. The columns may thus differ from file to file, which
+    Spark's CSV writer cannot do. A file becomes ``<prefix>_<stem>/<file_id>/part-<n>.csv``: just
+    its header if it has no record, and in many parts, by many tasks, if it is huge.
 
     Nothing is written until the result is: each file with its ``parts``, relative to ``path`` and
     in order. Save it once.
@@ -72,7 +73,7 @@ def write_csv_per_file(files: DataFrame, records: DataFrame, path: str, prefix:
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = file_system(uri)
-        rows, written = (row for batch in batches for row in batch.to_pylist()), []
+        rows, written = (row for batch in batches for row in _as_lines(batch).to_pylist()), []
         for (file_id, part), rest in groupby(rows, itemgetter("file_id", "part")):
             first = next(rest)
             folder = output_folder(prefix, first["original_filename"])
@@ -82,16 +83,17 @@ def write_csv_per_file(files: DataFrame, records: DataFrame, path: str, prefix:
         if written:
             yield pa.record_batch(list(zip(*written)), [*about[:2], "part", "name"])
 
-    lines = records.select(*about, "row_no", _csv_line(F.col("cells")).alias("line"))
-    lines = lines.unionByName(files.selectExpr(*about, "0L AS row_no", "NULL AS line"))
+    # Records that follow their file's own row in the first part need not repeat what it says.
+    may_lead = ~F.col("row_no").between(1, ROWS_PER_FILE - 1)
+    opening = (F.when(may_lead, F.col(name)).alias(name) for name in about[1:])
+    lines = records.select("file_id", *opening, "row_no", "cells")
+    lines = lines.unionByName(files.selectExpr(*about, "0L AS row_no", "NULL AS cells"))
     # The cost is per file opened, so adaptive execution must not merge tasks by their bytes.
     dealt = lines.withColumn("part", F.expr(f"row_no DIV {ROWS_PER_FILE}")).repartition(
         parallelism(files.sparkSession), "file_id", "part"
     )
-    is_first = F.row_number().over(Window.partitionBy("file_id", "part").orderBy("row_no")) == 1
     return (
-        dealt.withColumn("header", F.when(is_first, _csv_line(F.col("header"))))
-        .sortWithinPartitions("file_id", "part", "row_no")
+        dealt.sortWithinPartitions("file_id", "part", "row_no")
         .mapInArrow(write, "file_id long, original_filename string, part long, name string")
         .groupBy("file_id", "original_filename")
         .agg(F.expr("sort_array(collect_list((part, name))).name AS parts"))
@@ -116,11 +118,19 @@ def _save_lines(system: fs.FileSystem, path: str, header: str, rows: Iterable[di
     system.move(draft, path)
 
 
-def _csv_line(cells: Column) -> Column:
-    def quoted_if_needed(cell: Column) -> Column:
-        quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
-        return F.when(cell.rlike('[",\r\n]'), quoted).otherwise(cell)
+def _as_lines(rows: pa.RecordBatch) -> pa.RecordBatch:
+    return (
+        rows.select(["file_id", "original_filename", "part"])
+        .append_column("header", _csv_lines(rows["header"]))
+        .append_column("line", _csv_lines(rows["cells"]))
+    )
+
 
-    line = F.array_join(F.transform(cells, quoted_if_needed), ",", "")
+def _csv_lines(records: pa.ListArray) -> pa.Array:
+    """Arrow quotes all of a batch's cells at once; Spark would interpret a lambda for each."""
+    cells = records.values.cast(pa.string()).fill_null("")
+    quoted = pc.binary_join_element_wise('"', pc.replace_substring(cells, '"', '""'), '"', "")
+    cells = pc.if_else(pc.match_substring_regex(cells, '[",\r\n]'), quoted, cells)
+    lines = pc.binary_join(pa.ListArray.from_arrays(records.offsets, cells), ",")
     # A record of one empty cell must not look like an empty line.
-    return F.regexp_replace(line, r"\A\z", '""')
+    return pc.if_else(records.is_valid(), pc.if_else(pc.equal(lines, ""), '""', lines), None)

@@ -306,19 +306,30 @@ def has_column(*names: str) -> Column:
 
 
 def named_cells(
-    chunks: DataFrame, sources: Mapping[str, Sequence[str]], keep: Sequence[Column | str]
+    chunks: DataFrame,
+    sources: Mapping[str, Sequence[str]],
+    keep: Sequence[Column | str],
+    leading: Column | None = None,
 ) -> DataFrame:
     """One row per record: ``keep``, ``row_no``, ``cells`` and a column for each of ``sources``.
 
-    The chunks need ``column_names``, parallel to their records' cells. Each output takes the first
-    of its source names that the file has, and is null if the file has none.
+    A chunk's ``leading`` cells go in front of each of its records' own. The chunks need
+    ``column_names``, parallel to all those cells. Each output takes the first of its source names
+    that the file has, and is null if the file has none.
     """
     slots = chunks.select(
-        *keep, "records", *(_slot(names).alias(output) for output, names in sources.items())
+        *keep,
+        "records",
+        (F.array() if leading is None else leading).alias("_leading"),
+        *(_slot(names).alias(output) for output, names in sources.items()),
     )
-    kept = [name for name in slots.columns if name != "records" and name not in sources]
+    kept = [name for name in slots.columns if name not in ("records", "_leading", *sources)]
     cells = (f"get(cells, {output}) AS {output}" for output in sources)
-    return slots.select("*", F.inline("records")).selectExpr(*kept, "row_no", "cells", *cells)
+    return (
+        slots.select("*", F.inline("records"))
+        .withColumn("cells", F.concat("_leading", "cells"))
+        .selectExpr(*kept, "row_no", "cells", *cells)
+    )
 
 
 def _slot(names: Sequence[str]) -> Column:

@@ -2,6 +2,7 @@
 
 import json
 import random
+import time
 from datetime import date
 from decimal import Decimal
 from functools import partial
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from signyard.functions import documents, numbers, text, times
+from signyard.operators.barrier import computed_once
 from signyard.operators.calls import Reply
 from signyard.plans.profiles.replies import is_unusable, with_answers
 from tests.support import frame, minutes, values
@@ -102,6 +104,29 @@ def test_a_member_of_another_type_is_null_but_damage_voids_the_object(spark):
     assert evaluate(spark, member, cases) == cases
 
 
+def test_a_repeated_key_keeps_its_first_place_and_its_last_value(spark):
+    def entries(document):
+        members = F.from_json(document, "map<string,string>")
+        return F.to_json(documents.last_of_repeated_keys(members))
+
+    cases = {
+        '{"b": "1", "a": "2", "b": null}': '{"b":null,"a":"2"}',
+        '{"b": "1", "a": null}': '{"b":"1","a":null}',
+        **dict.fromkeys(["{}", None], "{}"),
+    }
+    assert evaluate(spark, entries, cases) == cases
+
+
+def test_a_wide_map_without_repeats_is_not_searched_key_by_key(spark):
+    wide = json.dumps({f"column {number}": "x" for number in range(30_000)})
+    table = frame(spark, "x string", [{"x": wide}])
+    parsed = computed_once(table, members=F.from_json("x", "map<string,string>"))
+    started = time.monotonic()
+    kept = documents.last_of_repeated_keys(F.col("members"))
+    assert parsed.select(F.size(kept)).first()[0] == 30_000
+    assert time.monotonic() - started < 15
+
+
 def test_retries_and_reports_agree_on_what_is_usable(spark):
     texts = damaged_documents()
     rows = [{"sent": body, "body": body, "http_status": 200} for body in texts]

@@ -2,6 +2,10 @@
 
 from pathlib import Path
 
+import pytest
+
+from signyard.operators.calls import Reply, Service
+from signyard.plans.onboarding import stages
 from signyard.plans.onboarding.queries import onboard_vendor_files
 from signyard.plans.profiles.rehearsal import dry_run_service
 from signyard.plans.profiles.store import ProfileStore
@@ -69,3 +73,25 @@ def test_a_later_call_sees_the_earlier_successes_in_the_store(spark, tmp_path):
         batch_num=3,
     )
     assert stored == 20
+
+
+def test_profiling_does_not_wait_for_listing_nor_resend_after_it_fails(
+    spark, tmp_path, monkeypatch
+):
+    def full_disk(*_):
+        raise OSError("No space left")
+
+    file = upload(1, 0, "A,1,2,Pole,first,10", "B,1,2,Pole,second,10")
+    empty = dict.fromkeys(["geocoder_replies", "category_entries", "profile_store", "listings"], ())
+    folder = deliver(tmp_path / "in", vendor_files=[file], target_fields=FIELDS, **empty)
+    with monkeypatch.context() as broken, pytest.raises(OSError, match="No space left"):
+        broken.setattr(stages, "publish_listings", full_disk)
+        onboard_vendor_files(spark, folder, tmp_path / "out")
+    assert ProfileStore(spark, tmp_path / "out/store").read().count() == 2
+
+    silent = Service(lambda *_: Reply(200, '{"results": []}'))
+    sites = onboard_vendor_files(spark, folder, tmp_path / "out", silent)
+    assert values(sites, "billboard_id", "status", "profile_title") == {
+        "A": ("success", "first"),
+        "B": ("success", "second"),
+    }
